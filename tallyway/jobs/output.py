@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyway.sources import files, records, scratch
 
+logger = logging.getLogger(__name__)
+
 # Readers of the output folder skip this subfolder, because its name starts with an underscore.
 QUARANTINE = "_quarantine"
 
 
 @contextmanager
-def screened_output(parsed: DataFrame, output_dir: str, strict: bool) -> Iterator[tuple[DataFrame, str]]:
+def screened_output(
+    parsed: DataFrame, output_dir: str, strict: bool
+) -> Iterator[tuple[DataFrame, str]]:
     """Yield the accepted rows and the path to write the result to.
 
     The result appears at ``output_dir`` when the block succeeds, together with a Parquet table of
     the rejected lines. With ``strict``, a rejected line raises ``RejectedInputError`` instead.
+    The text is parsed only once, into a typed working table that the job's passes read.
     """
     spark = parsed.sparkSession
+    is_rejected = F.col("status") != records.OK
     with files.publishing(spark, output_dir) as draft, scratch.scope(spark):
-        if strict:
-            records.require_clean(parsed)
-        yield records.accepted(parsed), draft
-        if not strict:
-            records.rejected(parsed).write.parquet(f"{draft}/{QUARANTINE}")
+        table = scratch.measure(
+            parsed.withColumn("line", F.when(is_rejected, F.col("line"))),
+            rejected=F.count_if(is_rejected),
+        )
+        logger.info("read %d lines and rejected %d", table.count, table.totals["rejected"])
+        if strict and table.totals["rejected"]:
+            records.require_clean(table.rows)
+        yield records.accepted(table.rows).drop("line"), draft
+        records.rejected(table.rows).write.parquet(f"{draft}/{QUARANTINE}")

@@ -9,6 +9,7 @@ from tallyway.functions.fields import render
 from tallyway.jobs.output import screened_output
 from tallyway.operators.graph import changes as link_changes
 from tallyway.operators.graph import routes
+from tallyway.operators.graph.enumeration import cheapest, simple_routes
 from tallyway.operators.graph.search import Search, search, single_vertex, start_labels
 from tallyway.operators.graph.structure import cheapest_links, destinations, vertices
 from tallyway.operators.graph.traversal import STRIDE, Network
@@ -25,15 +26,24 @@ def shortest_paths(
     *,
     strict: bool = False,
     many_files: bool = False,
+    exhaustive: bool = False,
 ) -> None:
     """Write the cheapest route from a source to every other vertex of ``src,dst,weight`` files.
 
     Lines are ``node,cost,path`` by rising cost, then ``node,-1,`` for the unreachable. They go to
     one file, which one task writes; for a large graph choose ``many_files``, in name order.
+
+    A negative cycle within reach fails the job. ``exhaustive`` instead compares all cycle-free
+    routes, which always has an answer but is only feasible for small or nearly acyclic graphs.
     """
     parsed = records.parse_edges(read_lines(spark, input_path))
     with screened_output(parsed, output_dir, strict) as (edges, draft):
-        report = routes.as_report(routes.in_report_order(routes.cheapest_routes(edges, source)))
+        if exhaustive:
+            best = cheapest(simple_routes(cheapest_links(edges), source))
+            found = routes.fill_unreachable(best, edges, source)
+        else:
+            found = routes.cheapest_routes(edges, source)
+        report = routes.as_report(routes.in_report_order(found))
         line = render(records.ROUTE_LINE, "node", "cost", "path")
         write_lines(report if many_files else report.coalesce(1), line, draft)
 
@@ -84,8 +94,9 @@ def load_route_table(edges: DataFrame, source: str, store_dir: str) -> None:
     if store.batches():
         return
     with scratch.scope(spark):
-        labels = search(cheapest_links(edges), start_labels(single_vertex(spark, source), paths=True))
-        store.commit("load", replace={"links": link_changes.initial_versions(edges), "routes": labels})
+        versions = scratch.save(link_changes.initial_versions(edges))
+        labels = search(_usable(versions), start_labels(single_vertex(spark, source), paths=True))
+        store.commit("load", replace={"links": versions, "routes": labels})
 
 
 def refresh_route_table(changes: DataFrame, store_dir: str, batch_id: str) -> DataFrame:
@@ -99,10 +110,9 @@ def refresh_route_table(changes: DataFrame, store_dir: str, batch_id: str) -> Da
     if batch_id not in store.batches():
         with scratch.scope(spark):
             versions = scratch.save(link_changes.apply_changes(store.read("links"), changes))
-            links = link_changes.live_links(versions).where("src != dst").drop("change_id")
             worsened = versions.where("weight > old_weight or (weight is null and old_weight is not null)")
             before = store.read("routes")
-            after = routes.repair_routes(before, links, worsened)
+            after = routes.repair_routes(before, _usable(versions), worsened)
             costs = (
                 vertices(versions.where("coalesce(weight, old_weight) is not null"))
                 .join(before.selectExpr("node", "cost as old_cost", "hops"), "node", "left")
@@ -116,3 +126,7 @@ def refresh_route_table(changes: DataFrame, store_dir: str, batch_id: str) -> Da
                 replace={"links": versions.drop("old_weight"), "routes": after, "costs": costs},
             )
     return store.read("costs")
+
+
+def _usable(versions: DataFrame) -> DataFrame:
+    return link_changes.live_links(versions).where("src != dst").drop("change_id")

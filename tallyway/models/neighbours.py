@@ -11,7 +11,7 @@ from tallyway.operators.ordering import number_rows, top_k
 from tallyway.operators.pair_stats import both_ways
 from tallyway.operators.pairs import item_pairs
 from tallyway.operators.ratings import audience_sizes
-from tallyway.operators.recommend import best_per_user, neighbour_votes, sum_unseen
+from tallyway.operators.recommend import best_per_user, recommend_neighbours
 from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
 
@@ -38,21 +38,21 @@ class NeighbourModel:
 
     def recommend(self, rated: DataFrame, k: int = 10) -> DataFrame:
         """``k`` unrated movies for every user in ``rated``; fewer only if the movies run out."""
-        votes = neighbour_votes(rated, self.neighbours).unionByName(self._popular_votes(rated, k))
-        return best_per_user(sum_unseen(rated, votes), k)
+        voted = scratch.save(recommend_neighbours(rated, self.neighbours, k))
+        served = voted.where(F.col("pos") == k).select("user_id")
+        fillers = self.recommend_popular(lookup(rated, served, ["user_id"], "anti"), k)
+        both = voted.unionByName(fillers).groupBy("user_id", "item_id")
+        return best_per_user(both.agg(F.max("score").alias("score")), k)
 
     def recommend_popular(self, rated: DataFrame, k: int = 10) -> DataFrame:
         """Every user's ``k`` most rated unrated movies: the baseline that the model must beat."""
-        return best_per_user(sum_unseen(rated, self._popular_votes(rated, k)), k)
-
-    def _popular_votes(self, rated: DataFrame, k: int) -> DataFrame:
         # A user who rated n movies finds k unrated ones among the n + k most popular.
-        places = rated.groupBy("user_id").count().selectExpr(
-            "user_id", f"explode(sequence(1, count + {k})) as place"
-        )
-        return lookup(places, self.popularity, ["place"]).select(
-            "user_id", "item_id", (POPULARITY_VOTE / F.col("place")).alias("vote")
+        baskets = rated.groupBy("user_id").count()
+        places = baskets.selectExpr("user_id", f"explode(sequence(1, count + {k})) as place")
+        unseen = lookup(places, self.popularity, ["place"]).join(
+            rated, ["user_id", "item_id"], "anti"
         )
+        return best_per_user(unseen.withColumn("score", POPULARITY_VOTE / F.col("place")), k)
 
 
 def fit_neighbours(rated: DataFrame, n_neighbours: int = 30) -> NeighbourModel:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.operators.graph.structure import complete_edges
+
 _FAULT = """case
     when src is null or dst is null then 'missing_end'
     when changed_at is null then 'missing_time'
@@ -20,7 +22,7 @@ end"""
 
 def initial_versions(edges: DataFrame) -> DataFrame:
     """The cheapest edge per ``(src, dst)``, self-loops included, as older than any change."""
-    return edges.groupBy("src", "dst").agg(
+    return complete_edges(edges).groupBy("src", "dst").agg(
         F.min("weight").alias("weight"),
         F.lit(None).cast("timestamp").alias("changed_at"),
         F.lit(None).cast("bigint").alias("change_id"),

@@ -38,7 +38,7 @@ def answer_requests(edges: DataFrame, requests: DataFrame) -> DataFrame:
     )
     keys = [*_SEARCH, "budget"]
     with Network(with_reversed(cheapest_links(edges))) as network:
-        halfway = Search(network, keys, admit=F.expr("weight <= budget div 2 - cost"))
+        halfway = Search(network, keys, admit=F.expr("weight <= budget div 2 - cost"), many=True)
         across = Search(network, keys, admit=F.expr("weight <= budget - cost"))
         labels = halfway.run(start_labels(starts, paths=True)).withColumn("active", ~F.col("backward"))
         reached = scratch.measure(across.step(labels).drop("budget", "active"))

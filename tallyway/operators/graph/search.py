@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.operators.graph.traversal import STRIDE, Network, advance
+from tallyway.operators.skew import task_count
 
 # A label only beats an earlier one at the same vertex by being cheaper. So a winning route that
 # visits a vertex twice has gone around a negative cycle.
@@ -29,12 +31,13 @@ class NegativeCycleError(ValueError):
 
 def single_vertex(spark: SparkSession, node: str) -> DataFrame:
     """A table with one ``node``."""
-    return spark.range(1, numPartitions=1).select(F.lit(node).alias("node"))
+    return spark.createDataFrame(pa.table({"node": [node]}))
 
 
 def start_labels(starts: DataFrame, paths: bool = False) -> DataFrame:
     """Active labels of cost 0 for rows with a ``node`` and any columns that tell searches apart."""
-    labels = starts.selectExpr("*", "0L as cost", "true as active")
+    # Spark would keep a search that starts in a single partition there, however large it grows.
+    labels = starts.repartition("node").selectExpr("*", "0L as cost", "true as active")
     return record_paths(labels) if paths else labels
 
 
@@ -49,12 +52,16 @@ class Search:
 
     ``keys`` are the label columns that tell the searches apart. ``carried`` columns travel with a
     label and break ties on cost. ``admit`` is a condition on a label and a link for following it.
+
+    ``many`` says that there are enough searches to keep all tasks busy. Over a network that is
+    small enough to broadcast, each then stays in one task and steps need no shuffle.
     """
 
     network: Network
     keys: Sequence[str] = ()
     carried: Sequence[str] = ()
     admit: Column | None = None
+    many: bool = False
 
     def step(self, labels: DataFrame) -> DataFrame:
         """Offer every active label to its successors; those that take it become the active ones."""
@@ -78,9 +85,11 @@ class Search:
 
     def advance(self, labels: DataFrame, steps: int = STRIDE) -> tuple[DataFrame, bool]:
         """The labels after ``steps`` more steps, and whether they are final."""
-        watch = {"looping": F.expr(f"min(if({LOOPS}, node, null))")} if "path" in labels.columns else {}
-        labels, totals = advance(labels, self.step, steps, **watch)
-        if totals.get("looping") is not None:
+        if self.many and self.network.small:
+            labels = labels.repartition(task_count(labels), *self.keys)
+        looping = F.expr(f"min(if({LOOPS if 'path' in labels.columns else 'false'}, node, null))")
+        labels, totals = advance(labels, self.step, steps, looping=looping)
+        if totals["looping"] is not None:
             raise NegativeCycleError(f"a negative cycle lies on the way to {totals['looping']!r}")
         return labels, totals["active"] == 0
 

@@ -31,17 +31,15 @@ class Network:
     """
 
     def __init__(self, links: DataFrame):
-        table = scratch.measure(links)
-        self.links = table.rows
-        outgoing = table.rows.withColumnRenamed("src", "node")
-        self._hubs = None if table.small else hot_keys(outgoing, ["node"])
-        if self._hubs is None:
-            outgoing = outgoing.withColumn("slice", F.lit(0))
-        else:
-            sliced = outgoing.join(self._hubs, "node", "left")
-            outgoing = sliced.withColumn("slice", own_slice(outgoing.columns, "slices")).drop("slices")
-        self._outgoing = outgoing
-        self._small = table.small
+        # The slice is written, because Spark would drop a constant from the keys of the join.
+        table = scratch.measure(links.withColumn("slice", F.lit(0)))
+        self.links = table.rows.drop("slice")
+        self.small = table.small
+        self._outgoing = table.rows.withColumnRenamed("src", "node")
+        self._hubs = None if table.small else hot_keys(self._outgoing, ["node"])
+        if self._hubs is not None:
+            sliced = self._outgoing.join(self._hubs, "node", "left")
+            self._outgoing = sliced.withColumn("slice", own_slice(["dst"], "slices")).drop("slices")
         self._cached: dict[tuple[str, ...], DataFrame] = {}
 
     def __enter__(self) -> Network:
@@ -67,7 +65,7 @@ class Network:
         return sent.join(self._layout(keys), list(keys), "left").where("slice < 0 or dst is not null")
 
     def _layout(self, keys: tuple[str, ...]) -> DataFrame:
-        if self._small:
+        if self.small:
             return F.broadcast(self._outgoing)
         if keys not in self._cached:
             placed = self._outgoing.repartition(task_count(self._outgoing), *keys)

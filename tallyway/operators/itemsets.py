@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyway.operators.pairs import pairs_within
 from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
+from tallyway.sources.scratch import Measured
 
 SET_SEPARATOR = "::"
 
@@ -23,7 +24,7 @@ def frequent_sets(rated: DataFrame, min_users: int) -> DataFrame:
     this keeps nothing in a task's memory that grows with the data.
     """
     candidates = rated.selectExpr("user_id", "-1L as stem", "item_id as item")
-    levels: list[DataFrame] = []
+    levels: list[Measured] = []
     while True:
         counted = (
             candidates.groupBy("stem", "item")
@@ -31,22 +32,23 @@ def frequent_sets(rated: DataFrame, min_users: int) -> DataFrame:
             .where(F.col("n_users") >= min_users)
         )
         frequent = scratch.measure(_describe(counted, levels))
-        levels.append(frequent.rows)
+        levels.append(frequent)
         if frequent.count < 2:
             break
         held = lookup(candidates, frequent.select("stem", "item", "set_id"), ["stem", "item"])
         candidates = pairs_within(scratch.save(held), ["user_id", "stem"], "item").selectExpr(
             "user_id", "set_id_a as stem", "item_b as item"
         )
-    found = reduce(DataFrame.unionByName, levels)
+    found = reduce(DataFrame.unionByName, (level.rows for level in levels))
     return found.where("n_items >= 2").select("item_set", "n_items", "n_users")
 
 
-def _describe(counted: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _describe(counted: DataFrame, levels: list[Measured]) -> DataFrame:
     """Give the sets of the next size their text, their size and an id."""
     text = F.col("item")
     if levels:
-        counted = counted.join(levels[-1].selectExpr("set_id as stem", "item_set as start"), "stem")
+        stems = levels[-1].select("set_id as stem", "item_set as start")
+        counted = lookup(counted, stems, ["stem"])
         text = F.concat_ws(SET_SEPARATOR, "start", "item")
     return counted.select(
         "stem",

@@ -8,42 +8,41 @@ from pyspark.sql import functions as F
 from tallyway.operators.ordering import top_k
 from tallyway.operators.pair_stats import both_ways, shared_raters
 from tallyway.operators.pairs import item_pairs
-from tallyway.operators.skew import lookup
+from tallyway.operators.skew import key_by_key, lookup
+from tallyway.sources import scratch
 
 
-def neighbour_votes(rated: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """``(user_id, item_id, vote)``: what each of a user's movies votes for its neighbours.
+def best_per_user(scores: DataFrame, k: int) -> DataFrame:
+    """``(user_id, pos, item_id, score)``: each user's ``k`` highest, ties to the smaller id."""
+    best = top_k(scores, ["user_id"], [F.desc("score"), "item_id"], k)
+    return best.select("user_id", "pos", "item_id", "score")
 
-    ``neighbours`` holds a few ``(item_id, neighbour, vote)`` rows per movie.
-    """
-    return lookup(rated, neighbours, ["item_id"]).selectExpr("user_id", "neighbour as item_id", "vote")
 
+def recommend_neighbours(rated: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` unrated movies that get the most votes from their rated ones.
 
-def sum_unseen(rated: DataFrame, votes: DataFrame) -> DataFrame:
-    """Sum ``(user_id, item_id, vote)`` rows into a ``score``, leaving out what is ``rated``."""
-    # A rated movie takes part as a null vote, which saves an anti-join.
-    return (
-        votes.unionByName(rated.select("user_id", "item_id"), allowMissingColumns=True)
-        .groupBy("user_id", "item_id")
-        .agg(F.sum("vote").alias("score"), F.expr("bool_or(vote is null) as seen"))
-        .where("not seen")
-        .drop("seen")
-    )
+    ``neighbours`` holds a few ``(item_id, neighbour, vote)`` rows per movie.
+    """
+    # Every movie also gives itself a null vote. That marks it as seen and saves an anti-join.
+    own = rated.selectExpr("item_id", "item_id as neighbour").distinct()
+    ballots = scratch.measure(neighbours.unionByName(own, allowMissingColumns=True))
 
+    def elect(rows: DataFrame) -> DataFrame:
+        scores = (
+            lookup(rows, ballots, ["item_id"], census=rated)
+            .groupBy("user_id", F.col("neighbour").alias("item_id"))
+            .agg(F.sum("vote").alias("score"), F.expr("bool_or(vote is null) as seen"))
+        )
+        return best_per_user(scores.where("not seen"), k)
 
-def best_per_user(candidates: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` highest scores, ties to the smaller movie id."""
-    best = top_k(candidates, ["user_id"], [F.desc("score"), "item_id"], k)
-    return best.select("user_id", "pos", "item_id", "score")
+    return key_by_key(rated, ["user_id"], elect)
 
 
 def co_rated_recommendations(rated: DataFrame, k: int = 10, n_neighbours: int = 20) -> DataFrame:
-    """``k`` unseen movies per user, among the ``n_neighbours`` most co-rated with each of theirs."""
-    shared = both_ways(shared_raters(rated)).selectExpr(
-        "item_a as item_id", "item_b as neighbour", "n_shared as vote"
-    )
-    neighbours = top_k(shared, ["item_id"], [F.desc("vote"), "neighbour"], n_neighbours).drop("pos")
-    return best_per_user(sum_unseen(rated, neighbour_votes(rated, neighbours)), k)
+    """``k`` unseen movies per user, among the ``n_neighbours`` most co-rated with theirs."""
+    shared = both_ways(shared_raters(rated)).toDF("item_id", "neighbour", "vote")
+    neighbours = top_k(shared, ["item_id"], [F.desc("vote"), "neighbour"], n_neighbours)
+    return recommend_neighbours(rated, neighbours.drop("pos"), k)
 
 
 def slope_one(training: DataFrame, asked: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ are hashes of a row's content, so a task that is run again sends its rows to the
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +38,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     heaviest = _heaviest(sample, keys, SLICE_ROWS * fraction, "slices").withColumn(
         "slices", F.least("slices", F.lit(MAX_SLICES))
     )
-    found = heaviest.collect()
-    return F.broadcast(rows.sparkSession.createDataFrame(found, heaviest.schema)) if found else None
+    found = heaviest.toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
+
+
+def key_by_key(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``compute``, which multiplies the rows of each key and then groups them by it again.
+
+    An ordinary key's rows are brought together first, so that the multiplied rows need no shuffle.
+    A hot key's rows are spread over all tasks instead.
+    """
+    tasks = task_count(rows)
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return compute(rows.repartition(tasks, *keys))
+    together = rows.join(hot, list(keys), "anti").repartition(tasks, *keys)
+    spread = rows.join(hot, list(keys), "semi").repartition(tasks, *rows.columns)
+    return compute(together).unionByName(compute(spread))
 
 
 def lookup(

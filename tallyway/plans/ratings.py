@@ -77,6 +77,11 @@ def rating_pairs_arrival(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.arrival_pairs(_log(spark, tables))
 
 
+def co_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    """For every movie pair, the users who rated both and their ratings, sorted by pair."""
+    return pairs.rater_lists(rating_pairs(spark, tables), sort_keys=True)
+
+
 def reconcile_pair_tables(spark: SparkSession, tables: str) -> DataFrame:
     """The differences between correct and legacy pair records: ratings on the wrong movie."""
     expected = rating_pairs(spark, tables)

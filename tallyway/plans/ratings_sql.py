@@ -95,6 +95,13 @@ SELECT least(a.item_id, b.item_id) AS item_a, greatest(a.item_id, b.item_id) AS
        a.rating AS first_rating, b.rating AS second_rating, a.item_id > b.item_id AS crossed
 FROM log a JOIN log b ON a.user_id = b.user_id AND a.by_arrival < b.by_arrival"""
 
+CO_RATINGS = f"""
+SELECT item_a, item_b, count(*) AS n_entries,
+       '[' || string_agg(concat('(', user_id, ', ', rating_a, ', ', rating_b, ')'), ','
+                         ORDER BY user_id DESC, rating_a DESC NULLS LAST, rating_b DESC NULLS LAST)
+           || ']' AS raters
+FROM ({RATING_PAIRS}) GROUP BY item_a, item_b"""
+
 RECONCILE_PAIR_TABLES = f"""
 WITH records AS (
     SELECT 'missing' AS side, * FROM ({RATING_PAIRS})

@@ -6,12 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every rating id, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterative jobs run the same few stages many times: compile each once and plan them cheaply.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -20,13 +27,28 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For one machine, where short tasks would otherwise spend their time clearing large memory pages.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with ``SETTINGS`` and then ``settings`` applied.
+    """Return a session with this module's settings and then ``settings`` applied.
 
     Without ``master`` the one given to ``spark-submit`` is used.
     """
-    builder = SparkSession.builder.appName("tallyway").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallyway").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_PARTITIONS):
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark

@@ -17,14 +17,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``file_name`` is relative to the folder. Names that start with ``_`` or ``.`` are skipped.
     """
-    return _scan(spark, path).select(_relative_name(spark, path), F.col("value").alias("line"))
+    return _scan(spark, path).select(relative_name(spark, path), F.col("value").alias("line"))
 
 
 def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_lines``, with a ``place`` that sorts the lines of a file into their order."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     return _scan(spark, path).select(
-        _relative_name(spark, path), F.col("value").alias("line"), place.alias("place")
+        relative_name(spark, path), F.col("value").alias("line"), place.alias("place")
     )
 
 
@@ -46,7 +46,8 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)
 
 
-def _relative_name(spark: SparkSession, path: str) -> Column:
+def relative_name(spark: SparkSession, path: str) -> Column:
+    """``file_name``: the path of a row's file below ``path``, or its name if it is ``path``."""
     depth = urlsplit(files.absolute_uri(spark, path)).path.rstrip("/").count("/")
     scheme_and_host = r"\A[^/]*(?://[^/]*)?+"
     below = F.regexp_extract("_metadata.file_path", rf"{scheme_and_host}(?:/[^/]+){{{depth}}}/(.+)", 1)

@@ -119,6 +119,9 @@ def require_clean(parsed: DataFrame) -> None:
 
 
 def _split(rows: DataFrame, text: Column, delimiter: str) -> DataFrame:
+    if len(delimiter) > 1:
+        # Only a single character splits without a regular expression, and no line holds this one.
+        text, delimiter = F.replace(text, F.lit(delimiter), F.lit("\n")), "\n"
     # Filters are not pushed through a generator, so a line is split once, not once per check.
     return rows.withColumn("fields", F.explode(F.array(F.split(text, delimiter))))
 

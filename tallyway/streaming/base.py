@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyway.sources import scratch
+from tallyway.sources.lines import relative_name
 from tallyway.sources.store import Merge, TableStore
 
 
 def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the text files that arrive in a folder, as ``(file_name, line)``."""
     lines = _reader(spark, files_per_batch).text(folder)
-    return lines.selectExpr("_metadata.file_name as file_name", "value as line")
+    return lines.select(relative_name(spark, folder), lines["value"].alias("line"))
 
 
 def watch_parquet(

@@ -46,18 +46,19 @@ class Graph:
                     heapq.heappush(queue, (cost + weight, dst))
         return settled
 
-    def reach(self, source, hops=math.inf):
+    def reach(self, source, hops=math.inf, among=None):
         seen = frontier = {source}
         while frontier and hops > 0:
             frontier = {dst for node in frontier for dst in self.out[node]} - seen
+            frontier &= among or frontier
             seen, hops = seen | frontier, hops - 1
         return seen
 
     def strong_components(self):
         back, left, found = self.reversed(), set(self.out), []
         while left:
-            node = left.pop()
-            found.append(self.reach(node) & back.reach(node))
+            node = min(left)
+            found.append(back.reach(node, among=self.reach(node, among=left)))
             left -= found[-1]
         return found
 

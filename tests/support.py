@@ -1,15 +1,55 @@
-"""Helpers for comparing results."""
+"""Helpers for building input and comparing results."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyway.operators import skew
+
+_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    """Rows as an Arrow table, for a schema such as ``'word string, cnt bigint'``."""
+    types = {name: _TYPES[kind] for name, kind in map(str.split, schema.split(","))}
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame. Times are read as UTC."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+@contextmanager
+def as_if_large(spark: SparkSession, hot_above: int = 5) -> Iterator[None]:
+    """Make small input take the plans for large data: no broadcasts, many ranges, hot keys."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        with patch.multiple(skew, SLICE_ROWS=hot_above, TILE_ROWS=hot_above, REPEAT_ROWS=hot_above):
+            yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
 
 
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
