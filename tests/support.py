@@ -99,7 +99,7 @@ def write_files(folder: Path, **files: Iterable[str]) -> str:
 
 def lines_in(folder: Path) -> list[str]:
     """The lines of a job's output, across its files in name order."""
-    text = "".join(part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*")))
+    text = "".join(part.read_text(encoding="utf-8-sig") for part in sorted(folder.glob("part-*")))
     return text.split("\n")[:-1]
 
 
