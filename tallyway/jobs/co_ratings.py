@@ -78,16 +78,22 @@ def co_ratings_in_two_stages(
     staged, grouped = f"{output_dir}/{STAGED}", f"{output_dir}/{GROUPED}"
     files.require_absent(spark, grouped)
     if not files.exists(spark, f"{staged}/_SUCCESS"):
-        stage_pairs(spark, input_path, staged, strict=strict, arrival_order=arrival_order, sort_by_user=False)
+        options = {"strict": strict, "arrival_order": arrival_order, "sort_by_user": False}
+        stage_pairs(spark, input_path, staged, **options)
     group_staged_pairs(spark, staged, grouped, strict=strict, users_ascending=users_ascending)
 
 
 def co_ratings_as_tuples(
-    spark: SparkSession, input_path: str, output_dir: str, *, strict: bool = False, keep_table: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    *,
+    strict: bool = False,
+    keep_table: bool = False,
 ) -> None:
     """Write ``((item,item),[(user, rating, rating), ...])`` lines, with the larger movie first.
 
-    Ratings must be integers. ``keep_table`` also keeps the rows as Parquet, for ``read_tuple_table``.
+    Ratings must be integers. ``keep_table`` also keeps the rows as a Parquet table.
     """
     parsed = records.parse_ratings(read_lines(spark, input_path))
     with screened_output(parsed, output_dir, strict) as (ratings, draft):

@@ -28,7 +28,7 @@ class Load:
 
 
 def load_ratings(lines: DataFrame, store_dir: str, *, strict: bool = False) -> Load:
-    """Load ``user::item::rating::time`` lines. With ``strict``, one bad line stops the whole load."""
+    """Load ``user::item::rating`` lines. With ``strict``, one bad line stops the whole load."""
     return _load(lines, records.parse_ratings, store_dir, strict)
 
 
@@ -45,7 +45,9 @@ def read_outcomes(spark: SparkSession, store_dir: str) -> DataFrame:
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def _load(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], store_dir: str, strict: bool) -> Load:
+def _load(
+    lines: DataFrame, parse: Callable[[DataFrame], DataFrame], store_dir: str, strict: bool
+) -> Load:
     spark = lines.sparkSession
     store = TableStore(spark, store_dir)
     loads = len(store.batches())

@@ -23,7 +23,12 @@ class Verdict:
 
 
 def check_outputs(
-    spark: SparkSession, expected_path: str, actual_path: str, output_dir: str, *, ignore_names: bool = False
+    spark: SparkSession,
+    expected_path: str,
+    actual_path: str,
+    output_dir: str,
+    *,
+    ignore_names: bool = False,
 ) -> Verdict:
     """Compare two folders of text files line by line, and write what differs.
 
@@ -35,7 +40,8 @@ def check_outputs(
     expected = read_lines(spark, expected_path).withColumn("file_name", name)
     actual = read_lines(spark, actual_path).withColumn("file_name", name)
     with files.publishing(spark, output_dir) as draft, scratch.scope(spark):
-        found = scratch.measure(differences(expected, actual), missing=F.count_if(F.col("side") == MISSING))
+        is_missing = F.col("side") == MISSING
+        found = scratch.measure(differences(expected, actual), missing=F.count_if(is_missing))
         for side in (MISSING, UNEXPECTED):
             found.rows.where(F.col("side") == side).write.parquet(f"{draft}/{side}")
         n_missing = found.totals["missing"]

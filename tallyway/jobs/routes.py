@@ -64,7 +64,9 @@ def prepare_search(edges: DataFrame, source: str, run_dir: str) -> None:
     TableStore(spark, run_dir).commit("prepared", replace=tables)
 
 
-def resume_search(spark: SparkSession, run_dir: str, max_steps: int | None = None) -> DataFrame | None:
+def resume_search(
+    spark: SparkSession, run_dir: str, max_steps: int | None = None
+) -> DataFrame | None:
     """Go on from the last progress saved in ``run_dir``, and return ``(node, cost, hops, path)``.
 
     Progress is committed every few steps, so a run may be killed at any time. With ``max_steps``
@@ -73,12 +75,12 @@ def resume_search(spark: SparkSession, run_dir: str, max_steps: int | None = Non
     store = TableStore(spark, run_dir)
     if "report" not in store.batches():
         with scratch.scope(spark), Network(store.read("links")) as network:
-            steps, final = 0, False
-            while not final:
+            steps, active = 0, True
+            while active:
                 stride = STRIDE if max_steps is None else min(STRIDE, max_steps - steps)
                 if stride <= 0:
                     return None
-                labels, final = Search(network).advance(store.read("labels"), stride)
+                labels, active, _ = Search(network).advance(store.read("labels"), stride)
                 store.commit(f"progress-{len(store.batches())}", replace={"labels": labels})
                 steps += stride
         report = store.read("destinations").join(store.read("labels"), "node", "left")
@@ -110,7 +112,8 @@ def refresh_route_table(changes: DataFrame, store_dir: str, batch_id: str) -> Da
     if batch_id not in store.batches():
         with scratch.scope(spark):
             versions = scratch.save(link_changes.apply_changes(store.read("links"), changes))
-            worsened = versions.where("weight > old_weight or (weight is null and old_weight is not null)")
+            existed = versions.where("old_weight is not null")
+            worsened = existed.where("weight is null or weight > old_weight")
             before = store.read("routes")
             after = routes.repair_routes(before, _usable(versions), worsened)
             costs = (

@@ -28,7 +28,8 @@ def read_word_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return (
         read_lines(spark, output_dir)
         .withColumn("digits", F.substring_index("line", "\t", -1))
-        .selectExpr("left(line, length(line) - length(digits) - 1) as word", "bigint(digits) as cnt", "line")
+        .withColumn("word", F.expr("left(line, length(line) - length(digits) - 1)"))
+        .selectExpr("word", "bigint(digits) as cnt", "line")
     )
 
 

@@ -81,7 +81,7 @@ def train_topics(lines: DataFrame, output_dir: str, n_topics: int = 12) -> None:
 
 
 def train_word_vectors(lines: DataFrame, output_dir: str) -> None:
-    """Write ``vectors`` for the frequent words of a text and ``closest``, each one's ten nearest."""
+    """Write ``vectors`` for a text's frequent words, and ``closest``, each one's ten nearest."""
     spark = lines.sparkSession
     with files.publishing(spark, output_dir) as draft, scratch.scope(spark):
         vectors = scratch.save(learn_vectors(lines), f"{draft}/vectors")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.operators.graph.communities import modularity_leaders
-from tallyway.operators.pair_stats import shared_raters
+from tallyway.operators.pair_stats import count_shared
+from tallyway.operators.pairs import item_pairs
 from tallyway.operators.ratings import audience_sizes
 from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
@@ -19,7 +20,8 @@ def cluster_movies(rated: DataFrame, n_clusters: int = 12, min_raters: int = 5)
     by falling number of ratings. The last cluster takes all the communities that are left.
     """
     listed = scratch.measure(audience_sizes(rated).where(F.col("n_raters") >= min_raters))
-    links = shared_raters(lookup(rated, listed, ["item_id"], "semi")).toDF("src", "dst", "weight")
+    pairs = item_pairs(lookup(rated, listed, ["item_id"], "semi"))
+    links = count_shared(pairs).toDF("src", "dst", "weight")
     leaders = modularity_leaders(links).withColumnRenamed("node", "item_id")
     movies = scratch.save(listed.rows.join(leaders, "item_id", "left"))
     largest = (
@@ -28,7 +30,8 @@ def cluster_movies(rated: DataFrame, n_clusters: int = 12, min_raters: int = 5)
         .agg((-F.sum("n_raters")).alias("rank"))
         .orderBy("rank", "leader")
         .limit(n_clusters - 1)
-        .selectExpr("posexplode(sort_array(collect_list(struct(rank, leader))).leader) as (place, leader)")
+        .selectExpr("sort_array(collect_list(struct(rank, leader))) as ranked")
+        .selectExpr("posexplode(ranked.leader) as (place, leader)")
     )
     return movies.join(F.broadcast(largest), "leader", "left").selectExpr(
         "item_id", "n_raters", f"coalesce(place, {n_clusters - 1}) as cluster_id"

@@ -20,10 +20,12 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9
     """
     table = scratch.measure(ratings.select("user_id", "item_id", "rating"), mean=F.avg("rating"))
     mean = table.totals["mean"] or 0.0
-    best_bias = (F.sum(F.col("rating") - mean - F.col("value")) / (F.count("*") + penalty)).alias("value")
+    unexplained = F.col("rating") - mean - F.col("value")
+    best_bias = F.sum(unexplained) / (F.count("*") + penalty)
 
     def fit(side: str, other: str, biases: DataFrame | Measured) -> DataFrame:
-        return lookup(table.rows, biases, [other]).groupBy(side).agg(best_bias, F.count("*").alias("n"))
+        rated = lookup(table.rows, biases, [other])
+        return rated.groupBy(side).agg(best_bias.alias("value"), F.count("*").alias("n"))
 
     def update(items: Measured) -> DataFrame:
         return fit("item_id", "user_id", fit("user_id", "item_id", items).drop("n")).drop("n")

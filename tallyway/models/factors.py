@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.functions.vectors import dot
 from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
@@ -36,26 +37,30 @@ class FactorModel:
         """Write the model as three Parquet tables under a new folder."""
         self.users.write.parquet(f"{folder}/users")
         self.items.write.parquet(f"{folder}/items")
-        overall = self.users.sparkSession.range(1, numPartitions=1).select(F.lit(self.mean).alias("mean"))
+        overall = self.users.sparkSession.createDataFrame(pa.table({"mean": [self.mean]}))
         overall.write.parquet(f"{folder}/overall")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FactorModel:
         """Read a saved model."""
         read = spark.read.parquet
-        return cls(read(f"{folder}/overall").first().mean, read(f"{folder}/users"), read(f"{folder}/items"))
+        mean = read(f"{folder}/overall").first().mean
+        return cls(mean, read(f"{folder}/users"), read(f"{folder}/items"))
 
     def predict(self, asked: DataFrame) -> DataFrame:
-        """Add a ``prediction`` to ``(user_id, item_id)`` rows; an unknown side adds nothing to it."""
+        """Add a ``prediction`` to ``(user_id, item_id)`` rows, also for unknown ids."""
         users = self.users.selectExpr("user_id", "struct(bias, factors) as user")
         items = self.items.selectExpr("item_id", "struct(bias, factors) as item")
-        known = lookup(lookup(asked, users, ["user_id"], "left"), items, ["item_id"], "left", census=asked)
-        match = "aggregate(zip_with(user.factors, item.factors, (u, i) -> u * i), 0d, (sum, x) -> sum + x)"
+        known = lookup(asked, users, ["user_id"], "left")
+        known = lookup(known, items, ["item_id"], "left", census=asked)
+        match = dot("user.factors", "item.factors")
         offset = F.expr(f"coalesce(user.bias, 0) + coalesce(item.bias, 0) + coalesce({match}, 0)")
         return known.select(*asked.columns, (offset + self.mean).alias("prediction"))
 
 
-def fit_factors(ratings: DataFrame, rank: int = 8, sweeps: int = 5, penalty: float = 0.2) -> FactorModel:
+def fit_factors(
+    ratings: DataFrame, rank: int = 8, sweeps: int = 5, penalty: float = 0.2
+) -> FactorModel:
     """Learn a model from ``(user_id, item_id, rating)``.
 
     Squared factors cost ``penalty`` for each rating of their owner (Zhou et al., 2008).
@@ -66,7 +71,8 @@ def fit_factors(ratings: DataFrame, rank: int = 8, sweeps: int = 5, penalty: flo
     noise = ", ".join(f"xxhash64({place}, item_id) / pow(2, 64)" for place in range(rank))
     items = scratch.measure(
         centred.groupBy("item_id").agg(
-            F.expr(f"sum(rating) / (count(*) + {BIAS_PENALTY}) as bias"), F.expr(f"array({noise}) as factors")
+            F.expr(f"sum(rating) / (count(*) + {BIAS_PENALTY}) as bias"),
+            F.expr(f"array({noise}) as factors"),
         )
     )
     for _ in range(sweeps):

@@ -30,7 +30,9 @@ def solve(keys: DataFrame, update: Callable[[Measured], DataFrame], tolerance: f
     """
     (key,) = keys.columns
     nothing = "cast(array() as array<double>)"
-    state = scratch.measure(keys).select(key, "0d as value", f"{nothing} as updates", f"{nothing} as changes")
+    state = scratch.measure(keys).select(
+        key, "0d as value", f"{nothing} as updates", f"{nothing} as changes"
+    )
     products = np.zeros((0, 0))
     for _ in range(MAX_UPDATES):
         depth = min(len(products) + 1, MEMORY)
@@ -42,14 +44,15 @@ def solve(keys: DataFrame, update: Callable[[Measured], DataFrame], tolerance: f
                 f"slice(array_prepend(changes, updated - value), 1, {depth}) as changes",
             ),
             largest=F.expr("coalesce(max(abs(changes[0])), 0)"),
-            **{f"product{age}": F.expr(f"sum(changes[0] * changes[{age}])") for age in range(depth)},
+            **{f"product{n}": F.expr(f"sum(changes[0] * changes[{n}])") for n in range(depth)},
         )
         if state.totals["largest"] <= tolerance:
             return state.select(key, "updates[0] as value")
         products = _remember(products, [state.totals[f"product{age}"] for age in range(depth)])
-        mix = " + ".join(f"{share!r}d * updates[{age}]" for age, share in enumerate(_best_mix(products)))
+        shares = _best_mix(products)
+        mix = " + ".join(f"{share!r}d * updates[{age}]" for age, share in enumerate(shares))
         state = state.select(key, f"{mix} as value", "updates", "changes")
-    raise ConvergenceError(f"still changing by {state.totals['largest']} after {MAX_UPDATES} updates")
+    raise ConvergenceError(f"update {MAX_UPDATES} still moved a value by {state.totals['largest']}")
 
 
 def _remember(products: np.ndarray, newest: list[float]) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.ordering import number_rows, top_k
 from tallyway.operators.pair_stats import both_ways
-from tallyway.operators.pairs import item_pairs
+from tallyway.operators.pairs import corroborated_pairs, with_first
 from tallyway.operators.ratings import audience_sizes
 from tallyway.operators.recommend import best_per_user, recommend_neighbours
 from tallyway.operators.skew import lookup
@@ -34,7 +34,8 @@ class NeighbourModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NeighbourModel:
         """Read a saved model."""
-        return cls(spark.read.parquet(f"{folder}/neighbours"), spark.read.parquet(f"{folder}/popularity"))
+        read = spark.read.parquet
+        return cls(read(f"{folder}/neighbours"), read(f"{folder}/popularity"))
 
     def recommend(self, rated: DataFrame, k: int = 10) -> DataFrame:
         """``k`` unrated movies for every user in ``rated``; fewer only if the movies run out."""
@@ -62,9 +63,11 @@ def fit_neighbours(rated: DataFrame, n_neighbours: int = 30) -> NeighbourModel:
     one of their other movies (Cooper et al., 2014). So users who rate everything count for little.
     """
     rated = rated.select("user_id", "item_id")
-    choices = rated.groupBy("user_id").count().where("count > 1")
-    steps = scratch.save(lookup(rated, choices.selectExpr("user_id", "1 / (count - 1) as chance"), ["user_id"]))
-    flows = item_pairs(steps).groupBy("item_a", "item_b").agg(F.sum("chance_a").alias("flow"))
+    baskets = rated.groupBy("user_id").count().where("count > 1")
+    chances = baskets.selectExpr("user_id", "1 / (count - 1) as chance")
+    steps = scratch.save(lookup(rated, chances, ["user_id"]))
+    pairs = corroborated_pairs(steps, with_first(n_neighbours))
+    flows = pairs.groupBy("item_a", "item_b").agg(F.sum("chance_a").alias("flow"))
     directed = both_ways(flows).selectExpr("item_a as item_id", "item_b as neighbour", "flow")
     likeliest = top_k(directed, ["item_id"], [F.desc("flow"), "neighbour"], n_neighbours)
     neighbours = likeliest.join(audience_sizes(steps), "item_id").selectExpr(

@@ -26,7 +26,8 @@ def fit_strengths(ratings: DataFrame, prior: float = 5.0, tolerance: float = 1e-
     movies = scratch.measure(
         ratings.select("item_id").distinct().withColumn("movie", F.monotonically_increasing_id())
     )
-    numbered = lookup_each(ratings, movies, {"item_id": "movie"}).select("user_id", "movie", "rating")
+    scores = ratings.select("user_id", "item_id", "rating")
+    numbered = lookup_each(scores, movies, {"item_id": "movie"}).drop("item_id")
     contests = scratch.save(
         pairs_within(numbered, ["user_id"], "rating")
         .groupBy(F.col("movie_b").alias("winner"), F.col("movie_a").alias("loser"))
@@ -44,18 +45,21 @@ def fit_strengths(ratings: DataFrame, prior: float = 5.0, tolerance: float = 1e-
     def update(current: Measured) -> DataFrame:
         played = lookup_each(contests, current, {"winner": "high", "loser": "low"})
         surprise = per_movie(played, "count / (1 + exp(high - low))")
-        chances = current.rows.selectExpr("*", "1 / (1 + exp(-greatest(least(value, 30), -30))) as chance")
+        bounded = "greatest(least(value, 30), -30)"
+        chances = current.rows.selectExpr("*", f"1 / (1 + exp(-{bounded})) as chance")
         # Only the weak prior fixes the common scale. At the maximum the chances average one half,
         # and stepping there directly saves a long, slow drift.
         drift = chances.selectExpr("4 * avg(chance - 0.5)").scalar()
         step = F.expr(f"ln((won + {prior} * (1 - chance)) / (lost + {prior} * chance))")
         moved = F.col("value") + STEP_SIZE * step - drift
-        return chances.join(surprise, "movie", "left").fillna(0).select("movie", moved.alias("value"))
+        tallied = chances.join(surprise, "movie", "left").fillna(0)
+        return tallied.select("movie", moved.alias("value"))
 
     solved = solve(movies.rows.select("movie"), update, tolerance)
     return (
         movies.rows.join(solved.rows, "movie")
         .join(per_movie(contests, "count"), "movie", "left")
         .fillna(0)
-        .selectExpr("item_id", "won as n_wins", "lost as n_losses", "1 / (1 + exp(-value)) as win_chance")
+        .withColumn("win_chance", F.expr("1 / (1 + exp(-value))"))
+        .selectExpr("item_id", "won as n_wins", "lost as n_losses", "win_chance")
     )

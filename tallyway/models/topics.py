@@ -19,7 +19,7 @@ from tallyway.sources.scratch import Measured
 
 @dataclass(frozen=True)
 class Topics:
-    """``files`` is ``(file_name, n_words, topic_id)``; ``words`` is ``(topic_id, pos, word, weight)``."""
+    """Files as ``(file_name, n_words, topic_id)``; words as ``(topic_id, pos, word, weight)``."""
 
     files: DataFrame
     words: DataFrame
@@ -43,7 +43,8 @@ def fit_topics(lines: DataFrame, n_topics: int = 12, sweeps: int = 4, n_words: i
     topics = files.select("file_name", "topic_id")
     for _ in range(sweeps):
         topics = _reassign(telling, topics, n_topics)
-    centroids = lookup(vectors, topics, ["file_name"]).groupBy("topic_id", "word").agg(F.sum("weight").alias("weight"))
+    assigned = lookup(vectors, topics, ["file_name"])
+    centroids = assigned.groupBy("topic_id", "word").agg(F.sum("weight").alias("weight"))
     heaviest = top_k(centroids, ["topic_id"], [F.desc("weight"), "word"], n_words)
     return Topics(
         files.rows.select("file_name", "n_words").join(topics.rows, "file_name"),
@@ -67,19 +68,24 @@ def _reassign(vectors: DataFrame, topics: Measured, n_topics: int) -> Measured:
     products = (
         lookup(vectors, centroids, ["word"])
         .groupBy("file_name")
-        .agg(F.expr("sum(weight * weight) as own"), *(F.expr(f"sum(weight * c{t}) as p{t}") for t in ids))
+        .agg(
+            F.expr("sum(weight * weight) as own"),
+            *(F.expr(f"sum(weight * c{t}) as p{t}") for t in ids),
+        )
     )
 
     def cosine(t: int) -> str:
         square = f"{centroids.totals[f'square{t}']!r}d + 1e-9"
-        return f"if(topic_id = {t}, (p{t} - own) / sqrt({square} - 2 * p{t} + own), p{t} / sqrt({square}))"
+        without_itself = f"(p{t} - own) / sqrt({square} - 2 * p{t} + own)"
+        return f"if(topic_id = {t}, {without_itself}, p{t} / sqrt({square}))"
 
     scored = scratch.measure(
         topics.rows.join(products, "file_name", "left").selectExpr(
             "file_name", "topic_id", f"array({', '.join(map(cosine, ids))}) as fit"
         ),
-        **{f"best{t}": F.expr(f"max_by(file_name, if(topic_id = {t}, fit[{t}], null))") for t in ids},
+        **{str(t): F.expr(f"max_by(file_name, if(topic_id = {t}, fit[{t}], null))") for t in ids},
     )
     stays = F.col("file_name").isin([name for name in scored.totals.values() if name is not None])
     closest = F.expr("int(array_position(fit, array_max(fit))) - 1")
-    return scored.select("file_name", F.coalesce(F.when(~stays, closest), "topic_id").alias("topic_id"))
+    chosen = F.coalesce(F.when(~stays, closest), "topic_id")
+    return scored.select("file_name", chosen.alias("topic_id"))

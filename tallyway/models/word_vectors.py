@@ -13,10 +13,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.functions.vectors import dot
 from tallyway.operators.ordering import top_k
 from tallyway.operators.pair_stats import both_ways
 from tallyway.operators.pairs import pairs_within
-from tallyway.operators.skew import lookup, lookup_each
+from tallyway.operators.skew import lookup, lookup_each, task_count
 from tallyway.operators.words import count_neighbours, each_word, tally
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
@@ -48,11 +49,11 @@ def learn_vectors(
     vectors = frequent.rows.selectExpr("word", f"array({noise}) as vector")
     for _ in range(sweeps):
         turned = lookup(matrix, vectors, ["word"]).groupBy(F.col("target").alias("word"))
-        vectors = _whiten(scratch.save(turned.agg(F.expr(f"array({product}) as vector"))), dimensions)
-    with_length = vectors.withColumn("length", F.expr(f"sqrt({_dot('vector', 'vector')})"))
-    return frequent.rows.join(with_length, "word", "left").selectExpr(
-        "word", f"if(length > 0, transform(vector, x -> x / length), array_repeat(0d, {dimensions})) as vector"
-    )
+        summed = scratch.save(turned.agg(F.expr(f"array({product}) as vector")))
+        vectors = _whiten(summed, dimensions)
+    with_length = vectors.withColumn("length", F.expr(f"sqrt({dot('vector', 'vector')})"))
+    unit = f"if(length > 0, transform(vector, x -> x / length), array_repeat(0d, {dimensions}))"
+    return frequent.rows.join(with_length, "word", "left").selectExpr("word", f"{unit} as vector")
 
 
 def closest_words(vectors: DataFrame, k: int = 10, tables: int = 24) -> DataFrame:
@@ -61,9 +62,11 @@ def closest_words(vectors: DataFrame, k: int = 10, tables: int = 24) -> DataFram
     Words are compared if random hyperplanes put them in one bucket in any of the ``tables``
     (Charikar, 2002). There are more planes for more words, so the work grows about linearly.
     """
-    table = scratch.measure(vectors.where("exists(vector, x -> x != 0)"), size=F.max(F.size("vector")))
+    non_zero = vectors.where("exists(vector, x -> x != 0)")
+    table = scratch.measure(non_zero, size=F.max(F.size("vector")))
     dimensions = table.totals["size"] or 1
-    candidates = pairs_within(scratch.save(_buckets(table, dimensions, tables)), ["table", "bucket"], "word")
+    buckets = scratch.save(_buckets(table, dimensions, tables))
+    candidates = pairs_within(buckets, ["table", "bucket"], "word")
     pairs = candidates.select("word_a", "word_b").distinct()
     cosine = " + ".join(f"a[{place}] * b[{place}]" for place in range(dimensions))
     scored = lookup_each(pairs, table, {"word_a": "a", "word_b": "b"}).selectExpr(
@@ -77,7 +80,8 @@ def closest_words(vectors: DataFrame, k: int = 10, tables: int = 24) -> DataFram
 def _buckets(vectors: Measured, dimensions: int, tables: int) -> DataFrame:
     bits = max(1, round(math.log2(max(vectors.count, 1) / BUCKET_WORDS)))
     planes = np.random.default_rng(0).normal(size=(tables * bits, dimensions))
-    sides = _project(vectors.rows, planes).selectExpr("word", "transform(vector, x -> x > 0) as sides")
+    projected = _project(vectors.rows.repartition(task_count(vectors.rows), "word"), planes)
+    sides = projected.selectExpr("word", "transform(vector, x -> x > 0) as sides")
     return sides.selectExpr("*", f"explode(sequence(0, {tables - 1})) as table").selectExpr(
         "word", "table", f"xxhash64(slice(sides, table * {bits} + 1, {bits})) as bucket"
     )
@@ -99,8 +103,5 @@ def _whiten(vectors: DataFrame, dimensions: int) -> DataFrame:
 
 def _project(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
     matrix = f"from_json('{axes.tolist()}', 'array<array<double>>')"
-    return vectors.selectExpr("word", f"transform({matrix}, axis -> {_dot('axis', 'vector')}) as vector")
-
-
-def _dot(left: str, right: str) -> str:
-    return f"aggregate(zip_with({left}, {right}, (l, r) -> l * r), 0d, (sum, term) -> sum + term)"
+    projection = f"transform({matrix}, axis -> {dot('axis', 'vector')})"
+    return vectors.selectExpr("word", f"{projection} as vector")

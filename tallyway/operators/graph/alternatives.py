@@ -95,5 +95,5 @@ def _branch_points(known: DataFrame, links: DataFrame) -> DataFrame:
             F.expr("aggregate(slice(weights, 1, hops), 0L, (sum, weight) -> sum + weight) as cost"),
         )
         .agg(F.expr("sort_array(collect_set(path[hops + 1])) as taken"))
-        .selectExpr("root", "taken", "root[hops] as node", "cost", "hops", "root as path", "true as active")
+        .selectExpr("*", "root[hops] as node", "root as path", "true as active")
     )

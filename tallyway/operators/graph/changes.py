@@ -46,7 +46,10 @@ def apply_changes(versions: DataFrame, changes: DataFrame) -> DataFrame:
         versions.withColumn("old_weight", F.col("weight"))
         .unionByName(valid, allowMissingColumns=True)
         .groupBy("src", "dst")
-        .agg(F.expr("max(struct(changed_at, change_id, weight)) as last"), F.max("old_weight").alias("old_weight"))
+        .agg(
+            F.max(F.struct("changed_at", "change_id", "weight")).alias("last"),
+            F.max("old_weight").alias("old_weight"),
+        )
         .select("src", "dst", "last.weight", "last.changed_at", "last.change_id", "old_weight")
     )
 

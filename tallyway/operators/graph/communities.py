@@ -15,7 +15,9 @@ from tallyway.sources.scratch import Measured
 def communities(edges: DataFrame) -> DataFrame:
     """``(node, community, community_size)``, ignoring direction, repeats and weights."""
     links = undirected_links(edges).withColumn("weight", F.lit(1))
-    return name_groups(vertices(edges), modularity_leaders(links), "community")
+    leaders = vertices(edges).join(modularity_leaders(links), "node", "left")
+    with_loners = leaders.selectExpr("node", "coalesce(leader, concat('alone:', node)) as leader")
+    return name_groups(with_loners, "community")
 
 
 def modularity_leaders(links: DataFrame, sweeps: int = 4, min_gain: float = 0.05) -> DataFrame:
@@ -49,7 +51,10 @@ def _alone(links: DataFrame, ends: float) -> Measured:
     """Every vertex as a community of its own, and the modularity of that."""
     return scratch.measure(
         links.groupBy("src")
-        .agg(F.expr("double(sum(weight)) as degree"), F.expr("sum(if(src = dst, weight, 0)) as inner"))
+        .agg(
+            F.expr("double(sum(weight)) as degree"),
+            F.expr("sum(if(src = dst, weight, 0)) as inner"),
+        )
         .selectExpr("src as node", "src as leader", "degree", "inner"),
         modularity=F.sum(F.col("inner") / ends - F.pow(F.col("degree") / ends, 2)),
     )

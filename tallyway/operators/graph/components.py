@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.operators.graph.search import LOOPS, Search, search, start_labels
-from tallyway.operators.graph.structure import cheapest_links, undirected_links, vertices, with_reversed
+from tallyway.operators.graph.structure import (
+    cheapest_links,
+    undirected_links,
+    vertices,
+    with_reversed,
+)
 from tallyway.operators.graph.traversal import STRIDE, Network, advance
 from tallyway.operators.skew import lookup, lookup_each
 from tallyway.sources import scratch
@@ -27,19 +31,14 @@ def islands(edges: DataFrame) -> DataFrame:
     leader are contracted into it and the process repeats. The graph shrinks by a constant factor
     each time, so even long chains take a logarithmic number of passes.
     """
-    links = undirected_links(edges.withColumn("weight", F.lit(0)))
-    levels = []
-    for level in count():
-        with Network(with_reversed(links).drop("backward")) as network:
-            claims = Search(network, carried=["leader"])
-            labels, _ = claims.advance(_candidates(network.links, level), CLAIM_HOPS)
-        levels.append(scratch.measure(labels.select("node", "leader")))
-        between = contract(network.links.where("src < dst"), levels[-1])
-        remaining = scratch.measure(undirected_links(between))
-        if remaining.count == 0:
-            break
-        links = remaining.rows
-    return name_groups(vertices(edges), final_leaders(levels), "component")
+    numbers, numbered = _number_vertices(edges)
+    levels, links = [numbers], scratch.measure(undirected_links(numbered))
+    while links.count:
+        with Network(with_reversed(links.rows).drop("backward")) as network:
+            claims = Search(network).advance(_priorities(links.rows, len(levels)), CLAIM_HOPS)
+        levels.append(scratch.measure(claims.labels.selectExpr("node", "cost as leader")))
+        links = scratch.measure(undirected_links(contract(links.rows, levels[-1])))
+    return name_groups(final_leaders(levels), "component")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -49,22 +48,27 @@ def strong_components(edges: DataFrame) -> DataFrame:
     both belong to one vertex, it is in that vertex's component. A link whose ends learned different
     things joins two components and is dropped, which splits the rest for the next pass.
     """
-    links = scratch.measure(cheapest_links(edges.withColumn("weight", F.lit(0))))
-    members = []
-    for level in count():
-        starts = _candidates(links.rows, level).selectExpr("*", "explode(array(false, true)) as backward")
-        labels = search(with_reversed(links.rows), starts, keys=["backward"], carried=["leader"])
-        learned = labels.groupBy("node").agg(
-            F.expr("min(if(backward, null, leader)) as leader"),
-            F.expr("min(if(backward, leader, null)) as follower"),
+    numbers, numbered = _number_vertices(edges)
+    links = scratch.measure(cheapest_links(numbered))
+    members = [links.rows.selectExpr("src as node", "'' as leader").limit(0)]
+    while links.count:
+        starts = _priorities(links.rows, len(members))
+        both_ways = starts.selectExpr("*", "explode(array(false, true)) as backward")
+        learned = (
+            search(with_reversed(links.rows), both_ways, keys=["backward"])
+            .groupBy("node")
+            .agg(
+                F.expr("min(if(backward, null, cost)) as above"),
+                F.expr("min(if(backward, cost, null)) as below"),
+            )
         )
-        members.append(learned.where("leader = follower").drop("follower"))
-        undecided = learned.where("leader != follower").selectExpr("node", "struct(leader, follower) as zone")
-        zoned = lookup_each(links.rows, scratch.measure(undecided), {"src": "from_zone", "dst": "to_zone"})
-        links = scratch.measure(zoned.where("from_zone = to_zone").select("src", "dst", "weight"))
-        if links.count == 0:
-            break
-    return name_groups(vertices(edges), reduce(DataFrame.unionByName, members), "component")
+        leader = f"concat('{len(members)}:', above) as leader"
+        members.append(learned.where("above = below").selectExpr("node", leader))
+        zones = learned.where("above != below").selectExpr("node", "struct(above, below) as zone")
+        zoned = lookup_each(links.rows, scratch.measure(zones), {"src": "zone", "dst": "other"})
+        links = scratch.measure(zoned.where("zone = other").select("src", "dst", "weight"))
+    found = scratch.measure(reduce(DataFrame.unionByName, members))
+    return name_groups(final_leaders([numbers, found]), "component")
 
 
 def negative_components(edges: DataFrame) -> DataFrame:
@@ -82,11 +86,13 @@ def negative_components(edges: DataFrame) -> DataFrame:
         starts = network.links.where("weight < 0").selectExpr("component", "src as node").distinct()
         labels, totals = start_labels(starts, paths=True), {"active": 1}
         while totals["active"]:
-            labels, totals = advance(labels, descent.step, STRIDE, looping=F.count_if(F.expr(LOOPS)))
+            looping = F.expr(f"count_if({LOOPS})")
+            labels, totals = advance(labels, descent.step, STRIDE, looping=looping)
             if totals["looping"]:
                 proven = scratch.measure(labels.where(LOOPS).select("component").distinct())
                 flagged.append(proven.rows)
-                labels, totals = advance(lookup(labels, proven, ["component"], "anti"), descent.step, 0)
+                unproven = lookup(labels, proven, ["component"], "anti")
+                labels, totals = scratch.checkpoint(unproven, active=F.count_if("active"))
     found = lookup(components.rows, reduce(DataFrame.unionByName, flagged), ["component"], "semi")
     return found.select("node", "component")
 
@@ -98,27 +104,37 @@ def contract(links: DataFrame, leaders: Measured) -> DataFrame:
 
 
 def final_leaders(levels: Sequence[Measured]) -> DataFrame:
-    """Follow ``(node, leader)`` tables of successive contractions from the first to the last."""
-    upper: DataFrame | Measured = levels[-1].select("node as leader", "leader as top")
-    leaders = levels[-1].rows
-    for level in reversed(levels[:-1]):
-        followed = lookup(level.rows, upper, ["leader"], "left")
-        leaders = followed.selectExpr("node", "coalesce(top, leader) as leader")
-        upper = leaders.selectExpr("node as leader", "leader as top")
+    """Follow the ``(node, leader)`` tables of successive contractions as far as they go.
+
+    Leaders of different levels may be called alike, so the final ``leader`` includes its level.
+    """
+    *lower, last = levels
+    leaders = last.rows.selectExpr("node", f"concat('{len(lower)}:', leader) as leader")
+    for level, table in reversed(list(enumerate(lower))):
+        followed = lookup(table.rows, leaders.toDF("leader", "final"), ["leader"], "left")
+        own = f"concat('{level}:', leader)"
+        leaders = followed.selectExpr("node", f"coalesce(final, {own}) as leader")
     return leaders
 
 
-def name_groups(nodes: DataFrame, leaders: DataFrame, name: str) -> DataFrame:
-    """Give each vertex the least id and the size of its group. One without a leader is alone."""
-    grouped = scratch.save(
-        nodes.join(leaders, "node", "left").selectExpr("node", "coalesce(leader, node) as leader")
+def name_groups(leaders: DataFrame, name: str) -> DataFrame:
+    """Give each ``node`` the least id and the size of the group that shares its ``leader``."""
+    members = scratch.save(leaders)
+    groups = members.groupBy("leader").agg(
+        F.min("node").alias(name), F.count("*").alias(f"{name}_size")
     )
-    groups = grouped.groupBy("leader").agg(F.min("node").alias(name), F.count("*").alias(f"{name}_size"))
-    return lookup(grouped, groups, ["leader"]).drop("leader")
+    return lookup(members, groups, ["leader"]).drop("leader")
 
 
-def _candidates(links: DataFrame, seed: int) -> DataFrame:
-    """Labels whose cost is a random priority. Over links of weight 0 the best one spreads."""
-    return vertices(links).selectExpr(
-        "node", f"xxhash64({seed}, node) as cost", "node as leader", "true as active"
-    )
+def _number_vertices(edges: DataFrame) -> tuple[Measured, DataFrame]:
+    """A number per vertex, as its first ``leader``, and edges of weight 0 between the numbers."""
+    numbers = scratch.measure(vertices(edges).withColumn("leader", F.monotonically_increasing_id()))
+    return numbers, contract(edges.withColumn("weight", F.lit(0)), numbers)
+
+
+def _priorities(links: DataFrame, seed: int) -> DataFrame:
+    """Labels whose cost is a random priority. Over links of weight 0 the best one spreads.
+
+    xxHash64 permutes the 64-bit numbers, so no two vertices draw the same priority.
+    """
+    return vertices(links).selectExpr("node", f"xxhash64({seed}, node) as cost", "true as active")

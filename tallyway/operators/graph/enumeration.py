@@ -17,24 +17,35 @@ from tallyway.operators.graph.search import NegativeCycleError, Search, single_v
 from tallyway.operators.graph.structure import cheapest_links
 from tallyway.operators.graph.traversal import STRIDE, Network
 from tallyway.operators.lists import sorted_lists
-from tallyway.operators.skew import tiled_join
+from tallyway.operators.skew import repeat_rows, tiled_join
 from tallyway.sources import scratch
 
 
-def first_hops(edges: DataFrame, source: str) -> DataFrame:
-    """The source's edges to other vertices, as routes of one hop."""
-    return edges.where((F.col("src") == source) & (F.col("dst") != source)).selectExpr(
-        "dst as node", "bigint(weight) as cost", "1 as hops", "array(src, dst) as path"
+def count_edges(edges: DataFrame) -> DataFrame:
+    """The distinct edges between different vertices, with their number of ``copies``."""
+    distinct = edges.where("src != dst").groupBy("src", "dst", "weight")
+    return distinct.agg(F.count("*").alias("copies"))
+
+
+def first_hops(counted: DataFrame, source: str) -> DataFrame:
+    """The source's counted edges, as routes of one hop."""
+    return counted.where(F.col("src") == source).selectExpr(
+        "dst as node", "bigint(weight) as cost", "1 as hops", "array(src, dst) as path", "copies"
     )
 
 
-def extend_routes(routes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Continue every route by every edge that leads to a vertex it has not visited."""
+def extend_routes(routes: DataFrame, counted: DataFrame) -> DataFrame:
+    """Continue every route by every counted edge that leads to a vertex it has not visited."""
+    onward = counted.selectExpr("src as node", "dst", "weight", "copies as ways")
     return (
-        tiled_join(routes, edges.withColumnRenamed("src", "node"), ["node"])
+        tiled_join(routes, onward, ["node"])
         .where("not array_contains(path, dst)")
         .selectExpr(
-            "dst as node", "cost + weight as cost", "hops + 1 as hops", "concat(path, array(dst)) as path"
+            "dst as node",
+            "cost + weight as cost",
+            "hops + 1 as hops",
+            "concat(path, array(dst)) as path",
+            "copies * ways as copies",
         )
     )
 
@@ -42,28 +53,33 @@ def extend_routes(routes: DataFrame, edges: DataFrame) -> DataFrame:
 def simple_routes(edges: DataFrame, source: str, max_hops: int | None = None) -> DataFrame:
     """Every route from the source that repeats no vertex; parallel edges give separate routes.
 
-    Without ``max_hops`` it goes on until no route can be extended.
+    Without ``max_hops`` it goes on until no route can be extended. Repeated edges multiply along
+    a route, so their routes travel as one row with a count and are only spelled out at the end.
     """
     if max_hops is not None and max_hops < 1:
         raise ValueError("max_hops must be at least 1")
+    most = F.expr("coalesce(max(copies), 0)")
+    counted = scratch.measure(count_edges(edges), most=most)
     found = []
-    frontier = first_hops(edges, source)
+    frontier, bound = first_hops(counted.rows, source), counted.totals["most"]
     for hops in count(1):
         if hops == max_hops:
-            found.append(frontier)
+            found.append(repeat_rows(frontier, "copies", bound))
             break
-        written = scratch.measure(frontier)
-        found.append(written.rows)
+        written = scratch.measure(frontier, most=most)
+        found.append(repeat_rows(written.rows, "copies", written.totals["most"]))
         if written.count == 0:
             break
-        frontier = extend_routes(written.rows, edges)
+        frontier = extend_routes(written.rows, counted.rows)
+        bound = written.totals["most"] * counted.totals["most"]
     return reduce(DataFrame.unionByName, found)
 
 
 def group_by_destination(routes: DataFrame) -> DataFrame:
     """Per destination: its number of routes, their extreme costs, and all as ``cost:path`` text."""
+    printed = routes.withColumn("path", path_text())
     return sorted_lists(
-        routes.withColumns({"path": path_text(), "min_cost": F.col("cost"), "max_cost": F.col("cost")}),
+        printed.selectExpr("*", "cost as min_cost", "cost as max_cost"),
         keys=["node"],
         order=["cost", "hops", "path"],
         entry=render("{}:{}", "cost", "path"),
@@ -88,8 +104,8 @@ def cheapest_within(edges: DataFrame, source: str, max_hops: int) -> DataFrame:
     with Network(cheapest_links(edges)) as network:
         try:
             for done in range(0, max_hops, STRIDE):
-                labels, final = Search(network).advance(labels, min(STRIDE, max_hops - done))
-                if final:
+                labels, active, _ = Search(network).advance(labels, min(STRIDE, max_hops - done))
+                if active == 0:
                     break
             best = labels.drop("active")
         except NegativeCycleError:

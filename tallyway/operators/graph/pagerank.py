@@ -23,7 +23,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     """
     links = cheapest_links(edges).drop("weight")
     successors = links.groupBy("src").agg((damping / F.count("*")).alias("share"))
-    state, totals = scratch.checkpoint(vertices(edges).selectExpr("node", "1d as wave0"), n=F.count("*"))
+    units = vertices(edges).selectExpr("node", "1d as wave0")
+    state, totals = scratch.checkpoint(units, n=F.count("*"))
     mass = [totals["n"]]
     stretches = [(state, range(1))]
     with Network(lookup(links, successors, ["src"])) as network:
@@ -36,10 +37,10 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
             mass += [totals[name] or 0.0 for name in sums]
             stretches.append((state, steps))
     handouts = _handouts(mass)
-    parts = (
-        waves.select("node", sum(F.col(f"wave{s}") * handouts[iterations - s] for s in steps).alias("part"))
-        for waves, steps in stretches
-    )
+    parts = []
+    for waves, steps in stretches:
+        part = sum(F.col(f"wave{step}") * handouts[iterations - step] for step in steps)
+        parts.append(waves.select("node", part.alias("part")))
     return reduce(DataFrame.unionByName, parts).groupBy("node").agg(F.sum("part").alias("score"))
 
 

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.operators.graph.search import Search, search, start_labels
-from tallyway.operators.graph.structure import cheapest_links, known_vertices, vertices, with_reversed
+from tallyway.operators.graph.structure import (
+    cheapest_links,
+    known_vertices,
+    vertices,
+    with_reversed,
+)
 from tallyway.operators.graph.traversal import Network
 from tallyway.operators.skew import lookup, tiled_join
 from tallyway.sources import scratch
@@ -40,11 +45,14 @@ def answer_requests(edges: DataFrame, requests: DataFrame) -> DataFrame:
     with Network(with_reversed(cheapest_links(edges))) as network:
         halfway = Search(network, keys, admit=F.expr("weight <= budget div 2 - cost"), many=True)
         across = Search(network, keys, admit=F.expr("weight <= budget - cost"))
-        labels = halfway.run(start_labels(starts, paths=True)).withColumn("active", ~F.col("backward"))
+        labels = halfway.run(start_labels(starts, paths=True))
+        labels = labels.withColumn("active", ~F.col("backward"))
         reached = scratch.measure(across.step(labels).drop("budget", "active"))
     answers = lookup(requests, _meet(trips, reached), _TRIP, "left")
     return answers.selectExpr(
-        "request_id", "if(cost <= max_cost, cost, null) as cost", "if(cost <= max_cost, path, null) as path"
+        "request_id",
+        "if(cost <= max_cost, cost, null) as cost",
+        "if(cost <= max_cost, path, null) as path",
     )
 
 

@@ -27,7 +27,7 @@ def cost_or_unreachable() -> Column:
 
 
 def path_text() -> Column:
-    """``path`` as reports show it: its vertices joined by hyphens, empty where there is no route."""
+    """``path`` as reports show it: joined by hyphens, and empty where there is no route."""
     return F.concat_ws(ROUTE_SEPARATOR, "path").alias("path")
 
 
@@ -80,7 +80,8 @@ def costs_out_and_back(edges: DataFrame, source: str) -> DataFrame:
     """For every other vertex, ``out_cost`` from the source and ``back_cost`` to it, or nulls."""
     starts = _in_two_searches(edges, source, "backward")
     costs = search(with_reversed(cheapest_links(edges)), starts, keys=["backward"])
-    return fill_unreachable(_side_by_side(costs, "backward", "out_cost", "back_cost"), edges, source)
+    both = _side_by_side(costs, "backward", "out_cost", "back_cost")
+    return fill_unreachable(both, edges, source)
 
 
 def closure_losses(edges: DataFrame, source: str, closed: str) -> DataFrame:

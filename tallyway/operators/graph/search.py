@@ -9,26 +9,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.operators.graph.traversal import STRIDE, Network, advance
+from tallyway.operators.graph.traversal import STRIDE, Network, Step, advance
 from tallyway.operators.skew import task_count
+from tallyway.sources import scratch
 
 # A label only beats an earlier one at the same vertex by being cheaper. So a winning route that
 # visits a vertex twice has gone around a negative cycle.
 LOOPS = "size(array_distinct(path)) < size(path)"
 
-# A search for costs alone starts to record routes after this many steps, to notice such cycles.
-STEPS_BEFORE_WATCHING = 36
+# A search for costs alone starts to record routes after this many strides, to notice such cycles.
+STRIDES_BEFORE_WATCHING = 6
+
+# Searches end in a long tail of steps that change few labels. Idle labels are set aside for it
+# once there are this many of them, and this many for each active one.
+MIN_RESTING = 10_000
+RESTING_PER_ACTIVE = 4
 
 
 class NegativeCycleError(ValueError):
     """The search reached a cycle of negative total weight, so there is no cheapest route."""
 
 
+class Progress(NamedTuple):
+    """Checkpointed labels and their numbers. They are final when none is active."""
+
+    labels: DataFrame
+    active: int
+    idle: int
+
+
 def single_vertex(spark: SparkSession, node: str) -> DataFrame:
     """A table with one ``node``."""
     return spark.createDataFrame(pa.table({"node": [node]}))
@@ -38,12 +54,7 @@ def start_labels(starts: DataFrame, paths: bool = False) -> DataFrame:
     """Active labels of cost 0 for rows with a ``node`` and any columns that tell searches apart."""
     # Spark would keep a search that starts in a single partition there, however large it grows.
     labels = starts.repartition("node").selectExpr("*", "0L as cost", "true as active")
-    return record_paths(labels) if paths else labels
-
-
-def record_paths(labels: DataFrame) -> DataFrame:
-    """Make labels record the route that they take from here on."""
-    return labels.selectExpr("*", "0 as hops", "array(node) as path")
+    return _record_paths(labels) if paths else labels
 
 
 @dataclass(frozen=True)
@@ -68,7 +79,7 @@ class Search:
         visits = self.network.visit(labels)
         if self.admit is not None:
             visits = visits.where(F.col("dst").isNull() | self.admit)
-        by_vertex = visits.groupBy(*self.keys, F.expr("coalesce(dst, node) as node"))
+        by_vertex = visits.groupBy(F.expr("coalesce(dst, node) as node"), *self.keys)
         fields = ["cost + coalesce(weight, 0) as cost", *self.carried]
         if "path" in labels.columns:
             fields += [
@@ -81,28 +92,56 @@ class Search:
             improved = f"not ({best} <=> min(if(dst is null, cost, null)))"
             return by_vertex.agg(F.expr(f"{best} as cost"), F.expr(f"{improved} as active"))
         label = f"min(struct({', '.join(fields)}, dst is not null as active)) as label"
-        return by_vertex.agg(F.expr(label)).select(*self.keys, "node", "label.*")
+        return by_vertex.agg(F.expr(label)).select("node", *self.keys, "label.*")
 
-    def advance(self, labels: DataFrame, steps: int = STRIDE) -> tuple[DataFrame, bool]:
-        """The labels after ``steps`` more steps, and whether they are final."""
+    def advance(self, labels: DataFrame, steps: int, resting: DataFrame | None = None) -> Progress:
+        """Take some steps and checkpoint. New labels must also beat the ``resting`` ones."""
         if self.many and self.network.small:
             labels = labels.repartition(task_count(labels), *self.keys)
-        looping = F.expr(f"min(if({LOOPS if 'path' in labels.columns else 'false'}, node, null))")
-        labels, totals = advance(labels, self.step, steps, looping=looping)
+        loops = LOOPS if "path" in labels.columns else "false"
+        labels, totals = advance(
+            labels,
+            self.step if resting is None else self._step_against(resting),
+            steps,
+            idle=F.expr("count_if(not active)"),
+            looping=F.expr(f"min(if({loops}, node, null))"),
+        )
         if totals["looping"] is not None:
             raise NegativeCycleError(f"a negative cycle lies on the way to {totals['looping']!r}")
-        return labels, totals["active"] == 0
+        return Progress(labels, totals["active"], totals["idle"])
 
     def run(self, labels: DataFrame) -> DataFrame:
         """Relax until nothing improves, however long that takes, and return the final labels."""
         columns = [name for name in labels.columns if name != "active"]
-        steps, final = 0, False
-        while not final:
-            if steps >= STEPS_BEFORE_WATCHING > steps - STRIDE and self._may_loop_unseen(labels):
-                labels = record_paths(labels)
-            labels, final = self.advance(labels)
-            steps += STRIDE
-        return labels.select(*columns)
+        resting = None
+        for strides in count(1):
+            labels, active, idle = self.advance(labels, STRIDE, resting)
+            if active == 0:
+                break
+            if idle >= max(MIN_RESTING, RESTING_PER_ACTIVE * active):
+                known = self._overlay(resting, labels.select(*columns))
+                resting = known if resting is None else scratch.save(known)
+                labels = labels.where("active")
+            if strides == STRIDES_BEFORE_WATCHING and self._may_loop_unseen(labels):
+                labels = _record_paths(labels)
+        return self._overlay(resting, labels.select(*columns))
+
+    def _step_against(self, resting: DataFrame) -> Step:
+        place = ["node", *self.keys]
+        ranked = [name for name in ("cost", *self.carried, "hops") if name in resting.columns]
+        rank = f"struct({', '.join(ranked)})"
+        to_beat = resting.selectExpr(*place, f"{rank} as to_beat")
+
+        def step(labels: DataFrame) -> DataFrame:
+            compared = self.step(labels).join(to_beat, place, "left")
+            return compared.where(f"not active or coalesce({rank} < to_beat, true)").drop("to_beat")
+
+        return step
+
+    def _overlay(self, older: DataFrame | None, newer: DataFrame) -> DataFrame:
+        if older is None:
+            return newer
+        return newer.unionByName(older.join(newer, ["node", *self.keys], "anti"))
 
     def _may_loop_unseen(self, labels: DataFrame) -> bool:
         return "path" not in labels.columns and not self.network.links.where("weight < 0").isEmpty()
@@ -112,3 +151,7 @@ def search(links: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """Run a ``Search`` with the given options over links that are needed only for it."""
     with Network(links) as network:
         return Search(network, **options).run(labels)
+
+
+def _record_paths(labels: DataFrame) -> DataFrame:
+    return labels.selectExpr("*", "0 as hops", "array(node) as path")

@@ -51,7 +51,8 @@ def undirected_links(edges: DataFrame) -> DataFrame:
 def with_reversed(links: DataFrame) -> DataFrame:
     """Each link as it is, and once more turned around and marked ``backward``."""
     others = [name for name in links.columns if name not in ("src", "dst")]
-    return links.selectExpr("stack(2, src, dst, false, dst, src, true) as (src, dst, backward)", *others)
+    ends = "stack(2, src, dst, false, dst, src, true) as (src, dst, backward)"
+    return links.selectExpr(ends, *others)
 
 
 def adjacency(edges: DataFrame) -> DataFrame:

@@ -38,8 +38,11 @@ class Network:
         self._outgoing = table.rows.withColumnRenamed("src", "node")
         self._hubs = None if table.small else hot_keys(self._outgoing, ["node"])
         if self._hubs is not None:
-            sliced = self._outgoing.join(self._hubs, "node", "left")
-            self._outgoing = sliced.withColumn("slice", own_slice(["dst"], "slices")).drop("slices")
+            self._outgoing = (
+                self._outgoing.join(self._hubs, "node", "left")
+                .withColumn("slice", own_slice(self._outgoing, "slices"))
+                .drop("slices")
+            )
         self._cached: dict[tuple[str, ...], DataFrame] = {}
 
     def __enter__(self) -> Network:
@@ -60,9 +63,11 @@ class Network:
         if self._hubs is not None:
             state, slices = state.join(self._hubs, "node", "left"), "coalesce(slices, 1)"
         # No link is in slice -1, so that copy of the row passes through the outer join alone.
-        sent = state.selectExpr("*", f"explode(sequence(-1, if(active, {slices} - 1, -1))) as slice")
+        wanted = f"sequence(-1, if(active, {slices} - 1, -1))"
+        sent = state.selectExpr("*", f"explode({wanted}) as slice")
         keys = (*shared, "slice")
-        return sent.join(self._layout(keys), list(keys), "left").where("slice < 0 or dst is not null")
+        joined = sent.join(self._layout(keys), list(keys), "left")
+        return joined.where("slice < 0 or dst is not null")
 
     def _layout(self, keys: tuple[str, ...]) -> DataFrame:
         if self.small:
@@ -81,11 +86,3 @@ def advance(
     for _ in range(steps):
         state = step(state)
     return scratch.checkpoint(state, active=F.count_if("active"), **totals)
-
-
-def settle(state: DataFrame, step: Step) -> DataFrame:
-    """Repeat ``step`` until no row is active."""
-    while True:
-        state, totals = advance(state, step, STRIDE)
-        if totals["active"] == 0:
-            return state

@@ -21,7 +21,7 @@ def sum_by(*keys: str) -> Merge:
 
 
 def latest_by(keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()) -> Merge:
-    """Keep the row that is last in ``order``, where null is first, but add up the ``summed`` columns."""
+    """Keep the last row in ``order``, where null is first, but add up the ``summed`` columns."""
 
     def merge(rows: DataFrame) -> DataFrame:
         others = (name for name in rows.columns if name not in (*keys, *order, *summed))

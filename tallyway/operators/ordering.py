@@ -38,9 +38,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, **sums: C
         .select(*group, "range", *(F.sum(name).over(earlier).alias(f"_{name}") for name in sums))
         .dropna()
     )
-    so_far = (
-        Window.partitionBy(*group, "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    in_range = Window.partitionBy(*group, "range").orderBy(*order)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = (
         (F.sum(value).over(so_far) + F.coalesce(f"_{name}", F.lit(0))).alias(name)
         for name, value in sums.items()

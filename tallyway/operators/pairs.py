@@ -6,7 +6,7 @@ tiled join, so no task holds a whole basket or produces all the pairs of a heavy
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 from tallyway.functions.fields import render
 from tallyway.operators.lists import sorted_lists
 from tallyway.operators.ratings import identified
-from tallyway.operators.skew import tiled_join
+from tallyway.operators.skew import lookup, tiled_join
+from tallyway.sources import scratch
 from tallyway.sources.records import RATER
 
+# From one user's rows to some ``(item_a, item_b)`` pairs.
+PairChoice = Callable[[DataFrame], DataFrame]
+
+# Below this many pairs it is cheaper to expand a dominant user's than to avoid it.
+GIANT_PAIRS = 5_000_000
+
 
 def with_suffix(rows: DataFrame, suffix: str, keys: Sequence[str]) -> DataFrame:
     """Append ``suffix`` to the name of every column but the ``keys``."""
@@ -37,6 +44,49 @@ def item_pairs(rows: DataFrame) -> DataFrame:
     return pairs_within(rows.withColumnRenamed("item_id", "item"), ["user_id"], "item")
 
 
+def corroborated_pairs(rows: DataFrame, also: PairChoice | None = None) -> DataFrame:
+    """Like ``item_pairs``, for results that don't need every movie pair with a single rater.
+
+    If one user, say a crawler, has more pairs than all others together, that user's pairs are not
+    expanded. They are looked up for the movie pairs that someone else has, and for those that
+    ``also`` picks given the user's rows. So every pair that occurs has all its rows, and the work
+    is linear in that user's ratings. ``rows`` are unique per user and movie.
+    """
+    work = rows.groupBy("user_id").agg((F.pow(F.count("*"), 2) / 2).alias("pairs"))
+    half = work.agg(F.sum("pairs") / 2).scalar()
+    giants = work.where(F.col("pairs") > F.greatest(half, F.lit(GIANT_PAIRS))).collect()
+    if not giants:
+        return item_pairs(rows)
+    is_giant = F.col("user_id") == giants[0].user_id
+    others = item_pairs(rows.where(~is_giant))
+    wanted = others.select("item_a", "item_b")
+    if also is not None:
+        wanted = wanted.unionByName(also(rows.where(is_giant)))
+    own = rows.where(is_giant).withColumnRenamed("item_id", "item")
+    distinct = scratch.save(wanted.distinct())
+    firsts = lookup(distinct, with_suffix(own, "_a", ["user_id"]), ["item_a"])
+    both = lookup(firsts, with_suffix(own, "_b", ["user_id"]), ["user_id", "item_b"])
+    return others.unionByName(both)
+
+
+def with_first(k: int, order: Callable[[DataFrame], DataFrame] | None = None) -> PairChoice:
+    """Pick each of a user's movies with the first ``k`` others, by id or in an ``order``.
+
+    That is enough for a top-k list in which pairs with a single rater rank in this order.
+    """
+
+    def choose(own: DataFrame) -> DataFrame:
+        ranked = own.orderBy("item_id") if order is None else order(own)
+        first = ranked.limit(k + 1).agg(F.collect_list("item_id")).first()[0]
+        return (
+            own.withColumn("other", F.explode(F.lit(first)))
+            .where("item_id != other")
+            .selectExpr("least(item_id, other) as item_a", "greatest(item_id, other) as item_b")
+        )
+
+    return choose
+
+
 def rating_pairs(ratings: DataFrame, larger_first: bool = False) -> DataFrame:
     """``(item_a, item_b, user_id, rating_a, rating_b)``, each rating following its movie.
 
@@ -78,8 +128,9 @@ def rater_lists(
 ) -> DataFrame:
     """Per movie pair: ``n_entries``, and ``raters`` as ``[(user, rating_a, rating_b),...]``."""
     order = ["user_id", "rating_a", "rating_b"]
+    entry = render(RATER, *order)
     lists = sorted_lists(
-        pairs, keys, order, render(RATER, *order), separator, descending=descending, sort_keys=sort_keys
+        pairs, keys, order, entry, separator, descending=descending, sort_keys=sort_keys
     )
     return lists.select(*keys, "n_entries", render("[{}]", "entries").alias("raters"))
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.operators.ordering import top_k
-from tallyway.operators.pair_stats import both_ways, shared_raters
-from tallyway.operators.pairs import item_pairs
+from tallyway.operators.pair_stats import both_ways, count_shared
+from tallyway.operators.pairs import corroborated_pairs, with_first
 from tallyway.operators.skew import key_by_key, lookup
 from tallyway.sources import scratch
 
@@ -40,7 +40,8 @@ def recommend_neighbours(rated: DataFrame, neighbours: DataFrame, k: int) -> Dat
 
 def co_rated_recommendations(rated: DataFrame, k: int = 10, n_neighbours: int = 20) -> DataFrame:
     """``k`` unseen movies per user, among the ``n_neighbours`` most co-rated with theirs."""
-    shared = both_ways(shared_raters(rated)).toDF("item_id", "neighbour", "vote")
+    pairs = corroborated_pairs(rated, with_first(n_neighbours))
+    shared = both_ways(count_shared(pairs)).toDF("item_id", "neighbour", "vote")
     neighbours = top_k(shared, ["item_id"], [F.desc("vote"), "neighbour"], n_neighbours)
     return recommend_neighbours(rated, neighbours.drop("pos"), k)
 
@@ -59,11 +60,12 @@ def slope_one(training: DataFrame, asked: DataFrame) -> DataFrame:
         "greatest(target, item_id) as item_b",
         "if(target < item_id, 1, -1) as direction",
     )
+    needed = evidence.select("item_a", "item_b").distinct()
     gaps = (
-        item_pairs(training)
+        corroborated_pairs(training, lambda _: needed)
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("n"), F.expr("sum(bigint(rating_a) - rating_b) as gap"))
-        .join(evidence.select("item_a", "item_b").distinct(), ["item_a", "item_b"], "semi")
+        .join(needed, ["item_a", "item_b"], "semi")
     )
     predictions = (
         lookup(evidence, gaps, ["item_a", "item_b"])

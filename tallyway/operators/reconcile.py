@@ -51,7 +51,7 @@ def unexpected(expected: DataFrame, actual: DataFrame) -> DataFrame:
 
 
 def file_verdicts(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """Judge each file of two ``(line_id, file_name, line)`` tables.
+    """A verdict for each file of two ``(line_id, file_name, line)`` tables.
 
     A file has ``passed`` if no expected line is missing. It is ``identical`` if both sides have
     the same lines in the same order.

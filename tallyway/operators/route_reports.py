@@ -1,4 +1,4 @@
-"""Checks on route reports, given as ``(line_id, file_name, line)`` with ``node,cost,path`` lines."""
+"""Checks on ``node,cost,path`` route reports, given as ``(line_id, file_name, line)`` rows."""
 
 from __future__ import annotations
 
@@ -15,7 +15,9 @@ def explain_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Malformed lines are ignored, and the first line counts for a vertex that is listed again.
     """
-    sides = old.withColumn("is_old", F.lit(True)).unionByName(new.withColumn("is_old", F.lit(False)))
+    sides = old.selectExpr("*", "true as is_old").unionByName(
+        new.selectExpr("*", "false as is_old")
+    )
     entry = F.struct("line_id", "cost", "path")
     paired = (
         records.accepted(records.parse_route_lines(sides))
@@ -39,7 +41,7 @@ def explain_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def find_problems(lines: DataFrame) -> DataFrame:
-    """One row per line and problem: ``malformed``, ``bad_path``, ``repeated_node``, ``out_of_order``.
+    """One row per line and problem: malformed, bad_path, repeated_node or out_of_order.
 
     Reports list reachable vertices by rising cost and unreachable ones, with no path, after them.
     """
@@ -64,5 +66,5 @@ def find_problems(lines: DataFrame) -> DataFrame:
     flawed = lookup(ordered, repeated, ["file_name", "node"], "left", census=routes).selectExpr(
         "line_id", f"explode({problems}) as problem", "file_name"
     )
-    malformed = records.rejected(parsed).selectExpr("line_id", "'malformed' as problem", "file_name")
-    return flawed.unionByName(malformed)
+    malformed = records.rejected(parsed).withColumn("problem", F.lit("malformed"))
+    return flawed.unionByName(malformed.select(*flawed.columns))

@@ -46,15 +46,16 @@ def new_close_pairs(known: DataFrame, new: DataFrame, limit: timedelta) -> DataF
     The range condition becomes an equi-join on time slots: a rating meets only those of its own
     slot and the two beside it.
     """
-    columns = ["user_id", "rating_id", "item_id as item", "rating", "unix_micros(received_at) as time"]
+    time = "unix_micros(received_at) as time"
+    columns = ["user_id", "slot", "rating_id", "item_id as item", "rating", time]
     slot = time_slot(F.col("received_at"), limit)
     keys = ["user_id", "slot"]
-    seekers = new.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1))).selectExpr(*columns, "slot")
+    seekers = new.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1))).selectExpr(*columns)
     partners = (
         known.withColumn("known", F.lit(True))
         .unionByName(new.withColumn("known", F.lit(False)))
         .withColumn("slot", slot)
-        .selectExpr(*columns, "slot", "known")
+        .selectExpr(*columns, "known")
     )
     met = (
         tiled_join(with_suffix(seekers, "_a", keys), with_suffix(partners, "_b", keys), keys)

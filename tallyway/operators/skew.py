@@ -6,6 +6,7 @@ are hashes of a row's content, so a task that is run again sends its rows to the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -80,7 +81,7 @@ def lookup(
     hot = hot_keys(many if census is None else census, keys)
     if hot is None:
         return many.join(table.rows, keys, how)
-    salted = many.join(hot, keys, "left").withColumn("salt", own_slice(many.columns, "slices"))
+    salted = many.join(hot, keys, "left").withColumn("salt", own_slice(many, "slices"))
     copied = table.rows.join(hot, keys, "left").withColumn("salt", _every_slice("slices"))
     return salted.drop("slices").join(copied.drop("slices"), [*keys, "salt"], how).drop("salt")
 
@@ -111,7 +112,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         return (
             rows.join(left_blocks, keys, "left")
             .join(right_blocks, keys, "left")
-            .withColumn(f"{own}_block", own_slice(rows.columns, f"{own}_blocks"))
+            .withColumn(f"{own}_block", own_slice(rows, f"{own}_blocks"))
             .withColumn(f"{other}_block", _every_slice(f"{other}_blocks"))
             .drop("left_blocks", "right_blocks")
             # A fixed count, or Spark would merge partitions by the size of the small input.
@@ -122,21 +123,26 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.drop("left_block", "right_block")
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Turn a count column back into that many rows, sharing large counts among tasks."""
+def repeat_rows(rows: DataFrame, copies: str, most: float = math.inf) -> DataFrame:
+    """Turn a count column back into that many rows.
+
+    Large counts are shared among tasks. That shuffle is left out if ``most`` rules them out.
+    """
     count = F.col(copies)
     shares = rows.where(count > 0).withColumn(
         "first", F.explode(F.sequence(F.lit(1), count, F.lit(REPEAT_ROWS)))
     )
+    if most > REPEAT_ROWS:
+        shares = shares.repartition(task_count(rows), *shares.columns)
     numbers = F.sequence("first", F.least(count, F.col("first") + (REPEAT_ROWS - 1)))
-    spread = shares.repartition(*shares.columns).withColumn("copy", F.explode(numbers))
-    return spread.drop(copies, "first", "copy")
+    return shares.withColumn("copy", F.explode(numbers)).drop(copies, "first", "copy")
 
 
-def own_slice(columns: Sequence[str], slices: str) -> Column:
-    """The slice of a row, by its content; 0 where the column ``slices`` is null."""
-    spread = F.pmod(F.xxhash64(*columns), F.col(slices)).cast("int")
-    return F.coalesce(spread, F.lit(0))
+def own_slice(rows: DataFrame, slices: str) -> Column:
+    """The slice of each of ``rows``, by its content; 0 where the column ``slices`` is null."""
+    # A sum of floats can differ in its last bit when a task is run again.
+    stable = (name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind)
+    return F.coalesce(F.pmod(F.xxhash64(*stable), F.col(slices)).cast("int"), F.lit(0))
 
 
 def task_count(rows: DataFrame) -> int:

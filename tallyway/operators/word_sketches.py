@@ -18,10 +18,14 @@ VOCABULARY_PRECISION = 13
 def estimate_vocabulary(lines: DataFrame) -> DataFrame:
     """Words and estimated distinct words per file, and over all files by merging the sketches."""
     files = each_word(lines, "file_name").groupBy("file_name").agg(
-        F.count("*").alias("n_words"), F.hll_sketch_agg("word", VOCABULARY_PRECISION).alias("sketch")
+        F.count("*").alias("n_words"),
+        F.hll_sketch_agg("word", VOCABULARY_PRECISION).alias("sketch"),
     )
     corpus = files.selectExpr(
-        "'all' as scope", "'' as file_name", "sum(n_words) as n_words", "hll_union_agg(sketch) as sketch"
+        "'all' as scope",
+        "'' as file_name",
+        "sum(n_words) as n_words",
+        "hll_union_agg(sketch) as sketch",
     )
     return files.withColumn("scope", F.lit("file")).unionByName(corpus).selectExpr(
         "scope",

@@ -52,7 +52,8 @@ def count_per_language(documents: DataFrame) -> DataFrame:
 def count_with_spread(words: DataFrame, group: str, unit: str, spread: str) -> DataFrame:
     """Per ``group`` and word: ``cnt``, and in how many distinct values of ``unit`` it occurs."""
     per_unit = tally(words, group, "word", unit)
-    return per_unit.groupBy(group, "word").agg(F.sum("cnt").alias("cnt"), F.count("*").alias(spread))
+    totals = F.sum("cnt").alias("cnt"), F.count("*").alias(spread)
+    return per_unit.groupBy(group, "word").agg(*totals)
 
 
 def count_folded(lines: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def tfidf(lines: DataFrame) -> DataFrame:
 
 
 def count_phrases(lines: DataFrame, longest: int = 3) -> DataFrame:
-    """Count phrases of 2 to ``longest`` words; ``share`` is the chance of the last after the rest."""
+    """Count phrases of 2 to ``longest`` words. ``share`` is the chance of the last word."""
     phrases = (
         F.struct(
             F.lit(n).alias("n"),
@@ -133,7 +134,7 @@ def count_phrases(lines: DataFrame, longest: int = 3) -> DataFrame:
 
 
 def count_neighbours(lines: DataFrame, reach: int = 4) -> DataFrame:
-    """How often two words stand at most ``reach`` places apart in a line, and how often adjacent."""
+    """How often two words stand at most ``reach`` places apart in a line, and side by side."""
     following = F.array(*(f"w{gap}" for gap in range(1, reach + 1)))
     return (
         _windows(lines, reach + 1)

@@ -29,18 +29,23 @@ def _sources(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "route_sources")
 
 
+def _changes(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "edge_changes")
+
+
 def edges_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """What became of every line of ``edge_lines`` when it was loaded into a typed table."""
     store_dir = scratch.new_path(spark)
     ingest.load_edges(read_table(spark, tables, "edge_lines"), store_dir)
-    return ingest.read_outcomes(spark, store_dir).select("line_id", "status", "src", "dst", "weight")
+    outcomes = ingest.read_outcomes(spark, store_dir)
+    return outcomes.select("line_id", "status", "src", "dst", "weight")
 
 
 def edges_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The stored links after ``edge_changes`` were applied."""
     store_dir = scratch.new_path(spark)
     merges.load_links(_edges(spark, tables), store_dir)
-    return merges.merge_link_changes(read_table(spark, tables, "edge_changes"), store_dir, "changes")
+    return merges.merge_link_changes(_changes(spark, tables), store_dir, "changes")
 
 
 def graph_adjacency(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,7 +58,9 @@ def vertex_degrees(spark: SparkSession, tables: str) -> DataFrame:
     return structure.degrees(_edges(spark, tables))
 
 
-def simple_routes(spark: SparkSession, tables: str, source: str = SOURCE, max_hops: int | None = 4) -> DataFrame:
+def simple_routes(
+    spark: SparkSession, tables: str, source: str = SOURCE, max_hops: int | None = 4
+) -> DataFrame:
     """Every cycle-free route from a source, up to a number of hops."""
     found = enumeration.simple_routes(_edges(spark, tables), source, max_hops)
     return found.select("node", "hops", "cost", path_text())
@@ -67,15 +74,19 @@ def routes_by_destination(
     return enumeration.group_by_destination(scratch.save(found))
 
 
-def cheapest_within_hops(spark: SparkSession, tables: str, source: str = SOURCE, max_hops: int = 4) -> DataFrame:
+def cheapest_within_hops(
+    spark: SparkSession, tables: str, source: str = SOURCE, max_hops: int = 4
+) -> DataFrame:
     """The cheapest cycle-free route to every vertex, when a route may have only a few edges."""
     best = enumeration.cheapest_within(_edges(spark, tables), source, max_hops)
-    return best.select("node", F.isnotnull("cost").alias("reached"), cost_or_unreachable(), path_text())
+    reached = F.isnotnull("cost").alias("reached")
+    return best.select("node", reached, cost_or_unreachable(), path_text())
 
 
 def shortest_paths(spark: SparkSession, tables: str, source: str = SOURCE) -> DataFrame:
     """The cheapest route from a source to every other vertex, by rising cost."""
-    return routes.as_report(routes.in_report_order(routes.cheapest_routes(_edges(spark, tables), source)))
+    found = routes.cheapest_routes(_edges(spark, tables), source)
+    return routes.as_report(routes.in_report_order(found))
 
 
 def shortest_paths_resume(
@@ -92,7 +103,7 @@ def shortest_paths_refresh(spark: SparkSession, tables: str, source: str = SOURC
     """The stored cheapest costs before and after ``edge_changes``."""
     store_dir = scratch.new_path(spark)
     route_jobs.load_route_table(_edges(spark, tables), source, store_dir)
-    return route_jobs.refresh_route_table(read_table(spark, tables, "edge_changes"), store_dir, "changes")
+    return route_jobs.refresh_route_table(_changes(spark, tables), store_dir, "changes")
 
 
 def shortest_paths_many_sources(spark: SparkSession, tables: str) -> DataFrame:
@@ -119,7 +130,9 @@ def hop_distances(spark: SparkSession, tables: str, source: str = SOURCE) -> Dat
     return routes.hop_counts(_edges(spark, tables), source).fillna({"hops": -1})
 
 
-def closure_impact(spark: SparkSession, tables: str, source: str = SOURCE, closed: str = "N10") -> DataFrame:
+def closure_impact(
+    spark: SparkSession, tables: str, source: str = SOURCE, closed: str = "N10"
+) -> DataFrame:
     """The destinations that get dearer or are cut off when one vertex closes."""
     return routes.closure_losses(_edges(spark, tables), source, closed)
 
@@ -128,7 +141,8 @@ def requested_routes(spark: SparkSession, tables: str) -> DataFrame:
     """For each of ``route_requests``, the cheapest route that fits its budget."""
     edges = _edges(spark, tables).where("weight >= 0")
     answers = requests.answer_requests(edges, read_table(spark, tables, "route_requests"))
-    return answers.select("request_id", F.isnotnull("cost").alias("found"), cost_or_unreachable(), path_text())
+    found = F.isnotnull("cost").alias("found")
+    return answers.select("request_id", found, cost_or_unreachable(), path_text())
 
 
 def approx_route_costs(spark: SparkSession, tables: str) -> DataFrame:
@@ -153,7 +167,8 @@ def cheapest_route_counts(spark: SparkSession, tables: str, source: str = SOURCE
 
 def route_vertex_load(spark: SparkSession, tables: str) -> DataFrame:
     """How much cheapest-route traffic from ``route_sources`` passes through each vertex."""
-    return traffic.vertex_traffic(_edges(spark, tables).where("weight > 0"), _sources(spark, tables))
+    edges = _edges(spark, tables).where("weight > 0")
+    return traffic.vertex_traffic(edges, _sources(spark, tables))
 
 
 def negative_cycle_vertices(spark: SparkSession, tables: str) -> DataFrame:

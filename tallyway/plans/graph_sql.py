@@ -53,14 +53,14 @@ FROM vertices LEFT JOIN best USING (node) WHERE node <> 'N0'"""
 
 EDGES_INGEST = """
 WITH fields AS (SELECT line_id, string_split(rtrim(line, ','), ',') AS f FROM edge_lines),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN len(f) < 3 THEN 'too_few_fields'
                    WHEN regexp_full_match(f[3], '[+-]?[0-9]+') AND try_cast(f[3] AS INT) IS NOT NULL
                    THEN 'ok' ELSE 'bad_weight' END AS status
     FROM fields)
 SELECT line_id, status, if(status = 'ok', f[1], NULL) AS src, if(status = 'ok', f[2], NULL) AS dst,
        if(status = 'ok', try_cast(f[3] AS BIGINT), NULL) AS weight
-FROM judged"""
+FROM checked"""
 
 EDGES_MERGE = f"WITH {_MERGED} SELECT * FROM merged"
 
@@ -92,7 +92,7 @@ FROM routes GROUP BY node"""
 CHEAPEST_WITHIN_HOPS = f"""
 WITH RECURSIVE {_SHORT_ROUTES},
 best AS (
-    SELECT * FROM routes QUALIFY row_number() OVER (PARTITION BY node ORDER BY cost, hops, path) = 1)
+    FROM routes QUALIFY row_number() OVER (PARTITION BY node ORDER BY cost, hops, path) = 1)
 SELECT node, cost IS NOT NULL AS reached, coalesce(cost, -1) AS cost, coalesce(text, '') AS path
 FROM vertices LEFT JOIN best USING (node) WHERE node <> 'N0'"""
 
@@ -145,7 +145,8 @@ WHERE node NOT IN ('N0', 'N10') AND later.cost IS DISTINCT FROM earlier.cost"""
 
 TRIANGLE_COUNTS = f"""
 WITH {_GRAPH},
-links AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM edges WHERE src <> dst),
+links AS (
+    SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM edges WHERE src <> dst),
 corners AS (
     SELECT unnest([x.a, x.b, y.b]) AS corner
     FROM links x JOIN links y ON y.a = x.b JOIN links z ON z.a = x.a AND z.b = y.b),

@@ -154,7 +154,9 @@ def approx_co_rated_partners(spark: SparkSession, tables: str) -> DataFrame:
     return rating_sketches.estimate_partners(_rated(spark, tables))
 
 
-def approx_similar_movies(spark: SparkSession, tables: str, min_similarity: float = 0.3) -> DataFrame:
+def approx_similar_movies(
+    spark: SparkSession, tables: str, min_similarity: float = 0.3
+) -> DataFrame:
     """Strongly similar movies, found without scoring every co-rated pair."""
     return rating_sketches.similar_audiences(_rated(spark, tables), min_similarity)
 

@@ -33,11 +33,12 @@ def word_count_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The stored word counts of the lines, after the documents were merged into them."""
     store_dir = scratch.new_path(spark)
     merges.merge_word_counts(_lines(spark, tables).selectExpr("line as text"), store_dir, "lines")
-    return merges.merge_word_counts(read_text_table(spark, tables, "documents"), store_dir, "documents")
+    documents = read_text_table(spark, tables, "documents")
+    return merges.merge_word_counts(documents, store_dir, "documents")
 
 
 def word_frequency_ranking(spark: SparkSession, tables: str) -> DataFrame:
-    """The whole vocabulary by frequency, with the share of the text that the leading words cover."""
+    """The whole vocabulary by frequency, and how much of the text the leading words cover."""
     return words.rank_vocabulary(_lines(spark, tables))
 
 

@@ -50,6 +50,7 @@ def relative_name(spark: SparkSession, path: str) -> Column:
     """``file_name``: the path of a row's file below ``path``, or its name if it is ``path``."""
     depth = urlsplit(files.absolute_uri(spark, path)).path.rstrip("/").count("/")
     scheme_and_host = r"\A[^/]*(?://[^/]*)?+"
-    below = F.regexp_extract("_metadata.file_path", rf"{scheme_and_host}(?:/[^/]+){{{depth}}}/(.+)", 1)
+    pattern = rf"{scheme_and_host}(?:/[^/]+){{{depth}}}/(.+)"
+    below = F.regexp_extract("_metadata.file_path", pattern, 1)
     encoded = F.coalesce(F.nullif(below, F.lit("")), F.col("_metadata.file_name"))
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")

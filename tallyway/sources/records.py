@@ -1,7 +1,7 @@
 """The delimited record formats that the jobs read and write.
 
 Every ``parse_*`` function keeps all input rows and columns, and adds the typed fields and a
-``status``: ``'ok'``, or the reason why the line is rejected. The fields of a rejected line are null.
+``status``: ``'ok'``, or the reason why the line is rejected. A rejected line's fields are null.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ class RejectedInputError(ValueError):
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """Read ``user::item::rating::unix_seconds`` with an integer rating. The time is optional."""
     rating = int32(_field(2))
-    return _judge(
+    return _with_status(
         _split(lines, F.col("line"), RATING_DELIMITER),
         faults={"too_few_fields": _too_few(), "bad_rating": rating.isNull()},
         user_id=_field(0),
@@ -49,7 +49,7 @@ def parse_text_ratings(lines: DataFrame) -> DataFrame:
     Commas and parentheses are refused because staged pair records use them as punctuation.
     """
     reserved = F.concat(_field(0), _field(1), _field(2)).rlike("[,()]")
-    return _judge(
+    return _with_status(
         _split(lines, F.col("line"), RATING_DELIMITER),
         faults={"too_few_fields": _too_few(), "reserved_character": reserved},
         user_id=_field(0),
@@ -64,7 +64,7 @@ def parse_staged_pairs(lines: DataFrame) -> DataFrame:
         {"pair": _field(0), "entry": trimmed(_field(1))}
     )
     values = F.replace(F.replace("entry", F.lit("(")), F.lit(")"))
-    return _judge(
+    return _with_status(
         _split(halves.drop("fields"), values, ","),
         faults={"no_entry": F.col("entry").isNull(), "too_few_values": _too_few()},
         pair=F.col("pair"),
@@ -77,7 +77,7 @@ def parse_staged_pairs(lines: DataFrame) -> DataFrame:
 def parse_edges(lines: DataFrame) -> DataFrame:
     """Read ``src,dst,weight``. Nothing is trimmed or unquoted."""
     weight = int32(_field(2))
-    return _judge(
+    return _with_status(
         _split(lines, F.col("line"), EDGE_DELIMITER),
         faults={"too_few_fields": _too_few(), "bad_weight": weight.isNull()},
         src=_field(0),
@@ -88,7 +88,7 @@ def parse_edges(lines: DataFrame) -> DataFrame:
 
 def parse_route_lines(lines: DataFrame) -> DataFrame:
     """Read the ``node,cost,path`` lines of a route report."""
-    return _judge(
+    return _with_status(
         _split(lines, F.col("line"), EDGE_DELIMITER),
         faults={
             "wrong_field_count": F.size("fields") != 3,
@@ -134,7 +134,7 @@ def _too_few() -> Column:
     return ~has_fields(F.col("fields"), 3)
 
 
-def _judge(rows: DataFrame, faults: dict[str, Column], **values: Column) -> DataFrame:
+def _with_status(rows: DataFrame, faults: dict[str, Column], **values: Column) -> DataFrame:
     status = F.coalesce(*(F.when(found, reason) for reason, found in faults.items()), F.lit(OK))
     kept = {name: F.when(F.col("status") == OK, value) for name, value in values.items()}
     return rows.withColumn("status", status).withColumns(kept).drop("fields")

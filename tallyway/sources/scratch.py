@@ -15,6 +15,7 @@ from functools import cache
 from typing import Any
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +44,17 @@ class Measured:
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may go without a setting."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    return _checkpoint_folder(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
+
+
+@cache
+def _checkpoint_folder(context: SparkContext, configured: str | None) -> str:
+    if configured:
+        context.setCheckpointDir(configured)
+    elif context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyway-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyway-"))
     return context.getCheckpointDir()
 
 

@@ -43,8 +43,10 @@ class StreamJob(ABC):
     batch in all its tables or in none, so every row counts exactly once.
     """
 
+    # The store's table that holds the result, its columns, and the store's merge rules.
+    table: ClassVar[str]
+    schema: ClassVar[str]
     merges: ClassVar[Mapping[str, Merge]] = {}
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -56,24 +58,23 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._take)
             .start()
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs on the stream itself, with Spark's state store if need be."""
+        """The part of the job that runs on the stream itself, and may use Spark's state store."""
         return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Commit one batch to the store."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The job's table after the batches so far."""
+        return self.store.read(self.table, empty=self.schema)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write rows of a batch once, for several uses with adaptive execution."""

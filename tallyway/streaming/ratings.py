@@ -31,6 +31,8 @@ class LastRatings(StreamJob):
     Rejected lines go to the store's table ``quarantine``.
     """
 
+    table = "ratings"
+    schema = "user_id string, item_id string, rating int, line_id bigint, n_lines bigint"
     merges = {"ratings": latest_by(_RATED, ["line_id"], summed=["n_lines"])}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -41,10 +43,6 @@ class LastRatings(StreamJob):
         tables = {"ratings": self.merges["ratings"](lines), "quarantine": records.rejected(batch)}
         self.store.commit(batch_id, add=tables)
 
-    def result(self) -> DataFrame:
-        schema = "user_id string, item_id string, rating int, line_id bigint, n_lines bigint"
-        return self.store.read("ratings", empty=schema)
-
 
 class MovieWindows(StreamJob):
     """Number and mean of each movie's ratings in a window of whole UTC days that slides daily.
@@ -55,6 +53,8 @@ class MovieWindows(StreamJob):
 
     window_days = 7
     allowed_delay = timedelta(hours=24)
+    table = "windows"
+    schema = "window_start date, item_id string, n_ratings bigint, total bigint"
     merges = {"windows": sum_by("window_start", "item_id")}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -75,8 +75,7 @@ class MovieWindows(StreamJob):
         self.store.commit(batch_id, add=tables)
 
     def result(self) -> DataFrame:
-        schema = "window_start date, item_id string, n_ratings bigint, total bigint"
-        return self.store.read("windows", empty=schema).selectExpr(
+        return super().result().selectExpr(
             "window_start", "item_id", "n_ratings", "total / n_ratings as mean_rating"
         )
 
@@ -88,6 +87,10 @@ class CoRatingTotals(StreamJob):
     comes late changes nothing.
     """
 
+    table = "pairs"
+    schema = (
+        "item_a string, item_b string, n_entries bigint, sum_a bigint, sum_b bigint, sum_ab bigint"
+    )
     merges = {"ratings": current_ratings, "pairs": sum_by("item_a", "item_b")}
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
@@ -96,16 +99,19 @@ class CoRatingTotals(StreamJob):
         stored = self.store.read_unmerged("ratings", empty=arrived.schema)
         known = scratch.save(current_ratings(lookup(stored, users, ["user_id"], "semi")))
         previous = known.selectExpr(*_RATED, "rating as old_rating", "rating_id as old_id")
-        newer = scratch.save(arrived.join(previous, _RATED, "left").where("old_id is null or old_id < rating_id"))
+        compared = arrived.join(previous, _RATED, "left")
+        newer = scratch.save(compared.where("old_id is null or old_id < rating_id"))
+        totals = known.selectExpr(*_RATED, "1L as n", "bigint(rating) as total")
         changes = newer.selectExpr(
-            *_RATED, "if(old_id is null, 1L, 0L) as n", "bigint(rating) - coalesce(old_rating, 0) as total"
+            *_RATED,
+            "if(old_id is null, 1L, 0L) as n",
+            "bigint(rating) - coalesce(old_rating, 0) as total",
         )
-        pairs = pair_total_changes(known.selectExpr(*_RATED, "1L as n", "bigint(rating) as total"), changes)
+        pairs = pair_total_changes(totals, changes)
         self.store.commit(batch_id, add={"ratings": newer.select(*arrived.columns), "pairs": pairs})
 
     def result(self) -> DataFrame:
-        schema = "item_a string, item_b string, n_entries bigint, sum_a bigint, sum_b bigint, sum_ab bigint"
-        return self.store.read("pairs", empty=schema).withColumnRenamed("n_entries", "n_raters")
+        return super().result().withColumnRenamed("n_entries", "n_raters")
 
 
 def _standing_sessions(rows: DataFrame) -> DataFrame:
@@ -120,8 +126,12 @@ class SessionBaskets(StreamJob):
     """
 
     gap = timedelta(minutes=30)
+    table = "sessions"
+    schema = (
+        "user_id string, first_at timestamp, last_at timestamp, n_ratings bigint, n_items bigint,"
+        " sign bigint"
+    )
     merges = {"sessions": _standing_sessions}
-    schema = "user_id string, first_at timestamp, last_at timestamp, n_ratings bigint, n_items bigint, sign bigint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _once_each(identified(stream).where("rated_at is not null"), *_RATED, "rated_at")
@@ -130,37 +140,38 @@ class SessionBaskets(StreamJob):
         batch = self.keep(batch)
         users = scratch.measure(batch.select("user_id").distinct())
         history = lookup(self.store.read("ratings", empty=batch.schema), users, ["user_id"], "semi")
-        outdated = lookup(self.store.read_unmerged("sessions", empty=self.schema), users, ["user_id"], "semi")
+        stored = self.store.read_unmerged("sessions", empty=self.schema)
+        withdrawn = lookup(stored, users, ["user_id"], "semi").withColumn("sign", -F.col("sign"))
         current = sessions(history.unionByName(batch), self.gap).withColumn("sign", F.lit(1))
-        changes = _standing_sessions(current.unionByName(outdated.withColumn("sign", -F.col("sign"))))
+        changes = _standing_sessions(current.unionByName(withdrawn))
         self.store.commit(batch_id, add={"ratings": batch, "sessions": changes})
 
     def result(self) -> DataFrame:
-        return self.store.read("sessions", empty=self.schema).drop("sign")
+        return super().result().drop("sign")
 
 
 class ClosePairs(StreamJob):
-    """One record for every two ratings of a user, for different movies, received within ``limit``."""
+    """Every two ratings of a user, for different movies, that were received within ``limit``."""
 
     limit = timedelta(hours=1)
+    table = "pairs"
+    schema = (
+        "rating_id_a bigint, rating_id_b bigint, user_id string, item_a string, item_b string,"
+        " rating_a int, rating_b int"
+    )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _once_each(identified(stream), *_RATED, "rating", "received_at")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         batch = self.keep(batch)
-        first, last = batch.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
+        received = F.unix_micros("received_at")
+        first, last = batch.select(F.min(received), F.max(received)).first()
         # Literal bounds reach the Parquet scan, which then skips the files of other times.
         near = F.col("received_at").between(
             F.timestamp_micros(F.lit((first or 0) - micros(self.limit))),
             F.timestamp_micros(F.lit((last or 0) + micros(self.limit))),
         )
         known = self.store.read("ratings", empty=batch.schema).where(near)
-        self.store.commit(batch_id, add={"ratings": batch, "pairs": new_close_pairs(known, batch, self.limit)})
-
-    def result(self) -> DataFrame:
-        schema = (
-            "rating_id_a bigint, rating_id_b bigint, user_id string,"
-            " item_a string, item_b string, rating_a int, rating_b int"
-        )
-        return self.store.read("pairs", empty=schema)
+        pairs = new_close_pairs(known, batch, self.limit)
+        self.store.commit(batch_id, add={"ratings": batch, "pairs": pairs})

@@ -13,6 +13,8 @@ _count = sum_by("file_name", "line")
 class OpenDifferences(StreamJob):
     """The ``(file_name, line)`` values whose number of copies so far differs from ``expected``."""
 
+    table = "copies"
+    schema = "file_name string, line string, n_expected bigint, n_actual bigint"
     merges = {"copies": _count}
 
     def __init__(self, spark: SparkSession, folder: str, expected: DataFrame):
@@ -25,4 +27,4 @@ class OpenDifferences(StreamJob):
         self.store.commit(batch_id, add={"copies": _count(arrived)})
 
     def result(self) -> DataFrame:
-        return self.store.read("copies").where("n_expected != n_actual")
+        return super().result().where("n_expected != n_actual")

@@ -10,8 +10,6 @@ from tallyway.operators.graph.structure import cheapest_links
 from tallyway.sources import records
 from tallyway.streaming.base import StreamJob
 
-_COSTS = "node string, cost bigint"
-
 
 class RouteCosts(StreamJob):
     """``(node, cost)`` for all that a source reaches over a stream of ``src,dst,weight`` lines.
@@ -20,6 +18,8 @@ class RouteCosts(StreamJob):
     vertices that gained an edge. Rejected lines go to the store's table ``quarantine``.
     """
 
+    table = "costs"
+    schema = "node string, cost bigint"
     merges = {"links": cheapest_links}
 
     def __init__(self, spark: SparkSession, folder: str, source: str):
@@ -34,11 +34,11 @@ class RouteCosts(StreamJob):
         links = self.store.read_unmerged("links", empty=added.schema).unionByName(added)
         origin = single_vertex(self.spark, self.source).selectExpr("node", "0L as cost")
         gained = added.select(F.col("src").alias("node"), F.lit(True).alias("active")).distinct()
-        labels = self.result().unionByName(origin).join(gained, "node", "left").fillna({"active": False})
+        known = self.result().unionByName(origin)
+        labels = known.join(gained, "node", "left").fillna({"active": False})
         costs = search(links, labels).where(F.col("node") != self.source)
         self.store.commit(
-            batch_id, add={"links": added, "quarantine": records.rejected(batch)}, replace={"costs": costs}
+            batch_id,
+            add={"links": added, "quarantine": records.rejected(batch)},
+            replace={"costs": costs},
         )
-
-    def result(self) -> DataFrame:
-        return self.store.read("costs", empty=_COSTS)

@@ -17,14 +17,13 @@ class WordCounts(StreamJob):
     Counts add up, so a batch writes only its own and the vocabulary is never held as state.
     """
 
+    table = "counts"
+    schema = "word string, cnt bigint"
     merges = {"counts": sum_by("word")}
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         self.store.commit(batch_id, add={"counts": words.count_tokens(batch)})
 
-    def result(self) -> DataFrame:
-        return self.store.read("counts", empty="word string, cnt bigint")
-
 
 class DailyWordCounts(StreamJob):
     """Per UTC day and word of ``(line_id, written_at, line)`` rows: occurrences and lines.
@@ -32,6 +31,8 @@ class DailyWordCounts(StreamJob):
     A late line corrects the day on which it was written.
     """
 
+    table = "counts"
+    schema = "written_on date, word string, cnt bigint, n_lines bigint"
     merges = {"counts": sum_by("written_on", "word")}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,6 +43,3 @@ class DailyWordCounts(StreamJob):
         found = words.each_word(batch, "written_on", "line_id")
         counts = words.count_with_spread(found, "written_on", "line_id", "n_lines")
         self.store.commit(batch_id, add={"counts": counts})
-
-    def result(self) -> DataFrame:
-        return self.store.read("counts", empty="written_on date, word string, cnt bigint, n_lines bigint")

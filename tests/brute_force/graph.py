@@ -90,17 +90,19 @@ def modularity(links, group_of):
 
 
 def _sources(db, graph):
-    return {node for (node,) in db.sql("SELECT node FROM route_sources").fetchall()} & set(graph.out)
+    listed = db.sql("SELECT node FROM route_sources").fetchall()
+    return {node for (node,) in listed if node in graph.out}
 
 
 def _tight_links(graph, source):
     """The links on cheapest routes, ordered by the cost of their start."""
     costs = graph.costs(source)
-    return [(a, b) for a in costs for b, weight in graph.out[a].items() if costs[a] + weight == costs[b]]
+    return [(a, b) for a in costs for b in graph.out[a] if costs[a] + graph.out[a][b] == costs[b]]
 
 
 def _named(groups):
-    return [(node, least, len(group)) for group in groups for least in [min(group)] for node in group]
+    named = {min(group): group for group in groups}
+    return [(node, name, len(group)) for name, group in named.items() for node in group]
 
 
 def check_requested_routes(rows, db):
@@ -123,7 +125,8 @@ def check_approx_route_costs(rows, db):
     expected = []
     for request, src, dst, _ in db.sql("FROM route_requests").fetchall():
         ways = [to[src] + onward[dst] for to, onward in landmarks if src in to and dst in onward]
-        expected.append((request, 0 if src == dst and src in graph.out else min(ways, default=None)))
+        staying = src == dst and src in graph.out
+        expected.append((request, 0 if staying else min(ways, default=None)))
     assert_same(rows, expected)
 
 
@@ -237,6 +240,6 @@ def check_graph_communities(rows, db):
 def check_approx_reach(rows, db):
     graph = Graph.read(db)
     estimates = {(node, hops): size for node, hops, size in rows}
-    truth = {(node, hops): len(graph.reach(node, hops)) for node in graph.out for hops in range(1, 5)}
+    truth = {(node, n): len(graph.reach(node, n)) for node in graph.out for n in range(1, 5)}
     assert_estimates(estimates, truth, share=0.1)
     assert all(size >= estimates.get((node, hops - 1), 1) for node, hops, size in rows)

@@ -46,7 +46,7 @@ def check_frequent_movie_sets(rows, db):
 def check_approx_distinct_raters(rows, db):
     truth = db.sql("""
         SELECT item_id, period, count(DISTINCT user_id) FROM (
-            SELECT *, unnest([strftime(make_timestamp(epoch_us(rated_at)), '%Y-%m'), 'all']) AS period
+            SELECT *, unnest([make_timestamp(epoch_us(rated_at)).strftime('%Y-%m'), 'all']) period
             FROM movie_ratings)
         WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rated_at IS NOT NULL GROUP BY ALL
     """).fetchall()
@@ -55,7 +55,8 @@ def check_approx_distinct_raters(rows, db):
 
 
 def check_approx_co_rated_partners(rows, db):
-    query = "SELECT item_id, count(other) FROM audience LEFT JOIN overlap USING (item_id) GROUP BY 1"
+    query = """
+        SELECT item_id, count(other) FROM audience LEFT JOIN overlap USING (item_id) GROUP BY ALL"""
     assert_estimates(dict(rows), dict(_overlaps(db, query)), 0.05)
 
 
@@ -93,7 +94,7 @@ def check_rating_bias_model(rows, db):
             counts[owner] += 1
             residuals[owner] += rating - mean - bias["user", user] - bias["item", item]
     assert_same([row[:3] for row in rows], [(*owner, n) for owner, n in counts.items()])
-    assert all(abs(residuals[owner] - 5 * bias[owner]) < 1e-8 * (n + 5) for owner, n in counts.items())
+    assert all(abs(residuals[key] - 5 * bias[key]) < 1e-8 * (n + 5) for key, n in counts.items())
 
 
 def check_movie_strengths(rows, db):
@@ -133,7 +134,8 @@ def check_rating_factor_model(rows, db):
         overall = fmean(rating for _, _, rating in training)
         means = {item: fmean(values) for item, values in scores.items()}
         model = fmean((prediction - rating) ** 2 for _, _, rating, prediction in rows)
-        assert model < fmean((means.get(item, overall) - rating) ** 2 for _, item, rating in held_out)
+        baseline = fmean((means.get(item, overall) - rating) ** 2 for _, item, rating in held_out)
+        assert model < baseline
 
 
 def check_learned_recommendations(rows, db):

@@ -1,4 +1,4 @@
-"""Exact word counts, to judge the sketches and models of text."""
+"""Exact word counts, to measure the sketches and models of text."""
 
 from __future__ import annotations
 

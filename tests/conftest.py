@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "10",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("local[*]", settings)

@@ -225,6 +225,15 @@ def write_odd_tables(folder: Path) -> Path:
     return folder
 
 
+def write_crawled_ratings(folder: Path) -> Path:
+    """Write a rating log in which one account has rated every movie."""
+    random = Random(7)
+    crawled = [(10_000 + n, "crawler", f"M{n}", n % 5, at(1), at(1)) for n in range(300)]
+    log = arrow_table(_movie_ratings(random) + crawled, SCHEMAS["movie_ratings"])
+    pq.write_table(log, folder / "movie_ratings.parquet")
+    return folder
+
+
 def write_empty_tables(folder: Path) -> Path:
     """Write all tables without rows."""
     for name, schema in SCHEMAS.items():

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.operators import skew
+from tallyway.operators.graph import search
 
 _TYPES = {
     "string": pa.string(),
@@ -45,7 +46,10 @@ def as_if_large(spark: SparkSession, hot_above: int = 5) -> Iterator[None]:
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        with patch.multiple(skew, SLICE_ROWS=hot_above, TILE_ROWS=hot_above, REPEAT_ROWS=hot_above):
+        with (
+            patch.multiple(skew, SLICE_ROWS=hot_above, TILE_ROWS=hot_above, REPEAT_ROWS=hot_above),
+            patch.multiple(search, MIN_RESTING=1, RESTING_PER_ACTIVE=1),
+        ):
             yield
     finally:
         for name in settings:
@@ -71,12 +75,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
-def assert_same(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], within: float = 1e-9):
-    """The same rows equally often, in any order. Floats may differ by ``within``."""
+def assert_same(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]):
+    """The same rows equally often, in any order. Floats must agree in nine digits."""
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_exact_part)
     wanted = sorted(expected, key=_exact_part)
     for got, want in zip(found, wanted, strict=False):
-        agree = (_close(a, b, within) for a, b in zip(got, want, strict=True))
+        agree = (_close(a, b) for a, b in zip(got, want, strict=True))
         assert got == want or all(agree), f"{got} instead of {want}"
     assert len(found) == len(wanted)
 
@@ -93,7 +97,8 @@ def write_files(folder: Path, **files: Iterable[str]) -> str:
     """Write text files of the given lines, each named like its argument plus ``.txt``."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, lines in files.items():
-        (folder / f"{name}.txt").write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+        text = "".join(f"{line}\n" for line in lines)
+        (folder / f"{name}.txt").write_text(text, encoding="utf-8")
     return str(folder)
 
 
@@ -112,7 +117,7 @@ def _exact_part(row: tuple) -> str:
     return repr([None if isinstance(value, float) else value for value in row])
 
 
-def _close(a: object, b: object, within: float) -> bool:
+def _close(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float | int):
-        return math.isclose(a, b, rel_tol=within, abs_tol=within / 1000)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
     return a == b

@@ -14,7 +14,7 @@ from tallyway.operators.graph.search import NegativeCycleError
 from tallyway.operators.graph.spanning import spanning_forest
 from tallyway.sources.tables import SCHEMAS
 from tests.brute_force import graph as brute_force
-from tests.support import arrow_table, assert_same, frame, rows_of
+from tests.support import arrow_table, as_if_large, assert_same, frame, rows_of
 
 EDGES = SCHEMAS["graph_edges"]
 
@@ -37,7 +37,7 @@ def test_ties_go_to_fewer_hops_and_then_to_the_smaller_ids(spark):
 
 
 def test_a_search_for_costs_alone_tells_a_negative_cycle_from_a_long_route(spark, monkeypatch):
-    monkeypatch.setattr(search, "STEPS_BEFORE_WATCHING", 6)
+    monkeypatch.setattr(search, "STRIDES_BEFORE_WATCHING", 1)
     chain = " ".join(f"v{n},v{n + 1},-1" for n in range(9))
     costs = routes.costs_out_and_back(graph(spark, chain), "v0")
     assert_same(costs, [(f"v{n}", -n, None) for n in range(1, 10)])
@@ -45,6 +45,21 @@ def test_a_search_for_costs_alone_tells_a_negative_cycle_from_a_long_route(spark
         routes.costs_out_and_back(graph(spark, "A,B,1 B,A,-2 B,S,1"), "S")
 
 
+def test_a_long_route_improves_labels_that_were_set_aside(spark):
+    chain = [(f"v{n}", f"v{n + 1}", 1) for n in range(15)]
+    shortcuts = [("v0", f"v{n}", 100) for n in range(2, 16)] + [("v14", "v3", 1)]
+    with as_if_large(spark):
+        found = routes.cheapest_routes(frame(spark, chain + shortcuts, EDGES), "v0")
+    assert_same(found, [(f"v{n}", n, n, [f"v{m}" for m in range(n + 1)]) for n in range(1, 16)])
+
+
+def test_repeated_edges_multiply_along_a_route(spark):
+    edges = graph(spark, "S,A,1 " * 4 + "A,B,1 " * 3)
+    with as_if_large(spark):
+        found = enumeration.simple_routes(edges, "S", max_hops=2)
+        assert_same(found.select("node"), [("A",)] * 4 + [("B",)] * 12)
+
+
 def test_without_a_limit_every_cycle_free_route_is_listed(spark):
     complete = frame(spark, [(a, b, 1) for a in "SABC" for b in "SABC"], EDGES)
     expected = [(p[-1], n, n, ["S", *p]) for n in (1, 2, 3) for p in permutations("ABC", n)]
@@ -80,11 +95,16 @@ def test_there_may_be_fewer_alternatives_than_asked_for(spark):
 @pytest.mark.parametrize("seed", range(3))
 def test_random_graphs(spark, seed):
     random = Random(seed)
-    sparse = [(*(f"N{random.randrange(60)}" for _ in "ab"), random.randint(-4, 5)) for _ in range(80)]
+
+    def draw(n_vertices, weights):
+        nodes = [f"N{n}" for n in range(n_vertices)]
+        return [tuple(map(random.choice, (nodes, nodes, weights))) for _ in range(80)]
+
+    sparse = draw(60, range(-4, 6))
     found = components.negative_components(frame(spark, sparse, EDGES))
     brute_force.check_negative_cycle_vertices(rows_of(found), database(sparse))
 
-    dense = [(*(f"N{random.randrange(21)}" for _ in "ab"), random.randint(0, 2)) for _ in range(80)]
+    dense = draw(21, range(3))
     found = cheapest_alternatives(frame(spark, dense, EDGES), "N0", "N20", 8)
     printed = rows_of(found.select("pos", "cost", routes.path_text()))
     brute_force.check_alternative_routes(printed, database(dense), k=8)

@@ -55,7 +55,8 @@ def test_the_neighbour_search_finds_most_true_neighbours(spark):
     vectors = np.repeat(random.normal(size=(50, 16)), 12, axis=0) + random.normal(0, 0.5, (600, 16))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     table = pa.table({"word": [str(n) for n in range(600)], "vector": vectors.tolist()})
-    found = {(int(a), int(b)) for a, _, b, _ in rows_of(closest_words(spark.createDataFrame(table)))}
+    closest = closest_words(spark.createDataFrame(table))
+    found = {(int(a), int(b)) for a, _, b, _ in rows_of(closest)}
     nearest = np.argsort(-vectors @ vectors.T)[:, 1:11]
     assert len(found & {(a, b) for a in range(600) for b in nearest[a]}) >= 0.95 * 6000
 

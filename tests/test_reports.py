@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
+from tallyway.operators import pairs
 from tallyway.plans import graph_sql, outputs_sql, ratings_sql, text_sql
 from tallyway.plans.catalog import REPORTS
 from tests.brute_force import graph, ratings, text
-from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.odd_tables import write_crawled_ratings, write_empty_tables, write_odd_tables
 from tests.support import as_if_large, assert_same, connect, rows_of
 
 SQL = {
@@ -53,6 +55,9 @@ def folder(request, spark, data_dir, tmp_path_factory):
             yield data_dir / "sf0.001"
         case "odd":
             yield write_odd_tables(tmp_path_factory.mktemp("odd"))
+        case "crawled":
+            with patch.object(pairs, "GIANT_PAIRS", 1000):
+                yield write_crawled_ratings(tmp_path_factory.mktemp("crawled"))
         case "empty":
             yield write_empty_tables(tmp_path_factory.mktemp("empty"))
         case "large":
@@ -76,6 +81,25 @@ class TestOnSampleTables:
         verify(name, results[name].result(), folder)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "movie_similarity",
+        "similar_movies",
+        "movie_association_rules",
+        "movie_similarity_routes",
+        "user_recommendations",
+        "slope_one_predictions",
+        "learned_recommendations",
+    ],
+)
+class TestWithADominantUser:
+    tables = "crawled"
+
+    def test_report(self, name, results, folder):
+        verify(name, results[name].result(), folder)
+
+
 @pytest.mark.thorough
 class TestOnEmptyTables(TestOnOddRows):
     tables = "empty"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tallyway.operators import ordering, skew
 from tallyway.operators.graph.search import Search, single_vertex, start_labels
 from tallyway.operators.graph.traversal import Network
 from tallyway.operators.lists import sorted_lists
-from tallyway.operators.pairs import rating_pairs
+from tallyway.operators.pairs import corroborated_pairs, rating_pairs
 from tallyway.sources.tables import SCHEMAS
 from tests.support import as_if_large, assert_same, frame, rows_of
 
@@ -69,6 +69,13 @@ def test_a_heavy_users_pairs_come_from_all_tasks(spark):
     assert_spread(rating_pairs(log), expected)
 
 
+def test_a_dominant_user_joins_only_the_pairs_of_others(spark):
+    rated = [("crawler", f"M{n}") for n in range(20_000)] + [("u", "M1"), ("u", "M2"), ("u", "X")]
+    pairs = corroborated_pairs(frame(spark, rated, "user_id string, item_id string"))
+    expected = [("u", "M1", "M2"), ("u", "M1", "X"), ("u", "M2", "X"), ("crawler", "M1", "M2")]
+    assert_same(pairs, expected)
+
+
 def test_copies_are_repeated_by_all_tasks(spark):
     counted = frame(spark, [("a", 203), ("b", 1), ("c", 0)], "key string, copies bigint")
     assert_spread(skew.repeat_rows(counted, "copies"), [("a",)] * 203 + [("b",)])
@@ -106,7 +113,7 @@ def test_running_totals_carry_across_ranges(rows):
 
 def test_the_previous_row_is_found_across_ranges(rows):
     values = {key: values_of(key) for key in dict(ROWS)}
-    expected = [(key, *pair) for key, v in values.items() for pair in zip(v, [None, *v], strict=False)]
+    expected = [(key, n, before) for key, v in values.items() for before, n in pairwise([None, *v])]
     assert_same(ordering.with_previous(rows, ["key"], "n", F.col("n")), expected)
 
 
@@ -122,5 +129,5 @@ def test_a_hubs_links_are_followed_by_all_tasks_and_stay_in_place(spark):
         moves = network.visit(start).where("dst is not null")
         assert_spread(moves.select("node", "dst", "weight"), star)
         plan = final_plan(Search(network).step(start)).splitlines()
-    above_links = next(a for a, b in zip(plan, plan[1:], strict=False) if "TableCacheQueryStage" in b)
+    above_links = next(above for above, step in pairwise(plan) if "TableCacheQueryStage" in step)
     assert "Exchange" not in above_links and "Sort " not in above_links

@@ -78,7 +78,8 @@ def test_last_ratings_and_their_quarantine(spark, tmp_path):
 
 def test_windows_drop_redeliveries_and_set_late_rows_aside(spark, tmp_path):
     feed = Feed(spark, tmp_path, streaming.MovieWindows, LOG)
-    just_in_time, late = (1, None, "m", 4, at(10), at(11)), (2, "u", "m", 1, at(10), at(11, 0, 0, 1))
+    just_in_time = (1, None, "m", 4, at(10), at(11))
+    late = (2, "u", "m", 1, at(10), at(11, 0, 0, 1))
     feed.deliver(just_in_time, late, crash=True)
     result = feed.deliver(just_in_time, late, (3, "u", "m", 1, at(9), at(9)))
     both = [(date(2024, 7, day), "m", 2, 2.5) for day in range(4, 10)]
@@ -92,7 +93,8 @@ def test_a_revision_replaces_a_rating_in_all_its_pairs(spark, tmp_path):
 
     feed = Feed(spark, tmp_path, streaming.CoRatingTotals, LOG)
     assert_same(feed.deliver(rating(5, "a", 2), rating(6, "b", 3)), [("a", "b", 1, 2, 3, 6)])
-    result = feed.deliver(rating(7, "a", 4), rating(1, "b", 1), rating(8, "b", None), rating(2, "c", 5))
+    revised, outdated, unscored = rating(7, "a", 4), rating(1, "b", 1), rating(8, "b", None)
+    result = feed.deliver(revised, outdated, unscored, rating(2, "c", 5))
     assert_same(result, [("a", "b", 1, 4, 3, 12), ("a", "c", 1, 4, 5, 20), ("b", "c", 1, 3, 5, 15)])
 
 

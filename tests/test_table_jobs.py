@@ -53,7 +53,8 @@ def test_a_strict_load_publishes_nothing(spark, store_dir):
 
 def test_word_counts_take_a_batch_once(spark, store_dir):
     for batch_id, text in [("1", "a a b"), ("2", "b\r\nc"), ("2", "b\r\nc")]:
-        table = merges.merge_word_counts(frame(spark, [(text,)], "text string"), store_dir, batch_id)
+        texts = frame(spark, [(text,)], "text string")
+        table = merges.merge_word_counts(texts, store_dir, batch_id)
     assert_same(table, [("a", 2, 2), ("b", 1, 2), ("c", 0, 1)])
 
 
@@ -86,7 +87,8 @@ def test_an_older_change_does_not_revive_a_link(spark, store_dir):
 
 
 def test_routes_follow_changes_and_survive_a_failed_refresh(spark, store_dir):
-    routes.load_route_table(edges(spark, ("S", "A", 1), ("A", "B", 1), ("S", "B", 9)), "S", store_dir)
+    graph = edges(spark, ("S", "A", 1), ("A", "B", 1), ("S", "B", 9))
+    routes.load_route_table(graph, "S", store_dir)
     with pytest.raises(NegativeCycleError):
         routes.refresh_route_table(changes(spark, (1, "B", "A", "set", -5, at(1))), store_dir, "1")
     cut = changes(spark, (2, "S", "A", "remove", None, at(2)))
@@ -108,5 +110,5 @@ def test_a_search_resumes_from_committed_progress_only(spark, tmp_path):
     (tmp_path / "commits" / "_draft").write_text("{")
 
     report = routes.resume_search(spark, str(tmp_path), max_steps=2)
-    expected = [("A", 1, 1, "S-A"), ("B", 2, 2, "S-A-B"), ("C", 3, 3, "S-A-B-C"), ("X", -1, None, "")]
-    assert_same(report, expected)
+    reached = [("A", 1, 1, "S-A"), ("B", 2, 2, "S-A-B"), ("C", 3, 3, "S-A-B-C")]
+    assert_same(report, [*reached, ("X", -1, None, "")])

@@ -13,7 +13,7 @@ from tallyway.sources.records import RejectedInputError
 from tests.odd_tables import ASTRAL, ODD_STAGED_LINES, WIDE
 from tests.support import as_if_large, assert_same, lines_in, write_files
 
-RATINGS = ["ann::M2::3::1", "ann::M10::1::2", "ann::M7::4::3", "bo::M7::2", "bo::M2::5", "cy::M2::1"]
+RATINGS = ["ann::M2::3::1", "ann::M10::1::2", "ann::M7::4", "bo::M7::2", "bo::M2::5", "cy::M2::1"]
 EDGES = ["S,A,4", "S,B,3", "A,B,2", "A,C,2", "B,C,7", "C,D,6", "D,S,4", "X,Y,6", "S,S,1"]
 
 
@@ -122,7 +122,8 @@ class TestCoRatings:
         assert co_ratings.read_tuple_table(spark, str(out)).count() == 4
 
     @pytest.mark.parametrize(
-        "job", [co_ratings.stage_pairs, co_ratings.group_staged_pairs, co_ratings.co_ratings_as_tuples]
+        "job",
+        [co_ratings.stage_pairs, co_ratings.group_staged_pairs, co_ratings.co_ratings_as_tuples],
     )
     def test_a_strict_job_publishes_nothing(self, spark, given, out, job):
         with pytest.raises(RejectedInputError, match="broken"):
@@ -133,8 +134,9 @@ class TestCoRatings:
 class TestShortestPaths:
     @pytest.mark.parametrize("many_files", [False, True])
     def test_report_is_ordered_by_cost(self, spark, given, out, many_files):
+        edges = given([*EDGES, "S,Z"])
         with as_if_large(spark):
-            routes.shortest_paths(spark, "S", given([*EDGES, "S,Z"]), str(out), many_files=many_files)
+            routes.shortest_paths(spark, "S", edges, str(out), many_files=many_files)
         expected = ["B,3,S-B", "A,4,S-A", "C,6,S-A-C", "D,12,S-A-C-D", "X,-1,", "Y,-1,"]
         assert lines_in(out) == expected
         assert (len(list(out.glob("part-*"))) > 1) == many_files
