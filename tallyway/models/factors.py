@@ -1,12 +1,13 @@
 """Rating prediction from users' tastes and movies' traits, by alternating least squares.
 
-Each user's and movie's least-squares problem is summed up by a partial aggregation, so the ratings
-of a blockbuster are never gathered in one task, and ids need no numbering.
+Each user's and movie's least-squares problem is an aggregate. Unlike in MLlib's ALS, the ratings of
+a blockbuster are therefore summed up by many tasks, and ids need no numbering.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.functions.vectors import dot
-from tallyway.operators.skew import lookup
+from tallyway.operators.skew import hot_keys, key_by_key, lookup
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
 
@@ -75,22 +76,27 @@ def fit_factors(
             F.expr(f"array({noise}) as factors"),
         )
     )
+    hot = {side: hot_keys(centred, [side]) for side in ("user_id", "item_id")}
+
+    def refit(side: str, other: str, fixed: Measured) -> Measured:
+        solve = partial(_least_squares, side=side, rank=rank, penalty=penalty)
+        rated = lookup(centred, fixed, [other])
+        return scratch.measure(key_by_key(rated, [side], solve, hot[side]))
+
     for _ in range(sweeps):
-        users = _refit(lookup(centred, items, ["item_id"]), "user_id", rank, penalty)
-        items = _refit(lookup(centred, users, ["user_id"]), "item_id", rank, penalty)
+        users = refit("user_id", "item_id", items)
+        items = refit("item_id", "user_id", users)
     return FactorModel(mean, users.rows, items.rows)
 
 
-def _refit(rated: DataFrame, side: str, rank: int, penalty: float) -> Measured:
+def _least_squares(rated: DataFrame, side: str, rank: int, penalty: float) -> DataFrame:
     """The best bias and factors of one side, from ratings joined to those of the other."""
     features = ["1d", *(f"factors[{place}]" for place in range(rank))]
     squares = (f"sum({a} * {b})" for a, b in combinations_with_replacement(features, 2))
     targets = (f"sum({feature} * (rating - bias))" for feature in features)
     sums = rated.groupBy(side).agg(F.expr(f"array({', '.join([*squares, *targets])}) as sums"))
     solved = sums.select(side, _solve_ridge(F.col("sums"), rank + 1, penalty).alias("solution"))
-    return scratch.measure(
-        solved.selectExpr(side, "solution[0] as bias", f"slice(solution, 2, {rank}) as factors")
-    )
+    return solved.selectExpr(side, "solution[0] as bias", f"slice(solution, 2, {rank}) as factors")
 
 
 def _solve_ridge(sums: Column, size: int, penalty: float) -> Column:

@@ -10,20 +10,21 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.vectors import dot
 from tallyway.operators.ordering import top_k
 from tallyway.operators.pair_stats import both_ways
-from tallyway.operators.pairs import pairs_within
-from tallyway.operators.skew import lookup, lookup_each, task_count
+from tallyway.operators.skew import lookup, lookup_each, own_slice, ready_for, task_count
 from tallyway.operators.words import count_neighbours, each_word, tally
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
 
-# The number of words that a bucket of the neighbour search is sized for.
-BUCKET_WORDS = 32
+# The words that a bucket of the neighbour search is sized for, and about the most in one piece.
+BUCKET_WORDS = 200
+PIECE_WORDS = 1_000
 
 
 def learn_vectors(
@@ -36,7 +37,8 @@ def learn_vectors(
     """
     counts = scratch.measure(tally(each_word(lines), "word"), words=F.sum("cnt"))
     frequent = scratch.measure(counts.rows.where(F.col("cnt") >= min_count))
-    near = lookup_each(count_neighbours(lines, reach), frequent, {"word_a": "n_a", "word_b": "n_b"})
+    neighbours = ready_for(count_neighbours(lines, reach), frequent)
+    near = lookup_each(neighbours, frequent, {"word_a": "n_a", "word_b": "n_b"})
     by_chance = F.col("n_a") / F.lit(counts.totals["words"]) * F.col("n_b") * (2 * reach)
     matrix = scratch.save(
         both_ways(near.select("word_a", "word_b", F.log(F.col("cnt") / by_chance).alias("pmi")))
@@ -56,34 +58,56 @@ def learn_vectors(
     return frequent.rows.join(with_length, "word", "left").selectExpr("word", f"{unit} as vector")
 
 
-def closest_words(vectors: DataFrame, k: int = 10, tables: int = 24) -> DataFrame:
+def closest_words(vectors: DataFrame, k: int = 10, tables: int = 16) -> DataFrame:
     """``(word, pos, other_word, similarity)``: about each unit vector's ``k`` closest, by cosine.
 
     Words are compared if random hyperplanes put them in one bucket in any of the ``tables``
-    (Charikar, 2002). There are more planes for more words, so the work grows about linearly.
+    (Charikar, 2002). There are more planes for more words, so the work grows about linearly. An
+    overfull bucket is cut into pieces, and every two of its pieces are compared in a tile.
     """
     non_zero = vectors.where("exists(vector, x -> x != 0)")
-    table = scratch.measure(non_zero, size=F.max(F.size("vector")))
-    dimensions = table.totals["size"] or 1
-    buckets = scratch.save(_buckets(table, dimensions, tables))
-    candidates = pairs_within(buckets, ["table", "bucket"], "word")
-    pairs = candidates.select("word_a", "word_b").distinct()
-    cosine = " + ".join(f"a[{place}] * b[{place}]" for place in range(dimensions))
-    scored = lookup_each(pairs, table, {"word_a": "a", "word_b": "b"}).selectExpr(
-        "word_a", "word_b", f"{cosine} as similarity"
+    table = scratch.measure(non_zero, dimensions=F.expr("coalesce(max(size(vector)), 1)"))
+    placed = scratch.save(_buckets(table, tables))
+    sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / PIECE_WORDS).alias("pieces"))
+    tiles = (
+        lookup(lookup(placed, sizes, ["bucket"]), table, ["word"], census=placed)
+        .withColumn("own", own_slice(placed, "pieces"))
+        .withColumn("other", F.expr("explode(sequence(0, pieces - 1))"))
+        .selectExpr("bucket", "array_sort(array(own, other)) as tile", "word", "vector")
     )
-    directed = both_ways(scored).toDF("word", "other_word", "similarity")
-    closest = top_k(directed, ["word"], [F.desc("similarity"), "other_word"], k)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("word")
+        words, count = tile["word"], tile.num_rows
+        matrix = tile["vector"].combine_chunks().flatten().to_numpy().reshape(count, -1)
+        cosines = matrix @ matrix.T
+        np.fill_diagonal(cosines, -np.inf)
+        kept = min(k, count - 1)
+        own = np.repeat(np.arange(count), kept)
+        other = np.argpartition(-cosines, kept)[:, :kept].ravel()
+        columns = [words.take(own), words.take(other), cosines[own, other]]
+        return pa.table(columns, names=["word", "other_word", "similarity"])
+
+    found = (
+        tiles.repartition(task_count(tiles), "bucket", "tile")
+        .groupBy("bucket", "tile")
+        .applyInArrow(compare, "word string, other_word string, similarity double")
+        .groupBy("word", "other_word")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    closest = top_k(found, ["word"], [F.desc("similarity"), "other_word"], k)
     return closest.select("word", "pos", "other_word", "similarity")
 
 
-def _buckets(vectors: Measured, dimensions: int, tables: int) -> DataFrame:
+def _buckets(vectors: Measured, tables: int) -> DataFrame:
+    """``(word, bucket)``, once per table."""
     bits = max(1, round(math.log2(max(vectors.count, 1) / BUCKET_WORDS)))
-    planes = np.random.default_rng(0).normal(size=(tables * bits, dimensions))
-    projected = _project(vectors.rows.repartition(task_count(vectors.rows), "word"), planes)
-    sides = projected.selectExpr("word", "transform(vector, x -> x > 0) as sides")
-    return sides.selectExpr("*", f"explode(sequence(0, {tables - 1})) as table").selectExpr(
-        "word", "table", f"xxhash64(slice(sides, table * {bits} + 1, {bits})) as bucket"
+    planes = np.random.default_rng(0).normal(size=(tables * bits, vectors.totals["dimensions"]))
+    sides = f"transform(slice(vector, table * {bits} + 1, {bits}), x -> x > 0)"
+    return (
+        _project(vectors.rows.repartition(task_count(vectors.rows), "word"), planes)
+        .withColumn("table", F.expr(f"explode(sequence(0, {tables - 1}))"))
+        .selectExpr("word", f"xxhash64(table, {sides}) as bucket")
     )
 
 

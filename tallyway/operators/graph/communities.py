@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.graph.components import contract, final_leaders, name_groups
 from tallyway.operators.graph.structure import undirected_links, vertices, with_reversed
-from tallyway.operators.skew import lookup
+from tallyway.operators.skew import lookup, ready_for
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
 
@@ -75,6 +75,7 @@ def _sweep(links: DataFrame, members: Measured, ends: float, seed: int) -> Measu
         .groupBy("node", "leader")
         .agg(F.sum("weight").alias("tie"))
     )
+    ties = ready_for(ties, members)
     options = lookup(ties, members.select("node", "leader as home", "degree"), ["node"])
     ahead = F.xxhash64(F.lit(seed // 2), "leader") < F.xxhash64(F.lit(seed // 2), "home")
     others = F.expr("volume - if(leader = home, degree, 0)")

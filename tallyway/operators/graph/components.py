@@ -15,7 +15,7 @@ from tallyway.operators.graph.structure import (
     vertices,
     with_reversed,
 )
-from tallyway.operators.graph.traversal import STRIDE, Network, advance
+from tallyway.operators.graph.traversal import STRIDE, Network
 from tallyway.operators.skew import lookup, lookup_each
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
@@ -87,7 +87,7 @@ def negative_components(edges: DataFrame) -> DataFrame:
         labels, totals = start_labels(starts, paths=True), {"active": 1}
         while totals["active"]:
             looping = F.expr(f"count_if({LOOPS})")
-            labels, totals = advance(labels, descent.step, STRIDE, looping=looping)
+            labels, totals = network.advance(labels, descent.step, STRIDE, looping=looping)
             if totals["looping"]:
                 proven = scratch.measure(labels.where(LOOPS).select("component").distinct())
                 flagged.append(proven.rows)

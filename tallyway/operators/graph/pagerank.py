@@ -33,7 +33,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
             for step in steps:
                 state = _push(network, state, step, keep=range(first, step))
             sums = {f"wave{step}": F.sum(f"wave{step}") for step in steps}
-            state, totals = scratch.checkpoint(state, **sums)
+            state, totals = network.checkpoint(state, **sums)
             mass += [totals[name] or 0.0 for name in sums]
             stretches.append((state, steps))
     handouts = _handouts(mass)

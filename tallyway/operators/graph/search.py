@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.operators.graph.traversal import STRIDE, Network, Step, advance
+from tallyway.operators.graph.traversal import STRIDE, Network, Step
 from tallyway.operators.skew import task_count
 from tallyway.sources import scratch
 
@@ -29,7 +29,7 @@ STRIDES_BEFORE_WATCHING = 6
 
 # Searches end in a long tail of steps that change few labels. Idle labels are set aside for it
 # once there are this many of them, and this many for each active one.
-MIN_RESTING = 10_000
+MIN_RESTING = 50_000
 RESTING_PER_ACTIVE = 4
 
 
@@ -99,7 +99,7 @@ class Search:
         if self.many and self.network.small:
             labels = labels.repartition(task_count(labels), *self.keys)
         loops = LOOPS if "path" in labels.columns else "false"
-        labels, totals = advance(
+        labels, totals = self.network.advance(
             labels,
             self.step if resting is None else self._step_against(resting),
             steps,

@@ -20,6 +20,8 @@ Step = Callable[[DataFrame], DataFrame]
 
 # Steps per checkpoint. More saves writes; fewer wastes less once the state has settled.
 STRIDE = 6
+# Up to this many tasks per stage, there is no gain in letting Spark merge them.
+FEW_TASKS = 64
 
 
 class Network:
@@ -69,6 +71,30 @@ class Network:
         joined = sent.join(self._layout(keys), list(keys), "left")
         return joined.where("slice < 0 or dst is not null")
 
+    def advance(
+        self, state: DataFrame, step: Step, steps: int, **totals: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Take some steps and checkpoint. The totals include ``active``, the rows still moving."""
+        for _ in range(steps):
+            state = step(state)
+        return self.checkpoint(state, active=F.expr("count_if(active)"), **totals)
+
+    def checkpoint(self, state: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Run the steps that lead to a state, and return it with the named aggregates.
+
+        With broadcast links and few tasks, adaptive execution has nothing to decide, and planning
+        anew after each stage takes as long as the stage. Such steps are planned once.
+        """
+        tasks = min(task_count(state), state.sparkSession.sparkContext.defaultParallelism)
+        fixed_plan = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.constraintPropagation.enabled": "false",
+            "spark.sql.codegen.useIdInClassName": "false",
+        }
+        settings = fixed_plan if self.small and tasks <= FEW_TASKS else None
+        return scratch.checkpoint(state, settings, **totals)
+
     def _layout(self, keys: tuple[str, ...]) -> DataFrame:
         if self.small:
             return F.broadcast(self._outgoing)
@@ -77,12 +103,3 @@ class Network:
             self._cached[keys] = placed.sortWithinPartitions(*keys).persist()
             self._cached[keys].count()
         return self._cached[keys]
-
-
-def advance(
-    state: DataFrame, step: Step, steps: int, **totals: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Take ``steps`` steps and checkpoint. The totals include ``active``, the rows still moving."""
-    for _ in range(steps):
-        state = step(state)
-    return scratch.checkpoint(state, active=F.count_if("active"), **totals)

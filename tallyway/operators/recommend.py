@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyway.operators.ordering import top_k
 from tallyway.operators.pair_stats import both_ways, count_shared
 from tallyway.operators.pairs import corroborated_pairs, with_first
-from tallyway.operators.skew import key_by_key, lookup
+from tallyway.operators.skew import hot_keys, key_by_key, lookup
 from tallyway.sources import scratch
 
 
@@ -35,7 +35,7 @@ def recommend_neighbours(rated: DataFrame, neighbours: DataFrame, k: int) -> Dat
         )
         return best_per_user(scores.where("not seen"), k)
 
-    return key_by_key(rated, ["user_id"], elect)
+    return key_by_key(rated, ["user_id"], elect, hot_keys(rated, ["user_id"]))
 
 
 def co_rated_recommendations(rated: DataFrame, k: int = 10, n_neighbours: int = 20) -> DataFrame:

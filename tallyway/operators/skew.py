@@ -44,19 +44,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def key_by_key(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame], DataFrame],
+    hot: DataFrame | None,
 ) -> DataFrame:
-    """Apply ``compute``, which multiplies the rows of each key and then groups them by it again.
+    """Apply ``compute``, which makes much more of each key's rows and then groups by the key.
 
-    An ordinary key's rows are brought together first, so that the multiplied rows need no shuffle.
-    A hot key's rows are spread over all tasks instead.
+    An ordinary key's rows are brought together first, so that what is made of them needs no
+    shuffle. The rows of the ``hot`` keys, found by ``hot_keys``, are spread over all tasks instead.
     """
     tasks = task_count(rows)
-    hot = hot_keys(rows, keys)
     if hot is None:
         return compute(rows.repartition(tasks, *keys))
     together = rows.join(hot, list(keys), "anti").repartition(tasks, *keys)
-    spread = rows.join(hot, list(keys), "semi").repartition(tasks, *rows.columns)
+    spread = rows.join(hot, list(keys), "semi").repartition(tasks, _content_hash(rows))
     return compute(together).unionByName(compute(spread))
 
 
@@ -96,6 +98,11 @@ def lookup_each(rows: DataFrame, table: Measured, into: Mapping[str, str]) -> Da
     return found
 
 
+def ready_for(rows: DataFrame, table: Measured) -> DataFrame:
+    """Save costly rows if a lookup in ``table`` would compute them again to find their hot keys."""
+    return rows if table.small else scratch.save(rows)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join for keys with many rows on both sides, where the output is what is large.
 
@@ -140,14 +147,20 @@ def repeat_rows(rows: DataFrame, copies: str, most: float = math.inf) -> DataFra
 
 def own_slice(rows: DataFrame, slices: str) -> Column:
     """The slice of each of ``rows``, by its content; 0 where the column ``slices`` is null."""
-    # A sum of floats can differ in its last bit when a task is run again.
-    stable = (name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind)
-    return F.coalesce(F.pmod(F.xxhash64(*stable), F.col(slices)).cast("int"), F.lit(0))
+    return F.coalesce(F.pmod(_content_hash(rows), F.col(slices)).cast("int"), F.lit(0))
 
 
 def task_count(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions if one was chosen, else its number of cores."""
+    spark = rows.sparkSession
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
+
+
+def _content_hash(rows: DataFrame) -> Column:
+    # Floats are left out: their sums can differ in the last bit when a task is run again.
+    stable = (name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind)
+    return F.xxhash64(*stable)
 
 
 def _every_slice(slices: str) -> Column:

@@ -79,7 +79,7 @@ def rating_pairs_arrival(spark: SparkSession, tables: str) -> DataFrame:
 
 def co_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """For every movie pair, the users who rated both and their ratings, sorted by pair."""
-    return pairs.rater_lists(rating_pairs(spark, tables), sort_keys=True)
+    return pairs.rater_lists(scratch.save(rating_pairs(spark, tables)), sort_keys=True)
 
 
 def reconcile_pair_tables(spark: SparkSession, tables: str) -> DataFrame:

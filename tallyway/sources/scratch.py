@@ -7,11 +7,12 @@ measures it, which is how loops learn that they are finished and joins that a si
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import cache
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -25,6 +26,7 @@ from tallyway.sources import files
 MAX_BROADCAST_ROWS = 2_000_000
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_planning = Lock()
 
 
 @dataclass(frozen=True)
@@ -103,17 +105,39 @@ def measure(rows: DataFrame, **totals: Column) -> Measured:
     return Measured(saved, count, small, values)
 
 
-def checkpoint(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint(
+    rows: DataFrame, settings: Mapping[str, str] | None = None, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Cut the lineage of a loop's state, computing the named aggregates in the same pass.
 
     This is cheaper than ``measure``, but Spark keeps its estimate of the size. That estimate
     explodes if the state is joined to itself in every step; use ``measure`` for such loops.
+
+    ``settings`` replace the session's only while this one query is planned.
     """
     shared_folder(rows.sparkSession)
     observed, observation = _observe(rows, totals)
+    if settings:
+        _plan_with(observed, settings)
     return observed.checkpoint(), observation.get
 
 
+def _plan_with(rows: DataFrame, settings: Mapping[str, str]) -> None:
+    conf = rows.sparkSession.conf
+    with _planning:
+        before = {name: conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                conf.set(name, value)
+            rows._jdf.queryExecution().toRdd()
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)
+
+
 def _observe(rows: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = (total.alias(name) for name, total in totals.items())

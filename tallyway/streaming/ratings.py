@@ -20,9 +20,9 @@ _RATED = ["user_id", "item_id"]
 _SESSION = ["user_id", "first_at", "last_at", "n_ratings", "n_items"]
 
 
-def _once_each(log: DataFrame, *columns: str) -> DataFrame:
-    """Drop redeliveries, by remembering every ``rating_id`` in Spark's state store."""
-    return log.select("rating_id", *columns).dropDuplicates(["rating_id"])
+def _first_deliveries(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of a batch that are no redeliveries of rows in ``history``."""
+    return scratch.save(batch.join(history, "rating_id", "anti"))
 
 
 class LastRatings(StreamJob):
@@ -48,7 +48,8 @@ class MovieWindows(StreamJob):
     """Number and mean of each movie's ratings in a window of whole UTC days that slides daily.
 
     A rating received more than ``allowed_delay`` after it was given goes to the table ``late``.
-    That depends on the row alone, not on the order in which files arrive.
+    That depends on the row alone, not on the order in which files arrive. Redeliveries are
+    recognised by their ``rating_id``, which Spark's state store remembers.
     """
 
     window_days = 7
@@ -59,7 +60,7 @@ class MovieWindows(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         usable = stream.dropna(subset=["item_id", "rating", "rated_at"])
-        return _once_each(usable, *_RATED, "rating", "rated_at", "received_at")
+        return usable.dropDuplicates(["rating_id"])
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         batch = self.keep(batch)
@@ -134,17 +135,18 @@ class SessionBaskets(StreamJob):
     merges = {"sessions": _standing_sessions}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _once_each(identified(stream).where("rated_at is not null"), *_RATED, "rated_at")
+        return stream.select("rating_id", *_RATED, "rated_at").dropna()
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        batch = self.keep(batch)
+        batch = self.keep(batch.distinct())
         users = scratch.measure(batch.select("user_id").distinct())
         history = lookup(self.store.read("ratings", empty=batch.schema), users, ["user_id"], "semi")
+        new = _first_deliveries(batch, history)
         stored = self.store.read_unmerged("sessions", empty=self.schema)
         withdrawn = lookup(stored, users, ["user_id"], "semi").withColumn("sign", -F.col("sign"))
-        current = sessions(history.unionByName(batch), self.gap).withColumn("sign", F.lit(1))
+        current = sessions(history.unionByName(new), self.gap).withColumn("sign", F.lit(1))
         changes = _standing_sessions(current.unionByName(withdrawn))
-        self.store.commit(batch_id, add={"ratings": batch, "sessions": changes})
+        self.store.commit(batch_id, add={"ratings": new, "sessions": changes})
 
     def result(self) -> DataFrame:
         return super().result().drop("sign")
@@ -161,10 +163,10 @@ class ClosePairs(StreamJob):
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _once_each(identified(stream), *_RATED, "rating", "received_at")
+        return identified(stream).select("rating_id", *_RATED, "rating", "received_at")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        batch = self.keep(batch)
+        batch = self.keep(batch.distinct())
         received = F.unix_micros("received_at")
         first, last = batch.select(F.min(received), F.max(received)).first()
         # Literal bounds reach the Parquet scan, which then skips the files of other times.
@@ -173,5 +175,6 @@ class ClosePairs(StreamJob):
             F.timestamp_micros(F.lit((last or 0) + micros(self.limit))),
         )
         known = self.store.read("ratings", empty=batch.schema).where(near)
-        pairs = new_close_pairs(known, batch, self.limit)
-        self.store.commit(batch_id, add={"ratings": batch, "pairs": pairs})
+        new = _first_deliveries(batch, known)
+        pairs = new_close_pairs(known, new, self.limit)
+        self.store.commit(batch_id, add={"ratings": new, "pairs": pairs})

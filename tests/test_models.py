@@ -9,9 +9,8 @@ import pyarrow as pa
 import pytest
 
 from tallyway.jobs import text, training
-from tallyway.models import fixed_point
+from tallyway.models import fixed_point, word_vectors
 from tallyway.models.factors import FactorModel
-from tallyway.models.word_vectors import closest_words
 from tallyway.operators import pair_stats, rating_sketches
 from tallyway.operators.word_sketches import CountMin
 from tallyway.sources.tables import read_table
@@ -50,12 +49,13 @@ def test_a_words_closest_words_share_its_topic(spark, tables, tmp_path):
     assert sum(word[:2] == other[:2] for word, _, other, _ in found) >= 0.9 * len(found) > 0
 
 
-def test_the_neighbour_search_finds_most_true_neighbours(spark):
+def test_the_neighbour_search_finds_most_true_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(word_vectors, "PIECE_WORDS", 60)
     random = np.random.default_rng(1)
     vectors = np.repeat(random.normal(size=(50, 16)), 12, axis=0) + random.normal(0, 0.5, (600, 16))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     table = pa.table({"word": [str(n) for n in range(600)], "vector": vectors.tolist()})
-    closest = closest_words(spark.createDataFrame(table))
+    closest = word_vectors.closest_words(spark.createDataFrame(table))
     found = {(int(a), int(b)) for a, _, b, _ in rows_of(closest)}
     nearest = np.argsort(-vectors @ vectors.T)[:, 1:11]
     assert len(found & {(a, b) for a in range(600) for b in nearest[a]}) >= 0.95 * 6000

@@ -87,7 +87,7 @@ def test_key_by_key_spreads_only_the_hot_key(rows):
         return tasks.groupBy("key").agg(F.count("*"), F.count_distinct("task") > 1)
 
     expected = [(key, n, key == "hot") for key, n in Counter(key for key, _ in ROWS).items()]
-    assert_same(skew.key_by_key(rows, ["key"], tasks_used), expected)
+    assert_same(skew.key_by_key(rows, ["key"], tasks_used, skew.hot_keys(rows, ["key"])), expected)
 
 
 @pytest.mark.parametrize("descending", [False, True])

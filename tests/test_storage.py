@@ -77,6 +77,14 @@ def test_a_table_is_small_only_by_rows_and_bytes(spark, monkeypatch):
     assert not scratch.measure(spark.range(10)).small
 
 
+def test_a_checkpoints_settings_apply_to_it_alone(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    before = spark.conf.getAll
+    rows, totals = scratch.checkpoint(spark.range(9).repartition("id"), settings, n=F.count("*"))
+    assert (rows.rdd.getNumPartitions(), totals) == (3, {"n": 9})
+    assert spark.conf.getAll == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
