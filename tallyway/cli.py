@@ -12,7 +12,7 @@ from dataclasses import asdict, is_dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway import streaming
-from tallyway.jobs import co_ratings, ingest, merges, reconcile, routes, text, training
+from tallyway.jobs import co_ratings, ingest, merges, reconcile, routes, summaries, text, training
 from tallyway.operators.graph.search import NegativeCycleError
 from tallyway.operators.graph.structure import complete_edges
 from tallyway.plans.catalog import REPORTS
@@ -33,6 +33,12 @@ MERGES = {
     "routes": (routes.load_route_table, routes.refresh_route_table),
 }
 
+SUMMARIES = {
+    "word-index": text.write_index,
+    "word-frequencies": summaries.write_word_summary,
+    "audiences": summaries.write_audience_summary,
+}
+
 MODELS = {
     "ratings": training.train_rating_model,
     "recommender": training.train_recommender,
@@ -109,6 +115,11 @@ def resumable_paths(
     return {"finished": found is not None}
 
 
+def summarize(spark: SparkSession, kind: str, input_path: str, output_dir: str) -> None:
+    """Save an index or a sketch of a Parquet table of text lines or of ratings."""
+    SUMMARIES[kind](spark.read.parquet(input_path), output_dir)
+
+
 def train(spark: SparkSession, kind: str, input_path: str, output_dir: str) -> object:
     """Learn a model from a Parquet table of ratings or of text lines, and save it."""
     return MODELS[kind](spark.read.parquet(input_path), output_dir)
@@ -167,15 +178,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     in_out = "input_path output_dir"
     command("word-count", text.count_words, in_out)
-    legacy = "--arrival-order --users-ascending"
-    command("co-ratings", co_ratings.co_ratings_in_two_stages, f"{in_out} --strict {legacy}")
     command("stage-pairs", co_ratings.stage_pairs, f"{in_out} --strict --arrival-order")
-    command("group-pairs", co_ratings.group_staged_pairs, f"{in_out} --strict --users-ascending")
+    grouping = f"{in_out} --strict --users-ascending"
+    for sub in (
+        command("group-pairs", co_ratings.group_staged_pairs, grouping),
+        command("co-ratings", co_ratings.co_ratings_in_two_stages, f"{grouping} --arrival-order"),
+    ):
+        sub.add_argument("--page-size", type=int, help="the most raters in one line")
     command("co-rating-tuples", co_ratings.co_ratings_as_tuples, f"{in_out} --strict --keep-table")
     route_switches = "--strict --many-files --exhaustive"
     command("shortest-paths", routes.shortest_paths, f"source {in_out} {route_switches}")
     command("check", reconcile.check_outputs, "expected_path actual_path output_dir --ignore-names")
     command("load", load, "input_path store_dir --strict", LOADS)
+    command("summarize", summarize, in_out, SUMMARIES)
     command("train", train, in_out, MODELS)
 
     merging = command("merge", merge, "batch_path store_dir batch_id", MERGES)

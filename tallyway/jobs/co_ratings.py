@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.fields import render
 from tallyway.jobs.output import screened_output
-from tallyway.operators.pairs import arrival_pairs, rater_lists, rating_pairs
+from tallyway.operators.pairs import arrival_pairs, rater_lists, rater_pages, rating_pairs
 from tallyway.sources import files, records, scratch
 from tallyway.sources.lines import read_lines, read_placed_lines, write_lines
 
@@ -53,11 +53,19 @@ def group_staged_pairs(
     *,
     strict: bool = False,
     users_ascending: bool = False,
+    page_size: int | None = None,
 ) -> None:
-    """Group staged records into ``pair<TAB>[(user, rating, rating),...]`` lines, sorted by pair."""
+    """Group staged records into ``pair<TAB>[(user, rating, rating),...]`` lines, sorted by pair.
+
+    With ``page_size``, a pair with more raters than that takes several consecutive lines.
+    """
     parsed = records.parse_staged_pairs(read_lines(spark, input_path))
     with screened_output(parsed, output_dir, strict) as (pairs, draft):
-        lists = rater_lists(pairs, ["pair"], descending=not users_ascending, sort_keys=True)
+        if page_size is None:
+            lists = rater_lists(pairs, ["pair"], descending=not users_ascending, sort_keys=True)
+        else:
+            pages = rater_pages(pairs, page_size, ["pair"], descending=not users_ascending)
+            lists = pages.orderBy("pair", "page")
         write_lines(lists, render(records.KEY_VALUE_LINE, "pair", "raters"), draft)
 
 
@@ -69,6 +77,7 @@ def co_ratings_in_two_stages(
     strict: bool = False,
     arrival_order: bool = False,
     users_ascending: bool = False,
+    page_size: int | None = None,
 ) -> None:
     """Stage the pairs in ``<output_dir>/out1`` and group them into ``<output_dir>/out2``.
 
@@ -80,7 +89,9 @@ def co_ratings_in_two_stages(
     if not files.exists(spark, f"{staged}/_SUCCESS"):
         options = {"strict": strict, "arrival_order": arrival_order, "sort_by_user": False}
         stage_pairs(spark, input_path, staged, **options)
-    group_staged_pairs(spark, staged, grouped, strict=strict, users_ascending=users_ascending)
+    group_staged_pairs(
+        spark, staged, grouped, strict=strict, users_ascending=users_ascending, page_size=page_size
+    )
 
 
 def co_ratings_as_tuples(

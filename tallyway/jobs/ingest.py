@@ -50,7 +50,7 @@ def _load(
 ) -> Load:
     spark = lines.sparkSession
     store = TableStore(spark, store_dir)
-    loads = len(store.batches())
+    loads = store.version()
     with scratch.scope(spark):
         if loads:
             lines = lookup(lines, store.read("files").select("file_name"), ["file_name"], "anti")

@@ -73,7 +73,7 @@ def resume_search(
     it stops by itself after that many, and returns None if the search is not finished.
     """
     store = TableStore(spark, run_dir)
-    if "report" not in store.batches():
+    if not store.has("report"):
         with scratch.scope(spark), Network(store.read("links")) as network:
             steps, active = 0, True
             while active:
@@ -81,7 +81,7 @@ def resume_search(
                 if stride <= 0:
                     return None
                 labels, active, _ = Search(network).advance(store.read("labels"), stride)
-                store.commit(f"progress-{len(store.batches())}", replace={"labels": labels})
+                store.commit(f"progress-{store.version()}", replace={"labels": labels})
                 steps += stride
         report = store.read("destinations").join(store.read("labels"), "node", "left")
         columns = "node", routes.cost_or_unreachable(), "hops", routes.path_text()
@@ -93,7 +93,7 @@ def load_route_table(edges: DataFrame, source: str, store_dir: str) -> None:
     """Store a graph with the cheapest routes from a source, for ``refresh_route_table``."""
     spark = edges.sparkSession
     store = TableStore(spark, store_dir)
-    if store.batches():
+    if store.has("load"):
         return
     with scratch.scope(spark):
         versions = scratch.save(link_changes.initial_versions(edges))
@@ -109,7 +109,7 @@ def refresh_route_table(changes: DataFrame, store_dir: str, batch_id: str) -> Da
     """
     spark = changes.sparkSession
     store = TableStore(spark, store_dir)
-    if batch_id not in store.batches():
+    if not store.has(batch_id):
         with scratch.scope(spark):
             versions = scratch.save(link_changes.apply_changes(store.read("links"), changes))
             existed = versions.where("old_weight is not null")

@@ -1,16 +1,12 @@
-"""Jobs over text: word counts, the word index and the word-frequency summary."""
+"""Jobs over text: word counts and the word index."""
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.functions.fields import render
 from tallyway.operators import words
-from tallyway.operators.word_sketches import CountMin
 from tallyway.sources import files, scratch
 from tallyway.sources.lines import read_lines, write_lines
 from tallyway.sources.records import KEY_VALUE_LINE
@@ -38,18 +34,3 @@ def write_index(lines: DataFrame, output_dir: str) -> None:
     spark = lines.sparkSession
     with files.publishing(spark, output_dir) as draft, scratch.scope(spark):
         words.postings(lines).write.parquet(draft)
-
-
-def write_word_summary(lines: DataFrame, output_dir: str, sketch: CountMin | None = None) -> None:
-    """Save a summary of fixed size from which the frequency of any word can be estimated."""
-    spark, sketch = lines.sparkSession, sketch or CountMin()
-    with files.publishing(spark, output_dir) as draft:
-        sketch.summarize(lines).write.parquet(draft)
-        files.write_note(spark, f"{draft}/_shape.json", json.dumps(asdict(sketch)))
-
-
-def look_up_words(asked: DataFrame, summary_dir: str) -> DataFrame:
-    """``(word, approx_cnt)`` for each distinct ``word`` asked, from a saved summary."""
-    spark = asked.sparkSession
-    sketch = CountMin(**json.loads(files.read_note(spark, f"{summary_dir}/_shape.json")))
-    return sketch.estimate(spark.read.parquet(summary_dir), asked)

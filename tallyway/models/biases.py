@@ -18,7 +18,12 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9
     minimise the squared error plus ``penalty`` times their own squares. Given one side the other
     has a closed form, so the two are solved in turn until they agree.
     """
-    table = scratch.measure(ratings.select("user_id", "item_id", "rating"), mean=F.avg("rating"))
+    table = scratch.measure(
+        ratings.select("user_id", "item_id", "rating"),
+        mean=F.avg("rating"),
+        # With enormous ratings, floating point can't resolve less than this.
+        noise=F.expr("coalesce(max(abs(double(rating))), 0) * 1e-13"),
+    )
     mean = table.totals["mean"] or 0.0
     unexplained = F.col("rating") - mean - F.col("value")
     best_bias = F.sum(unexplained) / (F.count("*") + penalty)
@@ -38,6 +43,7 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9
             (F.col("value") + mean).alias("adjusted_mean"),
         )
 
+    tolerance = max(tolerance, table.totals["noise"])
     solved = solve(table.rows.select("item_id").distinct(), update, tolerance)
     users = scratch.measure(fit("user_id", "item_id", solved))
     items = fit("item_id", "user_id", users.select("user_id", "value"))

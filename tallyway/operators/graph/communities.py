@@ -53,10 +53,10 @@ def _alone(links: DataFrame, ends: float) -> Measured:
         links.groupBy("src")
         .agg(
             F.expr("double(sum(weight)) as degree"),
-            F.expr("sum(if(src = dst, weight, 0)) as inner"),
+            F.expr("sum(if(src = dst, weight, 0)) as inside"),
         )
-        .selectExpr("src as node", "src as leader", "degree", "inner"),
-        modularity=F.sum(F.col("inner") / ends - F.pow(F.col("degree") / ends, 2)),
+        .selectExpr("src as node", "src as leader", "degree", "inside"),
+        modularity=F.sum(F.col("inside") / ends - F.pow(F.col("degree") / ends, 2)),
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.operators.ordering import with_range
+from tallyway.operators.ordering import running_totals, with_range
 from tallyway.operators.skew import hot_keys
 
 
@@ -29,25 +29,23 @@ def sorted_lists(
 
     A hot key's entries are sorted and joined in stretches, by many tasks. The task that makes its
     row only puts the finished stretches together. That row must still fit Spark's limit of 2 GB
-    for one value; beyond it, keep the flat rows instead.
+    for one value; beyond it, use ``paged_lists``.
     """
     keys = list(keys)
     totals = {"n_entries": F.sum, **(totals or {})}
     sums = [aggregate(name).alias(name) for name, aggregate in totals.items()]
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "entries")), asc=not descending)
-    joined = F.concat_ws(separator, in_order["entries"]).alias("entries")
+    joined = _join_entries(order, separator, descending)
 
     pieces = rows.withColumns({"entries": entry, "n_entries": F.lit(1)}).select(
         *keys, *order, "entries", *totals
     )
     hot = hot_keys(rows, keys)
     if hot is not None:
-        more_copies = F.repeat(F.concat(F.lit(separator), "entries"), F.col("n_entries") - 1)
         distinct = (
             pieces.join(hot, keys, "semi")
             .groupBy(*keys, *order, "entries")
             .agg(*sums)
-            .withColumn("entries", F.concat("entries", more_copies))
+            .withColumn("entries", _repeat_entry(separator))
         )
         stretches = (
             with_range(distinct, [*keys, *order])
@@ -61,3 +59,43 @@ def sorted_lists(
         lists = pieces.repartitionByRange(*keys).groupBy(*keys).agg(*sums, joined)
         return lists.sortWithinPartitions(*keys)
     return pieces.groupBy(*keys).agg(*sums, joined)
+
+
+def paged_lists(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    entry: Column,
+    separator: str,
+    page_size: int,
+    *,
+    descending: bool = False,
+) -> DataFrame:
+    """The lists of ``sorted_lists`` cut into rows of ``page_size`` entries, with ``page`` from 1.
+
+    No task ever holds more of a list than a page. ``entry`` may use only the ``order`` columns.
+    """
+    if page_size < 1:
+        raise ValueError("page_size must be at least 1")
+    distinct = rows.groupBy(*keys, *order).count()
+    direction = [F.desc(name) if descending else F.asc(name) for name in order]
+    pages = f"sequence((last - count) div {page_size} + 1, (last - 1) div {page_size} + 1)"
+    on_page = f"least(last, page * {page_size}) - greatest(last - count, (page - 1) * {page_size})"
+    return (
+        running_totals(distinct, keys, direction, last=F.col("count"))
+        .withColumn("page", F.explode(F.expr(pages)))
+        .withColumns({"n_entries": F.expr(on_page), "entries": entry})
+        .withColumn("entries", _repeat_entry(separator))
+        .groupBy(*keys, "page")
+        .agg(F.sum("n_entries").alias("n_entries"), _join_entries(order, separator, descending))
+    )
+
+
+def _repeat_entry(separator: str) -> Column:
+    more_copies = F.repeat(F.concat(F.lit(separator), "entries"), F.col("n_entries") - 1)
+    return F.concat("entries", more_copies)
+
+
+def _join_entries(order: Sequence[str], separator: str, descending: bool) -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "entries")), asc=not descending)
+    return F.concat_ws(separator, in_order["entries"]).alias("entries")

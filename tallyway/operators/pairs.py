@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.fields import render
-from tallyway.operators.lists import sorted_lists
+from tallyway.operators.lists import paged_lists, sorted_lists
 from tallyway.operators.ratings import identified
 from tallyway.operators.skew import lookup, tiled_join
 from tallyway.sources import scratch
-from tallyway.sources.records import RATER
+from tallyway.sources.records import RATER, RATER_LIST
 
 # From one user's rows to some ``(item_a, item_b)`` pairs.
 PairChoice = Callable[[DataFrame], DataFrame]
@@ -24,6 +24,8 @@ PairChoice = Callable[[DataFrame], DataFrame]
 # Below this many pairs it is cheaper to expand a dominant user's than to avoid it.
 GIANT_PAIRS = 5_000_000
 
+_RATER = ["user_id", "rating_a", "rating_b"]
+
 
 def with_suffix(rows: DataFrame, suffix: str, keys: Sequence[str]) -> DataFrame:
     """Append ``suffix`` to the name of every column but the ``keys``."""
@@ -127,12 +129,24 @@ def rater_lists(
     sort_keys: bool = False,
 ) -> DataFrame:
     """Per movie pair: ``n_entries``, and ``raters`` as ``[(user, rating_a, rating_b),...]``."""
-    order = ["user_id", "rating_a", "rating_b"]
-    entry = render(RATER, *order)
+    entry = render(RATER, *_RATER)
     lists = sorted_lists(
-        pairs, keys, order, entry, separator, descending=descending, sort_keys=sort_keys
+        pairs, keys, _RATER, entry, separator, descending=descending, sort_keys=sort_keys
     )
-    return lists.select(*keys, "n_entries", render("[{}]", "entries").alias("raters"))
+    return lists.select(*keys, "n_entries", render(RATER_LIST, "entries").alias("raters"))
+
+
+def rater_pages(
+    pairs: DataFrame,
+    page_size: int,
+    keys: Sequence[str] = ("item_a", "item_b"),
+    *,
+    descending: bool = True,
+) -> DataFrame:
+    """Like ``rater_lists``, with one row per ``page`` of at most ``page_size`` raters."""
+    entry = render(RATER, *_RATER)
+    pages = paged_lists(pairs, keys, _RATER, entry, ",", page_size, descending=descending)
+    return pages.select(*keys, "page", "n_entries", render(RATER_LIST, "entries").alias("raters"))
 
 
 def _pairs_with_repeats(ratings: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -20,6 +20,7 @@ from tallyway.sources.scratch import Measured
 MAX_HOT_KEYS = 10_000
 # A key is hot above this many rows, and is cut into slices of about this size.
 SLICE_ROWS = 100_000
+# Beyond this many slices of one key, they grow larger instead of more.
 MAX_SLICES = 4_096
 # Hot keys are found in a sample that holds about this many rows of each slice.
 SAMPLED_PER_SLICE = 100
@@ -36,9 +37,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     fraction = min(1.0, SAMPLED_PER_SLICE / SLICE_ROWS)
     sample = rows.select(*keys).dropna().sample(fraction, seed=0)
-    heaviest = _heaviest(sample, keys, SLICE_ROWS * fraction, "slices").withColumn(
-        "slices", F.least("slices", F.lit(MAX_SLICES))
-    )
+    heaviest = _heaviest(sample, keys, SLICE_ROWS * fraction, "slices")
     found = heaviest.toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
 
@@ -168,11 +167,12 @@ def _every_slice(slices: str) -> Column:
 
 
 def _heaviest(rows: DataFrame, keys: Sequence[str], rows_per_part: float, name: str) -> DataFrame:
+    parts = F.least(F.ceil(F.col("count") / rows_per_part), F.lit(MAX_SLICES))
     return (
         rows.groupBy(*keys)
         .count()
         .where(F.col("count") > rows_per_part)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.ceil(F.col("count") / rows_per_part).cast("int").alias(name))
+        .select(*keys, parts.cast("int").alias(name))
     )

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.jobs import ingest, merges, training
+from tallyway.jobs import ingest, merges, summaries, training
 from tallyway.models.audiences import cluster_movies
 from tallyway.models.biases import fit_biases
 from tallyway.models.strengths import fit_strengths
@@ -82,6 +82,11 @@ def co_ratings(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.rater_lists(scratch.save(rating_pairs(spark, tables)), sort_keys=True)
 
 
+def co_rating_pages(spark: SparkSession, tables: str, page_size: int = 100) -> DataFrame:
+    """The same rater lists cut into pages, so that no row is large however popular the pair."""
+    return pairs.rater_pages(rating_pairs(spark, tables), page_size)
+
+
 def reconcile_pair_tables(spark: SparkSession, tables: str) -> DataFrame:
     """The differences between correct and legacy pair records: ratings on the wrong movie."""
     expected = rating_pairs(spark, tables)
@@ -145,8 +150,9 @@ def slope_one_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_distinct_raters(spark: SparkSession, tables: str) -> DataFrame:
     """Every movie's estimated audience per month and overall, from saved monthly sketches."""
-    sketches = scratch.save(rating_sketches.monthly_audiences(_log(spark, tables)))
-    return rating_sketches.estimate_audiences(sketches)
+    summary_dir = scratch.new_path(spark)
+    summaries.write_audience_summary(_log(spark, tables), summary_dir)
+    return summaries.look_up_audiences(spark, summary_dir)
 
 
 def approx_co_rated_partners(spark: SparkSession, tables: str) -> DataFrame:

@@ -95,12 +95,25 @@ SELECT least(a.item_id, b.item_id) AS item_a, greatest(a.item_id, b.item_id) AS
        a.rating AS first_rating, b.rating AS second_rating, a.item_id > b.item_id AS crossed
 FROM log a JOIN log b ON a.user_id = b.user_id AND a.by_arrival < b.by_arrival"""
 
+_RATERS = f"""
+raters AS (
+    SELECT item_a, item_b, concat('(', user_id, ', ', rating_a, ', ', rating_b, ')') AS entry,
+           row_number() OVER (
+               PARTITION BY item_a, item_b
+               ORDER BY user_id DESC, rating_a DESC NULLS LAST, rating_b DESC NULLS LAST) AS place
+    FROM ({RATING_PAIRS}))"""
+
 CO_RATINGS = f"""
+WITH {_RATERS}
 SELECT item_a, item_b, count(*) AS n_entries,
-       '[' || string_agg(concat('(', user_id, ', ', rating_a, ', ', rating_b, ')'), ','
-                         ORDER BY user_id DESC, rating_a DESC NULLS LAST, rating_b DESC NULLS LAST)
-           || ']' AS raters
-FROM ({RATING_PAIRS}) GROUP BY item_a, item_b"""
+       '[' || string_agg(entry, ',' ORDER BY place) || ']' AS raters
+FROM raters GROUP BY ALL"""
+
+CO_RATING_PAGES = f"""
+WITH {_RATERS}
+SELECT item_a, item_b, (place + 99) // 100 AS page, count(*) AS n_entries,
+       '[' || string_agg(entry, ',' ORDER BY place) || ']' AS raters
+FROM raters GROUP BY ALL"""
 
 RECONCILE_PAIR_TABLES = f"""
 WITH records AS (

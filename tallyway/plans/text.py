@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyway.jobs import merges, text, training
+from tallyway.jobs import merges, summaries, text, training
 from tallyway.operators import word_sketches, words
 from tallyway.sources import scratch
 from tallyway.sources.tables import read_text_table
@@ -87,8 +87,8 @@ def approx_frequent_words(spark: SparkSession, tables: str, share: float = 0.001
 def approx_word_lookup(spark: SparkSession, tables: str) -> DataFrame:
     """Every word's frequency according to a saved summary of fixed size."""
     lines, summary_dir = _lines(spark, tables), scratch.new_path(spark)
-    text.write_word_summary(lines, summary_dir)
-    return text.look_up_words(words.each_word(lines), summary_dir)
+    summaries.write_word_summary(lines, summary_dir)
+    return summaries.look_up_words(words.each_word(lines), summary_dir)
 
 
 def file_topics(spark: SparkSession, tables: str, n_topics: int = 12) -> DataFrame:

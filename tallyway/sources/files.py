@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Like Spark, listings skip the names that start with an underscore or a dot.
+VISIBLE = "[!_.]*"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,13 +29,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries, without the hidden ones that Spark skips too."""
+def _entries(spark: SparkSession, folder: str, pattern: str):
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return system.listStatus(location, matching) if system.exists(location) else []
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = VISIBLE) -> list[str]:
+    """The sorted names of a folder's entries that match a glob pattern."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
+
+
+def count_in(spark: SparkSession, folder: str, pattern: str = VISIBLE) -> int:
+    """The number of such entries, which is much cheaper to get than many names."""
+    return len(_entries(spark, folder, pattern))
 
 
 def size_of(spark: SparkSession, path: str) -> int:

@@ -15,8 +15,8 @@ from tallyway.functions.fields import has_fields, int32, trimmed, unix_time
 RATING_DELIMITER = "::"
 EDGE_DELIMITER = ","
 KEY_VALUE_LINE = "{}\t{}"
-ITEM_PAIR = "{},{}"
 RATER = "({}, {}, {})"
+RATER_LIST = "[{}]"
 STAGED_PAIR_LINE = "{},{}::\t({}, {}, {})"
 TUPLE_LINE = "(({},{}),{})"
 ROUTE_LINE = "{},{},{}"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ Merge = Callable[[DataFrame], DataFrame]
 
 # A table with a merge rule is rewritten as one folder when it would exceed this many.
 MAX_PARTS = 16
+# A commit file is named by its version, with this many digits, and its batch id.
+VERSION_DIGITS = 10
 
 
 class TableStore:
@@ -33,11 +35,17 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, merges: Mapping[str, Merge] | None = None):
         self.spark = spark
         self.root = root
+        self._commits = f"{root}/commits"
         self._merges = merges or {}
 
-    def batches(self) -> list[str]:
-        """The ids of the committed batches, oldest first."""
-        return [unquote(name.partition(".")[2]) for name in self._commits()]
+    def version(self) -> int:
+        """The number of batches committed so far."""
+        return files.count_in(self.spark, self._commits)
+
+    def has(self, batch_id: str) -> bool:
+        """Whether a batch was committed."""
+        pattern = f"{'?' * VERSION_DIGITS}.{quote(batch_id, safe='')}"
+        return files.count_in(self.spark, self._commits, pattern) > 0
 
     def read(self, table: str, empty: str | StructType | None = None) -> DataFrame:
         """A table's current rows. One that was never written has none, if given a schema."""
@@ -59,10 +67,9 @@ class TableStore:
         replace: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Add rows to some tables and replace others, all at once. A known batch is skipped."""
-        applied = self.batches()
-        if batch_id in applied:
+        if self.has(batch_id):
             return
-        tables = self._tables()
+        version, tables = self.version() + 1, self._tables()
         for table, rows in (add or {}).items():
             parts = tables[table]["parts"] if table in tables else []
             if table in self._merges and len(parts) >= MAX_PARTS:
@@ -72,17 +79,19 @@ class TableStore:
                 tables[table] = self._write(table, rows, parts, merged=False)
         for table, rows in (replace or {}).items():
             tables[table] = self._write(table, rows, [], merged=True)
-        name = f"{len(applied):010d}.{quote(batch_id, safe='')}"
-        files.write_note(self.spark, f"{self.root}/commits/{name}", json.dumps(tables))
-
-    def _commits(self) -> list[str]:
-        return files.names_in(self.spark, f"{self.root}/commits")
+        if self.version() >= version:
+            raise OSError(f"another writer changed {self.root} during batch {batch_id!r}")
+        name = f"{version:0{VERSION_DIGITS}}.{quote(batch_id, safe='')}"
+        files.write_note(self.spark, f"{self._commits}/{name}", json.dumps(tables))
 
     def _tables(self) -> dict[str, dict]:
-        commits = self._commits()
-        if not commits:
+        version = self.version()
+        if version == 0:
             return {}
-        return json.loads(files.read_note(self.spark, f"{self.root}/commits/{commits[-1]}"))
+        newest = files.names_in(self.spark, self._commits, f"{version:0{VERSION_DIGITS}}.*")
+        if not newest:
+            raise OSError(f"the commit files in {self._commits} are not numbered 1 to {version}")
+        return json.loads(files.read_note(self.spark, f"{self._commits}/{newest[0]}"))
 
     def _unwritten(self, table: str, schema: str | StructType | None) -> DataFrame:
         if schema is None:

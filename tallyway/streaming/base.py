@@ -84,7 +84,7 @@ class StreamJob(ABC):
 
     def _take(self, batch: DataFrame, number: int) -> None:
         batch_id = f"batch-{number}"
-        if batch_id in self.store.batches():
+        if self.store.has(batch_id):
             # Spark's own state only advances if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return

@@ -166,14 +166,10 @@ class ClosePairs(StreamJob):
         return identified(stream).select("rating_id", *_RATED, "rating", "received_at")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        batch = self.keep(batch.distinct())
-        received = F.unix_micros("received_at")
-        first, last = batch.select(F.min(received), F.max(received)).first()
-        # Literal bounds reach the Parquet scan, which then skips the files of other times.
-        near = F.col("received_at").between(
-            F.timestamp_micros(F.lit((first or 0) - micros(self.limit))),
-            F.timestamp_micros(F.lit((last or 0) + micros(self.limit))),
-        )
+        # Kept as a number too, so that the Parquet scan can skip the files of other times.
+        batch = self.keep(batch.distinct().withColumn("micros", F.unix_micros("received_at")))
+        first, last = batch.select(F.min("micros"), F.max("micros")).fillna(0).first()
+        near = F.col("micros").between(first - micros(self.limit), last + micros(self.limit))
         known = self.store.read("ratings", empty=batch.schema).where(near)
         new = _first_deliveries(batch, known)
         pairs = new_close_pairs(known, new, self.limit)

@@ -30,7 +30,8 @@ def edges(tmp_path):
     [
         "co-ratings in out --strict --arrival-order --users-ascending",
         "stage-pairs in out",
-        "group-pairs in out",
+        "group-pairs in out --page-size 9",
+        "summarize audiences in out",
         "co-rating-tuples in out --keep-table",
         "shortest-paths S in out --many-files --exhaustive",
         "load edges in store",

@@ -8,14 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyway.jobs import text, training
+from tallyway.jobs import summaries, training
 from tallyway.models import fixed_point, word_vectors
+from tallyway.models.biases import fit_biases
 from tallyway.models.factors import FactorModel
 from tallyway.operators import pair_stats, rating_sketches
 from tallyway.operators.word_sketches import CountMin
 from tallyway.sources.tables import read_table
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same, frame, rows_of
+from tests.support import assert_same, at, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -63,13 +64,23 @@ def test_the_neighbour_search_finds_most_true_neighbours(spark, monkeypatch):
 
 def test_a_tiny_summary_stays_tiny_and_never_undercounts(spark, tmp_path):
     lines = frame(spark, [(" ".join([f"w{n}"] * n),) for n in range(1, 60)], "line string")
-    text.write_word_summary(lines, str(tmp_path / "out"), CountMin(depth=2, width=8))
+    summaries.write_word_summary(lines, str(tmp_path / "out"), CountMin(depth=2, width=8))
     assert spark.read.parquet(str(tmp_path / "out")).count() <= 16
     asked = frame(spark, [(f"w{n}",) for n in range(60)], "word string")
-    estimates = dict(rows_of(text.look_up_words(asked, str(tmp_path / "out"))))
+    estimates = dict(rows_of(summaries.look_up_words(asked, str(tmp_path / "out"))))
     assert all(estimates[f"w{n}"] >= n for n in range(60))
 
 
+def test_audience_summaries_of_overlapping_logs_combine(spark, tmp_path):
+    for name, users in {"one": range(30_000), "two": range(20_000, 50_000)}.items():
+        log = [(str(user), "m", at(31, 23)) for user in users]
+        schema = "user_id string, item_id string, rated_at timestamp"
+        summaries.write_audience_summary(frame(spark, log, schema), str(tmp_path / name))
+    audiences = summaries.look_up_audiences(spark, str(tmp_path / "one"), str(tmp_path / "two"))
+    estimates = {period: raters for _, period, raters in rows_of(audiences)}
+    assert estimates == pytest.approx({"2024-07": 50_000, "all": 50_000}, rel=0.04)
+
+
 def test_similar_movies_are_found_among_audiences_larger_than_the_probes(spark):
     audiences = {"a": range(1000), "b": range(650, 1650), "c": range(1500, 2500), "d": range(100)}
     rated = [(str(user), item) for item, users in audiences.items() for user in users]
@@ -86,6 +97,16 @@ def test_similarity_is_exact_for_the_largest_ratings(spark):
     assert_same(pair_stats.rating_similarity(table), expected)
 
 
+def test_biases_converge_for_the_largest_ratings(spark):
+    ratings = [("u", "a", 2**31 - 1), ("u", "b", 1), ("v", "b", -(2**31)), ("v", "c", 3)]
+    found = fit_biases(frame(spark, ratings, "user_id string, item_id string, rating int"))
+    design = np.array([[name in row for name in "uvabc"] for row in ratings], dtype=float)
+    scores = np.array([row[2] for row in ratings], dtype=float)
+    biases = np.linalg.solve(design.T @ design + 5 * np.eye(5), design.T @ (scores - scores.mean()))
+    expected = zip("uvabc", biases + scores.mean(), strict=True)
+    assert_same(found.select("entity_id", "adjusted_mean"), expected)
+
+
 def test_an_iteration_without_a_fixed_point_fails(spark, monkeypatch):
     monkeypatch.setattr(fixed_point, "MAX_UPDATES", 3)
     with pytest.raises(fixed_point.ConvergenceError):

@@ -26,7 +26,7 @@ def counts(spark, tmp_path):
 def test_a_batch_is_applied_once(spark, counts):
     for batch_id in ("2024/07:01.a", "next", "2024/07:01.a"):
         counts.commit(batch_id, add={"counts": frame(spark, [("a", 2)], COUNTS)})
-    assert counts.batches() == ["2024/07:01.a", "next"]
+    assert counts.version() == 2 and counts.has("next") and not counts.has("a")
     assert_same(counts.read("counts"), [("a", 4)])
 
 
@@ -41,6 +41,21 @@ def test_a_failed_batch_changes_no_table(spark, counts):
     assert_same(counts.read("counts"), [("a", 2)])
 
 
+def test_a_second_writer_is_noticed(spark, counts, monkeypatch):
+    rows = frame(spark, [("a", 1)], COUNTS)
+
+    def merge_while_another_commits(parts):
+        counts.commit("rival", replace={"counts": rows})
+        return parts
+
+    counts.commit("first", add={"counts": rows})
+    monkeypatch.setattr(store, "MAX_PARTS", 1)
+    slow = TableStore(spark, counts.root, merges={"counts": merge_while_another_commits})
+    with pytest.raises(OSError, match="another writer"):
+        slow.commit("slow", add={"counts": rows})
+    assert counts.has("rival") and not counts.has("slow")
+
+
 def test_parts_are_folded_while_earlier_readers_go_on(spark, counts, monkeypatch):
     monkeypatch.setattr(store, "MAX_PARTS", 2)
     readers = []

@@ -48,7 +48,7 @@ def test_only_new_files_are_loaded(spark, store_dir):
 def test_a_strict_load_publishes_nothing(spark, store_dir):
     with pytest.raises(RejectedInputError):
         ingest.load_edges(feed(spark, "mon", "a,b,1", "a,b,1.5"), store_dir, strict=True)
-    assert TableStore(spark, store_dir).batches() == []
+    assert TableStore(spark, store_dir).version() == 0
 
 
 def test_word_counts_take_a_batch_once(spark, store_dir):

@@ -76,6 +76,17 @@ class TestCoRatings:
         assert_same(co_ratings.read_rater_lists(spark, str(out)), lists)
         assert quarantine(spark, out).count() == 5
 
+    def test_pages_continue_a_list_even_within_copies(self, spark, given, out):
+        lines = ["b::(u, 1, 1)", "a::(u, 1, 1)", "a::(w, 3, 3)", *["a::(v, 2, 2)"] * 3]
+        with as_if_large(spark):
+            co_ratings.group_staged_pairs(spark, given(lines), str(out), page_size=2)
+        assert lines_in(out) == [
+            "a\t[(w, 3, 3),(v, 2, 2)]",
+            "a\t[(v, 2, 2),(v, 2, 2)]",
+            "a\t[(u, 1, 1)]",
+            "b\t[(u, 1, 1)]",
+        ]
+
     def test_a_restart_goes_on_from_the_first_stage(self, spark, given, out, monkeypatch):
         def stop(*_, **__):
             raise InterruptedError
