@@ -12,12 +12,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.operators.ordering import top_k
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
 
-# Only this many of the heaviest keys are split, which bounds the broadcast that names them. Any
-# other key holds less than 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 10_000
+# Keys are hashed into shards, and only the heaviest of each are split. That bounds the broadcast
+# that names them at 10,000 rows. A key that is not split is lighter than a hundred that are.
+SHARDS = 100
+HOT_KEYS_PER_SHARD = 100
 # A key is hot above this many rows, and is cut into slices of about this size.
 SLICE_ROWS = 100_000
 # Beyond this many slices of one key, they grow larger instead of more.
@@ -168,11 +170,8 @@ def _every_slice(slices: str) -> Column:
 
 def _heaviest(rows: DataFrame, keys: Sequence[str], rows_per_part: float, name: str) -> DataFrame:
     parts = F.least(F.ceil(F.col("count") / rows_per_part), F.lit(MAX_SLICES))
-    return (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_part)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, parts.cast("int").alias(name))
-    )
+    heavy = rows.groupBy(*keys).count().where(F.col("count") > rows_per_part)
+    # One overall limit would send the leaders of every task to a single one.
+    shards = heavy.withColumn("shard", F.pmod(F.xxhash64(*keys), F.lit(SHARDS)))
+    leaders = top_k(shards, ["shard"], [F.desc("count"), *keys], HOT_KEYS_PER_SHARD)
+    return leaders.select(*keys, parts.cast("int").alias(name))

@@ -13,6 +13,8 @@ from tallyway.operators.words import each_word, tally
 
 # HyperLogLog with 2**13 registers has a standard error of about 1.1%.
 VOCABULARY_PRECISION = 13
+# The summaries of all tasks are merged in this many groups first, so no task receives them all.
+MERGE_BRANCHES = 512
 
 
 def estimate_vocabulary(lines: DataFrame) -> DataFrame:
@@ -41,12 +43,18 @@ def frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     Each task keeps a Misra-Gries summary. With ``20 / share`` counters an estimate is off by less
     than a quarter of the threshold, so cutting at three quarters of it keeps both promises.
     """
-    summary = each_word(lines).selectExpr(
-        "count(*) as n_words",
-        f"approx_top_k(word, {math.ceil(2 / share)}, {math.ceil(20 / share)}) as leaders",
+    counters, most = math.ceil(20 / share), math.ceil(2 / share)
+    branches = (
+        each_word(lines)
+        .groupBy(F.spark_partition_id() % MERGE_BRANCHES)
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(word, {counters}) as part"))
+    )
+    # Without a grouping key Spark would also combine in empty partitions, which fails.
+    summary = branches.groupBy(F.lit("all")).agg(
+        F.sum("n").alias("n_words"), F.expr(f"approx_top_k_combine(part, {counters}) as whole")
     )
     return (
-        summary.select("n_words", F.inline("leaders"))
+        summary.selectExpr("n_words", f"inline(approx_top_k_estimate(whole, {most}))")
         .where(F.col("count") >= F.col("n_words") * (0.75 * share))
         .selectExpr("item as word", "count as approx_cnt")
     )

@@ -48,9 +48,12 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
 
 def relative_name(spark: SparkSession, path: str) -> Column:
     """``file_name``: the path of a row's file below ``path``, or its name if it is ``path``."""
-    depth = urlsplit(files.absolute_uri(spark, path)).path.rstrip("/").count("/")
-    scheme_and_host = r"\A[^/]*(?://[^/]*)?+"
-    pattern = rf"{scheme_and_host}(?:/[^/]+){{{depth}}}/(.+)"
-    below = F.regexp_extract("_metadata.file_path", pattern, 1)
-    encoded = F.coalesce(F.nullif(below, F.lit("")), F.col("_metadata.file_name"))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
+    root = urlsplit(files.absolute_uri(spark, path))
+    folder = root.path.rstrip("/") + "/"
+    uri = F.col("_metadata.file_path")
+    found = F.locate(folder, uri, len(f"{root.scheme}:{root.netloc}") + 1)
+    encoded = F.when(found > 0, F.substr(uri, found + len(folder))).otherwise(
+        F.col("_metadata.file_name")
+    )
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(encoded).alias("file_name")

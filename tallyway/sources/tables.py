@@ -47,7 +47,7 @@ def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     rows = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
     too_few_splits = (
-        len(rows.inputFiles()) < cores
-        and files.size_of(spark, f"{folder}/{name}.parquet") < cores * ROW_GROUP_BYTES
+        files.size_of(spark, f"{folder}/{name}.parquet") < cores * ROW_GROUP_BYTES
+        and len(rows.inputFiles()) < cores
     )
     return rows.repartition(cores) if too_few_splits else rows

@@ -14,6 +14,7 @@ from tallyway.operators.ratings import current_ratings, identified
 from tallyway.operators.sittings import new_close_pairs, sessions
 from tallyway.operators.skew import lookup
 from tallyway.sources import records, scratch
+from tallyway.sources.scratch import Measured
 from tallyway.streaming.base import StreamJob
 
 _RATED = ["user_id", "item_id"]
@@ -119,11 +120,19 @@ def _standing_sessions(rows: DataFrame) -> DataFrame:
     return sum_by(*_SESSION)(rows).where("sign != 0")
 
 
+def _spans(times: DataFrame) -> Measured:
+    """Per user, the least and the greatest of ``micros``."""
+    spans = times.groupBy("user_id").agg(
+        F.min("micros").alias("since"), F.max("micros").alias("until")
+    )
+    return scratch.measure(spans, earliest=F.min("since"))
+
+
 class SessionBaskets(StreamJob):
     """Each user's sittings: runs of ratings with no pause longer than ``gap``.
 
-    A late rating can extend or join sessions. So the sessions of the users in a batch are taken
-    back, as rows with ``sign`` -1, and made again.
+    A late rating can extend or join sessions. So the sessions near a user's new ratings are taken
+    back, as rows with ``sign`` -1, and made again from their ratings and the new ones.
     """
 
     gap = timedelta(minutes=30)
@@ -138,14 +147,23 @@ class SessionBaskets(StreamJob):
         return stream.select("rating_id", *_RATED, "rated_at").dropna()
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        batch = self.keep(batch.distinct())
-        users = scratch.measure(batch.select("user_id").distinct())
-        history = lookup(self.store.read("ratings", empty=batch.schema), users, ["user_id"], "semi")
-        new = _first_deliveries(batch, history)
+        batch = self.keep(batch.distinct().withColumn("micros", F.unix_micros("rated_at")))
+        first, last, gap = F.unix_micros("first_at"), F.unix_micros("last_at"), micros(self.gap)
         stored = self.store.read_unmerged("sessions", empty=self.schema)
-        withdrawn = lookup(stored, users, ["user_id"], "semi").withColumn("sign", -F.col("sign"))
+        within_reach = (last >= F.col("since") - gap) & (first <= F.col("until") + gap)
+        near = lookup(stored, _spans(batch), ["user_id"]).where(within_reach)
+        touched = scratch.save(_standing_sessions(near.select(*stored.columns)))
+
+        ends = touched.select("user_id", F.explode(F.array(first, last)).alias("micros"))
+        spans = _spans(ends.unionByName(batch.select("user_id", "micros")))
+        ratings = self.store.read("ratings", empty=batch.schema)
+        recent = ratings.where(F.col("micros") >= spans.totals["earliest"])
+        own = lookup(recent, spans, ["user_id"]).where("micros between since and until")
+        history = own.select(*batch.columns)
+
+        new = _first_deliveries(batch, history)
         current = sessions(history.unionByName(new), self.gap).withColumn("sign", F.lit(1))
-        changes = _standing_sessions(current.unionByName(withdrawn))
+        changes = _standing_sessions(current.unionByName(touched.withColumn("sign", F.lit(-1))))
         self.store.commit(batch_id, add={"ratings": new, "sessions": changes})
 
     def result(self) -> DataFrame:

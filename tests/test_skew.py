@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import accumulate, combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,11 +55,10 @@ def test_lookup_salts_the_hot_key(spark, rows):
     assert_same(skew.lookup(many, names, ["key"], "anti"), [r[:2] for r in expected if not r[2]])
 
 
-def test_keys_beyond_the_heaviest_are_still_joined(rows, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    monkeypatch.setattr(skew, "TILE_ROWS", 2)
+def test_keys_beyond_the_heaviest_are_still_joined(rows):
     light = rows.where("key != 'hot'")
-    joined = skew.tiled_join(light, light.withColumnRenamed("n", "m"), ["key"])
+    with patch.multiple(skew, SHARDS=2, HOT_KEYS_PER_SHARD=1, TILE_ROWS=2):
+        joined = skew.tiled_join(light, light.withColumnRenamed("n", "m"), ["key"])
     assert_same(joined, [(key, n, m) for key, n in ROWS if key != "hot" for m in values_of(key)])
 
 

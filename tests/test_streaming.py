@@ -101,9 +101,11 @@ def test_a_revision_replaces_a_rating_in_all_its_pairs(spark, tmp_path):
 def test_a_late_rating_joins_two_sessions(spark, tmp_path):
     feed = Feed(spark, tmp_path, streaming.SessionBaskets, LOG)
     first, last = (1, "u", "a", 1, at(1, 9), at(1)), (2, "u", "b", None, at(1, 10), at(1))
-    assert feed.deliver(first, last).count() == 2
-    result = feed.deliver(first, (3, "u", "a", 1, at(1, 9, 30), at(20)))
-    assert_same(result, [("u", at(1, 9), at(1, 10), 3, 2)])
+    later = (3, "u", "b", 2, at(1, 10, 25), at(1)), (4, "u", "c", 2, at(1, 10, 55, 1), at(1))
+    assert feed.deliver(first, last, *later).count() == 3
+    result = feed.deliver(first, (5, "u", "a", 1, at(1, 9, 30), at(20)))
+    alone = at(1, 10, 55, 1)
+    assert_same(result, [("u", at(1, 9), at(1, 10, 25), 4, 2), ("u", alone, alone, 1, 1)])
 
 
 def test_close_pairs_are_emitted_once(spark, tmp_path):

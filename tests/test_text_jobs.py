@@ -43,6 +43,11 @@ class TestWordCount:
         assert lines_in(out) == [f"{word}\t{n}" for word, n in counts]
         assert_same(text.read_word_counts(spark, str(out)).drop("line"), counts)
 
+    def test_a_word_may_begin_with_a_byte_order_mark(self, spark, given, out):
+        text.count_words(spark, given([f"a {BYTE_ORDER_MARK}a"]), str(out))
+        counts = text.read_word_counts(spark, str(out)).drop("line")
+        assert_same(counts, [("a", 1), (f"{BYTE_ORDER_MARK}a", 1)])
+
     def test_an_existing_output_is_left_alone(self, spark, given, out):
         write_files(out, earlier=["kept"])
         with pytest.raises(FileExistsError):
@@ -181,6 +186,14 @@ class TestCheckOutputs:
         ]
         assert_same(reconcile.read_differences(spark, str(out)), differences)
 
+    def test_subfolders_count_and_part_files_form_one_file(self, spark, tmp_path, out):
+        write_files(tmp_path / "old" / "a", same=["x"], **{"part-0": ["p", "q"]})
+        write_files(tmp_path / "new" / "a", **{"part-1": ["q"], "part-2": ["p"]})
+        write_files(tmp_path / "new" / "b", same=["x"])
+        reconcile.check_outputs(spark, f"{tmp_path}/old/", f"file://{tmp_path}/new", str(out))
+        differences = [("a/same.txt", "missing", "x"), ("b/same.txt", "unexpected", "x")]
+        assert_same(reconcile.read_differences(spark, str(out)), differences)
+
     def test_extra_lines_are_listed_but_pass(self, spark, tmp_path, out):
         expected = write_files(tmp_path / "approved", all=["x", "y"]) + "/all.txt"
         actual = write_files(tmp_path / "run", one=["y"], two=["x", "z"])
