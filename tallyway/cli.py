@@ -20,6 +20,7 @@ from tallyway.session import build_session
 from tallyway.sources import files
 from tallyway.sources.lines import read_lines
 from tallyway.sources.records import RejectedInputError
+from tallyway.sources.store import INITIAL_LOAD
 from tallyway.sources.tables import SCHEMAS
 
 LOADS = {"ratings": ingest.load_ratings, "edges": ingest.load_edges}
@@ -92,7 +93,7 @@ def merge(
     """Merge a Parquet batch into a stored table, unless that batch id was applied before."""
     start, take = MERGES[kind]
     if initial and start is None:
-        take(spark.read.parquet(initial), store_dir, "load")
+        take(spark.read.parquet(initial), store_dir, INITIAL_LOAD)
     elif initial:
         options = {"source": _required(source, "--source")} if kind == "routes" else {}
         start(spark.read.parquet(initial), store_dir=store_dir, **options)

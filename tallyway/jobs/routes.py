@@ -15,7 +15,7 @@ from tallyway.operators.graph.structure import cheapest_links, destinations, ver
 from tallyway.operators.graph.traversal import STRIDE, Network
 from tallyway.sources import records, scratch
 from tallyway.sources.lines import read_lines, write_lines
-from tallyway.sources.store import TableStore
+from tallyway.sources.store import INITIAL_LOAD, TableStore
 
 
 def shortest_paths(
@@ -61,7 +61,9 @@ def prepare_search(edges: DataFrame, source: str, run_dir: str) -> None:
         "destinations": destinations(edges, source),
         "labels": start_labels(single_vertex(spark, source), paths=True),
     }
-    TableStore(spark, run_dir).commit("prepared", replace=tables)
+    store = TableStore(spark, run_dir)
+    store.pin(source=source)
+    store.commit(INITIAL_LOAD, replace=tables)
 
 
 def resume_search(
@@ -93,12 +95,13 @@ def load_route_table(edges: DataFrame, source: str, store_dir: str) -> None:
     """Store a graph with the cheapest routes from a source, for ``refresh_route_table``."""
     spark = edges.sparkSession
     store = TableStore(spark, store_dir)
-    if store.has("load"):
+    store.pin(source=source)
+    if store.has(INITIAL_LOAD):
         return
     with scratch.scope(spark):
         versions = scratch.save(link_changes.initial_versions(edges))
         labels = search(_usable(versions), start_labels(single_vertex(spark, source), paths=True))
-        store.commit("load", replace={"links": versions, "routes": labels})
+        store.commit(INITIAL_LOAD, replace={"links": versions, "routes": labels})
 
 
 def refresh_route_table(changes: DataFrame, store_dir: str, batch_id: str) -> DataFrame:

@@ -21,6 +21,8 @@ Merge = Callable[[DataFrame], DataFrame]
 
 # A table with a merge rule is rewritten as one folder when it would exceed this many.
 MAX_PARTS = 16
+# The batch id under which a job fills its tables for the first time.
+INITIAL_LOAD = "initial-load"
 # A commit file is named by its version, with this many digits, and its batch id.
 VERSION_DIGITS = 10
 
@@ -38,6 +40,14 @@ class TableStore:
         self._commits = f"{root}/commits"
         self._merges = merges or {}
 
+    def pin(self, **parameters: str) -> None:
+        """Record what the tables were built for, and refuse to go on with anything else."""
+        note = f"{self.root}/parameters.json"
+        if not files.exists(self.spark, note):
+            files.write_note(self.spark, note, json.dumps(parameters))
+        elif (pinned := json.loads(files.read_note(self.spark, note))) != parameters:
+            raise FileExistsError(f"{self.root} was built for {pinned}, not for {parameters}")
+
     def version(self) -> int:
         """The number of batches committed so far."""
         return files.count_in(self.spark, self._commits)

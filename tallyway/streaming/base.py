@@ -1,7 +1,7 @@
 """The frame of a streaming job: file sources, a checkpoint, and a store that takes each batch once.
 
-No job here uses a watermark. Their results count every row however late it comes, and a watermark
-would drop some.
+These jobs count every row however late it comes, so no watermark could ever expire their state.
+They therefore keep it in Parquet tables, which may grow freely, and not in Spark's state store.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ class StreamJob(ABC):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs on the stream itself, and may use Spark's state store."""
+        """The row-by-row part of the job, which runs on the stream itself."""
         return stream
 
     @abstractmethod
@@ -84,9 +84,6 @@ class StreamJob(ABC):
 
     def _take(self, batch: DataFrame, number: int) -> None:
         batch_id = f"batch-{number}"
-        if self.store.has(batch_id):
-            # Spark's own state only advances if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch.scope(self.spark):
-            self.apply(batch, batch_id)
+        if not self.store.has(batch_id):
+            with scratch.scope(self.spark):
+                self.apply(batch, batch_id)

@@ -21,6 +21,12 @@ _RATED = ["user_id", "item_id"]
 _SESSION = ["user_id", "first_at", "last_at", "n_ratings", "n_items"]
 
 
+def _in_range_of(stored: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
+    """The stored rows near a batch's values. Literal bounds let the scan skip the other files."""
+    least, greatest = batch.select(F.min(column), F.max(column)).fillna(0).first()
+    return stored.where(F.col(column).between(least - margin, greatest + margin))
+
+
 def _first_deliveries(batch: DataFrame, history: DataFrame) -> DataFrame:
     """The rows of a batch that are no redeliveries of rows in ``history``."""
     return scratch.save(batch.join(history, "rating_id", "anti"))
@@ -50,7 +56,7 @@ class MovieWindows(StreamJob):
 
     A rating received more than ``allowed_delay`` after it was given goes to the table ``late``.
     That depends on the row alone, not on the order in which files arrive. Redeliveries are
-    recognised by their ``rating_id``, which Spark's state store remembers.
+    recognised in the table ``seen``, of which a batch reads only its own range of ids.
     """
 
     window_days = 7
@@ -60,20 +66,25 @@ class MovieWindows(StreamJob):
     merges = {"windows": sum_by("window_start", "item_id")}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        usable = stream.dropna(subset=["item_id", "rating", "rated_at"])
-        return usable.dropDuplicates(["rating_id"])
+        return stream.dropna(subset=["item_id", "rating", "rated_at"])
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        batch = self.keep(batch)
+        batch = self.keep(batch.distinct())
+        seen = self.store.read("seen", empty="rating_id bigint")
+        new = _first_deliveries(batch, _in_range_of(seen, batch, "rating_id"))
         late = F.unix_micros("received_at") - F.unix_micros("rated_at") > micros(self.allowed_delay)
         windows = (
-            batch.where(~late)
+            new.where(~late)
             .groupBy("item_id", utc_date(F.col("rated_at")).alias("day"))
             .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
             .selectExpr("*", f"explode(sequence(0, {self.window_days - 1})) as age")
             .selectExpr("date_sub(day, age) as window_start", "item_id", "n_ratings", "total")
         )
-        tables = {"windows": self.merges["windows"](windows), "late": batch.where(late)}
+        tables = {
+            "windows": self.merges["windows"](windows),
+            "late": new.where(late),
+            "seen": new.select("rating_id"),
+        }
         self.store.commit(batch_id, add=tables)
 
     def result(self) -> DataFrame:
@@ -184,11 +195,10 @@ class ClosePairs(StreamJob):
         return identified(stream).select("rating_id", *_RATED, "rating", "received_at")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        # Kept as a number too, so that the Parquet scan can skip the files of other times.
+        # Kept as a number too, because Parquet has no usable statistics for Spark's timestamps.
         batch = self.keep(batch.distinct().withColumn("micros", F.unix_micros("received_at")))
-        first, last = batch.select(F.min("micros"), F.max("micros")).fillna(0).first()
-        near = F.col("micros").between(first - micros(self.limit), last + micros(self.limit))
-        known = self.store.read("ratings", empty=batch.schema).where(near)
+        stored = self.store.read("ratings", empty=batch.schema)
+        known = _in_range_of(stored, batch, "micros", margin=micros(self.limit))
         new = _first_deliveries(batch, known)
         pairs = new_close_pairs(known, new, self.limit)
         self.store.commit(batch_id, add={"ratings": new, "pairs": pairs})

@@ -25,6 +25,7 @@ class RouteCosts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, source: str):
         super().__init__(spark, folder)
         self.source = source
+        self.store.pin(source=source)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return records.parse_edges(stream)

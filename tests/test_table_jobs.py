@@ -102,6 +102,8 @@ def test_a_search_resumes_from_committed_progress_only(spark, tmp_path):
     chain = edges(spark, ("S", "A", 1), ("A", "B", 1), ("B", "C", 1), ("S", "C", 9), ("X", "S", 1))
     routes.prepare_search(chain, "S", str(tmp_path))
     assert routes.resume_search(spark, str(tmp_path), max_steps=2) is None
+    with pytest.raises(FileExistsError, match="was built for"):
+        routes.prepare_search(chain, "X", str(tmp_path))
     with pytest.raises(FileNotFoundError):
         TableStore(spark, str(tmp_path)).read("report")
     # Made up for the test: what a run leaves behind if it is killed while saving.
