@@ -22,10 +22,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For one machine, where short tasks would otherwise spend their time clearing large memory pages.
+# For one machine, where short jobs would otherwise spend their time growing and clearing memory.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:InitialRAMPercentage=20 -XX:MetaspaceSize=512m"
+        " -XX:ReservedCodeCacheSize=512m"
+        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
     "spark.ui.showConsoleProgress": "false",
 }
 
