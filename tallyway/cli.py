@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway import streaming
@@ -75,6 +76,10 @@ class UsageError(ValueError):
     """The options of a command don't fit together."""
 
 
+# Faults in the input or the options, which get a message instead of a stack trace.
+REFUSALS = (OSError, AnalysisException, RejectedInputError, NegativeCycleError, UsageError)
+
+
 def load(spark: SparkSession, kind: str, input_path: str, store_dir: str, strict: bool) -> object:
     """Validate text files and load the new ones into a typed table."""
     return LOADS[kind](read_lines(spark, input_path), store_dir, strict=strict)
@@ -220,7 +225,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     run = arguments.pop("run")
     try:
         outcome = run(SparkSession.getActiveSession() or build_session(), **arguments)
-    except (OSError, RejectedInputError, NegativeCycleError, UsageError) as error:
+    except REFUSALS as error:
         parser.exit(2, f"tallyway: {error}\n")
     if outcome is not None:
         print(json.dumps(asdict(outcome) if is_dataclass(outcome) else outcome))

@@ -56,6 +56,13 @@ def test_count_and_check(run, tmp_path, capsys):
     assert "already exists" in capsys.readouterr().err
 
 
+def test_a_missing_input_is_refused(run, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("word-count @nowhere @out")
+    assert "nowhere" in capsys.readouterr().err
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_report_with_options(run, spark, edges, tmp_path):
     run('report simple_routes @ @out --options {"source":"S","max_hops":1}')
     assert_same(spark.read.parquet(str(tmp_path / "out")), [("A", 1, 1, "S-A")])
