@@ -7,6 +7,7 @@ are hashes of a row's content, so a task that is run again sends its rows to the
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -160,7 +161,8 @@ def task_count(rows: DataFrame) -> int:
 
 def _content_hash(rows: DataFrame) -> Column:
     # Floats are left out: their sums can differ in the last bit when a task is run again.
-    stable = (name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind)
+    # Spark can't hash maps.
+    stable = (name for name, kind in rows.dtypes if not re.search("double|float|map<", kind))
     return F.xxhash64(*stable)
 
 

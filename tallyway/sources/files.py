@@ -78,6 +78,12 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def session_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under ``parent`` that is removed when the application ends."""
     folder = f"{parent}/{uuid4().hex}"

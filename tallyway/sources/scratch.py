@@ -122,6 +122,19 @@ def checkpoint(
     return observed.checkpoint(), observation.get
 
 
+def settle(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint and count rows, and free at once the shuffle files that were written for them.
+
+    Spark would keep those until its next garbage collection, so a job of several large shuffles
+    would need disk for all of them.
+    """
+    shared_folder(rows.sparkSession)
+    observed, observation = _observe(rows, {"row_count": F.count("*")})
+    settled = observed.checkpoint()
+    observed._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return settled, observation.get["row_count"]
+
+
 def _plan_with(rows: DataFrame, settings: Mapping[str, str]) -> None:
     conf = rows.sparkSession.conf
     with _planning:

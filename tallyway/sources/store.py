@@ -40,7 +40,7 @@ class TableStore:
         self._commits = f"{root}/commits"
         self._merges = merges or {}
 
-    def pin(self, **parameters: str) -> None:
+    def pin(self, **parameters: str | int) -> None:
         """Record what the tables were built for, and refuse to go on with anything else."""
         note = f"{self.root}/parameters.json"
         if not files.exists(self.spark, note):

@@ -40,14 +40,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, so that every core gets some of them.
+    """Read a table whose rows are costly to process."""
+    return for_every_core(read_table(spark, folder, name), f"{folder}/{name}.parquet")
+
+
+def for_every_core(rows: DataFrame, path: str) -> DataFrame:
+    """Let every core have some of the rows that were read from ``path``.
 
     Only a table with fewer files and row groups than there are cores is shuffled for this.
     """
-    rows = read_table(spark, folder, name)
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     too_few_splits = (
-        files.size_of(spark, f"{folder}/{name}.parquet") < cores * ROW_GROUP_BYTES
-        and len(rows.inputFiles()) < cores
+        files.size_of(spark, path) < cores * ROW_GROUP_BYTES and len(rows.inputFiles()) < cores
     )
     return rows.repartition(cores) if too_few_splits else rows
