@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -72,6 +74,31 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
             stream.close()
 
 
+def pin_note(spark: SparkSession, path: str, facts: dict) -> None:
+    """Note what a folder is built for, or raise ``FileExistsError`` if it was something else."""
+    if not exists(spark, path):
+        write_note(spark, path, json.dumps(facts))
+    elif (pinned := json.loads(read_note(spark, path))) != facts:
+        raise FileExistsError(f"{path.rpartition('/')[0]} was built for {pinned}, not for {facts}")
+
+
+def hidden_below(spark: SparkSession, folder: str) -> list[str]:
+    """The relative paths of the files and folders, at any depth, that Spark's readers skip."""
+    system, location = _locate(spark, folder)
+    root = system.makeQualified(location).toString()
+    level, found = re.sub(r"[][\\{}*?]", r"\\\g<0>", root), []
+    while system.globStatus(_locate(spark, f"{level}/*")[1]):
+        found += system.globStatus(_locate(spark, f"{level}/[_.]*")[1])
+        level += "/*"
+    return [entry.getPath().toString().removeprefix(f"{root}/") for entry in found]
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder to a new path."""
+    sides = *_locate(spark, source), *_locate(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*sides, False, spark._jsc.hadoopConfiguration())
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` rather than let a job touch an earlier result."""
     if exists(spark, path):
@@ -93,15 +120,28 @@ def session_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+class OwnFolder:
+    """A new path under ``parent``. Only a path that was named here can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self._spark = spark
+        self.name = prefix + uuid4().hex
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self) -> None:
+        """Remove whatever was written there."""
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+
 @contextmanager
 def transient(spark: SparkSession, parent: str) -> Iterator[str]:
     """Yield a new hidden path under ``parent``, and remove what is left there afterwards."""
-    path = f"{parent}/_draft-{uuid4().hex}"
-    system, location = _locate(spark, path)
+    folder = OwnFolder(spark, parent, "_draft-")
     try:
-        yield path
+        yield folder.path
     finally:
-        system.delete(location, True)
+        folder.remove()
 
 
 @contextmanager

@@ -8,45 +8,61 @@ previous tables readable. A store has one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Callable, Mapping
 from urllib.parse import quote
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyway.sources import files
 
 Merge = Callable[[DataFrame], DataFrame]
+Schema = str | StructType | None
 
-# A table with a merge rule is rewritten as one folder when it would exceed this many.
+# A table's newest folders are rewritten as one when it would exceed this many.
 MAX_PARTS = 16
+# A writer removes the folders that it made once this many newer versions do without them.
+KEPT_VERSIONS = 8
+# The values that a reader asks for are covered by about this many ranges.
+RANGES = 64
 # The batch id under which a job fills its tables for the first time.
 INITIAL_LOAD = "initial-load"
 # A commit file is named by its version, with this many digits, and its batch id.
 VERSION_DIGITS = 10
 
+_PLACE = "_place"
+
 
 class TableStore:
     """The named tables under ``root``.
 
     ``merges`` gives, per table, the rule that folds rows of the same key into one. Such a table
     takes a batch by writing only the batch's rows, and readers apply the rule.
+
+    ``orders`` gives, per table, SQL for a 64-bit number that its rows are stored in the order of,
+    such as a time or a hash of a key. ``read_near`` then skips most of the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, merges: Mapping[str, Merge] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        merges: Mapping[str, Merge] | None = None,
+        orders: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.root = root
         self._commits = f"{root}/commits"
         self._merges = merges or {}
+        self._orders = orders or {}
+        self._made: dict[str, files.OwnFolder] = {}
+        self._in_use: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
 
     def pin(self, **parameters: str | int) -> None:
         """Record what the tables were built for, and refuse to go on with anything else."""
-        note = f"{self.root}/parameters.json"
-        if not files.exists(self.spark, note):
-            files.write_note(self.spark, note, json.dumps(parameters))
-        elif (pinned := json.loads(files.read_note(self.spark, note))) != parameters:
-            raise FileExistsError(f"{self.root} was built for {pinned}, not for {parameters}")
+        files.pin_note(self.spark, f"{self.root}/parameters.json", parameters)
 
     def version(self) -> int:
         """The number of batches committed so far."""
@@ -57,18 +73,38 @@ class TableStore:
         pattern = f"{'?' * VERSION_DIGITS}.{quote(batch_id, safe='')}"
         return files.count_in(self.spark, self._commits, pattern) > 0
 
-    def read(self, table: str, empty: str | StructType | None = None) -> DataFrame:
+    def read(self, table: str, empty: Schema = None) -> DataFrame:
         """A table's current rows. One that was never written has none, if given a schema."""
         entry = self._tables().get(table)
         if entry is None:
             return self._unwritten(table, empty)
-        rows = self._scan(table, entry)
-        return self._merges[table](rows) if table in self._merges and not entry["merged"] else rows
+        if not entry["deltas"]:
+            return self._scan(table, entry).drop(_PLACE)
+        if table not in self._merges:
+            raise LookupError(f"{table!r} in {self.root} can't be read without its merge rule")
+        return self._merges[table](self._scan(table, entry).drop(_PLACE))
 
-    def read_unmerged(self, table: str, empty: str | StructType | None = None) -> DataFrame:
+    def read_unmerged(self, table: str, empty: Schema = None) -> DataFrame:
         """Like ``read`` without the merge rule, to pick some keys before merging only those."""
         entry = self._tables().get(table)
-        return self._unwritten(table, empty) if entry is None else self._scan(table, entry)
+        return self._scan(table, entry).drop(_PLACE) if entry else self._unwritten(table, empty)
+
+    def read_near(
+        self, table: str, wanted: DataFrame, empty: Schema = None, before: int = 0, after: int = 0
+    ) -> DataFrame:
+        """The unmerged rows at or near the ``wanted`` ones in the table's order, and some more.
+
+        The order's SQL must apply to ``wanted`` too. Folders beyond its values are not opened, and
+        within the others Parquet's statistics skip files and pages.
+        """
+        entry = self._tables().get(table)
+        if entry is None:
+            return self._unwritten(table, empty)
+        ranges = _covering_ranges(wanted.selectExpr(f"{self._orders[table]} as place"))
+        ranges = [(low - before, high + after) for low, high in ranges]
+        touched = [part for part in entry["parts"] if _overlaps(part, ranges)]
+        within = " or ".join(f"{_PLACE} >= {low} and {_PLACE} <= {high}" for low, high in ranges)
+        return self._scan(table, {**entry, "parts": touched}).where(within or "false").drop(_PLACE)
 
     def commit(
         self,
@@ -81,18 +117,41 @@ class TableStore:
             return
         version, tables = self.version() + 1, self._tables()
         for table, rows in (add or {}).items():
-            parts = tables[table]["parts"] if table in tables else []
-            if table in self._merges and len(parts) >= MAX_PARTS:
-                folded = self._merges[table](self._scan(table, tables[table]).unionByName(rows))
-                tables[table] = self._write(table, folded, [], merged=True)
-            else:
-                tables[table] = self._write(table, rows, parts, merged=False)
+            tables[table] = self._add(table, rows, tables.get(table) or _entry(rows, [], False))
         for table, rows in (replace or {}).items():
-            tables[table] = self._write(table, rows, [], merged=True)
+            tables[table] = _entry(rows, [self._write(table, rows)], deltas=False)
         if self.version() >= version:
             raise OSError(f"another writer changed {self.root} during batch {batch_id!r}")
         name = f"{version:0{VERSION_DIGITS}}.{quote(batch_id, safe='')}"
         files.write_note(self.spark, f"{self._commits}/{name}", json.dumps(tables))
+        self._in_use.append({part["name"] for entry in tables.values() for part in entry["parts"]})
+        for expired in set(self._made).difference(*self._in_use):
+            self._made.pop(expired).remove()
+
+    def _add(self, table: str, rows: DataFrame, entry: dict) -> dict:
+        """A full table folds its newest parts into the batch, as long as they don't outweigh it."""
+        parts, folded, batches = list(entry["parts"]), [], 1
+        while len(parts) >= MAX_PARTS or folded and parts and parts[-1]["batches"] <= batches:
+            folded.append(parts.pop())
+            batches += folded[-1]["batches"]
+        if folded:
+            rows = self._scan(table, {**entry, "parts": folded}).drop(_PLACE).unionByName(rows)
+            rows = self._merges[table](rows) if table in self._merges else rows
+        deltas = entry["deltas"] or table in self._merges
+        return _entry(rows, [*parts, self._write(table, rows, batches)], deltas)
+
+    def _write(self, table: str, rows: DataFrame, batches: int = 1) -> dict:
+        folder = files.OwnFolder(self.spark, f"{self.root}/{table}")
+        self._made[folder.name] = folder
+        part = {"name": folder.name, "batches": batches}
+        if table not in self._orders:
+            rows.write.parquet(folder.path)
+            return part
+        rows, seen = rows.withColumn(_PLACE, F.expr(self._orders[table])), Observation()
+        rows = rows.repartitionByRange(_PLACE) if batches > 1 else rows
+        bounds = F.min(_PLACE).alias("low"), F.max(_PLACE).alias("high")
+        rows.observe(seen, *bounds).sortWithinPartitions(_PLACE).write.parquet(folder.path)
+        return part | seen.get
 
     def _tables(self) -> dict[str, dict]:
         version = self.version()
@@ -103,16 +162,31 @@ class TableStore:
             raise OSError(f"the commit files in {self._commits} are not numbered 1 to {version}")
         return json.loads(files.read_note(self.spark, f"{self._commits}/{newest[0]}"))
 
-    def _unwritten(self, table: str, schema: str | StructType | None) -> DataFrame:
+    def _unwritten(self, table: str, schema: Schema) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(f"no table {table!r} in {self.root}")
         return self.spark.createDataFrame([], schema).limit(0)
 
     def _scan(self, table: str, entry: dict) -> DataFrame:
-        folders = (f"{self.root}/{table}/{part}" for part in entry["parts"])
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
+        schema = StructType.fromJson(entry["schema"]).add(_PLACE, "long")
+        folders = [f"{self.root}/{table}/{part['name']}" for part in entry["parts"]]
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*folders) if folders else self._unwritten(table, schema)
+
+
+def _entry(rows: DataFrame, parts: list[dict], deltas: bool) -> dict:
+    return {"parts": parts, "schema": rows.schema.jsonValue(), "deltas": deltas}
+
+
+def _covering_ranges(places: DataFrame) -> list[tuple[int, int]]:
+    """A few tight ranges around all values. A stray value gets its own and widens no other."""
+    least, greatest = places.agg(F.min("place"), F.max("place")).first()
+    if least is None:
+        return []
+    cells = places.dropna().groupBy(F.expr(f"place div {(greatest - least) // RANGES + 1}"))
+    return sorted(row[1:] for row in cells.agg(F.min("place"), F.max("place")).collect())
+
 
-    def _write(self, table: str, rows: DataFrame, earlier: list[str], merged: bool) -> dict:
-        part = uuid4().hex
-        rows.write.parquet(f"{self.root}/{table}/{part}")
-        return {"parts": [*earlier, part], "schema": rows.schema.jsonValue(), "merged": merged}
+def _overlaps(part: dict, ranges: list[tuple[int, int]]) -> bool:
+    has_rows = part["low"] is not None
+    return has_rows and any(low <= part["high"] and part["low"] <= high for low, high in ranges)

@@ -17,6 +17,9 @@ from tallyway.sources import scratch
 from tallyway.sources.lines import relative_name
 from tallyway.sources.store import Merge, TableStore
 
+# By default Spark ignores a file that is a week older than the newest, such as a restored backlog.
+MAX_FILE_AGE = "1000000d"
+
 
 def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the text files that arrive in a folder, as ``(file_name, line)``."""
@@ -32,7 +35,7 @@ def watch_parquet(
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -43,15 +46,16 @@ class StreamJob(ABC):
     batch in all its tables or in none, so every row counts exactly once.
     """
 
-    # The store's table that holds the result, its columns, and the store's merge rules.
+    # The store's table that holds the result, its columns, and the store's rules and orders.
     table: ClassVar[str]
     schema: ClassVar[str]
     merges: ClassVar[Mapping[str, Merge]] = {}
+    orders: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.store = TableStore(spark, f"{folder}/tables", self.merges)
+        self.store = TableStore(spark, f"{folder}/tables", self.merges, self.orders)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on with a batch ``every`` so often."""

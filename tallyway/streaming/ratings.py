@@ -6,27 +6,21 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyway.functions.times import micros, utc_date
+from tallyway.functions.times import micros, time_slot, utc_date
 from tallyway.operators.merging import latest_by, sum_by
 from tallyway.operators.pair_stats import pair_total_changes
 from tallyway.operators.ratings import current_ratings, identified
 from tallyway.operators.sittings import new_close_pairs, sessions
 from tallyway.operators.skew import lookup
 from tallyway.sources import records, scratch
-from tallyway.sources.scratch import Measured
 from tallyway.streaming.base import StreamJob
 
 _RATED = ["user_id", "item_id"]
 _SESSION = ["user_id", "first_at", "last_at", "n_ratings", "n_items"]
 
 
-def _in_range_of(stored: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
-    """The stored rows near a batch's values. Literal bounds let the scan skip the other files."""
-    least, greatest = batch.select(F.min(column), F.max(column)).fillna(0).first()
-    return stored.where(F.col(column).between(least - margin, greatest + margin))
-
-
 def _first_deliveries(batch: DataFrame, history: DataFrame) -> DataFrame:
     """The rows of a batch that are no redeliveries of rows in ``history``."""
     return scratch.save(batch.join(history, "rating_id", "anti"))
@@ -56,7 +50,7 @@ class MovieWindows(StreamJob):
 
     A rating received more than ``allowed_delay`` after it was given goes to the table ``late``.
     That depends on the row alone, not on the order in which files arrive. Redeliveries are
-    recognised in the table ``seen``, of which a batch reads only its own range of ids.
+    recognised in the table ``seen``, of which a batch reads only the ranges of its ids.
     """
 
     window_days = 7
@@ -64,14 +58,14 @@ class MovieWindows(StreamJob):
     table = "windows"
     schema = "window_start date, item_id string, n_ratings bigint, total bigint"
     merges = {"windows": sum_by("window_start", "item_id")}
+    orders = {"seen": "rating_id"}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset=["item_id", "rating", "rated_at"])
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         batch = self.keep(batch.distinct())
-        seen = self.store.read("seen", empty="rating_id bigint")
-        new = _first_deliveries(batch, _in_range_of(seen, batch, "rating_id"))
+        new = _first_deliveries(batch, self.store.read_near("seen", batch, "rating_id bigint"))
         late = F.unix_micros("received_at") - F.unix_micros("rated_at") > micros(self.allowed_delay)
         windows = (
             new.where(~late)
@@ -105,11 +99,12 @@ class CoRatingTotals(StreamJob):
         "item_a string, item_b string, n_entries bigint, sum_a bigint, sum_b bigint, sum_ab bigint"
     )
     merges = {"ratings": current_ratings, "pairs": sum_by("item_a", "item_b")}
+    orders = {"ratings": "xxhash64(user_id)"}
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         arrived = self.keep(current_ratings(batch))
         users = arrived.select("user_id").distinct()
-        stored = self.store.read_unmerged("ratings", empty=arrived.schema)
+        stored = self.store.read_near("ratings", arrived, arrived.schema)
         known = scratch.save(current_ratings(lookup(stored, users, ["user_id"], "semi")))
         previous = known.selectExpr(*_RATED, "rating as old_rating", "rating_id as old_id")
         compared = arrived.join(previous, _RATED, "left")
@@ -131,19 +126,16 @@ def _standing_sessions(rows: DataFrame) -> DataFrame:
     return sum_by(*_SESSION)(rows).where("sign != 0")
 
 
-def _spans(times: DataFrame) -> Measured:
-    """Per user, the least and the greatest of ``micros``."""
-    spans = times.groupBy("user_id").agg(
-        F.min("micros").alias("since"), F.max("micros").alias("until")
-    )
-    return scratch.measure(spans, earliest=F.min("since"))
+def _longest(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.max("duration").alias("duration"))
 
 
 class SessionBaskets(StreamJob):
     """Each user's sittings: runs of ratings with no pause longer than ``gap``.
 
     A late rating can extend or join sessions. So the sessions near a user's new ratings are taken
-    back, as rows with ``sign`` -1, and made again from their ratings and the new ones.
+    back, as rows with ``sign`` -1, and made again from their ratings and the new ones. Both are
+    stored in the order of time, and the table ``longest`` says how far a session can reach.
     """
 
     gap = timedelta(minutes=30)
@@ -152,34 +144,50 @@ class SessionBaskets(StreamJob):
         "user_id string, first_at timestamp, last_at timestamp, n_ratings bigint, n_items bigint,"
         " sign bigint"
     )
-    merges = {"sessions": _standing_sessions}
+    merges = {"sessions": _standing_sessions, "longest": _longest}
+    orders = {"sessions": "unix_micros(last_at)", "ratings": "unix_micros(rated_at)"}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("rating_id", *_RATED, "rated_at").dropna()
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        batch = self.keep(batch.distinct().withColumn("micros", F.unix_micros("rated_at")))
-        first, last, gap = F.unix_micros("first_at"), F.unix_micros("last_at"), micros(self.gap)
-        stored = self.store.read_unmerged("sessions", empty=self.schema)
-        within_reach = (last >= F.col("since") - gap) & (first <= F.col("until") + gap)
-        near = lookup(stored, _spans(batch), ["user_id"]).where(within_reach)
-        touched = scratch.save(_standing_sessions(near.select(*stored.columns)))
-
-        ends = touched.select("user_id", F.explode(F.array(first, last)).alias("micros"))
-        spans = _spans(ends.unionByName(batch.select("user_id", "micros")))
-        ratings = self.store.read("ratings", empty=batch.schema)
-        recent = ratings.where(F.col("micros") >= spans.totals["earliest"])
-        own = lookup(recent, spans, ["user_id"]).where("micros between since and until")
-        history = own.select(*batch.columns)
-
+        batch = self.keep(batch.distinct())
+        touched = scratch.save(self._sessions_beside(batch))
+        history = self._ratings_of(touched, batch.schema)
         new = _first_deliveries(batch, history)
         current = sessions(history.unionByName(new), self.gap).withColumn("sign", F.lit(1))
         changes = _standing_sessions(current.unionByName(touched.withColumn("sign", F.lit(-1))))
-        self.store.commit(batch_id, add={"ratings": new, "sessions": changes})
+        changes = scratch.save(changes)
+        durations = changes.selectExpr("unix_micros(last_at) - unix_micros(first_at) as duration")
+        tables = {"ratings": new, "sessions": changes, "longest": _longest(durations)}
+        self.store.commit(batch_id, add=tables)
 
     def result(self) -> DataFrame:
         return super().result().drop("sign")
 
+    def _sessions_beside(self, batch: DataFrame) -> DataFrame:
+        """The sessions that reach into the time slot of a new rating, or into one next to it."""
+        longest = self.store.read("longest", empty="duration bigint").agg(F.max("duration"))
+        near, far = 2 * micros(self.gap), longest.first()[0] or 0
+        times = batch.selectExpr("rated_at as last_at")
+        stored = self.store.read_near("sessions", times, self.schema, near, near + far)
+        slot = time_slot(F.col("rated_at"), self.gap)
+        slots = batch.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        standing = self._each_slot(_standing_sessions(stored))
+        return standing.join(slots.distinct(), slots.columns, "semi").select(*_SESSION).distinct()
+
+    def _ratings_of(self, touched: DataFrame, schema: StructType) -> DataFrame:
+        """A user's ratings in one slot share a session, so its slots name all of its ratings."""
+        slots, gap = self._each_slot(touched).select("user_id", "slot"), micros(self.gap)
+        times = slots.selectExpr(f"timestamp_micros(slot * {gap}) as rated_at")
+        stored = self.store.read_near("ratings", times, schema, before=gap, after=gap)
+        slotted = stored.withColumn("slot", time_slot(F.col("rated_at"), self.gap))
+        return lookup(slotted, slots, slots.columns, "semi").select(*stored.columns)
+
+    def _each_slot(self, rows: DataFrame) -> DataFrame:
+        first, last = (time_slot(F.col(end), self.gap) for end in ("first_at", "last_at"))
+        return rows.withColumn("slot", F.explode(F.sequence(first, last)))
+
 
 class ClosePairs(StreamJob):
     """Every two ratings of a user, for different movies, that were received within ``limit``."""
@@ -190,15 +198,14 @@ class ClosePairs(StreamJob):
         "rating_id_a bigint, rating_id_b bigint, user_id string, item_a string, item_b string,"
         " rating_a int, rating_b int"
     )
+    orders = {"ratings": "unix_micros(received_at)"}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return identified(stream).select("rating_id", *_RATED, "rating", "received_at")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        # Kept as a number too, because Parquet has no usable statistics for Spark's timestamps.
-        batch = self.keep(batch.distinct().withColumn("micros", F.unix_micros("received_at")))
-        stored = self.store.read("ratings", empty=batch.schema)
-        known = _in_range_of(stored, batch, "micros", margin=micros(self.limit))
+        batch, limit = self.keep(batch.distinct()), micros(self.limit)
+        known = self.store.read_near("ratings", batch, batch.schema, before=limit, after=limit)
         new = _first_deliveries(batch, known)
         pairs = new_close_pairs(known, new, self.limit)
         self.store.commit(batch_id, add={"ratings": new, "pairs": pairs})
