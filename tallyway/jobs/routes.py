@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyway.functions.fields import render
 from tallyway.jobs.output import screened_output
 from tallyway.operators.graph import changes as link_changes
-from tallyway.operators.graph import routes
+from tallyway.operators.graph import paths, routes
 from tallyway.operators.graph.enumeration import cheapest, simple_routes
-from tallyway.operators.graph.search import Search, search, single_vertex, start_labels
+from tallyway.operators.graph.search import (
+    STRIDES_BEFORE_WATCHING,
+    Search,
+    single_vertex,
+    start_labels,
+)
 from tallyway.operators.graph.structure import cheapest_links, destinations, vertices
 from tallyway.operators.graph.traversal import STRIDE, Network
 from tallyway.sources import records, scratch
 from tallyway.sources.lines import read_lines, write_lines
 from tallyway.sources.store import INITIAL_LOAD, TableStore
 
+# A resumable search commits its labels after this many steps.
+STEPS_PER_COMMIT = 2 * STRIDE
+
 
 def shortest_paths(
     spark: SparkSession,
@@ -30,8 +39,8 @@ def shortest_paths(
 ) -> None:
     """Write the cheapest route from a source to every other vertex of ``src,dst,weight`` files.
 
-    Lines are ``node,cost,path`` by rising cost, then ``node,-1,`` for the unreachable. They go to
-    one file, which one task writes; for a large graph choose ``many_files``, in name order.
+    Lines are ``node,cost,path`` by rising cost, then ``node,-1,`` for the unreachable. They are
+    sorted by all tasks and then strung together in one file, or left as ``many_files``.
 
     A negative cycle within reach fails the job. ``exhaustive`` instead compares all cycle-free
     routes, which always has an answer but is only feasible for small or nearly acyclic graphs.
@@ -44,8 +53,9 @@ def shortest_paths(
         else:
             found = routes.cheapest_routes(edges, source)
         report = routes.as_report(routes.in_report_order(found))
-        line = render(records.ROUTE_LINE, "node", "cost", "path")
-        write_lines(report if many_files else report.coalesce(1), line, draft)
+        if not many_files:
+            report = scratch.settle(report)[0].coalesce(1)
+        write_lines(report, render(records.ROUTE_LINE, "node", "cost", "path"), draft)
 
 
 def read_report(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -59,7 +69,7 @@ def prepare_search(edges: DataFrame, source: str, run_dir: str) -> None:
     tables = {
         "links": cheapest_links(edges),
         "destinations": destinations(edges, source),
-        "labels": start_labels(single_vertex(spark, source), paths=True),
+        "labels": start_labels(single_vertex(spark, source)),
     }
     store = TableStore(spark, run_dir)
     store.pin(source=source)
@@ -76,18 +86,13 @@ def resume_search(
     """
     store = TableStore(spark, run_dir)
     if not store.has("report"):
-        with scratch.scope(spark), Network(store.read("links")) as network:
-            steps, active = 0, True
-            while active:
-                stride = STRIDE if max_steps is None else min(STRIDE, max_steps - steps)
-                if stride <= 0:
-                    return None
-                labels, active, _ = Search(network).advance(store.read("labels"), stride)
-                store.commit(f"progress-{store.version()}", replace={"labels": labels})
-                steps += stride
-        report = store.read("destinations").join(store.read("labels"), "node", "left")
-        columns = "node", routes.cost_or_unreachable(), "hops", routes.path_text()
-        store.commit("report", replace={"report": report.select(*columns)})
+        with scratch.scope(spark), Network(paths.ranked(store.read("links"))) as network:
+            ranks = _relax(Search(network), store, math.inf if max_steps is None else max_steps)
+            if ranks is None:
+                return None
+            report = store.read("destinations").join(paths.unfold(network, ranks), "node", "left")
+            columns = "node", routes.cost_or_unreachable(), "hops", routes.path_text()
+            store.commit("report", replace={"report": report.select(*columns)})
     return store.read("report")
 
 
@@ -100,8 +105,8 @@ def load_route_table(edges: DataFrame, source: str, store_dir: str) -> None:
         return
     with scratch.scope(spark):
         versions = scratch.save(link_changes.initial_versions(edges))
-        labels = search(_usable(versions), start_labels(single_vertex(spark, source), paths=True))
-        store.commit(INITIAL_LOAD, replace={"links": versions, "routes": labels})
+        tree = routes.route_tree(_usable(versions), source)
+        store.commit(INITIAL_LOAD, replace={"links": versions, "routes": tree})
 
 
 def refresh_route_table(changes: DataFrame, store_dir: str, batch_id: str) -> DataFrame:
@@ -115,16 +120,14 @@ def refresh_route_table(changes: DataFrame, store_dir: str, batch_id: str) -> Da
     if not store.has(batch_id):
         with scratch.scope(spark):
             versions = scratch.save(link_changes.apply_changes(store.read("links"), changes))
-            existed = versions.where("old_weight is not null")
-            worsened = existed.where("weight is null or weight > old_weight")
-            before = store.read("routes")
-            after = routes.repair_routes(before, _usable(versions), worsened)
+            before, changed = store.read("routes"), versions.where("not weight <=> old_weight")
+            after = routes.repair_tree(before, _usable(versions), changed)
             costs = (
                 vertices(versions.where("coalesce(weight, old_weight) is not null"))
-                .join(before.selectExpr("node", "cost as old_cost", "hops"), "node", "left")
+                .join(before.selectExpr("node", "cost as old_cost", "previous"), "node", "left")
                 .join(after.selectExpr("node", "cost as new_cost"), "node", "left")
-                .where(~F.col("hops").eqNullSafe(0))
-                .drop("hops")
+                .where("old_cost is null or previous is not null")
+                .drop("previous")
             )
             store.commit(
                 batch_id,
@@ -134,5 +137,21 @@ def refresh_route_table(changes: DataFrame, store_dir: str, batch_id: str) -> Da
     return store.read("costs")
 
 
+def _relax(search: Search, store: TableStore, max_steps: float) -> DataFrame | None:
+    """The final labels, or None if they take more steps than allowed."""
+    labels, steps = store.read("labels"), 0
+    while steps < max_steps:
+        if store.version() + steps // STRIDE > 2 * STRIDES_BEFORE_WATCHING:
+            labels = search.watch(labels)
+        stride = min(STRIDE, max_steps - steps)
+        labels, active, _ = search.advance(labels, stride)
+        steps += stride
+        if not active:
+            return labels
+        if steps % STEPS_PER_COMMIT == 0 or steps == max_steps:
+            store.commit(f"progress-{store.version()}", replace={"labels": labels})
+    return None
+
+
 def _usable(versions: DataFrame) -> DataFrame:
     return link_changes.live_links(versions).where("src != dst").drop("change_id")

@@ -129,7 +129,7 @@ def name_groups(leaders: DataFrame, name: str) -> DataFrame:
 def _number_vertices(edges: DataFrame) -> tuple[Measured, DataFrame]:
     """A number per vertex, as its first ``leader``, and edges of weight 0 between the numbers."""
     numbers = scratch.measure(vertices(edges).withColumn("leader", F.monotonically_increasing_id()))
-    return numbers, contract(edges.withColumn("weight", F.lit(0)), numbers)
+    return numbers, contract(cheapest_links(edges.withColumn("weight", F.lit(0))), numbers)
 
 
 def _priorities(links: DataFrame, seed: int) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.operators.graph.search import search, single_vertex, start_labels
+from tallyway.operators.graph.paths import best_routes
+from tallyway.operators.graph.search import search, search_on, single_vertex, start_labels
 from tallyway.operators.graph.structure import (
     cheapest_links,
     destinations,
@@ -18,6 +19,7 @@ from tallyway.operators.graph.structure import (
     with_reversed,
 )
 from tallyway.operators.skew import lookup
+from tallyway.sources import scratch
 from tallyway.sources.records import ROUTE_SEPARATOR, UNREACHABLE_COST
 
 
@@ -48,15 +50,14 @@ def fill_unreachable(routes: DataFrame, edges: DataFrame, source: str) -> DataFr
 
 def cheapest_routes(edges: DataFrame, source: str) -> DataFrame:
     """``(node, cost, hops, path)`` for every vertex but the source; null if it is unreachable."""
-    labels = start_labels(single_vertex(edges.sparkSession, source), paths=True)
-    return fill_unreachable(search(cheapest_links(edges), labels), edges, source)
+    routes = best_routes(cheapest_links(edges), single_vertex(edges.sparkSession, source))
+    return fill_unreachable(routes, edges, source)
 
 
 def routes_from_each(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(source, node, cost, hops, path)`` from each ``node`` of ``sources`` to all it reaches."""
     starts = sources.selectExpr("node as source", "node").dropna().distinct()
-    routes = search(cheapest_links(edges), start_labels(starts, paths=True), keys=["source"])
-    return routes.where("node != source")
+    return best_routes(cheapest_links(edges), starts, ["source"]).where("node != source")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -96,17 +97,29 @@ def closure_losses(edges: DataFrame, source: str, closed: str) -> DataFrame:
     )
 
 
-def repair_routes(routes: DataFrame, links: DataFrame, worsened: DataFrame) -> DataFrame:
-    """Bring the labels of an earlier search, the source's included, up to date with ``links``.
+def route_tree(links: DataFrame, source: str) -> DataFrame:
+    """``(node, cost, previous)`` for all that a source reaches. Its own ``previous`` is null."""
+    start = single_vertex(links.sparkSession, source).selectExpr("node", "string(null) as previous")
+    return search(links, start_labels(start))
 
-    ``worsened`` lists once each ``(src, dst)`` that was removed or got dearer. Routes that use one
-    are dropped. All others are still possible, and the search goes on from them.
+
+def repair_tree(tree: DataFrame, links: DataFrame, changed: DataFrame) -> DataFrame:
+    """Bring a ``route_tree`` up to date with ``links``, searching only where they changed.
+
+    ``changed`` has ``(src, dst, old_weight, weight)``, with null for an absent link. The branches
+    behind removed and dearer links are dropped. The search goes on from the vertices that lead into
+    them, and from the starts of new and cheaper links.
     """
-    legs = routes.selectExpr(
-        "node", "slice(path, 1, hops) as src", "slice(path, 2, hops) as dst"
-    ).selectExpr("node", "inline(arrays_zip(src, dst))")
-    broken = lookup(legs, worsened.select("src", "dst"), ["src", "dst"], "semi").select("node")
-    return search(links, routes.join(broken, "node", "anti").withColumn("active", F.lit(True)))
+    worsened = changed.where("weight is null or weight > old_weight")
+    legs = worsened.selectExpr("dst as node", "src as previous")
+    cut = scratch.measure(tree.join(legs, legs.columns, "semi").select("node"))
+    senders = changed.where("old_weight is null or weight < old_weight").select("src")
+    if cut.count:
+        branches = tree.dropna().selectExpr("previous as src", "node as dst", "0L as weight")
+        broken = scratch.measure(search(branches, start_labels(cut.rows)).select("node"))
+        border = lookup(links, broken.select("node as dst"), ["dst"], "semi")
+        tree, senders = tree.join(broken.rows, "node", "anti"), senders.union(border.select("src"))
+    return search_on(links, tree, senders.toDF("node"))
 
 
 def _in_two_searches(edges: DataFrame, source: str, flag: str) -> DataFrame:

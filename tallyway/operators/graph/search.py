@@ -1,15 +1,17 @@
 """Cheapest-route search: Bellman-Ford relaxation in which only improved vertices pass on.
 
-The state holds one label per reached vertex: its ``cost`` and, where routes are wanted, ``hops``
-and ``path``. The least label wins: lowest cost, then fewest hops, then the smallest sequence of
-vertices. Results thus don't depend on partitioning, and zero-weight cycles are never entered.
+The state holds one label per reached vertex. It has a ``cost``, and may have ``previous``, the
+vertex that it came from, or ``hops`` and ``path``. The least label wins: lowest cost, then fewest
+hops, then the smallest sequence of vertices. Results thus don't depend on partitioning, and
+zero-weight cycles are never entered. Paths make every message as long as its route, so searches
+over a whole graph go without them and leave the routes to ``paths``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -86,12 +88,15 @@ class Search:
                 "if(dst is null, hops, hops + 1) as hops",
                 "if(dst is null, path, concat(path, array(dst))) as path",
             ]
-        if len(fields) == 1:
+        fields.append("dst is not null as active")
+        if "previous" in labels.columns:
+            fields.append("if(dst is null, previous, node) as previous")
+        if len(fields) == 2:
             # Plain numbers allow a hash aggregate, where the least struct needs a sort.
             best = "min(cost + coalesce(weight, 0))"
             improved = f"not ({best} <=> min(if(dst is null, cost, null)))"
             return by_vertex.agg(F.expr(f"{best} as cost"), F.expr(f"{improved} as active"))
-        label = f"min(struct({', '.join(fields)}, dst is not null as active)) as label"
+        label = f"min(struct({', '.join(fields)})) as label"
         return by_vertex.agg(F.expr(label)).select("node", *self.keys, "label.*")
 
     def advance(self, labels: DataFrame, steps: int, resting: DataFrame | None = None) -> Progress:
@@ -110,22 +115,27 @@ class Search:
             raise NegativeCycleError(f"a negative cycle lies on the way to {totals['looping']!r}")
         return Progress(labels, totals["active"], totals["idle"])
 
-    def run(self, labels: DataFrame) -> DataFrame:
+    def run(self, labels: DataFrame, first_stride: int = STRIDE) -> DataFrame:
         """Relax until nothing improves, however long that takes, and return the final labels."""
         columns = [name for name in labels.columns if name != "active"]
         resting = None
-        for strides in count(1):
-            labels, active, idle = self.advance(labels, STRIDE, resting)
+        for strides, steps in enumerate(chain([first_stride], repeat(STRIDE)), 1):
+            labels, active, idle = self.advance(labels, steps, resting)
             if active == 0:
                 break
             if idle >= max(MIN_RESTING, RESTING_PER_ACTIVE * active):
                 known = self._overlay(resting, labels.select(*columns))
                 resting = known if resting is None else scratch.save(known)
                 labels = labels.where("active")
-            if strides == STRIDES_BEFORE_WATCHING and self._may_loop_unseen(labels):
-                labels = _record_paths(labels)
+            if strides == STRIDES_BEFORE_WATCHING:
+                labels = self.watch(labels)
         return self._overlay(resting, labels.select(*columns))
 
+    def watch(self, labels: DataFrame) -> DataFrame:
+        """Record routes from here on, if a negative cycle could otherwise go unnoticed."""
+        safe = "path" in labels.columns or self.network.links.where("weight < 0").isEmpty()
+        return labels if safe else _record_paths(labels)
+
     def _step_against(self, resting: DataFrame) -> Step:
         place = ["node", *self.keys]
         ranked = [name for name in ("cost", *self.carried, "hops") if name in resting.columns]
@@ -143,9 +153,6 @@ class Search:
             return newer
         return newer.unionByName(older.join(newer, ["node", *self.keys], "anti"))
 
-    def _may_loop_unseen(self, labels: DataFrame) -> bool:
-        return "path" not in labels.columns and not self.network.links.where("weight < 0").isEmpty()
-
 
 def search(links: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """Run a ``Search`` with the given options over links that are needed only for it."""
@@ -153,5 +160,16 @@ def search(links: DataFrame, labels: DataFrame, **options) -> DataFrame:
         return Search(network, **options).run(labels)
 
 
+def search_on(links: DataFrame, labels: DataFrame, senders: DataFrame) -> DataFrame:
+    """Go on from settled labels, of which only those of the ``senders`` have something to pass on.
+
+    The first stride has no steps, so that the others are set aside before they are shuffled.
+    """
+    awake = senders.select("node", F.lit(True).alias("active")).distinct()
+    woken = labels.join(awake, "node", "left").fillna({"active": False})
+    with Network(links) as network:
+        return Search(network).run(woken, first_stride=0)
+
+
 def _record_paths(labels: DataFrame) -> DataFrame:
     return labels.selectExpr("*", "0 as hops", "array(node) as path")

@@ -8,9 +8,10 @@ and the state is checkpointed only after all of them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.operators.skew import hot_keys, own_slice, task_count
@@ -46,6 +47,9 @@ class Network:
                 .drop("slices")
             )
         self._cached: dict[tuple[str, ...], DataFrame] = {}
+        tasks = task_count(links)
+        plan_once = self.small and tasks <= FEW_TASKS
+        self._planner = _fixed_planner(links.sparkSession, tasks) if plan_once else None
 
     def __enter__(self) -> Network:
         return self
@@ -80,20 +84,8 @@ class Network:
         return self.checkpoint(state, active=F.expr("count_if(active)"), **totals)
 
     def checkpoint(self, state: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Run the steps that lead to a state, and return it with the named aggregates.
-
-        With broadcast links and few tasks, adaptive execution has nothing to decide, and planning
-        anew after each stage takes as long as the stage. Such steps are planned once.
-        """
-        tasks = min(task_count(state), state.sparkSession.sparkContext.defaultParallelism)
-        fixed_plan = {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": str(tasks),
-            "spark.sql.constraintPropagation.enabled": "false",
-            "spark.sql.codegen.useIdInClassName": "false",
-        }
-        settings = fixed_plan if self.small and tasks <= FEW_TASKS else None
-        return scratch.checkpoint(state, settings, **totals)
+        """Run the steps that lead to a state, and return it with the named aggregates."""
+        return scratch.checkpoint(state, self._planner, **totals)
 
     def _layout(self, keys: tuple[str, ...]) -> DataFrame:
         if self.small:
@@ -103,3 +95,16 @@ class Network:
             self._cached[keys] = placed.sortWithinPartitions(*keys).persist()
             self._cached[keys].count()
         return self._cached[keys]
+
+
+@cache
+def _fixed_planner(spark: SparkSession, tasks: int) -> SparkSession:
+    """With broadcast links and few tasks, adaptive execution has nothing to decide, and planning
+    anew after each stage takes as long as the stage."""
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return scratch.session_with(spark, settings)

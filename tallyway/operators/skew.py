@@ -132,8 +132,10 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.drop("left_block", "right_block")
 
 
-def repeat_rows(rows: DataFrame, copies: str, most: float = math.inf) -> DataFrame:
-    """Turn a count column back into that many rows.
+def repeat_rows(
+    rows: DataFrame, copies: str, most: float = math.inf, numbered: bool = False
+) -> DataFrame:
+    """Turn a count column back into that many rows, ``numbered`` from 1 in ``copy`` if asked.
 
     Large counts are shared among tasks. That shuffle is left out if ``most`` rules them out.
     """
@@ -144,7 +146,8 @@ def repeat_rows(rows: DataFrame, copies: str, most: float = math.inf) -> DataFra
     if most > REPEAT_ROWS:
         shares = shares.repartition(task_count(rows), *shares.columns)
     numbers = F.sequence("first", F.least(count, F.col("first") + (REPEAT_ROWS - 1)))
-    return shares.withColumn("copy", F.explode(numbers)).drop(copies, "first", "copy")
+    repeated = shares.withColumn("copy", F.explode(numbers)).drop(copies, "first")
+    return repeated if numbered else repeated.drop("copy")
 
 
 def own_slice(rows: DataFrame, slices: str) -> Column:
@@ -153,10 +156,16 @@ def own_slice(rows: DataFrame, slices: str) -> Column:
 
 
 def task_count(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions if one was chosen, else its number of cores."""
-    spark = rows.sparkSession
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen or spark.sparkContext.defaultParallelism)
+    """The session's number of shuffle partitions if one was chosen, else one per core.
+
+    A cluster may not have started its executors yet, so it gets at least Spark's default.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    if chosen := spark.conf.get(setting, None):
+        return int(chosen)
+    one_machine = spark.sparkContext.master.partition("[")[0] == "local"
+    least = 1 if one_machine else int(spark.conf.get(setting))
+    return max(least, spark.sparkContext.defaultParallelism)
 
 
 def _content_hash(rows: DataFrame) -> Column:

@@ -6,13 +6,14 @@ measures it, which is how loops learn that they are finished and joins that a si
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import cache
-from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -26,7 +27,6 @@ from tallyway.sources import files
 MAX_BROADCAST_ROWS = 2_000_000
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-_planning = Lock()
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,9 @@ def _checkpoint_folder(context: SparkContext, configured: str | None) -> str:
     elif context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyway-"))
+        folder = tempfile.mkdtemp(prefix="tallyway-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -105,21 +107,25 @@ def measure(rows: DataFrame, **totals: Column) -> Measured:
     return Measured(saved, count, small, values)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other settings, which the session's own queries don't see."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def checkpoint(
-    rows: DataFrame, settings: Mapping[str, str] | None = None, **totals: Column
+    rows: DataFrame, planner: SparkSession | None = None, **totals: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Cut the lineage of a loop's state, computing the named aggregates in the same pass.
 
     This is cheaper than ``measure``, but Spark keeps its estimate of the size. That estimate
     explodes if the state is joined to itself in every step; use ``measure`` for such loops.
 
-    ``settings`` replace the session's only while this one query is planned.
+    A ``planner`` from ``session_with`` runs this one query under its settings.
     """
-    shared_folder(rows.sparkSession)
-    observed, observation = _observe(rows, totals)
-    if settings:
-        _plan_with(observed, settings)
-    return observed.checkpoint(), observation.get
+    spark = rows.sparkSession
+    shared_folder(spark)
+    observed, observation = _observe(_in_session(rows, planner or spark), totals)
+    return _in_session(observed.checkpoint(), spark), observation.get
 
 
 def settle(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -135,20 +141,11 @@ def settle(rows: DataFrame) -> tuple[DataFrame, int]:
     return settled, observation.get["row_count"]
 
 
-def _plan_with(rows: DataFrame, settings: Mapping[str, str]) -> None:
-    conf = rows.sparkSession.conf
-    with _planning:
-        before = {name: conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                conf.set(name, value)
-            rows._jdf.queryExecution().toRdd()
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    conf.unset(name)
-                else:
-                    conf.set(name, value)
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    if rows.sparkSession is spark:
+        return rows
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
 
 
 def _observe(rows: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:

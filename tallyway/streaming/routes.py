@@ -5,22 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.operators.graph.search import search, single_vertex
+from tallyway.operators.graph.search import search_on, single_vertex
 from tallyway.operators.graph.structure import cheapest_links
-from tallyway.sources import records
+from tallyway.operators.skew import lookup
+from tallyway.sources import records, scratch
+from tallyway.sources.scratch import Measured
+from tallyway.sources.store import RANGES
 from tallyway.streaming.base import StreamJob
 
+# Steps that a batch follows by reading single vertices' links, before it lays out the whole graph.
+LOCAL_STEPS = 4
+
+
+def _least(costs: DataFrame) -> DataFrame:
+    return costs.groupBy("node").agg(F.min("cost").alias("cost"))
+
 
 class RouteCosts(StreamJob):
     """``(node, cost)`` for all that a source reaches over a stream of ``src,dst,weight`` lines.
 
-    New edges can only lower costs. So each batch keeps the known costs and searches on from the
-    vertices that gained an edge. Rejected lines go to the store's table ``quarantine``.
+    New edges can only lower costs. While a batch lowers those of few vertices, it reads and writes
+    only their rows. If its effect spreads, it searches on over all links. Rejected lines go to the
+    store's table ``quarantine``.
     """
 
     table = "costs"
     schema = "node string, cost bigint"
-    merges = {"links": cheapest_links}
+    merges = {"links": cheapest_links, "costs": _least}
+    orders = {"links": "xxhash64(src)", "costs": "xxhash64(node)"}
 
     def __init__(self, spark: SparkSession, folder: str, source: str):
         super().__init__(spark, folder)
@@ -32,14 +44,36 @@ class RouteCosts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         added = self.keep(cheapest_links(records.accepted(batch)))
+        tables = {"links": added, "quarantine": records.rejected(batch)}
+        lowered, frontier = self._lower_locally(added)
+        if not frontier.count:
+            self.store.commit(batch_id, add={**tables, "costs": _least(lowered)})
+            return
         links = self.store.read_unmerged("links", empty=added.schema).unionByName(added)
-        origin = single_vertex(self.spark, self.source).selectExpr("node", "0L as cost")
-        gained = added.select(F.col("src").alias("node"), F.lit(True).alias("active")).distinct()
-        known = self.result().unionByName(origin)
-        labels = known.join(gained, "node", "left").fillna({"active": False})
-        costs = search(links, labels).where(F.col("node") != self.source)
-        self.store.commit(
-            batch_id,
-            add={"links": added, "quarantine": records.rejected(batch)},
-            replace={"costs": costs},
-        )
+        known = _least(self.store.read_unmerged("costs", self.schema).unionByName(lowered))
+        costs = search_on(links, known, frontier.rows)
+        self.store.commit(batch_id, add=tables, replace={"costs": costs})
+
+    def result(self) -> DataFrame:
+        return super().result().where(F.col("node") != self.source)
+
+    def _lower_locally(self, added: DataFrame) -> tuple[DataFrame, Measured]:
+        """The costs that a few steps lower, and those of them that are yet to be passed on."""
+        lowered = single_vertex(self.spark, self.source).selectExpr("node", "0L as cost")
+        links, senders = added, self._costs_of(added.selectExpr("src as node"), lowered)
+        for _ in range(LOCAL_STEPS):
+            ways = lookup(links, senders.toDF("src", "cost"), ["src"])
+            offers = scratch.save(_least(ways.selectExpr("dst as node", "cost + weight as cost")))
+            known = self._costs_of(offers, lowered).toDF("node", "known")
+            better = offers.join(known, "node", "left").where("known is null or cost < known")
+            frontier = scratch.measure(better.drop("known"))
+            lowered, senders = lowered.unionByName(frontier.rows), frontier.rows
+            if not 0 < frontier.count <= RANGES:
+                break
+            starts = senders.selectExpr("node as src")
+            links = self.store.read_near("links", starts, added.schema).unionByName(added)
+        return lowered, frontier
+
+    def _costs_of(self, nodes: DataFrame, lowered: DataFrame) -> DataFrame:
+        near = self.store.read_near("costs", nodes, self.schema).unionByName(lowered)
+        return _least(near.join(nodes.select("node").distinct(), "node", "semi"))

@@ -66,6 +66,35 @@ def test_parts_are_folded_while_earlier_readers_go_on(spark, counts, monkeypatch
     assert len({Path(file).parent for file in readers[-1].inputFiles()}) == 1
 
 
+def test_deltas_are_not_read_without_their_merge_rule(spark, counts):
+    counts.commit("first", add={"counts": frame(spark, [("a", 1)], COUNTS)})
+    unaware = TableStore(spark, counts.root)
+    unaware.commit("second", add={"counts": frame(spark, [("a", 1)], COUNTS)})
+    with pytest.raises(LookupError, match="merge rule"):
+        unaware.read("counts")
+    assert_same(counts.read("counts"), [("a", 2)])
+
+
+def test_a_long_history_has_few_folders_and_a_batch_reads_only_its_own(spark, tmp_path):
+    log = TableStore(spark, str(tmp_path), orders={"log": "id"})
+    for number in range(45):
+        log.commit(str(number), add={"log": spark.range(1000 * number, 1000 * (number + 1))})
+        assert len(list((tmp_path / "log").iterdir())) <= store.MAX_PARTS + store.KEPT_VERSIONS
+    assert_same(log.read("log"), zip(range(45_000)))
+    near = log.read_near("log", frame(spark, [(7,), (44_500,)], "id bigint"), before=1, after=2)
+    assert_same(near, zip([*range(6, 10), *range(44_499, 44_503)]))
+    assert len({Path(file).parent for file in near.inputFiles()}) == 2
+
+
+def test_a_writer_removes_no_folder_of_an_earlier_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "KEPT_VERSIONS", 1)
+    for run in "ab":
+        writer = TableStore(spark, str(tmp_path))
+        for batch in "12":
+            writer.commit(run + batch, replace={"latest": spark.range(1)})
+    assert len(list((tmp_path / "latest").iterdir())) == 2
+
+
 def test_an_unwritten_table_needs_a_schema(counts):
     assert counts.read("counts", empty=COUNTS).count() == 0
     with pytest.raises(FileNotFoundError):
@@ -95,9 +124,17 @@ def test_a_table_is_small_only_by_rows_and_bytes(spark, monkeypatch):
 def test_a_checkpoints_settings_apply_to_it_alone(spark):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"}
     before = spark.conf.getAll
-    rows, totals = scratch.checkpoint(spark.range(9).repartition("id"), settings, n=F.count("*"))
-    assert (rows.rdd.getNumPartitions(), totals) == (3, {"n": 9})
+    planner = scratch.session_with(spark, settings)
     assert spark.conf.getAll == before
+    rows, totals = scratch.checkpoint(spark.range(9).repartition("id"), planner, n=F.count("*"))
+    assert (rows.rdd.getNumPartitions(), totals) == (3, {"n": 9})
+    assert rows.sparkSession is spark and spark.conf.getAll == before
+
+
+def test_settled_rows_outlive_their_shuffle_files(spark):
+    rows, count = scratch.settle(spark.range(100).selectExpr("id % 7").distinct())
+    assert count == 7
+    assert_same(rows, zip(range(7)))
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import date
 from uuid import uuid4
 
@@ -24,13 +26,15 @@ class Feed:
         self.watched.mkdir()
         self.new_job = lambda: job_type(spark, str(folder / "state"), **options)
 
-    def deliver(self, *rows, name=None, crash=False):
+    def deliver(self, *rows, name=None, crash=False, days_old=0):
         """With ``crash``, a first run dies after its commit but before Spark notes the batch."""
         name = name or uuid4().hex
         if self.schema is None:
             write_files(self.watched, **{name: rows})
         else:
             pq.write_table(arrow_table(rows, self.schema), self.watched / f"{name}.parquet")
+        (delivered,) = self.watched.glob(f"{name}.*")
+        os.utime(delivered, (time.time() - days_old * 86_400,) * 2)
         if crash:
             doomed = self.new_job()
             commit = doomed.apply
@@ -62,6 +66,14 @@ def test_word_counts(spark, tmp_path):
     assert_same(feed.deliver(" b ", "  ", crash=True), [("a", 2), ("b", 2), ("", 2)])
 
 
+@pytest.mark.parametrize("schema", [None, "line string"])
+def test_a_month_old_file_counts_once_after_a_restart(spark, tmp_path, schema):
+    feed = Feed(spark, tmp_path, streaming.WordCounts, schema)
+    for word, days_old in ("fresh", 0), ("restored", 30), ("fresh", 0):
+        counts = feed.deliver((word,) if schema else word, days_old=days_old)
+    assert_same(counts, [("fresh", 2), ("restored", 1)])
+
+
 def test_a_late_line_corrects_its_day(spark, tmp_path):
     feed = Feed(spark, tmp_path, streaming.DailyWordCounts, SCHEMAS["text_lines"])
     feed.deliver((1, "f", at(1, 23, 59), "a a"), (2, "f", at(30), "a"), (3, "f", None, "a"))
@@ -108,6 +120,13 @@ def test_a_late_rating_joins_two_sessions(spark, tmp_path):
     assert_same(result, [("u", at(1, 9), at(1, 10, 25), 4, 2), ("u", alone, alone, 1, 1)])
 
 
+def test_a_rating_extends_a_long_session_at_its_start(spark, tmp_path):
+    feed = Feed(spark, tmp_path, streaming.SessionBaskets, LOG)
+    feed.deliver(*((n, "u", "a", 1, at(2, n // 2, n % 2 * 30), at(2)) for n in range(40)))
+    result = feed.deliver((99, "u", "b", 1, at(1, 23, 30), at(9)))
+    assert_same(result, [("u", at(1, 23, 30), at(2, 19, 30), 41, 2)])
+
+
 def test_close_pairs_are_emitted_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, streaming.ClosePairs, LOG)
     noon = (5, "u", "a", None, None, at(1, 12))
@@ -123,6 +142,14 @@ def test_costs_use_edges_that_came_before_their_start_was_reached(spark, tmp_pat
     assert feed.table("quarantine").count() == 1
 
 
+def test_only_a_far_reaching_batch_searches_all_links(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, streaming.RouteCosts, source="v0")
+    chain = feed.deliver(*(f"v{n},v{n + 1},10" for n in range(7)))
+    assert_same(chain, [(f"v{n}", 10 * n) for n in range(1, 8)])
+    monkeypatch.delattr(streaming.routes, "search_on")
+    assert_same(feed.deliver("v1,v6,1").where("cost % 10 = 1"), [("v6", 11), ("v7", 21)])
+
+
 def test_open_differences_close_as_lines_arrive(spark, tmp_path):
     expected = frame(spark, [(1, "a.txt", "x"), (2, "b.txt", "")], LINE_RECORDS)
     feed = Feed(spark, tmp_path, streaming.OpenDifferences, expected=expected)
