@@ -44,18 +44,21 @@ def train_rating_model(log: DataFrame, output_dir: str) -> dict[str, float]:
         return _report(errors, draft)
 
 
-def train_recommender(log: DataFrame, output_dir: str, k: int = 10) -> dict[str, float]:
+def train_recommender(
+    log: DataFrame, output_dir: str, k: int = 10, n_neighbours: int | None = None
+) -> dict[str, float]:
     """Learn to recommend ``k`` movies per user, holding out each active user's newest rating.
 
     Writes ``model``, ``recommendations`` and ``report.json``, which is also returned: the share of
     held-out movies found in their user's list, beside that for lists of the most rated movies.
+    The model keeps all votes, or those for each movie's ``n_neighbours``.
     """
     spark = log.sparkSession
     rated = ["user_id", "item_id"]
     with files.publishing(spark, output_dir) as draft, scratch.scope(spark):
         training, held_out = hold_out_newest(scratch.save(current_ratings(log)))
         training = training.select(*rated)
-        fit_neighbours(training).save(f"{draft}/model")
+        fit_neighbours(training, n_neighbours).save(f"{draft}/model")
         model = NeighbourModel.load(spark, f"{draft}/model")
         lists = scratch.save(model.recommend(training, k), f"{draft}/recommendations")
         popular = model.recommend_popular(training, k)

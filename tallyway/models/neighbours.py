@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.operators.ordering import number_rows, top_k
+from tallyway.operators import recommend
+from tallyway.operators.ordering import top_k
 from tallyway.operators.pair_stats import both_ways
-from tallyway.operators.pairs import corroborated_pairs, with_first
+from tallyway.operators.pairs import corroborated_pairs, item_pairs, with_first
 from tallyway.operators.ratings import audience_sizes
-from tallyway.operators.recommend import best_per_user, recommend_neighbours
-from tallyway.operators.skew import lookup
+from tallyway.operators.recommend import best_per_user
+from tallyway.operators.skew import lookup, tiled_join
 from tallyway.sources import scratch
+from tallyway.sources.scratch import Measured
 
 # The vote of the most popular movie: enough to fill a list, too little to outweigh a neighbour.
-POPULARITY_VOTE = 1e-9
+POPULARITY_VOTE = 1e-30
+# How many of each movie's votes are read first. Only the speed depends on it.
+FIRST_DEPTH = 64
 
 
 @dataclass(frozen=True)
@@ -38,8 +43,19 @@ class NeighbourModel:
         return cls(read(f"{folder}/neighbours"), read(f"{folder}/popularity"))
 
     def recommend(self, rated: DataFrame, k: int = 10) -> DataFrame:
-        """``k`` unrated movies for every user in ``rated``; fewer only if the movies run out."""
-        voted = scratch.save(recommend_neighbours(rated, self.neighbours, k))
+        """The ``k`` unrated movies with the most votes for every user, filled up with popular ones.
+
+        The lists are exact without adding up every user's votes for every movie: reading goes
+        deeper only for users whose list could still change (Fagin, Lotem and Naor, 2001).
+        """
+        votes, pending = scratch.measure(self.neighbours), scratch.measure(rated)
+        lists, depth, shortlist = [], FIRST_DEPTH, 2 * k
+        while pending.count or not lists:
+            found, final = _read_votes(pending.rows, votes, k, depth, shortlist)
+            lists.append(lookup(found, final, ["user_id"], "semi"))
+            pending = scratch.measure(lookup(pending.rows, final, ["user_id"], "anti"))
+            depth, shortlist = 8 * depth, 2 * shortlist
+        voted = reduce(DataFrame.unionByName, lists)
         served = voted.where(F.col("pos") == k).select("user_id")
         fillers = self.recommend_popular(lookup(rated, served, ["user_id"], "anti"), k)
         both = voted.unionByName(fillers).groupBy("user_id", "item_id")
@@ -47,31 +63,68 @@ class NeighbourModel:
 
     def recommend_popular(self, rated: DataFrame, k: int = 10) -> DataFrame:
         """Every user's ``k`` most rated unrated movies: the baseline that the model must beat."""
-        # A user who rated n movies finds k unrated ones among the n + k most popular.
-        baskets = rated.groupBy("user_id").count()
-        places = baskets.selectExpr("user_id", f"explode(sequence(1, count + {k})) as place")
-        unseen = lookup(places, self.popularity, ["place"]).join(
-            rated, ["user_id", "item_id"], "anti"
-        )
-        return best_per_user(unseen.withColumn("score", POPULARITY_VOTE / F.col("place")), k)
+        popular = recommend.recommend_popular(rated, self.popularity, k)
+        return popular.withColumn("score", POPULARITY_VOTE * F.col("score"))
 
 
-def fit_neighbours(rated: DataFrame, n_neighbours: int = 30) -> NeighbourModel:
-    """Learn each movie's ``n_neighbours`` from ``(user_id, item_id)`` rows without repeats.
+def fit_neighbours(rated: DataFrame, n_neighbours: int | None = None) -> NeighbourModel:
+    """Learn each movie's votes from ``(user_id, item_id)`` rows without repeats.
 
     A vote is the chance of getting from a movie to another by picking one of its raters and then
     one of their other movies (Cooper et al., 2014). So users who rate everything count for little.
+
+    All votes are kept, which takes every co-rated pair. ``n_neighbours`` keeps only each movie's
+    strongest, and then most pairs of heavy users are never made.
     """
     rated = rated.select("user_id", "item_id")
     baskets = rated.groupBy("user_id").count().where("count > 1")
     chances = baskets.selectExpr("user_id", "1 / (count - 1) as chance")
     steps = scratch.save(lookup(rated, chances, ["user_id"]))
-    pairs = corroborated_pairs(steps, with_first(n_neighbours))
-    flows = pairs.groupBy("item_a", "item_b").agg(F.sum("chance_a").alias("flow"))
+    everything = n_neighbours is None
+    pairs = item_pairs(steps) if everything else corroborated_pairs(steps, with_first(n_neighbours))
+    flows = scratch.save(pairs.groupBy("item_a", "item_b").agg(F.sum("chance_a").alias("flow")))
     directed = both_ways(flows).selectExpr("item_a as item_id", "item_b as neighbour", "flow")
-    likeliest = top_k(directed, ["item_id"], [F.desc("flow"), "neighbour"], n_neighbours)
-    neighbours = likeliest.join(audience_sizes(steps), "item_id").selectExpr(
+    votes = lookup(directed, audience_sizes(steps), ["item_id"]).selectExpr(
         "item_id", "neighbour", "flow / n_raters as vote"
     )
-    ranking = number_rows(audience_sizes(rated), [], [F.desc("n_raters"), "item_id"], "place")
-    return NeighbourModel(neighbours, ranking.select("item_id", "place"))
+    kept = votes if everything else _strongest(votes, n_neighbours).drop("pos")
+    return NeighbourModel(kept, recommend.popularity(rated))
+
+
+def _strongest(votes: DataFrame, count: int) -> DataFrame:
+    return top_k(votes, ["item_id"], [F.desc("vote"), "neighbour"], count)
+
+
+def _read_votes(
+    rated: DataFrame, votes: Measured, k: int, depth: int, shortlist: int
+) -> tuple[DataFrame, Measured]:
+    """Lists from each movie's ``depth`` strongest votes, and the users for whom they are final.
+
+    No unread vote of a movie exceeds its ``floor``. So a score is at most a user's summed floors
+    plus what the votes read have above them. The movies that lead by this are scored in full.
+    """
+    head = scratch.save(_strongest(votes.rows, depth + 1))
+    floors = scratch.measure(head.where(f"pos > {depth}").selectExpr("item_id", "vote as floor"))
+    surplus = lookup(head, floors, ["item_id"], "left").selectExpr(
+        "item_id", "neighbour", "vote - coalesce(floor, 0) as vote"
+    )
+    leading = scratch.save(recommend.recommend_neighbours(rated, surplus, shortlist))
+    ballots = tiled_join(leading.selectExpr("user_id", "item_id as neighbour"), rated, ["user_id"])
+    scores = (
+        lookup(ballots, votes, ["item_id", "neighbour"])
+        .groupBy("user_id", F.col("neighbour").alias("item_id"))
+        .agg(F.sum("vote").alias("score"))
+    )
+    found = scratch.save(best_per_user(scores, k))
+    evidence = [
+        lookup(rated, floors, ["item_id"], "left").select("user_id", "floor"),
+        leading.where(F.col("pos") == shortlist).selectExpr("user_id", "score as surplus"),
+        found.where(F.col("pos") == k).selectExpr("user_id", "score as last"),
+    ]
+    final = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), evidence)
+        .groupBy("user_id")
+        .agg(*(F.sum(name).alias(name) for name in ("floor", "surplus", "last")))
+        .where("floor is null or last >= floor + coalesce(surplus, 0)")
+    )
+    return found, scratch.measure(final.select("user_id"))

@@ -73,22 +73,37 @@ def paged_lists(
 ) -> DataFrame:
     """The lists of ``sorted_lists`` cut into rows of ``page_size`` entries, with ``page`` from 1.
 
-    No task ever holds more of a list than a page. ``entry`` may use only the ``order`` columns.
+    The rows are sorted by key and page. An ordinary key's list is cut up by the task that sorts it.
+    Of a hot key's, no task holds more than a page. ``entry`` may use only the ``order`` columns.
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    distinct = rows.groupBy(*keys, *order).count()
+    keys, hot = list(keys), hot_keys(rows, keys)
+    ordinary = rows.repartitionByRange(*keys) if hot is None else rows.join(hot, keys, "anti")
+    pages = (
+        ordinary.withColumn("entries", entry)
+        .groupBy(*keys)
+        .agg(_in_order(order, descending).alias("list"))
+        .selectExpr("*", f"explode(sequence(1, ceil(size(list) / {page_size}))) as page")
+        .withColumn("list", F.expr(f"slice(list, int(page - 1) * {page_size} + 1, {page_size})"))
+        .withColumn("entries", F.concat_ws(separator, "list"))
+        .selectExpr(*keys, "page", "bigint(size(list)) as n_entries", "entries")
+    )
+    if hot is None:
+        return pages.sortWithinPartitions(*keys, "page")
+    distinct = rows.join(hot, keys, "semi").groupBy(*keys, *order).count()
     direction = [F.desc(name) if descending else F.asc(name) for name in order]
-    pages = f"sequence((last - count) div {page_size} + 1, (last - 1) div {page_size} + 1)"
+    spanned = f"sequence((last - count) div {page_size} + 1, (last - 1) div {page_size} + 1)"
     on_page = f"least(last, page * {page_size}) - greatest(last - count, (page - 1) * {page_size})"
-    return (
+    hot_pages = (
         running_totals(distinct, keys, direction, last=F.col("count"))
-        .withColumn("page", F.explode(F.expr(pages)))
+        .withColumn("page", F.explode(F.expr(spanned)))
         .withColumns({"n_entries": F.expr(on_page), "entries": entry})
         .withColumn("entries", _repeat_entry(separator))
         .groupBy(*keys, "page")
         .agg(F.sum("n_entries").alias("n_entries"), _join_entries(order, separator, descending))
     )
+    return pages.unionByName(hot_pages).orderBy(*keys, "page")
 
 
 def _repeat_entry(separator: str) -> Column:
@@ -97,5 +112,8 @@ def _repeat_entry(separator: str) -> Column:
 
 
 def _join_entries(order: Sequence[str], separator: str, descending: bool) -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "entries")), asc=not descending)
-    return F.concat_ws(separator, in_order["entries"]).alias("entries")
+    return F.concat_ws(separator, _in_order(order, descending)).alias("entries")
+
+
+def _in_order(order: Sequence[str], descending: bool) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*order, "entries")), asc=not descending)["entries"]

@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.fields import render
 from tallyway.operators.lists import paged_lists, sorted_lists
+from tallyway.operators.ordering import top_k
 from tallyway.operators.ratings import identified
-from tallyway.operators.skew import lookup, tiled_join
+from tallyway.operators.skew import lookup, repeat_rows, tiled_join
 from tallyway.sources import scratch
 from tallyway.sources.records import RATER, RATER_LIST
 
-# From one user's rows to some ``(item_a, item_b)`` pairs.
+# From the rows of the heavy users to some ``(item_a, item_b)`` pairs.
 PairChoice = Callable[[DataFrame], DataFrame]
 
-# Below this many pairs it is cheaper to expand a dominant user's than to avoid it.
-GIANT_PAIRS = 5_000_000
+# A user with more movies is heavy. Up to here, expanding their pairs is cheaper than avoiding it.
+HEAVY_BASKET = 3_000
 
 _RATER = ["user_id", "rating_a", "rating_b"]
 
@@ -47,41 +48,53 @@ def item_pairs(rows: DataFrame) -> DataFrame:
 
 
 def corroborated_pairs(rows: DataFrame, also: PairChoice | None = None) -> DataFrame:
-    """Like ``item_pairs``, for results that don't need every movie pair with a single rater.
+    """Like ``item_pairs``, for results that don't need every pair that only heavy users have.
 
-    If one user, say a crawler, has more pairs than all others together, that user's pairs are not
-    expanded. They are looked up for the movie pairs that someone else has, and for those that
-    ``also`` picks given the user's rows. So every pair that occurs has all its rows, and the work
-    is linear in that user's ratings. ``rows`` are unique per user and movie.
+    The pairs of heavy users, such as crawlers, are not expanded. Their ratings are looked up for
+    the movie pairs that an ordinary user has, and for those that ``also`` picks, by default those
+    that two heavy users share. So every pair that occurs has all its rows. ``rows`` are unique per
+    user and movie.
     """
-    work = rows.groupBy("user_id").agg((F.pow(F.count("*"), 2) / 2).alias("pairs"))
-    half = work.agg(F.sum("pairs") / 2).scalar()
-    giants = work.where(F.col("pairs") > F.greatest(half, F.lit(GIANT_PAIRS))).collect()
-    if not giants:
+    baskets = rows.groupBy("user_id").count()
+    heavy_users = scratch.measure(baskets.where(F.col("count") > HEAVY_BASKET))
+    if not heavy_users.count:
         return item_pairs(rows)
-    is_giant = F.col("user_id") == giants[0].user_id
-    others = item_pairs(rows.where(~is_giant))
-    wanted = others.select("item_a", "item_b")
-    if also is not None:
-        wanted = wanted.unionByName(also(rows.where(is_giant)))
-    own = rows.where(is_giant).withColumnRenamed("item_id", "item")
-    distinct = scratch.save(wanted.distinct())
-    firsts = lookup(distinct, with_suffix(own, "_a", ["user_id"]), ["item_a"])
-    both = lookup(firsts, with_suffix(own, "_b", ["user_id"]), ["user_id", "item_b"])
-    return others.unionByName(both)
-
-
-def with_first(k: int, order: Callable[[DataFrame], DataFrame] | None = None) -> PairChoice:
-    """Pick each of a user's movies with the first ``k`` others, by id or in an ``order``.
-
-    That is enough for a top-k list in which pairs with a single rater rank in this order.
+    heavy = scratch.save(lookup(rows, heavy_users, ["user_id"], "semi"))
+    others = scratch.save(item_pairs(lookup(rows, heavy_users, ["user_id"], "anti")))
+    wanted = others.select("item_a", "item_b").unionByName((also or shared_by(2))(heavy))
+    own = heavy.withColumnRenamed("item_id", "item")
+    first, second = (with_suffix(own, suffix, ["user_id"]) for suffix in ("_a", "_b"))
+    begun = tiled_join(scratch.save(wanted.distinct()), first, ["item_a"])
+    return others.unionByName(lookup(begun, second, ["user_id", "item_b"]))
+
+
+def shared_by(n_users: int) -> PairChoice:
+    """Pick all pairs that this many heavy users may have: those of movies that so many rated."""
+
+    def choose(heavy: DataFrame) -> DataFrame:
+        common = heavy.groupBy("item_id").count().where(F.col("count") >= n_users)
+        rows = lookup(heavy.select("user_id", "item_id"), common, ["item_id"], "semi")
+        return item_pairs(rows).select("item_a", "item_b")
+
+    return choose
+
+
+def with_first(k: int, rank: DataFrame | None = None) -> PairChoice:
+    """Pick what a top-k list needs whose ties go by id, or first by a value in ``rank``.
+
+    As far as heavy users go, movies that the same of them rated are equally good partners. So each
+    heavy user's movies are paired with just the first few of every such class.
     """
 
-    def choose(own: DataFrame) -> DataFrame:
-        ranked = own.orderBy("item_id") if order is None else order(own)
-        first = ranked.limit(k + 1).agg(F.collect_list("item_id")).first()[0]
+    def choose(heavy: DataFrame) -> DataFrame:
+        raters = F.bit_xor(F.xxhash64("user_id")).alias("raters")
+        classes, order = heavy.groupBy("item_id").agg(raters), ["item_id"]
+        if rank is not None:
+            classes, order = classes.join(rank.toDF("item_id", "rank"), "item_id"), ["rank", *order]
+        leading = lookup(heavy, top_k(classes, ["raters"], order, k + 1), ["item_id"], "semi")
+        leading = leading.selectExpr("user_id", "item_id as other")
         return (
-            own.withColumn("other", F.explode(F.lit(first)))
+            tiled_join(heavy.select("user_id", "item_id"), leading, ["user_id"])
             .where("item_id != other")
             .selectExpr("least(item_id, other) as item_a", "greatest(item_id, other) as item_b")
         )
@@ -151,7 +164,8 @@ def rater_pages(
 
 def _pairs_with_repeats(ratings: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Numbering the copies of a row lets them pair with each other and fall into different tiles.
+    # The tiles spread them, so they need no shuffle of their own.
     copies = identified(ratings).groupBy("user_id", *columns).count()
-    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    numbered = repeat_rows(copies, "count", most=0, numbered=True)
     rows = numbered.select("user_id", F.struct(*columns, "copy").alias("row"))
     return pairs_within(rows, ["user_id"], "row")

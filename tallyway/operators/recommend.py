@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.operators.ordering import top_k
+from tallyway.operators.ordering import number_rows, top_k
 from tallyway.operators.pair_stats import both_ways, count_shared
 from tallyway.operators.pairs import corroborated_pairs, with_first
-from tallyway.operators.skew import hot_keys, key_by_key, lookup
+from tallyway.operators.ratings import audience_sizes
+from tallyway.operators.skew import hot_keys, key_by_key, lookup, repeat_rows
 from tallyway.sources import scratch
 
 
@@ -38,12 +39,31 @@ def recommend_neighbours(rated: DataFrame, neighbours: DataFrame, k: int) -> Dat
     return key_by_key(rated, ["user_id"], elect, hot_keys(rated, ["user_id"]))
 
 
-def co_rated_recommendations(rated: DataFrame, k: int = 10, n_neighbours: int = 20) -> DataFrame:
-    """``k`` unseen movies per user, among the ``n_neighbours`` most co-rated with theirs."""
+def co_rated_neighbours(rated: DataFrame, n_neighbours: int = 20) -> DataFrame:
+    """``(item_id, neighbour, vote)``: the movies that share the most raters, and their number."""
     pairs = corroborated_pairs(rated, with_first(n_neighbours))
     shared = both_ways(count_shared(pairs)).toDF("item_id", "neighbour", "vote")
-    neighbours = top_k(shared, ["item_id"], [F.desc("vote"), "neighbour"], n_neighbours)
-    return recommend_neighbours(rated, neighbours.drop("pos"), k)
+    return top_k(shared, ["item_id"], [F.desc("vote"), "neighbour"], n_neighbours).drop("pos")
+
+
+def co_rated_recommendations(rated: DataFrame, k: int = 10, n_neighbours: int = 20) -> DataFrame:
+    """``k`` unseen movies per user, among the ``n_neighbours`` most co-rated with theirs."""
+    return recommend_neighbours(rated, co_rated_neighbours(rated, n_neighbours), k)
+
+
+def popularity(rated: DataFrame) -> DataFrame:
+    """``(item_id, place)``, from 1 for the movie with the most raters."""
+    ranking = number_rows(audience_sizes(rated), [], [F.desc("n_raters"), "item_id"], "place")
+    return ranking.select("item_id", "place")
+
+
+def recommend_popular(rated: DataFrame, places: DataFrame, k: int) -> DataFrame:
+    """Every user's ``k`` best-placed unrated movies. The score is one over the place."""
+    # A user who rated n movies finds k unrated ones among the n + k most popular.
+    baskets = rated.groupBy("user_id").agg((F.count("*") + k).alias("enough"))
+    tried = repeat_rows(baskets, "enough", numbered=True).withColumnRenamed("copy", "place")
+    unseen = lookup(tried, places, ["place"]).join(rated, ["user_id", "item_id"], "anti")
+    return best_per_user(unseen.withColumn("score", 1 / F.col("place")), k)
 
 
 def slope_one(training: DataFrame, asked: DataFrame) -> DataFrame:
@@ -60,15 +80,20 @@ def slope_one(training: DataFrame, asked: DataFrame) -> DataFrame:
         "greatest(target, item_id) as item_b",
         "if(target < item_id, 1, -1) as direction",
     )
-    needed = evidence.select("item_a", "item_b").distinct()
+    pair = ["item_a", "item_b"]
+    needed = scratch.measure(evidence.select(*pair).distinct())
+    movies = needed.rows.selectExpr("explode(array(item_a, item_b)) as item_id").distinct()
+    relevant = scratch.save(lookup(training, movies, ["item_id"], "semi"))
+    pairs = corroborated_pairs(relevant, lambda _: needed.rows)
+    # Unless the needed pairs can be broadcast, summing in the tasks shuffles less than filtering.
+    pairs = lookup(pairs, needed, pair, "semi") if needed.small else pairs
     gaps = (
-        corroborated_pairs(training, lambda _: needed)
-        .groupBy("item_a", "item_b")
+        pairs.groupBy(*pair)
         .agg(F.count("*").alias("n"), F.expr("sum(bigint(rating_a) - rating_b) as gap"))
-        .join(needed, ["item_a", "item_b"], "semi")
+        .join(needed.rows, pair, "semi")
     )
     predictions = (
-        lookup(evidence, gaps, ["item_a", "item_b"])
+        lookup(evidence, gaps, pair)
         .groupBy("user_id")
         .agg(
             F.sum("n").alias("support"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import accumulate, combinations, pairwise
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tallyway.operators import ordering, skew
 from tallyway.operators.graph.search import Search, single_vertex, start_labels
 from tallyway.operators.graph.traversal import Network
 from tallyway.operators.lists import sorted_lists
-from tallyway.operators.pairs import corroborated_pairs, rating_pairs
+from tallyway.operators.pairs import corroborated_pairs, rating_pairs, shared_by, with_first
 from tallyway.sources.tables import SCHEMAS
 from tests.support import as_if_large, assert_same, frame, rows_of
 
@@ -76,6 +76,20 @@ def test_a_dominant_user_joins_only_the_pairs_of_others(spark):
     assert_same(pairs, expected)
 
 
+def test_two_equal_crawlers_expand_only_what_the_result_needs(spark):
+    rated = [(crawler, f"M{n:05}") for crawler in "ab" for n in range(20_000)]
+    table = frame(spark, rated, "user_id string, item_id string")
+    with patch.multiple(skew, SLICE_ROWS=10_000, TILE_ROWS=10_000):
+        assert corroborated_pairs(table, shared_by(3)).count() == 0
+        assert corroborated_pairs(table, with_first(1)).count() == 2 * (19_999 + 19_998)
+
+
+def test_a_cluster_without_executors_yet_gets_enough_tasks():
+    conf = Mock(get=lambda _, unset="200": unset)
+    spark = Mock(conf=conf, sparkContext=Mock(master="yarn", defaultParallelism=2))
+    assert skew.task_count(Mock(sparkSession=spark)) == 200
+
+
 def test_copies_are_repeated_by_all_tasks(spark):
     counted = frame(spark, [("a", 203), ("b", 1), ("c", 0)], "key string, copies bigint")
     assert_spread(skew.repeat_rows(counted, "copies"), [("a",)] * 203 + [("b",)])
