@@ -9,11 +9,13 @@ from tallyway.functions.fields import render
 from tallyway.jobs.output import screened_output
 from tallyway.operators.pairs import arrival_pairs, rater_lists, rater_pages, rating_pairs
 from tallyway.sources import files, records, scratch
-from tallyway.sources.lines import read_lines, read_placed_lines, write_lines
+from tallyway.sources.lines import fingerprint, read_lines, read_placed_lines, write_lines
 
 STAGED, GROUPED = "out1", "out2"
 # Tuple text can't be parsed if ids hold commas, so the same rows can be kept here as Parquet.
 TUPLE_TABLE = "_table"
+# Says which input staged pairs were made from, and how.
+ORIGIN_NOTE = "_origin.json"
 
 _PAIR = ["item_a", "item_b", "user_id", "rating_a", "rating_b"]
 
@@ -34,6 +36,7 @@ def stage_pairs(
     """
     read = read_placed_lines if arrival_order else read_lines
     parsed = records.parse_text_ratings(read(spark, input_path))
+    origin = _origin(spark, input_path, strict, arrival_order)
     with screened_output(parsed, output_dir, strict) as (ratings, draft):
         if arrival_order:
             placed = scratch.save(ratings.withColumn("place", F.struct("file_name", "place")))
@@ -41,9 +44,11 @@ def stage_pairs(
         else:
             pairs = rating_pairs(ratings)
         if sort_by_user:
-            # Sorting by the movies too lets a heavy user's records span several files.
-            pairs = pairs.orderBy("user_id", "item_a", "item_b")
+            # Sorting by the movies too lets a heavy user's records span several files. The sort
+            # samples its input, which would expand the pairs again if they were not saved.
+            pairs = scratch.save(pairs).orderBy("user_id", "item_a", "item_b")
         write_lines(pairs, render(records.STAGED_PAIR_LINE, *_PAIR), draft)
+        files.pin_note(spark, f"{draft}/{ORIGIN_NOTE}", origin)
 
 
 def group_staged_pairs(
@@ -64,8 +69,7 @@ def group_staged_pairs(
         if page_size is None:
             lists = rater_lists(pairs, ["pair"], descending=not users_ascending, sort_keys=True)
         else:
-            pages = rater_pages(pairs, page_size, ["pair"], descending=not users_ascending)
-            lists = pages.orderBy("pair", "page")
+            lists = rater_pages(pairs, page_size, ["pair"], descending=not users_ascending)
         write_lines(lists, render(records.KEY_VALUE_LINE, "pair", "raters"), draft)
 
 
@@ -82,11 +86,14 @@ def co_ratings_in_two_stages(
     """Stage the pairs in ``<output_dir>/out1`` and group them into ``<output_dir>/out2``.
 
     Each folder appears only when it is complete. A run that finds a finished ``out1`` goes on from
-    it; one that finds ``out2`` refuses to start.
+    it, provided it was made from the same files with the same options. One that finds any other
+    ``out1``, or ``out2``, refuses to start.
     """
     staged, grouped = f"{output_dir}/{STAGED}", f"{output_dir}/{GROUPED}"
     files.require_absent(spark, grouped)
-    if not files.exists(spark, f"{staged}/_SUCCESS"):
+    if files.exists(spark, note := f"{staged}/{ORIGIN_NOTE}"):
+        files.pin_note(spark, note, _origin(spark, input_path, strict, arrival_order))
+    else:
         options = {"strict": strict, "arrival_order": arrival_order, "sort_by_user": False}
         stage_pairs(spark, input_path, staged, **options)
     group_staged_pairs(
@@ -108,7 +115,7 @@ def co_ratings_as_tuples(
     """
     parsed = records.parse_ratings(read_lines(spark, input_path))
     with screened_output(parsed, output_dir, strict) as (ratings, draft):
-        lists = rater_lists(rating_pairs(ratings, larger_first=True), separator=", ")
+        lists = rater_lists(scratch.save(rating_pairs(ratings, larger_first=True)), separator=", ")
         if keep_table:
             lists = scratch.save(lists, f"{draft}/{TUPLE_TABLE}")
         write_lines(lists, render(records.TUPLE_LINE, "item_a", "item_b", "raters"), draft)
@@ -128,3 +135,12 @@ def read_rater_lists(spark: SparkSession, output_dir: str) -> DataFrame:
 def read_tuple_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table kept by ``co_ratings_as_tuples``: ``(item_a, item_b, n_entries, raters)``."""
     return spark.read.parquet(f"{output_dir}/{TUPLE_TABLE}")
+
+
+def _origin(spark: SparkSession, input_path: str, strict: bool, arrival_order: bool) -> dict:
+    return {
+        "input": files.absolute_uri(spark, input_path).rstrip("/"),
+        "files": fingerprint(spark, input_path),
+        "strict": strict,
+        "arrival_order": arrival_order,
+    }

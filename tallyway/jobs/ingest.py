@@ -1,8 +1,9 @@
 """Loading raw ``(file_name, line)`` rows into typed tables.
 
 A store gets three tables in one commit: ``accepted``, the typed rows; ``quarantine``, the rejected
-lines with their reasons; and ``files``, the counts of both per input file. A file name is loaded
-only once, so a folder can simply be loaded again when it has gained files.
+lines with their reasons; and ``files``, the counts of both per input file. A file is known by its
+name and a fingerprint of its lines, and is loaded only once. So a folder can simply be loaded again
+when it has gained files, and other lines under a known name are a new file, which is loaded whole.
 """
 
 from __future__ import annotations
@@ -52,13 +53,16 @@ def _load(
     store = TableStore(spark, store_dir)
     loads = store.version()
     with scratch.scope(spark):
+        fingerprint = F.sum(F.xxhash64("line").cast("decimal(20)")).alias("fingerprint")
         if loads:
-            lines = lookup(lines, store.read("files").select("file_name"), ["file_name"], "anti")
+            offered = lines.groupBy("file_name").agg(fingerprint)
+            known = offered.join(store.read("files"), offered.columns, "semi")
+            lines = lookup(lines, known, ["file_name"], "anti")
         parsed = parse(lines)
         ok = F.col("status") == records.OK
         per_file = scratch.measure(
             parsed.groupBy("file_name").agg(
-                F.count_if(ok).alias("n_accepted"), F.count_if(~ok).alias("n_rejected")
+                F.count_if(ok).alias("n_accepted"), F.count_if(~ok).alias("n_rejected"), fingerprint
             ),
             n_accepted=F.expr("coalesce(sum(n_accepted), 0)"),
             n_rejected=F.expr("coalesce(sum(n_rejected), 0)"),

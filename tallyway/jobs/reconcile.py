@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,11 @@ from tallyway.operators.reconcile import MISSING, UNEXPECTED, differences
 from tallyway.sources import files, scratch
 from tallyway.sources.lines import read_lines
 
+# What Spark, Hadoop and this library's jobs leave in an output folder beside the output itself.
+JOB_MARKERS = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|\..+\.crc|_quarantine|_table|_origin\.json|_draft-\w+"
+)
+
 
 @dataclass(frozen=True)
 class Verdict:
@@ -29,17 +35,21 @@ def check_outputs(
     output_dir: str,
     *,
     ignore_names: bool = False,
+    merge_parts: bool = False,
 ) -> Verdict:
     """Compare two folders of text files line by line, and write what differs.
 
-    Files pair by their path within the folder, and a subfolder of ``part-*`` files counts as one
-    file. With ``ignore_names`` each side counts as one file. ``output_dir`` gets the Parquet tables
-    ``missing`` and ``unexpected``, and ``verdict.json``.
+    Files pair by their exact path within the folder. Hidden ones count too, except for
+    ``JOB_MARKERS``. With ``merge_parts`` the ``part-*`` files of a folder count as one file, and
+    with ``ignore_names`` each side does. ``output_dir`` gets the Parquet tables ``missing`` and
+    ``unexpected``, and ``verdict.json``.
     """
-    name = F.lit("") if ignore_names else F.regexp_replace("file_name", r"/part-[^/]*\z", "")
-    expected = read_lines(spark, expected_path).withColumn("file_name", name)
-    actual = read_lines(spark, actual_path).withColumn("file_name", name)
+    name = F.lit("") if ignore_names else F.col("file_name")
+    if merge_parts:
+        name = F.regexp_replace(name, r"(\A|/)part-[^/]*\z", "")
     with files.publishing(spark, output_dir) as draft, scratch.scope(spark):
+        expected = _every_line(spark, expected_path).withColumn("file_name", name)
+        actual = _every_line(spark, actual_path).withColumn("file_name", name)
         is_missing = F.col("side") == MISSING
         found = scratch.measure(differences(expected, actual), missing=F.count_if(is_missing))
         for side in (MISSING, UNEXPECTED):
@@ -54,3 +64,18 @@ def read_differences(spark: SparkSession, output_dir: str) -> DataFrame:
     """Both lists written by ``check_outputs``, as ``(file_name, side, line)``."""
     both = spark.read.parquet(f"{output_dir}/{MISSING}", f"{output_dir}/{UNEXPECTED}")
     return both.select("file_name", "side", "line")
+
+
+def _every_line(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` with the hidden files too, which Spark reads only under another name."""
+    visible = read_lines(spark, path)
+    hidden = files.hidden_below(spark, path)
+    hidden = [name for name in hidden if not any(map(JOB_MARKERS.fullmatch, name.split("/")))]
+    if not hidden:
+        return visible
+    copies = scratch.new_path(spark)
+    for number, name in enumerate(hidden):
+        files.copy(spark, f"{path}/{name}", f"{copies}/{number}")
+    original = F.lit(hidden)[F.substring_index("file_name", "/", 1).cast("int")]
+    restored = F.concat(original, F.regexp_replace("file_name", r"\A[0-9]+", ""))
+    return visible.unionByName(read_lines(spark, copies).withColumn("file_name", restored))

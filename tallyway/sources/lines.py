@@ -28,6 +28,12 @@ def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def fingerprint(spark: SparkSession, path: str) -> int:
+    """A hash of the paths, sizes and times of the files that ``read_lines`` would read."""
+    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def write_lines(rows: DataFrame, line: Column, path: str) -> None:
     """Write one ``line`` per row into a folder. The files, in name order, keep the rows' order.
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyway.jobs import co_ratings, reconcile, routes, text
 from tallyway.operators.graph.search import NegativeCycleError
-from tallyway.sources.lines import BYTE_ORDER_MARK
+from tallyway.sources.lines import BYTE_ORDER_MARK, write_lines
 from tallyway.sources.records import RejectedInputError
 from tests.odd_tables import ASTRAL, ODD_STAGED_LINES, WIDE
 from tests.support import as_if_large, assert_same, lines_in, write_files
@@ -96,12 +97,14 @@ class TestCoRatings:
         def stop(*_, **__):
             raise InterruptedError
 
+        ratings = given(RATINGS)
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(co_ratings, "rater_lists", stop)
-            co_ratings.co_ratings_in_two_stages(spark, given(RATINGS), str(out))
+            co_ratings.co_ratings_in_two_stages(spark, ratings, str(out))
         assert [path.name for path in out.iterdir()] == ["out1"]
 
-        co_ratings.co_ratings_in_two_stages(spark, "no/input/needed", str(out))
+        monkeypatch.setattr(co_ratings, "stage_pairs", stop)
+        co_ratings.co_ratings_in_two_stages(spark, ratings, str(out))
         assert lines_in(out / "out2") == [
             "M10,M2\t[(ann, 1, 3)]",
             "M10,M7\t[(ann, 1, 4)]",
@@ -110,6 +113,18 @@ class TestCoRatings:
         with pytest.raises(FileExistsError):
             co_ratings.co_ratings_in_two_stages(spark, given(RATINGS), str(out))
 
+    def test_a_first_stage_from_other_files_or_options_is_refused(self, spark, given, out):
+        ratings, other = given(RATINGS), write_files(out.parent / "other", data=RATINGS[:2])
+        co_ratings.stage_pairs(spark, ratings, str(out / "out1"))
+
+        def assert_refused(path, **options):
+            with pytest.raises(FileExistsError, match="was built for"):
+                co_ratings.co_ratings_in_two_stages(spark, path, str(out), **options)
+
+        assert_refused(other)
+        assert_refused(ratings, strict=True)
+        assert_refused(given(RATINGS[1:]))
+
     def test_an_unfinished_first_stage_is_not_read(self, spark, given, out):
         write_files(out / "out1", partial=["M1,M2::\t(ann, 1, 3)"])
         with pytest.raises(FileExistsError):
@@ -186,14 +201,42 @@ class TestCheckOutputs:
         ]
         assert_same(reconcile.read_differences(spark, str(out)), differences)
 
-    def test_subfolders_count_and_part_files_form_one_file(self, spark, tmp_path, out):
+    def test_subfolders_count_and_part_files_may_form_one_file(self, spark, tmp_path, out):
         write_files(tmp_path / "old" / "a", same=["x"], **{"part-0": ["p", "q"]})
         write_files(tmp_path / "new" / "a", **{"part-1": ["q"], "part-2": ["p"]})
         write_files(tmp_path / "new" / "b", same=["x"])
-        reconcile.check_outputs(spark, f"{tmp_path}/old/", f"file://{tmp_path}/new", str(out))
+        sides = f"{tmp_path}/old/", f"file://{tmp_path}/new"
+        reconcile.check_outputs(spark, *sides, str(out), merge_parts=True)
         differences = [("a/same.txt", "missing", "x"), ("b/same.txt", "unexpected", "x")]
         assert_same(reconcile.read_differences(spark, str(out)), differences)
 
+    def test_exchanged_parts_and_hidden_files_are_reported(self, spark, tmp_path, out):
+        write_files(tmp_path / "old" / "d", _totals=["t"], **{"part-a": ["p"], "part-b": ["q"]})
+        write_files(tmp_path / "new" / "d", **{"part-a": ["q"], "part-b": ["p"]})
+        write_files(tmp_path / "new" / ".extra", plain=["e"], _inner=["i"])
+        write_files(tmp_path / "new" / "_quarantine", marker=["m"])
+        verdict = reconcile.check_outputs(spark, f"{tmp_path}/old", f"{tmp_path}/new", str(out))
+        differences = [
+            ("d/_totals.txt", "missing", "t"),
+            ("d/part-a.txt", "missing", "p"),
+            ("d/part-b.txt", "missing", "q"),
+            ("d/part-a.txt", "unexpected", "q"),
+            ("d/part-b.txt", "unexpected", "p"),
+            (".extra/plain.txt", "unexpected", "e"),
+            (".extra/_inner.txt", "unexpected", "i"),
+        ]
+        assert not verdict.passed
+        assert_same(reconcile.read_differences(spark, str(out)), differences)
+
+    def test_a_line_that_begins_with_a_byte_order_mark_differs(self, spark, tmp_path, out):
+        lines = {"old": f"{BYTE_ORDER_MARK}A,1,S-A", "new": "A,1,S-A"}
+        for side, line in lines.items():
+            write_lines(spark.range(1), F.lit(line), str(tmp_path / side))
+        sides = (str(tmp_path / side) for side in lines)
+        reconcile.check_outputs(spark, *sides, str(out), merge_parts=True)
+        found = reconcile.read_differences(spark, str(out)).select("side", "line")
+        assert_same(found, [("missing", lines["old"]), ("unexpected", lines["new"])])
+
     def test_extra_lines_are_listed_but_pass(self, spark, tmp_path, out):
         expected = write_files(tmp_path / "approved", all=["x", "y"]) + "/all.txt"
         actual = write_files(tmp_path / "run", one=["y"], two=["x", "z"])
