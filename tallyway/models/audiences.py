@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.operators.graph.communities import modularity_leaders
+from tallyway.operators.ordering import running_totals
 from tallyway.operators.pair_stats import count_shared
 from tallyway.operators.pairs import item_pairs
 from tallyway.operators.ratings import audience_sizes
@@ -16,23 +17,34 @@ from tallyway.sources import scratch
 def cluster_movies(rated: DataFrame, n_clusters: int = 12, min_raters: int = 5) -> DataFrame:
     """``(item_id, n_raters, cluster_id)`` for the movies with at least ``min_raters``.
 
-    Clusters are the communities of the graph in which shared raters link movies, numbered from 0
-    by falling number of ratings. The last cluster takes all the communities that are left.
+    Shared raters link movies, and the communities of that graph are packed into clusters of even
+    weight, which loses the least modularity. Movies without links go to the last cluster.
     """
     listed = scratch.measure(audience_sizes(rated).where(F.col("n_raters") >= min_raters))
     pairs = item_pairs(lookup(rated, listed, ["item_id"], "semi"))
-    links = count_shared(pairs).toDF("src", "dst", "weight")
-    leaders = modularity_leaders(links).withColumnRenamed("node", "item_id")
-    movies = scratch.save(listed.rows.join(leaders, "item_id", "left"))
-    largest = (
-        movies.where("leader is not null")
-        .groupBy("leader")
-        .agg((-F.sum("n_raters")).alias("rank"))
-        .orderBy("rank", "leader")
-        .limit(n_clusters - 1)
-        .selectExpr("sort_array(collect_list(struct(rank, leader))) as ranked")
-        .selectExpr("posexplode(ranked.leader) as (place, leader)")
-    )
-    return movies.join(F.broadcast(largest), "leader", "left").selectExpr(
-        "item_id", "n_raters", f"coalesce(place, {n_clusters - 1}) as cluster_id"
+    members = modularity_leaders(count_shared(pairs).toDF("src", "dst", "weight"))
+    volumes = members.groupBy("leader").agg(F.sum("degree").alias("volume"))
+    placed = lookup(members, _pack(volumes, n_clusters), ["leader"])
+    return listed.rows.join(placed.withColumnRenamed("node", "item_id"), "item_id", "left").select(
+        "item_id", "n_raters", F.coalesce("cluster_id", F.lit(n_clusters - 1)).alias("cluster_id")
     )
+
+
+def _pack(volumes: DataFrame, n_clusters: int) -> DataFrame:
+    """``(leader, cluster_id)``, the heaviest communities first.
+
+    One that has at least its even share of what is left gets a cluster to itself. The others are
+    lined up, and the line is cut into equal stretches.
+    """
+    order = [F.desc("volume"), "leader"]
+    lined_up = running_totals(volumes, [], order, place=F.lit(1), upto=F.col("volume"))
+    line = scratch.measure(lined_up, total=F.max("upto"))
+    alone, taken, total = 0, 0.0, line.totals["total"] or 0.0
+    for community in line.rows.where(F.col("place") < n_clusters).orderBy("place").collect():
+        if community.volume * (n_clusters - alone) < total - taken:
+            break
+        alone, taken = community.place, community.upto
+    middle = F.try_divide(F.expr("upto - volume / 2") - taken, F.lit(total - taken))
+    shared = alone + F.floor(middle * (n_clusters - alone))
+    cluster = F.when(F.col("place") <= alone, F.col("place") - 1).otherwise(shared)
+    return line.rows.select("leader", cluster.cast("int").alias("cluster_id"))

@@ -6,6 +6,7 @@ a blockbuster are therefore summed up by many tasks, and ids need no numbering.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
@@ -60,11 +61,12 @@ class FactorModel:
 
 
 def fit_factors(
-    ratings: DataFrame, rank: int = 8, sweeps: int = 5, penalty: float = 0.2
+    ratings: DataFrame, rank: int = 8, tolerance: float = 0.005, penalty: float = 0.2
 ) -> FactorModel:
     """Learn a model from ``(user_id, item_id, rating)``.
 
-    Squared factors cost ``penalty`` for each rating of their owner (Zhou et al., 2008).
+    Squared factors cost ``penalty`` for each rating of their owner (Zhou et al., 2008). Fitting
+    ends when a sweep lowers the sum of squared errors and penalties by under ``tolerance`` of it.
     """
     table = scratch.measure(ratings.select("user_id", "item_id", "rating"), mean=F.avg("rating"))
     mean = table.totals["mean"] or 0.0
@@ -80,23 +82,44 @@ def fit_factors(
 
     def refit(side: str, other: str, fixed: Measured) -> Measured:
         solve = partial(_least_squares, side=side, rank=rank, penalty=penalty)
-        rated = lookup(centred, fixed, [other])
-        return scratch.measure(key_by_key(rated, [side], solve, hot[side]))
+        solved = key_by_key(lookup(centred, fixed, [other]), [side], solve, hot[side])
+        totals = {name: F.expr(f"coalesce(sum({name}), 0)") for name in ("loss", "cost")}
+        return scratch.measure(solved, **totals).select(side, "bias", "factors")
 
-    for _ in range(sweeps):
+    loss = math.inf
+    while True:
         users = refit("user_id", "item_id", items)
         items = refit("item_id", "user_id", users)
-    return FactorModel(mean, users.rows, items.rows)
+        before, loss = loss, items.totals["loss"] + users.totals["cost"]
+        if before - loss <= tolerance * abs(loss):
+            return FactorModel(mean, users.rows, items.rows)
 
 
 def _least_squares(rated: DataFrame, side: str, rank: int, penalty: float) -> DataFrame:
-    """The best bias and factors of one side, from ratings joined to those of the other."""
+    """The best bias and factors of one side, from ratings joined to those of the other.
+
+    ``cost`` is their penalty, and ``loss`` that plus the squared errors which they leave.
+    """
     features = ["1d", *(f"factors[{place}]" for place in range(rank))]
     squares = (f"sum({a} * {b})" for a, b in combinations_with_replacement(features, 2))
     targets = (f"sum({feature} * (rating - bias))" for feature in features)
-    sums = rated.groupBy(side).agg(F.expr(f"array({', '.join([*squares, *targets])}) as sums"))
-    solved = sums.select(side, _solve_ridge(F.col("sums"), rank + 1, penalty).alias("solution"))
-    return solved.selectExpr(side, "solution[0] as bias", f"slice(solution, 2, {rank}) as factors")
+    sums = rated.groupBy(side).agg(
+        F.expr(f"array({', '.join([*squares, *targets])}) as sums"),
+        F.expr("sum(pow(rating - bias, 2)) as spread"),
+    )
+    explained = dot("solution", f"slice(sums, -{rank + 1}, {rank + 1})")
+    cost = f"{BIAS_PENALTY}d * bias * bias + {penalty}d * n * {dot('factors', 'factors')}"
+    return (
+        sums.withColumn("solution", _solve_ridge(F.col("sums"), rank + 1, penalty))
+        .selectExpr(
+            side,
+            "solution[0] as bias",
+            f"slice(solution, 2, {rank}) as factors",
+            f"spread - {explained} as loss",
+            "sums[0] as n",
+        )
+        .withColumn("cost", F.expr(cost))
+    )
 
 
 def _solve_ridge(sums: Column, size: int, penalty: float) -> Column:

@@ -25,8 +25,13 @@ class Topics:
     words: DataFrame
 
 
-def fit_topics(lines: DataFrame, n_topics: int = 12, sweeps: int = 4, n_words: int = 10) -> Topics:
-    """Assign every file with a word to a topic, and find each topic's heaviest ``n_words``."""
+def fit_topics(
+    lines: DataFrame, n_topics: int = 12, tolerance: float = 0.01, n_words: int = 10
+) -> Topics:
+    """Assign every file with a word to a topic, and find each topic's heaviest ``n_words``.
+
+    Files are moved until their summed cosine with their topics grows by under ``tolerance``.
+    """
     weights = scratch.save(tfidf(lines))
     files = scratch.measure(
         weights.groupBy("file_name")
@@ -40,9 +45,7 @@ def fit_topics(lines: DataFrame, n_topics: int = 12, sweeps: int = 4, n_words: i
     )
     # A word found in a single file can't make two files alike.
     telling = vectors.where("n_files > 1 and weight > 0").drop("n_files")
-    topics = files.select("file_name", "topic_id")
-    for _ in range(sweeps):
-        topics = _reassign(telling, topics, n_topics)
+    topics = _settle(telling, files.select("file_name", "topic_id"), n_topics, tolerance)
     assigned = lookup(vectors, topics, ["file_name"])
     centroids = assigned.groupBy("topic_id", "word").agg(F.sum("weight").alias("weight"))
     heaviest = top_k(centroids, ["topic_id"], [F.desc("weight"), "word"], n_words)
@@ -52,8 +55,18 @@ def fit_topics(lines: DataFrame, n_topics: int = 12, sweeps: int = 4, n_words: i
     )
 
 
+def _settle(vectors: DataFrame, topics: Measured, n_topics: int, tolerance: float) -> Measured:
+    best, best_fit = topics, -1.0
+    while True:
+        moved = _reassign(vectors, topics, n_topics)
+        fit = moved.totals["fit"] or 0.0
+        if fit - best_fit <= tolerance * abs(fit):
+            return topics if fit > best_fit else best
+        best, best_fit, topics = topics, fit, moved
+
+
 def _reassign(vectors: DataFrame, topics: Measured, n_topics: int) -> Measured:
-    """Move each file to the centroid with the highest cosine.
+    """Move each file to the centroid with the highest cosine. The total ``fit`` is the old one.
 
     A file is taken out of its own centroid for the comparison: with sparse vectors it would
     otherwise mostly recognise itself and stay. Each topic keeps its best file, so none dies out.
@@ -83,9 +96,10 @@ def _reassign(vectors: DataFrame, topics: Measured, n_topics: int) -> Measured:
         topics.rows.join(products, "file_name", "left").selectExpr(
             "file_name", "topic_id", f"array({', '.join(map(cosine, ids))}) as fit"
         ),
+        fit=F.expr("sum(fit[topic_id])"),
         **{str(t): F.expr(f"max_by(file_name, if(topic_id = {t}, fit[{t}], null))") for t in ids},
     )
-    stays = F.col("file_name").isin([name for name in scored.totals.values() if name is not None])
+    stays = F.col("file_name").isin({scored.totals[str(t)] for t in ids} - {None})
     closest = F.expr("int(array_position(fit, array_max(fit))) - 1")
     chosen = F.coalesce(F.when(~stays, closest), "topic_id")
     return scored.select("file_name", chosen.alias("topic_id"))

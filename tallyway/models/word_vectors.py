@@ -8,10 +8,12 @@ vectors' own dimension is ever held in one place.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.vectors import dot
@@ -23,8 +25,10 @@ from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
 
 # The words that a bucket of the neighbour search is sized for, and about the most in one piece.
-BUCKET_WORDS = 200
-PIECE_WORDS = 1_000
+BUCKET_WORDS = 1_000
+PIECE_WORDS = 2_000
+# The words whose true neighbours are found, to learn how many hash tables the others need.
+PROBE_WORDS = 200
 
 
 def learn_vectors(
@@ -58,16 +62,19 @@ def learn_vectors(
     return frequent.rows.join(with_length, "word", "left").selectExpr("word", f"{unit} as vector")
 
 
-def closest_words(vectors: DataFrame, k: int = 10, tables: int = 16) -> DataFrame:
+def closest_words(vectors: DataFrame, k: int = 10, recall: float = 0.95) -> DataFrame:
     """``(word, pos, other_word, similarity)``: about each unit vector's ``k`` closest, by cosine.
 
-    Words are compared if random hyperplanes put them in one bucket in any of the ``tables``
-    (Charikar, 2002). There are more planes for more words, so the work grows about linearly. An
-    overfull bucket is cut into pieces, and every two of its pieces are compared in a tile.
+    Words are compared if random hyperplanes put them in one bucket in any of several tables
+    (Charikar, 2002). There are as many tables as it takes to find the share ``recall`` of the true
+    neighbours at a positive cosine, as measured on some probe words. An overfull bucket is
+    cut into pieces, and every two of its pieces are compared in a tile.
     """
+    if not 0 < recall < 1:
+        raise ValueError("recall must be between 0 and 1")
     non_zero = vectors.where("exists(vector, x -> x != 0)")
     table = scratch.measure(non_zero, dimensions=F.expr("coalesce(max(size(vector)), 1)"))
-    placed = scratch.save(_buckets(table, tables))
+    placed = scratch.save(_buckets(table.rows, _hyperplanes(table, k, recall)))
     sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / PIECE_WORDS).alias("pieces"))
     tiles = (
         lookup(lookup(placed, sizes, ["bucket"]), table, ["word"], census=placed)
@@ -78,12 +85,12 @@ def closest_words(vectors: DataFrame, k: int = 10, tables: int = 16) -> DataFram
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("word")
-        words, count = tile["word"], tile.num_rows
-        matrix = tile["vector"].combine_chunks().flatten().to_numpy().reshape(count, -1)
+        words, size = tile["word"], tile.num_rows
+        matrix = tile["vector"].combine_chunks().flatten().to_numpy().reshape(size, -1)
         cosines = matrix @ matrix.T
         np.fill_diagonal(cosines, -np.inf)
-        kept = min(k, count - 1)
-        own = np.repeat(np.arange(count), kept)
+        kept = min(k, size - 1)
+        own = np.repeat(np.arange(size), kept)
         other = np.argpartition(-cosines, kept)[:, :kept].ravel()
         columns = [words.take(own), words.take(other), cosines[own, other]]
         return pa.table(columns, names=["word", "other_word", "similarity"])
@@ -99,16 +106,66 @@ def closest_words(vectors: DataFrame, k: int = 10, tables: int = 16) -> DataFram
     return closest.select("word", "pos", "other_word", "similarity")
 
 
-def _buckets(vectors: Measured, tables: int) -> DataFrame:
+def _hyperplanes(vectors: Measured, k: int, recall: float) -> list[np.ndarray]:
+    """Draw tables until they find the probes' neighbours, with three standard errors to spare."""
+    bits = round(math.log2(max(vectors.count / BUCKET_WORDS, 1)))
+    draw = partial(np.random.default_rng(0).normal, size=(vectors.totals["dimensions"], bits))
+    if not bits:
+        return [draw()]
+    probes, neighbours = _probe(vectors.rows, k)
+    tables, found = [], np.einsum("pd,pkd->pk", probes, neighbours) <= 0
+    while True:
+        tables.append(normals := draw())
+        found |= ((probes[:, None] @ normals > 0) == (neighbours @ normals > 0)).all(axis=2)
+        shares = found.mean(axis=1)
+        if shares.mean() - 3 * shares.std() / math.sqrt(len(shares)) >= recall:
+            return tables
+
+
+def _probe(vectors: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of some words, and those of each one's true neighbours from a pass over all."""
+    chosen = vectors.orderBy(F.xxhash64("word")).limit(PROBE_WORDS).collect()
+    probes = np.array([row.vector for row in chosen])
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cosines = probes @ batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1).T
+            best = np.argsort(-cosines)[:, : k + 1]
+            probe, row = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+            found = {"probe": probe, "cosine": cosines[probe, row]}
+            yield pa.record_batch({**found, "vector": batch["vector"].take(row)})
+
+    candidates = vectors.mapInArrow(nearest, "probe long, cosine double, vector array<double>")
+    # Each probe finds itself first.
+    true = top_k(candidates, ["probe"], [F.desc("cosine")], k + 1).where("pos > 1").collect()
+    neighbours = np.array([row.vector for row in sorted(true)])
+    return probes, neighbours.reshape(len(probes), -1, probes.shape[1])
+
+
+def _buckets(vectors: DataFrame, tables: list[np.ndarray]) -> DataFrame:
     """``(word, bucket)``, once per table."""
-    bits = max(1, round(math.log2(max(vectors.count, 1) / BUCKET_WORDS)))
-    planes = np.random.default_rng(0).normal(size=(tables * bits, vectors.totals["dimensions"]))
-    sides = f"transform(slice(vector, table * {bits} + 1, {bits}), x -> x > 0)"
-    return (
-        _project(vectors.rows.repartition(task_count(vectors.rows), "word"), planes)
-        .withColumn("table", F.expr(f"explode(sequence(0, {tables - 1}))"))
-        .selectExpr("word", f"xxhash64(table, {sides}) as bucket")
-    )
+    bits = tables[0].shape[1]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            for table, normals in enumerate(tables):
+                bucket = (matrix @ normals > 0) @ (1 << np.arange(bits)) + (table << bits)
+                yield pa.record_batch({"word": batch["word"], "bucket": bucket})
+
+    return vectors.mapInArrow(place, "word string, bucket bigint")
+
+
+def _products(axes: np.ndarray) -> Column:
+    """The inner products of ``vector`` with each of the axes."""
+
+    @F.arrow_udf("array<double>")
+    def multiply(vectors: pa.Array) -> pa.Array:
+        products = vectors.flatten().to_numpy().reshape(len(vectors), -1) @ axes.T
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(axes)
+        return pa.ListArray.from_arrays(offsets, products.ravel())
+
+    return multiply("vector")
 
 
 def _whiten(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -122,10 +179,4 @@ def _whiten(vectors: DataFrame, dimensions: int) -> DataFrame:
     usable = strengths > 1e-12 * strengths[-1]
     scale = np.zeros(dimensions)
     scale[usable] = strengths[usable] ** -0.5
-    return _project(vectors, (directions * scale).T)
-
-
-def _project(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
-    matrix = f"from_json('{axes.tolist()}', 'array<array<double>>')"
-    projection = f"transform({matrix}, axis -> {dot('axis', 'vector')})"
-    return vectors.selectExpr("word", f"{projection} as vector")
+    return vectors.select("word", _products((directions * scale).T).alias("vector"))

@@ -20,31 +20,42 @@ def communities(edges: DataFrame) -> DataFrame:
     return name_groups(with_loners, "community")
 
 
-def modularity_leaders(links: DataFrame, sweeps: int = 4, min_gain: float = 0.05) -> DataFrame:
-    """``(node, leader)`` for undirected weighted links, each given once.
+def modularity_leaders(links: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """``(node, leader, degree)`` for undirected weighted links, each given once.
 
-    In a sweep, vertices move to the neighbouring community that raises modularity most. After
-    ``sweeps`` of them the communities are contracted and become the vertices of the next level.
-    This ends with the first level that gains less than ``min_gain``; one that loses is undone.
+    In a sweep, vertices move to the neighbouring community that raises modularity most. When sweeps
+    stop paying, the communities are contracted and become the vertices of the next level. When
+    levels stop paying, the original vertices are swept once more, which frees those that an early
+    level put in the wrong group. To pay is to add ``tolerance`` of the modularity reached.
     """
-    level = scratch.measure(with_reversed(links).drop("backward"), ends=F.sum("weight"))
-    ends = float(level.totals["ends"] or 1)
-    members = _alone(level.rows, ends)
-    levels = [members.select("node", "leader")]
+    original = scratch.measure(with_reversed(links).drop("backward"), ends=F.sum("weight"))
+    ends = float(original.totals["ends"] or 1)
+    level, levels = original, []
+    members = singles = _alone(level.rows, ends)
     while True:
         before = members.totals["modularity"] or 0.0
-        for sweep in range(sweeps):
-            members = _sweep(level.rows, members, ends, seed=len(levels) * sweeps + sweep)
-        leaders = members.select("node", "leader")
-        level = scratch.measure(
-            contract(level.rows, leaders).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        )
+        members, reached = _settle(level.rows, members, ends, tolerance)
+        levels.append(members.select("node", "leader"))
+        if reached - before <= tolerance * abs(reached):
+            break
+        merged = contract(level.rows, levels[-1]).groupBy("src", "dst")
+        level = scratch.measure(merged.agg(F.sum("weight").alias("weight")))
         members = _alone(level.rows, ends)
-        gain = (members.totals["modularity"] or 0.0) - before
-        if gain > 0:
-            levels.append(leaders)
-        if gain < min_gain:
-            return final_leaders(levels[1:] or levels)
+    grouped = scratch.measure(singles.rows.drop("leader").join(final_leaders(levels), "node"))
+    refined, _ = _settle(original.rows, grouped, ends, tolerance)
+    return refined.rows.select("node", "leader", "degree")
+
+
+def _settle(
+    links: DataFrame, members: Measured, ends: float, tolerance: float
+) -> tuple[Measured, float]:
+    """Sweep until a sweep each way no longer pays; the best division seen, and its modularity."""
+    divisions, scores = [], []
+    while len(scores) < 3 or scores[-1] - max(scores[:-2]) > tolerance * abs(scores[-1]):
+        divisions.append(members)
+        members = _sweep(links, members, ends, seed=len(scores))
+        scores.append(members.totals["before"] or 0.0)
+    return divisions[scores.index(max(scores))], max(scores)
 
 
 def _alone(links: DataFrame, ends: float) -> Measured:
@@ -61,7 +72,7 @@ def _alone(links: DataFrame, ends: float) -> Measured:
 
 
 def _sweep(links: DataFrame, members: Measured, ends: float, seed: int) -> Measured:
-    """Move all vertices at once.
+    """Move all vertices at once. The total ``before`` is the modularity that they had.
 
     Communities are put in a random order, which every other sweep reverses, and a vertex may only
     move forward in it. So two vertices never swap places.
@@ -76,13 +87,19 @@ def _sweep(links: DataFrame, members: Measured, ends: float, seed: int) -> Measu
         .agg(F.sum("weight").alias("tie"))
     )
     ties = ready_for(ties, members)
-    options = lookup(ties, members.select("node", "leader as home", "degree"), ["node"])
+    homes = members.select("node", "leader as home", "degree", "inside")
     ahead = F.xxhash64(F.lit(seed // 2), "leader") < F.xxhash64(F.lit(seed // 2), "home")
+    stays = F.col("leader") == F.col("home")
     others = F.expr("volume - if(leader = home, degree, 0)")
     gain = F.col("tie") - F.col("degree") * others / ends
+    share = F.expr(f"(tie + inside - degree * volume / {ends}d) / {ends}d")
     return scratch.measure(
-        lookup(options, volumes, ["leader"], census=ties)
-        .where((F.col("leader") == F.col("home")) | (ahead if seed % 2 else ~ahead))
-        .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain, "leader"))["leader"].alias("leader"))
+        lookup(lookup(ties, homes, ["node"]), volumes, ["leader"], census=ties)
+        .where(stays | (ahead if seed % 2 else ~ahead))
+        .groupBy("node", "degree", "inside")
+        .agg(
+            F.max(F.struct(gain, "leader"))["leader"].alias("leader"),
+            F.max(F.when(stays, share)).alias("share"),
+        ),
+        before=F.sum("share"),
     )

@@ -9,12 +9,14 @@ import pyarrow as pa
 import pytest
 
 from tallyway.jobs import summaries, training
-from tallyway.models import fixed_point, word_vectors
+from tallyway.models import fixed_point, neighbours, word_vectors
+from tallyway.models.audiences import cluster_movies
 from tallyway.models.biases import fit_biases
-from tallyway.models.factors import FactorModel
+from tallyway.models.factors import FactorModel, fit_factors
 from tallyway.operators import pair_stats, rating_sketches
 from tallyway.operators.word_sketches import CountMin
 from tallyway.sources.tables import read_table
+from tests.brute_force.graph import modularity
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_same, at, frame, rows_of
 
@@ -62,6 +64,50 @@ def test_the_neighbour_search_finds_most_true_neighbours(spark, monkeypatch):
     assert len(found & {(a, b) for a in range(600) for b in nearest[a]}) >= 0.95 * 6000
 
 
+def test_the_neighbour_search_keeps_its_recall_among_many_scattered_words(spark):
+    vectors = np.random.default_rng(2).normal(size=(60_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = pa.table({"word": [str(n) for n in range(60_000)], "vector": list(vectors)})
+    closest = word_vectors.closest_words(spark.createDataFrame(table), recall=0.9)
+    found = {(int(a), int(b)) for a, _, b, _ in rows_of(closest.where("int(word) < 500"))}
+    nearest = np.argpartition(-vectors[:500] @ vectors.T, 11)[:, :11]
+    assert len(found & {(a, b) for a in range(500) for b in nearest[a]}) >= 0.9 * 5000
+
+
+def test_many_separate_audiences_are_packed_into_even_clusters(spark):
+    rated = [(f"u{a}.{u}", f"m{a}.{m}") for a in range(400) for u in range(6) for m in range(4)]
+    clusters = cluster_movies(frame(spark, rated, "user_id string, item_id string"))
+    cluster_of = {item: cluster for item, _, cluster in rows_of(clusters)}
+    links = [(f"m{a}.{m}", f"m{a}.{n}", 6) for a in range(400) for m in range(4) for n in range(m)]
+    assert modularity(links, cluster_of) > 0.9
+
+
+def test_recommendations_count_every_vote_however_few_are_read_first(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "FIRST_DEPTH", 2)
+    seen = np.random.default_rng(3).random((200, 40)) < np.linspace(0.3, 0.03, 40)
+    seen = seen[seen.sum(axis=1) > 1]
+    cells = [(str(user), str(item)) for user, item in np.argwhere(seen)]
+    rated = frame(spark, cells, "user_id string, item_id string")
+    lists = neighbours.fit_neighbours(rated).recommend(rated, k=3)
+    votes = (seen / seen.sum(axis=0)).T @ (seen / (seen.sum(axis=1, keepdims=True) - 1))
+    best = -np.sort(-np.where(seen, 0, seen @ votes))[:, :3]
+    expected = [(str(user), pos + 1, score) for (user, pos), score in np.ndenumerate(best)]
+    assert_same(lists.select("user_id", "pos", "score"), expected)
+
+
+def test_factors_are_fitted_for_as_long_as_that_pays(spark):
+    tastes = np.random.default_rng(4).normal(size=(2, 30, 2))
+    cells = np.ndenumerate(10 * tastes[0] @ tastes[1].T)
+    rows = [(str(u), str(m), round(score)) for (u, m), score in cells if (7 * u + m * m) % 3]
+    ratings = frame(spark, rows, "user_id string, item_id string, rating int")
+
+    def error(tolerance):
+        predicted = fit_factors(ratings, rank=2, tolerance=tolerance).predict(ratings)
+        return predicted.selectExpr("avg(pow(prediction - rating, 2))").first()[0]
+
+    assert error(0.2) < error(1e9)
+
+
 def test_a_tiny_summary_stays_tiny_and_never_undercounts(spark, tmp_path):
     lines = frame(spark, [(" ".join([f"w{n}"] * n),) for n in range(1, 60)], "line string")
     summaries.write_word_summary(lines, str(tmp_path / "out"), CountMin(depth=2, width=8))
@@ -88,6 +134,13 @@ def test_similar_movies_are_found_among_audiences_larger_than_the_probes(spark):
     assert_same(found, [("a", "b", 0.35), ("a", "d", 0.1**0.5)])
 
 
+def test_a_lower_threshold_asks_enough_raters_to_find_weak_pairs(spark):
+    rated = [(str(940 * item + user), f"m{item:02}") for item in range(60) for user in range(1000)]
+    table = frame(spark, rated, "user_id string, item_id string")
+    found = rating_sketches.similar_audiences(table, min_similarity=0.05)
+    assert_same(found, [(f"m{item:02}", f"m{item + 1:02}", 0.06) for item in range(59)])
+
+
 def test_similarity_is_exact_for_the_largest_ratings(spark):
     top = 2**31 - 1
     scores = {"a": [top, top - 1, top - 2], "b": [top - 2, top - 1, top], "c": [0, 0, 0]}
