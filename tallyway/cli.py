@@ -13,7 +13,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway import streaming
-from tallyway.jobs import co_ratings, ingest, merges, reconcile, routes, summaries, text, training
+from tallyway.jobs import (
+    audit,
+    backtest,
+    co_ratings,
+    history,
+    ingest,
+    merges,
+    reconcile,
+    routes,
+    summaries,
+    text,
+    training,
+)
 from tallyway.operators.graph.search import NegativeCycleError
 from tallyway.operators.graph.structure import complete_edges
 from tallyway.plans.catalog import REPORTS
@@ -32,6 +44,7 @@ MERGES = {
     "ratings": (merges.load_current_ratings, merges.upsert_ratings),
     "pair-totals": (merges.load_pair_totals, merges.merge_pair_totals),
     "links": (merges.load_links, merges.merge_link_changes),
+    "link-history": (history.load_link_history, history.merge_link_history),
     "routes": (routes.load_route_table, routes.refresh_route_table),
 }
 
@@ -69,6 +82,7 @@ SWITCHES = {
     "--many-files": "write the report as several files, in name order",
     "--exhaustive": "compare all cycle-free routes, so that negative cycles are allowed",
     "--ignore-names": "treat each side as one file",
+    "--merge-parts": "treat the part-* files of a folder as one file",
 }
 
 
@@ -121,6 +135,21 @@ def resumable_paths(
     return {"finished": found is not None}
 
 
+def publish_routes(spark: SparkSession, source: str, edges_path: str, report_dir: str) -> None:
+    """Write the cheapest routes in a Parquet edge table as a report that can be audited."""
+    audit.publish_routes(spark.read.parquet(edges_path), source, report_dir)
+
+
+def audit_routes(spark: SparkSession, report_dir: str, edges_path: str, output_dir: str) -> object:
+    """Check whether a report's routes still exist, cost the same and are the cheapest."""
+    return audit.audit_routes(spark.read.parquet(edges_path), report_dir, output_dir)
+
+
+def backtest_lists(spark: SparkSession, log_path: str, feed_path: str, output_dir: str) -> None:
+    """Test recommendations from a Parquet rating log against later rating text files."""
+    backtest.backtest(spark.read.parquet(log_path), read_lines(spark, feed_path), output_dir)
+
+
 def summarize(spark: SparkSession, kind: str, input_path: str, output_dir: str) -> None:
     """Save an index or a sketch of a Parquet table of text lines or of ratings."""
     SUMMARIES[kind](spark.read.parquet(input_path), output_dir)
@@ -194,7 +223,11 @@ def build_parser() -> argparse.ArgumentParser:
     command("co-rating-tuples", co_ratings.co_ratings_as_tuples, f"{in_out} --strict --keep-table")
     route_switches = "--strict --many-files --exhaustive"
     command("shortest-paths", routes.shortest_paths, f"source {in_out} {route_switches}")
-    command("check", reconcile.check_outputs, "expected_path actual_path output_dir --ignore-names")
+    pairing = "--ignore-names --merge-parts"
+    command("check", reconcile.check_outputs, f"expected_path actual_path output_dir {pairing}")
+    command("publish-routes", publish_routes, "source edges_path report_dir")
+    command("audit-routes", audit_routes, "report_dir edges_path output_dir")
+    command("backtest", backtest_lists, "log_path feed_path output_dir")
     command("load", load, "input_path store_dir --strict", LOADS)
     command("summarize", summarize, in_out, SUMMARIES)
     command("train", train, in_out, MODELS)

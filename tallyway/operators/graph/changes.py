@@ -34,17 +34,21 @@ def invalid_changes(changes: DataFrame) -> DataFrame:
     return changes.withColumn("reason", F.expr(_FAULT)).where("reason is not null")
 
 
+def valid_changes(changes: DataFrame) -> DataFrame:
+    """The other changes as versions of their links, with a null weight for a removal."""
+    return changes.where(f"{_FAULT} is null").selectExpr(
+        "src", "dst", "if(change_kind = 'set', weight, null) as weight", "changed_at", "change_id"
+    )
+
+
 def apply_changes(versions: DataFrame, changes: DataFrame) -> DataFrame:
     """Let the latest ``changed_at``, then the highest ``change_id``, decide each link.
 
     ``old_weight`` is added: the link's weight before, null if it was absent.
     """
-    valid = changes.where(f"{_FAULT} is null").selectExpr(
-        "src", "dst", "if(change_kind = 'set', weight, null) as weight", "changed_at", "change_id"
-    )
     return (
         versions.withColumn("old_weight", F.col("weight"))
-        .unionByName(valid, allowMissingColumns=True)
+        .unionByName(valid_changes(changes), allowMissingColumns=True)
         .groupBy("src", "dst")
         .agg(
             F.max(F.struct("changed_at", "change_id", "weight")).alias("last"),

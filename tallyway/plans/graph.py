@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.jobs import ingest, merges
+from tallyway.jobs import audit, ingest, merges
 from tallyway.jobs import routes as route_jobs
 from tallyway.operators.graph import components, enumeration, requests, routes, structure, traffic
 from tallyway.operators.graph.alternatives import cheapest_alternatives
+from tallyway.operators.graph.chokepoints import chokepoints
 from tallyway.operators.graph.communities import communities
 from tallyway.operators.graph.pagerank import pagerank
 from tallyway.operators.graph.reach import estimate_reach
@@ -106,6 +107,19 @@ def shortest_paths_refresh(spark: SparkSession, tables: str, source: str = SOURC
     return route_jobs.refresh_route_table(_changes(spark, tables), store_dir, "changes")
 
 
+def route_audit_job(spark: SparkSession, tables: str, source: str = SOURCE) -> DataFrame:
+    """The verdict, after ``edge_changes``, on every route of a report of the stored graph."""
+    report_dir, output_dir = scratch.new_path(spark), scratch.new_path(spark)
+    audit.publish_routes(_edges(spark, tables), source, report_dir)
+    audit.audit_routes(edges_merge(spark, tables), report_dir, output_dir)
+    return spark.read.parquet(f"{output_dir}/verdicts")
+
+
+def route_chokepoints(spark: SparkSession, tables: str, source: str = SOURCE) -> DataFrame:
+    """The vertices that every route from a source to a destination must pass."""
+    return chokepoints(_edges(spark, tables), source)
+
+
 def shortest_paths_many_sources(spark: SparkSession, tables: str) -> DataFrame:
     """The cheapest routes from each of ``route_sources``."""
     found = routes.routes_from_each(_edges(spark, tables), _sources(spark, tables))

@@ -111,6 +111,19 @@ ends AS (SELECT node FROM vertices UNION SELECT unnest([src, dst]) FROM merged)
 SELECT node, earlier.cost AS old_cost, later.cost AS new_cost
 FROM ends LEFT JOIN earlier USING (node) LEFT JOIN later USING (node) WHERE node <> 'N0'"""
 
+ROUTE_AUDIT_JOB = f"""
+WITH RECURSIVE {_MERGED},
+{best_routes("earlier", "FROM edges")},
+{best_routes("later", "FROM merged")},
+legs AS (SELECT node, cost, unnest(path[:-2]) AS src, unnest(path[2:]) AS dst FROM earlier),
+priced AS (
+    SELECT node, cost AS reported_cost,
+           if(count(weight) = count(*), sum(weight)::BIGINT, NULL) AS current_cost
+    FROM legs LEFT JOIN merged USING (src, dst) GROUP BY node, cost)
+SELECT priced.*, CASE WHEN current_cost IS NULL THEN 'broken' WHEN cost < current_cost THEN 'beaten'
+                      WHEN current_cost <> reported_cost THEN 'mispriced' ELSE 'ok' END AS verdict
+FROM priced LEFT JOIN later USING (node)"""
+
 SHORTEST_PATHS_MANY_SOURCES = f"""
 WITH RECURSIVE {_GRAPH}, {best_routes("best", "FROM edges", _SOURCES)}
 SELECT source, node, cost, array_to_string(path, '-') AS path FROM best WHERE node <> source"""

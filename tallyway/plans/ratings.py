@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.jobs import ingest, merges, summaries, training
+from tallyway.jobs.backtest import backtest
 from tallyway.models.audiences import cluster_movies
 from tallyway.models.biases import fit_biases
 from tallyway.models.strengths import fit_strengths
 from tallyway.operators import pair_stats, pairs, rating_sketches, ratings, recommend, reconcile
 from tallyway.operators.graph import routes
-from tallyway.operators.graph.search import search, start_labels
+from tallyway.operators.graph.paths import best_routes
 from tallyway.operators.itemsets import frequent_sets
 from tallyway.sources import scratch
 from tallyway.sources.tables import read_table
@@ -78,13 +79,13 @@ def rating_pairs_arrival(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def co_ratings(spark: SparkSession, tables: str) -> DataFrame:
-    """For every movie pair, the users who rated both and their ratings, sorted by pair."""
-    return pairs.rater_lists(scratch.save(rating_pairs(spark, tables)), sort_keys=True)
+    """For every movie pair, in order, the users who rated both; a row takes 100,000 of them."""
+    return co_rating_pages(spark, tables, page_size=100_000)
 
 
 def co_rating_pages(spark: SparkSession, tables: str, page_size: int = 100) -> DataFrame:
-    """The same rater lists cut into pages, so that no row is large however popular the pair."""
-    return pairs.rater_pages(rating_pairs(spark, tables), page_size)
+    """The rater lists in pages of a chosen size, sorted by pair and page."""
+    return pairs.rater_pages(scratch.save(rating_pairs(spark, tables)), page_size)
 
 
 def reconcile_pair_tables(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,7 +134,7 @@ def movie_similarity_routes(spark: SparkSession, tables: str) -> DataFrame:
     rated = _rated(spark, tables)
     movies = scratch.save(ratings.audience_sizes(rated).withColumnRenamed("item_id", "node"))
     most_rated = movies.orderBy(F.desc("n_raters"), "node").limit(1).select("node")
-    chains = search(pair_stats.similarity_edges(rated), start_labels(most_rated, paths=True))
+    chains = best_routes(pair_stats.similarity_edges(rated), most_rated)
     others = movies.join(chains, "node", "left").where("hops is null or hops > 0")
     return routes.as_report(others).withColumnRenamed("node", "item_id")
 
@@ -143,6 +144,13 @@ def user_recommendations(spark: SparkSession, tables: str, k: int = 10) -> DataF
     return recommend.co_rated_recommendations(_rated(spark, tables), k)
 
 
+def recommendation_backtest_job(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """How well co-rated and popular movies from the log foretell a user's ratings in the feed."""
+    output_dir = scratch.new_path(spark)
+    backtest(_log(spark, tables), _feed(spark, tables), output_dir, k)
+    return spark.read.parquet(f"{output_dir}/scores")
+
+
 def slope_one_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Each active user's newest rating, predicted from the rating differences of movie pairs."""
     return recommend.slope_one(*ratings.hold_out_newest(_current(spark, tables)))

@@ -103,18 +103,19 @@ raters AS (
                ORDER BY user_id DESC, rating_a DESC NULLS LAST, rating_b DESC NULLS LAST) AS place
     FROM ({RATING_PAIRS}))"""
 
-CO_RATINGS = f"""
-WITH {_RATERS}
-SELECT item_a, item_b, count(*) AS n_entries,
-       '[' || string_agg(entry, ',' ORDER BY place) || ']' AS raters
-FROM raters GROUP BY ALL"""
 
-CO_RATING_PAGES = f"""
+def _pages(size: int) -> str:
+    return f"""
 WITH {_RATERS}
-SELECT item_a, item_b, (place + 99) // 100 AS page, count(*) AS n_entries,
+SELECT item_a, item_b, (place - 1) // {size} + 1 AS page, count(*) AS n_entries,
        '[' || string_agg(entry, ',' ORDER BY place) || ']' AS raters
 FROM raters GROUP BY ALL"""
 
+
+CO_RATINGS = _pages(100_000)
+
+CO_RATING_PAGES = _pages(100)
+
 RECONCILE_PAIR_TABLES = f"""
 WITH records AS (
     SELECT 'missing' AS side, * FROM ({RATING_PAIRS})
@@ -168,6 +169,26 @@ SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, it
        item_id, score
 FROM scores ANTI JOIN rated USING (user_id, item_id) QUALIFY pos <= 10"""
 
+RECOMMENDATION_BACKTEST_JOB = f"""
+WITH {FEED}, {OVERLAPS},
+targets AS (
+    SELECT DISTINCT user_id, item_id
+    FROM feed ANTI JOIN rated USING (user_id, item_id)
+    WHERE user_id IN (SELECT user_id FROM rated)),
+tested AS (SELECT user_id, count(*) AS n_targets FROM targets GROUP BY user_id),
+lists AS (
+    SELECT 'co_rated' AS model, user_id, item_id, pos FROM ({USER_RECOMMENDATIONS})
+    UNION ALL
+    SELECT 'popular', user_id, item_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY n DESC, item_id) AS pos
+    FROM (FROM tested, audience) ANTI JOIN rated USING (user_id, item_id) QUALIFY pos <= 10)
+SELECT model, user_id, n_targets, count(pos) AS n_hits,
+       coalesce(sum(1 / log2(pos + 1)), 0)
+           / list_sum([1 / log2(place + 2) FOR place IN range(least(10, n_targets))]) AS ndcg
+FROM (SELECT *, unnest(['co_rated', 'popular']) AS model FROM tested)
+LEFT JOIN (FROM lists SEMI JOIN targets USING (user_id, item_id)) USING (model, user_id)
+GROUP BY model, user_id, n_targets"""
+
 SLOPE_ONE_PREDICTIONS = f"""
 WITH {CURRENT},
 held_out AS (

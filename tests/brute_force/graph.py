@@ -174,6 +174,27 @@ def check_route_vertex_load(rows, db):
     assert_same(rows, traffic.items())
 
 
+def check_route_chokepoints(rows, db):
+    graph = Graph.read(db)
+
+    def reached(closed=None):
+        found, waiting = {SOURCE}, [SOURCE]
+        while waiting:
+            fresh = graph.out.get(waiting.pop(), {}).keys() - found - {closed}
+            found |= fresh
+            waiting += fresh
+        return found - {SOURCE}
+
+    everything = reached()
+    cut_off = {gate: everything - reached(gate) - {gate} for gate in everything}
+    expected = []
+    for node in everything:
+        gates = [gate for gate in everything if node in cut_off[gate]]
+        last = min(gates, key=lambda gate: len(cut_off[gate]), default=None)
+        expected.append((node, len(gates), last, len(cut_off[node])))
+    assert_same(rows, expected)
+
+
 def check_connected_components(rows, db):
     assert_same(rows, _named(Graph.read(db).undirected().strong_components()))
 

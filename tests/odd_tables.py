@@ -225,10 +225,14 @@ def write_odd_tables(folder: Path) -> Path:
     return folder
 
 
-def write_crawled_ratings(folder: Path) -> Path:
-    """Write a rating log in which one account has rated every movie."""
+def write_crawled_ratings(folder: Path, crawlers: int) -> Path:
+    """Write a rating log in which one or two accounts rated every movie, and any others many."""
     random = Random(7)
-    crawled = [(10_000 + n, "crawler", f"M{n}", n % 5, at(1), at(1)) for n in range(300)]
+    crawled = [
+        (10_000 * (crawler + 1) + n, f"crawler{crawler}", f"M{n}", (n + crawler) % 5, at(1), at(1))
+        for crawler in range(crawlers)
+        for n in range(0, 300, max(crawler, 1))
+    ]
     log = arrow_table(_movie_ratings(random) + crawled, SCHEMAS["movie_ratings"])
     pq.write_table(log, folder / "movie_ratings.parquet")
     return folder

@@ -35,6 +35,10 @@ def edges(tmp_path):
         "co-rating-tuples in out --keep-table",
         "shortest-paths S in out --many-files --exhaustive",
         "load edges in store",
+        "check approved run out --merge-parts",
+        "publish-routes S edges report",
+        "audit-routes report edges out",
+        "backtest log feed out",
         "train topics in out",
         "resumable-paths S edges run --max-steps 3",
     ],

@@ -7,11 +7,15 @@ from random import Random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tallyway.operators.graph import components, enumeration, routes, search, traffic
 from tallyway.operators.graph.alternatives import cheapest_alternatives
+from tallyway.operators.graph.communities import communities
+from tallyway.operators.graph.chokepoints import chokepoints
 from tallyway.operators.graph.search import NegativeCycleError
 from tallyway.operators.graph.spanning import spanning_forest
+from tallyway.operators.graph.structure import undirected_links
 from tallyway.sources.tables import SCHEMAS
 from tests.brute_force import graph as brute_force
 from tests.support import arrow_table, as_if_large, assert_same, frame, rows_of
@@ -53,6 +57,43 @@ def test_a_long_route_improves_labels_that_were_set_aside(spark):
     assert_same(found, [(f"v{n}", n, n, [f"v{m}" for m in range(n + 1)]) for n in range(1, 16)])
 
 
+def test_no_path_travels_while_costs_are_relaxed(spark, monkeypatch):
+    run, columns = search.Search.run, []
+
+    def recording(self, labels, **options):
+        columns.extend(labels.columns)
+        return run(self, labels, **options)
+
+    monkeypatch.setattr(search.Search, "run", recording)
+    found = routes.cheapest_routes(graph(spark, "S,A,-2 A,B,9000000000000000000"), "S")
+    assert_same(found, [("A", -2, 1, ["S", "A"]), ("B", 9 * 10**18 - 2, 2, ["S", "A", "B"])])
+    assert columns == ["node", "cost", "active"]
+
+
+def test_a_repair_wakes_only_the_vertices_next_to_the_change(spark, monkeypatch):
+    fan = " ".join(f"S,v{n},1 v{n},w{n},1" for n in range(1, 30))
+    tree = routes.route_tree(graph(spark, f"{fan} S,v0,1 v0,w0,1 v7,w0,5"), "S")
+    search_on, woken = routes.search_on, []
+
+    def recording(links, labels, senders):
+        woken.extend(rows_of(senders.join(labels, "node", "semi")))
+        return search_on(links, labels, senders)
+
+    monkeypatch.setattr(routes, "search_on", recording)
+    removal = frame(spark, [("S", "v0", None, 1)], f"{EDGES}, old_weight bigint")
+    repaired = routes.repair_tree(tree, graph(spark, f"{fan} v0,w0,1 v7,w0,5"), removal)
+    assert woken == [("v7",)]
+    assert_same(repaired.exceptAll(tree).select("node", "cost", "previous"), [("w0", 6, "v7")])
+
+
+def test_weakly_separated_communities_of_a_large_graph_are_found(spark):
+    inside = "src - src % 1500 + pmod(xxhash64(id, 1), 1500)"
+    edges = spark.range(240_000).selectExpr("id", "id % 6000 as src", "1 as weight")
+    edges = edges.withColumn("dst", F.expr(f"if(id < 144000, {inside}, pmod(xxhash64(id), 6000))"))
+    community = {node: name for node, name, _ in rows_of(communities(edges))}
+    assert brute_force.modularity(rows_of(undirected_links(edges)), community) >= 0.3
+
+
 def test_repeated_edges_multiply_along_a_route(spark):
     edges = graph(spark, "S,A,1 " * 4 + "A,B,1 " * 3)
     with as_if_large(spark):
@@ -85,6 +126,13 @@ def test_long_chains_contract_in_few_passes(spark):
     assert_same(spanning_forest(edges), chain)
 
 
+def test_chokepoints_on_routes_longer_than_one_mask(spark):
+    chain = [(f"N{n}", f"N{n + 1}", 1) for n in range(70)]
+    detour = [("N61", "X", 1), ("X", "Y", 1), ("Y", "Z", 1), ("Z", "N65", 1), ("N69", "N3", 1)]
+    found = chokepoints(frame(spark, chain + detour, EDGES), "N0")
+    brute_force.check_route_chokepoints(rows_of(found), database(chain + detour))
+
+
 def test_there_may_be_fewer_alternatives_than_asked_for(spark):
     edges = graph(spark, "S,A,0 A,S,0 A,B,0 B,A,0 A,T,1 A,T,2 S,T,5")
     found = cheapest_alternatives(edges, "S", "T", 5)

@@ -53,11 +53,13 @@ def folder(request, spark, data_dir, tmp_path_factory):
     match request.cls.tables:
         case "sample":
             yield data_dir / "sf0.001"
+        case "larger sample":
+            yield data_dir / "sf0.01"
         case "odd":
             yield write_odd_tables(tmp_path_factory.mktemp("odd"))
         case "crawled":
-            with patch.object(pairs, "GIANT_PAIRS", 1000):
-                yield write_crawled_ratings(tmp_path_factory.mktemp("crawled"))
+            with patch.object(pairs, "HEAVY_BASKET", 70):
+                yield write_crawled_ratings(tmp_path_factory.mktemp("log"), request.cls.crawlers)
         case "empty":
             yield write_empty_tables(tmp_path_factory.mktemp("empty"))
         case "large":
@@ -81,6 +83,48 @@ class TestOnSampleTables:
         verify(name, results[name].result(), folder)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "graph_communities",
+        "movie_clusters",
+        "file_topics",
+        "rating_factor_model",
+        "learned_recommendations",
+        "approx_similar_movies",
+        "approx_similar_users",
+    ],
+)
+class TestQualityOnSampleTables:
+    tables = "larger sample"
+
+    def test_report(self, name, results, folder):
+        verify(name, results[name].result(), folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "shortest_paths_many_sources",
+        "shortest_paths_refresh",
+        "route_chokepoints",
+        "triangle_counts",
+        "file_topics",
+        "inverted_index",
+        "approx_frequent_words",
+        "co_rating_pages",
+        "co_ratings_merge",
+        "user_recommendations",
+        "reconcile_verdicts",
+    ],
+)
+class TestEachFamilyWithPlansForLargeData:
+    tables = "large"
+
+    def test_report(self, name, results, folder):
+        verify(name, results[name].result(), folder)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -94,12 +138,20 @@ class TestOnSampleTables:
     ],
 )
 class TestWithADominantUser:
-    tables = "crawled"
+    tables, crawlers = "crawled", 1
 
     def test_report(self, name, results, folder):
         verify(name, results[name].result(), folder)
 
 
+class TestWithTwoEqualCrawlers(TestWithADominantUser):
+    crawlers = 2
+
+
+class TestWithSeveralCrawlers(TestWithADominantUser):
+    crawlers = 5
+
+
 @pytest.mark.thorough
 class TestOnEmptyTables(TestOnOddRows):
     tables = "empty"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyway.jobs import ingest, merges, routes
+from tallyway.jobs import audit, history, ingest, merges, routes
 from tallyway.operators.graph.search import NegativeCycleError
 from tallyway.sources.records import RejectedInputError
 from tallyway.sources.store import TableStore
@@ -45,6 +45,13 @@ def test_only_new_files_are_loaded(spark, store_dir):
     assert_same(store.read("quarantine"), rejected)
 
 
+def test_another_file_of_a_known_name_is_loaded(spark, store_dir):
+    one, other = feed(spark, "ratings.txt", "u::m::1"), feed(spark, "ratings.txt", "u::m::2")
+    loads = [ingest.load_ratings(lines, store_dir).n_accepted for lines in (one, other, one, other)]
+    assert loads == [1, 1, 0, 0]
+    assert_same(TableStore(spark, store_dir).read("accepted").select("rating"), [(1,), (2,)])
+
+
 def test_a_strict_load_publishes_nothing(spark, store_dir):
     with pytest.raises(RejectedInputError):
         ingest.load_edges(feed(spark, "mon", "a,b,1", "a,b,1.5"), store_dir, strict=True)
@@ -86,6 +93,35 @@ def test_an_older_change_does_not_revive_a_link(spark, store_dir):
     assert_same(quarantine.select("change_id", "reason"), [(3, "unknown_kind")])
 
 
+def test_a_late_change_corrects_the_history_of_its_link(spark, store_dir):
+    history.load_link_history(edges(spark, ("a", "b", 5), ("a", "b", 7), ("c", "c", 1)), store_dir)
+    first = changes(spark, (1, "a", "b", "set", 8, at(9)), (2, "a", "b", "remove", None, at(20)))
+    history.merge_link_history(first, store_dir, "1")
+    late = changes(
+        spark,
+        (3, "a", "b", "set", 8, at(4)),
+        (4, "a", "b", "set", 6, at(25)),
+        (5, "a", "b", "set", 8, at(25)),
+        (6, "a", "b", "SET", 1, at(1)),
+    )
+    for batch_id in "2", "2 again":
+        periods = history.merge_link_history(late, store_dir, batch_id)
+    expected = [(1, 5, None, at(4)), (2, 8, at(4), at(20)), (3, 8, at(25), None)]
+    assert_same(periods, [*(("a", "b", *row) for row in expected), ("c", "c", 1, 1, None, None)])
+    assert_same(history.links_as_of(periods, at(22)), [("c", "c", 1)])
+    assert history.read_quarantine(spark, store_dir).count() == 1
+
+
+def test_an_audit_lists_the_faulty_routes(spark, tmp_path):
+    old = [("S", "A", 1), ("S", "B", 5), ("S", "C", 1), ("C", "D", 1)]
+    new = [("S", "A", 1), ("S", "B", 5), ("S", "C", 2), ("A", "B", 1), ("A", "D", 1)]
+    report, out = str(tmp_path / "report"), str(tmp_path / "out")
+    audit.publish_routes(edges(spark, *old), "S", report)
+    assert audit.audit_routes(edges(spark, *new), report, out) == dict.fromkeys(audit.VERDICTS, 1)
+    faults = spark.read.parquet(f"{out}/faults").select("node", "current_cost", "verdict")
+    assert_same(faults, [("B", 5, "beaten"), ("C", 2, "mispriced"), ("D", None, "broken")])
+
+
 def test_routes_follow_changes_and_survive_a_failed_refresh(spark, store_dir):
     graph = edges(spark, ("S", "A", 1), ("A", "B", 1), ("S", "B", 9))
     routes.load_route_table(graph, "S", store_dir)
