@@ -7,21 +7,27 @@ the stage's operator in ``tallyway.llm`` describes.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.llm.decontamination import drop_contaminated
 from tallyway.llm.language import keep_identified
 from tallyway.llm.mixing import mix_sources
+from tallyway.llm.packing import write_packed
 from tallyway.llm.queries import (
     EVEN_MIX,
+    default_vocabulary,
     language_model_of,
     pack_in_working_storage,
     read_corpus_table,
 )
 from tallyway.llm.rows import unwrap, wrap
 from tallyway.llm.simhash import drop_near_duplicates
-from tallyway.sources import scratch
+from tallyway.session import build_session
+from tallyway.sources import files, scratch
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +65,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one reads the Parquet table of the one before."""
-    *filters, (_, last) = STAGES
+def curate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages but the last to ``documents``. Each reads the Parquet of the one before."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in filters:
+    for _, stage in STAGES[:-1]:
         docs = scratch.save(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``, and return the packed sequences."""
+    return pack_tokens(spark, curate(spark, sf_dir), sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and keep the packed sequences as NumPy files in a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables_dir")
+    parser.add_argument("output_dir")
+    parser.add_argument("--vocabulary", help="a .tiktoken, .json or .model file")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    vocabulary = arguments.vocabulary or default_vocabulary()
+    files.require_absent(spark, arguments.output_dir)
+    write_packed(curate(spark, arguments.tables_dir), arguments.output_dir, vocabulary)
+
+
+if __name__ == "__main__":
+    main()

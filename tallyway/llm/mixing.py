@@ -73,6 +73,7 @@ def mix_sources(
     through a new permutation of the blocks, and drawing stops before the document that would exceed
     the source's quota. So no document is seen twice before all of its source were seen once.
     ``position``, from 0, is the order to read the mix in, with the sources' blocks interleaved.
+    Each partition of the result is an even sample of the mix, in that order.
 
     ``tokens`` gives a document's ``n_tokens``, by default its words; null or negative counts as 0.
     A null ``source`` is a source of its own, and one without tokens gives no rows. Rows equal in
@@ -105,7 +106,7 @@ def mix_sources(
     progress = (middle / F.greatest("quota", F.lit(1))).alias("progress")
     timed = drawn.where("spent <= quota").select("origin", *in_turn, progress)
     plan = number_rows(timed, [], ["progress", "origin", *in_turn], "number")
-    mixed = rows.join(plan, ["origin", "unit"])
+    mixed = rows.join(plan, ["origin", "unit"]).sortWithinPartitions("number")
     return unwrap(
         mixed, n_tokens=F.col("n_tokens"), epoch=F.col("epoch"), position=F.col("number") - 1
     )

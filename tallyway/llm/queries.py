@@ -24,8 +24,6 @@ from tallyway.sources.tables import for_every_core
 
 # Nearly equal weights, as long as no source has to be seen more than twice.
 EVEN_MIX = Recipe(target_entropy=0.999, max_epochs=2.0)
-# The vocabulary to use if none is named, in the folder that the variable TOKENIZER_DIR gives.
-DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -136,10 +134,15 @@ def pack_in_working_storage(docs: DataFrame, vocabulary: str | None = None) -> D
     """Write packed sequences that last as long as the session, and read them back."""
     spark = docs.sparkSession
     folder = scratch.new_path(spark)
-    write_packed(docs, folder, vocabulary or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}")
+    write_packed(docs, folder, vocabulary or default_vocabulary())
     return read_packed(spark, folder)
 
 
+def default_vocabulary() -> str:
+    """A byte-level BPE for many languages, in the folder that the variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "documents", "doc_id", "text")
 

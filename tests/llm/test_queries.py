@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tallyway.llm import queries, queries_sql
+from tallyway.llm.__main__ import main
 from tallyway.sources import scratch
 from tests.llm.support import awkward_texts, documents
 from tests.llm.test_neighbours import plain_neighbours
 from tests.llm.test_simhash import plain_groups
 from tests.llm.test_substrings import plain_cuts
 from tests.support import assert_same, connect, rows_of
+from tests.test_recovery import lose_executor_data
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+STATED_IN_SQL = ["repeated_lines", "archived_pages", "benchmark_overlap"]
 
 
 @pytest.fixture(scope="module")
@@ -25,35 +29,51 @@ def folder(data_dir):
     return str(data_dir / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    """The queries' rows, computed side by side while shuffle files keep getting lost."""
+
+    def run(name):
+        return getattr(queries, name)(spark, folder).toArrow()
+
+    names = [*STATED_IN_SQL, "near_duplicates", "repeated_passages", "embedding_neighbours"]
+    with ThreadPoolExecutor() as pool:
+        running = {name: pool.submit(run, name) for name in names}
+        for _ in range(4):
+            wait(running.values(), timeout=1.5)
+            lose_executor_data(spark)
+    return {name: rows_of(result.result()) for name, result in running.items()}
+
+
 def table(folder: str, name: str, *columns: str) -> list[tuple]:
     return rows_of(pq.read_table(f"{folder}/{name}.parquet", columns=list(columns) or None))
 
 
-@pytest.mark.parametrize("name", ["repeated_lines", "archived_pages", "benchmark_overlap"])
-def test_queries_match_their_sql(spark, folder, name):
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_queries_match_their_sql(results, folder, name):
     expected = connect(folder).sql(getattr(queries_sql, name.upper())).fetchall()
-    assert_same(getattr(queries, name)(spark, folder), expected)
+    assert_same(results[name], expected)
 
 
-def test_near_duplicates(spark, folder):
+def test_near_duplicates(results, folder):
     expected = plain_groups(table(folder, "documents", "doc_id", "text"))
-    assert_same(queries.near_duplicates(spark, folder), expected)
+    assert_same(results["near_duplicates"], expected)
 
 
-def test_repeated_passages(spark, folder):
+def test_repeated_passages(results, folder):
     rows = table(folder, "documents", "doc_id", "text")
     sizes = {doc_id: len((text or "").encode()) for doc_id, text in rows}
     expected = [
         (doc, sizes[doc], sizes[doc] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc, spans, kept in plain_cuts(rows, 50)
     ]
-    assert_same(queries.repeated_passages(spark, folder), expected)
+    assert_same(results["repeated_passages"], expected)
 
 
-def test_embedding_neighbours(spark, folder):
+def test_embedding_neighbours(results, folder):
     rows = table(folder, "embeddings", "vec_id", "embedding")
     expected = plain_neighbours(rows, [row for row in rows if row[0] % 50 == 0], 5)
-    assert_same(queries.embedding_neighbours(spark, folder), expected)
+    assert_same(results["embedding_neighbours"], expected)
 
 
 def test_document_shards(spark, folder):
@@ -70,6 +90,11 @@ def test_held_out_languages(spark, folder):
     assert sum(truth[row.doc_id] == row.lang_pred for row in held_out) >= 0.9 * len(held_out)
 
 
+def test_the_command_line_writes_a_result(spark, folder, tmp_path):
+    main(["document_shards", folder, str(tmp_path / "out")])
+    assert pq.read_table(tmp_path / "out").num_rows == len(table(folder, "documents"))
+
+
 def run_stages(spark, docs, folder):
     """The ids after each stage but the last, and the packed sequences."""
     *filters, (_, last) = corpus_pipeline.STAGES
