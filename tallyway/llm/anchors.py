@@ -1,11 +1,11 @@
 """Routing text to suffix-array shards so that equal strings always meet.
 
-A *window* is a string of the length that counts as a repeat. Its *anchor* is the substring of half
-that length with the least hash (a minimizer), so equal windows have equal anchors, and so do most
-neighbouring ones. A window whose anchor is in no other document can't be a repeat. The others get a
-*route* that depends only on the anchor: the first document that holds it, which keeps a copied
-passage in one piece, or the anchor's own hash if it is *crowded*, which spreads a large group of
-copies over all shards. A collision of hashes only sends along text that was not needed.
+A *window* is a string of the length that counts as a repeat. Its *anchor* is the substring of two
+thirds that length with the least hash (a minimizer), so equal windows have equal anchors, as do
+most neighbouring ones. A window whose anchor is in no other document can't be a repeat. The others
+get a *route* that depends only on the anchor: the first document that holds it, which keeps a
+copied passage in one piece, or the anchor's own hash if it is *crowded*, which spreads a large
+group of copies over all shards. A collision of hashes only sends along needless text.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from tallyway.llm.rows import (
     map_batches,
     run_starts,
     runs,
+    stable_order,
 )
 
 # An anchor that occurs more often than this is crowded.
@@ -81,7 +82,8 @@ def _anchored_runs(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.nd
     places = np.searchsorted(changes, bounds[:-1], "right")
     starts = np.insert(changes, places, bounds[:-1])
     hashes = np.insert(hashes, places, hashes[places - 1])
-    text = np.searchsorted(bounds[:-1], starts, "right") - 1
+    per_text = np.diff(starts.searchsorted(bounds[:-1]), append=len(starts))
+    text = np.repeat(np.arange(len(texts)), per_text)
     sizes = np.minimum(np.append(starts[1:], windows), bounds[text + 1] - width + 1) - starts
     real = np.flatnonzero(sizes > 0)
     text, hashes = text[real], _mixed(_mixed(hashes[real]))
@@ -95,7 +97,7 @@ def _anchored_runs(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.nd
 
 def _minimizers(data: bytes, windows: int, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The windows at which the anchor changes, and the anchors' hashes."""
-    length = max(width // 2 // 8 * 8, min(width, 8))
+    length = max(2 * width // 3 // 8 * 8, min(width, 8))
     choices = width - length + 1
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     unused = np.uint64(8 * max(8 - length, 0))
@@ -117,20 +119,20 @@ def _route(buckets: int, batches: Batches) -> Batches:
     records = _unpacked(batches, _ANCHORED)
     if not len(records):
         return
-    order = np.argsort(records["anchor"])
-    anchors, doc_ids = records["anchor"][order], records["doc_id"][order]
+    records = records.take(stable_order(records["anchor"]))
+    anchors, doc_ids = records["anchor"], records["doc_id"].copy()
     firsts = run_starts(anchors)
-    sizes = np.diff(firsts, append=len(order))
+    sizes = np.diff(firsts, append=len(records))
     earliest = np.minimum.reduceat(doc_ids, firsts)
-    crowded = np.logical_or.reduceat(records["crowded"][order], firsts) | (sizes > CROWD)
+    crowded = np.logical_or.reduceat(records["crowded"], firsts) | (sizes > CROWD)
     shared = crowded | (np.maximum.reduceat(doc_ids, firsts) > earliest)
-    records = records[order[np.repeat(shared, sizes)]]
+    records = records.compress(np.repeat(shared, sizes))
     routed = np.empty(len(records), _ROUTED)
     for name, _ in _PLACE:
         routed[name] = records[name]
     routes = np.where(crowded, anchors[firsts], earliest)
     routed["route"] = np.repeat(routes[shared], sizes[shared])
-    routed = routed[np.argsort(routed["doc_id"])]
+    routed = routed.take(np.argsort(routed["doc_id"]))
     yield _parcels(routed, _document_bucket(routed, buckets))
 
 
@@ -139,7 +141,7 @@ def _join_up(batches: Batches) -> Batches:
     records = _unpacked(batches, _ROUTED)
     if not len(records):
         return
-    records = records[np.lexsort([records[name] for name in ("start", "revision", "doc_id")])]
+    records = records.take(np.lexsort([records[name] for name in ("start", "revision", "doc_id")]))
     doc_ids, revisions, routes = records["doc_id"], records["revision"], records["route"]
     starts, ends = records["start"], records["start"] + records["windows"]
     gaps = np.cumsum(starts > np.roll(ends, 1))
@@ -164,18 +166,17 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 def _parcels(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     """One row per bucket. Records are stored byte by byte, which compresses them to a third."""
-    order = np.sort(bucket << np.uint64(32) | np.arange(len(bucket), dtype=np.uint64))
-    bucket, order = order >> np.uint64(32), order.astype(np.uint32)
+    bucket = bucket[order := stable_order(bucket)]
     table = records.view(np.uint8).reshape(-1, records.itemsize)
     rows = (
-        (int(bucket[start]), end - start, _compressed(table[order[start:end]].T.tobytes()))
+        (int(bucket[start]), end - start, _compressed(table.take(order[start:end], axis=0)))
         for start, end in runs(bucket)
     )
     return batch_of(rows, _PARCELS)
 
 
-def _compressed(data: bytes) -> bytes:
-    return pa.compress(data, "zstd", asbytes=True)
+def _compressed(table: np.ndarray) -> bytes:
+    return pa.compress(table.T.copy(), "zstd", asbytes=True)
 
 
 def _unpacked(batches: Batches, dtype: np.dtype) -> np.ndarray:

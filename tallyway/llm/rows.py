@@ -85,6 +85,17 @@ def runs(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(bounds, bounds[1:], strict=False)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` of integers that keeps ties in order. NumPy is fastest on 16 bits at a time."""
+    if not len(keys) or keys.itemsize <= 2:
+        return keys.argsort(kind="stable")
+    keys = keys - keys.min()
+    order = keys.astype(np.uint16).argsort(kind="stable")
+    for shift in range(16, int(keys.max()).bit_length(), 16):
+        order = order[(keys >> shift).astype(np.uint16).take(order).argsort(kind="stable")]
+    return order
+
+
 def _identity() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("long"), "revision": F.hash(utf8())}
 

@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -102,13 +103,19 @@ def _beside(rows: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
 
 
 def _passages(width: int, batches: Batches) -> Batches:
-    """The bytes of each region. Equal ones of a document are one row with all their ``starts``."""
-    for batch in in_slices(batches, "content", 1 << 20):
-        places = defaultdict(list)
-        for doc_id, revision, content, regions in tuples(batch):
-            for route, start, windows in map(dict.values, regions):
+    """The bytes of each region, with all their ``starts`` in the document.
+
+    A passage that a smaller id of the same slice of rows has already given is left out.
+    """
+    for batch in in_slices(batches, "content", 8 << 20):
+        fields = (field.to_numpy().tolist() for field in batch["regions"].flatten().flatten())
+        regions, counts = zip(*fields, strict=True), batch["regions"].value_lengths().to_pylist()
+        texts, holders, places = tuples(batch.drop_columns("regions")), {}, defaultdict(list)
+        for (doc_id, revision, content), count in zip(texts, counts, strict=True):
+            for route, start, windows in islice(regions, count):
                 passage = content[start : start + windows + width - 1]
-                places[doc_id, revision, route, passage].append(start)
+                if holders.setdefault(passage, doc_id) >= doc_id:
+                    places[doc_id, revision, route, passage].append(start)
         yield batch_of(((*key, starts) for key, starts in places.items()), _PASSAGES)
 
 
@@ -222,21 +229,18 @@ def _ranges(lists: pa.ListArray) -> list[np.ndarray]:
 
 def _cut(content: bytes, shared: np.ndarray, originals: np.ndarray, width: int) -> tuple:
     """The spans covered by shared windows that are not originals, and the bytes outside them."""
-    if not shared.size:
-        return [], content
-    repeated = _covered(shared, len(content)) & ~_covered(originals, len(content))
-    places = np.flatnonzero(repeated)
-    if not len(places):
-        return [], content
-    breaks = np.flatnonzero(np.diff(places) > width)
-    starts = [int(places[0]), *places[breaks + 1].tolist()]
-    ends = [*(places[breaks] + width).tolist(), int(places[-1]) + width]
-    between = map(slice, [0, *ends], [*starts, None])
-    return list(zip(starts, ends, strict=True)), b"".join(content[part] for part in between)
-
-
-def _covered(ranges: np.ndarray, length: int) -> np.ndarray:
-    depth = np.zeros(length + 1, np.int32)
-    np.add.at(depth, ranges[0], np.int32(1))
-    np.add.at(depth, ranges[1], np.int32(-1))
-    return np.cumsum(depth, out=depth) > 0
+    edges = np.sort(np.append(shared, originals))
+    lows, highs = edges[:-1], edges[1:]
+    repeated = (lows < highs) & _within(shared, lows) & ~_within(originals, lows)
+    spans: list[tuple[int, int]] = []
+    for start, end in zip(lows[repeated].tolist(), highs[repeated].tolist(), strict=True):
+        if spans and start <= spans[-1][1]:
+            start = spans.pop()[0]
+        spans.append((start, end + width - 1))
+    bounds = [0, *chain.from_iterable(spans), None]
+    return spans, b"".join(content[part] for part in map(slice, bounds[::2], bounds[1::2]))
+
+
+def _within(ranges: np.ndarray, places: np.ndarray) -> np.ndarray:
+    starts, ends = np.sort(ranges)
+    return starts.searchsorted(places, "right") > ends.searchsorted(places, "right")

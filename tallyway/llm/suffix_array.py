@@ -19,18 +19,17 @@ from contextlib import closing
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyway.llm.rows import runs
+from tallyway.llm.rows import stable_order
 from tallyway.llm.spill import SpillQueue, zeros
 
-# Symbols compared in one go. A text is followed by this many spare ones.
-PADDING = 16
+# A text is followed by this many spare symbols, so that 64 bits can be read from each of its own.
+PADDING = 8
 # A queued tuple is its position, then one bit for a seed, then its common prefix in these bits.
 _PREFIX_BITS = 16
 MAX_PREFIX = (1 << _PREFIX_BITS) - 1
 # Tuples per block: what the processor's cache holds, unless a text would need too many blocks.
-_BLOCK, _MAX_BLOCKS = 1 << 15, 256
+_BLOCK, _MAX_BLOCKS = 1 << 16, 256
 
 
 class _Tuples(NamedTuple):
@@ -84,12 +83,13 @@ class _Level:
 
     def __init__(self, padded: np.ndarray, samples: np.ndarray, memory_items: int):
         self.text, self.length = padded, len(padded) - PADDING
-        self.ahead = sliding_window_view(padded, PADDING)
+        self.words = np.ndarray(self.length + 1, "<u8", padded, strides=padded.strides)
         self.memory_items = memory_items
         self.block = _block_size(self.length, memory_items)
         frequent = samples[1:][samples[1:] == samples[:-1]]
-        self.pages = np.union1d(samples, frequent + 1)
-        self.alone = np.isin(self.pages, frequent)
+        starts = np.union1d(samples, frequent + 1)
+        self.pages = starts[starts <= np.iinfo(padded.dtype).max].astype(padded.dtype)
+        self.alone = np.isin(self.pages, frequent).tolist()
 
     def sort(self, max_prefix: int) -> tuple[np.ndarray, np.ndarray]:
         suffixes, prefixes = self._array(self.length), self._array(self.length + 1, np.uint16)
@@ -108,14 +108,19 @@ class _Level:
         order = self._sorted_stretches(valleys)
         reduced, samples, names = self._name_stretches(valleys, order)
         if names < count:
-            order, equal_names = _Level(reduced, samples, self.memory_items).sort(max_prefix)
+            # A name stands for at least two symbols.
+            deeper = _Level(reduced, samples, self.memory_items)
+            order, equal_names = deeper.sort((max_prefix + 1) // 2)
         else:
             equal_names = self._array(count, np.uint16)
         for part in blocks(count, self.block):
-            starts = valleys[order[part]]
-            # Equal names prove a prefix as long as their stretches, which may reach the limit.
-            proven = valleys[order[part] + equal_names[part]] - starts >= max_prefix
-            yield _Tuples.of(starts, True, proven * max_prefix)
+            # Equal names prove a prefix as long as their stretches. It ends within the next one.
+            starts = valleys.take(order[part])
+            proven = valleys.take(order[part] + equal_names[part]) - starts
+            proven = np.minimum(proven, max_prefix)
+            earlier = np.append(valleys[order[part.start - 1] if part.start else -1], starts[:-1])
+            rest = self._compare(earlier + proven, starts + proven, max_prefix - proven)
+            yield _Tuples.of(starts, True, proven + rest)
 
     def _valleys(self) -> np.ndarray:
         """The valleys in text order, and then the length of the text."""
@@ -135,12 +140,12 @@ class _Level:
         end = len(valleys) - 1
         order, number = self._array(end), self._array(self.length // 2 + 1)
         for part in blocks(end, self.block):
-            number[valleys[part] // 2] = np.arange(part.start, part.stop)
+            number[valleys[part] >> 1] = np.arange(part.start, part.stop)
         unordered = (_Tuples.of(valleys[part], True) for part in blocks(end, self.block))
         for found in self._induce(unordered, max_prefix=0):
-            rising = found.position[~found.seed & (found.position > 0)]
-            passed = rising[self.text[rising - 1] > self.text[rising]]
-            order[end - len(passed) : end] = number[passed[::-1] // 2]
+            rising = found.position.compress(~found.seed & (found.position > 0))
+            passed = rising.compress(self.text.take(rising - 1) > self.text.take(rising))
+            order[end - len(passed) : end] = number[passed[::-1] >> 1]
             end -= len(passed)
         return order
 
@@ -165,7 +170,7 @@ class _Level:
         """All suffixes, largest first, as far as the order of the valleys determines theirs."""
         falling, count = self._array(self.length + 1), 0
         for found in self._pass(valleys, 1, max_prefix):
-            items = found.packed()[~found.seed]
+            items = found.packed().compress(~found.seed)
             falling[count : count + len(items)] = items
             count += len(items)
         # In reverse, a suffix's common prefix is the one that was stored with its successor.
@@ -182,11 +187,22 @@ class _Level:
     def _pass(self, seeds: Iterable[_Tuples], sign: int, max_prefix: int) -> Iterator[_Tuples]:
         """The seeds and all that they induce, ascending for a ``sign`` of 1, else descending."""
         with closing(SpillQueue(self.memory_items)) as queue:
+
+            def push(items: np.ndarray, symbols: np.ndarray, seed: bool, done: int = -1) -> None:
+                cuts = np.append(symbols.searchsorted(self.pages), len(symbols))
+                for page in np.flatnonzero(cuts[1:] > cuts[:-1]).tolist():
+                    # A frequent symbol's seeds wait until it has no induced suffixes left.
+                    if (alone := self.alone[page]) or page != done:
+                        priority = 2 * sign * page + (seed and alone)
+                        queue.push(priority, items[cuts[page] : cuts[page + 1]])
+
             if sign > 0:
                 # The empty suffix is the least of all, and induces the last symbol.
-                self._push(queue, _Tuples.of(np.array([self.length - 1]), False), sign)
+                end = np.array([self.length - 1])
+                push(_Tuples.of(end, False).packed(), self.text[end], False)
             for block in seeds:
-                self._push(queue, block, sign)
+                order = stable_order(symbols := self.text.take(block.position))
+                push(block.packed()[order], symbols[order], True)
             last, rounds = self.length, Counter()
             while queue:
                 priority, items = queue.pop(2 * self.block)
@@ -195,77 +211,76 @@ class _Level:
                 if not self.alone[page]:
                     found = inducers = self._order_page(found, page, sign)
                 elif (reach := min(rounds[priority], self.block // len(items))) > 1:
-                    found, inducers = self._unroll_runs(found, reach)
+                    found, inducers = self._unroll_runs(found, page, sign, reach)
                 rounds[priority] += max(1, len(found.position) // len(items))
                 if max_prefix:
                     self._complete_prefixes(found, last, max_prefix)
                     last = found.position[-1]
                 yield found
-                self._push(queue, self._predecessors(inducers, sign, max_prefix), sign, priority)
-
-    def _push(self, queue: SpillQueue, block: _Tuples, sign: int, done: int | None = None) -> None:
-        """Queue tuples by page, except for a page of several symbols that is ``done`` already."""
-        page = np.searchsorted(self.pages, self.text[block.position], "right") - 1
-        # A frequent symbol's seeds wait until it has no induced suffixes left.
-        priority = 2 * sign * page + (block.seed & self.alone[page])
-        items = block.packed()
-        if (priority[1:] < priority[:-1]).any():
-            order = _stable_order(priority)
-            page, priority, items = page[order], priority[order], items[order]
-        for start, end in runs(priority):
-            if priority[start] != done or self.alone[page[start]]:
-                queue.push(int(priority[start]), items[start:end])
+                push(*self._predecessors(inducers, sign, max_prefix), False, page)
 
     def _inducing(self, block: _Tuples, sign: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which tuples induce their predecessor in this pass, and the predecessors' symbols."""
-        before = self.text[block.position - 1].astype(np.int64)
-        step = sign * (before - self.text[block.position])
-        which = np.flatnonzero((step >= block.seed) & (block.position > 0))
-        return which, before[which]
+        """Whether each tuple induces its predecessor in this pass, and that one's symbol."""
+        before, own = self.text.take(block.position - 1), self.text.take(block.position)
+        onward = before > own if sign > 0 else before < own
+        return (onward | (before == own) & ~block.seed) & (block.position > 0), before
 
-    def _predecessors(self, block: _Tuples, sign: int, max_prefix: int) -> _Tuples:
-        """The tuples that a block induces, by symbol.
+    def _predecessors(self, block: _Tuples, sign: int, max_prefix: int) -> tuple:
+        """The packed tuples that a block induces, and their symbols, which are in order.
 
         Neighbours with one symbol share it and then the least prefix between their inducers.
         """
-        which, symbols = self._inducing(block, sign)
-        order = _stable_order(sign * symbols)
-        which, symbols = which[order], symbols[order]
-        induced = _Tuples.of(block.position[which] - 1, False)
-        if max_prefix and len(later := np.flatnonzero(symbols[1:] == symbols[:-1]) + 1):
-            between = _range_minima(block.prefix, which[later - 1] + 1, which[later] + 1)
-            induced.prefix[later] = np.minimum(between, max_prefix - 1) + 1
-        return induced
-
-    def _unroll_runs(self, queued: _Tuples, reach: int) -> tuple[_Tuples, _Tuples]:
-        """Follow runs of one symbol for ``reach`` turns of the queue at once.
+        induces, before = self._inducing(block, sign)
+        which = np.flatnonzero(induces)
+        which = which[stable_order(before.take(which))]
+        induced, symbols = _Tuples.of(block.position[which] - 1, False), before.take(which)
+        if max_prefix and len(earlier := np.flatnonzero(symbols[1:] == symbols[:-1])):
+            between = _range_minima(block.prefix[1:], which[earlier], which[1:][earlier])
+            induced.prefix[1:][earlier] = np.minimum(between, max_prefix - 1) + 1
+        return induced.packed(), symbols
+
+    def _chains(self, block: _Tuples, page: int, sign: int, reach: int) -> np.ndarray:
+        """Whether each tuple induces its first ``reach`` predecessors without leaving the page."""
+        low = self.pages[page]
+        span = self.pages[page + 1] - 1 - low if page + 1 < len(self.pages) else ~low
+        places = np.maximum(block.position - np.arange(reach)[:, None], 0)
+        induces, before = self._inducing(block._replace(position=places), sign)
+        # Symbols are unsigned, so those below the page wrap around to beyond it.
+        stays = induces & (before - low <= span)
+        return np.logical_and.accumulate(stays) if reach > 1 else stays
+
+    def _unroll_runs(self, queued: _Tuples, page: int, sign: int, reach: int) -> tuple:
+        """Follow the runs of a frequent symbol for ``reach`` more turns of the queue at once.
 
         Returns the tuples twice: as they are, and with only the last turn able to continue a run.
         """
-        turns = queued.position - np.arange(reach)[:, None]
-        repeats = (self.text[turns.clip(0)] == self.text[queued.position]) & (turns >= 0)
-        repeats[1:] &= ~queued.seed
-        turn, which = np.nonzero(np.logical_and.accumulate(repeats))
-        found = _Tuples(turns[turn, which], queued.prefix[which] * (turn == 0), queued.seed[which])
-        return found, found._replace(seed=found.seed | (turn < reach - 1))
+        chains = self._chains(queued, page, sign, reach)
+        turn, which = np.nonzero(np.vstack([np.ones_like(queued.seed), chains]))
+        found = queued.take(which)
+        found = found._replace(position=found.position - turn, prefix=found.prefix * (turn == 0))
+        return found, found._replace(seed=found.seed | (turn < reach))
 
     def _order_page(self, queued: _Tuples, page: int, sign: int) -> _Tuples:
         """Put a page's tuples in order, together with those that they induce within the page."""
-        low = self.pages[page]
-        high = self.pages[page + 1] if page + 1 < len(self.pages) else np.inf
-        generations, inducers, offset = [queued], [np.arange(len(queued.position))], 0
-        while len((latest := generations[-1]).position):
-            which, symbols = self._inducing(latest, sign)
-            which = which[(low <= symbols) & (symbols < high)]
-            generations.append(_Tuples.of(latest.position[which] - 1, False))
-            inducers.append(which + offset)
-            offset += len(latest.position)
+        total = count = len(queued.position)
+        ends, numbers = queued, np.arange(count)
+        generations, inducers = [queued], [numbers]
+        while width := len(numbers):
+            # Most chains end at once. The few that go on are followed ever further in one go.
+            reach = max(1, min(1 << len(generations) >> 3, self.block // width))
+            cells = np.flatnonzero(self._chains(ends, page, sign, reach))
+            turn, which = np.divmod(cells, width)
+            generations.append(_Tuples.of(ends.position[which] - turn - 1, False))
+            above = total + cells.searchsorted(cells - width) if reach > 1 else 0
+            inducers.append(np.where(turn, above, numbers[which]))
+            going = np.flatnonzero(turn == reach - 1)
+            ends, numbers, total = generations[-1].take(going), total + going, total + len(cells)
         whole = _Tuples(*map(np.concatenate, zip(*generations, strict=True)))
         # Within a symbol: those induced by earlier pages, those induced here, then the seeds.
-        key = 3 * sign * self.text[whole.position].astype(np.int64) + 2 * whole.seed
-        key[len(queued.position) :] += 1
-        order = _stable_order(key)
-        tied = np.flatnonzero(order >= len(queued.position))
+        key = 3 * sign * self.text.take(whole.position).astype(np.int64) + np.uint8(2) * whole.seed
+        key[count:] += 1
+        order = stable_order(key)
+        tied = np.flatnonzero(order >= count)
         return whole.take(_order_by_inducers(order, tied, key, np.concatenate(inducers)))
 
     def _complete_prefixes(self, block: _Tuples, last: int, max_prefix: int) -> None:
@@ -278,14 +293,15 @@ class _Level:
     def _compare(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """The common prefix of each pair of suffixes, up to its limit."""
         limits = np.minimum(limits, self.length - np.maximum(left, right))
-        shared, going, skip = limits.copy(), np.flatnonzero(limits), 0
+        shared, going, skip = limits.copy(), np.flatnonzero(limits > 0), 0
+        left, right, room = left.take(going), right.take(going), limits.take(going)
         while len(going):
-            differs = self.ahead[left[going] + skip] != self.ahead[right[going] + skip]
-            first = differs.argmax(axis=1)
-            ended = (first > 0) | differs[:, 0]
-            shared[going[ended]] = skip + first[ended]
-            skip += PADDING
-            going = going[~ended & (limits[going] > skip)]
+            differing = self.words[skip:][left] ^ self.words[skip:][right]
+            equal_bits = np.bitwise_count(~differing & differing - np.uint64(1))
+            shared[going] = (equal_bits // (8 * self.text.itemsize)).astype(np.int64) + skip
+            skip += 8 // self.text.itemsize
+            more = np.flatnonzero((differing == 0) & (room > skip))
+            going, left, right, room = (column.take(more) for column in (going, left, right, room))
         return np.minimum(shared, limits)
 
     def _array(self, length: int, dtype: type = np.int64) -> np.ndarray:
@@ -296,12 +312,6 @@ def _block_size(length: int, memory_items: int) -> int:
     return max(1, min(max(_BLOCK, length // _MAX_BLOCKS), memory_items // 8))
 
 
-def _stable_order(keys: np.ndarray) -> np.ndarray:
-    """``argsort`` that keeps ties in order. Sorting keys joined with indices is much faster."""
-    bits = len(keys).bit_length()
-    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
-
-
 def _order_by_inducers(
     order: np.ndarray, tied: np.ndarray, keys: np.ndarray, inducer: np.ndarray
 ) -> np.ndarray:
@@ -316,7 +326,7 @@ def _order_by_inducers(
         members = order[tied]
         keys = rank[members] * len(order) + rank[inducer[members]]
         inducer[members] = inducer[inducer[members]]
-        by_key = np.argsort(keys)
+        by_key = stable_order(keys)
         order[tied], keys = members[by_key], keys[by_key]
     return order
 
