@@ -39,7 +39,8 @@ class TableStore:
     """The named tables under ``root``.
 
     ``merges`` gives, per table, the rule that folds rows of the same key into one. Such a table
-    takes a batch by writing only the batch's rows, and readers apply the rule.
+    takes a batch by writing only the batch's rows, and readers apply the rule. It is also applied
+    to some of the batches alone, so it must keep rows that cancel those of others.
 
     ``orders`` gives, per table, SQL for a 64-bit number that its rows are stored in the order of,
     such as a time or a hash of a key. ``read_near`` then skips most of the table.
