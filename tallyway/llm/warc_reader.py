@@ -85,7 +85,7 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     own = F.struct(*columns)
     targets = records.where("record_type != 'revisit'").groupBy(F.col("record_id").alias("target"))
-    rows = wrap(records, target=F.col("refers_to"), offset=F.col("offset"), original=own)
+    rows = wrap(records, target=F.col("refers_to"), own_id=F.col("record_id"), original=own)
     revisits = rows.where("target is not null").drop("original")
     resolved = lookup(revisits, targets.agg(F.first(own).alias("original")), ["target"], "left")
     return unwrap(rows.where("target is null").unionByName(resolved), original=F.col("original"))
