@@ -28,6 +28,7 @@ from tallyway.llm.rows import (
     tuples,
     unwrap,
 )
+from tallyway.operators.merging import latest_by, sum_by
 from tallyway.operators.skew import lookup, task_count
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
@@ -37,9 +38,12 @@ from tallyway.sources.store import INITIAL_LOAD, TableStore
 PROBE_ROWS, SHARD_ROWS = 500_000, 4_000_000
 
 _LINES = pa.schema([*IDENTITY_FIELDS, ("line", pa.int32()), ("key", pa.binary())])
-_HOLDERS = "key binary, doc_id bigint, held bigint"
-_COUNTS = "key binary, documents bigint, keeper bigint, version int"
 _FILTER = "shard int, filter binary"
+_SCHEMAS = {
+    "holders": "key binary, doc_id bigint, held bigint",
+    "counts": "key binary, documents bigint, keeper bigint, version int",
+    "filters": f"{_FILTER}, version int",
+}
 
 
 def deduplicate_lines(docs: DataFrame, min_chars: int = 10, min_documents: int = 2) -> DataFrame:
@@ -72,27 +76,24 @@ class LineIndex:
         min_chars: int = 10,
         min_documents: int = 2,
     ):
-        merges = {"holders": _net_holders, "counts": _last_counts, "filters": _last_filters}
-        self._store = TableStore(spark, folder, merges)
+        self._store = TableStore(spark, folder, _MERGES)
         self._store.pin(shards=shards, min_chars=min_chars, min_documents=min_documents)
         self._shards, self._min_chars, self._min_documents = shards, min_chars, min_documents
 
     def insert(self, docs: DataFrame, batch_id: str) -> None:
         """Count the keys of documents. A document that is there already is not counted again."""
-        self._hold(_keyed_lines(docs, self._min_chars), batch_id)
+        self._hold(scratch.save(_keyed_lines(docs, self._min_chars)), batch_id)
 
     def delete(self, docs: DataFrame, batch_id: str) -> None:
         """Forget the documents with these ``doc_id``, as if they had never been inserted."""
         if self._store.has(batch_id):
             return
-        holders = self._store.read("holders", _HOLDERS)
-        gone = docs.select(F.col("doc_id").cast("long")).distinct()
-        released = scratch.save(lookup(holders, gone, ["doc_id"], "semi"))
-        released = released.select("key", "doc_id", (-F.col("held")).alias("held"))
-        touched = lookup(holders, released.select("key").distinct(), ["key"], "semi")
-        left = _net_holders(touched.unionByName(released))
-        tallies = left.union(released.selectExpr("key", "null", "0L"))
-        self._commit(batch_id, released, _tally(tallies))
+        gone = docs.select(F.col("doc_id").cast("long"))
+        released = scratch.save(self._stored("holders", gone).withColumn("held", -F.col("held")))
+        keys = released.select("key")
+        left = _net_holders(self._stored("holders", keys).unionByName(released))
+        counts = _tally(left.union(released.selectExpr("key", "null", "0L")))
+        self._commit(batch_id, released, self._stored("counts", keys), counts)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Drop the lines of repeated keys everywhere but in the first document that holds them.
@@ -105,20 +106,30 @@ class LineIndex:
 
     def reference_counts(self) -> DataFrame:
         """``(key, documents, keeper)``: how many documents hold each key, and the least id."""
-        return self._store.read("counts", _COUNTS).drop("version")
+        return self._store.read("counts", _SCHEMAS["counts"]).where("documents > 0").drop("version")
 
     def _hold(self, lines: DataFrame, batch_id: str) -> None:
         if self._store.has(batch_id):
             return
-        known = self._store.read("holders", _HOLDERS)
+        known = self._stored("holders", lines.select("doc_id"))
         new = lines.select("key", "doc_id").distinct().join(known, ["key", "doc_id"], "anti")
         new = scratch.save(new).withColumn("held", F.lit(1).cast("long"))
-        earlier = self.reference_counts().join(new.select("key").distinct(), "key", "semi")
-        self._commit(batch_id, new, _tally(new.union(earlier.select("key", "keeper", "documents"))))
-
-    def _commit(self, batch_id: str, holders: DataFrame, counts: DataFrame) -> None:
+        before = self._stored("counts", new.select("key"))
+        counts = _tally(new.union(before.select("key", "keeper", "documents")))
+        self._commit(batch_id, new, before, counts)
+
+    def _stored(self, table: str, wanted: DataFrame) -> DataFrame:
+        """A table's current rows for the values of one column. Only those are merged."""
+        rows = self._store.read_unmerged(table, _SCHEMAS[table])
+        if not self._store.version():
+            return rows
+        return _MERGES[table](lookup(rows, wanted.distinct(), wanted.columns, "semi"))
+
+    def _commit(
+        self, batch_id: str, holders: DataFrame, before: DataFrame, counts: DataFrame
+    ) -> None:
         """Store changed holders and the new counts of their keys, and bring the filters in line."""
-        counts, before = scratch.save(counts), self.reference_counts()
+        counts = scratch.save(counts)
         member = F.col("documents") >= self._min_documents
         flips = (
             counts.withColumn("enters", member)
@@ -134,8 +145,8 @@ class LineIndex:
         if updated.totals["full"]:
             # One row per shard at most.
             full = F.broadcast(updated.rows.where("filter is null"))
-            members = before.join(counts, "key", "anti").unionByName(counts).where(member)
-            members = members.select(*self._address()).join(full, "shard", "semi")
+            current = self.reference_counts().join(counts, "key", "anti").unionByName(counts)
+            members = current.where(member).select(*self._address()).join(full, "shard", "semi")
             filters = filters.union(members.groupBy("shard").applyInArrow(_new_filter, _FILTER))
         version = F.lit(self._store.version())
         tables = {
@@ -178,7 +189,7 @@ class LineIndex:
         return both.applyInArrow(_accepted, lines.rows.schema)
 
     def _filters(self) -> DataFrame:
-        return self._store.read("filters", f"{_FILTER}, version int").drop("version")
+        return self._store.read("filters", _SCHEMAS["filters"]).drop("version")
 
     def _address(self) -> list[Column]:
         return [F.pmod(F.hash("key"), self._shards).alias("shard"), F.xxhash64("key").alias("hash")]
@@ -235,17 +246,12 @@ def _tally(holders: DataFrame) -> DataFrame:
 
 
 def _net_holders(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("key", "doc_id").agg(F.sum("held").alias("held")).where("held > 0")
-
-
-def _last_counts(rows: DataFrame) -> DataFrame:
-    return _last(rows, "key").where("documents > 0")
-
-
-def _last_filters(rows: DataFrame) -> DataFrame:
-    return _last(rows, "shard")
+    return sum_by("key", "doc_id")(rows).where("held != 0")
 
 
-def _last(rows: DataFrame, key: str) -> DataFrame:
-    values = (F.max_by(name, "version").alias(name) for name in rows.columns if name != key)
-    return rows.groupBy(key).agg(*values)
+# A count of zero is kept, because it overrides the key's earlier counts.
+_MERGES = {
+    "holders": _net_holders,
+    "counts": latest_by(["key"], ["version"]),
+    "filters": latest_by(["shard"], ["version"]),
+}

@@ -8,6 +8,7 @@ import pytest
 
 from tallyway.llm.cuckoo import CuckooFilter
 from tallyway.llm.lines import LineIndex, deduplicate_lines
+from tallyway.sources import store
 from tests.llm.support import assert_extras_kept, awkward_texts, documents, prose
 from tests.support import as_if_large, assert_same
 
@@ -53,7 +54,8 @@ def test_awkward_rows_and_a_line_in_most_documents(spark):
     assert_extras_kept(result)
 
 
-def test_insertions_and_deletions_equal_indexing_what_is_left(spark, tmp_path):
+def test_insertions_and_deletions_equal_indexing_what_is_left(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PARTS", 2)
     chance, lines = random.Random(0), [prose(n, 4) for n in range(400)]
     rows = [(n, "\n".join([lines[0], *chance.choices(lines, k=12)])) for n in range(60)]
     index = LineIndex(spark, str(tmp_path), shards=2)
@@ -68,6 +70,8 @@ def test_insertions_and_deletions_equal_indexing_what_is_left(spark, tmp_path):
     left = rows[30:]
     assert_same(index.deduplicate(documents(spark, left)).select(*RESULT), plain_dedup(left, left))
 
+    # The last two batches are compacted without the earlier ones, which they must still cancel.
+    index.delete(documents(spark, rows[:45]), "more")
     index.delete(documents(spark, rows), "everything")
     assert index.reference_counts().count() == 0
     with pytest.raises(FileExistsError):
