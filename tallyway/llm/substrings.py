@@ -35,9 +35,6 @@ from tallyway.llm.suffix_array import MAX_PREFIX, PADDING, blocks, suffix_array
 from tallyway.operators.skew import task_count
 from tallyway.sources import scratch
 
-# Bytes of the corpus per task that matches anchors or sorts suffixes.
-SHARD_BYTES = 32 << 20
-
 _PASSAGES = pa.schema([
     *IDENTITY_FIELDS,
     ("route", pa.int64()),
@@ -56,7 +53,7 @@ _NO_WINDOW = np.iinfo(np.uint32).max
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, memory_items: int = 1 << 22
+    docs: DataFrame, min_bytes: int = 50, memory_items: int = 1 << 22, shard_bytes: int = 32 << 20
 ) -> DataFrame:
     """Cut out each string of ``min_bytes`` bytes that a document with a smaller id also holds.
 
@@ -64,7 +61,8 @@ def remove_repeated_passages(
     remaining bytes, which may end within a character. Strings are judged on the input and never
     cross documents. Repeats within one document stay, and so do repeated rows and rows without an
     id. A null text keeps no bytes. The result is exact for any ``memory_items``, the length above
-    which a task holds an array or queue on disk.
+    which a task holds an array or queue on disk. There is a shard per ``shard_bytes`` of the
+    corpus, and matching its anchors takes about six times that much memory.
 
     Only text that may be shared is sorted (see ``anchors``), and of equal passages only the
     earliest. The suffix arrays tell which of these windows are originals; the others are cut.
@@ -73,7 +71,7 @@ def remove_repeated_passages(
         raise ValueError(f"min_bytes must be from 1 to {MAX_PREFIX}")
     texts = contents(docs).where("doc_id is not null")
     size = texts.agg(F.sum(F.length("content"))).first()[0] or 0
-    shards = max(task_count(docs), math.ceil(size / SHARD_BYTES))
+    shards = max(task_count(docs), math.ceil(size / shard_bytes))
     regions, _ = scratch.settle(shared_regions(texts, min_bytes, shards))
     cut_out = map_batches(_beside(texts, regions), partial(_passages, min_bytes), _PASSAGES)
     passages = _spread_heavy_routes(*scratch.settle(_earliest(cut_out)), min_bytes, shards)
