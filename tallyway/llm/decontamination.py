@@ -1,7 +1,7 @@
 """Finding the questions and answers of benchmarks in a corpus, with an Aho-Corasick automaton.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII, with A to Z folded.
-The automaton's alphabet is the benchmark's words, and its patterns are the *windows*: every stretch
+The automaton matches whole words, and its patterns are the benchmark's *windows*: every stretch
 of ``window_words`` words of an item's text, or the whole text if it is shorter but has words.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import repeat
 
@@ -24,11 +24,9 @@ from tallyway.llm.rows import batch_of, unwrap, utf8, wrap
 from tallyway.operators.ordering import running_totals
 from tallyway.sources import scratch
 
-# Bytes of benchmark text in one automaton, which takes about 150 times as much memory.
-AUTOMATON_BYTES = 2 << 20
-
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _NORMAL = bytes(byte if _WORD.match(chr(byte)) else 32 for byte in range(256)).lower()
+_UNKNOWN_WORD = "\x01\x01"
 _SPAN = pa.struct([(name, pa.int64()) for name in ("start_word", "end_word", "start", "end")])
 _HITS = pa.schema(
     [("n_words", pa.int64()), ("item_ids", pa.list_(pa.string())), ("spans", pa.list_(_SPAN))]
@@ -41,6 +39,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window_words: int = 13,
     one_word_in: int = 20,
+    automaton_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids``, ``spans`` and ``contaminated`` to every row.
 
@@ -51,12 +50,13 @@ def find_contamination(
     contaminated if it has a hit and at least ``one_word_in`` so many words is hit.
 
     A null text has no words, and each row is judged alone, whatever its id. An item without an id
-    hits but is not listed. A benchmark beyond ``AUTOMATON_BYTES`` takes one scan per such part.
+    hits but is not listed. One automaton takes up to ``automaton_bytes`` of benchmark text, and
+    about 300 times as much memory in each task. A larger benchmark takes a scan per such part.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
     scanned = wrap(docs, hits=F.lit(None).cast(from_arrow_schema(_HITS)))
-    for number, items in enumerate(_parts(benchmark, fields)):
+    for number, items in enumerate(_parts(benchmark, fields, automaton_bytes)):
         # Writing the hits so far keeps a task from holding several automata.
         scanned = scratch.save(scanned) if number else scanned
         scanned = scanned.withColumn("hits", _scan(items, window_words))
@@ -77,16 +77,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule) -> DataFram
     return unwrap(judged.where("not contaminated"))
 
 
-def _parts(benchmark: DataFrame, fields: Sequence[str]) -> Iterator[Broadcast]:
-    """The benchmark's texts in broadcasts of at most ``AUTOMATON_BYTES`` and one more text."""
+def _parts(benchmark: DataFrame, fields: Sequence[str], limit: int) -> Iterator[Broadcast]:
+    """The benchmark's texts in broadcasts of at most ``limit`` bytes and one more text."""
     texts = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*map(utf8, fields))).alias("content")
     )
     size = F.length("content") + F.coalesce(F.length("item_id"), F.lit(0)) + 1
     numbered = running_totals(texts.distinct(), [], ["item_id", "content"], upto=size)
     items = scratch.measure(numbered, size=F.max("upto"))
-    for part in range(math.ceil((items.totals["size"] or 1) / AUTOMATON_BYTES)):
-        own = items.rows.where(f"(upto - 1) div {AUTOMATON_BYTES} = {part}").collect()
+    for part in range(math.ceil((items.totals["size"] or 1) / limit)):
+        own = items.rows.where(f"(upto - 1) div {limit} = {part}").collect()
         pairs = [(row.item_id, bytes(row.content)) for row in own]
         yield benchmark.sparkSession.sparkContext.broadcast(pairs)
 
@@ -104,29 +104,35 @@ def _scan(items: Broadcast, window_words: int) -> Column:
 
 
 class _Matcher:
+    """The automaton. It scans a node's children one by one, so a word is spelled with two symbols
+    from small alphabets of their own, and not with one from a large one."""
+
     def __init__(self, items: Iterable[tuple[str | None, bytes]], window_words: int):
-        self.symbols: dict[bytes, int] = {}
+        texts = [(item_id, _words(content)) for item_id, content in items]
+        vocabulary = Counter(word for _, words in texts for word in words)
+        base = math.isqrt(len(vocabulary)) + 1
+        self.spelling = {
+            word: chr(2 + rank // base) + chr(2 + base + rank % base)
+            for rank, (word, _) in enumerate(vocabulary.most_common())
+        }
         holders = defaultdict(set)
-        for item_id, content in items:
-            words = tuple(
-                self.symbols.setdefault(word, len(self.symbols) + 1) for word in _words(content)
-            )
-            width = min(window_words, len(words))
-            for start in range(len(words) - width + 1 if words else 0):
-                holders[words[start : start + width]].add(item_id)
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        for item_id, words in texts:
+            spelled, width = self._spell(words), 2 * min(window_words, len(words))
+            for start in range(0, len(spelled) - width + 1 if words else 0, 2):
+                holders[spelled[start : start + width]].add(item_id)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, window in enumerate(holders):
             self.automaton.add_word(window, number)
         self.automaton.make_automaton()
-        self.widths = [len(window) for window in holders]
+        self.widths = [len(window) // 2 for window in holders]
         self.holders = [tuple(ids - {None}) for ids in holders.values()]
 
     def hits(self, content: bytes, earlier: dict | None) -> tuple:
         """A text's word count, items and spans, merged with what earlier scans found."""
         words = _words(content)
-        symbols = tuple(map(self.symbols.get, words, repeat(0)))
-        matches = list(self.automaton.iter(symbols)) if self.widths else []
-        ranges = [(last + 1 - self.widths[window], last + 1) for last, window in matches]
+        found = self.automaton.iter(self._spell(words)) if self.widths else ()
+        matches = [(last // 2 + 1, window) for last, window in found]
+        ranges = [(end - self.widths[window], end) for end, window in matches]
         windows = {window for _, window in matches}
         items = {item for window in windows for item in self.holders[window]}
         if earlier:
@@ -134,6 +140,9 @@ class _Matcher:
             items.update(earlier["item_ids"])
         return len(words), sorted(items), _spans(content, ranges) if ranges else []
 
+    def _spell(self, words: list[bytes]) -> str:
+        return "".join(map(self.spelling.get, words, repeat(_UNKNOWN_WORD)))
+
 
 def _words(content: bytes) -> list[bytes]:
     return content.translate(_NORMAL).split()

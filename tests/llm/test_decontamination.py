@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from tallyway.llm import decontamination
 from tallyway.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import assert_extras_kept, awkward_texts, documents, prose
 from tests.support import assert_same, frame
@@ -47,9 +46,9 @@ def plain_hits(text):
 
 
 @pytest.mark.parametrize("automaton_bytes", [1 << 20, 200])
-def test_hits_match_trying_every_window(spark, monkeypatch, automaton_bytes):
-    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", automaton_bytes)
-    found = find_contamination(documents(spark, CORPUS), frame(spark, BENCHMARK, ITEMS))
+def test_hits_match_trying_every_window(spark, automaton_bytes):
+    tables = documents(spark, CORPUS), frame(spark, BENCHMARK, ITEMS)
+    found = find_contamination(*tables, automaton_bytes=automaton_bytes)
     expected = [(doc_id, *plain_hits(text)) for doc_id, text in CORPUS]
     assert_same(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected)
     assert [row[-1] for row in expected[:3]] == [True, False, False]
