@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyway.llm.ftrl import Ftrl, SparseRow, calibrate, softmax
 from tallyway.llm.rows import Batches, batch_of, map_batches, run_starts, unwrap, utf8, wrap
 from tallyway.operators.ordering import top_k
+from tallyway.sources import scratch
 
 UNDETERMINED = "und"
 # Character n-grams of up to this length are hashed into 2 ** FEATURE_BITS features.
@@ -72,14 +74,15 @@ def train_language_model(
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select(F.col("lang").cast("string"), utf8().alias("content"))
     drawn = labelled.withColumn("draw", F.xxhash64("content"))
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    texts = scratch.save(drawn.groupBy("lang", "draw").count())
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("count").alias("rows"))
+    sizes = sizes.limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > min(MAX_LANGUAGES, max_examples):
         raise ValueError(f"there are over {min(MAX_LANGUAGES, max_examples)} languages")
-    idf = _inverse_frequencies(labelled, sum(count for _, count in sizes))
+    idf = _inverse_frequencies(labelled, sum(size.rows for size in sizes))
     if not sizes:
         return LanguageModel([], idf, np.empty(0, np.int64), np.empty((0, 0), np.float32), 1.0)
-    share = max_examples // len(sizes)
-    chosen = top_k(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], share)
+    chosen = _lowest_draws(texts, sizes, max_examples // len(sizes))
     sample = drawn.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "pos"])
     examples = map_batches(sample, partial(_examples, idf), _EXAMPLES).toArrow()
     in_order = examples.sort_by([("lang", "ascending"), ("pos", "ascending")])
@@ -141,6 +144,13 @@ def _texts(contents: pa.Array) -> Iterator[str]:
     return (content.as_py().decode(errors="replace") for content in contents)
 
 
+def _lowest_draws(texts: DataFrame, sizes: list[Row], share: int) -> DataFrame:
+    """Each language's ``share`` of texts. Draws are uniform, so only the low ones need ranking."""
+    chances = ((F.lit(size.lang), F.lit((2 * share + 50) / size.texts)) for size in sizes)
+    low = F.col("draw") / 2.0**64 + 0.5 <= F.create_map(*chain(*chances))[F.col("lang")]
+    return top_k(texts.where(low).drop("count"), ["lang"], ["draw"], share)
+
+
 def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
     """Each task adds up its own documents, so at most one row per feature and task is shuffled."""
     partial_counts = map_batches(labelled.select("content"), _count_documents, _FREQUENCIES)
