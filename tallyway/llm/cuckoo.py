@@ -7,7 +7,7 @@ import numpy as np
 SLOTS = 4
 # A new filter is at most this full, which leaves room for later insertions.
 START_LOAD = 0.6
-# Rounds of displacement after which a filter counts as full.
+# Passes of displacement after which a filter counts as full.
 MAX_KICKS = 500
 
 
@@ -55,7 +55,7 @@ class CuckooFilter:
     def delete(self, hashes: np.ndarray) -> None:
         """Remove hashes that were inserted. Removing any other could take a member's mark away."""
         bucket, mark = self._home(hashes)
-        # Two buckets hold at most this many equal marks, and each takes at most two rounds.
+        # Two buckets hold at most this many equal marks, and each takes at most two passes.
         for _ in range(4 * SLOTS):
             matches = self._buckets[bucket] == mark[:, None]
             present = np.flatnonzero(matches.any(axis=1))

@@ -46,12 +46,8 @@ def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id") -> DataF
     Rows with equal or null keys share a shard and get consecutive slots in no particular order.
     No shard is ever gathered in one task.
     """
-    placed = wrap(
-        rows,
-        shard=shard_of(key, shards),
-        turn=F.xxhash64(F.col(key).cast("string")),
-        copy=F.monotonically_increasing_id(),
-    )
+    copy = F.monotonically_increasing_id()
+    placed = wrap(rows, shard=shard_of(key, shards), turn=_turn(key), copy=copy)
     numbered = number_rows(scratch.save(placed), ["shard"], ["turn", "copy"], "number")
     return unwrap(numbered, shard=F.col("shard"), slot=F.col("number") - 1)
 
@@ -63,8 +59,15 @@ def moved_records(rows: DataFrame, before: Shards, after: Shards, key: str = "do
 
 
 def write_shards(rows: DataFrame, folder: str, shards: Shards, key: str = "doc_id") -> None:
-    """Publish ``shard=<number>`` folders of Parquet files, which hold the slots in name order."""
-    spark = rows.sparkSession
-    with files.publishing(spark, folder) as draft, scratch.scope(spark):
-        in_order = assign_shards(rows, shards, key).orderBy("shard", "slot")
+    """Publish ``shard=<number>`` folders of Parquet files, with a single shuffle of the rows.
+
+    Read in name order, a folder's files hold its rows in the order of their slots.
+    """
+    placed = wrap(rows, shard=shard_of(key, shards), turn=_turn(key), origin=F.spark_partition_id())
+    in_order = unwrap(placed.orderBy("shard", "turn", "origin"), shard=F.col("shard"))
+    with files.publishing(rows.sparkSession, folder) as draft:
         in_order.write.partitionBy("shard").parquet(draft)
+
+
+def _turn(key: str) -> Column:
+    return F.xxhash64(F.col(key).cast("string"))

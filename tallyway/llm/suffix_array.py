@@ -8,7 +8,8 @@ same procedure on a text of at most half the length.
 As in Bingmann, Fischer and Osipov (2013), a pass takes suffix tuples from a priority queue on disk
 and queues their predecessors, each with the prefix that it shares with the tuple before it. Tuples
 move in blocks. Texts and results longer than ``memory_items`` are mapped to files, so a task
-allocates the same memory for a shard of any size.
+allocates the same memory for a shard of any size. Unlike in that paper, tuples don't carry their
+symbols: those are read from the mapped text, which is fastest while it fits the page cache.
 """
 
 from __future__ import annotations
@@ -203,16 +204,16 @@ class _Level:
             for block in seeds:
                 order = stable_order(symbols := self.text.take(block.position))
                 push(block.packed()[order], symbols[order], True)
-            last, rounds = self.length, Counter()
+            last, turns = self.length, Counter()
             while queue:
                 priority, items = queue.pop(2 * self.block)
                 page = sign * (priority // 2)
                 found = inducers = _Tuples.unpacked(items)
                 if not self.alone[page]:
                     found = inducers = self._order_page(found, page, sign)
-                elif (reach := min(rounds[priority], self.block // len(items))) > 1:
+                elif (reach := min(turns[priority], self.block // len(items))) > 1:
                     found, inducers = self._unroll_runs(found, page, sign, reach)
-                rounds[priority] += max(1, len(found.position) // len(items))
+                turns[priority] += max(1, len(found.position) // len(items))
                 if max_prefix:
                     self._complete_prefixes(found, last, max_prefix)
                     last = found.position[-1]

@@ -50,9 +50,9 @@ def test_slots_have_no_gaps_despite_awkward_rows_and_a_hot_key(spark):
 def test_written_shards_hold_their_slots_in_order(keys, tmp_path):
     write_shards(keys, str(tmp_path / "shards"), 2)
     folders = sorted((tmp_path / "shards").glob("shard=*"))
-    slots = [pq.read_table(sorted(f.glob("part-*")))["slot"].to_pylist() for f in folders]
-    assert [own == list(range(len(own))) for own in slots] == [True, True]
-    assert sum(map(len, slots)) == 40_000
+    shards = [pq.read_table(sorted(f.glob("part-*")))["doc_id"].to_pylist() for f in folders]
+    written = [(key, n, slot) for n, shard in enumerate(shards) for slot, key in enumerate(shard)]
+    assert_same(assign_shards(keys, 2), written)
 
 
 def test_an_empty_table_and_bad_weights(spark):
