@@ -21,7 +21,7 @@ def publish_routes(edges: DataFrame, source: str, report_dir: str) -> None:
     spark = edges.sparkSession
     with files.publishing(spark, report_dir) as draft, scratch.scope(spark):
         links = cheapest_links(complete_edges(edges))
-        best_routes(links, single_vertex(spark, source)).write.parquet(draft)
+        best_routes(links, single_vertex(spark, source), ties_from_start=True).write.parquet(draft)
 
 
 def audit_routes(edges: DataFrame, report_dir: str, output_dir: str) -> dict[str, int]:

@@ -1,8 +1,11 @@
 """The exact graph reports, stated independently as DuckDB SQL over views named like the tables."""
 
 
-def best_routes(name: str, edges: str, starts: str = "SELECT 'N0' AS node") -> str:
+def best_routes(
+    name: str, edges: str, starts: str = "SELECT 'N0' AS node", ties_from_start: bool = False
+) -> str:
     """A recursive table of the best route from each start, for graphs without negative cycles."""
+    ids = "path" if ties_from_start else "path.list_reverse()"
     return f"""
 {name}(source, node, cost, hops, path) USING KEY (source, node) AS (
     SELECT node, node, 0::BIGINT, 0, [node] FROM ({starts})
@@ -13,9 +16,9 @@ def best_routes(name: str, edges: str, starts: str = "SELECT 'N0' AS node") -> s
         FROM {name} r JOIN ({edges}) e ON e.src = r.node AND e.src <> e.dst) offer
     LEFT JOIN recurring.{name} held ON held.source = offer.source AND held.node = offer.node
     WHERE held.node IS NULL
-       OR (offer.cost, offer.hops, offer.path) < (held.cost, held.hops, held.path)
+       OR (offer.cost, offer.hops, offer.{ids}) < (held.cost, held.hops, held.{ids})
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY offer.source, offer.node ORDER BY offer.cost, offer.hops, offer.path))"""
+        PARTITION BY offer.source, offer.node ORDER BY offer.cost, offer.hops, offer.{ids}))"""
 
 
 # Building blocks for WITH clauses.
@@ -99,7 +102,7 @@ FROM vertices LEFT JOIN best USING (node) WHERE node <> 'N0'"""
 SHORTEST_PATHS = f"WITH RECURSIVE {_GRAPH}, {best_routes('best', 'FROM edges')} {REPORT}"
 
 SHORTEST_PATHS_RESUME = f"""
-WITH RECURSIVE {_GRAPH}, {best_routes("best", "FROM edges")}
+WITH RECURSIVE {_GRAPH}, {best_routes("best", "FROM edges", ties_from_start=True)}
 SELECT node, coalesce(cost, -1) AS cost, hops, coalesce(array_to_string(path, '-'), '') AS path
 FROM vertices LEFT JOIN best USING (node) WHERE node <> 'N0'"""
 
@@ -113,7 +116,7 @@ FROM ends LEFT JOIN earlier USING (node) LEFT JOIN later USING (node) WHERE node
 
 ROUTE_AUDIT_JOB = f"""
 WITH RECURSIVE {_MERGED},
-{best_routes("earlier", "FROM edges")},
+{best_routes("earlier", "FROM edges", ties_from_start=True)},
 {best_routes("later", "FROM merged")},
 legs AS (SELECT node, cost, unnest(path[:-2]) AS src, unnest(path[2:]) AS dst FROM earlier),
 priced AS (

@@ -13,6 +13,7 @@ from tallyway.operators.graph import components, enumeration, routes, search, tr
 from tallyway.operators.graph.alternatives import cheapest_alternatives
 from tallyway.operators.graph.communities import communities
 from tallyway.operators.graph.chokepoints import chokepoints
+from tallyway.operators.graph.paths import best_routes
 from tallyway.operators.graph.search import NegativeCycleError
 from tallyway.operators.graph.spanning import spanning_forest
 from tallyway.operators.graph.structure import undirected_links
@@ -40,6 +41,13 @@ def test_ties_go_to_fewer_hops_and_then_to_the_smaller_ids(spark):
     assert_same(report, [*expected, ("E", 2, "S-A-D-E")])
 
 
+@pytest.mark.parametrize("ties_from_start, path", [(True, "SAYT"), (False, "SBXT")])
+def test_tied_routes_compare_from_the_chosen_end(spark, ties_from_start, path):
+    links = graph(spark, "S,A,1 S,B,1 A,Y,1 B,X,1 X,T,1 Y,T,1")
+    found = best_routes(links, search.single_vertex(spark, "S"), ties_from_start=ties_from_start)
+    assert_same(found.where("node = 'T'"), [("T", 3, 3, list(path))])
+
+
 def test_a_search_for_costs_alone_tells_a_negative_cycle_from_a_long_route(spark, monkeypatch):
     monkeypatch.setattr(search, "STRIDES_BEFORE_WATCHING", 1)
     chain = " ".join(f"v{n},v{n + 1},-1" for n in range(9))
