@@ -28,7 +28,7 @@ from tallyway.llm.warc_records import (
     occurrences,
     successor,
 )
-from tallyway.operators.skew import lookup, task_count
+from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
 
 # Bytes of records that a task hands over in one batch.
@@ -69,13 +69,18 @@ def read_archives(
         "file", "length", f"explode(sequence(0L, length - 1, {range_bytes})) as start"
     )
     ranges = ranges.withColumn("end", F.expr(f"least(start + {range_bytes}, length)"))
-    scanned = map_batches(_spread(ranges), _candidates, _CANDIDATES)
+    # A fixed count, or Spark would merge these small rows, each of which is a task's worth of work.
+    tasks = max(ranges.count(), 1)
+    scanned = map_batches(ranges.repartition(tasks), _candidates, _CANDIDATES)
     candidates = scratch.measure(scanned, crossings=F.max(F.expr(f"start div {range_bytes}")))
-    entries = _entries(candidates.rows, candidates.totals["crossings"] or 0)
-    entered = entries.selectExpr("file", f"entry - entry % {range_bytes} as start", "entry")
-    verified = candidates.rows.drop("exits").join(entered, ["file", "start"]).where("entry < end")
+    entries = (
+        _entries(candidates.rows, candidates.totals["crossings"] or 0)
+        .groupBy("file", F.expr(f"entry - entry % {range_bytes} as start"))
+        .agg(F.min("entry").alias("entry"))
+    )
+    verified = candidates.rows.join(entries, ["file", "start"]).where("entry < end")
     wanted = verified.select(*_CANDIDATES.names[:-1], "entry")
-    return map_batches(_spread(wanted), partial(_records, strict), _RECORDS)
+    return map_batches(wanted.repartition(tasks), partial(_records, strict), _RECORDS)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -91,16 +96,11 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return unwrap(rows.where("target is null").unionByName(resolved), original=F.col("original"))
 
 
-def _spread(ranges: DataFrame) -> DataFrame:
-    # A fixed count, or Spark would merge these small rows, each of which is a task's worth of work.
-    return ranges.repartition(task_count(ranges), "file", "start")
-
-
 def _entries(candidates: DataFrame, crossings: int) -> DataFrame:
-    """``(file, entry)``: where the true chain enters each range that it has a record in.
+    """``(file, entry)``: where the true chain enters each range, and where it ends or breaks.
 
-    A jump leads from a candidate to the first offset beyond its range. Each round takes one jump
-    from all that is reached and then doubles the jumps, so n crossings take log n rounds.
+    A jump leads from a candidate to the first offset beyond its range. Each pass takes one jump
+    from all that is reached and then doubles the jumps, so n crossings take log n passes.
     """
     reached = candidates.where("start = 0").selectExpr("file", "start as entry")
     jumps = candidates.selectExpr("file", "inline(arrays_zip(offsets, exits)) as (entry, exit)")

@@ -69,7 +69,7 @@ def test_damage_fails_the_read_or_is_reported(spark, tmp_path):
     (tmp_path / "empty.warc").write_bytes(b"")
     forged = encode({"WARC-Payload-Digest": f"sha1:{'A' * 32}"}, b"x", True)
     (tmp_path / "forged.warc.gz").write_bytes(forged)
-    found = read_archives(spark, str(tmp_path), strict=False)
+    found = read_archives(spark, str(tmp_path), range_bytes=len(good) + 9, strict=False)
     assert_same(
         found.selectExpr("substring_index(file, '/', -1)", "offset", "error is null"),
         [
