@@ -148,13 +148,9 @@ def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     pending = distinct.select("bits", F.lit(_ALL_BITS).cast("long").alias("ring"))
     rings, buckets = [_ALL_BITS], []
     while rings:
-        # A few rows per ring, whose number depends on the distance and not on the data.
-        layout = pa.Table.from_pylist([
-            {"ring": ring, "start": start, "rest": rule.rest(ring, start)}
-            for ring in rings
-            for start in range(rule.segments)
-        ])
-        placed = pending.join(F.broadcast(distinct.sparkSession.createDataFrame(layout)), "ring")
+        rests = [[rule.rest(ring, start) for start in range(rule.segments)] for ring in rings]
+        by_ring = F.map_from_arrays(F.lit(rings), F.lit(rests)).cast("map<long, array<long>>")
+        placed = pending.select("*", F.posexplode(by_ring[F.col("ring")]).alias("start", "rest"))
         placed = placed.withColumn("lead", F.expr("bits & ~rest"))
         sizes = placed.groupBy(*_BUCKET).count()
         divisible = f"count > {BUCKET_ROWS} and bit_count(rest) >= {rule.segments}"
@@ -174,13 +170,18 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     hashed = map_batches(contents(docs), partial(_fingerprints, shingle_words), _FINGERPRINTS)
     fingerprints = scratch.save(hashed)
     # Copies have one fingerprint, so they are one row from here on.
-    distinct = scratch.save(fingerprints.groupBy("bits").agg(F.min("doc_id").alias("least_id")))
+    tally = F.min("doc_id").alias("least_id"), F.count("*").alias("copies")
+    distinct = scratch.save(fingerprints.groupBy("bits").agg(*tally))
     leaders = group_leaders(close_fingerprints(distinct, max_distance)).toDF("bits", "leader")
-    alone = F.col("bits").cast("string")
-    members = distinct.join(leaders, "bits", "left").withColumn("leader", F.nvl("leader", alone))
-    members = scratch.save(members)
+    leader = F.nvl("leader", F.col("bits").cast("string"))
+    # Most documents are a group of their own, and need no row in the table of groups.
+    grouped = distinct.join(leaders, "bits", "left").where("leader is not null or copies > 1")
+    members = scratch.save(grouped.select("bits", "least_id", leader.alias("leader")))
     names = members.groupBy("leader").agg(F.min("least_id").alias("component_id"))
-    return lookup(fingerprints, lookup(members.drop("least_id"), names, ["leader"]), ["bits"])
+    named = lookup(members.drop("least_id"), names, ["leader"])
+    return lookup(fingerprints, named, ["bits"], "left").withColumns(
+        {"leader": leader, "component_id": F.nvl("component_id", "doc_id")}
+    )
 
 
 def _fingerprints(shingle_words: int, batches: Batches) -> Batches:
