@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyway.llm.rows import Batches, contents, in_slices, map_batches, tuples
 from tallyway.llm.task_files import listing, open_file, write_parts
 from tallyway.llm.tokenizer import Tokenizer, load_tokenizer
-from tallyway.operators.skew import task_count
 
 # Tokens that are packed together. It bounds a task's memory, and wastes under one sequence.
 BLOCK_TOKENS = 1 << 23
@@ -75,7 +74,7 @@ def read_packed(spark: SparkSession, folder: str) -> DataFrame:
     and ``doc_offsets`` give each segment's document and its first token's place there.
     """
     parts = listing(spark, folder, "*.npz").select("file")
-    return map_batches(parts.repartition(task_count(parts)), _read, _SEQUENCES)
+    return map_batches(parts.repartition(max(parts.count(), 1)), _read, _SEQUENCES)
 
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[int]:
