@@ -8,18 +8,21 @@ rows that share an id, the least vector counts. Only vectors of one length are c
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyway.llm.rows import runs
+from tallyway.llm.rows import Batches, runs
+from tallyway.llm.task_files import read_parts
 from tallyway.llm.vantage_tree import Search, arrange
 from tallyway.operators.ordering import top_k
 from tallyway.operators.skew import task_count
-from tallyway.sources import scratch
+from tallyway.sources import files, scratch
 
 # Vector components per shard, and per block of queries. They bound the memory of a task.
 SHARD_VALUES, BLOCK_VALUES = 4_000_000, 4_000_000
@@ -27,6 +30,8 @@ SHARD_VALUES, BLOCK_VALUES = 4_000_000, 4_000_000
 MIN_SHARD_ROWS = 512
 # Queries that descend a tree together.
 QUERY_ROWS = 2_048
+# A wave multiplies the number of shards that a query has visited by this.
+WAVE_GROWTH = 16
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -39,10 +44,10 @@ def build_index(vectors: DataFrame, path: str | None = None) -> DataFrame:
     """
     usable = _usable(vectors)
     busy = min(task_count(vectors), usable.count // MIN_SHARD_ROWS)
-    shards = max(busy, _parts(usable, SHARD_VALUES))
+    shards = max(busy, math.ceil((usable.totals["values"] or 1) / SHARD_VALUES))
     sharded = usable.rows.withColumn("shard", _part_of_id(shards))
     schema = sharded.selectExpr("shard", "0L as slot", "vec_id", "embedding", "0D as radius").schema
-    trees = sharded.groupBy("shard").applyInArrow(_plant, schema.toNullable())
+    trees = _by_shard(sharded).applyInArrow(_plant, schema.toNullable())
     return scratch.save(trees, path)
 
 
@@ -53,27 +58,28 @@ def nearest_neighbours(
 
     The score is the exact cosine in double precision, and ties go to the smaller id. With a
     ``relax`` of 1 the search is exact. A larger one prunes more, and the k-th row found is then at
-    most ``relax`` times as far as the true one. Blocks of queries visit every shard.
+    most ``relax`` times as far as the true one.
+
+    Every query visits every shard, in growing waves that go around from a home shard of its own.
+    It takes its k-th best row along, which prunes the later trees and which their rows must beat.
+    So a wave shuffles the index once and about ``k * WAVE_GROWTH`` rows per query, however many
+    shards there are. Tasks read the queries from working storage, a block at a time.
     """
     if k < 1 or relax < 1:
         raise ValueError("k and relax must be at least 1")
-    asked = _usable(queries)
-    blocks, last_shard = _parts(asked, BLOCK_VALUES), index.agg(F.max("shard")).first()[0] or 0
-    trees = index.withColumn("block", F.explode(F.expr(f"sequence(0, {blocks - 1})")))
-    visitors = asked.rows.withColumn("block", _part_of_id(blocks))
-    visitors = visitors.withColumn("shard", F.explode(F.expr(f"sequence(0, {last_shard})")))
-    # A fixed count, or Spark would merge partitions by their bytes and not by their work.
-    trees, visitors = (
-        side.repartition(task_count(index), "shard", "block").groupBy("shard", "block")
-        for side in (trees, visitors)
-    )
-
-    def search(tree: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(list(_search(tree, block, k, relax)), _FOUND)
-
-    found = trees.cogroup(visitors).applyInArrow(search, "query_id long, vec_id long, score double")
-    ranked = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("pos").alias("rank"), "vec_id", "score")
+    usable, shards = _usable(queries), (index.agg(F.max("shard")).first()[0] or 0) + 1
+    block_rows = math.ceil(BLOCK_VALUES / (usable.totals["longest"] or 1))
+    asked = usable.rows.withColumn("home", _part_of_id(shards))
+    asked = asked.withColumnRenamed("vec_id", "query_id")
+    best = asked.selectExpr("query_id", "0L as vec_id", "0D as score", "0 as pos").limit(0)
+    for wave in _waves(shards):
+        visitors = asked.join(best.where(F.col("pos") == k), "query_id", "left").selectExpr(
+            *asked.columns, "nvl(vec_id, 0) as rival", "nvl(score, double('-inf')) as to_beat"
+        )
+        found = _visit(index, _write_blocks(visitors, block_rows), shards, wave, k, relax)
+        offered = found.unionByName(best.drop("pos"))
+        best = scratch.save(top_k(offered, ["query_id"], [F.desc("score"), "vec_id"], k))
+    return best.select("query_id", F.col("pos").alias("rank"), "vec_id", "score")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -92,17 +98,19 @@ def _usable(vectors: DataFrame) -> scratch.Measured:
         .groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
     )
-    return scratch.measure(rows, values=F.sum(F.size("embedding")))
-
-
-def _parts(vectors: scratch.Measured, values_each: int) -> int:
-    return math.ceil((vectors.totals["values"] or 1) / values_each)
+    length = F.size("embedding")
+    return scratch.measure(rows, values=F.sum(length), longest=F.max(length))
 
 
 def _part_of_id(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), parts).cast("int")
 
 
+def _by_shard(rows: DataFrame) -> GroupedData:
+    """Shards dealt out in turn. Hashing would give one task several and leave a third idle."""
+    return rows.repartitionById(task_count(rows), "shard").groupBy("shard")
+
+
 def _plant(shard: pa.Table) -> pa.Table:
     """One tree for each length of vector in a shard."""
     trees = []
@@ -113,13 +121,53 @@ def _plant(shard: pa.Table) -> pa.Table:
     return pa.concat_tables(trees)
 
 
-def _search(tree: pa.Table, block: pa.Table, k: int, relax: float):
-    trees, asked = _by_length(tree, "slot"), _by_length(block, "vec_id")
+def _waves(shards: int) -> Iterator[range]:
+    """For each wave, how many shards from its home a query goes."""
+    visited = 0
+    while visited < shards:
+        wave = range(visited, min(max(visited, 1) * WAVE_GROWTH, shards))
+        yield wave
+        visited = wave.stop
+
+
+def _write_blocks(visitors: DataFrame, block_rows: int) -> str:
+    """The URI of a file per block. They are sorted, so that a shard can skip other homes."""
+    folder = scratch.new_path(visitors.sparkSession)
+    visitors.orderBy("home").write.option("maxRecordsPerFile", block_rows).parquet(folder)
+    return files.absolute_uri(visitors.sparkSession, folder)
+
+
+def _visit(
+    index: DataFrame, blocks_uri: str, shards: int, wave: range, k: int, relax: float
+) -> DataFrame:
+    """The rows that beat a query's rival, from the shards that it visits in one wave."""
+
+    def visit(batches: Batches) -> Batches:
+        shard = pa.Table.from_batches(batches)
+        trees = {
+            length: Search(rows["vec_id"].to_numpy(), vectors, rows["radius"].to_numpy(), k, relax)
+            for length, (rows, vectors) in _by_length(shard, "slot").items()
+        }
+        number = shard["shard"][0].as_py()
+        due = _homes_before(number, wave) | _homes_before(number + shards, wave)
+        for block in read_parts(blocks_uri, due):
+            yield from _search(trees, block)
+
+    return _by_shard(index).applyInArrow(visit, from_arrow_schema(_FOUND))
+
+
+def _homes_before(shard: int, wave: range) -> pc.Expression:
+    return (pc.field("home") > shard - wave.stop) & (pc.field("home") <= shard - wave.start)
+
+
+def _search(trees: dict[int, Search], block: pa.Table) -> Batches:
+    asked = _by_length(block, "query_id")
     for length in trees.keys() & asked.keys():
-        (rows, vectors), (queries, wanted) = trees[length], asked[length]
-        search = Search(rows["vec_id"].to_numpy(), vectors, rows["radius"].to_numpy(), k, relax)
-        split = partial(np.array_split, indices_or_sections=math.ceil(len(wanted) / QUERY_ROWS))
-        for found in map(search.nearest, split(queries["vec_id"].to_numpy()), split(wanted)):
+        queries, vectors = asked[length]
+        ids, rivals, to_beat = map(np.asarray, queries.select(["query_id", "rival", "to_beat"]))
+        for start in range(0, len(ids), QUERY_ROWS):
+            part = slice(start, start + QUERY_ROWS)
+            found = trees[length].nearest(ids[part], vectors[part], rivals[part], to_beat[part])
             yield pa.record_batch(found, schema=_FOUND)
 
 

@@ -7,12 +7,14 @@ Google Cloud Storage, Azure) move the bytes, because Spark has no reader for a r
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,14 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def read_parts(folder_uri: str, wanted: pc.Expression) -> Iterator[pa.Table]:
+    """The wanted rows of a Parquet folder, one file at a time. Files without any are skipped."""
+    system, folder = _locate(folder_uri)
+    for part in pq.ParquetDataset(folder, system, partitioning=None).fragments:
+        if (rows := part.to_table(filter=wanted, use_threads=False)).num_rows:
+            yield rows
+
+
 def write_parts(
     rows: DataFrame, folder: str, suffix: str, write: Callable[[Batches, pa.NativeFile], int]
 ) -> int:

@@ -49,16 +49,27 @@ class Search:
         self.k, self.relax = k, relax
         self.eligible = _copy_numbers(ids, vectors) <= k
 
-    def nearest(self, query_ids: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
-        """The columns query id, row id and cosine. A query never finds its own id."""
+    def nearest(
+        self,
+        query_ids: np.ndarray,
+        vectors: np.ndarray,
+        rivals: np.ndarray | int = 0,
+        to_beat: np.ndarray | float = -np.inf,
+    ) -> list[np.ndarray]:
+        """The columns query id, row id and cosine. A query never finds its own id.
+
+        A query may bring a row from another shard, with its id in ``rivals`` and its cosine in
+        ``to_beat``. It then finds only the rows that rank before that one.
+        """
         self.query_ids, self.queries = query_ids, _Directions(vectors)
-        self.best = np.full((len(query_ids), self.k), -np.inf)
-        self.found = np.zeros((len(query_ids), self.k), np.int64)
+        rivals, to_beat = np.reshape(rivals, (-1, 1)), np.reshape(to_beat, (-1, 1))
+        self.best = np.full((len(query_ids), self.k), to_beat)
+        self.found = np.full((len(query_ids), self.k), rivals, np.int64)
         self.compared = 0
         everyone = np.arange(len(query_ids))
         self._descend(0, len(self.ids), everyone)
         self._explore(0, len(self.ids), everyone, np.ones(len(everyone), bool))
-        query, place = np.nonzero(self.best > -np.inf)
+        query, place = np.nonzero((self.best > to_beat) | (self.found != rivals))
         return [query_ids[query], self.found[query, place], self.best[query, place]]
 
     def _descend(self, start: int, end: int, queries: np.ndarray) -> None:

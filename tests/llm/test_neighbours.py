@@ -29,8 +29,10 @@ def plain_neighbours(rows, queries, k):
             yield query_id, rank, vec_id, -score
 
 
-def test_factor_one_is_exact_with_ties_and_unusable_rows(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_VALUES", 2_500)
+@pytest.mark.parametrize("shard_values, growth", [(2_500, 16), (1_100, 2)])
+def test_factor_one_is_exact_with_ties_and_unusable_rows(spark, monkeypatch, shard_values, growth):
+    monkeypatch.setattr(neighbours, "SHARD_VALUES", shard_values)
+    monkeypatch.setattr(neighbours, "WAVE_GROWTH", growth)
     monkeypatch.setattr(neighbours, "BLOCK_VALUES", 70)
     points = np.random.default_rng(0).normal(size=(1_800, 4))
     points[::3] = points[0]
@@ -42,7 +44,9 @@ def test_factor_one_is_exact_with_ties_and_unusable_rows(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("dimensions, clusters", [(64, 1), (64, 40), (12, 1)])
-def test_the_default_factor_finds_nine_in_ten(spark, dimensions, clusters):
+@pytest.mark.parametrize("growth", [16, 2])
+def test_the_default_factor_finds_nine_in_ten(spark, monkeypatch, dimensions, clusters, growth):
+    monkeypatch.setattr(neighbours, "WAVE_GROWTH", growth)
     chance = np.random.default_rng(clusters)
     centres = chance.normal(size=(clusters, dimensions)) * (clusters > 1) * 2
     points = chance.normal(size=(8_000, dimensions)) + chance.choice(centres, 8_000)
@@ -64,6 +68,18 @@ def test_a_larger_factor_compares_fewer_rows():
     assert searches[1].compared < searches[0].compared / 1.5
 
 
+def test_a_rival_prunes_the_tree_and_only_better_rows_come_back():
+    points = np.random.default_rng(0).normal(size=(20_000, 6))
+    order, radii = arrange(points)
+    search, queries = Search(order, points[order], radii, 5, 1), (np.arange(100), points[:100])
+    _, ids, cosines = (column.reshape(100, 5) for column in search.nearest(*queries))
+    unaided = search.compared
+    _, better, _ = search.nearest(*queries, rivals=-1, to_beat=cosines[:, 1])
+    assert better.tolist() == ids[:, 0].tolist() and search.compared < unaided
+    _, with_ties, _ = search.nearest(*queries, rivals=len(points), to_beat=cosines[:, 1])
+    assert with_ties.tolist() == ids[:, :2].ravel().tolist()
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     empty = vectors(spark, [])
     assert nearest_neighbours(build_index(empty), vectors(spark, [(0, [1.0])])).count() == 0
