@@ -136,9 +136,10 @@ def _blocks(batches: Batches, tokenizer: Tokenizer, dtype: np.dtype) -> Iterator
     block, tokens = [], 0
     for batch in in_slices(batches, "content", 2 << 20):
         for doc_id, content in tuples(batch):
-            ids = tokenizer.encode(content.decode(errors="replace"))
-            ids.append(tokenizer.end_id)
-            block.append((doc_id, np.fromiter(ids, dtype, len(ids))))
+            encoded = tokenizer.encode(content.decode(errors="replace"))
+            ids = np.full(len(encoded) + 1, tokenizer.end_id, dtype)
+            ids[:-1] = encoded
+            block.append((doc_id, ids))
             tokens += len(ids)
             if tokens >= BLOCK_TOKENS or len(block) >= BLOCK_TOKENS // 32:
                 yield block

@@ -5,21 +5,23 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
+
 # How byte-level BPE rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_TOKEN = "<|endoftext|>"
-# That pattern overflows its stack on a million blanks, so longer runs are encoded in parts.
-_MAX_BLANKS = 100_000
-_BLANKS = re.compile(r"\s{2,}")
+# The look-ahead needs a backtracking matcher, which is slower and overflows on long runs of blanks.
+_PLAIN_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
+# Runs of Unicode white space. Python's class also holds the four separator controls.
+_BLANKS = re.compile(r"[^\S\x1c-\x1f][^\S\x1c-\x1f]+")
 
 
 class Tokenizer(NamedTuple):
     """``encode`` reads special tokens in a text as ordinary text. All ids are below ``size``."""
 
-    encode: Callable[[str], list[int]]
+    encode: Callable[[str], list[int] | np.ndarray]
     decode: Callable[[list[int]], str]
     end_id: int
     size: int
@@ -40,19 +42,21 @@ def _from_ranks(vocabulary: bytes) -> Tokenizer:
 
     pairs = map(bytes.split, vocabulary.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    bpe = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    end_id = max(ranks.values()) + 1
+    bpe = tiktoken.Encoding(
+        "bpe", pat_str=_PLAIN_PATTERN, mergeable_ranks=ranks, special_tokens={END_TOKEN: end_id}
+    )
 
-    def encode(text: str) -> list[int]:
-        if len(text) <= _MAX_BLANKS:
-            return bpe.encode_ordinary(text)
-        return list(chain.from_iterable(map(bpe.encode_ordinary, _cut_long_blanks(text))))
+    def encode(text: str) -> np.ndarray:
+        parts = _cut_before_last_blanks(text)
+        return np.concatenate([bpe.encode_to_numpy(part, disallowed_special=()) for part in parts])
 
-    return Tokenizer(encode, bpe.decode, bpe.n_vocab, bpe.n_vocab + 1)
+    return Tokenizer(encode, bpe.decode, end_id, end_id + 1)
 
 
-def _cut_long_blanks(text: str) -> Iterator[str]:
-    runs = (run.span() for run in _BLANKS.finditer(text))
-    cuts = [cut for start, end in runs for cut in range(start + _MAX_BLANKS, end, _MAX_BLANKS)]
+def _cut_before_last_blanks(text: str) -> Iterator[str]:
+    """Cut where the look-ahead would: the last of several blanks goes with what follows it."""
+    cuts = [run.end() - 1 for run in _BLANKS.finditer(text) if run.end() < len(text)]
     return (text[start:end] for start, end in zip([0, *cuts], [*cuts, None], strict=True))
 
 

@@ -1,17 +1,20 @@
 from __future__ import annotations
 
+import base64
 import os
+import random
 from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyway.llm import packing
 from tallyway.llm.packing import best_fit_decreasing, read_packed, write_packed
-from tallyway.llm.tokenizer import load_tokenizer
+from tallyway.llm.tokenizer import END_TOKEN, SPLIT_PATTERN, load_tokenizer
 from tests.llm.support import awkward_texts, documents, prose
 from tests.support import assert_same
 
@@ -33,6 +36,20 @@ def test_the_tree_chooses_like_a_scan_of_all_bins(sizes):
     assert sorted(16 - filled) == sorted(rooms)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"])
+def test_rank_files_give_the_ids_of_the_published_pattern(name):
+    content = vocabulary(name).read_bytes()
+    pairs = map(bytes.split, content.splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    plain = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    blanks = [blank for blank in map(chr, range(0x3001)) if blank.isspace()]
+    pieces = [*blanks, *8 * [" ", "\n", "the", "'s"], *"é7.'😀\u180e\u200b\ufeff", END_TOKEN]
+    encode, chance = load_tokenizer(".tiktoken", content).encode, random.Random(0)
+    for number in range(20_000):
+        text = "".join(chance.choices(pieces, k=number % 14))
+        assert encode(text).tolist() == plain.encode_ordinary(text)
+
+
 @pytest.mark.parametrize(
     "name", ["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 )
