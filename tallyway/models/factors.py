@@ -86,10 +86,11 @@ def fit_factors(
         totals = {name: F.expr(f"coalesce(sum({name}), 0)") for name in ("loss", "cost")}
         return scratch.measure(solved, **totals).select(side, "bias", "factors")
 
-    loss = math.inf
+    loss, relay = math.inf, scratch.Relay(ratings.sparkSession)
     while True:
-        users = refit("user_id", "item_id", items)
-        items = refit("item_id", "user_id", users)
+        with relay.turn():
+            users = refit("user_id", "item_id", items)
+            items = refit("item_id", "user_id", users)
         before, loss = loss, items.totals["loss"] + users.totals["cost"]
         if before - loss <= tolerance * abs(loss):
             return FactorModel(mean, users.rows, items.rows)

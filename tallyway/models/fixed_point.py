@@ -33,19 +33,11 @@ def solve(keys: DataFrame, update: Callable[[Measured], DataFrame], tolerance: f
     state = scratch.measure(keys).select(
         key, "0d as value", f"{nothing} as updates", f"{nothing} as changes"
     )
-    products = np.zeros((0, 0))
+    products, relay = np.zeros((0, 0)), scratch.Relay(keys.sparkSession)
     for _ in range(MAX_UPDATES):
         depth = min(len(products) + 1, MEMORY)
-        updated = update(state.select(key, "value")).withColumnRenamed("value", "updated")
-        state = scratch.measure(
-            state.rows.join(updated, key).selectExpr(
-                key,
-                f"slice(array_prepend(updates, updated), 1, {depth}) as updates",
-                f"slice(array_prepend(changes, updated - value), 1, {depth}) as changes",
-            ),
-            largest=F.expr("coalesce(max(abs(changes[0])), 0)"),
-            **{f"product{n}": F.expr(f"sum(changes[0] * changes[{n}])") for n in range(depth)},
-        )
+        with relay.turn():
+            state = _record(state.rows, update(state.select(key, "value")), key, depth)
         if state.totals["largest"] <= tolerance:
             return state.select(key, "updates[0] as value")
         products = _remember(products, [state.totals[f"product{age}"] for age in range(depth)])
@@ -55,6 +47,19 @@ def solve(keys: DataFrame, update: Callable[[Measured], DataFrame], tolerance: f
     raise ConvergenceError(f"update {MAX_UPDATES} still moved a value by {state.totals['largest']}")
 
 
+def _record(state: DataFrame, updated: DataFrame, key: str, depth: int) -> Measured:
+    """The last ``depth`` updates and their changes, with the newest change's inner products."""
+    return scratch.measure(
+        state.join(updated.withColumnRenamed("value", "updated"), key).selectExpr(
+            key,
+            f"slice(array_prepend(updates, updated), 1, {depth}) as updates",
+            f"slice(array_prepend(changes, updated - value), 1, {depth}) as changes",
+        ),
+        largest=F.expr("coalesce(max(abs(changes[0])), 0)"),
+        **{f"product{n}": F.expr(f"sum(changes[0] * changes[{n}])") for n in range(depth)},
+    )
+
+
 def _remember(products: np.ndarray, newest: list[float]) -> np.ndarray:
     """Put the newest change's inner products first. If the last guess was a bad one, start over."""
     if len(products) and newest[0] > 4 * products[0, 0]:

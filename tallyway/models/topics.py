@@ -56,9 +56,10 @@ def fit_topics(
 
 
 def _settle(vectors: DataFrame, topics: Measured, n_topics: int, tolerance: float) -> Measured:
-    best, best_fit = topics, -1.0
+    best, best_fit, relay = topics, -1.0, scratch.Relay(vectors.sparkSession, keep=3)
     while True:
-        moved = _reassign(vectors, topics, n_topics)
+        with relay.turn():
+            moved = _reassign(vectors, topics, n_topics)
         fit = moved.totals["fit"] or 0.0
         if fit - best_fit <= tolerance * abs(fit):
             return topics if fit > best_fit else best

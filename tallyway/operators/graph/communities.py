@@ -50,10 +50,12 @@ def _settle(
     links: DataFrame, members: Measured, ends: float, tolerance: float
 ) -> tuple[Measured, float]:
     """Sweep until a sweep each way no longer pays; the best division seen, and its modularity."""
-    divisions, scores = [], []
+    # The best division is one of the three before the last.
+    divisions, scores, relay = [], [], scratch.Relay(links.sparkSession, keep=4)
     while len(scores) < 3 or scores[-1] - max(scores[:-2]) > tolerance * abs(scores[-1]):
         divisions.append(members)
-        members = _sweep(links, members, ends, seed=len(scores))
+        with relay.turn():
+            members = _sweep(links, members, ends, seed=len(scores))
         scores.append(members.totals["before"] or 0.0)
     return divisions[scores.index(max(scores))], max(scores)
 

@@ -33,11 +33,13 @@ def islands(edges: DataFrame) -> DataFrame:
     """
     numbers, numbered = _number_vertices(edges)
     levels, links = [numbers], scratch.measure(undirected_links(numbered))
+    relay = scratch.Relay(edges.sparkSession)
     while links.count:
         with Network(with_reversed(links.rows).drop("backward")) as network:
             claims = Search(network).advance(_priorities(links.rows, len(levels)), CLAIM_HOPS)
         levels.append(scratch.measure(claims.labels.selectExpr("node", "cost as leader")))
-        links = scratch.measure(undirected_links(contract(links.rows, levels[-1])))
+        with relay.turn():
+            links = scratch.measure(undirected_links(contract(links.rows, levels[-1])))
     return name_groups(final_leaders(levels), "component")
 
 
@@ -51,6 +53,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     numbers, numbered = _number_vertices(edges)
     links = scratch.measure(cheapest_links(numbered))
     members = [links.rows.selectExpr("src as node", "'' as leader").limit(0)]
+    relay = scratch.Relay(edges.sparkSession)
     while links.count:
         starts = _priorities(links.rows, len(members))
         both_ways = starts.selectExpr("*", "explode(array(false, true)) as backward")
@@ -65,8 +68,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
         leader = f"concat('{len(members)}:', above) as leader"
         members.append(learned.where("above = below").selectExpr("node", leader))
         zones = learned.where("above != below").selectExpr("node", "struct(above, below) as zone")
-        zoned = lookup_each(links.rows, scratch.measure(zones), {"src": "zone", "dst": "other"})
-        links = scratch.measure(zoned.where("zone = other").select("src", "dst", "weight"))
+        with relay.turn():
+            zoned = lookup_each(links.rows, scratch.measure(zones), {"src": "zone", "dst": "other"})
+            links = scratch.measure(zoned.where("zone = other").select("src", "dst", "weight"))
     found = scratch.measure(reduce(DataFrame.unionByName, members))
     return name_groups(final_leaders([numbers, found]), "component")
 

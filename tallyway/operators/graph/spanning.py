@@ -29,7 +29,7 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
             "src", "dst", "struct(weight, src as node_a, dst as node_b) as link"
         )
     )
-    chosen = [links.rows.select("link").limit(0)]
+    chosen, relay = [links.rows.select("link").limit(0)], scratch.Relay(edges.sparkSession)
     while links.count:
         picks = scratch.measure(
             with_reversed(links.rows)
@@ -38,12 +38,13 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
             .select("node", "pick.*")
         )
         chosen.append(picks.rows.select("link"))
-        links = scratch.measure(
-            contract(links.rows, _roots(picks.select("node", "leader")))
-            .where("src != dst")
-            .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-            .agg(F.min("link").alias("link"))
-        )
+        with relay.turn():
+            links = scratch.measure(
+                contract(links.rows, _roots(picks.select("node", "leader")))
+                .where("src != dst")
+                .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+                .agg(F.min("link").alias("link"))
+            )
     forest = reduce(DataFrame.unionByName, chosen)
     return forest.select("link.node_a", "link.node_b", "link.weight").distinct()
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections import deque
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -69,18 +70,35 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
 
 def new_path(spark: SparkSession) -> str:
     """An unused path in working storage, kept until the enclosing ``scope`` or the session ends."""
-    return f"{_scope.get() or _session_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    return f"{_current_folder(spark)}/{uuid4().hex}"
 
 
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Remove the working tables that the block writes when it ends; its results go elsewhere."""
-    with files.transient(spark, shared_folder(spark)) as folder:
-        token = _scope.set(folder)
-        try:
+    with files.transient(spark, shared_folder(spark)) as folder, _writing_to(folder):
+        yield
+
+
+class Relay:
+    """Working storage for a loop, which then needs no more space however long it runs.
+
+    The tables written in a ``turn`` are removed once ``keep`` later turns have ended. Those of the
+    last turns stay like any other working table.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 1):
+        self._spark, self._keep = spark, keep
+        self._folders: deque[files.OwnFolder] = deque()
+
+    @contextmanager
+    def turn(self) -> Iterator[None]:
+        """One iteration. It must write what it hands on, and not leave it to be computed later."""
+        self._folders.append(files.OwnFolder(self._spark, _current_folder(self._spark)))
+        with _writing_to(self._folders[-1].path):
             yield
-        finally:
-            _scope.reset(token)
+        if len(self._folders) > self._keep:
+            self._folders.popleft().remove()
 
 
 def save(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -141,6 +159,19 @@ def settle(rows: DataFrame) -> tuple[DataFrame, int]:
     return settled, observation.get["row_count"]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _session_folder(spark, shared_folder(spark))
+
+
+@contextmanager
+def _writing_to(folder: str) -> Iterator[None]:
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
 def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     if rows.sparkSession is spark:
         return rows

@@ -101,10 +101,11 @@ def test_an_unwritten_table_needs_a_schema(counts):
         counts.read("counts")
 
 
-def test_a_scope_removes_only_its_own_tables(spark):
-    def location(rows):
-        return Path(urlsplit(rows.inputFiles()[0]).path)
+def location(rows):
+    return Path(urlsplit(rows.inputFiles()[0]).path)
+
 
+def test_a_scope_removes_only_its_own_tables(spark):
     outer = location(scratch.save(spark.range(3)))
     with scratch.scope(spark):
         inner = location(scratch.save(spark.range(3)))
@@ -112,6 +113,19 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert outer.exists() and not inner.exists()
 
 
+@pytest.mark.parametrize("keep", [1, 3])
+def test_a_relay_keeps_only_its_last_turns(spark, keep):
+    relay, state, in_turns, between_turns = scratch.Relay(spark, keep), spark.range(1), [], []
+    for _ in range(4):
+        with relay.turn():
+            state = scratch.save(state.selectExpr("id + 1 as id"))
+        in_turns.append(location(state))
+        between_turns.append(location(scratch.save(state)))
+    assert [path for path in in_turns if path.exists()] == in_turns[-keep:]
+    assert all(path.exists() for path in between_turns)
+    assert_same(state, [(4,)])
+
+
 def test_a_table_is_small_only_by_rows_and_bytes(spark, monkeypatch):
     table = scratch.measure(spark.range(10), total=F.sum("id"))
     assert (table.count, table.small, table.totals) == (10, True, {"total": 45})
