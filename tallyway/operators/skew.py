@@ -10,10 +10,10 @@ import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyway.operators.ordering import top_k
+from tallyway.operators.ordering import Order, running_totals, top_k
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
 
@@ -64,6 +64,18 @@ def key_by_key(
     return compute(together).unionByName(compute(spread))
 
 
+def totals_by_key(
+    rows: DataFrame, keys: Sequence[str], order: Order, hot: DataFrame | None, **sums: Column
+) -> DataFrame:
+    """``running_totals`` for many small groups. Only the ``hot`` keys are cut into ranges."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    windowed = {name: F.sum(value).over(so_far) for name, value in sums.items()}
+    if hot is None:
+        return rows.withColumns(windowed)
+    in_ranges = running_totals(rows.join(hot, list(keys), "semi"), keys, order, **sums)
+    return rows.join(hot, list(keys), "anti").withColumns(windowed).unionByName(in_ranges)
+
+
 def lookup(
     many: DataFrame,
     one: DataFrame | Measured,

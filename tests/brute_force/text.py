@@ -67,3 +67,12 @@ def check_word_vectors(rows, db):
         assert -1.001 < similarity <= min(lists[word], default=1.001)
         lists[word].append(similarity)
     assert len(lists) >= 0.95 * len(frequent)
+
+
+def edit_distance(word: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for letter in word:
+        above, row = row, [row[0] + 1]
+        for place, theirs in enumerate(other):
+            row.append(min(above[place] + (letter != theirs), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
