@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,12 @@ def wrap(docs: DataFrame, **columns: Column) -> DataFrame:
 def unwrap(wrapped: DataFrame, **columns: Column) -> DataFrame:
     """Undo ``wrap``. The named columns are added, or take the place of their namesakes."""
     own = wrapped.schema["row"].dataType.names
-    kept = {name.lower(): F.col("row")[name].alias(name) for name in own}
-    return wrapped.select(*(kept | dict(zip(columns, _named(columns), strict=True))).values())
+    names, folded = [*own, *columns], [name.lower() for name in own]
+    places = [names.index(n, len(own)) if n in columns else at for at, n in enumerate(folded)]
+    # Columns go by their places, because Spark can't tell apart names that differ only in case.
+    flat = wrapped.select("row.*", *columns.values()).toDF(*map(str, range(len(names))))
+    chosen = dict.fromkeys([*places, *range(len(own), len(names))])
+    return flat.select(*(F.col(str(place)).alias(names[place]) for place in chosen))
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -60,6 +65,17 @@ def in_slices(batches: Batches, column: str, size: int) -> Batches:
             yield batch.slice(start, end - start)
 
 
+def in_groups(batches: Batches, *keys: str) -> Iterator[pa.Table]:
+    """One table for each run of rows that are equal in the integer columns ``keys``."""
+    pieces = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in runs(*(batch[key].to_numpy() for key in keys))
+    )
+    for _, group in groupby(pieces, lambda piece: [piece[key][0] for key in keys]):
+        yield pa.Table.from_batches(group)
+
+
 def tuples(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
     """The rows of a batch."""
     return zip(*(column.to_pylist() for column in batch.columns), strict=True)
@@ -85,6 +101,11 @@ def runs(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(bounds, bounds[1:], strict=False)
 
 
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ranges of ``counts`` numbers from each of the ``starts`` on, one after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """``argsort`` of integers that keeps ties in order. NumPy is fastest on 16 bits at a time."""
     if not len(keys) or keys.itemsize <= 2:
