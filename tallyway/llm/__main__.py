@@ -24,6 +24,9 @@ QUERIES = {
         queries.benchmark_overlap,
         queries.packed_tokens,
         queries.document_languages,
+        queries.document_toxicity,
+        queries.benchmark_search,
+        queries.conversation_prefixes,
     )
 }
 

@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 
 from tallyway.llm.decontamination import find_contamination
 from tallyway.llm.language import LanguageModel, identify_languages, train_language_model
+from tallyway.llm.lexical_index import build_lexical_index
+from tallyway.llm.lexical_search import search
 from tallyway.llm.lines import deduplicate_lines
 from tallyway.llm.mixing import Recipe, mix_sources
 from tallyway.llm.neighbours import build_index, nearest_neighbours
 from tallyway.llm.packing import read_packed, write_packed
+from tallyway.llm.prefix_trie import build_prefix_trie
 from tallyway.llm.rows import utf8
 from tallyway.llm.sharding import assign_shards, shard_of
 from tallyway.llm.simhash import near_duplicate_groups
 from tallyway.llm.substrings import remove_repeated_passages
+from tallyway.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyway.llm.warc_reader import read_archives, resolve_revisits
 from tallyway.llm.warc_writer import PAGE_FIELD, write_archives
+from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
 from tallyway.sources.tables import for_every_core
 
@@ -125,6 +130,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from the labels of four fifths of them."""
+    held_out = F.crc32(utf8("doc_id")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    docs = _texts(spark, folder)
+    model = train_toxicity_model(lookup(docs, labels.select("doc_id", "toxic"), ["doc_id"]))
+    judged = score_toxicity(docs, model)
+    return judged.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each item of the benchmark best, by BM25."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return search(build_lexical_index(_texts(spark, folder)), benchmark, k=10)
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct beginning of the conversations, and what is saved by computing it once."""
+    return build_prefix_trie(spark.read.parquet(f"{folder}/conversations.parquet")).nodes
+
+
 def language_model_of(docs: DataFrame) -> LanguageModel:
     """Learn from two thirds of the documents, which leaves the others to measure the model by."""
     return train_language_model(docs.where(~_held_out()))
@@ -140,6 +166,8 @@ def pack_in_working_storage(docs: DataFrame, vocabulary: str | None = None) -> D
 
 def default_vocabulary() -> str:
     """A byte-level BPE for many languages, in the folder that the variable TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise FileNotFoundError("name a vocabulary file, or set TOKENIZER_DIR to their folder")
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 

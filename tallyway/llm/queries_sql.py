@@ -62,3 +62,25 @@ SELECT doc_id, len(words) AS n_words, coalesce(words_hit, 0) AS n_hit,
     n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)
 """
+
+BENCHMARK_SEARCH = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_WORDS}) AS term FROM documents) GROUP BY ALL
+), corpus AS (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings),
+lengths AS (
+    SELECT doc_id, 25 + 75 * sum(tf) * n_documents // n_terms AS m
+    FROM postings, corpus GROUP BY doc_id, n_documents, n_terms
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, corpus GROUP BY term, n_documents
+), scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, unnest({_WORDS}) AS term FROM benchmark)
+        JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
