@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import re
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.reconcile import MISSING, UNEXPECTED, differences
 from tallyway.sources import files, scratch
-from tallyway.sources.lines import read_lines
+from tallyway.sources.listed import read_listed_lines
 
-# What Spark, Hadoop and this library's jobs leave in an output folder beside the output itself.
-JOB_MARKERS = re.compile(
-    r"_SUCCESS|_temporary|_spark_metadata|\..+\.crc|_quarantine|_table|_origin\.json|_draft-\w+"
-)
+# Glob patterns for what Spark, Hadoop and this library's jobs leave beside their text output.
+JOB_MARKERS = ("_SUCCESS", "_temporary", "_spark_metadata", ".*.crc", "_origin.json", "_draft-*")
+# The Parquet tables that this library's jobs keep in an output folder.
+SIDE_TABLES = ("_quarantine", "_table")
 
 
 @dataclass(frozen=True)
@@ -36,20 +36,24 @@ def check_outputs(
     *,
     ignore_names: bool = False,
     merge_parts: bool = False,
+    skip: Sequence[str] | None = None,
 ) -> Verdict:
     """Compare two folders of text files line by line, and write what differs.
 
-    Files pair by their exact path within the folder. Hidden ones count too, except for
-    ``JOB_MARKERS``. With ``merge_parts`` the ``part-*`` files of a folder count as one file, and
-    with ``ignore_names`` each side does. ``output_dir`` gets the Parquet tables ``missing`` and
-    ``unexpected``, and ``verdict.json``.
+    Files pair by their exact path within the folder. With ``merge_parts`` the ``part-*`` files of a
+    folder count as one file, and with ``ignore_names`` each side does. ``output_dir`` gets the
+    Parquet tables ``missing`` and ``unexpected``, and ``verdict.json``.
+
+    Each side is listed once, and every file of that list is read once, whatever its name. Left out
+    are only the files and folders whose name matches a glob pattern in ``skip``. By default those
+    are the ``JOB_MARKERS``, and the folders, but not files, named like ``SIDE_TABLES``.
     """
     name = F.lit("") if ignore_names else F.col("file_name")
     if merge_parts:
         name = F.regexp_replace(name, r"(\A|/)part-[^/]*\z", "")
     with files.publishing(spark, output_dir) as draft, scratch.scope(spark):
-        expected = _every_line(spark, expected_path).withColumn("file_name", name)
-        actual = _every_line(spark, actual_path).withColumn("file_name", name)
+        expected = _every_line(spark, expected_path, skip).withColumn("file_name", name)
+        actual = _every_line(spark, actual_path, skip).withColumn("file_name", name)
         is_missing = F.col("side") == MISSING
         found = scratch.measure(differences(expected, actual), missing=F.count_if(is_missing))
         for side in (MISSING, UNEXPECTED):
@@ -66,16 +70,8 @@ def read_differences(spark: SparkSession, output_dir: str) -> DataFrame:
     return both.select("file_name", "side", "line")
 
 
-def _every_line(spark: SparkSession, path: str) -> DataFrame:
-    """``read_lines`` with the hidden files too, which Spark reads only under another name."""
-    visible = read_lines(spark, path)
-    hidden = files.hidden_below(spark, path)
-    hidden = [name for name in hidden if not any(map(JOB_MARKERS.fullmatch, name.split("/")))]
-    if not hidden:
-        return visible
-    copies = scratch.new_path(spark)
-    for number, name in enumerate(hidden):
-        files.copy(spark, f"{path}/{name}", f"{copies}/{number}")
-    original = F.lit(hidden)[F.substring_index("file_name", "/", 1).cast("int")]
-    restored = F.concat(original, F.regexp_replace("file_name", r"\A[0-9]+", ""))
-    return visible.unionByName(read_lines(spark, copies).withColumn("file_name", restored))
+def _every_line(spark: SparkSession, path: str, skip: Sequence[str] | None) -> DataFrame:
+    listed = files.listing(spark, path, JOB_MARKERS if skip is None else skip)
+    if skip is None:
+        listed = [file for file in listed if set(file.name.split("/")[:-1]).isdisjoint(SIDE_TABLES)]
+    return read_listed_lines(spark, path, listed)

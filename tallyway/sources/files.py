@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
+from typing import NamedTuple
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,6 +16,14 @@ from pyspark.sql import SparkSession
 VISIBLE = "[!_.]*"
 
 
+class ListedFile(NamedTuple):
+    """A file's path below the listed folder, its ``encoded_uri``, and its bytes."""
+
+    name: str
+    uri: str
+    length: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -25,6 +35,12 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def encoded_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path in plain ASCII. Unquoting it gives a path again."""
+    system, location = _locate(spark, path)
+    return quote(system.makeQualified(location).toString(), safe="/:@")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -53,16 +69,47 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    """The text of a small metadata file."""
+def listing(spark: SparkSession, path: str, skipped: Sequence[str] = ()) -> list[ListedFile]:
+    """Every file below a folder, hidden or not, or the file that ``path`` itself is.
+
+    Files and folders whose name matches one of the glob patterns ``skipped`` are left out.
+    """
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    system, location = _locate(spark, path)
+    root, status = encoded_uri(spark, path), system.getFileStatus(location)
+    if not status.isDirectory():
+        return [ListedFile(location.getName(), root, status.getLen())]
+    found, folders = [], [("", location)]
+    while folders:
+        prefix, folder = folders.pop()
+        for entry in system.listStatus(folder):
+            name = (child := entry.getPath()).getName()
+            if any(fnmatchcase(name, pattern) for pattern in skipped):
+                continue
+            if entry.isDirectory():
+                folders.append((f"{prefix}{name}/", child))
+            else:
+                uri = f"{root.rstrip('/')}/{quote(prefix + name)}"
+                found.append(ListedFile(prefix + name, uri, entry.getLen()))
+    return sorted(found)
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, or all of it if it has no more than ``count`` bytes."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(count))
     finally:
         stream.close()
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small metadata file."""
+    return first_bytes(spark, path, 2**31 - 1).decode()
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small metadata file that readers see whole or not at all."""
     with publishing(spark, path) as draft:
@@ -82,21 +129,28 @@ def pin_note(spark: SparkSession, path: str, facts: dict) -> None:
         raise FileExistsError(f"{path.rpartition('/')[0]} was built for {pinned}, not for {facts}")
 
 
-def hidden_below(spark: SparkSession, folder: str) -> list[str]:
-    """The relative paths of the files and folders, at any depth, that Spark's readers skip."""
-    system, location = _locate(spark, folder)
-    root = system.makeQualified(location).toString()
-    level, found = re.sub(r"[][\\{}*?]", r"\\\g<0>", root), []
-    while system.globStatus(_locate(spark, f"{level}/*")[1]):
-        found += system.globStatus(_locate(spark, f"{level}/[_.]*")[1])
-        level += "/*"
-    return [entry.getPath().toString().removeprefix(f"{root}/") for entry in found]
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the file system of a path joins files by itself."""
+    system, location = _locate(spark, path)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file or folder to a new path."""
-    sides = *_locate(spark, source), *_locate(spark, target)
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*sides, False, spark._jsc.hadoopConfiguration())
+def concatenate(spark: SparkSession, target: str, parts: Sequence[str]) -> None:
+    """Let the file system join non-empty files of one folder into an empty file beside them."""
+    system, location = _locate(spark, target)
+    gateway = spark.sparkContext._gateway
+    sources = gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(parts))
+    for number, part in enumerate(parts):
+        sources[number] = _locate(spark, part)[1]
+    system.concat(location, sources)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    require_absent(spark, target)
+    system, location = _locate(spark, target)
+    if not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not publish {target}")
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
@@ -154,6 +208,4 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     system, location = _locate(spark, target)
     with transient(spark, system.makeQualified(location).getParent().toString()) as draft:
         yield draft
-        require_absent(spark, target)
-        if not system.rename(_locate(spark, draft)[1], location):
-            raise OSError(f"could not publish {target}")
+        rename(spark, draft, target)
