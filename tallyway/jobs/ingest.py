@@ -1,9 +1,15 @@
-"""Loading raw ``(file_name, line)`` rows into typed tables.
-
-A store gets three tables in one commit: ``accepted``, the typed rows; ``quarantine``, the rejected
-lines with their reasons; and ``files``, the counts of both per input file. A file is known by its
-name and a fingerprint of its lines, and is loaded only once. So a folder can simply be loaded again
-when it has gained files, and other lines under a known name are a new file, which is loaded whole.
+"""Loading raw lines into typed tables, each line once, also while their files keep growing.
+
+The lines have ``file_name``, ``line``, and ``line_id`` or ``place`` to give their order. A store
+gets three tables in one commit: ``accepted``, the typed rows; ``quarantine``, the rejected lines
+with their reasons; and ``files``, a row for each *version* of a file that was loaded. A version is
+known by the file's name, its number of lines and a digest of them. So a folder can simply be loaded
+again:
+
+- A version that is known adds nothing.
+- A file that begins with all lines of its latest version has grown, and adds only its tail. If the
+  last line was still being written then, its row is replaced by that of the finished line.
+- Other lines under a known name, as after a rotation, are a new file that is loaded whole.
 """
 
 from __future__ import annotations
@@ -11,31 +17,41 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.operators.skew import lookup
+from tallyway.operators.skew import hot_keys, lookup, totals_by_key
 from tallyway.sources import records, scratch
 from tallyway.sources.store import TableStore
 
+Parse = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Load:
-    """What a load added. Accepted and rejected lines add up to the lines of the new files."""
+    """The files that were new or had grown, and the accepted and rejected lines that they added."""
 
     n_files: int
     n_accepted: int
     n_rejected: int
 
 
-def load_ratings(lines: DataFrame, store_dir: str, *, strict: bool = False) -> Load:
-    """Load ``user::item::rating`` lines. With ``strict``, one bad line stops the whole load."""
-    return _load(lines, records.parse_ratings, store_dir, strict)
+def load_ratings(
+    lines: DataFrame, store_dir: str, *, strict: bool = False, append_only: bool = False
+) -> Load:
+    """Load ``user::item::rating`` lines.
 
+    With ``strict`` one bad line stops the whole load, and with ``append_only`` one known file that
+    has changed other than by growing. Both raise ``RejectedInputError``.
+    """
+    return _load(lines, records.parse_ratings, store_dir, strict, append_only)
 
-def load_edges(lines: DataFrame, store_dir: str, *, strict: bool = False) -> Load:
-    """Load ``src,dst,weight`` lines. With ``strict``, one bad line stops the whole load."""
-    return _load(lines, records.parse_edges, store_dir, strict)
+
+def load_edges(
+    lines: DataFrame, store_dir: str, *, strict: bool = False, append_only: bool = False
+) -> Load:
+    """Load ``src,dst,weight`` lines, with the options of ``load_ratings``."""
+    return _load(lines, records.parse_edges, store_dir, strict, append_only)
 
 
 def read_outcomes(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -46,35 +62,108 @@ def read_outcomes(spark: SparkSession, store_dir: str) -> DataFrame:
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def _load(
-    lines: DataFrame, parse: Callable[[DataFrame], DataFrame], store_dir: str, strict: bool
-) -> Load:
-    spark = lines.sparkSession
-    store = TableStore(spark, store_dir)
-    loads = store.version()
-    with scratch.scope(spark):
-        fingerprint = F.sum(F.xxhash64("line").cast("decimal(20)")).alias("fingerprint")
+def _load(lines: DataFrame, parse: Parse, store_dir: str, strict: bool, append_only: bool) -> Load:
+    store = TableStore(lines.sparkSession, store_dir)
+    loads, columns = store.version(), lines.drop("place").columns
+    if "place" not in lines.columns:
+        lines = lines.withColumn("place", F.col("line_id"))
+    lines = lines.fillna("", "file_name")
+    with scratch.scope(store.spark):
+        known = store.read("files", empty=_nothing_loaded(lines).schema)
         if loads:
-            offered = lines.groupBy("file_name").agg(fingerprint)
-            known = offered.join(store.read("files"), offered.columns, "semi")
-            lines = lookup(lines, known, ["file_name"], "anti")
-        parsed = parse(lines)
-        ok = F.col("status") == records.OK
-        per_file = scratch.measure(
-            parsed.groupBy("file_name").agg(
-                F.count_if(ok).alias("n_accepted"), F.count_if(~ok).alias("n_rejected"), fingerprint
-            ),
-            n_accepted=F.expr("coalesce(sum(n_accepted), 0)"),
-            n_rejected=F.expr("coalesce(sum(n_rejected), 0)"),
+            same = _versions(lines).join(known, ["file_name", "version"], "semi")
+            lines = lookup(lines, same.select("file_name"), ["file_name"], "anti")
+        # Files may grow at any time, so all further passes read this snapshot.
+        lines = scratch.save(lines)
+        seams = _seams(lines, _latest(known)) if loads else _no_seams(lines, known)
+        versions = scratch.measure(_versions(lines).join(seams, "file_name", "left"))
+        if loads and not versions.count:
+            return Load(0, 0, 0)
+        if append_only:
+            _require_grown(versions.rows, known)
+
+        ends = versions.select("file_name", "seam", "seam_is_new", "last.place as last_place")
+        unread = parse(lookup(lines, ends, ["file_name"]).where("seam is null or place >= seam"))
+        added = unread.where("seam is null or place > seam or seam_is_new")
+        loaded = _with_counts(versions.rows, added)
+        if strict and loaded.totals["n_rejected"]:
+            records.require_clean(added)
+        settled = unread.where("place < last_place").drop("place", *ends.rows.columns[1:])
+        last_lines = _latest(known.unionByName(loaded.rows)).select("last.*").select(*columns)
+        store.commit(
+            f"load-{loads}",
+            add={**_outcomes(settled), "files": loaded.rows},
+            provisional=_outcomes(scratch.save(parse(last_lines))),
         )
-        load = Load(per_file.count, **per_file.totals)
-        if strict and load.n_rejected:
-            records.require_clean(parsed)
-        if load.n_files or not loads:
-            tables = {
-                "accepted": records.accepted(parsed).drop("line"),
-                "quarantine": records.rejected(parsed),
-                "files": per_file.rows,
-            }
-            store.commit(f"load-{loads}", add=tables)
-    return load
+    return Load(loaded.count, **loaded.totals)
+
+
+def _digest(line: str) -> Column:
+    """A line's part in the digest of a file. Parts add up, so one pass gives those of all prefixes."""
+    return F.xxhash64(line).cast("decimal(20)")
+
+
+def _versions(lines: DataFrame) -> DataFrame:
+    """Each file's ``version``, and the ``last`` of its rows."""
+    version = F.struct(F.count("*").alias("n_lines"), F.sum(_digest("line")).alias("digest"))
+    last = F.max_by(F.struct(*lines.columns), "place")
+    return lines.groupBy("file_name").agg(version.alias("version"), last.alias("last"))
+
+
+def _nothing_loaded(lines: DataFrame) -> DataFrame:
+    return _versions(lines).selectExpr("*", "version grown_from", "0L n_accepted", "0L n_rejected")
+
+
+def _latest(known: DataFrame) -> DataFrame:
+    """The versions from which no other has grown. Their last lines may still be unfinished."""
+    outgrown = known.selectExpr("file_name", "grown_from as version")
+    return known.join(outgrown, ["file_name", "version"], "anti")
+
+
+def _seams(lines: DataFrame, latest: DataFrame) -> DataFrame:
+    """For each file that has ``grown_from`` a version, the place of that version's last line.
+
+    ``seam_is_new`` says that this line has become longer since.
+    """
+    earlier = latest.selectExpr("file_name", "version", "version.n_lines", "last.line as begun")
+    changed = lookup(lines, earlier.select("file_name").distinct(), ["file_name"], "semi")
+    hot, sums = hot_keys(changed, ["file_name"]), {"n_lines": F.lit(1), "digest": _digest("line")}
+    prefixes = totals_by_key(changed, ["file_name"], ["place"], hot, **sums)
+    as_it_was = F.col("digest") - _digest("line") + _digest("begun")
+    seam = "struct(version as grown_from, place as seam, not line <=> begun as seam_is_new)"
+    return (
+        prefixes.join(earlier, ["file_name", "n_lines"])
+        .where(as_it_was == F.col("version.digest"))
+        .where("line <=> begun or begun != '' and startswith(line, begun)")
+        .groupBy("file_name")
+        .agg(F.expr(f"max({seam}) as longest"))
+        .select("file_name", "longest.*")
+    )
+
+
+def _no_seams(lines: DataFrame, known: DataFrame) -> DataFrame:
+    grown_from = F.lit(None).cast(known.schema["version"].dataType).alias("grown_from")
+    seams = lines.select("file_name", grown_from, "place", F.lit(False).alias("seam_is_new"))
+    return seams.withColumnRenamed("place", "seam").limit(0)
+
+
+def _require_grown(versions: DataFrame, known: DataFrame) -> None:
+    rewritten = versions.where("grown_from is null").join(known, "file_name", "semi").first()
+    if rewritten is not None:
+        raise records.RejectedInputError(f"{rewritten.file_name} has lost or changed loaded lines")
+
+
+def _with_counts(versions: DataFrame, added: DataFrame) -> scratch.Measured:
+    ok = F.col("status") == records.OK
+    counts = added.groupBy("file_name").agg(
+        F.count_if(ok).alias("n_accepted"), F.count_if(~ok).alias("n_rejected")
+    )
+    return scratch.measure(
+        versions.drop("seam", "seam_is_new").join(counts, "file_name"),
+        n_accepted=F.expr("coalesce(sum(n_accepted), 0)"),
+        n_rejected=F.expr("coalesce(sum(n_rejected), 0)"),
+    )
+
+
+def _outcomes(parsed: DataFrame) -> dict[str, DataFrame]:
+    return {"accepted": records.accepted(parsed).drop("line"), "quarantine": records.rejected(parsed)}

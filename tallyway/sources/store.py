@@ -112,8 +112,12 @@ class TableStore:
         batch_id: str,
         add: Mapping[str, DataFrame] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
+        provisional: Mapping[str, DataFrame] | None = None,
     ) -> None:
-        """Add rows to some tables and replace others, all at once. A known batch is skipped."""
+        """Add rows to some tables and replace others, all at once. A known batch is skipped.
+
+        A table that is added to may get ``provisional`` rows too, which its next batch takes back.
+        """
         if self.has(batch_id):
             return
         version, tables = self.version() + 1, self._tables()
@@ -121,6 +125,8 @@ class TableStore:
             tables[table] = self._add(table, rows, tables.get(table) or _entry(rows, [], False))
         for table, rows in (replace or {}).items():
             tables[table] = _entry(rows, [self._write(table, rows)], deltas=False)
+        for table, rows in (provisional or {}).items():
+            tables[table]["parts"].append(self._write(table, rows) | {"provisional": True})
         if self.version() >= version:
             raise OSError(f"another writer changed {self.root} during batch {batch_id!r}")
         name = f"{version:0{VERSION_DIGITS}}.{quote(batch_id, safe='')}"
@@ -131,7 +137,8 @@ class TableStore:
 
     def _add(self, table: str, rows: DataFrame, entry: dict) -> dict:
         """A full table folds its newest parts into the batch, as long as they don't outweigh it."""
-        parts, folded, batches = list(entry["parts"]), [], 1
+        parts = [part for part in entry["parts"] if "provisional" not in part]
+        folded, batches = [], 1
         while len(parts) >= MAX_PARTS or folded and parts and parts[-1]["batches"] <= batches:
             folded.append(parts.pop())
             batches += folded[-1]["batches"]
