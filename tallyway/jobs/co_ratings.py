@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.functions.fields import render
 from tallyway.jobs.output import screened_output
+from tallyway.operators.lists import list_fragments
 from tallyway.operators.pairs import arrival_pairs, rater_lists, rater_pages, rating_pairs
+from tallyway.operators.skew import hot_keys
 from tallyway.sources import files, records, scratch
+from tallyway.sources.joined import write_fragments
 from tallyway.sources.lines import fingerprint, read_lines, read_placed_lines, write_lines
 
 STAGED, GROUPED = "out1", "out2"
@@ -17,7 +22,8 @@ TUPLE_TABLE = "_table"
 # Says which input staged pairs were made from, and how.
 ORIGIN_NOTE = "_origin.json"
 
-_PAIR = ["item_a", "item_b", "user_id", "rating_a", "rating_b"]
+_ITEMS, _RATER = ["item_a", "item_b"], ["user_id", "rating_a", "rating_b"]
+_PAIR = [*_ITEMS, *_RATER]
 
 
 def stage_pairs(
@@ -62,15 +68,17 @@ def group_staged_pairs(
 ) -> None:
     """Group staged records into ``pair<TAB>[(user, rating, rating),...]`` lines, sorted by pair.
 
-    With ``page_size``, a pair with more raters than that takes several consecutive lines.
+    A line may be of any length. With ``page_size``, a pair with more raters than that takes several
+    consecutive lines instead, for readers that must hold a line in memory.
     """
     parsed = records.parse_staged_pairs(read_lines(spark, input_path))
     with screened_output(parsed, output_dir, strict) as (pairs, draft):
+        descending = not users_ascending
         if page_size is None:
-            lists = rater_lists(pairs, ["pair"], descending=not users_ascending, sort_keys=True)
+            _write_lists(pairs, ["pair"], records.KEY_VALUE_LINE, ",", draft, descending, True)
         else:
-            lists = rater_pages(pairs, page_size, ["pair"], descending=not users_ascending)
-        write_lines(lists, render(records.KEY_VALUE_LINE, "pair", "raters"), draft)
+            pages = rater_pages(pairs, page_size, ["pair"], descending=descending)
+            write_lines(pages, render(records.KEY_VALUE_LINE, "pair", "raters"), draft)
 
 
 def co_ratings_in_two_stages(
@@ -111,14 +119,17 @@ def co_ratings_as_tuples(
 ) -> None:
     """Write ``((item,item),[(user, rating, rating), ...])`` lines, with the larger movie first.
 
-    Ratings must be integers. ``keep_table`` also keeps the rows as a Parquet table.
+    Ratings must be integers, and a line may be of any length. ``keep_table`` also keeps the rows as
+    a Parquet table, where each list is one value and so must fit 2 GB.
     """
     parsed = records.parse_ratings(read_lines(spark, input_path))
     with screened_output(parsed, output_dir, strict) as (ratings, draft):
-        lists = rater_lists(scratch.save(rating_pairs(ratings, larger_first=True)), separator=", ")
+        pairs = scratch.save(rating_pairs(ratings, larger_first=True))
         if keep_table:
-            lists = scratch.save(lists, f"{draft}/{TUPLE_TABLE}")
-        write_lines(lists, render(records.TUPLE_LINE, "item_a", "item_b", "raters"), draft)
+            lists = scratch.save(rater_lists(pairs, separator=", "), f"{draft}/{TUPLE_TABLE}")
+            write_lines(lists, render(records.TUPLE_LINE, *_ITEMS, "raters"), draft)
+        else:
+            _write_lists(pairs, _ITEMS, records.TUPLE_LINE, ", ", draft)
 
 
 def read_rater_lists(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -137,6 +148,29 @@ def read_tuple_table(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/{TUPLE_TABLE}")
 
 
+def _write_lists(
+    pairs: DataFrame,
+    keys: Sequence[str],
+    layout: str,
+    separator: str,
+    folder: str,
+    descending: bool = True,
+    sort_keys: bool = False,
+) -> None:
+    """Write a line per movie pair. No task holds that of a hot pair; many write it together."""
+    head, tail = layout.format(*["{}"] * len(keys), records.RATER_LIST).rsplit("{}", 1)
+    hot, entry = hot_keys(pairs, keys), render(records.RATER, *_RATER)
+    fragments = list_fragments(
+        pairs, keys, _RATER, entry, separator, hot, descending=descending, sort_keys=sort_keys
+    )
+    begun = F.concat(F.when(F.col("opens"), render(head, *keys)).otherwise(separator), "entries")
+    if hot is None:
+        write_lines(fragments, F.concat(begun, F.lit(tail)), folder)
+    else:
+        ending = F.when(F.col("closes"), f"{tail}\n").otherwise("")
+        write_fragments(fragments, F.concat(begun, ending), folder)
+
+
 def _origin(spark: SparkSession, input_path: str, strict: bool, arrival_order: bool) -> dict:
     return {
         "input": files.absolute_uri(spark, input_path).rstrip("/"),

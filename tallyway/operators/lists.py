@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.ordering import running_totals, with_range
 from tallyway.operators.skew import hot_keys
+from tallyway.sources import scratch
 
 
 def sorted_lists(
@@ -29,7 +30,7 @@ def sorted_lists(
 
     A hot key's entries are sorted and joined in stretches, by many tasks. The task that makes its
     row only puts the finished stretches together. That row must still fit Spark's limit of 2 GB
-    for one value; beyond it, use ``paged_lists``.
+    for one value; beyond it, use ``paged_lists`` or ``list_fragments``.
     """
     keys = list(keys)
     totals = {"n_entries": F.sum, **(totals or {})}
@@ -106,6 +107,50 @@ def paged_lists(
     return pages.unionByName(hot_pages).orderBy(*keys, "page")
 
 
+def list_fragments(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    entry: Column,
+    separator: str,
+    hot: DataFrame | None,
+    *,
+    descending: bool = False,
+    sort_keys: bool = False,
+) -> DataFrame:
+    """The lists of ``sorted_lists`` as fragments, marked where one ``opens`` or ``closes`` its list.
+
+    An ordinary key's list is one fragment. Of the ``hot`` keys, found by ``hot_keys``, every entry
+    is one, even among copies. If there are any, the result is always sorted. Its partitions then
+    hold about equally many entries, so a hot list lies in as many of them as its size calls for.
+    """
+    keys, joined = list(keys), _join_entries(order, separator, descending)
+    rows = rows.select(*keys, *order)
+    if hot is None:
+        together = rows.repartitionByRange(*keys) if sort_keys else rows
+        lists = together.withColumn("entries", entry).groupBy(*keys).agg(joined)
+        lists = lists.selectExpr("*", "true as opens", "true as closes")
+        return lists.sortWithinPartitions(*keys) if sort_keys else lists
+    place = F.struct(*order, F.monotonically_increasing_id().alias("copy"))
+    placed = scratch.save(rows.join(hot, keys, "semi").select(*keys, place.alias("place")))
+    first, last, direction = (F.max, F.min, F.desc) if descending else (F.min, F.max, F.asc)
+    ends = placed.groupBy(*keys).agg(first("place").alias("first"), last("place").alias("last"))
+    marked = placed.join(F.broadcast(ends), keys).selectExpr(
+        *keys, "place.*", "place", "place = first as opens", "place = last as closes"
+    )
+    return (
+        rows.join(hot, keys, "anti")
+        .selectExpr("*", "true as opens", "true as closes")
+        .unionByName(marked.drop("copy"), allowMissingColumns=True)
+        .repartitionByRange(*keys, direction("place"))
+        .withColumn("entries", entry)
+        .groupBy(*keys, "place", "opens", "closes")
+        .agg(joined)
+        .sortWithinPartitions(*keys, direction("place"))
+        .drop("place")
+    )
+
+
 def _repeat_entry(separator: str) -> Column:
     more_copies = F.repeat(F.concat(F.lit(separator), "entries"), F.col("n_entries") - 1)
     return F.concat("entries", more_copies)

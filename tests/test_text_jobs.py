@@ -99,7 +99,7 @@ class TestCoRatings:
 
         ratings = given(RATINGS)
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(co_ratings, "rater_lists", stop)
+            patch.setattr(co_ratings, "list_fragments", stop)
             co_ratings.co_ratings_in_two_stages(spark, ratings, str(out))
         assert [path.name for path in out.iterdir()] == ["out1"]
 
