@@ -7,26 +7,26 @@ of ``window_words`` words of an item's text, or the whole text if it is shorter
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import repeat
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyway.llm.rows import batch_of, unwrap, utf8, wrap
-from tallyway.operators.ordering import running_totals
+from tallyway.llm.automaton import UNKNOWN, Automaton
+from tallyway.llm.rows import batch_of, in_slices, runs, spread, unwrap, utf8, wrap
 from tallyway.sources import scratch
 
+# Text that is scanned in one go.
+SLICE_BYTES = 4 << 20
+
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _NORMAL = bytes(byte if _WORD.match(chr(byte)) else 32 for byte in range(256)).lower()
-_UNKNOWN_WORD = "\x01\x01"
 _SPAN = pa.struct([(name, pa.int64()) for name in ("start_word", "end_word", "start", "end")])
 _HITS = pa.schema(
     [("n_words", pa.int64()), ("item_ids", pa.list_(pa.string())), ("spans", pa.list_(_SPAN))]
@@ -39,7 +39,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window_words: int = 13,
     one_word_in: int = 20,
-    automaton_bytes: int = 1 << 20,
+    max_benchmark_bytes: int = 24 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids``, ``spans`` and ``contaminated`` to every row.
 
@@ -50,16 +50,26 @@ def find_contamination(
     contaminated if it has a hit and at least ``one_word_in`` so many words is hit.
 
     A null text has no words, and each row is judged alone, whatever its id. An item without an id
-    hits but is not listed. One automaton takes up to ``automaton_bytes`` of benchmark text, and
-    about 300 times as much memory in each task. A larger benchmark takes a scan per such part.
+    hits but is not listed.
+
+    The corpus is scanned once, by one automaton. That takes 8 to 14 bytes in each task for a byte
+    of ordinary benchmark text, and about three times as much while it is built. A benchmark of over
+    ``max_benchmark_bytes`` raises ``ValueError``; raise that bound together with the memory.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    scanned = wrap(docs, hits=F.lit(None).cast(from_arrow_schema(_HITS)))
-    for number, items in enumerate(_parts(benchmark, fields, automaton_bytes)):
-        # Writing the hits so far keeps a task from holding several automata.
-        scanned = scratch.save(scanned) if number else scanned
-        scanned = scanned.withColumn("hits", _scan(items, window_words))
+    automaton, *names = _Matcher.of(_items(benchmark, fields, max_benchmark_bytes), window_words)
+    shared = docs.sparkSession.sparkContext.broadcast((vars(automaton), *names))
+
+    @F.arrow_udf(from_arrow_schema(_HITS))
+    def scan(contents: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = _Matcher(Automaton(**shared.value[0]), *shared.value[1:])
+        batches = (pa.record_batch({"content": own}) for own in contents)
+        for batch in in_slices(batches, "content", SLICE_BYTES):
+            yield batch_of(matcher.hits(batch["content"].to_pylist()), _HITS).to_struct_array()
+
+    # Without this mark Spark would scan a second time for a filter on the result.
+    scanned = wrap(docs, hits=scan.asNondeterministic()(utf8()))
     n_hit = F.expr("aggregate(hits.spans, 0L, (n, span) -> n + span.end_word - span.start_word)")
     return unwrap(
         scanned,
@@ -77,75 +87,63 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule) -> DataFram
     return unwrap(judged.where("not contaminated"))
 
 
-def _parts(benchmark: DataFrame, fields: Sequence[str], limit: int) -> Iterator[Broadcast]:
-    """The benchmark's texts in broadcasts of at most ``limit`` bytes and one more text."""
+def _items(benchmark: DataFrame, fields: Sequence[str], limit: int) -> pa.Table:
+    """The benchmark's distinct ``(item_id, content)``, once they are measured to be small enough."""
     texts = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*map(utf8, fields))).alias("content")
     )
     size = F.length("content") + F.coalesce(F.length("item_id"), F.lit(0)) + 1
-    numbered = running_totals(texts.distinct(), [], ["item_id", "content"], upto=size)
-    items = scratch.measure(numbered, size=F.max("upto"))
-    for part in range(math.ceil((items.totals["size"] or 1) / limit)):
-        own = items.rows.where(f"(upto - 1) div {limit} = {part}").collect()
-        pairs = [(row.item_id, bytes(row.content)) for row in own]
-        yield benchmark.sparkSession.sparkContext.broadcast(pairs)
-
-
-def _scan(items: Broadcast, window_words: int) -> Column:
-    @F.arrow_udf(from_arrow_schema(_HITS))
-    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        matcher = _Matcher(items.value, window_words)
-        for texts, earlier in batches:
-            found = map(matcher.hits, (text.as_py() for text in texts), earlier.to_pylist())
-            yield batch_of(found, _HITS).to_struct_array()
-
-    # Without this mark Spark would scan a second time for a filter on the result.
-    return scan.asNondeterministic()(utf8("row.text"), "hits")
-
-
-class _Matcher:
-    """The automaton. It scans a node's children one by one, so a word is spelled with two symbols
-    from small alphabets of their own, and not with one from a large one."""
-
-    def __init__(self, items: Iterable[tuple[str | None, bytes]], window_words: int):
-        texts = [(item_id, _words(content)) for item_id, content in items]
-        vocabulary = Counter(word for _, words in texts for word in words)
-        base = math.isqrt(len(vocabulary)) + 1
-        self.spelling = {
-            word: chr(2 + rank // base) + chr(2 + base + rank % base)
-            for rank, (word, _) in enumerate(vocabulary.most_common())
-        }
-        holders = defaultdict(set)
-        for item_id, words in texts:
-            spelled, width = self._spell(words), 2 * min(window_words, len(words))
-            for start in range(0, len(spelled) - width + 1 if words else 0, 2):
-                holders[spelled[start : start + width]].add(item_id)
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(holders):
-            self.automaton.add_word(window, number)
-        self.automaton.make_automaton()
-        self.widths = [len(window) // 2 for window in holders]
-        self.holders = [tuple(ids - {None}) for ids in holders.values()]
-
-    def hits(self, content: bytes, earlier: dict | None) -> tuple:
-        """A text's word count, items and spans, merged with what earlier scans found."""
-        words = _words(content)
-        found = self.automaton.iter(self._spell(words)) if self.widths else ()
-        matches = [(last // 2 + 1, window) for last, window in found]
-        ranges = [(end - self.widths[window], end) for end, window in matches]
-        windows = {window for _, window in matches}
-        items = {item for window in windows for item in self.holders[window]}
-        if earlier:
-            ranges += [(span["start_word"], span["end_word"]) for span in earlier["spans"]]
-            items.update(earlier["item_ids"])
-        return len(words), sorted(items), _spans(content, ranges) if ranges else []
-
-    def _spell(self, words: list[bytes]) -> str:
-        return "".join(map(self.spelling.get, words, repeat(_UNKNOWN_WORD)))
-
-
-def _words(content: bytes) -> list[bytes]:
-    return content.translate(_NORMAL).split()
+    items = scratch.measure(texts.distinct(), size=F.coalesce(F.sum(size), F.lit(0)))
+    if items.totals["size"] > limit:
+        raise ValueError(f"the benchmark has {items.totals['size']} bytes, over max_benchmark_bytes")
+    return items.rows.toArrow()
+
+
+class _Matcher(NamedTuple):
+    """The automaton, the words that its numbers stand for, and the items that its owners do."""
+
+    automaton: Automaton
+    vocabulary: pa.Array
+    item_ids: list[str | None]
+
+    @classmethod
+    def of(cls, items: pa.Table, window_words: int) -> _Matcher:
+        item_ids = items["item_id"].unique().sort()
+        owners = pc.index_in(items["item_id"], item_ids).to_numpy()
+        words, sizes = _words(items["content"].to_pylist())
+        widths = sizes.clip(1, window_words)
+        windows = sizes - widths + 1
+        starts = spread(np.cumsum(sizes) - sizes, windows)
+        patterns = starts, np.repeat(widths, windows), np.repeat(owners, windows)
+        automaton = Automaton.of(words.indices.to_numpy(), *patterns)
+        return cls(automaton, words.dictionary, item_ids.to_pylist())
+
+    def hits(self, contents: list[bytes]) -> list[tuple]:
+        """Each text's word count, items and spans."""
+        words, sizes = _words(contents)
+        numbers = pc.index_in(words.dictionary, self.vocabulary).fill_null(UNKNOWN).to_numpy()
+        # An unknown word behind each text keeps windows from crossing into the next.
+        text = np.insert(numbers[words.indices.to_numpy()], np.cumsum(sizes), UNKNOWN)
+        places, patterns = self.automaton.scan(text)
+        places, patterns = places[order := places.argsort()], patterns[order]
+        firsts = np.cumsum(sizes + 1) - sizes - 1
+        texts = firsts.searchsorted(places, "right") - 1
+        ends = places - firsts[texts] + 1
+        ranges = np.column_stack([ends - self.automaton.lengths(patterns), ends])
+        found = [(size, [], []) for size in sizes.tolist()]
+        for start, end in runs(texts):
+            own, owners = texts[start], self.automaton.owners(patterns[start:end])
+            items = [item for owner in owners if (item := self.item_ids[owner]) is not None]
+            found[own] = found[own][0], items, _spans(contents[own], ranges[start:end].tolist())
+        return found
+
+
+def _words(contents: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of some texts one after the other, and how many each text has."""
+    normal = pa.array([text.translate(_NORMAL).strip() or None for text in contents], "large_binary")
+    words = pc.ascii_split_whitespace(normal.view("large_string"))
+    sizes = pc.list_value_length(words).fill_null(0).to_numpy().astype(np.int64)
+    return words.flatten().dictionary_encode(), sizes
 
 
 def _spans(content: bytes, ranges: list[tuple[int, int]]) -> list[tuple]:

@@ -1,9 +1,14 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from tallyway.llm import automaton
 from tallyway.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import assert_extras_kept, awkward_texts, documents, prose
 from tests.support import assert_same, frame
@@ -45,10 +50,29 @@ def plain_hits(text):
     return len(own), len(hit), listed, bool(hit) and 20 * len(hit) >= len(own)
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 200])
-def test_hits_match_trying_every_window(spark, automaton_bytes):
-    tables = documents(spark, CORPUS), frame(spark, BENCHMARK, ITEMS)
-    found = find_contamination(*tables, automaton_bytes=automaton_bytes)
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(
+    st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=5), max_size=8),
+    st.lists(st.integers(-1, 2), max_size=40),
+)
+def test_the_automaton_finds_every_occurrence_of_every_pattern(patterns, text):
+    widths = np.int64([len(pattern) for pattern in patterns])
+    described = np.cumsum(widths) - widths, widths, np.arange(len(patterns))
+    built = automaton.Automaton.of(np.int32(sum(patterns, [])), *described)
+    with patch.object(automaton, "LANE_WORDS", 7):
+        occurrences = zip(*built.scan(np.int32(text)), strict=True)
+    found = [(last, owner) for last, state in occurrences for owner in built.owners([state])]
+    ends = ((last, *own) for last in range(len(text)) for own in enumerate(patterns))
+    assert sorted(found) == [(last, n) for last, n, p in ends if text[: last + 1][-len(p) :] == p]
+
+
+@pytest.mark.parametrize("further_items", [0, 12_000])
+def test_hits_match_trying_every_window_in_a_single_scan(spark, further_items):
+    # These items take 3 MB, and none of their words is in the corpus.
+    further = [(100 + n, prose(n, 42, "qrstuvw")) for n in range(further_items)]
+    found = find_contamination(documents(spark, CORPUS), frame(spark, BENCHMARK + further, ITEMS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "parquet" not in plan
     expected = [(doc_id, *plain_hits(text)) for doc_id, text in CORPUS]
     assert_same(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected)
     assert [row[-1] for row in expected[:3]] == [True, False, False]
@@ -75,3 +99,9 @@ def test_empty_tables(spark):
     untested = drop_contaminated(documents(spark, CORPUS), frame(spark, [], ITEMS))
     assert untested.count() == len(CORPUS)
     assert drop_contaminated(documents(spark, []), frame(spark, BENCHMARK, ITEMS)).count() == 0
+
+
+def test_a_benchmark_beyond_the_stated_bound_is_refused(spark):
+    tables = documents(spark, CORPUS), frame(spark, BENCHMARK, ITEMS)
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_contamination(*tables, max_benchmark_bytes=200)
