@@ -6,7 +6,6 @@ Google Cloud Storage, Azure) move the bytes, because Spark has no reader for a r
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -15,13 +14,13 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.llm.rows import Batches, batch_of, map_batches
 from tallyway.sources import files
+from tallyway.sources.task_io import locate
 
 _WRITTEN = pa.schema([("written", pa.int64())])
 
@@ -35,13 +34,13 @@ def listing(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    system, path = _locate(uri)
+    system, path = locate(uri)
     return system.open_input_file(path)
 
 
 def read_parts(folder_uri: str, wanted: pc.Expression) -> Iterator[pa.Table]:
     """The wanted rows of a Parquet folder, one file at a time. Files without any are skipped."""
-    system, folder = _locate(folder_uri)
+    system, folder = locate(folder_uri)
     for part in pq.ParquetDataset(folder, system, partitioning=None).fragments:
         if (rows := part.to_table(filter=wanted, use_threads=False)).num_rows:
             yield rows
@@ -65,13 +64,9 @@ def write_parts(
 def _write_part(folder_uri: str, suffix: str, write: Callable, batches: Batches) -> Batches:
     if (first := next(batches, None)) is None:
         return
-    system, folder = _locate(folder_uri)
+    system, folder = locate(folder_uri)
     attempt = f"{folder}/.attempt-{uuid4().hex}"
     with system.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as stream:
         written = write(chain([first], batches), stream)
     system.move(attempt, f"{folder}/part-{TaskContext.get().partitionId():06}{suffix}")
     yield batch_of([(written,)], _WRITTEN)
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 # How a plain record and a gzip member begin, and what follows a header and a block.
 PLAIN_MAGIC, GZIP_MAGIC, BLANK_LINE = b"WARC/1.", b"\x1f\x8b\x08", b"\r\n\r\n"
-MAX_HEADER_BYTES = 1 << 20
 
 # Gives at most so many bytes from an offset on.
 Read = Callable[[int, int], bytes]
@@ -68,15 +67,22 @@ def successor(read: Read, offset: int, gzipped: bool) -> int | None:
             return _member_end(read, offset)
         except zlib.error:
             return None
-    for reach in 1 << 11, MAX_HEADER_BYTES:
-        head = read(offset, reach)
-        if BLANK_LINE in head or not _VERSION.match(head):
-            break
+    head = read(offset, 1 << 11)
+    if not _VERSION.match(head):
+        return None
+    while _header_goes_on(head) and (more := read(offset + len(head), len(head))):
+        head += more
     size = _declared_size(head)
     closed = size and read(offset + size - len(BLANK_LINE), len(BLANK_LINE)) == BLANK_LINE
     return offset + size if closed else None
 
 
+def _header_goes_on(start: bytes, searched: int = 0) -> bool:
+    """Whether these bytes may be a header without its end, which the ``searched`` ones lack."""
+    unfinished = start.find(BLANK_LINE, max(searched - len(BLANK_LINE), 0)) < 0
+    return unfinished and PLAIN_MAGIC.startswith(start[: len(PLAIN_MAGIC)])
+
+
 def _declared_size(start: bytes) -> int | None:
     """The length of the record that begins like this, by its header."""
     if not _VERSION.match(start) or (end := start.find(BLANK_LINE)) < 0:
@@ -87,11 +93,14 @@ def _declared_size(start: bytes) -> int | None:
 
 def _member_end(read: Read, offset: int) -> int | None:
     """Inflate a member piece by piece, to see whether it holds exactly one record."""
-    unpacker, head, tail, size = zlib.decompressobj(_GZIP_FORMAT), b"", b"", 0
+    unpacker, head, tail, size = zlib.decompressobj(_GZIP_FORMAT), bytearray(), b"", 0
+    in_header = True
     while not unpacker.eof and (packed := read(offset, 1 << 13)):
         piece = unpacker.decompress(packed)
         offset, size = offset + len(packed), size + len(piece)
-        head += piece[: MAX_HEADER_BYTES - len(head)]
+        if in_header:
+            head += piece
+            in_header = _header_goes_on(head, searched=len(head) - len(piece))
         tail = (tail + piece[-len(BLANK_LINE) :])[-len(BLANK_LINE) :]
     whole = unpacker.eof and _declared_size(head) == size and tail == BLANK_LINE
     return offset - len(unpacker.unused_data) if whole else None

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import gzip
+import io
 
 import pytest
 from pyspark.errors import PythonException
@@ -86,3 +87,25 @@ def test_damage_fails_the_read_or_is_reported(spark, tmp_path):
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert write_archives(documents(spark, [], PAGES), str(tmp_path / "crawl")) == 0
     assert read_archives(spark, str(tmp_path / "crawl")).count() == 0
+
+
+def read_in_sequence(content: bytes):
+    """The address and block of each record, by following the lengths from the start."""
+    stream = io.BytesIO(content)
+    while stream.readline():
+        lines = iter(stream.readline, b"\r\n")
+        fields = dict(line.decode().rstrip().partition(": ")[::2] for line in lines)
+        yield fields["WARC-Target-URI"], stream.read(int(fields["Content-Length"]))
+        stream.read(4)
+
+
+@pytest.mark.parametrize("gzipped", [True, False])
+def test_ranges_read_like_a_sequential_parser_even_with_a_huge_address(spark, tmp_path, gzipped):
+    urls = ["http://example.com/", f"data:,{'abc' * 700_000}", "http://example.com/last"]
+    rows = [(n, url, f"{n}{DECOY.decode()}") for n, url in enumerate(urls)]
+    write_archives(documents(spark, rows, PAGES).coalesce(1), str(tmp_path / "a"), 0, gzipped)
+    (content,) = (file.read_bytes() for file in (tmp_path / "a").glob("part-*"))
+    records = list(read_in_sequence(gzip.decompress(content) if gzipped else content))
+    found = read_archives(spark, str(tmp_path / "a"), len(content) // 2).select("url", "payload")
+    assert_same(found, [(url, block.partition(b"\r\n\r\n")[2]) for url, block in records])
+    assert sorted(url for url, _ in records) == sorted(urls)
