@@ -1,7 +1,8 @@
 """Token ids packed into fixed-length sequences by best fit decreasing (Ding et al., 2024).
 
-Each task tokenizes its documents and packs them in blocks of about ``BLOCK_TOKENS``, so no text or
-id is shuffled. It writes one NumPy ``.npz`` file, with these arrays for its blocks 0, 1, ...:
+A seeded hash deals the documents into parts and orders them there, so the result depends on neither
+the input's partitions nor the machine. A task tokenizes a part and packs it in blocks of about
+``BLOCK_TOKENS``. It writes one NumPy ``.npz`` file, with these arrays for its blocks 0, 1, ...:
 
 - ``<block>/input_ids``: a sequence per row, padded with the end id; 16 bits if the ids fit.
 - ``<block>/position_ids``: of the same shape, counting from 0 in every segment; 0 in the padding.
@@ -11,6 +12,7 @@ id is shuffled. It writes one NumPy ``.npz`` file, with these arrays for its blo
 
 from __future__ import annotations
 
+import math
 import zipfile
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -19,13 +21,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyway.llm.rows import Batches, contents, in_slices, map_batches, tuples
 from tallyway.llm.task_files import listing, open_file, write_parts
 from tallyway.llm.tokenizer import Tokenizer, load_tokenizer
 
+# Text per part. Beyond the most parts, they grow larger instead of more.
+PART_BYTES, MAX_PARTS = 16 << 20, 1 << 16
 # Tokens that are packed together. It bounds a task's memory, and wastes under one sequence.
 BLOCK_TOKENS = 1 << 23
 # Tokens that a task hands over in one batch when it reads sequences.
@@ -49,21 +54,28 @@ _SEQUENCES = pa.schema([
 ])
 
 
-def write_packed(docs: DataFrame, folder: str, vocabulary: str, length: int = 2048) -> int:
+def write_packed(
+    docs: DataFrame, folder: str, vocabulary: str, length: int = 2048, seed: int = 0
+) -> int:
     """Publish the documents as sequences of ``length`` tokens, and return the number of these.
 
     ``vocabulary`` is a tokenizer's file on this machine. Every document ends with the end id, which
     is all that a null or empty one has. One that fits into a sequence is never split. A longer one
     is cut into full sequences and a rest, and no token is lost. Every row is packed, also a
-    repeated one or one without an id; other columns are ignored. Segments of equal length are
-    placed in the order of their rows.
+    repeated one or one without an id; other columns are ignored. The ``seed`` decides which
+    documents meet, among them those of equal length, and shuffles the sequences of each block.
     """
     if length < 1:
         raise ValueError("length must be positive")
     file = Path(vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast((file.suffix, file.read_bytes()))
     texts = contents(docs).drop("revision")
-    return write_parts(texts, folder, ".npz", partial(_write, shared, length))
+    size = texts.agg(F.sum(F.length("content") + 1)).first()[0] or 1
+    parts = min(math.ceil(size / PART_BYTES), MAX_PARTS)
+    drawn = texts.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "content"))
+    dealt = drawn.repartitionById(parts, F.pmod("draw", F.lit(parts)).cast("int"))
+    in_order = dealt.sortWithinPartitions("draw", "doc_id", "content").drop("draw")
+    return write_parts(in_order, folder, ".npz", partial(_write, shared, length, seed))
 
 
 def read_packed(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,12 +128,15 @@ class _CapacityTree:
         return node - self.leaves
 
 
-def _write(vocabulary: Broadcast, length: int, batches: Batches, stream: pa.NativeFile) -> int:
+def _write(
+    vocabulary: Broadcast, length: int, seed: int, batches: Batches, stream: pa.NativeFile
+) -> int:
+    shuffler = np.random.default_rng([seed % 2**64, TaskContext.get().partitionId()])
     tokenizer, sequences = load_tokenizer(*vocabulary.value), 0
     dtype = np.dtype("<u2" if max(tokenizer.size, length) <= 1 << 16 else "<u4")
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as part:
         for number, block in enumerate(_blocks(batches, tokenizer, dtype)):
-            arrays = _pack(block, length, tokenizer.end_id)
+            arrays = _pack(block, length, tokenizer.end_id, shuffler)
             sequences += len(arrays["input_ids"])
             for name, array in arrays.items():
                 # Token ids hardly compress, so they are stored as they are.
@@ -148,13 +163,16 @@ def _blocks(batches: Batches, tokenizer: Tokenizer, dtype: np.dtype) -> Iterator
         yield block
 
 
-def _pack(block: list[Document], length: int, padding: int) -> dict[str, np.ndarray]:
+def _pack(
+    block: list[Document], length: int, padding: int, shuffler: np.random.Generator
+) -> dict[str, np.ndarray]:
     pieces = [
         (doc_id, offset, ids[offset : offset + length])
         for doc_id, ids in block
         for offset in range(0, len(ids), length)
     ]
-    rows = best_fit_decreasing([len(ids) for _, _, ids in pieces], length)
+    bins = best_fit_decreasing([len(ids) for _, _, ids in pieces], length)
+    rows = shuffler.permutation(max(bins) + 1)[bins].tolist()
     input_ids = np.full((max(rows) + 1, length), padding, block[0][1].dtype)
     position_ids, counting = np.zeros_like(input_ids), np.arange(length, dtype=input_ids.dtype)
     filled, segments = [0] * len(input_ids), []

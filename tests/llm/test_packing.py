@@ -12,11 +12,11 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyway.llm import packing
+from tallyway.llm import packing, queries
 from tallyway.llm.packing import best_fit_decreasing, read_packed, write_packed
 from tallyway.llm.tokenizer import END_TOKEN, SPLIT_PATTERN, load_tokenizer
 from tests.llm.support import awkward_texts, documents, prose
-from tests.support import assert_same
+from tests.support import assert_same, connect, rows_of
 
 
 def vocabulary(name: str = "byte_bpe_multi_50k.tiktoken") -> Path:
@@ -96,3 +96,25 @@ def test_an_empty_table_gives_an_empty_folder_that_is_not_overwritten(spark, tmp
     assert read_packed(spark, folder).count() == 0
     with pytest.raises(FileExistsError):
         write_packed(documents(spark, []), folder, str(vocabulary()))
+
+
+def test_sequences_depend_on_the_seed_but_not_on_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "PART_BYTES", 20_000)
+    docs = documents(spark, [(n % 290 or None, prose(n, n % 70)) for n in range(300)])
+
+    def pack(partitions, seed):
+        folder = str(tmp_path / f"{partitions}-{seed}")
+        write_packed(docs.repartition(partitions), folder, str(vocabulary()), 256, seed)
+        return sorted(rows_of(read_packed(spark, folder)))
+
+    packed = pack(1, seed=0)
+    assert packed == pack(4, seed=0) == pack(7, seed=0) != pack(1, seed=1)
+    longest = [ends[1] for part, *_, ends, _, _ in packed if part == packed[0][0]]
+    assert len(longest) < len(packed) and longest != sorted(longest, reverse=True)
+
+
+def test_the_query_packs_every_token_of_the_table(spark, data_dir):
+    encode = load_tokenizer(".tiktoken", vocabulary().read_bytes()).encode
+    texts = connect(data_dir / "sf0.001").sql("SELECT coalesce(text, '') FROM documents").fetchall()
+    packed = queries.packed_tokens(spark, str(data_dir / "sf0.001"))
+    assert_same(packed.selectExpr("sum(n_tokens)"), [(sum(len(encode(t)) + 1 for (t,) in texts),)])
