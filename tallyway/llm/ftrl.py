@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,24 +26,26 @@ class Ftrl:
     l2: float = 0.01
     tolerance: float = 0.005
 
-    def fit(self, rows: Sequence[SparseRow], labels: np.ndarray, shape: tuple) -> np.ndarray:
-        """Weights by column and class, exactly zero where the l1 penalty outweighs the evidence."""
+    def fit(self, rows: Iterable[SparseRow], labels: np.ndarray, shape: tuple) -> np.ndarray:
+        """Weights by column and class, exactly zero where the l1 penalty outweighs the evidence.
+
+        Each pass goes through the ``rows`` anew, in their order, which should mix the classes.
+        """
         leader, squares = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
-        shuffler, loss, gain = np.random.default_rng(0), np.inf, np.inf
+        loss, gain = np.inf, np.inf
         while gain >= self.tolerance:
             total = 0.0
-            for row in shuffler.permutation(len(rows)):
-                columns, values = rows[row]
+            for (columns, values), label in zip(rows, labels, strict=True):
                 own_leader, before = leader[columns], squares[columns]
                 weights = self._weights(own_leader, before)
                 error = softmax(values @ weights)
-                total -= np.log(max(error[labels[row]], 1e-12))
-                error[labels[row]] -= 1
+                total -= np.log(max(error[label], 1e-12))
+                error[label] -= 1
                 gradient = np.outer(values, error)
                 squares[columns] = after = before + gradient**2
                 pull = (np.sqrt(after) - np.sqrt(before)) / self.rate
                 leader[columns] = own_leader + gradient - pull * weights
-            gain, loss = loss - total / len(rows), total / len(rows)
+            gain, loss = loss - total / len(labels), total / len(labels)
         return self._weights(leader, squares)
 
     def _weights(self, leader: np.ndarray, squares: np.ndarray) -> np.ndarray:

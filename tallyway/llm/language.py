@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +13,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyway.llm.ftrl import Ftrl, SparseRow, calibrate, softmax
-from tallyway.llm.rows import Batches, batch_of, map_batches, run_starts, unwrap, utf8, wrap
+from tallyway.llm.rows import (
+    Batches,
+    batch_of,
+    in_slices,
+    map_batches,
+    run_starts,
+    runs,
+    spread,
+    unwrap,
+    utf8,
+    wrap,
+)
 from tallyway.operators.ordering import top_k
 from tallyway.sources import scratch
 
 UNDETERMINED = "und"
 # Character n-grams of up to this length are hashed into 2 ** FEATURE_BITS features.
 LONGEST_GRAM, FEATURE_BITS = 3, 18
-# With the number of features, this bounds the size of a model.
-MAX_LANGUAGES = 256
+# Bytes of examples that are fetched from working storage in one go.
+FETCH_BYTES = 32 << 20
 # One in this many sampled documents is set aside to calibrate the scores.
 CALIBRATION_STRIDE = 5
 # Characters whose n-grams are counted in one go.
@@ -31,35 +41,36 @@ TEXT_BLOCK = 1 << 20
 _FEATURES = 1 << FEATURE_BITS
 _MIXER = np.uint32(0x9E3779B1)
 _FREQUENCIES = pa.schema([("feature", pa.int64()), ("documents", pa.int64())])
-_EXAMPLES = pa.schema(
-    [("lang", pa.string()), ("pos", pa.int32()), ("features", pa.binary()), ("values", pa.binary())]
-)
+_EXAMPLES = pa.schema([("turn", pa.int64()), ("features", pa.binary()), ("values", pa.binary())])
 _PREDICTIONS = pa.schema([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``weights`` have a column per language and a row for each of the ``features`` in use."""
+    """Only weights other than zero are kept, each with the number of its language in ``labels``.
+
+    Those of a feature f are ``weights[starts[f] : starts[f + 1]]``.
+    """
 
     languages: list[str]
     idf: np.ndarray
-    features: np.ndarray
+    starts: np.ndarray
+    labels: np.ndarray
     weights: np.ndarray
     temperature: float
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a Parquet table of one row."""
-        fields = {**vars(self), "weights": self.weights.ravel()}
-        columns = {name: [value] for name, value in fields.items()}
+        columns = {name: [value] for name, value in vars(self).items()}
         columns["languages"] = pa.array([self.languages], pa.list_(pa.string()))
         spark.createDataFrame(pa.table(columns)).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageModel:
         """Read what ``save`` wrote."""
-        languages, idf, features, weights, temperature = spark.read.parquet(path).first()
-        weights = np.float32(weights).reshape(len(features), len(languages))
-        return cls(languages, np.float32(idf), np.int64(features), weights, temperature)
+        languages, idf, starts, labels, weights, temperature = spark.read.parquet(path).first()
+        sparse = np.int64(starts), np.int32(labels), np.float32(weights)
+        return cls(languages, np.float32(idf), *sparse, temperature)
 
 
 def train_language_model(
@@ -70,23 +81,25 @@ def train_language_model(
     Document frequencies are counted over all of those rows. The classifier is fitted and calibrated
     on at most ``max_examples`` distinct whole texts, an equal share for each language, drawn by a
     hash of the text. Without such rows the model knows no language.
+
+    Every language needs an example, so more languages than ``max_examples`` raise ``ValueError``.
+    Examples stream from working storage. Fitting holds 8 bytes per language and feature seen.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select(F.col("lang").cast("string"), utf8().alias("content"))
     drawn = labelled.withColumn("draw", F.xxhash64("content"))
     texts = scratch.save(drawn.groupBy("lang", "draw").count())
     sizes = texts.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("count").alias("rows"))
-    sizes = sizes.limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > min(MAX_LANGUAGES, max_examples):
-        raise ValueError(f"there are over {min(MAX_LANGUAGES, max_examples)} languages")
+    sizes = sorted(sizes.limit(max_examples + 1).collect())
+    if len(sizes) > max_examples:
+        raise ValueError(f"there are more languages than max_examples, {max_examples}")
     idf = _inverse_frequencies(labelled, sum(size.rows for size in sizes))
     if not sizes:
-        return LanguageModel([], idf, np.empty(0, np.int64), np.empty((0, 0), np.float32), 1.0)
+        return LanguageModel([], idf, *_sparse(np.empty(0), np.empty((0, 0), np.float32)), 1.0)
     chosen = _lowest_draws(texts, sizes, max_examples // len(sizes))
-    sample = drawn.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "pos"])
-    examples = map_batches(sample, partial(_examples, idf), _EXAMPLES).toArrow()
-    in_order = examples.sort_by([("lang", "ascending"), ("pos", "ascending")])
-    return _fit(in_order, idf, learner or Ftrl())
+    sample = drawn.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["turn"])
+    examples = scratch.save(map_batches(sample, partial(_examples, idf), _EXAMPLES))
+    return _fit(examples, [size.lang for size in sizes], idf, learner or Ftrl())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -145,10 +158,19 @@ def _texts(contents: pa.Array) -> Iterator[str]:
 
 
 def _lowest_draws(texts: DataFrame, sizes: list[Row], share: int) -> DataFrame:
-    """Each language's ``share`` of texts. Draws are uniform, so only the low ones need ranking."""
-    chances = ((F.lit(size.lang), F.lit((2 * share + 50) / size.texts)) for size in sizes)
-    low = F.col("draw") / 2.0**64 + 0.5 <= F.create_map(*chain(*chances))[F.col("lang")]
-    return top_k(texts.where(low).drop("count"), ["lang"], ["draw"], share)
+    """Each language's ``share`` of texts, with a ``turn`` in which the languages alternate.
+
+    Draws are uniform, so only the low ones need ranking.
+    """
+    chances = pa.table({
+        "lang": [size.lang for size in sizes],
+        "label": range(len(sizes)),
+        "chance": [(2 * share + 50) / size.texts for size in sizes],
+    })
+    known = texts.join(F.broadcast(texts.sparkSession.createDataFrame(chances)), "lang")
+    low = known.where(F.col("draw") / 2.0**64 + 0.5 <= F.col("chance"))
+    ranked = top_k(low, ["lang"], ["draw"], share)
+    return ranked.selectExpr("lang", "draw", f"bigint(pos) * {len(sizes)} + label as turn")
 
 
 def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
@@ -169,28 +191,59 @@ def _count_documents(batches: Batches) -> Batches:
 
 
 def _examples(idf: np.ndarray, batches: Batches) -> Batches:
-    for batch in batches:
+    for batch in in_slices(batches, "content", TEXT_BLOCK):
         rows = [_tf_idf(text, idf) for text in _texts(batch["content"])]
         packed = ([part.tobytes() for part in parts] for parts in zip(*rows, strict=True))
-        yield pa.record_batch([batch["lang"], batch["pos"], *packed], schema=_EXAMPLES)
+        yield pa.record_batch([batch["turn"], *packed], schema=_EXAMPLES)
+
 
+class _StoredRows:
+    """Examples in the order of their turns. Only about ``FETCH_BYTES`` of them are held at a time.
 
-def _fit(examples: pa.Table, idf: np.ndarray, learner: Ftrl) -> LanguageModel:
-    languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    features = [np.frombuffer(row.as_buffer(), np.uint32) for row in examples["features"]]
-    values = (np.frombuffer(row.as_buffer(), np.float32) for row in examples["values"])
+    ``column`` maps each feature to the column under which it is given.
+    """
+
+    def __init__(self, examples: DataFrame, column: np.ndarray):
+        index = examples.selectExpr("turn", "2L * length(values)").toArrow().sort_by("turn")
+        self.turns, sizes = (field.to_numpy() for field in index.columns)
+        self.column = column
+        self._chunks = list(runs(np.cumsum(sizes) // FETCH_BYTES))
+
+        @lru_cache(maxsize=1)
+        def fetch(start: int, end: int) -> pa.Table:
+            wanted = F.col("turn").between(int(self.turns[start]), int(self.turns[end - 1]))
+            return examples.where(wanted).toArrow().sort_by("turn")
+
+        self._fetch = fetch
+
+    def __iter__(self) -> Iterator[SparseRow]:
+        for chunk in self._chunks:
+            for _, features, values in zip(*self._fetch(*chunk).columns, strict=True):
+                own = np.frombuffer(features.as_buffer(), np.uint32)
+                yield self.column[own], np.frombuffer(values.as_buffer(), np.float32)
+
+
+def _fit(examples: DataFrame, languages: list[str], idf: np.ndarray, learner: Ftrl) -> LanguageModel:
+    count = len(languages)
+    is_aside = F.expr(f"turn div {count} % {CALIBRATION_STRIDE} = 0")
+    fitted = _StoredRows(examples.where(~is_aside), np.arange(_FEATURES))
     occurs = np.zeros(_FEATURES, bool)
-    for own in features:
-        occurs[own] = True
-    seen, column = np.flatnonzero(occurs), np.cumsum(occurs, dtype=np.int32) - 1
-    rows = list(zip((column[own] for own in features), values, strict=True))
-    aside = examples["pos"].to_numpy() % CALIBRATION_STRIDE == 0
-    shape = len(seen), len(languages)
-    weights = learner.fit([rows[row] for row in np.flatnonzero(~aside)], labels[~aside], shape)
-    logits = [rows[row][1] @ weights[rows[row][0]] for row in np.flatnonzero(aside)]
-    temperature = calibrate(np.reshape(logits, (-1, len(languages))), labels[aside])
-    used = weights.any(axis=1)
-    return LanguageModel(languages.tolist(), idf, seen[used], weights[used], temperature)
+    for features, _ in fitted:
+        occurs[features] = True
+    # Features that no fitted text has share a last column, whose weights stay zero.
+    seen = np.flatnonzero(occurs)
+    fitted.column = np.where(occurs, np.cumsum(occurs) - 1, len(seen))
+    weights = learner.fit(fitted, fitted.turns % count, (len(seen) + 1, count))
+    aside = _StoredRows(examples.where(is_aside), fitted.column)
+    logits = np.reshape([values @ weights[columns] for columns, values in aside], (-1, count))
+    temperature = calibrate(logits, aside.turns % count)
+    return LanguageModel(languages, idf, *_sparse(seen, weights), temperature)
+
+
+def _sparse(features: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    rows, labels = np.nonzero(weights)
+    starts = features[rows].searchsorted(np.arange(_FEATURES + 1))
+    return starts, np.int32(labels), weights[rows, labels]
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
@@ -198,7 +251,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 
     @F.arrow_udf(from_arrow_schema(_PREDICTIONS))
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        classify = _classifier(**shared.value)
+        classify = partial(_classify, LanguageModel(**shared.value))
         for contents in batches:
             yield batch_of(map(classify, _texts(contents)), _PREDICTIONS).to_struct_array()
 
@@ -206,24 +259,14 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     return predict.asNondeterministic()(utf8())
 
 
-def _classifier(
-    languages: list[str],
-    idf: np.ndarray,
-    features: np.ndarray,
-    weights: np.ndarray,
-    temperature: float,
-):
-    # Features that are not in use share a last row of zeros.
-    row_of = np.full(_FEATURES, len(features), np.int32)
-    row_of[features] = np.arange(len(features))
-    table = np.pad(weights, [(0, 1), (0, 0)])
-
-    def classify(text: str) -> tuple[str, float]:
-        if not languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        own, values = _tf_idf(text, idf)
-        logits = values @ table.take(row_of[own], axis=0)
-        chances = softmax(logits.astype(np.float64) / temperature)
-        return languages[chances.argmax()], float(chances.max())
-
-    return classify
+def _classify(model: LanguageModel, text: str) -> tuple[str, float]:
+    if not model.languages or not any(map(str.isalpha, text)):
+        return UNDETERMINED, 0.0
+    features, values = _tf_idf(text, model.idf)
+    starts = model.starts.take(features)
+    counts = model.starts[1:].take(features) - starts
+    entries = spread(starts, counts)
+    products = np.repeat(values, counts) * model.weights.take(entries)
+    logits = np.bincount(model.labels.take(entries), products, len(model.languages))
+    chances = softmax(logits / model.temperature)
+    return model.languages[chances.argmax()], float(chances.max())

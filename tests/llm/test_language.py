@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -84,3 +87,60 @@ def test_calibration_recovers_the_temperature_that_made_the_labels():
     logits = chance.normal(size=(8_000, 3)) * 5
     labels = (softmax(logits / 2.5).cumsum(axis=1) < chance.random((8_000, 1))).sum(axis=1)
     assert calibrate(logits, labels) == pytest.approx(2.5, rel=0.06)
+
+
+def test_three_hundred_languages_are_learned(spark):
+    def rows(first, count):
+        letters = (("".join(chr(0x4E00 + n % 300 * 3 + k) for k in range(3)), n) for n in range(count))
+        return [(n, prose(first + n, 12, own), f"l{n % 300}") for own, n in letters]
+
+    many = train_language_model(documents(spark, rows(0, 1_500), LABELLED))
+    judged = identify_languages(documents(spark, rows(5_000, 300), LABELLED), many)
+    assert len(many.languages) == judged.where("lang = lang_pred").count() == 300
+
+
+def test_long_texts_are_fetched_in_pieces_and_give_the_same_model(spark, monkeypatch):
+    long = [(n, prose(n, 70_000, letters), lang) for n, (lang, letters) in enumerate(ALPHABETS.items())]
+    docs = documents(spark, [*labelled(0, 24), *long], LABELLED)
+    whole = train_language_model(docs, learner=Ftrl(tolerance=0.2))
+    monkeypatch.setattr(language, "FETCH_BYTES", 20_000)
+    in_pieces = train_language_model(docs, learner=Ftrl(tolerance=0.2))
+    assert all(map(np.array_equal, vars(in_pieces).values(), vars(whole).values()))
+
+
+def test_features_equal_plain_tf_idf(spark):
+    def grams(text):
+        padded = f" {text.lower()} "
+        return Counter(padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
+
+    texts = ["Abba bab", "abé ab", "😀 cab"]
+    fitted = train_language_model(documents(spark, [(1, text, "aa") for text in texts], LABELLED))
+    holders = Counter(gram for text in texts for gram in grams(text))
+    for text in texts:
+        own = grams(text).items()
+        plain = [(1 + math.log(n)) * (1 + math.log(4 / (1 + holders[gram]))) for gram, n in own]
+        values = np.sort(language._tf_idf(text, fitted.idf)[1])
+        assert values == pytest.approx(np.sort(plain) / np.linalg.norm(plain), rel=1e-5)
+
+
+def test_sparse_updates_equal_dense_ones():
+    chance, labels = np.random.default_rng(0), np.arange(30) % 3
+    dense = np.float32(chance.random((30, 8)) * (chance.random((30, 8)) < 0.4))
+    learner, (z, n) = Ftrl(l1=0.1, tolerance=math.inf), np.zeros((2, 8, 3))
+
+    def weights():
+        pulled = -(z - np.sign(z) * learner.l1) * (abs(z) > learner.l1)
+        return pulled / ((learner.smoothing + np.sqrt(n)) / learner.rate + learner.l2)
+
+    for row, label in 2 * list(zip(dense, labels, strict=True)):
+        gradient = np.outer(row, softmax(row @ weights()) - np.eye(3)[label])
+        z = z + gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / learner.rate * weights()
+        n = n + gradient**2
+    rows = [(np.flatnonzero(row), row[row > 0]) for row in dense]
+    assert learner.fit(rows, labels, (8, 3)) == pytest.approx(weights(), abs=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = LanguageModel(**vars(model) | {"weights": 0 * model.weights})
+    judged = identify_languages(documents(spark, [(1, "где")]), undecided)
+    assert_same(judged.select("lang_pred", "score"), [("aa", 0.25)])

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from tallyway.llm.sharding import assign_shards, moved_records, shard_of, write_shards
 from tests.llm.support import assert_extras_kept, awkward_texts, documents
@@ -60,3 +62,15 @@ def test_an_empty_table_and_bad_weights(spark):
     for shards in 0, {0: 1, 1: 0}:
         with pytest.raises(ValueError):
             shard_of("doc_id", shards)
+
+
+def test_shards_equal_a_plain_weighted_rendezvous(spark):
+    weights = {0: 1.0, 3: 2.5, 7: 0.5}
+
+    def score(key, shard):
+        state = xxhash.xxh64_intdigest(str(key), 42)
+        drawn = xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), state)
+        return -weights[shard] / math.log(drawn / 2**64), shard
+
+    expected = [(key, max(score(key, shard) for shard in weights)[1]) for key in range(-500, 500)]
+    assert_same(spark.range(-500, 500).select("id", shard_of("id", weights)), expected)
