@@ -6,9 +6,12 @@ A source with the share p of all tokens gets a weight proportional to p ** expon
 
 from __future__ import annotations
 
+import logging
 import math
 from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -18,10 +21,13 @@ from tallyway.operators.ordering import number_rows, running_totals
 from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
 
+logger = logging.getLogger(__name__)
+
 # One pass over the sources evaluates all midpoints of this many halvings of the exponent's range.
 HALVINGS_PER_PASS, PASSES = 6, 4
 # Forgives the rounding of weights, so that a source that is due whole isn't one token short.
 _ROUNDING = 1 + 1e-12
+_IN_TURN = ["epoch", "block", "unit"]
 
 
 @dataclass(frozen=True)
@@ -31,15 +37,21 @@ class Recipe:
     The budget is ``budget_share`` times the tokens of the corpus. The weights are flattened until
     their entropy reaches ``target_entropy`` times that of equal weights, but no further than lets
     every source be seen at most ``max_epochs`` times. Shares that are flat enough stay as they are.
+
+    A source with less than ``minor_share`` of the tokens of an average one has no say in this. It
+    is repeated as often as the smallest of the others, so it can't stop them from being evened out.
     """
 
     target_entropy: float = 1.0
     max_epochs: float = 4.0
     budget_share: float = 1.0
+    minor_share: float = 0.001
 
     def __post_init__(self):
         if not (0 <= self.target_entropy <= 1 and 0 < self.budget_share <= self.max_epochs):
             raise ValueError("need 0 <= target_entropy <= 1 and 0 < budget_share <= max_epochs")
+        if not 0 <= self.minor_share < 1:
+            raise ValueError("need 0 <= minor_share < 1")
 
 
 def source_weights(totals: DataFrame, recipe: Recipe) -> DataFrame:
@@ -47,13 +59,17 @@ def source_weights(totals: DataFrame, recipe: Recipe) -> DataFrame:
 
     Sources without tokens are left out. There may be any number of sources: only sums leave Spark.
     """
-    sources = scratch.measure(
-        totals.where("tokens > 0"), tokens=F.sum("tokens"), smallest=F.min("tokens")
-    )
+    sources = scratch.measure(totals.where("tokens > 0"), tokens=F.sum("tokens"))
     corpus = sources.totals["tokens"] or 1
     share = F.col("tokens") / corpus
-    exponent, mass = _bisect(sources, share, recipe) if sources.count else (1.0, 1.0)
-    weight = F.pow(share, exponent) / mass
+    major = sources.rows.where(share * sources.count >= recipe.minor_share)
+    smallest = major.agg(F.min(share)).first()[0] or 1.0
+
+    def power(exponent: Column | float) -> Column:
+        return share * F.pow(F.greatest(share, F.lit(smallest)), exponent - 1)
+
+    exponent, mass = _bisect(sources.rows, power, smallest, recipe) if sources.count else (1.0, 1.0)
+    weight = power(exponent) / mass
     due = F.least(weight * (recipe.budget_share * corpus), F.col("tokens") * recipe.max_epochs)
     return sources.rows.withColumns(
         {"exponent": F.lit(exponent), "weight": weight, "quota": F.floor(due * _ROUNDING)}
@@ -70,8 +86,9 @@ def mix_sources(
     """The documents of the mix, once for each ``epoch`` (from 0) in which they are drawn.
 
     A source's documents are hashed into blocks of about ``block_documents``. Each epoch goes
-    through a new permutation of the blocks, and drawing stops before the document that would exceed
-    the source's quota. So no document is seen twice before all of its source were seen once.
+    through a new permutation of the blocks, and draws every document that still fits the source's
+    ``quota``. So no document is seen twice before all of its source were seen once. Each row shows
+    its source's ``weight``, and the ``shortfall``: the part of the quota that no document fits.
     ``position``, from 0, is the order to read the mix in, with the sources' blocks interleaved.
     Each partition of the result is an even sample of the mix, in that order.
 
@@ -90,7 +107,8 @@ def mix_sources(
     totals = units.groupBy("origin").agg(
         F.sum("size").alias("tokens"), F.ceil(F.count("*") / block_documents).alias("blocks")
     )
-    offered = lookup(units, source_weights(totals, recipe), ["origin"]).select(
+    sources = scratch.measure(source_weights(totals, recipe))
+    offered = lookup(units, sources, ["origin"]).select(
         "origin",
         "unit",
         "size",
@@ -99,39 +117,70 @@ def mix_sources(
         F.explode(F.expr("sequence(0, int((quota - 1) div tokens))")).alias("epoch"),
     )
     shuffled = offered.withColumn("block", F.xxhash64(F.lit(seed), "origin", "epoch", "block"))
-    in_turn = ["epoch", "block", "unit"]
-    drawn = running_totals(shuffled, ["origin"], in_turn, spent=F.col("size"))
+    drawn = _first_fit(shuffled)
     block = Window.partitionBy("origin", "epoch", "block")
     middle = (F.min(F.expr("spent - size")).over(block) + F.max("spent").over(block)) / 2
     progress = (middle / F.greatest("quota", F.lit(1))).alias("progress")
-    timed = drawn.where("spent <= quota").select("origin", *in_turn, progress)
-    plan = number_rows(timed, [], ["progress", "origin", *in_turn], "number")
+    timed = drawn.select("origin", *_IN_TURN, progress)
+    numbered = number_rows(timed, [], ["progress", "origin", *_IN_TURN], "number")
+    plan = lookup(numbered, _shortfalls(sources.rows, drawn), ["origin"], census=drawn)
     mixed = rows.join(plan, ["origin", "unit"]).sortWithinPartitions("number")
-    return unwrap(
-        mixed, n_tokens=F.col("n_tokens"), epoch=F.col("epoch"), position=F.col("number") - 1
-    )
+    added = ("n_tokens", "epoch", "position", "weight", "quota", "shortfall")
+    placed = mixed.withColumn("position", F.col("number") - 1)
+    return unwrap(placed, **{name: F.col(name) for name in added})
+
 
+def _first_fit(offered: DataFrame) -> DataFrame:
+    """The offers that fit their quota when their turn comes, and the tokens ``spent`` by then.
 
-def _bisect(sources: scratch.Measured, share: Column, recipe: Recipe) -> tuple[float, float]:
+    A round takes the offers before the first that overshoots. Only those that would fit the room
+    left go on to the next round, and as their order is random, that room shrinks fast.
+    """
+    rounds, waiting = [], offered.withColumn("before", F.lit(0))
+    while True:
+        in_turn = running_totals(waiting, ["origin"], _IN_TURN, spent=F.col("size"))
+        tried = scratch.save(in_turn.withColumn("spent", F.expr("before + spent")))
+        rounds.append(tried.where("spent <= quota"))
+        so_far = tried.groupBy("origin").agg(F.expr("max(if(spent <= quota, spent, before)) before"))
+        refused = tried.where("spent > quota").drop("before", "spent")
+        hopeful = scratch.measure(lookup(refused, so_far, ["origin"]).where("before + size <= quota"))
+        if not hopeful.count:
+            return reduce(DataFrame.unionByName, rounds)
+        waiting = hopeful.rows
+
+
+def _shortfalls(sources: DataFrame, drawn: DataFrame) -> scratch.Measured:
+    spent = sources.join(drawn.groupBy("origin").agg(F.max("spent").alias("spent")), "origin", "left")
+    gaps = spent.selectExpr("origin", "weight", "quota", "quota - coalesce(spent, 0) as shortfall")
+    found = scratch.measure(gaps, shortfall=F.sum("shortfall"), quota=F.sum("quota"))
+    logger.info("no document fits %(shortfall)s of the %(quota)s tokens due", found.totals)
+    return found
+
+
+def _bisect(
+    sources: DataFrame, power_of: Callable[[Column], Column], smallest: float, recipe: Recipe
+) -> tuple[float, float]:
     """The least exponent that doesn't flatten too much, and the sum of the shares' powers."""
-    smallest = sources.totals["smallest"] / sources.totals["tokens"]
+
+    def entropy(at: Row) -> float:
+        return math.log(at.mass) - at.log_moment / at.mass
 
     def too_flat(at: Row) -> bool:
-        entropy = math.log(at.mass) - at.exponent * at.log_moment / at.mass
         epochs = recipe.budget_share * smallest ** (at.exponent - 1) / at.mass
-        most_entropy = recipe.target_entropy * math.log(sources.count)
-        return entropy > most_entropy * _ROUNDING or epochs > recipe.max_epochs * _ROUNDING
+        most_entropy = recipe.target_entropy * entropy(flattest)
+        return entropy(at) > most_entropy * _ROUNDING or epochs > recipe.max_epochs * _ROUNDING
 
     low, high, steps = 0.0, 1.0, 1 << HALVINGS_PER_PASS
+    power, flattest = power_of(F.col("exponent")), None
     for _ in range(PASSES):
         exponents = [low + (high - low) * step / steps for step in range(steps + 1)]
-        power = F.pow(share, "exponent")
         sums = (
-            sources.rows.withColumn("exponent", F.explode(F.lit(exponents)))
+            sources.withColumn("exponent", F.explode(F.lit(exponents)))
             .groupBy("exponent")
-            .agg(F.sum(power).alias("mass"), F.sum(power * F.ln(share)).alias("log_moment"))
+            .agg(F.sum(power).alias("mass"), F.sum(power * F.ln(power)).alias("log_moment"))
         )
         points = sorted(sums.collect())
+        flattest = flattest or points[0]
         found = bisect_left(points, True, hi=steps, key=lambda at: not too_flat(at))
         if found == 0 or too_flat(points[found]):
             break

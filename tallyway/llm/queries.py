@@ -27,8 +27,8 @@ from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
 from tallyway.sources.tables import for_every_core
 
-# Nearly equal weights, as long as no source has to be seen more than twice.
-EVEN_MIX = Recipe(target_entropy=0.999, max_epochs=2.0)
+# A quarter more tokens than the corpus has, in equal shares as far as two epochs of a source allow.
+EVEN_MIX = Recipe(target_entropy=1.0, max_epochs=2.0, budget_share=1.25, minor_share=0.05)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -67,7 +67,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """As many words as the documents have, drawn from their sources in nearly equal shares."""
+    """A quarter more words than the documents have, drawn from their sources in even shares."""
     return mix_sources(read_corpus_table(spark, folder, "documents"), EVEN_MIX)
 
 

@@ -4,10 +4,12 @@ import math
 from collections import Counter
 
 import pytest
+import xxhash
 
+from tallyway.llm import queries
 from tallyway.llm.mixing import Recipe, mix_sources, source_weights
 from tests.llm.support import assert_extras_kept, awkward_texts, documents, prose
-from tests.support import as_if_large, assert_same, frame, rows_of
+from tests.support import as_if_large, assert_same, connect, frame, rows_of
 
 SOURCED = "doc_id bigint, text string, source string"
 TOTALS = {"web": 900_000, "books": 90_000, "code": 9_000, "law": 1_000}
@@ -71,3 +73,50 @@ def test_an_empty_table_and_an_impossible_recipe(spark):
     assert mix_sources(documents(spark, [], SOURCED), Recipe()).count() == 0
     with pytest.raises(ValueError):
         Recipe(max_epochs=2, budget_share=3)
+
+
+def test_a_tiny_source_hardly_moves_the_others(spark):
+    def weights(*totals):
+        table = frame(spark, totals, "source string, tokens bigint")
+        return {row.source: row for row in source_weights(table, Recipe(0.999, 2)).collect()}
+
+    large = ("web", 3_000_000), ("books", 1_000_000)
+    alone, beside = weights(*large), weights(*large, ("stray", 1))
+    assert beside["books"].weight == pytest.approx(alone["books"].weight, abs=1e-4)
+    assert beside["books"].weight > 0.47 and beside["stray"].quota <= 2
+
+
+def test_drawing_goes_on_behind_a_very_long_text(spark):
+    rows = [(n, "word " * (200_000 if n == 0 else 100), "mixed") for n in range(1_001)]
+    rows += [(n, "word " * 100, "even") for n in range(2_000, 3_000)]
+    mixed = mix_sources(documents(spark, rows, SOURCED), Recipe(1, 4)).where("source = 'mixed'")
+    assert_same(mixed.groupBy("quota", "shortfall").count(), [(200_000, 100_000, 1_000)])
+
+
+def chained_hash(*values: str | tuple[int, int]) -> int:
+    """Spark's ``xxhash64`` of the seed 0 and then of texts and of ``(number, bytes)``."""
+    state = 42
+    for value in (0, 4), *values:
+        data = value.encode() if isinstance(value, str) else value[0].to_bytes(value[1], "little")
+        state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
+def test_the_query_draws_like_a_sequential_pass(spark, data_dir):
+    folder = data_dir / "sf0.01"
+    mixed = queries.source_mix(spark, str(folder)).drop("text").toArrow()
+    docs = connect(folder).sql("SELECT source, doc_id, text FROM documents").fetchall()
+    sizes = {doc_id: len(text.encode().split()) for _, doc_id, text in docs}
+    quotas, expected = set(rows_of(mixed.select(["source", "quota", "shortfall"]))), []
+    for source, room, shortfall in quotas:
+        units = {doc: chained_hash((doc, 8), text) for origin, doc, text in docs if origin == source}
+        blocks = math.ceil(len(units) / 64)
+        for epoch in range(math.ceil(room / sum(map(sizes.get, units)))):
+            turns = [chained_hash(f"={source}", (epoch, 4), (block, 8)) for block in range(blocks)]
+            for *_, doc in sorted((turns[unit % blocks], unit, doc) for doc, unit in units.items()):
+                if sizes[doc] <= room:
+                    room -= sizes[doc]
+                    expected.append((doc, epoch))
+        assert room == shortfall
+    assert_same(rows_of(mixed.select(["doc_id", "epoch"])), expected)
+    assert sum(quota for _, quota, _ in quotas) == pytest.approx(1.25 * sum(sizes.values()), abs=30)
