@@ -4,13 +4,14 @@ The state holds one label per reached vertex. It has a ``cost``, and may have ``
 vertex that it came from, or ``hops`` and ``path``. The least label wins: lowest cost, then fewest
 hops, then the smallest sequence of vertices. Results thus don't depend on partitioning, and
 zero-weight cycles are never entered. Paths make every message as long as its route, so searches
-over a whole graph go without them and leave the routes to ``paths``.
+over a whole graph go without them and leave the routes to ``paths``. Such a search that turns out
+to be long goes on over ``shortcuts``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import chain, repeat
 from typing import NamedTuple
 
@@ -28,6 +29,8 @@ LOOPS = "size(array_distinct(path)) < size(path)"
 
 # A search for costs alone starts to record routes after this many strides, to notice such cycles.
 STRIDES_BEFORE_WATCHING = 6
+# After this many strides, a search has spent about as much as it costs to build shortcuts.
+STRIDES_BEFORE_SHORTCUTS = 7
 
 # Searches end in a long tail of steps that change few labels. Idle labels are set aside for it
 # once there are this many of them, and this many for each active one.
@@ -65,6 +68,7 @@ class Search:
 
     ``keys`` are the label columns that tell the searches apart. ``carried`` columns travel with a
     label and break ties on cost. ``admit`` is a condition on a label and a link for following it.
+    ``rekey`` gives the value that a key takes when its label follows a link.
 
     ``many`` says that there are enough searches to keep all tasks busy. Over a network that is
     small enough to broadcast, each then stays in one task and steps need no shuffle.
@@ -74,6 +78,7 @@ class Search:
     keys: Sequence[str] = ()
     carried: Sequence[str] = ()
     admit: Column | None = None
+    rekey: Mapping[str, Column] = field(default_factory=dict)
     many: bool = False
 
     def step(self, labels: DataFrame) -> DataFrame:
@@ -81,12 +86,15 @@ class Search:
         visits = self.network.visit(labels)
         if self.admit is not None:
             visits = visits.where(F.col("dst").isNull() | self.admit)
+        for key, moved in self.rekey.items():
+            visits = visits.withColumn(key, F.when(F.isnull("dst"), F.col(key)).otherwise(moved))
         by_vertex = visits.groupBy(F.expr("coalesce(dst, node) as node"), *self.keys)
         fields = ["cost + coalesce(weight, 0) as cost", *self.carried]
         if "path" in labels.columns:
+            entered = "via" if "via" in visits.columns else "array(dst)"
             fields += [
-                "if(dst is null, hops, hops + 1) as hops",
-                "if(dst is null, path, concat(path, array(dst))) as path",
+                f"if(dst is null, hops, hops + size({entered})) as hops",
+                f"if(dst is null, path, concat(path, {entered})) as path",
             ]
         fields.append("dst is not null as active")
         if "previous" in labels.columns:
@@ -118,9 +126,10 @@ class Search:
     def run(self, labels: DataFrame, first_stride: int = STRIDE) -> DataFrame:
         """Relax until nothing improves, however long that takes, and return the final labels."""
         columns = [name for name in labels.columns if name != "active"]
-        resting = None
+        skips_vertices = self.admit is None and {"path", "previous"}.isdisjoint(columns)
+        resting, current = None, self
         for strides, steps in enumerate(chain([first_stride], repeat(STRIDE)), 1):
-            labels, active, idle = self.advance(labels, steps, resting)
+            labels, active, idle = current.advance(labels, steps, resting)
             if active == 0:
                 break
             if idle >= max(MIN_RESTING, RESTING_PER_ACTIVE * active):
@@ -129,6 +138,8 @@ class Search:
                 labels = labels.where("active")
             if strides == STRIDES_BEFORE_WATCHING:
                 labels = self.watch(labels)
+            if strides == STRIDES_BEFORE_SHORTCUTS and skips_vertices:
+                current = replace(self, network=self.network.shortened())
         return self._overlay(resting, labels.select(*columns))
 
     def watch(self, labels: DataFrame) -> DataFrame:
@@ -139,6 +150,8 @@ class Search:
     def _step_against(self, resting: DataFrame) -> Step:
         place = ["node", *self.keys]
         ranked = [name for name in ("cost", *self.carried, "hops") if name in resting.columns]
+        # Over shortcuts, routes of equal hops no longer arrive in the same step.
+        ranked += ["path"] if "via" in self.network.links.columns else []
         rank = f"struct({', '.join(ranked)})"
         to_beat = resting.selectExpr(*place, f"{rank} as to_beat")
 

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.operators.graph.shortcuts import with_shortcuts
 from tallyway.operators.skew import hot_keys, own_slice, task_count
 from tallyway.sources import scratch
 
@@ -47,6 +48,7 @@ class Network:
                 .drop("slices")
             )
         self._cached: dict[tuple[str, ...], DataFrame] = {}
+        self._shortened: Network | None = None
         tasks = task_count(links)
         plan_once = self.small and tasks <= FEW_TASKS
         self._planner = _fixed_planner(links.sparkSession, tasks) if plan_once else None
@@ -57,6 +59,14 @@ class Network:
     def __exit__(self, *error: object) -> None:
         for layout in self._cached.values():
             layout.unpersist()
+        if self._shortened is not None:
+            self._shortened.__exit__()
+
+    def shortened(self) -> Network:
+        """These links with their shortcuts. It is built once, and ends with this network."""
+        if self._shortened is None:
+            self._shortened = Network(with_shortcuts(self.links))
+        return self._shortened
 
     def visit(self, state: DataFrame) -> DataFrame:
         """Each state row once with a null ``dst``, and each active one also once per out-link.
