@@ -10,8 +10,9 @@ from tallyway.functions.fields import render
 from tallyway.jobs.output import screened_output
 from tallyway.operators.graph import changes as link_changes
 from tallyway.operators.graph import paths, routes
-from tallyway.operators.graph.enumeration import cheapest, simple_routes
+from tallyway.operators.graph.enumeration import cheapest_within
 from tallyway.operators.graph.search import (
+    STRIDES_BEFORE_SHORTCUTS,
     STRIDES_BEFORE_WATCHING,
     Search,
     single_vertex,
@@ -20,6 +21,7 @@ from tallyway.operators.graph.search import (
 from tallyway.operators.graph.structure import cheapest_links, destinations, vertices
 from tallyway.operators.graph.traversal import STRIDE, Network
 from tallyway.sources import records, scratch
+from tallyway.sources.joined import write_one_file
 from tallyway.sources.lines import read_lines, write_lines
 from tallyway.sources.store import INITIAL_LOAD, TableStore
 
@@ -40,22 +42,20 @@ def shortest_paths(
     """Write the cheapest route from a source to every other vertex of ``src,dst,weight`` files.
 
     Lines are ``node,cost,path`` by rising cost, then ``node,-1,`` for the unreachable. They are
-    sorted by all tasks and then strung together in one file, or left as ``many_files``.
+    sorted and written by all tasks, whose parts are joined into one file or left as ``many_files``.
 
-    A negative cycle within reach fails the job. ``exhaustive`` instead compares all cycle-free
-    routes, which always has an answer but is only feasible for small or nearly acyclic graphs.
+    A negative cycle within reach fails the job. ``exhaustive`` instead finds the cheapest of all
+    cycle-free routes, which always exists but takes exponential work in a tangle of such cycles.
     """
     parsed = records.parse_edges(read_lines(spark, input_path))
     with screened_output(parsed, output_dir, strict) as (edges, draft):
         if exhaustive:
-            best = cheapest(simple_routes(cheapest_links(edges), source))
-            found = routes.fill_unreachable(best, edges, source)
+            found = cheapest_within(edges, source, max_hops=None)
         else:
             found = routes.cheapest_routes(edges, source)
         report = routes.as_report(routes.in_report_order(found))
-        if not many_files:
-            report = scratch.settle(report)[0].coalesce(1)
-        write_lines(report, render(records.ROUTE_LINE, "node", "cost", "path"), draft)
+        write = write_lines if many_files else write_one_file
+        write(report, render(records.ROUTE_LINE, "node", "cost", "path"), draft)
 
 
 def read_report(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def resume_search(
     store = TableStore(spark, run_dir)
     if not store.has("report"):
         with scratch.scope(spark), Network(paths.ranked(store.read("links"))) as network:
-            ranks = _relax(Search(network), store, math.inf if max_steps is None else max_steps)
+            ranks = _relax(network, store, math.inf if max_steps is None else max_steps)
             if ranks is None:
                 return None
             report = store.read("destinations").join(paths.unfold(network, ranks), "node", "left")
@@ -137,10 +137,12 @@ def refresh_route_table(changes: DataFrame, store_dir: str, batch_id: str) -> Da
     return store.read("costs")
 
 
-def _relax(search: Search, store: TableStore, max_steps: float) -> DataFrame | None:
+def _relax(network: Network, store: TableStore, max_steps: float) -> DataFrame | None:
     """The final labels, or None if they take more steps than allowed."""
     labels, steps = store.read("labels"), 0
     while steps < max_steps:
+        strides = (store.version() - 1) * STEPS_PER_COMMIT // STRIDE
+        search = Search(network.shortened() if strides >= STRIDES_BEFORE_SHORTCUTS else network)
         if store.version() + steps // STRIDE > 2 * STRIDES_BEFORE_WATCHING:
             labels = search.watch(labels)
         stride = min(STRIDE, max_steps - steps)

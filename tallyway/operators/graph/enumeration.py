@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.fields import render
+from tallyway.operators.graph.cycle_free import cheapest_cycle_free
 from tallyway.operators.graph.routes import fill_unreachable, path_text
-from tallyway.operators.graph.search import NegativeCycleError, Search, single_vertex, start_labels
 from tallyway.operators.graph.structure import cheapest_links
-from tallyway.operators.graph.traversal import STRIDE, Network
 from tallyway.operators.lists import sorted_lists
 from tallyway.operators.skew import repeat_rows, tiled_join
 from tallyway.sources import scratch
@@ -88,26 +87,10 @@ def group_by_destination(routes: DataFrame) -> DataFrame:
     ).selectExpr("node", "n_entries as n_routes", "min_cost", "max_cost", "entries as routes")
 
 
-def cheapest(routes: DataFrame) -> DataFrame:
-    """The best route per destination: least cost, then fewest hops, then smallest path."""
-    best = routes.groupBy("node").agg(F.expr("min(struct(cost, hops, path)) as best"))
-    return best.select("node", "best.*")
-
-
-def cheapest_within(edges: DataFrame, source: str, max_hops: int) -> DataFrame:
+def cheapest_within(edges: DataFrame, source: str, max_hops: int | None) -> DataFrame:
     """The cheapest cycle-free route of at most ``max_hops`` edges to every other vertex, or nulls.
 
-    That many relaxation steps find the cheapest walks. They are the answer unless one of them goes
-    around a negative cycle; only then are the routes enumerated.
+    Negative cycles are no error, and no routes are enumerated because of them.
     """
-    labels = start_labels(single_vertex(edges.sparkSession, source), paths=True)
-    with Network(cheapest_links(edges)) as network:
-        try:
-            for done in range(0, max_hops, STRIDE):
-                labels, active, _ = Search(network).advance(labels, min(STRIDE, max_hops - done))
-                if active == 0:
-                    break
-            best = labels.drop("active")
-        except NegativeCycleError:
-            best = cheapest(simple_routes(network.links, source, max_hops))
+    best = cheapest_cycle_free(cheapest_links(edges), source, max_hops)
     return fill_unreachable(best, edges, source)
