@@ -21,17 +21,19 @@ from tallyway.jobs import (
     ingest,
     merges,
     reconcile,
+    recovery,
     routes,
     summaries,
     text,
     training,
 )
+from tallyway.operators.graph.bottlenecks import minimum_cut
 from tallyway.operators.graph.search import NegativeCycleError
 from tallyway.operators.graph.structure import complete_edges
 from tallyway.plans.catalog import REPORTS
 from tallyway.session import build_session
 from tallyway.sources import files
-from tallyway.sources.lines import read_lines
+from tallyway.sources.lines import read_lines, read_placed_lines
 from tallyway.sources.records import RejectedInputError
 from tallyway.sources.store import INITIAL_LOAD
 from tallyway.sources.tables import SCHEMAS
@@ -76,11 +78,12 @@ STREAMS = {
 
 SWITCHES = {
     "--strict": "fail on a rejected line instead of putting it in quarantine",
+    "--append-only": "fail if a known file has changed other than by growing",
     "--arrival-order": "leave each pair's ratings in the order of the input lines",
     "--users-ascending": "list raters in ascending order",
     "--keep-table": "also keep the result as Parquet, in the subfolder _table",
     "--many-files": "write the report as several files, in name order",
-    "--exhaustive": "compare all cycle-free routes, so that negative cycles are allowed",
+    "--exhaustive": "find the best cycle-free routes, so that negative cycles are allowed",
     "--ignore-names": "treat each side as one file",
     "--merge-parts": "treat the part-* files of a folder as one file",
 }
@@ -94,9 +97,9 @@ class UsageError(ValueError):
 REFUSALS = (OSError, AnalysisException, RejectedInputError, NegativeCycleError, UsageError)
 
 
-def load(spark: SparkSession, kind: str, input_path: str, store_dir: str, strict: bool) -> object:
-    """Validate text files and load the new ones into a typed table."""
-    return LOADS[kind](read_lines(spark, input_path), store_dir, strict=strict)
+def load(spark: SparkSession, kind: str, input_path: str, store_dir: str, **switches) -> object:
+    """Validate text files and load their new lines into a typed table."""
+    return LOADS[kind](read_placed_lines(spark, input_path), store_dir, **switches)
 
 
 def merge(
@@ -145,6 +148,21 @@ def audit_routes(spark: SparkSession, report_dir: str, edges_path: str, output_d
     return audit.audit_routes(spark.read.parquet(edges_path), report_dir, output_dir)
 
 
+def bottleneck(
+    spark: SparkSession, destination: str, edges_path: str, output_dir: str, sources: list[str]
+) -> None:
+    """Write the fewest links of a Parquet edge table that cut a vertex off, with backup routes."""
+    files.require_absent(spark, output_dir)
+    edges = complete_edges(spark.read.parquet(edges_path))
+    starts = spark.createDataFrame(zip(sources), "node string")
+    _export(minimum_cut(edges, starts, destination), output_dir)
+
+
+def correct_spelling(spark: SparkSession, input_path: str, output_dir: str, min_count: int) -> None:
+    """Suggest a frequent word for each rare word of text files, and write the corrected counts."""
+    text.correct_spelling(read_lines(spark, input_path), output_dir, min_count)
+
+
 def backtest_lists(spark: SparkSession, log_path: str, feed_path: str, output_dir: str) -> None:
     """Test recommendations from a Parquet rating log against later rating text files."""
     backtest.backtest(spark.read.parquet(log_path), read_lines(spark, feed_path), output_dir)
@@ -221,14 +239,21 @@ def build_parser() -> argparse.ArgumentParser:
     ):
         sub.add_argument("--page-size", type=int, help="the most raters in one line")
     command("co-rating-tuples", co_ratings.co_ratings_as_tuples, f"{in_out} --strict --keep-table")
+    command("recover-ratings", recovery.recover_ratings, f"{in_out} --strict")
+    spelling = command("correct-spelling", correct_spelling, in_out)
+    spelling.add_argument("--min-count", type=int, default=10, help="what makes a word frequent")
     route_switches = "--strict --many-files --exhaustive"
     command("shortest-paths", routes.shortest_paths, f"source {in_out} {route_switches}")
     pairing = "--ignore-names --merge-parts"
-    command("check", reconcile.check_outputs, f"expected_path actual_path output_dir {pairing}")
+    sides = "expected_path actual_path output_dir"
+    checking = command("check", reconcile.check_outputs, f"{sides} {pairing}")
+    checking.add_argument("--skip", nargs="*", help="names to leave out instead of the job markers")
     command("publish-routes", publish_routes, "source edges_path report_dir")
     command("audit-routes", audit_routes, "report_dir edges_path output_dir")
+    cutting = command("bottleneck", bottleneck, "destination edges_path output_dir")
+    cutting.add_argument("--sources", nargs="+", required=True, help="where routes may start")
     command("backtest", backtest_lists, "log_path feed_path output_dir")
-    command("load", load, "input_path store_dir --strict", LOADS)
+    command("load", load, "input_path store_dir --strict --append-only", LOADS)
     command("summarize", summarize, in_out, SUMMARIES)
     command("train", train, in_out, MODELS)
 

@@ -1,4 +1,4 @@
-"""Jobs over text: word counts and the word index."""
+"""Jobs over text: word counts, their spelling corrections and the word index."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.functions.fields import render
-from tallyway.operators import words
+from tallyway.operators import spelling, words
 from tallyway.sources import files, scratch
 from tallyway.sources.lines import read_lines, write_lines
 from tallyway.sources.records import KEY_VALUE_LINE
@@ -34,3 +34,12 @@ def write_index(lines: DataFrame, output_dir: str) -> None:
     spark = lines.sparkSession
     with files.publishing(spark, output_dir) as draft, scratch.scope(spark):
         words.postings(lines).write.parquet(draft)
+
+
+def correct_spelling(lines: DataFrame, output_dir: str, min_count: int = 10) -> None:
+    """Write the Parquet tables ``suggestions``, for the rare words, and the corrected ``counts``."""
+    spark = lines.sparkSession
+    with files.publishing(spark, output_dir) as draft, scratch.scope(spark):
+        counts = scratch.save(words.tally(words.each_word(lines), "word"))
+        suggested = scratch.save(spelling.suggestions(counts, min_count), f"{draft}/suggestions")
+        spelling.corrected_counts(counts, suggested).write.parquet(f"{draft}/counts")

@@ -9,6 +9,7 @@ from tallyway.jobs import audit, ingest, merges
 from tallyway.jobs import routes as route_jobs
 from tallyway.operators.graph import components, enumeration, requests, routes, structure, traffic
 from tallyway.operators.graph.alternatives import cheapest_alternatives
+from tallyway.operators.graph.bottlenecks import minimum_cut
 from tallyway.operators.graph.chokepoints import chokepoints
 from tallyway.operators.graph.communities import communities
 from tallyway.operators.graph.pagerank import pagerank
@@ -120,6 +121,12 @@ def route_chokepoints(spark: SparkSession, tables: str, source: str = SOURCE) ->
     return chokepoints(_edges(spark, tables), source)
 
 
+def network_bottleneck_job(spark: SparkSession, tables: str, destination: str = "N20") -> DataFrame:
+    """The fewest links that cut a destination off from ``route_sources``, each with its own route."""
+    cut = minimum_cut(_edges(spark, tables), _sources(spark, tables), destination)
+    return cut.select("src", "dst", path_text())
+
+
 def shortest_paths_many_sources(spark: SparkSession, tables: str) -> DataFrame:
     """The cheapest routes from each of ``route_sources``."""
     found = routes.routes_from_each(_edges(spark, tables), _sources(spark, tables))

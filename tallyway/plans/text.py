@@ -47,6 +47,13 @@ def folded_word_counts(spark: SparkSession, tables: str) -> DataFrame:
     return words.count_folded(_lines(spark, tables))
 
 
+def spelling_correction_job(spark: SparkSession, tables: str, min_count: int = 10) -> DataFrame:
+    """For every rare word, the frequent word that it most likely misspells."""
+    output_dir = scratch.new_path(spark)
+    text.correct_spelling(_lines(spark, tables), output_dir, min_count)
+    return spark.read.parquet(f"{output_dir}/suggestions")
+
+
 def top_words_per_file(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The most frequent words of every file."""
     return words.top_words(_lines(spark, tables), k)

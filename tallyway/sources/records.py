@@ -74,6 +74,23 @@ def parse_staged_pairs(lines: DataFrame) -> DataFrame:
     ).drop("entry")
 
 
+def parse_pair_ratings(lines: DataFrame) -> DataFrame:
+    """Read staged records as two movies and their ratings. None of the three values may be empty."""
+    staged = parse_staged_pairs(lines).withColumnRenamed("status", "fault")
+    values = {name: F.col(name) for name in ("user_id", "rating_a", "rating_b")}
+    return _with_status(
+        _split(staged, F.col("pair"), ","),
+        faults={
+            **{fault: F.col("fault") == fault for fault in ("no_entry", "too_few_values")},
+            "not_two_items": F.size("fields") != 2,
+            "empty_value": F.least(*values.values()) == "",
+        },
+        item_a=_field(0),
+        item_b=_field(1),
+        **values,
+    ).drop("pair", "fault")
+
+
 def parse_edges(lines: DataFrame) -> DataFrame:
     """Read ``src,dst,weight``. Nothing is trimmed or unquoted."""
     weight = int32(_field(2))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 from tests.support import assert_estimates, assert_same
 
@@ -264,3 +265,33 @@ def check_approx_reach(rows, db):
     truth = {(node, n): len(graph.reach(node, n)) for node in graph.out for n in range(1, 5)}
     assert_estimates(estimates, truth, share=0.1)
     assert all(size >= estimates.get((node, hops - 1), 1) for node, hops, size in rows)
+
+
+def check_network_bottleneck_job(rows, db):
+    sources = {node for (node,) in db.sql("SELECT node FROM route_sources").fetchall()}
+    check_minimum_cut(rows, Graph.read(db), sources, "N20")
+
+
+def check_minimum_cut(rows, graph, sources, destination):
+    """Augment one route at a time, and compare with what the sources still reach then."""
+    sources = sources & graph.out.keys() - {destination}
+    room = {node: Counter(out.keys()) for node, out in graph.out.items()}
+    while True:
+        came_from, queue = dict.fromkeys(sources), list(sources)
+        for node in queue:
+            for dst in (+room[node]).keys() - came_from.keys():
+                came_from[dst] = node
+                queue.append(dst)
+        if (node := destination) not in came_from:
+            break
+        while node not in sources:
+            room[came_from[node]][node] -= 1
+            room[node][node := came_from[node]] += 1
+    cut = [(src, dst) for src, dst, _ in graph.links() if src in came_from and dst not in came_from]
+    assert_same([row[:2] for row in rows], cut)
+    taken = []
+    for src, dst, text in rows:
+        route = next(route for source in sources for route in graph.readings(text, [source]))
+        assert route[-1] == destination and (src, dst) in pairwise(route)
+        taken += pairwise(route)
+    assert len(set(taken)) == len(taken)

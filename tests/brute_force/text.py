@@ -76,3 +76,16 @@ def edit_distance(word: str, other: str) -> int:
         for place, theirs in enumerate(other):
             row.append(min(above[place] + (letter != theirs), above[place + 1] + 1, row[-1] + 1))
     return row[-1]
+
+
+def suggestions(counts: Counter, min_count: int = 10):
+    frequent = [word for word, count in counts.items() if count >= min_count]
+    for word in counts.keys() - frequent:
+        close = (other for other in frequent if abs(len(other) - len(word)) <= 2)
+        ranked = ((edit_distance(word, other), -counts[other], other) for other in close)
+        edits, _, best = min(ranked, default=(3, 0, None))
+        yield word, counts[word], *((best, edits) if edits <= 2 else (None, None))
+
+
+def check_spelling_correction_job(rows, db):
+    assert_same(rows, suggestions(_counts(db)[1]))
