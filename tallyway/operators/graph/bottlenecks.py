@@ -13,14 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.operators.graph.search import search, start_labels
-from tallyway.operators.graph.traversal import STRIDE, Network, Step
+from tallyway.operators.graph.traversal import Network
 from tallyway.operators.ordering import Order
 from tallyway.operators.skew import hot_keys, lookup, lookup_each, totals_by_key
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
 
-_AS_OPEN = "if(used, dst, src) as src", "if(used, src, dst) as dst"
-
 
 def minimum_cut(edges: DataFrame, sources: DataFrame, destination: str) -> DataFrame:
     """``(src, dst, path)`` for each link of the smallest cut that lies nearest to the sources.
@@ -38,14 +36,14 @@ def minimum_cut(edges: DataFrame, sources: DataFrame, destination: str) -> DataF
     while True:
         with relay.turn():
             marked = lookup(links, used.select("src", "dst", "true used"), ["src", "dst"], "left")
-            arcs = marked.selectExpr(*_AS_OPEN, "used")
+            arcs = marked.selectExpr("if(used, dst, src) src", "if(used, src, dst) dst", "used")
             reached = search(arcs.selectExpr("src", "dst", "1L weight"), start_labels(starts.rows))
             heights = scratch.measure(reached)
             beyond_sources = heights.rows.where("cost > 0")
             needs = scratch.measure(_needs(used.rows).join(beyond_sources, "node", "semi"))
             if not needs.count:
                 break
-            changed = used.rows.union(_pass_downhill(needs.rows, arcs, heights))
+            changed = used.rows.unionByName(_pass_downhill(needs.rows, arcs, heights))
             used = scratch.measure(changed.groupBy("src", "dst").count().where("count = 1"))
             used = used.select("src", "dst")
     return _disjoint_routes(used.rows, heights, starts, destination)
@@ -76,9 +74,10 @@ def _pass_downhill(needs: DataFrame, arcs: DataFrame, heights: Measured) -> Data
                 F.expr("count(dst) > 0 as active"),
             )
 
-        final = _until_rest(network, needs.selectExpr("*", "0L passed", "true active"), step)
+        final = network.run(needs.selectExpr("*", "0L passed", "true active"), step)
         taken = lookup(network.links, final.selectExpr("node as src", "need"), ["src"])
-    return taken.where("number <= need").selectExpr(*reversed(_AS_OPEN))
+    as_linked = "if(used, src, dst) as src", "if(used, dst, src) as dst"
+    return taken.where("number <= need").selectExpr(*as_linked)
 
 
 def _disjoint_routes(
@@ -107,15 +106,8 @@ def _disjoint_routes(
             "src as node", "way", "array(src) path", "if(true, null, struct(src, dst)) as cut"
         )
         spread = first.repartition("node", "way").withColumn("active", F.lit(True))
-        return _until_rest(network, spread, step).select("cut.*", "path")
+        return network.run(spread, step).select("cut.*", "path")
 
 
 def _numbered(links: DataFrame, end: str, order: Order) -> DataFrame:
     return totals_by_key(links, [end], order, hot_keys(links, [end]), number=F.lit(1))
-
-
-def _until_rest(network: Network, state: DataFrame, step: Step) -> DataFrame:
-    totals = {"active": True}
-    while totals["active"]:
-        state, totals = network.advance(state, step, STRIDE)
-    return state

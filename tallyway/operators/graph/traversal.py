@@ -93,6 +93,13 @@ class Network:
             state = step(state)
         return self.checkpoint(state, active=F.expr("count_if(active)"), **totals)
 
+    def run(self, state: DataFrame, step: Step) -> DataFrame:
+        """Take steps until no row is active."""
+        totals = {"active": True}
+        while totals["active"]:
+            state, totals = self.advance(state, step, STRIDE)
+        return state
+
     def checkpoint(self, state: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Run the steps that lead to a state, and return it with the named aggregates."""
         return scratch.checkpoint(state, self._planner, **totals)
