@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.operators.graph.search import Search, single_vertex, start_labels
+from tallyway.operators.graph.search import Search, search, single_vertex, start_labels
 from tallyway.operators.graph.structure import cheapest_links, with_reversed
 from tallyway.operators.graph.traversal import Network
 from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
 
+# The cheapest links, per route asked for, that are tried in turn for holding enough routes.
+FIRST_LINKS = 200, 20_000
+
 
 def cheapest_alternatives(edges: DataFrame, source: str, target: str, k: int) -> DataFrame:
     """``(pos, cost, path)`` for the ``k`` cheapest routes of any length, or all if there are fewer.
@@ -46,10 +49,29 @@ def _corridor(links: DataFrame, source: str, target: str, k: int) -> tuple[DataF
 
     The best way through a link is the best route to it followed by the best route from it. If
     ``k`` of these ways are free of cycles, no link whose best way costs more than they do matters.
+    The whole graph is searched for costs alone, and ways are spelled out only for the cheapest links.
     """
-    spark = links.sparkSession
+    spark, links = links.sparkSession, scratch.save(links)
     starts = single_vertex(spark, source).withColumn("backward", F.lit(False))
     starts = starts.unionByName(single_vertex(spark, target).withColumn("backward", F.lit(True)))
+    costs = search(with_reversed(links), start_labels(starts), keys=["backward"])
+    before = costs.where("not backward").selectExpr("node as src", "cost as head")
+    after = costs.where("backward").selectExpr("node as dst", "cost as tail")
+    between = lookup(lookup(links, before, ["src"]), after, ["dst"], census=links)
+    priced = scratch.measure(between.selectExpr(*links.columns, "head + weight + tail as way"))
+    for per_route in FIRST_LINKS:
+        bound = priced.rows.orderBy("way").limit(per_route * k).agg(F.max("way")).first()[0]
+        cheapest = priced.rows.where(F.col("way") <= F.lit(bound)).drop("way")
+        corridor, best, is_enough = _narrowed(cheapest, starts, source, k)
+        if is_enough or priced.count <= per_route * k:
+            return corridor, best
+    return _narrowed(priced.rows.drop("way"), starts, source, k)[:2]
+
+
+def _narrowed(
+    links: DataFrame, starts: DataFrame, source: str, k: int
+) -> tuple[DataFrame, DataFrame, bool]:
+    """The corridor among these links, the cheapest route, and whether ``k`` ways prove them enough."""
     with Network(with_reversed(links)) as network:
         labels = Search(network, keys=["backward"]).run(start_labels(starts, paths=True))
     links = network.links.where("not backward").drop("backward")
@@ -75,7 +97,8 @@ def _corridor(links: DataFrame, source: str, target: str, k: int) -> tuple[DataF
     witnesses = scratch.measure(routes.select("cost").orderBy("cost").limit(k), bound=F.max("cost"))
     if witnesses.count == k:
         ways = ways.where(F.col("cost") <= witnesses.totals["bound"])
-    return ways.select(*links.columns), best.selectExpr("cost", "size(path) - 1 as hops", "path")
+    best = best.selectExpr("cost", "size(path) - 1 as hops", "path")
+    return ways.select(*links.columns), best, witnesses.count == k
 
 
 def _branch_points(known: DataFrame, links: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def answer_requests(edges: DataFrame, requests: DataFrame) -> DataFrame:
     Every distinct origin searches forward, and every distinct destination backward, for half of
     its largest budget. That covers far fewer vertices than whole budgets from one end, and
     requests with the same end share a search. After one more forward step, the two searches of a
-    request have a vertex of its best route in common.
+    request have a vertex of its best route in common. Labels know only the vertex before them, and
+    just the winning routes are traced back.
     """
     trips = scratch.save(
         requests.where("src is not null and dst is not null and max_cost >= 0")
@@ -45,10 +46,10 @@ def answer_requests(edges: DataFrame, requests: DataFrame) -> DataFrame:
     with Network(with_reversed(cheapest_links(edges))) as network:
         halfway = Search(network, keys, admit=F.expr("weight <= budget div 2 - cost"), many=True)
         across = Search(network, keys, admit=F.expr("weight <= budget - cost"))
-        labels = halfway.run(start_labels(starts, paths=True))
+        labels = halfway.run(start_labels(starts.selectExpr("*", "0 hops", "string(null) previous")))
         labels = labels.withColumn("active", ~F.col("backward"))
         reached = scratch.measure(across.step(labels).drop("budget", "active"))
-    answers = lookup(requests, _meet(trips, reached), _TRIP, "left")
+    answers = lookup(requests, _traced(_meet(trips, reached), reached.rows), _TRIP, "left")
     return answers.selectExpr(
         "request_id",
         "if(cost <= max_cost, cost, null) as cost",
@@ -83,7 +84,7 @@ def estimate_costs(edges: DataFrame, landmarks: DataFrame, requests: DataFrame)
 
 
 def _meet(trips: DataFrame, reached: Measured) -> DataFrame:
-    """Each trip's best route: the vertices of its smaller search are looked up in the other."""
+    """The best ``node`` for each trip's searches to meet in. The smaller is looked up in the other."""
     sizes = reached.rows.groupBy(*_SEARCH).count()
     ends = trips.selectExpr(*_TRIP, "stack(2, false, src, true, dst) as (backward, start)")
     smaller = scratch.save(
@@ -95,16 +96,37 @@ def _meet(trips: DataFrame, reached: Measured) -> DataFrame:
     halves = tiled_join(smaller, reached.rows, _SEARCH).selectExpr(
         *_TRIP,
         "node",
-        "struct(cost, hops, path) as half",
+        "struct(cost, hops) as half",
         "if(backward, src, dst) as start",
         "not backward as backward",
     )
-    whole = lookup(halves, reached, [*_SEARCH, "node"]).selectExpr(
-        *_TRIP,
-        "cost + half.cost as cost",
-        "hops + half.hops as hops",
-        "if(backward, half.path, path) as head",
-        "reverse(if(backward, path, half.path)) as tail",
-    )
-    best = "min(struct(cost, hops, concat(head, slice(tail, 2, size(tail))) as path)) as best"
-    return whole.groupBy(*_TRIP).agg(F.expr(best)).select(*_TRIP, "best.cost", "best.path")
+    best = "min(struct(cost + half.cost as cost, hops + half.hops as hops, node)) as best"
+    whole = lookup(halves, reached, [*_SEARCH, "node"]).groupBy(*_TRIP)
+    return whole.agg(F.expr(best)).select(*_TRIP, "best.cost", "best.node")
+
+
+def _traced(meetings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each trip's ``path``, from walking away from its meeting along both searches' labels.
+
+    Having the fewest hops of all cheapest routes, it repeats no vertex.
+    """
+    walkers = meetings.selectExpr(
+        "struct(src, dst, cost) as trip",
+        "stack(2, false, src, true, dst) as (backward, start)",
+        "node",
+        "array(node) as path",
+    ).withColumn("active", F.expr("node != start"))
+    with Network(labels.selectExpr(*_SEARCH, "node as src", "previous as dst").dropna()) as network:
+
+        def step(state: DataFrame) -> DataFrame:
+            return network.visit(state).where("dst is not null or not active").selectExpr(
+                "trip",
+                *_SEARCH,
+                "coalesce(dst, node) as node",
+                "array_compact(array_append(path, dst)) as path",
+                "coalesce(dst != start, false) as active",
+            )
+
+        halves = network.run(scratch.save(walkers), step).groupBy("trip")
+    head, tail = "reverse(min(if(backward, null, path)))", "min(if(backward, path, null))"
+    return halves.agg(F.expr(f"array_union({head}, {tail}) as path")).select("trip.*", "path")

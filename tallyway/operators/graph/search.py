@@ -1,7 +1,7 @@
 """Cheapest-route search: Bellman-Ford relaxation in which only improved vertices pass on.
 
 The state holds one label per reached vertex. It has a ``cost``, and may have ``previous``, the
-vertex that it came from, or ``hops`` and ``path``. The least label wins: lowest cost, then fewest
+vertex that it came from, ``hops`` and a ``path``. The least label wins: lowest cost, then fewest
 hops, then the smallest sequence of vertices. Results thus don't depend on partitioning, and
 zero-weight cycles are never entered. Paths make every message as long as its route, so searches
 over a whole graph go without them and leave the routes to ``paths``. Such a search that turns out
@@ -90,12 +90,11 @@ class Search:
             visits = visits.withColumn(key, F.when(F.isnull("dst"), F.col(key)).otherwise(moved))
         by_vertex = visits.groupBy(F.expr("coalesce(dst, node) as node"), *self.keys)
         fields = ["cost + coalesce(weight, 0) as cost", *self.carried]
+        entered = "via" if "via" in visits.columns else "array(dst)"
+        if "hops" in labels.columns:
+            fields.append(f"if(dst is null, hops, hops + size({entered})) as hops")
         if "path" in labels.columns:
-            entered = "via" if "via" in visits.columns else "array(dst)"
-            fields += [
-                f"if(dst is null, hops, hops + size({entered})) as hops",
-                f"if(dst is null, path, concat(path, {entered})) as path",
-            ]
+            fields.append(f"if(dst is null, path, concat(path, {entered})) as path")
         fields.append("dst is not null as active")
         if "previous" in labels.columns:
             fields.append("if(dst is null, previous, node) as previous")
@@ -126,7 +125,7 @@ class Search:
     def run(self, labels: DataFrame, first_stride: int = STRIDE) -> DataFrame:
         """Relax until nothing improves, however long that takes, and return the final labels."""
         columns = [name for name in labels.columns if name != "active"]
-        skips_vertices = self.admit is None and {"path", "previous"}.isdisjoint(columns)
+        skips_vertices = self.admit is None and {"hops", "previous"}.isdisjoint(columns)
         resting, current = None, self
         for strides, steps in enumerate(chain([first_stride], repeat(STRIDE)), 1):
             labels, active, idle = current.advance(labels, steps, resting)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from itertools import permutations
 from random import Random
+from unittest.mock import patch
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tallyway.operators.graph import components, enumeration, routes, search, traffic
+from tallyway.operators.graph import alternatives, components, enumeration, routes, search, traffic
 from tallyway.operators.graph.alternatives import cheapest_alternatives
 from tallyway.operators.graph.communities import communities
 from tallyway.operators.graph.chokepoints import chokepoints
@@ -147,6 +148,15 @@ def test_there_may_be_fewer_alternatives_than_asked_for(spark):
     assert_same(found, [(1, 1, ["S", "A", "T"]), (2, 5, ["S", "T"])])
 
 
+def test_alternatives_are_spelled_out_only_in_a_corridor_that_widens(spark, monkeypatch):
+    monkeypatch.setattr(alternatives, "FIRST_LINKS", (1, 4))
+    edges = graph(spark, " ".join(f"S,v{n},{n} v{n},T,1" for n in range(50)))
+    with patch.object(alternatives, "_narrowed", wraps=alternatives._narrowed) as narrowed:
+        found = cheapest_alternatives(edges, "S", "T", 2)
+    assert_same(found, [(1, 1, ["S", "v0", "T"]), (2, 2, ["S", "v1", "T"])])
+    assert [call.args[0].count() for call in narrowed.call_args_list] == [2, 8]
+
+
 @pytest.mark.thorough
 @pytest.mark.parametrize("seed", range(3))
 def test_random_graphs(spark, seed):
