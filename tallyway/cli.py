@@ -35,7 +35,7 @@ from tallyway.session import build_session
 from tallyway.sources import files
 from tallyway.sources.lines import read_lines, read_placed_lines
 from tallyway.sources.records import RejectedInputError
-from tallyway.sources.store import INITIAL_LOAD
+from tallyway.sources.store import INITIAL_LOAD, TableStore
 from tallyway.sources.tables import SCHEMAS
 
 LOADS = {"ratings": ingest.load_ratings, "edges": ingest.load_edges}
@@ -122,6 +122,11 @@ def merge(
     _export(take(spark.read.parquet(batch_path), store_dir, batch_id), export)
 
 
+def unused_folders(spark: SparkSession, store_dir: str) -> list[str]:
+    """List the folders of a store that no recent version needs. Nothing is removed."""
+    return TableStore(spark, store_dir).unused_folders()
+
+
 def resumable_paths(
     spark: SparkSession,
     source: str,
@@ -254,6 +259,7 @@ def build_parser() -> argparse.ArgumentParser:
     cutting.add_argument("--sources", nargs="+", required=True, help="where routes may start")
     command("backtest", backtest_lists, "log_path feed_path output_dir")
     command("load", load, "input_path store_dir --strict --append-only", LOADS)
+    command("unused-folders", unused_folders, "store_dir")
     command("summarize", summarize, in_out, SUMMARIES)
     command("train", train, in_out, MODELS)
 

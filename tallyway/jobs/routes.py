@@ -20,6 +20,8 @@ from tallyway.operators.graph.search import (
 )
 from tallyway.operators.graph.structure import cheapest_links, destinations, vertices
 from tallyway.operators.graph.traversal import STRIDE, Network
+from tallyway.operators.merging import latest_by
+from tallyway.operators.skew import lookup
 from tallyway.sources import records, scratch
 from tallyway.sources.joined import write_one_file
 from tallyway.sources.lines import read_lines, write_lines
@@ -28,6 +30,9 @@ from tallyway.sources.store import INITIAL_LOAD, TableStore
 # A resumable search commits its labels after this many steps.
 STEPS_PER_COMMIT = 2 * STRIDE
 
+_LINK = ["src", "dst"]
+_deciding = latest_by(_LINK, ["changed_at", "change_id"])
+
 
 def shortest_paths(
     spark: SparkSession,
@@ -99,7 +104,7 @@ def resume_search(
 def load_route_table(edges: DataFrame, source: str, store_dir: str) -> None:
     """Store a graph with the cheapest routes from a source, for ``refresh_route_table``."""
     spark = edges.sparkSession
-    store = TableStore(spark, store_dir)
+    store = _route_store(spark, store_dir)
     store.pin(source=source)
     if store.has(INITIAL_LOAD):
         return
@@ -110,29 +115,33 @@ def load_route_table(edges: DataFrame, source: str, store_dir: str) -> None:
 
 
 def refresh_route_table(changes: DataFrame, store_dir: str, batch_id: str) -> DataFrame:
-    """Apply link changes and repair the stored routes, in one commit.
+    """Apply link changes and repair the stored routes, in one commit that adds only those links.
 
     Returns ``(node, old_cost, new_cost)`` for every vertex before or after the latest batch, but
     the source. A cost is null where there is no route.
     """
     spark = changes.sparkSession
-    store = TableStore(spark, store_dir)
+    store = _route_store(spark, store_dir)
     if not store.has(batch_id):
         with scratch.scope(spark):
-            versions = scratch.save(link_changes.apply_changes(store.read("links"), changes))
+            touched = scratch.measure(link_changes.valid_changes(changes).select(*_LINK).distinct())
+            stored = lookup(store.read_near("links", touched.rows), touched, _LINK, "semi")
+            versions = scratch.save(link_changes.apply_changes(_deciding(stored), changes))
+            links = _current(store.read_unmerged("links").unionByName(versions.drop("old_weight")))
             before, changed = store.read("routes"), versions.where("not weight <=> old_weight")
-            after = routes.repair_tree(before, _usable(versions), changed)
+            after = routes.repair_tree(before, _usable(links), changed)
             costs = (
-                vertices(versions.where("coalesce(weight, old_weight) is not null"))
+                vertices(links.where("weight is not null").select(*_LINK).union(changed[_LINK]))
                 .join(before.selectExpr("node", "cost as old_cost", "previous"), "node", "left")
                 .join(after.selectExpr("node", "cost as new_cost"), "node", "left")
                 .where("old_cost is null or previous is not null")
                 .drop("previous")
             )
+            invalid = link_changes.invalid_changes(changes)
             store.commit(
                 batch_id,
-                add={"quarantine": link_changes.invalid_changes(changes)},
-                replace={"links": versions.drop("old_weight"), "routes": after, "costs": costs},
+                add={"links": versions.drop("old_weight"), "quarantine": invalid},
+                replace={"routes": after, "costs": costs},
             )
     return store.read("costs")
 
@@ -155,5 +164,16 @@ def _relax(network: Network, store: TableStore, max_steps: float) -> DataFrame |
     return None
 
 
+def _route_store(spark: SparkSession, store_dir: str) -> TableStore:
+    return TableStore(spark, store_dir, {"links": _deciding}, {"links": "xxhash64(src, dst)"})
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    """The deciding version of every link. Only the links that were ever changed are regrouped."""
+    revised = scratch.measure(_deciding(versions.where("changed_at is not null")))
+    untouched = lookup(versions.where("changed_at is null"), revised.select(*_LINK), _LINK, "anti")
+    return untouched.unionByName(revised.rows)
+
+
 def _usable(versions: DataFrame) -> DataFrame:
     return link_changes.live_links(versions).where("src != dst").drop("change_id")

@@ -8,15 +8,17 @@ previous tables readable. A store has one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable, Mapping
+from operator import itemgetter
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyway.sources import files
+from tallyway.sources import files, scratch
 
 Merge = Callable[[DataFrame], DataFrame]
 Schema = str | StructType | None
@@ -25,14 +27,14 @@ Schema = str | StructType | None
 MAX_PARTS = 16
 # A writer removes the folders that it made once this many newer versions do without them.
 KEPT_VERSIONS = 8
-# The values that a reader asks for are covered by about this many ranges.
-RANGES = 64
+# Ranges that cover a reader's values: about this many to filter rows, and to choose among files.
+RANGES, RANGES_PER_FILE = 64, 8
 # The batch id under which a job fills its tables for the first time.
 INITIAL_LOAD = "initial-load"
 # A commit file is named by its version, with this many digits, and its batch id.
 VERSION_DIGITS = 10
 
-_PLACE = "_place"
+_PLACE, _BOUNDS = "_place", "_bounds.json"
 
 
 class TableStore:
@@ -95,17 +97,37 @@ class TableStore:
     ) -> DataFrame:
         """The unmerged rows at or near the ``wanted`` ones in the table's order, and some more.
 
-        The order's SQL must apply to ``wanted`` too. Folders beyond its values are not opened, and
-        within the others Parquet's statistics skip files and pages.
+        The order's SQL must apply to ``wanted`` too. Each file covers one stretch of the order, and
+        only those that can hold a wanted value are opened. Within them, statistics skip pages.
         """
         entry = self._tables().get(table)
         if entry is None:
             return self._unwritten(table, empty)
-        ranges = _covering_ranges(wanted.selectExpr(f"{self._orders[table]} as place"))
+        stored = [file for part in entry["parts"] for file in self._files(table, part)]
+        places = wanted.selectExpr(f"{self._orders[table]} as place")
+        ranges = _covering_ranges(places, max(RANGES, RANGES_PER_FILE * len(stored)))
         ranges = [(low - before, high + after) for low, high in ranges]
-        touched = [part for part in entry["parts"] if _overlaps(part, ranges)]
-        within = " or ".join(f"{_PLACE} >= {low} and {_PLACE} <= {high}" for low, high in ranges)
-        return self._scan(table, {**entry, "parts": touched}).where(within or "false").drop(_PLACE)
+        touched = [path for path, *bounds in stored if _overlaps(*bounds, ranges)]
+        step = len(ranges) // (2 * RANGES) + 1
+        coarse = (ranges[first : first + step] for first in range(0, len(ranges), step))
+        within = " or ".join(f"{_PLACE} between {own[0][0]} and {own[-1][1]}" for own in coarse)
+        return self._scan(table, entry, touched).where(within or "false").drop(_PLACE)
+
+    def unused_folders(self) -> list[str]:
+        """The table folders that none of the latest versions needs, for their owner to remove.
+
+        A writer removes only what it made itself, so earlier runs leave such folders behind. Those
+        of a batch that is being written are among them.
+        """
+        latest = files.names_in(self.spark, self._commits)[-KEPT_VERSIONS:]
+        versions = [self._version(name) for name in latest]
+        needed = {part["name"] for own in versions for entry in own.values() for part in entry["parts"]}
+        return [
+            f"{self.root}/{table}/{name}"
+            for table in sorted(set().union(*versions))
+            for name in files.names_in(self.spark, f"{self.root}/{table}")
+            if name not in needed
+        ]
 
     def commit(
         self,
@@ -155,12 +177,23 @@ class TableStore:
         if table not in self._orders:
             rows.write.parquet(folder.path)
             return part
-        rows, seen = rows.withColumn(_PLACE, F.expr(self._orders[table])), Observation()
-        rows = rows.repartitionByRange(_PLACE) if batches > 1 else rows
+        placed, seen = rows.withColumn(_PLACE, F.expr(self._orders[table])), Observation()
         bounds = F.min(_PLACE).alias("low"), F.max(_PLACE).alias("high")
-        rows.observe(seen, *bounds).sortWithinPartitions(_PLACE).write.parquet(folder.path)
+        in_ranges = placed.repartitionByRange(_PLACE).observe(seen, *bounds)
+        written = scratch.save(in_ranges.sortWithinPartitions(_PLACE), folder.path)
+        if files.count_in(self.spark, folder.path) > 1:
+            by_file = written.groupBy("_metadata.file_name").agg(*bounds).dropna().collect()
+            files.write_note(self.spark, f"{folder.path}/{_BOUNDS}", json.dumps(by_file))
         return part | seen.get
 
+    def _files(self, table: str, part: dict) -> list[tuple[str, int, int]]:
+        """The paths that a part is stored under, each with its least and greatest place."""
+        folder = f"{self.root}/{table}/{part['name']}"
+        if not files.exists(self.spark, f"{folder}/{_BOUNDS}"):
+            return [] if part["low"] is None else [(folder, part["low"], part["high"])]
+        by_file = json.loads(files.read_note(self.spark, f"{folder}/{_BOUNDS}"))
+        return [(f"{folder}/{name}", low, high) for name, low, high in by_file]
+
     def _tables(self) -> dict[str, dict]:
         version = self.version()
         if version == 0:
@@ -168,33 +201,37 @@ class TableStore:
         newest = files.names_in(self.spark, self._commits, f"{version:0{VERSION_DIGITS}}.*")
         if not newest:
             raise OSError(f"the commit files in {self._commits} are not numbered 1 to {version}")
-        return json.loads(files.read_note(self.spark, f"{self._commits}/{newest[0]}"))
+        return self._version(newest[0])
+
+    def _version(self, name: str) -> dict[str, dict]:
+        return json.loads(files.read_note(self.spark, f"{self._commits}/{name}"))
 
     def _unwritten(self, table: str, schema: Schema) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(f"no table {table!r} in {self.root}")
         return self.spark.createDataFrame([], schema).limit(0)
 
-    def _scan(self, table: str, entry: dict) -> DataFrame:
+    def _scan(self, table: str, entry: dict, paths: list[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(entry["schema"]).add(_PLACE, "long")
-        folders = [f"{self.root}/{table}/{part['name']}" for part in entry["parts"]]
+        if paths is None:
+            paths = [f"{self.root}/{table}/{part['name']}" for part in entry["parts"]]
         reader = self.spark.read.schema(schema)
-        return reader.parquet(*folders) if folders else self._unwritten(table, schema)
+        return reader.parquet(*paths) if paths else self._unwritten(table, schema)
 
 
 def _entry(rows: DataFrame, parts: list[dict], deltas: bool) -> dict:
     return {"parts": parts, "schema": rows.schema.jsonValue(), "deltas": deltas}
 
 
-def _covering_ranges(places: DataFrame) -> list[tuple[int, int]]:
-    """A few tight ranges around all values. A stray value gets its own and widens no other."""
+def _covering_ranges(places: DataFrame, count: int) -> list[tuple[int, int]]:
+    """About so many tight ranges around all values. A stray one gets its own and widens no other."""
     least, greatest = places.agg(F.min("place"), F.max("place")).first()
     if least is None:
         return []
-    cells = places.dropna().groupBy(F.expr(f"place div {(greatest - least) // RANGES + 1}"))
+    cells = places.dropna().groupBy(F.expr(f"place div {(greatest - least) // count + 1}"))
     return sorted(row[1:] for row in cells.agg(F.min("place"), F.max("place")).collect())
 
 
-def _overlaps(part: dict, ranges: list[tuple[int, int]]) -> bool:
-    has_rows = part["low"] is not None
-    return has_rows and any(low <= part["high"] and part["low"] <= high for low, high in ranges)
+def _overlaps(low: int, high: int, ranges: list[tuple[int, int]]) -> bool:
+    following = bisect_left(ranges, low, key=itemgetter(1))
+    return following < len(ranges) and ranges[following][0] <= high

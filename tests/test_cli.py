@@ -34,8 +34,11 @@ def edges(tmp_path):
         "summarize audiences in out",
         "co-rating-tuples in out --keep-table",
         "shortest-paths S in out --many-files --exhaustive",
-        "load edges in store",
-        "check approved run out --merge-parts",
+        "load edges in store --append-only",
+        "check approved run out --merge-parts --skip *.log _SUCCESS",
+        "recover-ratings in out --strict",
+        "correct-spelling in out --min-count 3",
+        "unused-folders store",
         "publish-routes S edges report",
         "audit-routes report edges out",
         "backtest log feed out",
@@ -72,6 +75,15 @@ def test_report_with_options(run, spark, edges, tmp_path):
     assert_same(spark.read.parquet(str(tmp_path / "out")), [("A", 1, 1, "S-A")])
 
 
+def test_a_bottleneck_and_a_load_of_a_grown_file(run, spark, edges, tmp_path, capsys):
+    run("bottleneck B @graph_edges.parquet @out --sources S X")
+    assert_same(spark.read.parquet(str(tmp_path / "out")), [("S", "A", ["S", "A", "B"])])
+    for count in 3, 4:
+        write_files(tmp_path / "in", feed=["u::m::1"] * count)
+        run("load ratings @in @store")
+    assert [json.loads(line)["n_accepted"] for line in capsys.readouterr().out.splitlines()] == [3, 1]
+
+
 def test_merge_starts_a_store(run, spark, edges, tmp_path):
     changes = arrow_table([(7, "A", "B", "set", 5, at(1))], SCHEMAS["edge_changes"])
     pq.write_table(changes, tmp_path / "changes.parquet")

@@ -86,13 +86,24 @@ def test_a_long_history_has_few_folders_and_a_batch_reads_only_its_own(spark, tm
     assert len({Path(file).parent for file in near.inputFiles()}) == 2
 
 
+def test_a_batch_opens_only_the_files_that_can_hold_its_keys(spark, tmp_path):
+    small_files = scratch.session_with(spark, {"spark.sql.files.maxRecordsPerFile": "100"})
+    table = TableStore(small_files, str(tmp_path), orders={"keys": "xxhash64(id)"})
+    table.commit("all", add={"keys": small_files.range(30_000)})
+    near = table.read_near("keys", small_files.range(100))
+    holding = spark.read.parquet(f"{tmp_path}/keys/*").where("id < 100").select(F.input_file_name())
+    assert_same(near.where("id < 100"), zip(range(100)))
+    assert len(near.inputFiles()) == holding.distinct().count() <= 100
+
+
 def test_a_writer_removes_no_folder_of_an_earlier_run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "KEPT_VERSIONS", 1)
     for run in "ab":
         writer = TableStore(spark, str(tmp_path))
         for batch in "12":
             writer.commit(run + batch, replace={"latest": spark.range(1)})
-    assert len(list((tmp_path / "latest").iterdir())) == 2
+    (unused,), current = writer.unused_folders(), location(writer.read("latest")).parent
+    assert set((tmp_path / "latest").iterdir()) == {Path(unused), current} != {current}
 
 
 def test_an_unwritten_table_needs_a_schema(counts):

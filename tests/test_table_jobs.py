@@ -129,6 +129,7 @@ def test_routes_follow_changes_and_survive_a_failed_refresh(spark, store_dir):
         routes.refresh_route_table(changes(spark, (1, "B", "A", "set", -5, at(1))), store_dir, "1")
     cut = changes(spark, (2, "S", "A", "remove", None, at(2)))
     assert_same(routes.refresh_route_table(cut, store_dir, "2"), [("A", 1, None), ("B", 2, 9)])
+    assert spark.read.parquet(f"{store_dir}/links/*").count() == 3 + 1
     detour = changes(spark, (3, "S", "C", "set", 2, at(3)), (4, "C", "A", "set", 2, at(3)))
     expected = [("A", None, 4), ("B", 9, 5), ("C", None, 2)]
     assert_same(routes.refresh_route_table(detour, store_dir, "3"), expected)
