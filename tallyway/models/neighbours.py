@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.operators import recommend
+from tallyway.operators import pairs, recommend
 from tallyway.operators.ordering import top_k
 from tallyway.operators.pair_stats import both_ways
 from tallyway.operators.pairs import corroborated_pairs, item_pairs, with_first
@@ -26,21 +26,25 @@ FIRST_DEPTH = 64
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """``neighbours`` is ``(item_id, neighbour, vote)``; ``popularity`` is ``(item_id, place)``."""
+    """``neighbours`` is ``(item_id, neighbour, vote)``; ``popularity`` is ``(item_id, place)``.
+
+    ``baskets``, with ``(basket, item_id, vote)``, stands for the votes that pass through heavy
+    users: a movie gives that vote to each other movie of the basket.
+    """
 
     neighbours: DataFrame
     popularity: DataFrame
+    baskets: DataFrame
 
     def save(self, folder: str) -> None:
-        """Write the model as two Parquet tables under a new folder."""
-        self.neighbours.write.parquet(f"{folder}/neighbours")
-        self.popularity.write.parquet(f"{folder}/popularity")
+        """Write the model as Parquet tables under a new folder."""
+        for name, table in vars(self).items():
+            table.write.parquet(f"{folder}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NeighbourModel:
         """Read a saved model."""
-        read = spark.read.parquet
-        return cls(read(f"{folder}/neighbours"), read(f"{folder}/popularity"))
+        return cls(*(spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)))
 
     def recommend(self, rated: DataFrame, k: int = 10) -> DataFrame:
         """The ``k`` unrated movies with the most votes for every user, filled up with popular ones.
@@ -48,7 +52,7 @@ class NeighbourModel:
         The lists are exact without adding up every user's votes for every movie: reading goes
         deeper only for users whose list could still change (Fagin, Lotem and Naor, 2001).
         """
-        votes, pending = scratch.measure(self.neighbours), scratch.measure(rated)
+        votes, pending = map(scratch.measure, self._votes_and_voters(rated))
         lists, depth, shortlist = [], FIRST_DEPTH, 2 * k
         while pending.count or not lists:
             found, final = _read_votes(pending.rows, votes, k, depth, shortlist)
@@ -61,6 +65,20 @@ class NeighbourModel:
         both = voted.unionByName(fillers).groupBy("user_id", "item_id")
         return best_per_user(both.agg(F.max("score").alias("score")), k)
 
+    def _votes_and_voters(self, rated: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A basket votes like one more movie, with the ``weight`` that a user's movies give it."""
+        movie, basket = "concat('m', item_id) as voter", "concat('b', basket) as voter"
+        votes = self.neighbours.selectExpr(movie, "neighbour", "vote")
+        voters = rated.selectExpr("user_id", movie, "1d as weight", "item_id as own")
+        if self.baskets.isEmpty():
+            return votes, voters
+        shared = tiled_join(rated, self.baskets, ["item_id"]).groupBy("user_id", "basket")
+        held = shared.agg(F.sum("vote").alias("weight"))
+        return (
+            votes.union(self.baskets.selectExpr(basket, "item_id", "1d")),
+            voters.union(held.selectExpr("user_id", basket, "weight", "null")),
+        )
+
     def recommend_popular(self, rated: DataFrame, k: int = 10) -> DataFrame:
         """Every user's ``k`` most rated unrated movies: the baseline that the model must beat."""
         popular = recommend.recommend_popular(rated, self.popularity, k)
@@ -73,51 +91,57 @@ def fit_neighbours(rated: DataFrame, n_neighbours: int | None = None) -> Neighbo
     A vote is the chance of getting from a movie to another by picking one of its raters and then
     one of their other movies (Cooper et al., 2014). So users who rate everything count for little.
 
-    All votes are kept, which takes every co-rated pair. ``n_neighbours`` keeps only each movie's
-    strongest, and then most pairs of heavy users are never made.
+    All votes are kept, those through a heavy user as one row per movie and not per pair.
+    ``n_neighbours`` keeps only each movie's strongest instead.
     """
     rated = rated.select("user_id", "item_id")
     baskets = rated.groupBy("user_id").count().where("count > 1")
     chances = baskets.selectExpr("user_id", "1 / (count - 1) as chance")
     steps = scratch.save(lookup(rated, chances, ["user_id"]))
     everything = n_neighbours is None
-    pairs = item_pairs(steps) if everything else corroborated_pairs(steps, with_first(n_neighbours))
-    flows = scratch.save(pairs.groupBy("item_a", "item_b").agg(F.sum("chance_a").alias("flow")))
+    is_heavy = (F.col("chance") < 1 / (pairs.HEAVY_BASKET - 1)) & F.lit(everything)
+    light = steps.where(~is_heavy)
+    paired = item_pairs(light) if everything else corroborated_pairs(light, with_first(n_neighbours))
+    flows = scratch.save(paired.groupBy("item_a", "item_b").agg(F.sum("chance_a").alias("flow")))
+    audiences = scratch.measure(audience_sizes(steps))
+    heavy = lookup(steps.where(is_heavy), audiences, ["item_id"]).selectExpr(
+        "user_id as basket", "item_id", "chance / n_raters as vote"
+    )
     directed = both_ways(flows).selectExpr("item_a as item_id", "item_b as neighbour", "flow")
-    votes = lookup(directed, audience_sizes(steps), ["item_id"]).selectExpr(
+    votes = lookup(directed, audiences, ["item_id"]).selectExpr(
         "item_id", "neighbour", "flow / n_raters as vote"
     )
-    kept = votes if everything else _strongest(votes, n_neighbours).drop("pos")
-    return NeighbourModel(kept, recommend.popularity(rated))
+    kept = votes if everything else _strongest(votes, "item_id", n_neighbours).drop("pos")
+    return NeighbourModel(kept, recommend.popularity(rated), heavy)
 
 
-def _strongest(votes: DataFrame, count: int) -> DataFrame:
-    return top_k(votes, ["item_id"], [F.desc("vote"), "neighbour"], count)
+def _strongest(votes: DataFrame, voter: str, count: int) -> DataFrame:
+    return top_k(votes, [voter], [F.desc("vote"), "neighbour"], count)
 
 
 def _read_votes(
-    rated: DataFrame, votes: Measured, k: int, depth: int, shortlist: int
+    voters: DataFrame, votes: Measured, k: int, depth: int, shortlist: int
 ) -> tuple[DataFrame, Measured]:
-    """Lists from each movie's ``depth`` strongest votes, and the users for whom they are final.
+    """Lists from each voter's ``depth`` strongest votes, and the users for whom they are final.
 
-    No unread vote of a movie exceeds its ``floor``. So a score is at most a user's summed floors
+    No unread vote of a voter exceeds its ``floor``. So a score is at most a user's summed floors
     plus what the votes read have above them. The movies that lead by this are scored in full.
     """
-    head = scratch.save(_strongest(votes.rows, depth + 1))
-    floors = scratch.measure(head.where(f"pos > {depth}").selectExpr("item_id", "vote as floor"))
-    surplus = lookup(head, floors, ["item_id"], "left").selectExpr(
-        "item_id", "neighbour", "vote - coalesce(floor, 0) as vote"
+    head = scratch.save(_strongest(votes.rows, "voter", depth + 1))
+    floors = scratch.measure(head.where(f"pos > {depth}").selectExpr("voter", "vote as floor"))
+    surplus = lookup(head, floors, ["voter"], "left").selectExpr(
+        "voter", "neighbour", "vote - coalesce(floor, 0) as vote"
     )
-    leading = scratch.save(recommend.recommend_neighbours(rated, surplus, shortlist))
-    ballots = tiled_join(leading.selectExpr("user_id", "item_id as neighbour"), rated, ["user_id"])
+    leading = scratch.save(recommend.elect(voters, surplus, shortlist))
+    ballots = tiled_join(leading.selectExpr("user_id", "item_id as neighbour"), voters, ["user_id"])
     scores = (
-        lookup(ballots, votes, ["item_id", "neighbour"])
+        lookup(ballots, votes, ["voter", "neighbour"])
         .groupBy("user_id", F.col("neighbour").alias("item_id"))
-        .agg(F.sum("vote").alias("score"))
+        .agg(F.expr("sum(weight * vote) as score"))
     )
     found = scratch.save(best_per_user(scores, k))
     evidence = [
-        lookup(rated, floors, ["item_id"], "left").select("user_id", "floor"),
+        lookup(voters, floors, ["voter"], "left").selectExpr("user_id", "weight * floor as floor"),
         leading.where(F.col("pos") == shortlist).selectExpr("user_id", "score as surplus"),
         found.where(F.col("pos") == k).selectExpr("user_id", "score as last"),
     ]

@@ -32,13 +32,20 @@ PROBE_WORDS = 200
 
 
 def learn_vectors(
-    lines: DataFrame, dimensions: int = 32, min_count: int = 10, reach: int = 4, sweeps: int = 3
+    lines: DataFrame,
+    dimensions: int = 32,
+    min_count: int = 10,
+    reach: int = 4,
+    tolerance: float = 0.02,
 ) -> DataFrame:
     """``(word, vector)`` of unit length for each word with ``min_count`` occurrences.
 
-    Random vectors are multiplied by the matrix ``sweeps`` times, which turns them towards its
-    leading directions. A word that never stands near a frequent word has the zero vector.
+    Random vectors are multiplied by the matrix again and again, which turns them towards its leading
+    directions. That ends when a sweep raises how much of the matrix they capture by no more than
+    the share ``tolerance``. A word that never stands near a frequent word has the zero vector.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     counts = scratch.measure(tally(each_word(lines), "word"), words=F.sum("cnt"))
     frequent = scratch.measure(counts.rows.where(F.col("cnt") >= min_count))
     neighbours = ready_for(count_neighbours(lines, reach), frequent)
@@ -53,10 +60,14 @@ def learn_vectors(
     noise = ", ".join(f"sign(xxhash64({place}, word))" for place in places)
     product = ", ".join(f"sum(pmi * vector[{place}])" for place in places)
     vectors = frequent.rows.selectExpr("word", f"array({noise}) as vector")
-    for _ in range(sweeps):
-        turned = lookup(matrix, vectors, ["word"]).groupBy(F.col("target").alias("word"))
-        summed = scratch.save(turned.agg(F.expr(f"array({product}) as vector")))
-        vectors = _whiten(summed, dimensions)
+    relay, captured = scratch.Relay(lines.sparkSession), []
+    # The random vectors are not orthonormal, so what the first sweep captures says nothing.
+    while len(captured) < 3 or captured[-1] > (1 + tolerance) * captured[-2]:
+        with relay.turn():
+            turned = lookup(matrix, vectors, ["word"]).groupBy(F.col("target").alias("word"))
+            summed = scratch.save(turned.agg(F.expr(f"array({product}) as vector")))
+        vectors, energy = _whiten(summed, dimensions)
+        captured.append(energy)
     with_length = vectors.withColumn("length", F.expr(f"sqrt({dot('vector', 'vector')})"))
     unit = f"if(length > 0, transform(vector, x -> x / length), array_repeat(0d, {dimensions}))"
     return frequent.rows.join(with_length, "word", "left").selectExpr("word", f"{unit} as vector")
@@ -68,9 +79,10 @@ def closest_words(vectors: DataFrame, k: int = 10, recall: float = 0.95) -> Data
     Words are compared if random hyperplanes put them in one bucket in any of several tables
     (Charikar, 2002). There are as many tables as it takes to find the share ``recall`` of the true
     neighbours at a positive cosine, as measured on some probe words. An overfull bucket is
-    cut into pieces, and every two of its pieces are compared in a tile.
+    cut into pieces, and every two of its pieces are compared in a tile. A ``recall`` of 1 puts all
+    words in one bucket, and is exact.
     """
-    if not 0 < recall < 1:
+    if not 0 < recall <= 1:
         raise ValueError("recall must be between 0 and 1")
     non_zero = vectors.where("exists(vector, x -> x != 0)")
     table = scratch.measure(non_zero, dimensions=F.expr("coalesce(max(size(vector)), 1)"))
@@ -108,7 +120,7 @@ def closest_words(vectors: DataFrame, k: int = 10, recall: float = 0.95) -> Data
 
 def _hyperplanes(vectors: Measured, k: int, recall: float) -> list[np.ndarray]:
     """Draw tables until they find the probes' neighbours, with three standard errors to spare."""
-    bits = round(math.log2(max(vectors.count / BUCKET_WORDS, 1)))
+    bits = round(math.log2(max(vectors.count / BUCKET_WORDS, 1))) if recall < 1 else 0
     draw = partial(np.random.default_rng(0).normal, size=(vectors.totals["dimensions"], bits))
     if not bits:
         return [draw()]
@@ -168,8 +180,11 @@ def _products(axes: np.ndarray) -> Column:
     return multiply("vector")
 
 
-def _whiten(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """Make the columns orthonormal, so that the strongest direction doesn't swallow the others."""
+def _whiten(vectors: DataFrame, dimensions: int) -> tuple[DataFrame, float]:
+    """Make the columns orthonormal, so that the strongest direction doesn't swallow the others.
+
+    Their sum of squares before that is returned too.
+    """
     sums = ", ".join(f"sum(value * vector[{place}])" for place in range(dimensions))
     rows = vectors.selectExpr("vector", "posexplode(vector) as (place, value)").groupBy("place")
     gram = np.zeros((dimensions, dimensions))
@@ -179,4 +194,4 @@ def _whiten(vectors: DataFrame, dimensions: int) -> DataFrame:
     usable = strengths > 1e-12 * strengths[-1]
     scale = np.zeros(dimensions)
     scale[usable] = strengths[usable] ** -0.5
-    return vectors.select("word", _products((directions * scale).T).alias("vector"))
+    return vectors.select("word", _products((directions * scale).T).alias("vector")), gram.trace()

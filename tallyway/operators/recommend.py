@@ -24,19 +24,28 @@ def recommend_neighbours(rated: DataFrame, neighbours: DataFrame, k: int) -> Dat
 
     ``neighbours`` holds a few ``(item_id, neighbour, vote)`` rows per movie.
     """
-    # Every movie also gives itself a null vote. That marks it as seen and saves an anti-join.
-    own = rated.selectExpr("item_id", "item_id as neighbour").distinct()
-    ballots = scratch.measure(neighbours.unionByName(own, allowMissingColumns=True))
+    voters = rated.selectExpr("user_id", "item_id as voter", "1 as weight", "item_id as own")
+    return elect(voters, neighbours.withColumnRenamed("item_id", "voter"), k)
 
-    def elect(rows: DataFrame) -> DataFrame:
+
+def elect(voters: DataFrame, votes: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` movies with the most ``(voter, neighbour, vote)`` from their voters.
+
+    ``voters`` has ``(user_id, voter, weight, own)``. A voter's ``own`` movie can't be elected.
+    """
+    # A voter gives its own movie a null vote. That marks it as seen and saves an anti-join.
+    own = voters.selectExpr("voter", "own as neighbour").dropna().distinct()
+    ballots = scratch.measure(votes.unionByName(own, allowMissingColumns=True))
+
+    def count(rows: DataFrame) -> DataFrame:
         scores = (
-            lookup(rows, ballots, ["item_id"], census=rated)
+            lookup(rows, ballots, ["voter"], census=voters)
             .groupBy("user_id", F.col("neighbour").alias("item_id"))
-            .agg(F.sum("vote").alias("score"), F.expr("bool_or(vote is null) as seen"))
+            .agg(F.expr("sum(weight * vote) as score"), F.expr("bool_or(vote is null) as seen"))
         )
         return best_per_user(scores.where("not seen"), k)
 
-    return key_by_key(rated, ["user_id"], elect, hot_keys(rated, ["user_id"]))
+    return key_by_key(voters.drop("own"), ["user_id"], count, hot_keys(voters, ["user_id"]))
 
 
 def co_rated_neighbours(rated: DataFrame, n_neighbours: int = 20) -> DataFrame:

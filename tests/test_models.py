@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tallyway.models import fixed_point, neighbours, word_vectors
 from tallyway.models.audiences import cluster_movies
 from tallyway.models.biases import fit_biases
 from tallyway.models.factors import FactorModel, fit_factors
-from tallyway.operators import pair_stats, rating_sketches
+from tallyway.operators import pair_stats, pairs, rating_sketches
 from tallyway.operators.word_sketches import CountMin
 from tallyway.sources.tables import read_table
 from tests.brute_force.graph import modularity
@@ -74,6 +75,36 @@ def test_the_neighbour_search_keeps_its_recall_among_many_scattered_words(spark)
     assert len(found & {(a, b) for a in range(500) for b in nearest[a]}) >= 0.9 * 5000
 
 
+def test_a_recall_of_one_finds_the_true_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(word_vectors, "BUCKET_WORDS", 20)
+    monkeypatch.setattr(word_vectors, "PIECE_WORDS", 70)
+    vectors = np.random.default_rng(2).normal(size=(300, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = pa.table({"word": [str(n) for n in range(300)], "vector": list(vectors)})
+    closest = word_vectors.closest_words(spark.createDataFrame(table), k=3, recall=1)
+    nearest = np.ndenumerate(np.argsort(-vectors @ vectors.T)[:, 1:4])
+    assert_same(closest.drop("similarity"), [(str(a), pos + 1, str(b)) for (a, pos), b in nearest])
+
+
+def test_word_vectors_are_turned_for_as_long_as_that_pays(spark, tables):
+    def sweeps(tolerance):
+        with patch.object(word_vectors, "_whiten", wraps=word_vectors._whiten) as whiten:
+            word_vectors.learn_vectors(read_table(spark, tables, "text_lines"), 4, tolerance=tolerance)
+        return whiten.call_count
+
+    assert sweeps(1e9) < sweeps(0.002)
+
+
+@pytest.mark.parametrize("miss_rate, at_least", [(0.01, 190), (0, 200)])
+def test_users_with_a_small_overlap_are_found_when_asked_for(spark, miss_rate, at_least):
+    baskets = ((pair, side, range(8 * side, 8 * side + 12)) for pair in range(200) for side in (0, 1))
+    rated = [(f"{pair}.{side}", f"{pair}.{n}") for pair, side, own in baskets for n in own]
+    table = frame(spark, rated, "user_id string, item_id string")
+    found = rows_of(rating_sketches.similar_baskets(table, 0.2, miss_rate=miss_rate))
+    assert set(found) <= {(f"{pair}.0", f"{pair}.1", 4, 0.2) for pair in range(200)}
+    assert len(found) >= at_least
+
+
 def test_many_separate_audiences_are_packed_into_even_clusters(spark):
     rated = [(f"u{a}.{u}", f"m{a}.{m}") for a in range(400) for u in range(6) for m in range(4)]
     clusters = cluster_movies(frame(spark, rated, "user_id string, item_id string"))
@@ -82,7 +113,9 @@ def test_many_separate_audiences_are_packed_into_even_clusters(spark):
     assert modularity(links, cluster_of) > 0.9
 
 
-def test_recommendations_count_every_vote_however_few_are_read_first(spark, monkeypatch):
+@pytest.mark.parametrize("heavy", [3_000, 9])
+def test_recommendations_count_every_vote_however_few_are_read_first(spark, monkeypatch, heavy):
+    monkeypatch.setattr(pairs, "HEAVY_BASKET", heavy)
     monkeypatch.setattr(neighbours, "FIRST_DEPTH", 2)
     seen = np.random.default_rng(3).random((200, 40)) < np.linspace(0.3, 0.03, 40)
     seen = seen[seen.sum(axis=1) > 1]
@@ -95,6 +128,12 @@ def test_recommendations_count_every_vote_however_few_are_read_first(spark, monk
     assert_same(lists.select("user_id", "pos", "score"), expected)
 
 
+def test_a_crawler_adds_one_row_per_movie_to_the_recommender(spark):
+    crawled = spark.range(20_000).selectExpr("'crawler' as user_id", "string(id) as item_id")
+    model = neighbours.fit_neighbours(crawled)
+    assert (model.neighbours.count(), model.baskets.count()) == (0, 20_000)
+
+
 def test_factors_are_fitted_for_as_long_as_that_pays(spark):
     tastes = np.random.default_rng(4).normal(size=(2, 30, 2))
     cells = np.ndenumerate(10 * tastes[0] @ tastes[1].T)
@@ -127,10 +166,12 @@ def test_audience_summaries_of_overlapping_logs_combine(spark, tmp_path):
     assert estimates == pytest.approx({"2024-07": 50_000, "all": 50_000}, rel=0.04)
 
 
-def test_similar_movies_are_found_among_audiences_larger_than_the_probes(spark):
+@pytest.mark.parametrize("miss_rate", [0.001, 0])
+def test_similar_movies_are_found_among_audiences_larger_than_the_probes(spark, miss_rate):
     audiences = {"a": range(1000), "b": range(650, 1650), "c": range(1500, 2500), "d": range(100)}
     rated = [(str(user), item) for item, users in audiences.items() for user in users]
-    found = rating_sketches.similar_audiences(frame(spark, rated, "user_id string, item_id string"))
+    table = frame(spark, rated, "user_id string, item_id string")
+    found = rating_sketches.similar_audiences(table, miss_rate=miss_rate)
     assert_same(found, [("a", "b", 0.35), ("a", "d", 0.1**0.5)])
 
 
