@@ -99,7 +99,7 @@ def _load(lines: DataFrame, parse: Parse, store_dir: str, strict: bool, append_o
 
 
 def _digest(line: str) -> Column:
-    """A line's part in the digest of a file. Parts add up, so one pass gives those of all prefixes."""
+    """A line's part in a file's digest. Parts add up, so one pass gives those of all prefixes."""
     return F.xxhash64(line).cast("decimal(20)")
 
 
@@ -166,4 +166,5 @@ def _with_counts(versions: DataFrame, added: DataFrame) -> scratch.Measured:
 
 
 def _outcomes(parsed: DataFrame) -> dict[str, DataFrame]:
-    return {"accepted": records.accepted(parsed).drop("line"), "quarantine": records.rejected(parsed)}
+    accepted = records.accepted(parsed).drop("line")
+    return {"accepted": accepted, "quarantine": records.rejected(parsed)}

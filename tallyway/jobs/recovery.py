@@ -49,13 +49,11 @@ def recover_ratings(
 
 
 def _mentions(staged: DataFrame) -> DataFrame:
-    """Per user, movie and ``partner``: how often the movie is mentioned, and its extreme ratings."""
-    ends = "stack(2, item_a, rating_a, item_b, item_b, rating_b, item_a) as (item_id, rating, partner)"
-    return (
-        staged.selectExpr("user_id", ends)
-        .groupBy("user_id", "item_id", "partner")
-        .agg(F.expr("count(*) as count"), F.expr("min(rating) as low"), F.expr("max(rating) as high"))
-    )
+    """Per user, movie and ``partner``: the movie's mentions, and its extreme ratings."""
+    ends = "stack(2, item_a, rating_a, item_b, item_b, rating_b, item_a)"
+    totals = map(F.expr, ["count(*) as count", "min(rating) as low", "max(rating) as high"])
+    mentions = staged.selectExpr("user_id", f"{ends} as (item_id, rating, partner)")
+    return mentions.groupBy("user_id", "item_id", "partner").agg(*totals)
 
 
 def _ratings(mentions: DataFrame) -> DataFrame:
@@ -72,7 +70,7 @@ def _ratings(mentions: DataFrame) -> DataFrame:
 
 
 def _missing_pairs(ratings: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Only movies that lack a partner are paired, so no more pairs are made than are read or lost."""
+    """Only movies that lack a partner are paired, and each such pair was either read or lost."""
     due = item_pairs(ratings.where("n_missing > 0").select("user_id", "item_id"))
     present = mentions.selectExpr("user_id", "item_id as item_a", "partner as item_b")
     return due.join(present.where("item_a < item_b"), due.columns, "anti")

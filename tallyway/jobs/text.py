@@ -37,7 +37,7 @@ def write_index(lines: DataFrame, output_dir: str) -> None:
 
 
 def correct_spelling(lines: DataFrame, output_dir: str, min_count: int = 10) -> None:
-    """Write the Parquet tables ``suggestions``, for the rare words, and the corrected ``counts``."""
+    """Write the Parquet tables ``suggestions``, for rare words, and the corrected ``counts``."""
     spark = lines.sparkSession
     with files.publishing(spark, output_dir) as draft, scratch.scope(spark):
         counts = scratch.save(words.tally(words.each_word(lines), "word"))

@@ -101,8 +101,8 @@ def fit_neighbours(rated: DataFrame, n_neighbours: int | None = None) -> Neighbo
     everything = n_neighbours is None
     is_heavy = (F.col("chance") < 1 / (pairs.HEAVY_BASKET - 1)) & F.lit(everything)
     light = steps.where(~is_heavy)
-    paired = item_pairs(light) if everything else corroborated_pairs(light, with_first(n_neighbours))
-    flows = scratch.save(paired.groupBy("item_a", "item_b").agg(F.sum("chance_a").alias("flow")))
+    made = item_pairs(light) if everything else corroborated_pairs(light, with_first(n_neighbours))
+    flows = scratch.save(made.groupBy("item_a", "item_b").agg(F.sum("chance_a").alias("flow")))
     audiences = scratch.measure(audience_sizes(steps))
     heavy = lookup(steps.where(is_heavy), audiences, ["item_id"]).selectExpr(
         "user_id as basket", "item_id", "chance / n_raters as vote"

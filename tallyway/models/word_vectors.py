@@ -40,7 +40,7 @@ def learn_vectors(
 ) -> DataFrame:
     """``(word, vector)`` of unit length for each word with ``min_count`` occurrences.
 
-    Random vectors are multiplied by the matrix again and again, which turns them towards its leading
+    Random vectors are multiplied by the matrix repeatedly, which turns them towards its leading
     directions. That ends when a sweep raises how much of the matrix they capture by no more than
     the share ``tolerance``. A word that never stands near a frequent word has the zero vector.
     """

@@ -49,7 +49,7 @@ def _corridor(links: DataFrame, source: str, target: str, k: int) -> tuple[DataF
 
     The best way through a link is the best route to it followed by the best route from it. If
     ``k`` of these ways are free of cycles, no link whose best way costs more than they do matters.
-    The whole graph is searched for costs alone, and ways are spelled out only for the cheapest links.
+    The whole graph is searched for costs alone. Only the cheapest links get their ways spelled out.
     """
     spark, links = links.sparkSession, scratch.save(links)
     starts = single_vertex(spark, source).withColumn("backward", F.lit(False))
@@ -71,7 +71,7 @@ def _corridor(links: DataFrame, source: str, target: str, k: int) -> tuple[DataF
 def _narrowed(
     links: DataFrame, starts: DataFrame, source: str, k: int
 ) -> tuple[DataFrame, DataFrame, bool]:
-    """The corridor among these links, the cheapest route, and whether ``k`` ways prove them enough."""
+    """The corridor among these links, the cheapest route, and whether they hold ``k`` ways."""
     with Network(with_reversed(links)) as network:
         labels = Search(network, keys=["backward"]).run(start_labels(starts, paths=True))
     links = network.links.where("not backward").drop("backward")

@@ -1,7 +1,7 @@
 """The fewest links that separate some sources from a destination, and as many disjoint routes.
 
-This is a maximum flow with one unit per link, found by push-relabel (Goldberg and Tarjan, 1988) from
-the destination backwards. All links into the destination start out *used*, which leaves their
+This is a maximum flow with one unit per link, found by push-relabel (Goldberg and Tarjan, 1988)
+from the destination backwards. All links into the destination start out *used*, which leaves their
 starts in need of a unit each. A round finds every vertex's height, its distance from the sources
 over the links that are free or can be given back, and passes all needs downhill at once. When no
 vertex in need can be reached, the links that leave the reachable vertices are the cut.
@@ -24,8 +24,8 @@ def minimum_cut(edges: DataFrame, sources: DataFrame, destination: str) -> DataF
     """``(src, dst, path)`` for each link of the smallest cut that lies nearest to the sources.
 
     ``path`` is a cycle-free route from a ``node`` of ``sources`` through that link to the
-    destination, and no two share a link. Weights, parallel edges and self-loops don't count. Sources
-    that are null, unknown or the destination itself are ignored. Without a route there are no rows.
+    destination, and no two share a link. Weights, parallel edges and self-loops don't count.
+    Null and unknown sources are ignored, as is the destination. Without a route there are no rows.
     """
     starts = scratch.measure(sources.select("node").where(F.col("node") != destination).distinct())
     useful = edges.where((F.col("src") != F.col("dst")) & (F.col("src") != destination))

@@ -21,7 +21,7 @@ from tallyway.operators.graph.traversal import STRIDE, Network
 from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
 
-# Critical vertices are hashed into this many classes, and a vertex knows its way back to each class.
+# Critical vertices are hashed into this many classes, and a vertex knows its way back to each.
 CLASSES = 64
 
 _NO_LIMIT = 2**31 - 1
@@ -37,7 +37,7 @@ def cheapest(routes: DataFrame) -> DataFrame:
 
 
 def cheapest_cycle_free(links: DataFrame, source: str, max_hops: int | None = None) -> DataFrame:
-    """``(node, cost, hops, path)``: the ``cheapest`` cycle-free route to all that a source reaches."""
+    """``(node, cost, hops, path)``: the best cycle-free route to all that a source reaches."""
     max_hops = _NO_LIMIT if max_hops is None else max_hops
     links = links.where(F.col("dst") != source)
     start = start_labels(single_vertex(links.sparkSession, source), paths=True)
@@ -46,9 +46,10 @@ def cheapest_cycle_free(links: DataFrame, source: str, max_hops: int | None = No
     critical = looped
     while looped is not None:
         critical = scratch.save(critical.union(looped).distinct())
-        with Network(lookup(links, _ways_back(links, critical, max_hops), ["dst"], "left")) as known:
+        ways_back = _ways_back(links, critical, max_hops)
+        with Network(lookup(links, ways_back, ["dst"], "left")) as network:
             watchful = Search(
-                known,
+                network,
                 keys=["visited"],
                 admit=F.expr("not array_contains(visited, dst)"),
                 rekey={"visited": _still_in_reach(max_hops)},
@@ -90,7 +91,10 @@ def _ways_back(links: DataFrame, critical: DataFrame, max_hops: int) -> DataFram
     return (
         search(unweighted, start_labels(starts), keys=["class", "backward"], admit=F.expr(near))
         .groupBy("node", "class")
-        .agg(F.expr("min(if(backward, null, cost)) out"), F.expr("min(if(backward, cost, null)) back"))
+        .agg(
+            F.expr("min(if(backward, null, cost)) as out"),
+            F.expr("min(if(backward, cost, null)) as back"),
+        )
         .where(f"out + back < {max_hops}")
         .groupBy(F.col("node").alias("dst"))
         .agg(

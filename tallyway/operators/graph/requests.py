@@ -46,8 +46,8 @@ def answer_requests(edges: DataFrame, requests: DataFrame) -> DataFrame:
     with Network(with_reversed(cheapest_links(edges))) as network:
         halfway = Search(network, keys, admit=F.expr("weight <= budget div 2 - cost"), many=True)
         across = Search(network, keys, admit=F.expr("weight <= budget - cost"))
-        labels = halfway.run(start_labels(starts.selectExpr("*", "0 hops", "string(null) previous")))
-        labels = labels.withColumn("active", ~F.col("backward"))
+        labels = start_labels(starts.selectExpr("*", "0 as hops", "string(null) as previous"))
+        labels = halfway.run(labels).withColumn("active", ~F.col("backward"))
         reached = scratch.measure(across.step(labels).drop("budget", "active"))
     answers = lookup(requests, _traced(_meet(trips, reached), reached.rows), _TRIP, "left")
     return answers.selectExpr(
@@ -84,7 +84,7 @@ def estimate_costs(edges: DataFrame, landmarks: DataFrame, requests: DataFrame)
 
 
 def _meet(trips: DataFrame, reached: Measured) -> DataFrame:
-    """The best ``node`` for each trip's searches to meet in. The smaller is looked up in the other."""
+    """The ``node`` where each trip's searches meet best. The smaller is looked up in the other."""
     sizes = reached.rows.groupBy(*_SEARCH).count()
     ends = trips.selectExpr(*_TRIP, "stack(2, false, src, true, dst) as (backward, start)")
     smaller = scratch.save(

@@ -118,7 +118,7 @@ def list_fragments(
     descending: bool = False,
     sort_keys: bool = False,
 ) -> DataFrame:
-    """The lists of ``sorted_lists`` as fragments, marked where one ``opens`` or ``closes`` its list.
+    """The lists of ``sorted_lists`` as fragments, marked if one ``opens`` or ``closes`` its list.
 
     An ordinary key's list is one fragment. Of the ``hot`` keys, found by ``hot_keys``, every entry
     is one, even among copies. If there are any, the result is always sorted. Its partitions then

@@ -1,9 +1,9 @@
 """Spelling suggestions, with a corpus's own frequent words as the dictionary.
 
-Two words within two edits become equal when at most two letters are deleted from each (Bocek et al.,
-2007). Dictionary words that leave the same rest by deleting the same places are equally near to
-whatever reaches them that way, so only the most frequent is kept. A rest thus has a bounded number
-of rows however many words share it, even the empty one.
+Two words within two edits become equal when at most two letters are deleted from each (Bocek et
+al., 2007). Dictionary words that leave the same rest by deleting the same places are equally near
+to whatever reaches them that way, so only the most frequent is kept. A rest thus has a bounded
+number of rows however many words share it, even the empty one.
 
 Long words have too many rests. Two edits leave one third of such a word intact, so they are found
 by their thirds instead.
@@ -25,13 +25,14 @@ _THIRD_LENGTH = f"int((third + 1) * size div 3 - {_THIRD})"
 
 
 def suggestions(counts: DataFrame, min_count: int = 10) -> DataFrame:
-    """``(word, cnt, suggestion, n_edits)`` for each ``(word, cnt)`` that is rarer than ``min_count``.
+    """``(word, cnt, suggestion, n_edits)`` for each ``(word, cnt)`` rarer than ``min_count``.
 
     The suggestion is the nearest of the other words, if one is within two insertions, deletions or
     replacements of code points, and else null. Ties go to the more frequent word, then the smaller.
     """
     rare = counts.where(F.col("cnt") < min_count)
-    known = counts.where(F.col("cnt") >= min_count).selectExpr("word", "struct(-cnt, word) as entry")
+    frequent = counts.where(F.col("cnt") >= min_count)
+    known = frequent.selectExpr("word", "struct(-cnt, word) as entry")
     asked = rare.select("word").repartition(task_count(rare), "word")
     best = (
         _by_deletions(asked, known)
@@ -81,7 +82,8 @@ def _by_thirds(asked: DataFrame, known: DataFrame) -> DataFrame:
     windows = (
         asked.where(F.length("word") > LONGEST_SHORT_WORD - MAX_EDITS)
         .selectExpr("word", f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS})) as shift")
-        .selectExpr("*", f"explode(sequence(abs(shift) - {MAX_EDITS}, {MAX_EDITS} - abs(shift))) more")
+        .selectExpr("*", f"{MAX_EDITS} - abs(shift) as spare")
+        .selectExpr("*", "explode(sequence(-spare, spare)) as more")
         .selectExpr("*", "length(word) - shift - more as size", "explode(sequence(0, 2)) as third")
     )
     text = f"substr(word, int({_THIRD}) + shift + 1, {_THIRD_LENGTH})"

@@ -122,7 +122,7 @@ def route_chokepoints(spark: SparkSession, tables: str, source: str = SOURCE) ->
 
 
 def network_bottleneck_job(spark: SparkSession, tables: str, destination: str = "N20") -> DataFrame:
-    """The fewest links that cut a destination off from ``route_sources``, each with its own route."""
+    """The fewest links that cut a destination off from ``route_sources``, each with a route."""
     cut = minimum_cut(_edges(spark, tables), _sources(spark, tables), destination)
     return cut.select("src", "dst", path_text())
 

@@ -79,7 +79,8 @@ def _join(
         if parts and files.can_concatenate(spark, workshop):
             files.concatenate(spark, finished[-1], [unquote(part.uri) for part in parts])
         else:
-            blocks += _blocks(files.encoded_uri(spark, finished[-1]), parts, _is_mounted(spark, folder))
+            target = files.encoded_uri(spark, finished[-1])
+            blocks += _blocks(target, parts, _is_mounted(spark, folder))
     if blocks:
         plan = spark.createDataFrame(pa.Table.from_pylist(blocks), _BLOCKS)
         plan.repartition(len(blocks)).mapInArrow(copy_pieces, "target string").count()

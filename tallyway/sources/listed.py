@@ -63,8 +63,8 @@ def _read_in_tasks(spark: SparkSession, listed: Sequence[ListedFile]) -> DataFra
         for start in range(0, length, step):
             bounds = {"start": start, "end": min(start + step, length)}
             ranges.append({"file_name": name, "uri": uri, "codec": codec, **bounds})
-    work = sum(file.length + OPEN_BYTES for file in listed)
-    tasks = max(math.ceil(work / max(RANGE_BYTES, OPEN_BYTES)), spark.sparkContext.defaultParallelism)
-    spread = spark.createDataFrame(pa.Table.from_pylist(ranges)).repartition(min(tasks, len(ranges)))
+    work = sum(file.length + OPEN_BYTES for file in listed) / RANGE_BYTES
+    tasks = min(max(math.ceil(work), spark.sparkContext.defaultParallelism), len(ranges))
+    spread = spark.createDataFrame(pa.Table.from_pylist(ranges)).repartition(tasks)
     lines = spread.mapInArrow(read_line_ranges, "file_name string, line binary")
     return lines.selectExpr("file_name", "string(line) as line")

@@ -75,7 +75,7 @@ def parse_staged_pairs(lines: DataFrame) -> DataFrame:
 
 
 def parse_pair_ratings(lines: DataFrame) -> DataFrame:
-    """Read staged records as two movies and their ratings. None of the three values may be empty."""
+    """Read staged records as two movies and their ratings. No user or rating may be empty."""
     staged = parse_staged_pairs(lines).withColumnRenamed("status", "fault")
     values = {name: F.col(name) for name in ("user_id", "rating_a", "rating_b")}
     return _with_status(

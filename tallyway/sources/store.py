@@ -121,7 +121,8 @@ class TableStore:
         """
         latest = files.names_in(self.spark, self._commits)[-KEPT_VERSIONS:]
         versions = [self._version(name) for name in latest]
-        needed = {part["name"] for own in versions for entry in own.values() for part in entry["parts"]}
+        entries = (entry for tables in versions for entry in tables.values())
+        needed = {part["name"] for entry in entries for part in entry["parts"]}
         return [
             f"{self.root}/{table}/{name}"
             for table in sorted(set().union(*versions))
@@ -224,7 +225,7 @@ def _entry(rows: DataFrame, parts: list[dict], deltas: bool) -> dict:
 
 
 def _covering_ranges(places: DataFrame, count: int) -> list[tuple[int, int]]:
-    """About so many tight ranges around all values. A stray one gets its own and widens no other."""
+    """About so many tight ranges around all values. A stray value widens no other's range."""
     least, greatest = places.agg(F.min("place"), F.max("place")).first()
     if least is None:
         return []

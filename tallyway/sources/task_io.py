@@ -99,7 +99,7 @@ def _whole_lines(system: FileSystem, path: str, start: int, end: int) -> Iterato
 
 
 def _line_start(source: pa.NativeFile, offset: int, limit: int) -> int:
-    """Where the first line from ``offset`` on begins. It is at least ``limit`` if none is before."""
+    """Where the first line from ``offset`` on begins. Without one, it is at least ``limit``."""
     if offset == 0:
         return 0
     for start in range(offset - 1, limit, CHUNK_BYTES):

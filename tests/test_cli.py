@@ -81,7 +81,8 @@ def test_a_bottleneck_and_a_load_of_a_grown_file(run, spark, edges, tmp_path, ca
     for count in 3, 4:
         write_files(tmp_path / "in", feed=["u::m::1"] * count)
         run("load ratings @in @store")
-    assert [json.loads(line)["n_accepted"] for line in capsys.readouterr().out.splitlines()] == [3, 1]
+    loads = map(json.loads, capsys.readouterr().out.splitlines())
+    assert [load["n_accepted"] for load in loads] == [3, 1]
 
 
 def test_merge_starts_a_store(run, spark, edges, tmp_path):

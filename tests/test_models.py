@@ -87,9 +87,11 @@ def test_a_recall_of_one_finds_the_true_neighbours(spark, monkeypatch):
 
 
 def test_word_vectors_are_turned_for_as_long_as_that_pays(spark, tables):
+    lines = read_table(spark, tables, "text_lines")
+
     def sweeps(tolerance):
         with patch.object(word_vectors, "_whiten", wraps=word_vectors._whiten) as whiten:
-            word_vectors.learn_vectors(read_table(spark, tables, "text_lines"), 4, tolerance=tolerance)
+            word_vectors.learn_vectors(lines, dimensions=4, tolerance=tolerance)
         return whiten.call_count
 
     assert sweeps(1e9) < sweeps(0.002)
@@ -97,8 +99,8 @@ def test_word_vectors_are_turned_for_as_long_as_that_pays(spark, tables):
 
 @pytest.mark.parametrize("miss_rate, at_least", [(0.01, 190), (0, 200)])
 def test_users_with_a_small_overlap_are_found_when_asked_for(spark, miss_rate, at_least):
-    baskets = ((pair, side, range(8 * side, 8 * side + 12)) for pair in range(200) for side in (0, 1))
-    rated = [(f"{pair}.{side}", f"{pair}.{n}") for pair, side, own in baskets for n in own]
+    users = ((pair, side) for pair in range(200) for side in (0, 1))
+    rated = [(f"{pair}.{s}", f"{pair}.{8 * s + n}") for pair, s in users for n in range(12)]
     table = frame(spark, rated, "user_id string, item_id string")
     found = rows_of(rating_sketches.similar_baskets(table, 0.2, miss_rate=miss_rate))
     assert set(found) <= {(f"{pair}.0", f"{pair}.1", 4, 0.2) for pair in range(200)}

@@ -37,8 +37,8 @@ def test_suggestions_equal_comparing_all_words(spark):
 
 def test_corrected_counts_lose_no_word(spark, tmp_path):
     long = "ab" * 1_500
-    lines = ["the the cat cat", f"{long} {long} x{long[:-1]}", "teh teh cat  The cta", "zebra", None]
-    table = frame(spark, zip([*lines, f"the {long}"]), "line string")
+    lines = ["the the cat cat", f"{long} {long} x{long[:-1]}", "teh teh cat  The cta", "zebra"]
+    table = frame(spark, zip([*lines, f"the {long}", None]), "line string")
     text.correct_spelling(table, str(tmp_path / "out"), min_count=3)
     counts = spark.read.parquet(str(tmp_path / "out" / "counts"))
     assert_same(counts, [("the", 6), ("cat", 4), (long, 4), ("zebra", 1)])
@@ -46,7 +46,8 @@ def test_corrected_counts_lose_no_word(spark, tmp_path):
 
 def test_lost_and_contradicting_records_are_found(spark, tmp_path):
     # Made-up records, some of them deliberately damaged.
-    good = ["a,b::\t(u, 1, 2)", "b,a::u,2,1", "b,c::\t(u, 9, 3)", "d,d::(u, 4, 4)", ",a::(v, 1, 2, 3)"]
+    good = ["a,b::\t(u, 1, 2)", "b,a::u,2,1", "b,c::\t(u, 9, 3)"]
+    good += ["d,d::(u, 4, 4)", ",a::(v, 1, 2, 3)"]
     bad = {"a::(u, 1, 2)": "not_two_items", "a,b::(u, , 2)": "empty_value", "a,b": "no_entry"}
     given, out = write_files(tmp_path / "in", data=[*good, *bad]), tmp_path / "out"
     assert recovery.recover_ratings(spark, given, str(out)) == recovery.Recovery(6, 1, 4)
