@@ -60,7 +60,7 @@ class Automaton:
         return built
 
     def scan(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the last word of every occurrence, and the state that stands for its pattern."""
+        """The place of every occurrence's last word, and the state that stands for its pattern."""
         states = self._states(text) if self.longest else np.zeros(len(text), np.int64)
         places = np.flatnonzero(self.reports[states])
         states, found = states[places], [np.zeros((2, 0), np.int64)]

@@ -88,14 +88,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule) -> DataFram
 
 
 def _items(benchmark: DataFrame, fields: Sequence[str], limit: int) -> pa.Table:
-    """The benchmark's distinct ``(item_id, content)``, once they are measured to be small enough."""
+    """The benchmark's distinct ``(item_id, content)``, once they are measured to fit the limit."""
     texts = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*map(utf8, fields))).alias("content")
     )
     size = F.length("content") + F.coalesce(F.length("item_id"), F.lit(0)) + 1
     items = scratch.measure(texts.distinct(), size=F.coalesce(F.sum(size), F.lit(0)))
     if items.totals["size"] > limit:
-        raise ValueError(f"the benchmark has {items.totals['size']} bytes, over max_benchmark_bytes")
+        raise ValueError(f"{items.totals['size']} bytes of benchmark exceed max_benchmark_bytes")
     return items.rows.toArrow()
 
 
@@ -140,8 +140,8 @@ class _Matcher(NamedTuple):
 
 def _words(contents: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of some texts one after the other, and how many each text has."""
-    normal = pa.array([text.translate(_NORMAL).strip() or None for text in contents], "large_binary")
-    words = pc.ascii_split_whitespace(normal.view("large_string"))
+    normal = [text.translate(_NORMAL).strip() or None for text in contents]
+    words = pc.ascii_split_whitespace(pa.array(normal, "large_binary").view("large_string"))
     sizes = pc.list_value_length(words).fill_null(0).to_numpy().astype(np.int64)
     return words.flatten().dictionary_encode(), sizes
 

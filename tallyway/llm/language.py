@@ -223,7 +223,9 @@ class _StoredRows:
                 yield self.column[own], np.frombuffer(values.as_buffer(), np.float32)
 
 
-def _fit(examples: DataFrame, languages: list[str], idf: np.ndarray, learner: Ftrl) -> LanguageModel:
+def _fit(
+    examples: DataFrame, languages: list[str], idf: np.ndarray, learner: Ftrl
+) -> LanguageModel:
     count = len(languages)
     is_aside = F.expr(f"turn div {count} % {CALIBRATION_STRIDE} = 0")
     fitted = _StoredRows(examples.where(~is_aside), np.arange(_FEATURES))

@@ -22,7 +22,7 @@ _BAND, _TOO_FAR = 2 * MAX_EDITS + 1, MAX_EDITS + 1
 
 
 def _universal_automaton() -> tuple[np.ndarray, np.ndarray]:
-    """Each state's band, and its successor for each bit pattern of matches. State 0 is the start."""
+    """Each state's band, and its successor for each bit pattern of matches. The start is 0."""
     bands, moves = [(*[_TOO_FAR] * MAX_EDITS, *range(_TOO_FAR))], []
     for band in bands:
         for matches in range(1 << _BAND):

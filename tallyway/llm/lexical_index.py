@@ -45,7 +45,7 @@ _POSTINGS = pa.schema([
 
 @dataclass(frozen=True)
 class LexicalIndex:
-    """The table of ``postings``, and the documents with a term and all their terms that it holds."""
+    """The table of ``postings``, with its segments, its documents, and their terms with repeats."""
 
     postings: DataFrame
     n_segments: int
@@ -82,7 +82,7 @@ def terms_of(text: Column) -> Column:
 
 
 def unpack(rows: pa.Table, column: str) -> np.ndarray:
-    """The numbers in ``docs`` or ``counts`` of some rows of one segment, one row after the other."""
+    """The numbers in ``docs`` or ``counts`` of some rows of one segment, row after row."""
     packed = b"".join(rows[column].to_pylist())
     width = len(packed) // pc.sum(rows["n_docs"]).as_py()
     return np.frombuffer(packed, f"<u{width}").astype(np.int64)

@@ -80,7 +80,8 @@ def search(
     tasks = max(task_count(lists), math.ceil(blocks * index.n_segments / VISITS_PER_TASK))
     visits = lists.repartition(tasks, "block", "segment")
     rank = partial(_rank, k, scoring or Bm25(), index.n_documents, index.n_terms)
-    found = map_batches(visits.sortWithinPartitions("block", "segment", "df", "term"), rank, _SCORES)
+    rarest_first = visits.sortWithinPartitions("block", "segment", "df", "term")
+    found = map_batches(rarest_first, rank, _SCORES)
     best = top_k(found, ["query"], [F.desc("score"), "doc_id"], k)
     return best.join(asked.rows, "query").selectExpr("item_id", "pos as rank", "doc_id", "score")
 
@@ -114,7 +115,7 @@ def _kth_best(scores: np.ndarray, k: int, at_least: int) -> int:
 
 
 def _wanted_lists(index: LexicalIndex, asked: DataFrame, blocks: int) -> DataFrame:
-    """The index rows that each ``block`` of queries needs, with ``df``, ``weight`` and ``askers``."""
+    """The index rows for each ``block`` of queries, with ``df``, ``weight`` and ``askers``."""
     uses = asked.select("query", F.explode(terms_of(F.col("text"))).alias("term"))
     askers = scratch.save(
         uses.groupBy("query", "term")

@@ -141,17 +141,20 @@ def _first_fit(offered: DataFrame) -> DataFrame:
         in_turn = running_totals(waiting, ["origin"], _IN_TURN, spent=F.col("size"))
         tried = scratch.save(in_turn.withColumn("spent", F.expr("before + spent")))
         rounds.append(tried.where("spent <= quota"))
-        so_far = tried.groupBy("origin").agg(F.expr("max(if(spent <= quota, spent, before)) before"))
+        so_far = F.expr("max(if(spent <= quota, spent, before)) as before")
         refused = tried.where("spent > quota").drop("before", "spent")
-        hopeful = scratch.measure(lookup(refused, so_far, ["origin"]).where("before + size <= quota"))
+        behind = lookup(refused, tried.groupBy("origin").agg(so_far), ["origin"])
+        hopeful = scratch.measure(behind.where("before + size <= quota"))
         if not hopeful.count:
             return reduce(DataFrame.unionByName, rounds)
         waiting = hopeful.rows
 
 
 def _shortfalls(sources: DataFrame, drawn: DataFrame) -> scratch.Measured:
-    spent = sources.join(drawn.groupBy("origin").agg(F.max("spent").alias("spent")), "origin", "left")
-    gaps = spent.selectExpr("origin", "weight", "quota", "quota - coalesce(spent, 0) as shortfall")
+    spent = drawn.groupBy("origin").agg(F.max("spent").alias("spent"))
+    gaps = sources.join(spent, "origin", "left").selectExpr(
+        "origin", "weight", "quota", "quota - coalesce(spent, 0) as shortfall"
+    )
     found = scratch.measure(gaps, shortfall=F.sum("shortfall"), quota=F.sum("quota"))
     logger.info("no document fits %(shortfall)s of the %(quota)s tokens due", found.totals)
     return found

@@ -90,9 +90,10 @@ def test_calibration_recovers_the_temperature_that_made_the_labels():
 
 
 def test_three_hundred_languages_are_learned(spark):
+    letters = ["".join(chr(0x4E00 + 3 * lang + n) for n in range(3)) for lang in range(300)]
+
     def rows(first, count):
-        letters = (("".join(chr(0x4E00 + n % 300 * 3 + k) for k in range(3)), n) for n in range(count))
-        return [(n, prose(first + n, 12, own), f"l{n % 300}") for own, n in letters]
+        return [(n, prose(first + n, 12, letters[n % 300]), f"l{n % 300}") for n in range(count)]
 
     many = train_language_model(documents(spark, rows(0, 1_500), LABELLED))
     judged = identify_languages(documents(spark, rows(5_000, 300), LABELLED), many)
@@ -100,7 +101,7 @@ def test_three_hundred_languages_are_learned(spark):
 
 
 def test_long_texts_are_fetched_in_pieces_and_give_the_same_model(spark, monkeypatch):
-    long = [(n, prose(n, 70_000, letters), lang) for n, (lang, letters) in enumerate(ALPHABETS.items())]
+    long = [(1, prose(1, 70_000, letters), lang) for lang, letters in ALPHABETS.items()]
     docs = documents(spark, [*labelled(0, 24), *long], LABELLED)
     whole = train_language_model(docs, learner=Ftrl(tolerance=0.2))
     monkeypatch.setattr(language, "FETCH_BYTES", 20_000)

@@ -109,7 +109,7 @@ def test_the_query_draws_like_a_sequential_pass(spark, data_dir):
     sizes = {doc_id: len(text.encode().split()) for _, doc_id, text in docs}
     quotas, expected = set(rows_of(mixed.select(["source", "quota", "shortfall"]))), []
     for source, room, shortfall in quotas:
-        units = {doc: chained_hash((doc, 8), text) for origin, doc, text in docs if origin == source}
+        units = {doc: chained_hash((doc, 8), text) for own, doc, text in docs if own == source}
         blocks = math.ceil(len(units) / 64)
         for epoch in range(math.ceil(room / sum(map(sizes.get, units)))):
             turns = [chained_hash(f"={source}", (epoch, 4), (block, 8)) for block in range(blocks)]

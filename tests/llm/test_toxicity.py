@@ -30,7 +30,8 @@ def post(seed: int, *insults: str) -> str:
 
 
 def posts(first: int, count: int) -> list[tuple]:
-    drawn = ((n, random.Random(-n).choices(INSULTS, k=2 + n % 3)) for n in range(first, first + count))
+    numbers = range(first, first + count)
+    drawn = ((n, random.Random(-n).choices(INSULTS, k=2 + n % 3)) for n in numbers)
     return [(n, post(n), 0) if n % 5 else (n, post(n, *insults), 1) for n, insults in drawn]
 
 
@@ -60,7 +61,7 @@ def test_automata_find_what_comparing_with_every_term_finds(budgets, words):
     with patch.object(levenshtein, "STEP_PAIRS", 9):
         terms, edits = LexiconTrie(budgets).nearest(words)
     for word, term, distance in zip(words, terms, edits, strict=True):
-        compared = ((edit_distance(word, t), n, most) for n, (t, most) in enumerate(budgets.items()))
+        compared = ((edit_distance(word, t), n, budgets[t]) for n, t in enumerate(budgets))
         nearest = min(((d, n) for d, n, most in compared if d <= most), default=None)
         assert nearest == (None if term < 0 else (distance, term))
 
