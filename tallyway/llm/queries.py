@@ -16,14 +16,13 @@ from tallyway.llm.mixing import Recipe, mix_sources
 from tallyway.llm.neighbours import build_index, nearest_neighbours
 from tallyway.llm.packing import read_packed, write_packed
 from tallyway.llm.prefix_trie import build_prefix_trie
-from tallyway.llm.rows import utf8
+from tallyway.llm.rows import utf8, with_labels
 from tallyway.llm.sharding import assign_shards, shard_of
 from tallyway.llm.simhash import near_duplicate_groups
 from tallyway.llm.substrings import remove_repeated_passages
 from tallyway.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyway.llm.warc_reader import read_archives, resolve_revisits
 from tallyway.llm.warc_writer import PAGE_FIELD, write_archives
-from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
 from tallyway.sources.tables import for_every_core
 
@@ -135,7 +134,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(utf8("doc_id")) % 5 == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
     docs = _texts(spark, folder)
-    model = train_toxicity_model(lookup(docs, labels.select("doc_id", "toxic"), ["doc_id"]))
+    model = train_toxicity_model(with_labels(docs, labels.select("doc_id", "toxic")))
     judged = score_toxicity(docs, model)
     return judged.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

@@ -17,6 +17,8 @@ Batches = Iterator[pa.RecordBatch]
 # The revision is a hash of the text. It tells apart rows that share an id but not their text.
 IDENTITY = ["doc_id", "revision"]
 IDENTITY_FIELDS = [("doc_id", pa.int64()), ("revision", pa.int32())]
+# The bitmap of labelled ids has at most this many rows of 64 bits, which bounds its broadcast.
+BITMAP_ROWS = 1 << 20
 
 
 def utf8(column: str = "text") -> Column:
@@ -50,6 +52,15 @@ def contents(docs: DataFrame) -> DataFrame:
     return docs.select(*_named({**_identity(), "content": utf8()}))
 
 
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Inner join on ``doc_id``. A bitmap keeps most unlabelled texts out of the shuffle."""
+    place = F.expr(f"pmod(xxhash64(bigint(doc_id)) >> 6, {BITMAP_ROWS})")
+    bit = F.expr("shiftleft(1L, int(xxhash64(bigint(doc_id)) & 63))")
+    bitmap = labels.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits"))
+    marked = wrap(docs, place=place, bit=bit).join(F.broadcast(bitmap), "place")
+    return unwrap(marked.where("bits & bit != 0")).join(labels.hint("merge"), "doc_id")
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
