@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyway.llm.levenshtein import MAX_EDITS, LexiconTrie
 from tallyway.llm.rows import Batches, map_batches
+from tallyway.operators.ordering import top_k
+from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
 
 # A term tolerates one edit for this many letters.
@@ -27,6 +29,8 @@ LETTERS_PER_EDIT = 4
 LONGEST_TERM = 64
 # A term raises the log odds that a document is toxic by at least this much.
 MIN_WEIGHT = 2.0
+# A term is among this many best attested words of some toxic document.
+LEADING_WORDS = 3
 # Estimates start from this many imagined documents, and a seed term from this many toxic ones.
 PRIOR_DOCUMENTS, SEED_DOCUMENTS = 2, 20
 # The share of a term's certainty that an edit leaves, until documents show another.
@@ -59,7 +63,7 @@ class Matcher:
         self._base_rate = lexicon.base_rate
 
     def find(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the number of the term that it spells or misspells or -1, and the edits."""
+        """For each word, the number of its term or -1, and the edits by which it is misspelled."""
         terms, edits = self._trie.nearest(words)
         terms[[word for word in np.flatnonzero(terms >= 0) if words[word] in self._harmless]] = -1
         return terms, edits
@@ -77,23 +81,30 @@ class Matcher:
         return np.log(_odds(share) / _odds(self._base_rate)).clip(min=0)
 
 
-def learn_lexicon(counts: DataFrame, seed_terms: Sequence[str], max_terms: int) -> Lexicon:
+def learn_lexicon(
+    counts: DataFrame, sightings: DataFrame, seed_terms: Sequence[str], max_terms: int
+) -> Lexicon:
     """Learn from one row of ``WORD_COUNTS`` per word. Single words in ``seed_terms`` are given.
 
-    A word becomes a term if its lean to toxic documents is strong and, among so many words, unlikely
-    to be chance. The model holds the ``max_terms`` best attested terms, and as many harmless words.
+    A word becomes a term if its lean to toxic documents is strong and, among so many words,
+    unlikely to be chance. It must also do more than accompany better attested words, which is
+    judged by ``sightings``, the distinct ``(document, word)`` of the toxic documents. The model
+    holds the ``max_terms`` best attested terms, and as many harmless words.
     """
     tested = F.count_if(F.col("toxic") + F.col("clean") > PRIOR_DOCUMENTS)
     words = scratch.measure(counts, toxic=F.sum("toxic"), clean=F.sum("clean"), tested=tested)
     base_rate = _smoothed(words.totals["toxic"] or 0, words.totals["clean"] or 0, 0.5)
     share = _smoothed(F.col("toxic"), F.col("clean"), base_rate)
-    learned = (
+    suspects = (
         words.rows.where(F.length("word") <= LONGEST_TERM)
         .where(_odds(share) >= math.exp(MIN_WEIGHT) * _odds(base_rate))
         .withColumn("evidence", F.round(_evidence(base_rate), 6))
         .where(F.col("evidence") >= math.log(words.totals["tested"] + 1))
-        .orderBy(F.desc("evidence"), "word")
+        .select("word", "evidence")
     )
+    by_evidence = F.desc("evidence"), "word"
+    leading = top_k(lookup(sightings, suspects, ["word"]), ["document"], by_evidence, LEADING_WORDS)
+    learned = leading.select(*suspects.columns).distinct().orderBy(*by_evidence)
     seeds = list(dict.fromkeys(term.lower() for term in seed_terms))
     terms = list(dict.fromkeys([*seeds, *(row.word for row in learned.take(max_terms))]))
 
@@ -110,7 +121,7 @@ def learn_lexicon(counts: DataFrame, seed_terms: Sequence[str], max_terms: int)
 
 
 def _evidence(base_rate: float) -> Column:
-    """How much likelier a word's counts are at its own toxic share than at the base rate, as a log."""
+    """The log likelihood ratio of a word's counts at its own toxic share and at the base rate."""
     total = F.col("toxic") + F.col("clean")
     toxic, clean = (
         F.coalesce(F.col(name) * F.ln(F.col(name) / (total * rate)), F.lit(0))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyway.llm.lexicon import WORD_COUNTS, Lexicon, Matcher, learn_lexicon
-from tallyway.llm.rows import Batches, in_slices, map_batches, run_starts, unwrap, utf8, wrap
+from tallyway.llm.rows import Batches, in_slices, map_batches, unwrap, utf8, wrap
 from tallyway.llm.word_contexts import USES, WINDOW_WORDS, Words
 from tallyway.operators.skew import lookup
 from tallyway.sources import files, scratch
@@ -40,6 +40,7 @@ FEATURES = {
 
 _SHARES = np.array(list(USES.values()))
 _LABELLED = pa.schema([("content", pa.binary()), ("toxic", pa.bool_()), ("family", pa.int64())])
+_SIGHTINGS = pa.schema([("document", pa.int64()), ("word", pa.string())])
 _EXAMPLES = pa.schema(
     [("draw", pa.int64()), *((name, pa.float64()) for name in ("toxic", "clean", *FEATURES))]
 )
@@ -104,7 +105,9 @@ def train_toxicity_model(
         F.when(F.col("toxic"), 0.0).otherwise(share).alias("clean"),
     )
     counts = map_batches(weighted, _count_words, WORD_COUNTS).groupBy("word").sum("toxic", "clean")
-    lexicon = learn_lexicon(counts.toDF(*WORD_COUNTS.names), seed_terms, max_terms)
+    abusive = labelled.rows.where("toxic").withColumn("document", F.xxhash64("content"))
+    sightings = map_batches(abusive.dropDuplicates(["document"]), _sightings, _SIGHTINGS)
+    lexicon = learn_lexicon(counts.toDF(*WORD_COUNTS.names), sightings, seed_terms, max_terms)
 
     draw = F.pmod(F.xxhash64("content"), F.lit(max(labelled.count, 1)))
     sample = weighted.withColumn("draw", draw).where(F.col("draw") < max_examples)
@@ -141,13 +144,18 @@ def _with_families(batches: Batches) -> Batches:
 
 def _count_words(batches: Batches) -> Batches:
     for batch, words in _read(batches):
-        pairs = np.repeat(np.arange(batch.num_rows) << 32, np.diff(words.firsts)) | words.codes
-        pairs.sort()
-        texts, codes = np.divmod(pairs[run_starts(pairs)], 1 << 32)
+        texts, codes = words.distinct()
         sums = (np.bincount(codes, batch[name].to_numpy()[texts]) for name in ("toxic", "clean"))
         yield pa.record_batch([words.vocabulary, *sums], schema=WORD_COUNTS)
 
 
+def _sightings(batches: Batches) -> Batches:
+    for batch, words in _read(batches):
+        texts, codes = words.distinct()
+        seen = pa.array(words.vocabulary, pa.string()).take(codes)
+        yield pa.record_batch([batch["document"].take(texts), seen], schema=_SIGHTINGS)
+
+
 def _examples(lexicon: Broadcast, batches: Batches) -> Batches:
     matcher = Matcher(Lexicon(**lexicon.value))
     for batch, words in _read(batches):

@@ -58,6 +58,13 @@ class Words:
         """The number of the text that each of these words is in."""
         return np.searchsorted(self.firsts, words, "right") - 1
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the texts, and beside them the codes of each one's distinct words."""
+        texts = np.repeat(np.arange(len(self.firsts) - 1), np.diff(self.firsts))
+        pairs = np.sort(texts << 32 | self.codes)
+        pairs = pairs[run_starts(pairs)]
+        return pairs >> 32, pairs & 0xFFFFFFFF
+
     def extents(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The half-open ranges of characters that these words take in their texts."""
         origins = self._text_starts[self.text_of(words)]
@@ -80,7 +87,7 @@ class Words:
         return np.select(found, range(len(found)), len(found))
 
     def families(self) -> np.ndarray:
-        """Each text's least hash of five words in a row, which near copies mostly have in common."""
+        """Each text's least hash of five words in a row, which near copies mostly share."""
         hashes = np.array([zlib.crc32(word.encode()) for word in self.vocabulary], np.uint64)
         own, sizes = hashes[self.codes], np.diff(self.firsts)
         earlier = np.arange(len(own)) - np.repeat(self.firsts[:-1], sizes)
