@@ -136,7 +136,8 @@ def can_concatenate(spark: SparkSession, path: str) -> bool:
 
 
 def concatenate(spark: SparkSession, target: str, parts: Sequence[str]) -> None:
-    """Let the file system join non-empty files of one folder into an empty file beside them."""
+    """Let the file system join non-empty files of one folder into a new file beside them."""
+    write_note(spark, target, "")
     system, location = _locate(spark, target)
     gateway = spark.sparkContext._gateway
     sources = gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(parts))

@@ -70,17 +70,17 @@ def _join(
 ) -> None:
     """Make each group of parts one file in the workshop, and move these files to the folder."""
     finished, blocks = [], []
-    for number, parts in enumerate(groups):
-        parts = _signed(spark, parts)
-        finished.append(unquote(parts[0].uri) if len(parts) == 1 else f"{workshop}/joined-{number}")
-        if len(parts) == 1:
-            continue
-        files.write_note(spark, finished[-1], "")
-        if parts and files.can_concatenate(spark, workshop):
-            files.concatenate(spark, finished[-1], [unquote(part.uri) for part in parts])
+    for number, group in enumerate(groups):
+        parts, path = _signed(spark, group), f"{workshop}/joined-{number}"
+        if not parts:
+            files.write_note(spark, path, "")
+        elif len(parts) == 1:
+            path = unquote(parts[0].uri)
+        elif files.can_concatenate(spark, workshop):
+            files.concatenate(spark, path, [unquote(part.uri) for part in parts])
         else:
-            target = files.encoded_uri(spark, finished[-1])
-            blocks += _blocks(target, parts, _is_mounted(spark, folder))
+            blocks += _blocks(files.encoded_uri(spark, path), parts, _is_mounted(spark, folder))
+        finished.append(path)
     if blocks:
         plan = spark.createDataFrame(pa.Table.from_pylist(blocks), _BLOCKS)
         plan.repartition(len(blocks)).mapInArrow(copy_pieces, "target string").count()

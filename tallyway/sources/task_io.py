@@ -7,10 +7,12 @@ module's functions travel with their code, so executors need no installed copy o
 from __future__ import annotations
 
 import codecs
+import os
 import re
 import sys
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 from uuid import uuid4
 
 import pyarrow as pa
@@ -131,7 +133,8 @@ def _replacing(uri: str) -> Iterator[pa.NativeFile]:
 
 
 @contextmanager
-def _at(uri: str, offset: int):
-    with open(locate(uri)[1], "r+b") as file:
+def _at(uri: str, offset: int) -> Iterator[BinaryIO]:
+    """Open a mounted file at an offset, without touching what other tasks have written to it."""
+    with open(os.open(locate(uri)[1], os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
         file.seek(offset)
         yield file

@@ -55,6 +55,7 @@ def test_one_file_has_the_bytes_that_one_task_would_write(spark, tmp_path, file_
     write_one_file(spark.range(0, 120, 1, 12).where("id not between 20 and 50"), line, str(out))
     lines = "".join(f"{BYTE_ORDER_MARK}{n}\n" for n in range(120) if not 20 <= n <= 50)
     assert contents(out) == [lines.encode("utf-8-sig")]
+    assert spark.read.text(str(out)).count() == 89
     assert [path.name for path in out.glob("_*")] == ["_SUCCESS"]
     assert list(map(len, part_sizes)) == ([] if file_system == "streaming" else [9])
 
@@ -65,6 +66,7 @@ def test_a_line_may_span_partitions_but_no_files(spark, tmp_path, file_system):
     texts = [f"{n}{chr(10) if n in (4, 9, 34, 49, 59) else 'é'}" for n in range(60)]
     expected = ["".join(texts[start:end]).encode() for start, end in ((0, 10), (10, 50), (50, 60))]
     assert contents(tmp_path / "my é+%41") == expected
+    assert spark.read.text(str(tmp_path / "my é+%41")).count() == 5
 
 
 @pytest.mark.parametrize("write", [write_one_file, write_fragments])

@@ -23,7 +23,7 @@ ODD_NAMES = [
     "two words/_ and\nmore",
 ]
 # Deliberately corrupted text, made up for the test.
-ODD_TEXT = "﻿﻿one\r\n\r\n\rtwo\n﻿3\x0b\x0c\x85\n".encode() + b"\xff\xfe\n\nlast"
+ODD_TEXT = "\ufeff\ufeffone\r\n\r\n\rtwo\n\ufeff3\x0b\x0c\x85\n".encode() + b"\xff\xfe\n\nlast"
 
 
 def write(folder: Path, contents: dict[str, bytes]) -> str:
