@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
 
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from tests.support import assert_same, connect, rows_of
 from tests.test_recovery import lose_executor_data
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-STATED_IN_SQL = ["repeated_lines", "archived_pages", "benchmark_overlap"]
+STATED_IN_SQL = ["repeated_lines", "archived_pages", "benchmark_overlap", "benchmark_search"]
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +91,19 @@ def test_held_out_languages(spark, folder):
     assert sum(truth[row.doc_id] == row.lang_pred for row in held_out) >= 0.9 * len(held_out)
 
 
+def test_held_out_toxicity(spark, data_dir):
+    truth = dict(table(data_dir / "sf0.1", "labels", "doc_id", "toxic"))
+    judged = queries.document_toxicity(spark, str(data_dir / "sf0.1")).collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in judged)
+    outcomes = Counter((truth.get(row.doc_id), row.predicted) for row in judged if row.held_out)
+    assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[0, 0] >= 99 * outcomes[0, 1]
+
+
+def test_conversation_prefixes(spark, folder):
+    root = queries.conversation_prefixes(spark, folder).where("depth = 0").first()
+    assert root.n_convs == len(set(table(folder, "conversations", "conv_id")))
+
+
 def test_the_command_line_writes_a_result(spark, folder, tmp_path):
     main(["document_shards", folder, str(tmp_path / "out")])
     assert pq.read_table(tmp_path / "out").num_rows == len(table(folder, "documents"))
