@@ -42,7 +42,7 @@ class PrefixTrie:
     - ``n_tokens``: the size of its last turn;
     - ``saved_tokens``: over its subtree, each node's ``n_tokens`` times its members but one.
 
-    ``ends`` has ``(node, page, conv_ids)``. Its pages, from 0, list the ids in ascending order.
+    ``ends`` has ``(node, page, conv_ids)``. In the order of its pages, a node's ids ascend.
     """
 
     nodes: DataFrame
@@ -135,12 +135,12 @@ def _key(*sums: Column) -> Column:
 
 def _end_lists(prefixes: DataFrame, conversations: DataFrame | None) -> DataFrame:
     listed = prefixes if conversations is None else prefixes.unionByName(_roots(conversations))
-    whole = scratch.save(listed.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node")))
-    return (
-        totals_by_key(whole, ["node"], ["conv_id"], hot_keys(whole, ["node"]), place=F.lit(1))
-        .groupBy("node", F.expr(f"(place - 1) div {PAGE_IDS} as page"))
-        .agg(F.sort_array(F.collect_list("conv_id")).alias("conv_ids"))
-    )
+    whole = listed.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
+    # Pages are cut from ranges of the sort order, so many tasks share a large group of copies.
+    in_order = whole.orderBy("node", "conv_id")
+    page = F.expr(f"monotonically_increasing_id() div {PAGE_IDS}")
+    paged = scratch.save(in_order.withColumn("page", page)).groupBy("node", "page")
+    return paged.agg(F.sort_array(F.collect_list("conv_id")).alias("conv_ids"))
 
 
 def _weighted_sequences(ends: DataFrame, prefixes: DataFrame) -> DataFrame:
