@@ -6,27 +6,31 @@ most neighbouring ones. A window whose anchor is in no other document can't be a
 get a *route* that depends only on the anchor: the first document that holds it, which keeps a
 copied passage in one piece, or the anchor's own hash if it is *crowded*, which spreads a large
 group of copies over all shards. A collision of hashes only sends along needless text.
+
+A task keeps its bucket of anchors on disk, and works through it in parts that fit its memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyway.llm.parcels import exchange, unpack
 from tallyway.llm.rows import (
     IDENTITY_FIELDS,
     Batches,
-    batch_of,
     in_slices,
     map_batches,
     run_starts,
-    runs,
     stable_order,
 )
+from tallyway.llm.spill import SpillArray, split_by_hash
 
 # An anchor that occurs more often than this is crowded.
 CROWD = 32
@@ -37,21 +41,19 @@ SLICE_BYTES, HASH_BYTES = 8 << 20, 1 << 15
 REGION = pa.struct([("route", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())])
 _REGIONS = pa.schema([*IDENTITY_FIELDS, ("regions", pa.list_(REGION))])
 _PLACE = [("doc_id", "i8"), ("revision", "i4"), ("start", "i4"), ("windows", "u2")]
-_ANCHORED = np.dtype([*_PLACE, ("anchor", "u4"), ("crowded", "?")])
-_ROUTED = np.dtype([*_PLACE, ("route", "i8")])
-_PARCELS = pa.schema([("bucket", pa.int32()), ("records", pa.int32()), ("data", pa.binary())])
+_ANCHORED = np.dtype([*_PLACE, ("bucket", "i4"), ("anchor", "u4"), ("crowded", "?")])
+_ROUTED = np.dtype([*_PLACE, ("bucket", "i4"), ("route", "i8")])
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shared_regions(texts: DataFrame, width: int, buckets: int) -> DataFrame:
+def shared_regions(texts: DataFrame, width: int, buckets: int, memory_items: int) -> DataFrame:
     """``(doc_id, revision, regions)``: the windows of ``width`` bytes that may be repeats."""
-    anchored = map_batches(texts, partial(_anchor, width, buckets), _PARCELS)
-    by_anchor = anchored.repartitionById(buckets, "bucket")
-    routed = map_batches(by_anchor, partial(_route, buckets), _PARCELS)
-    return map_batches(routed.repartitionById(buckets, "bucket"), _join_up, _REGIONS)
+    by_anchor = exchange(texts, partial(_anchor, width, buckets), _ANCHORED, buckets)
+    by_document = exchange(by_anchor, partial(_route, buckets, memory_items), _ROUTED, buckets)
+    return map_batches(by_document, partial(_regions, memory_items), _REGIONS)
 
 
-def _anchor(width: int, buckets: int, batches: Batches) -> Batches:
+def _anchor(width: int, buckets: int, batches: Batches) -> Iterator[np.ndarray]:
     """Send each run of windows with one anchor to the anchor's bucket."""
     for batch in in_slices(batches, "content", SLICE_BYTES):
         records, hashes = _anchored_runs(batch, width)
@@ -67,7 +69,8 @@ def _anchor(width: int, buckets: int, batches: Batches) -> Batches:
             records["crowded"][crowded] = True
             others = np.delete(crowded, np.unique(hashes[crowded], return_index=True)[1])
             bucket[others] = _document_bucket(records[others], buckets)
-        yield _parcels(records, bucket)
+        records["bucket"] = bucket
+        yield records
 
 
 def _anchored_runs(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,11 +117,17 @@ def _minimizers(data: bytes, windows: int, width: int) -> Iterator[tuple[np.ndar
         yield changes + first, least[changes]
 
 
-def _route(buckets: int, batches: Batches) -> Batches:
+def _route(buckets: int, memory_items: int, batches: Batches) -> Iterator[np.ndarray]:
+    bucket = SpillArray(_ANCHORED, memory_items).extend(unpack(_ANCHORED, batches))
+    for part in split_by_hash(bucket, itemgetter("anchor")):
+        # A part beyond a page has one anchor. Each piece is long enough to show it to be crowded.
+        pieces = max(1, len(part) // max(part.page, CROWD + 1))
+        for start, end in pairwise(len(part) * piece // pieces for piece in range(pieces + 1)):
+            yield _routed(part[start:end], buckets)
+
+
+def _routed(records: np.ndarray, buckets: int) -> np.ndarray:
     """Give the runs of shared anchors their routes, and send them to their documents' buckets."""
-    records = _unpacked(batches, _ANCHORED)
-    if not len(records):
-        return
     records = records.take(stable_order(records["anchor"]))
     anchors, doc_ids = records["anchor"], records["doc_id"].copy()
     firsts = run_starts(anchors)
@@ -132,15 +141,18 @@ def _route(buckets: int, batches: Batches) -> Batches:
         routed[name] = records[name]
     routes = np.where(crowded, anchors[firsts], earliest)
     routed["route"] = np.repeat(routes[shared], sizes[shared])
-    routed = routed.take(np.argsort(routed["doc_id"]))
-    yield _parcels(routed, _document_bucket(routed, buckets))
+    routed["bucket"] = _document_bucket(routed, buckets)
+    return routed.take(np.argsort(routed["doc_id"]))
+
 
+def _regions(memory_items: int, batches: Batches) -> Batches:
+    bucket = SpillArray(_ROUTED, memory_items).extend(unpack(_ROUTED, batches))
+    for part in split_by_hash(bucket, lambda records: _document_hash(records).astype(np.uint32)):
+        yield _joined_up(part[0 : len(part)])
 
-def _join_up(batches: Batches) -> Batches:
+
+def _joined_up(records: np.ndarray) -> pa.RecordBatch:
     """Merge the runs of a document that touch and share a route."""
-    records = _unpacked(batches, _ROUTED)
-    if not len(records):
-        return
     records = records.take(np.lexsort([records[name] for name in ("start", "revision", "doc_id")]))
     doc_ids, revisions, routes = records["doc_id"], records["revision"], records["route"]
     starts, ends = records["start"], records["start"] + records["windows"]
@@ -151,41 +163,18 @@ def _join_up(batches: Batches) -> Batches:
     documents = run_starts(doc_ids[firsts], revisions[firsts])
     lists = pa.ListArray.from_arrays(np.append(documents, len(firsts)), regions)
     owners = firsts[documents]
-    yield pa.record_batch([doc_ids[owners], revisions[owners], lists], schema=_REGIONS)
+    return pa.record_batch([doc_ids[owners], revisions[owners], lists], schema=_REGIONS)
 
 
 def _document_bucket(records: np.ndarray, buckets: int) -> np.ndarray:
-    identity = _mixed(records["doc_id"].astype(np.uint64)) + records["revision"].astype(np.uint64)
-    return _mixed(identity) % np.uint64(buckets)
+    return (_document_hash(records) >> np.uint64(32)) % np.uint64(buckets)
+
+
+def _document_hash(records: np.ndarray) -> np.ndarray:
+    doc_ids, revisions = (records[name].astype(np.uint64) for name in ("doc_id", "revision"))
+    return _mixed(_mixed(doc_ids) + revisions)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = values * _MIXER
     return values ^ values >> np.uint64(32)
-
-
-def _parcels(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket. Records are stored byte by byte, which compresses them to a third."""
-    bucket = bucket[order := stable_order(bucket)]
-    table = records.view(np.uint8).reshape(-1, records.itemsize)
-    rows = (
-        (int(bucket[start]), end - start, _compressed(table.take(order[start:end], axis=0)))
-        for start, end in runs(bucket)
-    )
-    return batch_of(rows, _PARCELS)
-
-
-def _compressed(table: np.ndarray) -> bytes:
-    return pa.compress(table.T.copy(), "zstd", asbytes=True)
-
-
-def _unpacked(batches: Batches, dtype: np.dtype) -> np.ndarray:
-    parcels = [parcel for batch in batches for parcel in batch.to_pylist()]
-    records, start = np.empty(sum(parcel["records"] for parcel in parcels), dtype), 0
-    table = records.view(np.uint8).reshape(-1, dtype.itemsize)
-    for parcel in parcels:
-        count = parcel["records"]
-        data = pa.decompress(parcel["data"], count * dtype.itemsize, "zstd", asbytes=True)
-        table[start : start + count] = np.frombuffer(data, np.uint8).reshape(-1, count).T
-        start += count
-    return records

@@ -1,36 +1,173 @@
 """Arrays and priority queues that a task keeps on disk once they outgrow its share of memory.
 
-Like Spark's own spill, the files lie in the executor's local directory and are private to one
+That share is ``memory_items`` numbers of 64 bits for each of them. Files are read and written in
+blocks and never mapped. Access at many scattered places is ordered by page first, so it costs one
+pass over the array.
+
+Like Spark's own spill, the files lie in the executor's local directories and are private to one
 attempt of one task. They have no names, so they vanish with it.
 """
 
 from __future__ import annotations
 
 import heapq
+import io
 import os
+import random
+import struct
 import tempfile
+import weakref
 from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 from typing import IO
 
 import numpy as np
+from numpy.typing import DTypeLike
+
+from tallyway.llm.rows import runs, stable_order
 
+_ITEM_BYTES = 8
+# Single windows that begin within one such stretch of a file are fetched by one read.
+_SECTOR_BYTES = 1 << 14
 _NO_RUN = -1
 
 
 def spill_file(memory_bytes: int = 1) -> IO[bytes]:
     """A scratch file that stays in memory up to the given size."""
-    folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0]
-    return tempfile.SpooledTemporaryFile(memory_bytes, dir=folder or None)
+    return tempfile.SpooledTemporaryFile(memory_bytes, dir=_local_folder())
+
+
+def blocks(length: int, size: int) -> list[slice]:
+    """Consecutive slices that cover a length."""
+    return [slice(start, min(start + size, length)) for start in range(0, length, size)]
+
+
+class SpillArray:
+    """An array that is read and written in slices, and lies on disk if it is longer than a page.
+
+    Whatever was not written reads as zeros, also before its start and beyond its end. Iterating
+    gives its blocks, whose size depends only on its length and on ``memory_items``.
+    """
+
+    def __init__(self, dtype: DTypeLike, memory_items: int, length: int = 0):
+        self.dtype, self.memory_items = np.dtype(dtype), memory_items
+        self.page = _fitting(self.dtype, memory_items)
+        self._file: IO[bytes] = io.BytesIO()
+        self._length = 0
+        self._grow(length)
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return map(self.__getitem__, self.parts())
+
+    def __getitem__(self, part: slice) -> np.ndarray:
+        size = self.dtype.itemsize
+        raw = np.zeros((part.stop - part.start) * size, np.uint8)
+        self._file.seek(max(part.start, 0) * size)
+        self._file.readinto(raw[max(-part.start, 0) * size :])
+        return np.frombuffer(raw, self.dtype)
+
+    @property
+    def block(self) -> int:
+        """What the processor's cache holds, unless that makes too many blocks or too large ones."""
+        return max(1, min(max(1 << 15, len(self) // 256), self.memory_items // 16))
+
+    def parts(self) -> list[slice]:
+        """Where its blocks lie."""
+        return blocks(len(self), self.block)
+
+    def write(self, start: int, items: np.ndarray) -> None:
+        """Store items from a place on."""
+        self._grow(start + len(items))
+        self._file.seek(start * self.dtype.itemsize)
+        self._file.write(np.ascontiguousarray(items, self.dtype.base).ravel().view(np.uint8))
+
+    def extend(self, parts: Iterable[np.ndarray]) -> SpillArray:
+        """Append each of the parts, and return the array."""
+        for items in parts:
+            self.write(len(self), items)
+        return self
+
+    def sibling(self, dtype: DTypeLike, length: int = 0) -> SpillArray:
+        """A new array with the same share of memory."""
+        return SpillArray(dtype, self.memory_items, length)
+
+    def scatter(self, entries: Iterable[tuple[np.ndarray, np.ndarray]]) -> SpillArray:
+        """Store each pair of places and values, touching every page once, and return the array."""
+        for start, own in self._by_page(entries, self.dtype):
+            page = self[start : min(start + self.page, len(self))]
+            for places, values in own:
+                page[places] = values
+            self.write(start, page)
+        return self
 
+    def pick(self, places: Iterable[np.ndarray]) -> SpillArray:
+        """The items at some places, reading every page once."""
+        return self._gather(places, 1, self.dtype)
 
-def zeros(length: int, dtype: type, memory_items: int) -> np.ndarray:
-    """An array that is mapped to a file if it is longer than ``memory_items``."""
-    if length <= memory_items:
-        return np.zeros(length, dtype)
-    with spill_file() as file:
-        file.rollover()
-        return np.asarray(np.memmap(file, dtype, "w+", shape=length))
+    def gather(self, starts: Iterable[np.ndarray], width: int) -> SpillArray:
+        """A row with the ``width`` items from each start on, reading every page once.
+
+        A window may reach beyond either end of the array, but must touch it.
+        """
+        return self._gather(starts, width, np.dtype((self.dtype, (width,))))
+
+    def peek(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """Like ``gather`` for a few windows, at once. What lies beyond the ends is arbitrary."""
+        if len(self) <= self.page:
+            held = np.frombuffer(self._file.getbuffer(), self.dtype)
+            return held.take(starts[:, None] + np.arange(width), mode="clip")
+        found, order = np.empty((len(starts), width), self.dtype), starts.argsort()
+        for first, end in runs(starts[order] * self.dtype.itemsize // _SECTOR_BYTES):
+            own = starts[order[first:end]]
+            found[order[first:end]] = _windows(self[own[0] : own[-1] + width], own - own[0], width)
+        return found
+
+    def _gather(self, starts: Iterable[np.ndarray], width: int, row: np.dtype) -> SpillArray:
+        asked = self.sibling(np.int64).extend(starts)
+        step = min(asked.block, _fitting(row, self.memory_items // 8))
+        parts = blocks(len(asked), step)
+        requests = ((asked[part], np.arange(part.start, part.stop)) for part in parts)
+
+        def answers() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for start, own in self._by_page(requests, np.int64):
+                page = self[start - width : min(start + self.page, len(self)) + width]
+                for places, slots in own:
+                    for part in blocks(len(places), step):
+                        found = _windows(page, places[part] + width, width)
+                        yield slots[part], found.reshape(-1, *row.shape)
+
+        if len(self) <= self.page:
+            return self.sibling(row).extend(rows for _, rows in answers())
+        return self.sibling(row, len(asked)).scatter(answers())
+
+    def _by_page(self, entries: Iterable[tuple], dtype: DTypeLike) -> Iterator[tuple]:
+        """Each page's start, with the places within it and the values that belong to them."""
+        if len(self) <= self.page:
+            yield 0, entries
+            return
+        entry = np.dtype([("place", np.int64), ("value", dtype)])
+        with closing(SpillQueue(self.memory_items, entry)) as queue:
+            for places, values in entries:
+                items = np.empty(len(places), entry)
+                pages, items["place"] = np.divmod(places, self.page)
+                items["value"] = values
+                queue.distribute(pages, items)
+            for page, own in queue.drain():
+                yield page * self.page, ((items["place"], items["value"]) for items in own)
+
+    def _grow(self, length: int) -> None:
+        if self._length <= self.page < length:
+            held, self._file = self._file, tempfile.TemporaryFile(dir=_local_folder())
+            weakref.finalize(self, self._file.close)
+            self._file.write(held.getbuffer())
+        self._length = max(self._length, length)
 
 
 @dataclass
@@ -39,18 +176,19 @@ class _Line:
 
     first_run: int = _NO_RUN
     last_run: int = _NO_RUN
-    recent: deque[np.ndarray] = field(default_factory=deque)
+    recent: deque[bytes] = field(default_factory=deque)
 
 
 class SpillQueue:
-    """A priority queue of 64-bit items, pushed and popped in arrays.
+    """A priority queue of items of one type, pushed and popped in arrays.
 
-    Items of one priority leave in the order they came. Whenever over ``memory_items`` wait in
-    memory, they are all moved to a file.
+    Items of one priority leave in the order they came. Whenever those that wait in memory exceed
+    the queue's share of it, they are all moved to a file.
     """
 
-    def __init__(self, memory_items: int):
-        self._memory_items, self._held = memory_items, 0
+    def __init__(self, memory_items: int, dtype: DTypeLike = np.int64):
+        self._dtype, self._memory_bytes, self._held = np.dtype(dtype), _ITEM_BYTES * memory_items, 0
+        self._run_items = _fitting(self._dtype, memory_items // 8)
         self._priorities: list[int] = []
         self._lines: dict[int, _Line] = {}
         self._file = spill_file()
@@ -67,44 +205,82 @@ class SpillQueue:
         if priority not in self._lines:
             heapq.heappush(self._priorities, priority)
             self._lines[priority] = _Line()
-        self._lines[priority].recent.append(items.copy())
-        self._held += len(items)
-        if self._held > self._memory_items:
+        self._lines[priority].recent.append(items.tobytes())
+        self._held += items.nbytes
+        if self._held > self._memory_bytes:
             for line in self._lines.values():
                 self._spill(line)
 
+    def distribute(self, priorities: np.ndarray, items: np.ndarray) -> None:
+        """Queue each item under a priority of its own."""
+        order = stable_order(priorities)
+        priorities, items = priorities.take(order), items.take(order)
+        for start, end in runs(priorities):
+            self.push(int(priorities[start]), items[start:end])
+
     def pop(self, enough: int) -> tuple[int, np.ndarray]:
         """The least priority and its oldest items: all of them, or at least ``enough``."""
-        priority = self._priorities[0]
+        priority, wanted = self._priorities[0], enough * self._dtype.itemsize
         line, taken = self._lines[priority], []
-        while enough > 0 and priority in self._lines:
+        while wanted > 0 and priority in self._lines:
             if line.first_run == _NO_RUN:
                 taken.append(line.recent.popleft())
                 self._held -= len(taken[-1])
             else:
                 self._file.seek(line.first_run)
-                line.first_run, size = self._read(2).tolist()
-                taken.append(self._read(size))
-            enough -= len(taken[-1])
+                line.first_run, size = struct.unpack("qq", self._file.read(2 * _ITEM_BYTES))
+                taken.append(self._file.read(size))
+            wanted -= len(taken[-1])
             if line.first_run == _NO_RUN and not line.recent:
                 del self._lines[heapq.heappop(self._priorities)]
-        return priority, np.concatenate(taken)
+        return priority, np.frombuffer(bytearray().join(taken), self._dtype)
+
+    def drain(self) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+        """Each priority in turn, with its items in blocks."""
+        popped = iter(lambda: self.pop(self._run_items) if self else None, None)
+        for priority, own in groupby(popped, itemgetter(0)):
+            yield priority, map(itemgetter(1), own)
 
     def _spill(self, line: _Line) -> None:
         """Append runs, each headed by the offset of the next one and by its own size."""
-        if not line.recent:
-            return
-        items, line.recent = np.concatenate(line.recent), deque()
+        items, line.recent = b"".join(line.recent), deque()
         self._held -= len(items)
-        for run in np.array_split(items, 1 + 4 * (len(items) - 1) // max(self._memory_items, 4)):
+        for part in blocks(len(items), self._run_items * self._dtype.itemsize):
             offset = self._file.seek(0, os.SEEK_END)
-            self._file.write(np.append([_NO_RUN, len(run)], run).tobytes())
+            self._file.write(struct.pack("qq", _NO_RUN, part.stop - part.start) + items[part])
             if line.first_run == _NO_RUN:
                 line.first_run = offset
             else:
                 self._file.seek(line.last_run)
-                self._file.write(np.int64(offset).tobytes())
+                self._file.write(struct.pack("q", offset))
             line.last_run = offset
 
-    def _read(self, count: int) -> np.ndarray:
-        return np.frombuffer(self._file.read(8 * count), np.int64)
+
+def split_by_hash(
+    items: SpillArray, hash_of: Callable[[np.ndarray], np.ndarray], used_bits: int = 0
+) -> Iterator[SpillArray]:
+    """Parts that each fit a page or have a single 32-bit hash. Equal hashes stay together."""
+    if len(items) <= items.page or used_bits >= 32:
+        yield from [items] if len(items) else []
+        return
+    bits = min((2 * len(items) // items.page).bit_length(), 8)
+    with closing(SpillQueue(items.memory_items, items.dtype)) as queue:
+        for block in items:
+            queue.distribute(hash_of(block) >> used_bits & (1 << bits) - 1, block)
+        for _, own in queue.drain():
+            part = items.sibling(items.dtype).extend(own)
+            yield from split_by_hash(part, hash_of, used_bits + bits)
+
+
+def _windows(items: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    count, whole = len(items) - width + 1, f"V{width * items.itemsize}"
+    overlapping = np.ndarray(count, whole, items, strides=items.strides)
+    return overlapping[starts].view(items.dtype).reshape(-1, width)
+
+
+def _fitting(dtype: np.dtype, memory_items: int) -> int:
+    return max(1, _ITEM_BYTES * memory_items // dtype.itemsize)
+
+
+def _local_folder() -> str | None:
+    return random.choice(os.environ.get("SPARK_LOCAL_DIRS", "").split(",")) or None

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyway.llm.anchors import shared_regions
+from tallyway.llm.induction import MAX_PREFIX
+from tallyway.llm.parcels import MAX_BUCKETS
 from tallyway.llm.rows import (
     IDENTITY,
     IDENTITY_FIELDS,
@@ -30,8 +32,8 @@ from tallyway.llm.rows import (
     unwrap,
     utf8,
 )
-from tallyway.llm.spill import spill_file, zeros
-from tallyway.llm.suffix_array import MAX_PREFIX, PADDING, blocks, suffix_array
+from tallyway.llm.spill import SpillArray, spill_file
+from tallyway.llm.suffix_array import suffix_array
 from tallyway.operators.skew import task_count
 from tallyway.sources import scratch
 
@@ -60,9 +62,9 @@ def remove_repeated_passages(
     Adds ``spans``, the maximal removed ranges ``(start, end)`` of the UTF-8 text, and ``kept``, the
     remaining bytes, which may end within a character. Strings are judged on the input and never
     cross documents. Repeats within one document stay, and so do repeated rows and rows without an
-    id. A null text keeps no bytes. The result is exact for any ``memory_items``, the length above
-    which a task holds an array or queue on disk. There is a shard per ``shard_bytes`` of the
-    corpus, and matching its anchors takes about six times that much memory.
+    id. A null text keeps no bytes. The result is exact for any ``memory_items``, the size in 64-bit
+    numbers above which a task holds an array or queue on disk. There is a shard per ``shard_bytes``
+    of the corpus. Beyond ``MAX_BUCKETS`` they grow larger instead, which takes no more memory.
 
     Only text that may be shared is sorted (see ``anchors``), and of equal passages only the
     earliest. The suffix arrays tell which of these windows are originals; the others are cut.
@@ -71,8 +73,8 @@ def remove_repeated_passages(
         raise ValueError(f"min_bytes must be from 1 to {MAX_PREFIX}")
     texts = contents(docs).where("doc_id is not null")
     size = texts.agg(F.sum(F.length("content"))).first()[0] or 0
-    shards = max(task_count(docs), math.ceil(size / shard_bytes))
-    regions, _ = scratch.settle(shared_regions(texts, min_bytes, shards))
+    shards = min(max(task_count(docs), math.ceil(size / shard_bytes)), MAX_BUCKETS)
+    regions, _ = scratch.settle(shared_regions(texts, min_bytes, shards, memory_items))
     cut_out = map_batches(_beside(texts, regions), partial(_passages, min_bytes), _PASSAGES)
     passages = _spread_heavy_routes(*scratch.settle(_earliest(cut_out)), min_bytes, shards)
     sharded = passages.repartition(shards, "route").sortWithinPartitions("doc_id")
@@ -145,12 +147,11 @@ def _spread_heavy_routes(passages: DataFrame, count: int, width: int, shards: in
 def _originals(width: int, memory_items: int, batches: Batches) -> Batches:
     """The runs of windows that no smaller id holds, of a shard's passages in the order of ids."""
     with spill_file(memory_items) as spool:
-        writer, length = None, 0
-        for batch in batches:
+        writer = None
+        for batch in in_slices(batches, "passage", memory_items):
             writer = writer or pa.ipc.new_stream(spool, batch.schema)
             writer.write_batch(batch)
-            length += int(_sizes(batch).sum())
-        if not length:
+        if writer is None:
             return
 
         def replay() -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -160,8 +161,8 @@ def _originals(width: int, memory_items: int, batches: Batches) -> Batches:
                 bounds = np.cumsum(np.append(bounds[-1], _sizes(batch)))
                 yield batch, bounds
 
-        text, holders = _concatenated(replay(), length, width, memory_items)
-        original = _first_occurrences(text, holders, width, memory_items)
+        text, holders = _concatenated(replay(), width, memory_items)
+        original = _first_occurrences(text, holders, width)
         for batch, bounds in replay():
             places = np.flatnonzero(original[bounds[0] : bounds[-1]]) + bounds[0]
             rows = np.searchsorted(bounds, places, "right") - 1
@@ -175,46 +176,46 @@ def _sizes(batch: pa.RecordBatch) -> np.ndarray:
     return pc.binary_length(batch["passage"]).to_numpy().astype(np.int64)
 
 
-def _concatenated(passages: Iterator, length: int, width: int, memory_items: int) -> tuple:
+def _concatenated(passages: Iterator, width: int, memory_items: int) -> tuple:
     """The shard's text, and for each byte the rank of its document if a window begins there."""
-    text = zeros(length + PADDING, np.uint8, memory_items)
-    holders = zeros(length, np.uint32, memory_items)
+    text, holders = SpillArray(np.uint8, memory_items), SpillArray(np.uint32, memory_items)
     rank, last_id = 0, 0
     for batch, bounds in passages:
-        part, sizes, ids = slice(bounds[0], bounds[-1]), np.diff(bounds), batch["doc_id"].to_numpy()
-        text[part] = np.frombuffer(b"".join(batch["passage"].to_pylist()), np.uint8)
+        sizes, ids = np.diff(bounds), batch["doc_id"].to_numpy()
+        text.extend([np.frombuffer(b"".join(batch["passage"].to_pylist()), np.uint8)])
         ranks = rank + np.cumsum(ids != np.append(last_id, ids[:-1]))
         values = np.column_stack([ranks, np.full(len(ids), _NO_WINDOW)])
         counts = np.column_stack([sizes - width + 1, np.full(len(ids), width - 1)])
-        holders[part] = np.repeat(values.ravel().astype(np.uint32), counts.ravel())
+        holders.extend([np.repeat(values.ravel().astype(np.uint32), counts.ravel())])
         rank, last_id = ranks[-1], ids[-1]
     return text, holders
 
 
-def _first_occurrences(
-    text: np.ndarray, holders: np.ndarray, width: int, memory_items: int
-) -> np.ndarray:
+def _first_occurrences(text: SpillArray, holders: SpillArray, width: int) -> SpillArray:
     """Whether each window belongs to the first document among the suffixes that begin with it."""
-    suffixes, prefixes = suffix_array(text, width, memory_items)
-    parts = blocks(len(suffixes), max(1, memory_items // 16))
+    suffixes, prefixes = suffix_array(text, width)
+    by_suffix = holders.pick(suffixes)
 
-    def groups() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def groups() -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         group = np.zeros(1, np.int64)
-        for part in parts:
+        for part in suffixes.parts():
             group = group[-1] + np.cumsum(prefixes[part] < width)
-            yield suffixes[part], holders[suffixes[part]], group
+            yield part, by_suffix[part], group
 
-    least, open_group = zeros(len(suffixes) + 1, np.uint32, memory_items), 0
+    least, open_group = text.sibling(np.uint32), 0
     for _, holder, group in groups():
-        firsts = run_starts(group)
-        minima = np.minimum.reduceat(holder, firsts)
+        minima = np.minimum.reduceat(holder, run_starts(group))
         if group[0] == open_group:
-            minima[0] = min(minima[0], least[open_group])
-        least[group[firsts]], open_group = minima, group[-1]
-    original = zeros(len(suffixes), np.bool_, memory_items)
-    for places, holder, group in groups():
-        original[places[(holder == least[group]) & (holder != _NO_WINDOW)]] = True
-    return original
+            minima[:1] = np.minimum(minima[:1], least[open_group : open_group + 1])
+        least.write(int(group[0]), minima)
+        open_group = group[-1]
+
+    def originals() -> Iterator[tuple[np.ndarray, bool]]:
+        for part, holder, group in groups():
+            first = least[group[0] : group[-1] + 1].take(group - group[0])
+            yield suffixes[part].compress((holder == first) & (holder != _NO_WINDOW)), True
+
+    return text.sibling(np.bool_, len(text)).scatter(originals())
 
 
 def _ranges(lists: pa.ListArray) -> list[np.ndarray]:

@@ -1,343 +1,162 @@
 """Suffix arrays with common-prefix lengths, by induced sorting in external memory.
 
-A suffix is *falling* if it is larger than the next one and *rising* otherwise; a *valley* is a
-rising suffix after a falling one. The order of the valleys induces that of the falling suffixes,
-and theirs that of the rising ones (Nong, Zhang and Chan, 2009). The valleys are ordered by the
-same procedure on a text of at most half the length.
+``induction`` derives the order of all suffixes from that of the valleys. The valleys are ordered by
+the same procedure on a text of at most half the length: the names of the stretches between them.
+The common prefixes of that text tell where those of the valleys have to be looked for.
 
-As in Bingmann, Fischer and Osipov (2013), a pass takes suffix tuples from a priority queue on disk
-and queues their predecessors, each with the prefix that it shares with the tuple before it. Tuples
-move in blocks. Texts and results longer than ``memory_items`` are mapped to files, so a task
-allocates the same memory for a shard of any size. Unlike in that paper, tuples don't carry their
-symbols: those are read from the mapped text, which is fastest while it fits the page cache.
+Every array is a ``SpillArray``, which is scanned or permuted as a whole. So a task needs the same
+memory for a text of any size, and doesn't depend on the page cache.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import closing
-from typing import NamedTuple
 
 import numpy as np
 
-from tallyway.llm.rows import stable_order
-from tallyway.llm.spill import SpillQueue, zeros
+from tallyway.llm.induction import Induction
+from tallyway.llm.spill import SpillArray, blocks
 
-# A text is followed by this many spare symbols, so that 64 bits can be read from each of its own.
-PADDING = 8
-# A queued tuple is its position, then one bit for a seed, then its common prefix in these bits.
-_PREFIX_BITS = 16
-MAX_PREFIX = (1 << _PREFIX_BITS) - 1
-# Tuples per block: what the processor's cache holds, unless a text would need too many blocks.
-_BLOCK, _MAX_BLOCKS = 1 << 16, 256
+# Two suffixes that share at least ``known`` symbols and at most ``limit``, and their result's slot.
+_PAIR = np.dtype([(name, np.int64) for name in ("slot", "left", "right", "known", "limit")])
+# Symbols that a pair's first comparison covers. Each further one covers this many times more.
+_FIRST_WIDTH, _GROWTH = 8, 6
 
 
-class _Tuples(NamedTuple):
-    """Suffixes in order. A ``prefix`` of 0 stands for one that is not known yet."""
-
-    position: np.ndarray
-    prefix: np.ndarray
-    seed: np.ndarray
-
-    def take(self, which: np.ndarray) -> _Tuples:
-        return _Tuples(*(field[which] for field in self))
-
-    def packed(self) -> np.ndarray:
-        return (self.position << 1 | self.seed) << _PREFIX_BITS | self.prefix
-
-    @classmethod
-    def unpacked(cls, items: np.ndarray) -> _Tuples:
-        return cls(items >> _PREFIX_BITS + 1, items & MAX_PREFIX, items & MAX_PREFIX + 1 > 0)
-
-    @classmethod
-    def of(cls, position: np.ndarray, seed: bool, prefix: np.ndarray | None = None) -> _Tuples:
-        known = np.zeros_like(position) if prefix is None else prefix
-        return cls(position, known, np.full(len(position), seed))
-
-
-def suffix_array(
-    padded: np.ndarray, max_prefix: int, memory_items: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted suffixes of bytes that end in ``PADDING`` spare ones, and their common prefixes.
+def suffix_array(text: SpillArray, max_prefix: int) -> tuple[SpillArray, SpillArray]:
+    """The sorted suffixes of a text of bytes, and their common prefixes.
 
     A suffix's common prefix is what it shares with the one before, counted up to ``max_prefix``.
     """
-    length = len(padded) - PADDING
-    block = _block_size(length, memory_items)
-    counts = sum(np.bincount(padded[part], minlength=256) for part in blocks(length, block))
-    samples = np.searchsorted(np.cumsum(counts), np.arange(0, length, block), "right")
-    return _Level(padded, samples, memory_items).sort(max_prefix)
-
-
-def blocks(length: int, size: int) -> list[slice]:
-    """Consecutive slices that cover a length."""
-    return [slice(start, min(start + size, length)) for start in range(0, length, size)]
-
+    return _sort(Induction(text), max_prefix)
 
-class _Level:
-    """One text of the recursion. ``samples`` holds the first of each block of its sorted symbols.
 
-    The alphabet is cut into *pages*, the priorities of the queue: a frequent symbol alone, or a
-    range of symbols with under two blocks of suffixes, which are ordered in memory.
-    """
-
-    def __init__(self, padded: np.ndarray, samples: np.ndarray, memory_items: int):
-        self.text, self.length = padded, len(padded) - PADDING
-        self.words = np.ndarray(self.length + 1, "<u8", padded, strides=padded.strides)
-        self.memory_items = memory_items
-        self.block = _block_size(self.length, memory_items)
-        frequent = samples[1:][samples[1:] == samples[:-1]]
-        starts = np.union1d(samples, frequent + 1)
-        self.pages = starts[starts <= np.iinfo(padded.dtype).max].astype(padded.dtype)
-        self.alone = np.isin(self.pages, frequent).tolist()
-
-    def sort(self, max_prefix: int) -> tuple[np.ndarray, np.ndarray]:
-        suffixes, prefixes = self._array(self.length), self._array(self.length + 1, np.uint16)
-        end = self.length
-        for found in self._induce(self._sorted_valleys(max_prefix), max_prefix) if end else ():
-            start = end - len(found.position)
-            suffixes[start:end] = found.position[::-1]
-            prefixes[start + 1 : end + 1] = found.prefix[::-1]
+def _sort(induction: Induction, max_prefix: int) -> tuple[SpillArray, SpillArray]:
+    text, end = induction.text, len(induction.text)
+    suffixes, prefixes = text.sibling(np.int64, end), text.sibling(np.uint16, end)
+    if end:
+        for found in induction.induce(*_sorted_valleys(induction, max_prefix), max_prefix):
+            start = end - len(found)
+            suffixes.write(start, found["position"][::-1])
+            prefixes.write(start + 1, found["prefix"][::-1][: len(text) - start - 1])
             end = start
-        return suffixes, prefixes[:-1]
-
-    def _sorted_valleys(self, max_prefix: int) -> Iterator[_Tuples]:
-        """Order the valleys by sorting the text made of the names of the stretches between them."""
-        valleys = self._valleys()
-        count = len(valleys) - 1
-        order = self._sorted_stretches(valleys)
-        reduced, samples, names = self._name_stretches(valleys, order)
-        if names < count:
-            # A name stands for at least two symbols.
-            deeper = _Level(reduced, samples, self.memory_items)
-            order, equal_names = deeper.sort((max_prefix + 1) // 2)
-        else:
-            equal_names = self._array(count, np.uint16)
-        for part in blocks(count, self.block):
-            # Equal names prove a prefix as long as their stretches. It ends within the next one.
-            starts = valleys.take(order[part])
-            proven = valleys.take(order[part] + equal_names[part]) - starts
-            proven = np.minimum(proven, max_prefix)
-            earlier = np.append(valleys[order[part.start - 1] if part.start else -1], starts[:-1])
-            rest = self._compare(earlier + proven, starts + proven, max_prefix - proven)
-            yield _Tuples.of(starts, True, proven + rest)
-
-    def _valleys(self) -> np.ndarray:
-        """The valleys in text order, and then the length of the text."""
-        valleys, count, turns = self._array(self.length // 2 + 1), 0, np.empty(0, np.int64)
-        for part in blocks(self.length - 1, self.block):
-            changes = np.flatnonzero(self.text[part] != self.text[1:][part]) + part.start + 1
-            turns = np.concatenate([turns[-1:], changes])
-            up = self.text[turns] > self.text[turns - 1]
-            found = turns[:-1][up[1:] & ~up[:-1]]
-            valleys[count : count + len(found)] = found
-            count += len(found)
-        valleys[count] = self.length
-        return valleys[: count + 1]
-
-    def _sorted_stretches(self, valleys: np.ndarray) -> np.ndarray:
-        """The numbers of the valleys, ordered by the text from each one to the next."""
-        end = len(valleys) - 1
-        order, number = self._array(end), self._array(self.length // 2 + 1)
-        for part in blocks(end, self.block):
-            number[valleys[part] >> 1] = np.arange(part.start, part.stop)
-        unordered = (_Tuples.of(valleys[part], True) for part in blocks(end, self.block))
-        for found in self._induce(unordered, max_prefix=0):
-            rising = found.position.compress(~found.seed & (found.position > 0))
-            passed = rising.compress(self.text.take(rising - 1) > self.text.take(rising))
-            order[end - len(passed) : end] = number[passed[::-1] >> 1]
-            end -= len(passed)
-        return order
-
-    def _name_stretches(self, valleys: np.ndarray, order: np.ndarray) -> tuple:
-        """The text of the stretches' ranks, the samples of its symbols, and how many differ."""
-        reduced, samples, names = self._array(len(order) + PADDING, np.uint32), [], 0
-        for part in blocks(len(order), _block_size(len(order), self.memory_items)):
-            numbers = order[max(part.start - 1, 0) : part.stop]
-            starts = valleys[numbers]
-            sizes = valleys[numbers + 1] - starts + 1
-            limits = np.where(sizes[1:] == sizes[:-1], sizes[1:], 0)
-            differs = self._compare(starts[:-1], starts[1:], limits) < sizes[1:]
-            ranks = names - 1 + np.cumsum(differs if part.start else np.append(True, differs))
-            reduced[order[part]] = ranks
-            samples.append(ranks[0])
-            names = int(ranks[-1]) + 1
-        if names > np.iinfo(reduced.dtype).max:
-            raise OverflowError("the shard is too large for 32-bit names; use smaller shards")
-        return reduced, np.array(samples, np.int64), names
-
-    def _induce(self, valleys: Iterable[_Tuples], max_prefix: int) -> Iterator[_Tuples]:
-        """All suffixes, largest first, as far as the order of the valleys determines theirs."""
-        falling, count = self._array(self.length + 1), 0
-        for found in self._pass(valleys, 1, max_prefix):
-            items = found.packed().compress(~found.seed)
-            falling[count : count + len(items)] = items
-            count += len(items)
-        # In reverse, a suffix's common prefix is the one that was stored with its successor.
-        backward = (
-            _Tuples.of(
-                _Tuples.unpacked(falling[part][::-1]).position,
-                True,
-                falling[1:][part][::-1] & MAX_PREFIX,
-            )
-            for part in reversed(blocks(count, self.block))
-        )
-        yield from self._pass(backward, -1, max_prefix)
-
-    def _pass(self, seeds: Iterable[_Tuples], sign: int, max_prefix: int) -> Iterator[_Tuples]:
-        """The seeds and all that they induce, ascending for a ``sign`` of 1, else descending."""
-        with closing(SpillQueue(self.memory_items)) as queue:
-
-            def push(items: np.ndarray, symbols: np.ndarray, seed: bool, done: int = -1) -> None:
-                cuts = np.append(symbols.searchsorted(self.pages), len(symbols))
-                for page in np.flatnonzero(cuts[1:] > cuts[:-1]).tolist():
-                    # A frequent symbol's seeds wait until it has no induced suffixes left.
-                    if (alone := self.alone[page]) or page != done:
-                        priority = 2 * sign * page + (seed and alone)
-                        queue.push(priority, items[cuts[page] : cuts[page + 1]])
-
-            if sign > 0:
-                # The empty suffix is the least of all, and induces the last symbol.
-                end = np.array([self.length - 1])
-                push(_Tuples.of(end, False).packed(), self.text[end], False)
-            for block in seeds:
-                order = stable_order(symbols := self.text.take(block.position))
-                push(block.packed()[order], symbols[order], True)
-            last, turns = self.length, Counter()
-            while queue:
-                priority, items = queue.pop(2 * self.block)
-                page = sign * (priority // 2)
-                found = inducers = _Tuples.unpacked(items)
-                if not self.alone[page]:
-                    found = inducers = self._order_page(found, page, sign)
-                elif (reach := min(turns[priority], self.block // len(items))) > 1:
-                    found, inducers = self._unroll_runs(found, page, sign, reach)
-                turns[priority] += max(1, len(found.position) // len(items))
-                if max_prefix:
-                    self._complete_prefixes(found, last, max_prefix)
-                    last = found.position[-1]
-                yield found
-                push(*self._predecessors(inducers, sign, max_prefix), False, page)
-
-    def _inducing(self, block: _Tuples, sign: int) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each tuple induces its predecessor in this pass, and that one's symbol."""
-        before, own = self.text.take(block.position - 1), self.text.take(block.position)
-        onward = before > own if sign > 0 else before < own
-        return (onward | (before == own) & ~block.seed) & (block.position > 0), before
-
-    def _predecessors(self, block: _Tuples, sign: int, max_prefix: int) -> tuple:
-        """The packed tuples that a block induces, and their symbols, which are in order.
-
-        Neighbours with one symbol share it and then the least prefix between their inducers.
-        """
-        induces, before = self._inducing(block, sign)
-        which = np.flatnonzero(induces)
-        which = which[stable_order(before.take(which))]
-        induced, symbols = _Tuples.of(block.position[which] - 1, False), before.take(which)
-        if max_prefix and len(earlier := np.flatnonzero(symbols[1:] == symbols[:-1])):
-            between = _range_minima(block.prefix[1:], which[earlier], which[1:][earlier])
-            induced.prefix[1:][earlier] = np.minimum(between, max_prefix - 1) + 1
-        return induced.packed(), symbols
-
-    def _chains(self, block: _Tuples, page: int, sign: int, reach: int) -> np.ndarray:
-        """Whether each tuple induces its first ``reach`` predecessors without leaving the page."""
-        low = self.pages[page]
-        span = self.pages[page + 1] - 1 - low if page + 1 < len(self.pages) else ~low
-        places = np.maximum(block.position - np.arange(reach)[:, None], 0)
-        induces, before = self._inducing(block._replace(position=places), sign)
-        # Symbols are unsigned, so those below the page wrap around to beyond it.
-        stays = induces & (before - low <= span)
-        return np.logical_and.accumulate(stays) if reach > 1 else stays
-
-    def _unroll_runs(self, queued: _Tuples, page: int, sign: int, reach: int) -> tuple:
-        """Follow the runs of a frequent symbol for ``reach`` more turns of the queue at once.
-
-        Returns the tuples twice: as they are, and with only the last turn able to continue a run.
-        """
-        chains = self._chains(queued, page, sign, reach)
-        turn, which = np.nonzero(np.vstack([np.ones_like(queued.seed), chains]))
-        found = queued.take(which)
-        found = found._replace(position=found.position - turn, prefix=found.prefix * (turn == 0))
-        return found, found._replace(seed=found.seed | (turn < reach))
-
-    def _order_page(self, queued: _Tuples, page: int, sign: int) -> _Tuples:
-        """Put a page's tuples in order, together with those that they induce within the page."""
-        total = count = len(queued.position)
-        ends, numbers = queued, np.arange(count)
-        generations, inducers = [queued], [numbers]
-        while width := len(numbers):
-            # Most chains end at once. The few that go on are followed ever further in one go.
-            reach = max(1, min(1 << len(generations) >> 3, self.block // width))
-            cells = np.flatnonzero(self._chains(ends, page, sign, reach))
-            turn, which = np.divmod(cells, width)
-            generations.append(_Tuples.of(ends.position[which] - turn - 1, False))
-            above = total + cells.searchsorted(cells - width) if reach > 1 else 0
-            inducers.append(np.where(turn, above, numbers[which]))
-            going = np.flatnonzero(turn == reach - 1)
-            ends, numbers, total = generations[-1].take(going), total + going, total + len(cells)
-        whole = _Tuples(*map(np.concatenate, zip(*generations, strict=True)))
-        # Within a symbol: those induced by earlier pages, those induced here, then the seeds.
-        key = 3 * sign * self.text.take(whole.position).astype(np.int64) + np.uint8(2) * whole.seed
-        key[count:] += 1
-        order = stable_order(key)
-        tied = np.flatnonzero(order >= count)
-        return whole.take(_order_by_inducers(order, tied, key, np.concatenate(inducers)))
-
-    def _complete_prefixes(self, block: _Tuples, last: int, max_prefix: int) -> None:
-        """Compare the neighbours whose common prefix no tuple brought along."""
-        unknown = np.flatnonzero(block.prefix == 0)
-        left, right = np.append(last, block.position)[unknown], block.position[unknown]
-        limits = max_prefix * (self.text[left] == self.text[right])
-        block.prefix[unknown] = self._compare(left, right, limits)
-
-    def _compare(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """The common prefix of each pair of suffixes, up to its limit."""
-        limits = np.minimum(limits, self.length - np.maximum(left, right))
-        shared, going, skip = limits.copy(), np.flatnonzero(limits > 0), 0
-        left, right, room = left.take(going), right.take(going), limits.take(going)
-        while len(going):
-            differing = self.words[skip:][left] ^ self.words[skip:][right]
-            equal_bits = np.bitwise_count(~differing & differing - np.uint64(1))
-            shared[going] = (equal_bits // (8 * self.text.itemsize)).astype(np.int64) + skip
-            skip += 8 // self.text.itemsize
-            more = np.flatnonzero((differing == 0) & (room > skip))
-            going, left, right, room = (column.take(more) for column in (going, left, right, room))
-        return np.minimum(shared, limits)
-
-    def _array(self, length: int, dtype: type = np.int64) -> np.ndarray:
-        return zeros(length, dtype, self.memory_items)
-
-
-def _block_size(length: int, memory_items: int) -> int:
-    return max(1, min(max(_BLOCK, length // _MAX_BLOCKS), memory_items // 8))
-
-
-def _order_by_inducers(
-    order: np.ndarray, tied: np.ndarray, keys: np.ndarray, inducer: np.ndarray
+    return suffixes, prefixes
+
+
+def _sorted_valleys(induction: Induction, max_prefix: int) -> tuple[SpillArray, SpillArray]:
+    """The valleys in the order of their suffixes, and their common prefixes."""
+    text = induction.text
+    valleys = text.sibling(np.int64).extend(_valleys(text))
+    order, equal_names = _sorted_numbers(induction, valleys, max_prefix)
+    starts = valleys.pick(order)
+    # Equal names prove a prefix as long as their stretches. It mostly ends within the next one.
+    ends = valleys.pick(map(np.add, order, equal_names))
+    pairs = (_pairs(starts, part, ends[part] - starts[part], max_prefix) for part in starts.parts())
+    return starts, text.sibling(np.uint16, len(starts)).scatter(_common_prefixes(text, pairs))
+
+
+def _valleys(text: SpillArray) -> Iterator[np.ndarray]:
+    """The valleys in text order."""
+    turns, up = np.empty(0, np.int64), np.empty(0, np.bool_)
+    for part in blocks(len(text) - 1, text.block):
+        symbols = text[part.start : part.stop + 1]
+        changes = np.flatnonzero(symbols[1:] != symbols[:-1])
+        turns = np.append(turns[-1:], changes + part.start + 1)
+        up = np.append(up[-1:], symbols[1:].take(changes) > symbols.take(changes))
+        yield turns[:-1].compress(up[1:] & ~up[:-1])
+
+
+def _sorted_numbers(
+    induction: Induction, valleys: SpillArray, max_prefix: int
+) -> tuple[SpillArray, SpillArray]:
+    """The valleys' numbers in the order of their suffixes, and stretches that neighbours share."""
+    order, distinct = _sorted_stretches(induction, valleys)
+    samples, names = [], 0
+
+    def ranks() -> Iterator[np.ndarray]:
+        nonlocal names
+        for block in distinct:
+            own = names - 1 + np.cumsum(block)
+            samples.append(own[0])
+            names = int(own[-1]) + 1
+            yield own
+
+    reduced = valleys.sibling(np.uint32, len(order)).scatter(zip(order, ranks(), strict=True))
+    if names == len(order):
+        return order, order.sibling(np.uint16, len(order))
+    if names > np.iinfo(reduced.dtype).max:
+        raise OverflowError("the shard is too large for 32-bit names; use smaller shards")
+    del order
+    # A name stands for at least two symbols.
+    return _sort(Induction(reduced, np.array(samples)), (max_prefix + 1) // 2)
+
+
+def _sorted_stretches(induction: Induction, valleys: SpillArray) -> tuple[SpillArray, SpillArray]:
+    """The valleys' numbers by the text up to the next one, and if that differs from the last."""
+    text, end = induction.text, len(valleys)
+    starts = text.sibling(np.int64, end)
+    for found in induction.induce(valleys, text.sibling(np.uint16), max_prefix=0):
+        before, own = induction.symbols(found)
+        positions = found["position"]
+        passed = positions.compress((before > own) & ~found["seed"] & (positions > 0))
+        end -= len(passed)
+        starts.write(end, passed[::-1])
+    # Valleys are never neighbours, so half of its position identifies one.
+    numbered = ((valleys[part] >> 1, np.arange(part.start, part.stop)) for part in valleys.parts())
+    number = text.sibling(np.int64, len(text) // 2 + 1).scatter(numbered)
+    order = number.pick((positions >> 1 for positions in starts))
+    del number
+    ends = valleys.pick((numbers + 1 for numbers in order))
+
+    def sizes(part: slice) -> np.ndarray:
+        """The size of each stretch if the one before has it too. The text's last has no equal."""
+        both = slice(part.start - 1, part.stop)
+        own = ends[both] - starts[both]
+        return np.where((own[1:] == own[:-1]) & (own[1:] > 0), own[1:] + 1, 0)
+
+    pairs = (_pairs(starts, part, 0, sizes(part)) for part in starts.parts())
+    shared = text.sibling(np.int64, len(starts)).scatter(_common_prefixes(text, pairs))
+    distinct = (shared[part] < np.maximum(sizes(part), 1) for part in starts.parts())
+    return order, text.sibling(np.bool_).extend(distinct)
+
+
+def _pairs(
+    starts: SpillArray, part: slice, known: np.ndarray | int, limit: np.ndarray | int
 ) -> np.ndarray:
-    """Settle the ``tied`` places of an order by the inducers' ranks, doubling the look-ahead."""
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    keys = keys[order[tied]]
-    while len(tied):
-        first = np.append(True, keys[1:] != keys[:-1])
-        rank[order[tied]] = np.maximum.accumulate(tied * first)
-        tied = tied[~(first & np.append(first[1:], True))]
-        members = order[tied]
-        keys = rank[members] * len(order) + rank[inducer[members]]
-        inducer[members] = inducer[inducer[members]]
-        by_key = stable_order(keys)
-        order[tied], keys = members[by_key], keys[by_key]
-    return order
-
-
-def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least value in each range, from a table of the minima of all spans of 2**k values."""
-    level = np.frexp((ends - starts).astype(np.float64))[1].astype(np.int64) - 1
-    table = np.empty((level.max() + 1, len(values)), np.uint16)
-    table[0] = values
-    for k in range(level.max()):
-        np.minimum(table[k, : -(1 << k)], table[k, 1 << k :], out=table[k + 1, : -(1 << k)])
-    flat, row = table.ravel(), level * len(values)
-    return np.minimum(flat[row + starts], flat[row + ends - (1 << level)])
+    """Each of some suffixes with the one before it. The first of all shares nothing."""
+    both, pairs = starts[part.start - 1 : part.stop], np.empty(part.stop - part.start, _PAIR)
+    pairs["slot"] = np.arange(part.start, part.stop)
+    pairs["left"], pairs["right"] = both[:-1], both[1:]
+    pairs["known"], pairs["limit"] = known, limit
+    pairs["limit"][0] *= part.start > 0
+    return pairs
+
+
+def _common_prefixes(text: SpillArray, pairs: Iterable[np.ndarray]) -> Iterator[tuple]:
+    """The slots and common prefixes of pairs, from passes over the text with ever wider windows."""
+    width = _FIRST_WIDTH
+    while True:
+        undecided = text.sibling(_PAIR)
+        for block in pairs:
+            room = len(text) - np.maximum(block["left"], block["right"])
+            limits = np.minimum(block["limit"], room)
+            done = block["known"] >= limits
+            yield block["slot"].compress(done), limits.compress(done)
+            undecided.extend([block.compress(~done)])
+        if not len(undecided):
+            return
+        pairs = _compare(text, undecided, width)
+        width = max(width, min(_GROWTH * width, text.block))
+
+
+def _compare(text: SpillArray, pairs: SpillArray, width: int) -> Iterator[np.ndarray]:
+    """The pairs after a look at their next ``width`` symbols."""
+    left = text.gather((block["left"] + block["known"] for block in pairs), width)
+    right = text.gather((block["right"] + block["known"] for block in pairs), width)
+    for part in blocks(len(pairs), 1 + pairs.block * _FIRST_WIDTH // width):
+        block, differs = pairs[part], left[part] != right[part]
+        first = differs.argmax(axis=1)
+        ends = np.where((first > 0) | differs[:, 0], block["known"] + first, block["limit"])
+        block["limit"] = np.minimum(block["limit"], ends)
+        block["known"] += width
+        yield block

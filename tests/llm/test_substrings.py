@@ -2,26 +2,50 @@ from __future__ import annotations
 
 import random
 import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from os.path import commonprefix
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyway.llm.spill import SpillQueue
+from tallyway.llm import parcels
+from tallyway.llm.spill import SpillArray, SpillQueue, split_by_hash
 from tallyway.llm.substrings import remove_repeated_passages
-from tallyway.llm.suffix_array import PADDING, suffix_array
+from tallyway.llm.suffix_array import suffix_array
 from tests.llm.support import assert_extras_kept, awkward_texts, documents, prose
 from tests.support import as_if_large, assert_same
 
+STATUS = Path("/proc/self/status")
 REPETITIVE = st.lists(
     st.tuples(st.lists(st.sampled_from([0, 1, 2, 255]), max_size=9), st.integers(1, 12)), max_size=6
 ).map(lambda parts: b"".join(bytes(unit) * times for unit, times in parts))
 
 
 def sort_suffixes(text: bytes, max_prefix: int, memory_items: int):
-    return suffix_array(np.frombuffer(text + bytes(PADDING), np.uint8), max_prefix, memory_items)
+    stored = SpillArray(np.uint8, memory_items).extend([np.frombuffer(text, np.uint8)])
+    return suffix_array(stored, max_prefix)
+
+
+def whole(array: SpillArray) -> np.ndarray:
+    return array[0 : len(array)]
+
+
+def resident_growth(megabytes: int, memory_items: int) -> int:
+    """How many more bytes are resident for a long text than for one that just fills the memory."""
+
+    def peak_after(size: int) -> int:
+        seeds = (number % 5 for number in range(size >> 16))
+        parts = (np.random.default_rng(seed).integers(97, 123, 1 << 16, np.uint8) for seed in seeds)
+        suffix_array(SpillArray(np.uint8, memory_items).extend(parts), 50)
+        return int(STATUS.read_text().partition("VmHWM:")[2].split()[0]) << 10
+
+    filled = peak_after(8 * memory_items)
+    return peak_after(megabytes << 20) - filled
 
 
 def plain_cuts(rows: list[tuple], width: int) -> list[tuple]:
@@ -45,7 +69,7 @@ def plain_cuts(rows: list[tuple], width: int) -> list[tuple]:
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(REPETITIVE | st.binary(max_size=200), st.sampled_from([1, 7, 50]), st.integers(3, 20))
 def test_induced_sorting_matches_plain_sorting(text, max_prefix, memory_bits):
-    suffixes, prefixes = sort_suffixes(text, max_prefix, 1 << memory_bits)
+    suffixes, prefixes = map(whole, sort_suffixes(text, max_prefix, 1 << memory_bits))
     expected = sorted(text[start:] for start in range(len(text)))
     assert [text[start:] for start in suffixes] == expected
     shared = (len(commonprefix(pair)) for pair in zip([b"", *expected], expected, strict=False))
@@ -54,15 +78,74 @@ def test_induced_sorting_matches_plain_sorting(text, max_prefix, memory_bits):
 
 def test_a_text_far_larger_than_the_memory_is_sorted_on_disk():
     text = (prose(1, 50_000) * 2).encode()
-    in_memory = sort_suffixes(text, 50, 1 << 22)
+    in_memory = list(map(whole, sort_suffixes(text, 50, 1 << 22)))
     tracemalloc.start()
     on_disk = sort_suffixes(text, 50, 1 << 15)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert all(map(np.array_equal, on_disk, in_memory))
+    assert all(map(np.array_equal, map(whole, on_disk), in_memory))
     assert peak < in_memory[0].nbytes
 
 
+@pytest.mark.skipif(not STATUS.exists(), reason="needs the kernel's figure of resident memory")
+def test_resident_memory_stays_level_as_the_text_grows():
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh:
+        assert fresh.submit(resident_growth, 4, 1 << 17).result() < 3 << 20
+
+
+def test_induction_hardly_goes_back_to_the_text():
+    text = (prose(2, 20_000) * 2).encode()
+    with patch.object(SpillArray, "peek", autospec=True, side_effect=SpillArray.peek) as peek:
+        sort_suffixes(text, 50, 1 << 16)
+    assert sum(len(call.args[1]) for call in peek.call_args_list) < len(text) / 200
+
+
+@pytest.mark.parametrize("memory_items", [64, 1 << 12])
+def test_slopes_and_runs_longer_than_a_tuple_carries(memory_items):
+    slope = bytes(range(60))
+    names = b"".join(bytes([200, number]) for number in range(40))
+    text = (slope + slope[::-1] + b"z" * 90 + names + b"ab" * 70 + names[::-1] + b"\0" * 80) * 2
+    suffixes, prefixes = map(whole, sort_suffixes(text, 50, memory_items))
+    expected = sorted(text[start:] for start in range(len(text)))
+    assert [text[start:] for start in suffixes] == expected
+    shared = (len(commonprefix(pair)) for pair in zip([b"", *expected], expected, strict=False))
+    assert prefixes.tolist() == [min(length, 50) for length in shared]
+
+
+@pytest.mark.parametrize("memory_items", [16, 1 << 20])
+def test_scattered_access_gives_the_same_on_disk_and_in_memory(memory_items):
+    chance = np.random.default_rng(0)
+    values, order = chance.integers(1, 1 << 32, 1_000, np.uint32), chance.permutation(1_000)
+    entries = ((places, values[places]) for places in np.array_split(order, 7))
+    stored = SpillArray(np.uint32, memory_items, 1_000).scatter(entries)
+    assert np.array_equal(whole(stored), values)
+    assert np.array_equal(whole(stored.pick(np.array_split(order, 3))), values[order])
+    starts = np.append(chance.integers(0, 990, 300), [-5, -2, 998, 1_000])
+    expected = np.pad(values, 5)[starts[:, None] + np.arange(5, 10)]
+    assert np.array_equal(whole(stored.gather([starts], 5)), expected)
+    assert np.array_equal(stored.peek(starts[:300], 5), expected[:300])
+
+
+def test_a_split_keeps_hashes_together_in_parts_that_fit():
+    hashes = np.random.default_rng(0).integers(0, 1 << 32, 700, np.uint32)
+    hashes = np.concatenate([hashes, hashes[:300], np.full(500, 7, np.uint32)])
+    stored = SpillArray(np.uint32, 16).extend([hashes])
+    parts = [whole(part) for part in split_by_hash(stored, np.asarray)]
+    assert sorted(np.concatenate(parts)) == sorted(hashes)
+    assert sum(len(set(part)) for part in parts) == len(set(hashes))
+    assert [set(part) for part in parts if len(part) > stored.page] == [{7}]
+
+
+def test_parcels_stay_few_however_many_buckets_there_are():
+    records = np.zeros(100_000, [("bucket", "i4"), ("value", "i8")])
+    records["value"] = np.arange(len(records))
+    records["bucket"] = records["value"] * 7_919 % parcels.MAX_BUCKETS
+    (packed,) = parcels.pack([records], span=parcels.FAN_OUT, lane=3)
+    assert packed["receiver"].to_pylist() == list(range(3, parcels.MAX_BUCKETS, parcels.FAN_OUT))
+    received = np.concatenate(list(parcels.unpack(records.dtype, [packed])))
+    assert np.array_equal(np.sort(received, order="value"), records)
+
+
 def test_the_queue_keeps_its_order_when_it_spills():
     queue = SpillQueue(memory_items=3)
     for priority, items in (5, [1, 2]), (-1, [3, 4]), (5, [5]), (5, [6, 7]):
@@ -102,5 +185,14 @@ def test_one_anchor_in_many_contexts_is_spread_and_stays_exact(spark):
     assert_same(result.select("doc_id", "spans", "kept"), plain_cuts(rows, 50))
 
 
+def test_anchors_that_take_two_hops_and_outgrow_the_memory(spark):
+    notice = "this notice stands in every single one of these made-up documents"
+    rows = [(n, f"{prose(n % 70, 40)} {notice} {prose(n, 15)}") for n in range(150)]
+    docs = documents(spark, rows).repartition(12)
+    with patch.object(parcels, "FAN_OUT", 3):
+        result = remove_repeated_passages(docs, memory_items=256, shard_bytes=9_000)
+    assert_same(result.select("doc_id", "spans", "kept"), plain_cuts(rows, 50))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
