@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.operators.graph.paths import best_routes
-from tallyway.operators.graph.search import single_vertex
+from tallyway.operators.graph.paths import tight_links
+from tallyway.operators.graph.search import Search, single_vertex, start_labels
 from tallyway.operators.graph.structure import cheapest_links
-from tallyway.operators.graph.traversal import STRIDE, Network
+from tallyway.operators.graph.traversal import Network
+from tallyway.operators.graph.trees import addresses, ancestors_at, common_ancestors, subtree_sizes
 from tallyway.operators.skew import lookup_each
 from tallyway.sources import scratch
 
@@ -22,40 +23,54 @@ def chokepoints(edges: DataFrame, source: str) -> DataFrame:
     route, kept as a mask of 64 places per row. A link rules out the places that its start's route
     doesn't share, and those that are ruled out for its start. Masks are combined by a bitwise and,
     so a hub's links are reduced where they are read.
+
+    Routes are known only by their addresses in ``trees``. The last chokepoints form a tree too, in
+    which a vertex cuts off all that lie below it.
     """
-    links = scratch.save(cheapest_links(edges.withColumn("weight", F.lit(1))))
-    routes = best_routes(links, single_vertex(edges.sparkSession, source))
-    routes = scratch.measure(routes.select("node", "path"))
-    compared = lookup_each(links, routes, {"src": "src_path", "dst": "dst_path"}).selectExpr(
-        "src",
-        "dst",
-        "size(array_intersect(src_path, dst_path)) as shared",
-        "size(dst_path) - 1 as own",
+    with Network(cheapest_links(edges.withColumn("weight", F.lit(1)))) as network:
+        links, addressed = network.links, addresses(_shortest_route_tree(network, source))
+    shared = common_ancestors(F.col("at_src"), F.col("at_dst"))
+    compared = lookup_each(links, addressed, {"src": "at_src", "dst": "at_dst"}).select(
+        "src", "dst", shared.alias("shared"), F.col("at_dst.depth").alias("own")
     )
-    words = "explode(sequence(0, size(path) - 1, 64)) as first"
-    masks = routes.rows.selectExpr("node", words, "-1L as mask", "true as active")
+    depths = addressed.rows.select("node", "address.depth")
+    words = "explode(sequence(0, depth, 64)) as first"
     with Network(compared) as network:
-        totals = {"active": 1}
-        while totals["active"]:
-            masks, totals = network.advance(masks, partial(_narrow, network), STRIDE)
+        masks = depths.selectExpr("node", words, "-1L as mask", "true as active")
+        masks = network.run(masks, partial(_narrow, network))
+    between_ends = f"mask & {_places_below('depth')} & ~{_places_below('1')}"
     passed = scratch.save(
-        masks.join(routes.rows, "node")
-        .selectExpr("*", "posexplode(slice(path, first + 1, 64)) as (bit, gate)")
-        .where("getbit(mask, bit) = 1 and first + bit > 0 and gate != node")
-        .selectExpr("node", "gate", "first + bit as place")
+        masks.join(depths.where("depth > 0"), "node")
+        .withColumn("mask", F.expr(between_ends))
+        .groupBy("node")
+        .agg(
+            F.sum(F.bit_count("mask")).alias("n_chokepoints"),
+            F.expr("max(if(mask = 0, null, first + length(bin(mask)) - 1)) as depth"),
+        )
     )
-    ahead = passed.groupBy("node").agg(
-        F.count("*").alias("n_chokepoints"), F.max_by("gate", "place").alias("last_chokepoint")
+    gates = ancestors_at(passed.where("depth is not null"), addressed).toDF("node", "parent")
+    dominated = scratch.save(passed.join(gates, "node", "left"))
+    return dominated.join(subtree_sizes(dominated), "node").selectExpr(
+        "node", "n_chokepoints", "parent as last_chokepoint", "size - 1 as n_cut_off"
     )
-    behind = passed.groupBy(F.col("gate").alias("node")).agg(F.count("*").alias("n_cut_off"))
-    reached = routes.rows.select("node").where(F.col("node") != source)
-    return reached.join(ahead, "node", "left").join(behind, "node", "left").fillna(0)
+
+
+def _shortest_route_tree(network: Network, source: str) -> DataFrame:
+    """``(node, depth, parent)`` for the source and all that it reaches over links of weight 1."""
+    start = start_labels(single_vertex(network.links.sparkSession, source))
+    hops = scratch.measure(Search(network).run(start))
+    last_legs = tight_links(network, hops, []).groupBy(F.col("dst").alias("node"))
+    reached = last_legs.agg(F.expr("int(min(total)) as depth"), F.min("src").alias("parent"))
+    return scratch.save(reached.union(start.selectExpr("node", "0", "null")))
+
+
+def _places_below(place: str) -> str:
+    return f"if({place} >= first + 64, -1L, ~shiftleft(-1L, greatest({place} - first, 0)))"
 
 
 def _narrow(network: Network, masks: DataFrame) -> DataFrame:
-    shared = "if(shared >= first + 64, -1L, ~shiftleft(-1L, greatest(shared - first, 0)))"
     own = "if(own < first + 64, shiftleft(1L, own - first), 0L)"
-    narrowed = f"bit_and(if(dst is null, mask, mask & {shared} | {own}))"
+    narrowed = f"bit_and(if(dst is null, mask, mask & {_places_below('shared')} | {own}))"
     return (
         network.visit(masks)
         .where("dst is null or own >= first")
