@@ -123,16 +123,20 @@ def _wanted_lists(index: LexicalIndex, asked: DataFrame, blocks: int) -> DataFra
         .groupBy(F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block"), "term")
         .agg(F.collect_list(F.struct("query", "count")).alias("askers"))
     )
-    described = askers.select("block", F.lit(DOCUMENTS).alias("term")).distinct()
-    vocabulary = askers.select("term").union(described.select("term")).distinct()
-    postings = lookup(index.postings.drop("n_occurrences"), vocabulary, ["term"], "semi")
+    rows = index.postings.drop("n_occurrences")
+    postings = lookup(rows, askers.select("term").distinct(), ["term"], "semi")
     frequencies = postings.groupBy("term").agg(F.sum("n_docs").alias("df"))
     weight = F.floor(1000 * F.ln(float(2 * index.n_documents + 2) / (2 * F.col("df") + 1)))
     weighted = askers.join(frequencies, "term").withColumn("weight", weight).where("weight > 0")
-    wanted = scratch.measure(weighted.unionByName(described, allowMissingColumns=True))
+    wanted = scratch.measure(weighted)
     if wanted.small:
-        return postings.join(F.broadcast(wanted.rows), "term")
-    return tiled_join(postings, wanted.rows, ["term"])
+        lists = postings.join(F.broadcast(wanted.rows), "term")
+    else:
+        lists = tiled_join(postings, wanted.rows, ["term"])
+    # Every block needs the wide row that describes a segment, so that one takes no join.
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    described = rows.where(F.col("term") == DOCUMENTS).withColumn("block", every_block)
+    return lists.unionByName(described, allowMissingColumns=True)
 
 
 def _rank(k: int, scoring: Bm25, n_documents: int, n_terms: int, batches: Batches) -> Batches:
