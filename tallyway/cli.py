@@ -102,6 +102,14 @@ def load(spark: SparkSession, kind: str, input_path: str, store_dir: str, **swit
     return LOADS[kind](read_placed_lines(spark, input_path), store_dir, **switches)
 
 
+def ledger(spark: SparkSession, store_dir: str, output_dir: str) -> dict[str, int]:
+    """Write what each file has added to a loaded store, and whether all its lines are there."""
+    files.require_absent(spark, output_dir)
+    _export(ingest.read_ledger(spark, store_dir), output_dir)
+    totals = "count(*) as n_files", "count_if(not balanced) as n_unbalanced"
+    return spark.read.parquet(output_dir).selectExpr(*totals).first().asDict()
+
+
 def merge(
     spark: SparkSession,
     kind: str,
@@ -259,6 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
     cutting.add_argument("--sources", nargs="+", required=True, help="where routes may start")
     command("backtest", backtest_lists, "log_path feed_path output_dir")
     command("load", load, "input_path store_dir --strict --append-only", LOADS)
+    command("ledger", ledger, "store_dir output_dir")
     command("unused-folders", unused_folders, "store_dir")
     command("summarize", summarize, in_out, SUMMARIES)
     command("train", train, in_out, MODELS)

@@ -62,6 +62,24 @@ def read_outcomes(spark: SparkSession, store_dir: str) -> DataFrame:
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+def read_ledger(spark: SparkSession, store_dir: str) -> DataFrame:
+    """A row for each file name that was loaded, to watch a feed and to audit its store.
+
+    ``n_versions`` counts the loads that took lines from the file, and ``n_rewrites`` those that
+    found it replaced instead of grown. ``n_lines`` is what the loads recorded, a line that was
+    finished later counting once. ``n_accepted`` and ``n_rejected`` are counted in the tables
+    themselves, and the file is ``balanced`` if they add up to it.
+    """
+    recorded = TableStore(spark, store_dir).read("files").groupBy("file_name").agg(
+        F.count("*").alias("n_versions"),
+        F.expr("count_if(grown_from is null) - 1 as n_rewrites"),
+        F.expr("sum(version.n_lines - coalesce(grown_from.n_lines, 0)) as n_lines"),
+    )
+    stored = _outcomes_per_file(read_outcomes(spark, store_dir))
+    both = recorded.join(stored, "file_name", "full").fillna(0)
+    return both.withColumn("balanced", F.expr("n_accepted + n_rejected = n_lines"))
+
+
 def _load(lines: DataFrame, parse: Parse, store_dir: str, strict: bool, append_only: bool) -> Load:
     store = TableStore(lines.sparkSession, store_dir)
     loads, columns = store.version(), lines.drop("place").columns
@@ -153,13 +171,16 @@ def _require_grown(versions: DataFrame, known: DataFrame) -> None:
         raise records.RejectedInputError(f"{rewritten.file_name} has lost or changed loaded lines")
 
 
-def _with_counts(versions: DataFrame, added: DataFrame) -> scratch.Measured:
+def _outcomes_per_file(parsed: DataFrame) -> DataFrame:
     ok = F.col("status") == records.OK
-    counts = added.groupBy("file_name").agg(
+    return parsed.groupBy("file_name").agg(
         F.count_if(ok).alias("n_accepted"), F.count_if(~ok).alias("n_rejected")
     )
+
+
+def _with_counts(versions: DataFrame, added: DataFrame) -> scratch.Measured:
     return scratch.measure(
-        versions.drop("seam", "seam_is_new").join(counts, "file_name"),
+        versions.drop("seam", "seam_is_new").join(_outcomes_per_file(added), "file_name"),
         n_accepted=F.expr("coalesce(sum(n_accepted), 0)"),
         n_rejected=F.expr("coalesce(sum(n_rejected), 0)"),
     )

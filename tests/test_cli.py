@@ -83,6 +83,8 @@ def test_a_bottleneck_and_a_load_of_a_grown_file(run, spark, edges, tmp_path, ca
         run("load ratings @in @store")
     loads = map(json.loads, capsys.readouterr().out.splitlines())
     assert [load["n_accepted"] for load in loads] == [3, 1]
+    assert run("ledger @store @ledger") == 0
+    assert json.loads(capsys.readouterr().out) == {"n_files": 1, "n_unbalanced": 0}
 
 
 def test_merge_starts_a_store(run, spark, edges, tmp_path):

@@ -77,3 +77,24 @@ def test_append_only_refuses_a_file_whose_loaded_lines_changed(spark, store):
     with pytest.raises(RejectedInputError, match="f has lost or changed"):
         load_edges(feed(spark, "f", "a,b,9", "a,b,2", "a,b,3"), store.root, append_only=True)
     assert store.version() == 1
+
+
+def test_the_ledger_counts_finished_lines_once_and_shows_rewrites(spark, store):
+    # Made-up edge lines. The last of the first version is cut off, and is rejected until finished.
+    for lines in ["bad", "a,b"], ["bad", "a,b,1", "a,b,1"], ["c,d,2"]:
+        load_edges(feed(spark, "f", *lines).union(feed(spark, "g", "x,y,3")), store.root)
+    expected = [("f", 3, 1, 4, 3, 1, True), ("g", 1, 0, 1, 1, 0, True)]
+    assert_same(ingest.read_ledger(spark, store.root), expected)
+
+
+def test_the_ledger_shows_rows_that_were_lost_or_never_loaded(spark, store):
+    load_edges(feed(spark, "f", "a,b,1", "a,b,2"), store.root)
+    renamed = store.read("accepted").replace("f", "stray", "file_name")
+    store.commit("by-hand", replace={"accepted": renamed})
+    expected = [("f", 1, 0, 2, 0, 0, False), ("stray", 0, 0, 0, 2, 0, False)]
+    assert_same(ingest.read_ledger(spark, store.root), expected)
+
+
+def test_the_ledger_of_an_empty_load_is_empty(spark, store):
+    load_ratings(feed(spark, "f"), store.root)
+    assert ingest.read_ledger(spark, store.root).isEmpty()
