@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -75,6 +76,25 @@ def open_lexical_index(spark: SparkSession, folder: str) -> LexicalIndex:
     return LexicalIndex(postings, *(total or 0 for total in totals))
 
 
+def combine_lexical_indexes(first: LexicalIndex, *others: LexicalIndex) -> LexicalIndex:
+    """Indexes that were built apart, such as one per day, as one. Nothing is rewritten.
+
+    Term weights are derived when searching, so results equal those of a single index of all the
+    documents. A document that is in two of the indexes counts twice, like any repeated row.
+    """
+    indexes, parts, free = [first, *others], [], 0
+    for index in indexes:
+        parts.append(index.postings.withColumn("segment", F.col("segment") + free))
+        segments = index.postings.where(F.col("term") == DOCUMENTS)
+        free += segments.agg(F.max("segment") + 1).first()[0] or 0
+    return LexicalIndex(
+        reduce(DataFrame.unionByName, parts),
+        sum(index.n_segments for index in indexes),
+        sum(index.n_documents for index in indexes),
+        sum(index.n_terms for index in indexes),
+    )
+
+
 def terms_of(text: Column) -> Column:
     """The terms of a text as the index spells them, repeats included."""
     folded = F.translate(text, ascii_uppercase, ascii_lowercase)

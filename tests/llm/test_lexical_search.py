@@ -10,7 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyway.llm import lexical_index, lexical_search
-from tallyway.llm.lexical_index import build_lexical_index, open_lexical_index
+from tallyway.llm.lexical_index import (
+    build_lexical_index,
+    combine_lexical_indexes,
+    open_lexical_index,
+)
 from tallyway.llm.lexical_search import Bm25, ScoredList, search, term_at_a_time
 from tests.llm.support import awkward_texts, documents, prose
 from tests.support import as_if_large, assert_same
@@ -72,6 +76,14 @@ def test_many_segments_and_blocks_of_a_stored_index(spark, tmp_path, monkeypatch
     assert index.n_segments > 15
 
 
+def test_indexes_built_apart_rank_like_one_of_all_documents(spark):
+    batches = CORPUS[:200], [], CORPUS[190:330], CORPUS[330:]
+    *earlier, newest = (build_lexical_index(documents(spark, batch)) for batch in batches)
+    index = combine_lexical_indexes(combine_lexical_indexes(*earlier), newest)
+    corpus = [row for batch in batches for row in batch]
+    assert_same(search(index, documents(spark, QUERIES, ITEMS)), plain_search(corpus, QUERIES, 10))
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=400)
 @given(
     st.lists(st.dictionaries(st.integers(0, 11), st.integers(0, 6), min_size=1), max_size=6),
