@@ -4,7 +4,7 @@ Identical conversations are collapsed into one *sequence*, with their number as
 ids as its end list. A sequence that is no proper prefix of another is a leaf. Nodes are then sums
 over the prefixes of the sequences, so any number of copies adds a single row to each node.
 
-Texts are read once and never shuffled. A prefix is known by a key of 128 bits, which adds up hashes
+Building the trie shuffles no text. A prefix is known by a key of 128 bits, which adds up hashes
 of its turns and their depths. Being a sum, it can be taken in many tasks for a huge conversation.
 """
 
@@ -26,6 +26,7 @@ from tallyway.sources import scratch
 # Ids in one row of an end list.
 PAGE_IDS = 1_000
 
+_TURN_ORDER = ["turn", "role", "digest"]
 _LANES = [f"lane_{number}" for number in range(4)]
 _DIGESTS = pa.schema([("node", pa.binary()), ("ends_sha256", pa.string())])
 
@@ -101,9 +102,26 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
     return found.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
+def with_last_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The nodes with the ``role`` and ``text`` of their last turn, which are null for the root.
+
+    ``turns`` are the rows that the trie was built from. Together with ``trie.ends`` the result
+    holds all their conversations, and a turn of a shared beginning only once.
+    """
+    spoken = turns.where("conv_id is not null").select(
+        F.col("conv_id").cast("long"),
+        "turn",
+        *(utf8(name).cast("string").alias(name) for name in ("role", "text")),
+        F.unhex(F.md5(utf8())).alias("digest"),
+    )
+    huge = hot_keys(spoken, ["conv_id"])
+    placed = totals_by_key(spoken, ["conv_id"], _TURN_ORDER, huge, depth=F.lit(1))
+    return trie.nodes.join(placed.drop("turn", "digest"), ["conv_id", "depth"], "left")
+
+
 def _prefixes(digests: DataFrame, huge: DataFrame | None) -> DataFrame:
     """``(conv_id, depth, node, parent, n_tokens)`` for every beginning but the empty one."""
-    placed = totals_by_key(digests, ["conv_id"], ["turn", "role", "digest"], huge, depth=F.lit(1))
+    placed = totals_by_key(digests, ["conv_id"], _TURN_ORDER, huge, depth=F.lit(1))
     # Hashes of 32 bits leave their sums room to grow.
     own = {
         lane: F.shiftright(F.xxhash64(F.lit(lane), "depth", "role", "digest"), 32)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyway.llm import prefix_trie
-from tallyway.llm.prefix_trie import build_prefix_trie, with_end_digests
+from tallyway.llm.prefix_trie import build_prefix_trie, with_end_digests, with_last_turns
 from tests.llm.support import documents, prose
 from tests.support import as_if_large, assert_same, frame, rows_of
 
@@ -95,7 +95,31 @@ def test_sizes_may_be_given_and_tied_turns_have_one_order(spark):
     assert_same(nodes.where("depth = 0").select("n_leaves", "saved_tokens"), [(1, 3)])
 
 
+def test_conversations_can_be_read_back_from_the_nodes_and_their_ends(spark):
+    tied = [(c, 0, "user", text) for c in (800, 801) for text in ("x", "yy", "zzz", "éééé")]
+    rows = [*chats(60), *AWKWARD, *tied, *((700, turn, "user", f"{turn}") for turn in range(40))]
+    turns = turns_table(spark, rows)
+    trie = build_prefix_trie(turns)
+    with as_if_large(spark):
+        nodes = {row.node: row for row in with_last_turns(trie, turns).collect()}
+
+    def said(node):
+        return [*said(nodes[node.parent]), (node.role, node.text)] if node.depth else []
+
+    def order(row):
+        _, turn, role, text = row
+        return turn is not None, turn, role or "", hashlib.md5((text or "").encode()).digest()
+
+    expected = defaultdict(list)
+    for conv_id, _, role, text in sorted((row for row in rows if row[0] is not None), key=order):
+        expected[conv_id].append((role or "", text or ""))
+    assert {c: said(nodes[node]) for node, _, ids in rows_of(trie.ends) for c in ids} == expected
+    assert all(node.n_tokens == len((node.text or "").encode()) for node in nodes.values())
+
+
 @pytest.mark.parametrize("turnless", [[], [4]])
 def test_an_empty_table(spark, turnless):
     trie = build_prefix_trie(frame(spark, [], TURNS), frame(spark, zip(turnless), "conv_id bigint"))
     assert_same(with_end_digests(trie).select(*COLUMNS, "ends_sha256"), plain_trie([], turnless))
+    texts = with_last_turns(trie, frame(spark, [], TURNS)).select("role", "text")
+    assert_same(texts, [(None, None)] * len(turnless))
