@@ -4,6 +4,7 @@ A word's automaton reads a term letter by letter, and its state is the band of e
 between what it has read and the word's prefixes of about that length. The next state depends only
 on where the word has that letter within the band, so one table serves as the automaton of every
 word (Schulz and Mihov, 2002). A branch of the trie is left as soon as no distance is small enough.
+As the band covers several prefixes of the word, the same walk finds stems that an ending follows.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import numpy as np
 from tallyway.llm.rows import spread
 
 MAX_EDITS = 2
+# A term that ends in this mark is a stem, behind which a word may have up to this many letters.
+STEM_MARK, MAX_ENDING = "-", 4
 # Pairs of a word and a trie node that take a step together.
 STEP_PAIRS = 1 << 18
 
@@ -41,27 +44,33 @@ _LEAST = _DISTANCES.min(axis=1)
 
 
 class LexiconTrie:
-    """Terms, each with the most edits that a word may be away from it, at most ``MAX_EDITS``."""
+    """Terms, each with the most edits that a word may be away from it, at most ``MAX_EDITS``.
+
+    A word is as near to a stem such as ``idiot-`` as it gets by losing an ending, or none.
+    """
 
     def __init__(self, budgets: Mapping[str, int]):
+        spellings = [term.removesuffix(STEM_MARK) for term in budgets]
         # In this order the children of a node follow each other.
-        prefixes = sorted({""} | {term[: n + 1] for term in budgets for n in range(len(term))})
+        prefixes = sorted({""} | {term[: n + 1] for term in spellings for n in range(len(term))})
         prefixes.sort(key=len)
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
         parents = [node_of[prefix[:-1]] for prefix in prefixes[1:]]
         self._first_child = 1 + np.searchsorted(parents, np.arange(len(prefixes) + 1))
         self._letter = np.array([ord(prefix[-1:] or " ") for prefix in prefixes], np.uint32)
         self._budgets = np.array([*budgets.values(), -1])
-        self._term = np.full(len(prefixes), -1)
+        # The whole word and the stem that end at each node, by the longest ending that they allow.
+        self._terms = {ending: np.full(len(prefixes), -1) for ending in (0, MAX_ENDING)}
         # Over the terms at or below a node: the largest budget, and the lengths of words in reach.
         self._most_edits, self._longest = np.zeros((2, len(prefixes)), np.int32)
         self._shortest = np.full(len(prefixes), np.iinfo(np.int32).max, np.int32)
         for number, (term, budget) in enumerate(budgets.items()):
-            path = [node_of[term[:length]] for length in range(len(term) + 1)]
-            self._term[path[-1]] = number
+            letters, ending = spellings[number], MAX_ENDING * term.endswith(STEM_MARK)
+            path = [node_of[letters[:length]] for length in range(len(letters) + 1)]
+            self._terms[ending][path[-1]] = number
             self._most_edits[path] = self._most_edits[path].clip(min=budget)
-            self._longest[path] = self._longest[path].clip(min=len(term) + budget)
-            self._shortest[path] = self._shortest[path].clip(max=len(term) - budget)
+            self._longest[path] = self._longest[path].clip(min=len(letters) + budget + ending)
+            self._shortest[path] = self._shortest[path].clip(max=len(letters) - budget)
 
     def nearest(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of the nearest term within its budget or -1, and the edits.
@@ -99,14 +108,17 @@ class LexiconTrie:
             alive = _LEAST[state] <= self._most_edits[node]
             word, node, state = word[alive], node[alive], state[alive]
             if len(word):
-                yield self._accepted(word, self._term[node], state, lengths[word] - depth - 1)
+                yield from self._accepted(word, node, state, lengths[word] - depth - 1)
                 pending.append((depth + 1, word, node, state))
 
     def _accepted(
-        self, word: np.ndarray, term: np.ndarray, state: np.ndarray, longer_by: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        ended = (term >= 0) & (abs(longer_by) <= MAX_EDITS)
-        word, term = word[ended], term[ended]
-        edits = _DISTANCES[state[ended], longer_by[ended] + MAX_EDITS]
-        near = edits <= self._budgets[term]
-        return word[near], term[near], edits[near]
+        self, word: np.ndarray, node: np.ndarray, state: np.ndarray, longer_by: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        for ending, terms in self._terms.items():
+            ended = np.flatnonzero(terms[node] >= 0)
+            unread = longer_by[ended, None] + MAX_EDITS - np.arange(_BAND)
+            allowed = (unread >= 0) & (unread <= ending)
+            edits = _DISTANCES[state[ended]].min(axis=1, where=allowed, initial=_TOO_FAR)
+            term = terms[node[ended]]
+            near = edits <= self._budgets[term]
+            yield word[ended][near], term[near], edits[near]

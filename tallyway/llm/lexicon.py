@@ -2,6 +2,8 @@
 
 Misspellings of a term inherit its weight, less and less with each edit, unless the documents say
 otherwise. Words that merely look like a term but are at home in clean text are listed as harmless.
+Where a language spreads an insult over many inflected forms, each too rare to be judged, their
+counts are pooled and their common stem becomes the term.
 """
 
 from __future__ import annotations
@@ -13,18 +15,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.llm.levenshtein import MAX_EDITS, LexiconTrie
+from tallyway.llm.levenshtein import MAX_EDITS, MAX_ENDING, STEM_MARK, LexiconTrie
 from tallyway.llm.rows import Batches, map_batches
 from tallyway.operators.ordering import top_k
 from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
 
-# A term tolerates one edit for this many letters.
-LETTERS_PER_EDIT = 4
+# A term tolerates one edit for this many letters, and a stem, which fits more words, for this many.
+LETTERS_PER_EDIT, STEM_LETTERS_PER_EDIT = 4, 6
+# A stem has at least this many letters.
+SHORTEST_STEM = 3
+# It is seen in this many toxic documents or more, and each vouches for at most this many forms.
+STEM_DOCUMENTS, FORMS_PER_DOCUMENT = 3, 3
 # Longer runs of letters are identifiers or data, and no terms.
 LONGEST_TERM = 64
 # A term raises the log odds that a document is toxic by at least this much.
@@ -37,7 +44,14 @@ PRIOR_DOCUMENTS, SEED_DOCUMENTS = 2, 20
 KEPT_PER_EDIT = 0.85
 
 WORD_COUNTS = pa.schema([("word", pa.string()), ("toxic", pa.float64()), ("clean", pa.float64())])
-_LOOK_ALIKES = pa.schema([*WORD_COUNTS, ("term", pa.int64()), ("edits", pa.int64())])
+_LOOK_ALIKES = pa.schema(
+    [*WORD_COUNTS, ("term", pa.int64()), ("edits", pa.int64()), ("is_term", pa.bool_())]
+)
+_STEMS = f"""transform(
+    filter(sequence(length(word) - {MAX_ENDING}, length(word)), kept -> kept >= {SHORTEST_STEM}),
+    kept -> concat(left(word, kept), '{STEM_MARK}')
+)"""
+_TESTED = f"toxic + clean > {PRIOR_DOCUMENTS}"
 
 
 @dataclass(frozen=True)
@@ -84,33 +98,26 @@ class Matcher:
 def learn_lexicon(
     counts: DataFrame, sightings: DataFrame, seed_terms: Sequence[str], max_terms: int
 ) -> Lexicon:
-    """Learn from one row of ``WORD_COUNTS`` per word. Single words in ``seed_terms`` are given.
+    """Learn from one row of ``WORD_COUNTS`` per word. Words and stems in ``seed_terms`` are given.
 
     A word becomes a term if its lean to toxic documents is strong and, among so many words,
-    unlikely to be chance. It must also do more than accompany better attested words, which is
-    judged by ``sightings``, the distinct ``(document, word)`` of the toxic documents. The model
-    holds the ``max_terms`` best attested terms, and as many harmless words.
+    unlikely to be chance. So does a stem, by the counts of its forms that fail this test alone.
+    Both must also do more than accompany better attested terms, which is judged by ``sightings``,
+    the ``(document, word)`` of the toxic documents. The model holds the ``max_terms`` best attested
+    terms, and as many harmless words.
     """
-    tested = F.count_if(F.col("toxic") + F.col("clean") > PRIOR_DOCUMENTS)
+    tested = F.count_if(F.expr(_TESTED))
     words = scratch.measure(counts, toxic=F.sum("toxic"), clean=F.sum("clean"), tested=tested)
     base_rate = _smoothed(words.totals["toxic"] or 0, words.totals["clean"] or 0, 0.5)
-    share = _smoothed(F.col("toxic"), F.col("clean"), base_rate)
-    suspects = (
-        words.rows.where(F.length("word") <= LONGEST_TERM)
-        .where(_odds(share) >= math.exp(MIN_WEIGHT) * _odds(base_rate))
-        .withColumn("evidence", F.round(_evidence(base_rate), 6))
-        .where(F.col("evidence") >= math.log(words.totals["tested"] + 1))
-        .select("word", "evidence")
-    )
-    by_evidence = F.desc("evidence"), "word"
-    leading = top_k(lookup(sightings, suspects, ["word"]), ["document"], by_evidence, LEADING_WORDS)
-    learned = leading.select(*suspects.columns).distinct().orderBy(*by_evidence)
+    learned = [row.term for row in _leading_terms(words, sightings, base_rate).take(max_terms)]
+    # Of equally near terms the first is matched, so a stem gets only what the words leave.
+    learned.sort(key=lambda term: term.endswith(STEM_MARK))
     seeds = list(dict.fromkeys(term.lower() for term in seed_terms))
-    terms = list(dict.fromkeys([*seeds, *(row.word for row in learned.take(max_terms))]))
+    terms = list(dict.fromkeys([*seeds, *learned]))
 
     shared = counts.sparkSession.sparkContext.broadcast(terms)
     alike = scratch.save(map_batches(words.rows, partial(_look_alikes, shared), _LOOK_ALIKES))
-    at_home = alike.where(f"edits > 0 and clean >= {PRIOR_DOCUMENTS} and clean > toxic")
+    at_home = alike.where(f"not is_term and clean >= {PRIOR_DOCUMENTS} and clean > toxic")
     harmless = at_home.orderBy(F.desc("clean"), "word").limit(max_terms).select("word")
     spellings = alike.join(F.broadcast(harmless), "word", "anti").groupBy("term", "edits")
     totals = np.zeros((2, len(terms), MAX_EDITS + 1))
@@ -120,6 +127,47 @@ def learn_lexicon(
     return Lexicon(terms, *totals.tolist(), [row.word for row in harmless.collect()], base_rate)
 
 
+def _leading_terms(words: scratch.Measured, sightings: DataFrame, base_rate: float) -> DataFrame:
+    """The ``(term, evidence)`` that lead in some toxic document, the best attested first."""
+    plausible = words.rows.where(F.length("word") <= LONGEST_TERM)
+    alone = _attested(base_rate, words.totals["tested"])
+    forms = plausible.where(~alone).withColumn("term", F.explode(F.expr(_STEMS)))
+    # A stem reaches as far as its toxic forms agree. A shorter one would claim words never seen.
+    next_letter = F.expr("if(toxic > 0, ascii(substr(word, length(term))), null)")
+    pooled = forms.groupBy("term").agg(
+        *(F.sum(name).alias(name) for name in ("toxic", "clean")),
+        (F.min(next_letter) < F.max(next_letter)).alias("branches"),
+    )
+    stems = scratch.measure(pooled.where(_TESTED))
+    together = _attested(base_rate, stems.count)
+    leaning = stems.rows.where(together & F.col("branches")).drop("branches")
+    inflected = lookup(forms.where("toxic > 0").select("word", "term"), leaning, ["term"])
+    suspects = plausible.where(alone).withColumn("term", F.col("word")).unionByName(inflected)
+
+    seen = scratch.save(lookup(sightings, suspects, ["word"]).distinct())
+    widespread = F.col("documents") >= STEM_DOCUMENTS
+    confirmed = (
+        seen.groupBy("term", "toxic", "clean", "document")
+        .agg(F.least(F.count("word"), F.lit(FORMS_PER_DOCUMENT)).alias("vouched"))
+        .groupBy("term", "clean")
+        .agg(F.expr("least(max(toxic), sum(vouched)) as toxic"), F.count("*").alias("documents"))
+        .where(~F.col("term").endswith(STEM_MARK) | together & widespread)
+        .select("term", _evidence(base_rate).alias("evidence"))
+    )
+    by_evidence = F.desc("evidence"), F.length("term").desc(), "term"
+    readings = top_k(lookup(seen, confirmed, ["term"]), ["document", "word"], by_evidence, 1)
+    held = readings.select("document", *confirmed.columns).distinct()
+    leading = top_k(held, ["document"], by_evidence, LEADING_WORDS)
+    return leading.select(*confirmed.columns).distinct().orderBy(*by_evidence)
+
+
+def _attested(base_rate: float, tested: int) -> Column:
+    """Whether counts lean strongly to toxic documents, and beyond chance among so many."""
+    share = _smoothed(F.col("toxic"), F.col("clean"), base_rate)
+    strong = _odds(share) >= math.exp(MIN_WEIGHT) * _odds(base_rate)
+    return strong & (_evidence(base_rate) >= math.log(tested + 1))
+
+
 def _evidence(base_rate: float) -> Column:
     """The log likelihood ratio of a word's counts at its own toxic share and at the base rate."""
     total = F.col("toxic") + F.col("clean")
@@ -127,7 +175,7 @@ def _evidence(base_rate: float) -> Column:
         F.coalesce(F.col(name) * F.ln(F.col(name) / (total * rate)), F.lit(0))
         for name, rate in (("toxic", base_rate), ("clean", 1 - base_rate))
     )
-    return toxic + clean
+    return F.round(toxic + clean, 6)
 
 
 def _smoothed(toxic, clean, prior):
@@ -139,11 +187,17 @@ def _odds(share):
 
 
 def _trie(terms: Sequence[str]) -> LexiconTrie:
-    return LexiconTrie({term: min(len(term) // LETTERS_PER_EDIT, MAX_EDITS) for term in terms})
+    return LexiconTrie({term: min(_tolerated_edits(term), MAX_EDITS) for term in terms})
+
+
+def _tolerated_edits(term: str) -> int:
+    letters = term.removesuffix(STEM_MARK)
+    return len(letters) // (LETTERS_PER_EDIT if letters == term else STEM_LETTERS_PER_EDIT)
 
 
 def _look_alikes(terms: Broadcast, batches: Batches) -> Batches:
-    trie = _trie(terms.value)
+    trie, spellings = _trie(terms.value), pa.array(terms.value, pa.string())
     for batch in batches:
         term, edits = trie.nearest(batch["word"].to_pylist())
-        yield pa.record_batch([*batch.columns, term, edits], schema=_LOOK_ALIKES).filter(term >= 0)
+        columns = [*batch.columns, term, edits, pc.is_in(batch["word"], spellings)]
+        yield pa.record_batch(columns, schema=_LOOK_ALIKES).filter(term >= 0)

@@ -93,7 +93,8 @@ def train_toxicity_model(
     ``max_terms`` learned ones. Copies and most near copies share the weight of one document, so
     that a widespread post doesn't make all its words look toxic. The coefficients are fitted on at
     most ``max_examples`` whole texts, drawn by a hash, each judged as if it had not been counted.
-    Without labels the model has only the seed terms and the initial coefficients.
+    Without labels the model has only the seed terms and the initial coefficients. A seed term that
+    ends in a hyphen is a stem, and stands for its inflected forms.
     """
     labels = docs.select(utf8().alias("content"), F.col("toxic").cast("boolean")).dropna()
     labelled = scratch.measure(map_batches(labels, _with_families, _LABELLED))
@@ -105,8 +106,8 @@ def train_toxicity_model(
         F.when(F.col("toxic"), 0.0).otherwise(share).alias("clean"),
     )
     counts = map_batches(weighted, _count_words, WORD_COUNTS).groupBy("word").sum("toxic", "clean")
-    abusive = labelled.rows.where("toxic").withColumn("document", F.xxhash64("content"))
-    sightings = map_batches(abusive.dropDuplicates(["document"]), _sightings, _SIGHTINGS)
+    abusive = labelled.rows.where("toxic").withColumn("digest", F.xxhash64("content"))
+    sightings = map_batches(abusive.dropDuplicates(["digest"]), _sightings, _SIGHTINGS)
     lexicon = learn_lexicon(counts.toDF(*WORD_COUNTS.names), sightings, seed_terms, max_terms)
 
     draw = F.pmod(F.xxhash64("content"), F.lit(max(labelled.count, 1)))
@@ -153,7 +154,7 @@ def _sightings(batches: Batches) -> Batches:
     for batch, words in _read(batches):
         texts, codes = words.distinct()
         seen = pa.array(words.vocabulary, pa.string()).take(codes)
-        yield pa.record_batch([batch["document"].take(texts), seen], schema=_SIGHTINGS)
+        yield pa.record_batch([batch["family"].take(texts), seen], schema=_SIGHTINGS)
 
 
 def _examples(lexicon: Broadcast, batches: Batches) -> Batches:
@@ -168,9 +169,16 @@ def _hits(words: Words, matcher: Matcher, counted: np.ndarray) -> _Hits:
     """``counted`` has what each text added to the lexicon's toxic and clean counts."""
     terms, edits = matcher.find(words.vocabulary)
     found = np.flatnonzero((terms >= 0)[words.codes])
-    terms, edits = terms[words.codes[found]], edits[words.codes[found]]
-    weights = matcher.weights(terms, edits, without=counted[:, words.text_of(found)])
-    return _Hits(found, terms, edits, words.uses(found), weights)
+    texts, codes = words.text_of(found), words.codes[found]
+    terms, edits = terms[codes], edits[codes]
+    own = counted[:, texts] * _distinct_among_equals(codes, texts, terms, edits)
+    return _Hits(found, terms, edits, words.uses(found), matcher.weights(terms, edits, without=own))
+
+
+def _distinct_among_equals(values: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """For each row, the number of different values in the rows that have its keys."""
+    groups = np.unique(np.column_stack(keys), axis=0, return_inverse=True)[1].ravel()
+    return np.bincount(np.unique(groups << 32 | values) >> 32)[groups]
 
 
 def _features(words: Words, hits: _Hits) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 from unittest.mock import patch
 
 import numpy as np
@@ -35,6 +36,11 @@ def posts(first: int, count: int) -> list[tuple]:
     return [(n, post(n), 0) if n % 5 else (n, post(n, *insults), 1) for n, insults in drawn]
 
 
+def distance_to_term(word: str, term: str) -> int:
+    endings = range(min(levenshtein.MAX_ENDING, len(word)) + 1) if term.endswith("-") else [0]
+    return min(edit_distance(word[: len(word) - n], term.removesuffix("-")) for n in endings)
+
+
 def predictions(spark, model, *texts):
     judged = score_toxicity(documents(spark, list(enumerate(texts))), model)
     return [predicted for _, predicted in sorted(rows_of(judged.select("doc_id", "predicted")))]
@@ -54,14 +60,14 @@ def model(spark, training_rows):
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(
-    st.dictionaries(st.text("ab😀", min_size=1, max_size=7), st.integers(0, 2), max_size=8),
-    st.lists(st.text("abc😀", max_size=10), max_size=12),
+    st.dictionaries(st.from_regex("[ab😀]{1,7}-?", fullmatch=True), st.integers(0, 2), max_size=8),
+    st.lists(st.text("abc😀", max_size=14), max_size=12),
 )
 def test_automata_find_what_comparing_with_every_term_finds(budgets, words):
     with patch.object(levenshtein, "STEP_PAIRS", 9):
         terms, edits = LexiconTrie(budgets).nearest(words)
     for word, term, distance in zip(words, terms, edits, strict=True):
-        compared = ((edit_distance(word, t), n, budgets[t]) for n, t in enumerate(budgets))
+        compared = ((distance_to_term(word, t), n, budgets[t]) for n, t in enumerate(budgets))
         nearest = min(((d, n) for d, n, most in compared if d <= most), default=None)
         assert nearest == (None if term < 0 else (distance, term))
 
@@ -81,6 +87,25 @@ def test_misspellings_are_caught_and_look_alikes_left_alone(spark, model):
     assert predictions(spark, model, misspelled, post(1, "track", "track", "snag1")) == [1, 0]
 
 
+def test_rare_inflected_forms_teach_their_stem(spark):
+    endings = ["".join(pair) for pair in product("aeiou", "lmnrst")]
+    inflected = [(n, post(n, f"plonker{ending}"), 1) for n, ending in enumerate(endings, 2_000)]
+    innocent = [(n, post(n, "plonkerday"), 0) for n in range(3_000, 3_003)]
+    serials = post(7, "snarg", *(f"ticket{n}" for n in range(90)))
+    near_copies = [(n, f"{serials} {n}", 1) for n in range(4_000, 4_020)]
+    rows = [*posts(0, 2_000)[1::5], *posts(0, 600), *inflected, *innocent, *near_copies]
+    taught = train_toxicity_model(documents(spark, rows, LABELLED))
+    assert sorted(taught.lexicon.terms) == sorted([*INSULTS, "plonker-"])
+    unseen = ["plonkerette", "pl0nkerish", "plonkerday", "plonkerographies", "ticket7"]
+    texts = (post(1, word, word) for word in unseen)
+    assert predictions(spark, taught, *texts) == [1, 1, 0, 0, 0]
+
+
+def test_a_seed_stem_stands_for_its_forms(spark):
+    seeded = train_toxicity_model(documents(spark, [], LABELLED), ["Snarg-"])
+    assert predictions(spark, seeded, "you snarg", "you snarglets", "you snar") == [1, 1, 0]
+
+
 def test_quoting_an_insult_is_not_abuse(spark, model):
     insult = "you snarg, you grumbutt"
     texts = (f"{post(1)}\n{form}\n{post(2)}" for form in (insult, f"“{insult}!”", f"> {insult}"))
