@@ -6,9 +6,10 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.operators.alignment import line_blocks
 from tallyway.operators.reconcile import MISSING, UNEXPECTED, differences
 from tallyway.sources import files, scratch
 from tallyway.sources.listed import read_listed_lines
@@ -28,6 +29,13 @@ class Verdict:
     n_unexpected: int
 
 
+@dataclass(frozen=True)
+class OrderedVerdict(Verdict):
+    """A run has ``passed`` exactly when its files have the approved lines in the approved order."""
+
+    n_jumps: int
+
+
 def check_outputs(
     spark: SparkSession,
     expected_path: str,
@@ -48,9 +56,7 @@ def check_outputs(
     are only the files and folders whose name matches a glob pattern in ``skip``. By default those
     are the ``JOB_MARKERS``, and the folders, but not files, named like ``SIDE_TABLES``.
     """
-    name = F.lit("") if ignore_names else F.col("file_name")
-    if merge_parts:
-        name = F.regexp_replace(name, r"(\A|/)part-[^/]*\z", "")
+    name = _paired_name(ignore_names, merge_parts)
     with files.publishing(spark, output_dir) as draft, scratch.scope(spark):
         expected = _every_line(spark, expected_path, skip).withColumn("file_name", name)
         actual = _every_line(spark, actual_path, skip).withColumn("file_name", name)
@@ -64,14 +70,52 @@ def check_outputs(
     return verdict
 
 
+def diff_outputs(
+    spark: SparkSession,
+    expected_path: str,
+    actual_path: str,
+    output_dir: str,
+    *,
+    ignore_names: bool = False,
+    merge_parts: bool = False,
+    skip: Sequence[str] | None = None,
+) -> OrderedVerdict:
+    """Show by line numbers where two folders of text files differ, counting order and repeats.
+
+    Files are listed and paired as in the check of outputs. Those that count as one are read in the
+    order of their names. ``output_dir`` gets ``verdict.json`` and the Parquet table ``blocks``, in
+    which each run of shared, missing or unexpected lines is one row.
+    """
+    name = _paired_name(ignore_names, merge_parts)
+    as_paired = {"place": F.struct("file_name", "place"), "file_name": name}
+    with files.publishing(spark, output_dir) as draft, scratch.scope(spark):
+        expected, actual = (
+            _every_line(spark, path, skip, placed=True).withColumns(as_paired)
+            for path in (expected_path, actual_path)
+        )
+        blocks = scratch.save(line_blocks(expected, actual, "place"), f"{draft}/blocks")
+        sizes = (f"sum(if(kind = '{kind}', n_lines, 0))" for kind in (MISSING, UNEXPECTED))
+        totals = [total or 0 for total in blocks.selectExpr(*sizes, "count_if(jumps_back)").first()]
+        verdict = OrderedVerdict(not any(totals), *totals)
+        files.write_note(spark, f"{draft}/verdict.json", json.dumps(asdict(verdict)))
+    return verdict
+
+
 def read_differences(spark: SparkSession, output_dir: str) -> DataFrame:
     """Both lists written by ``check_outputs``, as ``(file_name, side, line)``."""
     both = spark.read.parquet(f"{output_dir}/{MISSING}", f"{output_dir}/{UNEXPECTED}")
     return both.select("file_name", "side", "line")
 
 
-def _every_line(spark: SparkSession, path: str, skip: Sequence[str] | None) -> DataFrame:
+def _paired_name(ignore_names: bool, merge_parts: bool) -> Column:
+    name = F.lit("") if ignore_names else F.col("file_name")
+    return F.regexp_replace(name, r"(\A|/)part-[^/]*\z", "") if merge_parts else name
+
+
+def _every_line(
+    spark: SparkSession, path: str, skip: Sequence[str] | None, placed: bool = False
+) -> DataFrame:
     listed = files.listing(spark, path, JOB_MARKERS if skip is None else skip)
     if skip is None:
         listed = [file for file in listed if set(file.name.split("/")[:-1]).isdisjoint(SIDE_TABLES)]
-    return read_listed_lines(spark, path, listed)
+    return read_listed_lines(spark, path, listed, placed)

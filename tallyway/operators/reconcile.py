@@ -19,7 +19,7 @@ UNEXPECTED = "unexpected"
 def count_copies(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Every distinct row with its copies on each side, ``n_expected`` and ``n_actual``."""
     return (
-        _both_sides(expected, actual)
+        both_sides(expected, actual)
         .groupBy(*expected.columns)
         .agg(
             F.count_if("is_expected").alias("n_expected"),
@@ -57,7 +57,7 @@ def file_verdicts(expected: DataFrame, actual: DataFrame) -> DataFrame:
     the same lines in the same order.
     """
     numbered = number_rows(
-        _both_sides(expected, actual), ["file_name", "is_expected"], ["line_id"], "pos"
+        both_sides(expected, actual), ["file_name", "is_expected"], ["line_id"], "pos"
     )
     by_place = numbered.groupBy("file_name", "line", "pos").agg(
         F.count_if("is_expected").alias("n_expected"),
@@ -78,7 +78,8 @@ def file_verdicts(expected: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
-def _both_sides(expected: DataFrame, actual: DataFrame) -> DataFrame:
+def both_sides(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """The rows of both tables, told apart by ``is_expected``."""
     return expected.withColumn("is_expected", F.lit(True)).unionByName(
         actual.withColumn("is_expected", F.lit(False))
     )

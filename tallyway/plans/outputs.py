@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyway.operators import reconcile, route_reports
+from tallyway.operators import alignment, reconcile, route_reports
 from tallyway.sources.tables import read_table
 
 
@@ -17,6 +17,11 @@ def reconcile_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return reconcile.file_verdicts(*_both(spark, tables))
 
 
+def reconcile_line_blocks(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each file differs from its approved version: its shared, lost and gained blocks."""
+    return alignment.line_blocks(*_both(spark, tables))
+
+
 def route_report_diff(spark: SparkSession, tables: str) -> DataFrame:
     """How the new route reports differ from the approved ones, vertex by vertex."""
     return route_reports.explain_changes(*_both(spark, tables))

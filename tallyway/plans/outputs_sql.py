@@ -8,6 +8,20 @@ def _routes(table: str) -> str:
     FROM {table} WHERE regexp_full_match(line, '[^,]*,-?[0-9]{{1,18}},[^,]*')"""
 
 
+def _also_paired(pairs: str, keys: str) -> str:
+    """The table ``pairs``, and the equal lines outside it that agree in ``keys``."""
+    return f"""
+    WITH loose AS (
+        SELECT *, row_number() OVER (PARTITION BY file_name, old, line ORDER BY pos) AS nth
+        FROM placed ANTI JOIN (
+            SELECT file_name, true AS old, a AS pos FROM {pairs}
+            UNION ALL SELECT file_name, false, b FROM {pairs}) USING (file_name, old, pos))
+    FROM {pairs} UNION ALL
+    SELECT file_name, o.pos, n.pos
+    FROM (FROM loose WHERE old) o JOIN (FROM loose WHERE NOT old) n
+    USING (file_name, line, {keys})"""
+
+
 _FIRST_OF_NODE = "QUALIFY row_number() OVER (PARTITION BY file_name, node ORDER BY line_id) = 1"
 
 RECONCILE_VERDICTS = """
@@ -28,6 +42,42 @@ SELECT file_name, coalesce(len(expected.lines), 0) AS n_expected,
 FROM expected FULL JOIN actual USING (file_name)
 LEFT JOIN missing USING (file_name) LEFT JOIN unexpected USING (file_name)"""
 
+RECONCILE_LINE_BLOCKS = f"""
+WITH lines AS (
+    SELECT file_name, old, line,
+           row_number() OVER (PARTITION BY file_name, old ORDER BY line_id) AS pos,
+           count_if(old) OVER copies = 1 AND count(*) OVER copies = 2 AS is_anchor
+    FROM (SELECT *, true AS old FROM baseline_lines UNION ALL SELECT *, false FROM rerun_lines)
+    WINDOW copies AS (PARTITION BY file_name, line)),
+placed AS MATERIALIZED (
+    SELECT *,
+           concat(pos - coalesce(max(if(is_anchor, pos, NULL)) OVER down, 0),
+                  ':' || arg_max(line, if(is_anchor, pos, NULL)) OVER down) AS behind,
+           concat(coalesce(min(if(is_anchor, pos, NULL)) OVER up, max(pos) OVER up + 1) - pos,
+                  ':' || arg_min(line, if(is_anchor, pos, NULL)) OVER up) AS ahead
+    FROM lines
+    WINDOW down AS (PARTITION BY file_name, old ORDER BY pos),
+           up AS (PARTITION BY file_name, old ORDER BY pos DESC)),
+no_pairs AS (SELECT file_name, pos AS a, pos AS b FROM lines LIMIT 0),
+downward AS MATERIALIZED ({_also_paired("no_pairs", "behind")}),
+upward AS MATERIALIZED ({_also_paired("downward", "ahead")}),
+pairs AS ({_also_paired("upward", "nth")}),
+aligned AS (
+    SELECT file_name, a, b, coalesce(o.line, n.line) AS line, coalesce(a, b) AS pos,
+           if(a IS NULL, 'unexpected', if(b IS NULL, 'missing', 'shared')) AS kind
+    FROM (SELECT file_name, line, pos AS a FROM lines WHERE old) o
+    LEFT JOIN pairs USING (file_name, a)
+    FULL JOIN (SELECT file_name, line, pos AS b FROM lines WHERE NOT old) n USING (file_name, b)),
+runs AS (
+    SELECT *, pos - row_number() OVER (PARTITION BY file_name, kind, b - a ORDER BY pos) AS run
+    FROM aligned)
+SELECT file_name, kind, min(a) AS expected_start, min(b) AS actual_start, count(*) AS n_lines,
+       kind = 'shared'
+           AND min(b) < lag(min(b), 1, 0) OVER (PARTITION BY file_name, kind ORDER BY min(a))
+           AS jumps_back,
+       arg_min(line, pos) AS first_line
+FROM runs GROUP BY file_name, kind, b - a, run"""
+
 ROUTE_REPORT_DIFF = f"""
 WITH o AS ({_routes("baseline_lines")} {_FIRST_OF_NODE}),
 n AS ({_routes("rerun_lines")} {_FIRST_OF_NODE})

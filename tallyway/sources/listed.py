@@ -14,6 +14,7 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyway.sources.files import ListedFile
 from tallyway.sources.lines import relative_name
@@ -40,17 +41,22 @@ CODECS = {
 _PLAIN = re.compile(r"[^][{}*?\\:]*/[^\W_][^][{}*?\\:/]*(?<=[^\W_])")
 
 
-def read_listed_lines(spark: SparkSession, root: str, listed: Sequence[ListedFile]) -> DataFrame:
+def read_listed_lines(
+    spark: SparkSession, root: str, listed: Sequence[ListedFile], placed: bool = False
+) -> DataFrame:
     """``(file_name, line)`` for every line of some of the files that ``files.listing(root)`` gave.
 
-    Each is read once, in parallel, and one that has vanished fails the read.
+    Each is read once, in parallel, and one that has vanished fails the read. If ``placed``, the
+    lines also have a ``place`` that sorts those of a file into their order.
     """
     plain, others = [], []
     for file in (file for file in listed if file.length):
         (plain if _PLAIN.fullmatch(unquote(urlsplit(file.uri).path)) else others).append(file)
     scan = spark.read.text([unquote(file.uri) for file in plain], recursiveFileLookup=True)
-    lines = scan.select(relative_name(spark, root), scan["value"].alias("line"))
-    return lines.union(_read_in_tasks(spark, others)) if others else lines
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = scan.select(relative_name(spark, root), scan["value"].alias("line"), place)
+    lines = lines.union(_read_in_tasks(spark, others)) if others else lines
+    return lines if placed else lines.drop("place")
 
 
 def _read_in_tasks(spark: SparkSession, listed: Sequence[ListedFile]) -> DataFrame:
@@ -66,5 +72,6 @@ def _read_in_tasks(spark: SparkSession, listed: Sequence[ListedFile]) -> DataFra
     work = sum(file.length + OPEN_BYTES for file in listed) / RANGE_BYTES
     tasks = min(max(math.ceil(work), spark.sparkContext.defaultParallelism), len(ranges))
     spread = spark.createDataFrame(pa.Table.from_pylist(ranges)).repartition(tasks)
-    lines = spread.mapInArrow(read_line_ranges, "file_name string, line binary")
-    return lines.selectExpr("file_name", "string(line) as line")
+    columns = "file_name string, start bigint, number bigint, line binary"
+    lines = spread.mapInArrow(read_line_ranges, columns)
+    return lines.selectExpr("file_name", "string(line) as line", "struct(start, number) as place")

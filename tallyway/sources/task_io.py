@@ -38,7 +38,8 @@ def read_line_ranges(batches: Batches) -> Batches:
     """``(file_name, line)`` for the lines that begin in each ``(uri, start, end)`` range of bytes.
 
     Lines end at LF, CR or CRLF, and a byte order mark that opens a file is dropped, as Spark's text
-    reader has it. A file with a ``codec`` can only be read whole.
+    reader has it. A file with a ``codec`` can only be read whole. Each line also has the ``start``
+    of its range and its ``number`` there.
     """
     for wanted in _rows(batches):
         system, path = locate(wanted["uri"])
@@ -46,12 +47,15 @@ def read_line_ranges(batches: Batches) -> Batches:
             chunks = _inflated(system, path, wanted["codec"])
         else:
             chunks = _whole_lines(system, path, wanted["start"], wanted["end"])
+        done = 0
         for number, text in enumerate(_cut_behind_lines(chunks)):
             if number == wanted["start"] == 0:
                 text = text.removeprefix(codecs.BOM_UTF8)
             lines = pa.array(text.splitlines(), pa.binary())
-            names = pa.repeat(wanted["file_name"], len(lines))
-            yield pa.record_batch({"file_name": names, "line": lines})
+            origin = {key: pa.repeat(wanted[key], len(lines)) for key in ("file_name", "start")}
+            numbers = pa.array(range(done, done + len(lines)), pa.int64())
+            done += len(lines)
+            yield pa.record_batch({**origin, "number": numbers, "line": lines})
 
 
 def write_text_part(folder_uri: str, batches: Batches) -> Batches:
