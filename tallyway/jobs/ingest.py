@@ -10,6 +10,9 @@ again:
 - A file that begins with all lines of its latest version has grown, and adds only its tail. If the
   last line was still being written then, its row is replaced by that of the finished line.
 - Other lines under a known name, as after a rotation, are a new file that is loaded whole.
+- If renames are followed, a file that begins with all lines of one that has left its name is that
+  file, and adds only its tail. The table ``renames`` records this. Rows keep the name under which
+  they were loaded, except that of the last line, which moves with the file.
 """
 
 from __future__ import annotations
@@ -20,38 +23,40 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.operators.ordering import number_rows
 from tallyway.operators.skew import hot_keys, lookup, totals_by_key
 from tallyway.sources import records, scratch
 from tallyway.sources.store import TableStore
 
 Parse = Callable[[DataFrame], DataFrame]
 
+_FILE = ["file_name", "version"]
+
 
 @dataclass(frozen=True)
 class Load:
-    """The files that were new or had grown, and the accepted and rejected lines that they added."""
+    """The new, grown and renamed files, and the accepted and rejected lines that they added."""
 
     n_files: int
     n_accepted: int
     n_rejected: int
 
 
-def load_ratings(
-    lines: DataFrame, store_dir: str, *, strict: bool = False, append_only: bool = False
-) -> Load:
+def load_ratings(lines: DataFrame, store_dir: str, **options: bool) -> Load:
     """Load ``user::item::rating`` lines.
 
     With ``strict`` one bad line stops the whole load, and with ``append_only`` one known file that
     has changed other than by growing. Both raise ``RejectedInputError``.
+
+    ``follow_renames`` is for feeds whose files are rotated or moved away once they are full. A copy
+    of a file that keeps its name is still new, and so is a file of which no whole line was loaded.
     """
-    return _load(lines, records.parse_ratings, store_dir, strict, append_only)
+    return _load(lines, records.parse_ratings, store_dir, **options)
 
 
-def load_edges(
-    lines: DataFrame, store_dir: str, *, strict: bool = False, append_only: bool = False
-) -> Load:
+def load_edges(lines: DataFrame, store_dir: str, **options: bool) -> Load:
     """Load ``src,dst,weight`` lines, with the options of ``load_ratings``."""
-    return _load(lines, records.parse_edges, store_dir, strict, append_only)
+    return _load(lines, records.parse_edges, store_dir, **options)
 
 
 def read_outcomes(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -70,35 +75,53 @@ def read_ledger(spark: SparkSession, store_dir: str) -> DataFrame:
     finished later counting once. ``n_accepted`` and ``n_rejected`` are counted in the tables
     themselves, and the file is ``balanced`` if they add up to it.
     """
-    recorded = TableStore(spark, store_dir).read("files").groupBy("file_name").agg(
-        F.count("*").alias("n_versions"),
-        F.expr("count_if(grown_from is null) - 1 as n_rewrites"),
-        F.expr("sum(version.n_lines - coalesce(grown_from.n_lines, 0)) as n_lines"),
+    store = TableStore(spark, store_dir)
+    known = _with_renames(store, store.read("files"))
+    gained = "version.n_lines - coalesce(grown_from.n_lines, 0) + int(renamed_from is not null)"
+    begins = "grown_from is null or renamed_from is not null"
+    entries = known.selectExpr("file_name", f"{gained} as n_lines", f"{begins} as begins")
+    last_lines_moved = known.dropna(subset="renamed_from").selectExpr("renamed_from", "-1", "null")
+    recorded = entries.union(last_lines_moved).groupBy("file_name").agg(
+        F.count("begins").alias("n_versions"),
+        F.expr("count_if(begins) - 1 as n_rewrites"),
+        F.sum("n_lines").alias("n_lines"),
     )
     stored = _outcomes_per_file(read_outcomes(spark, store_dir))
     both = recorded.join(stored, "file_name", "full").fillna(0)
     return both.withColumn("balanced", F.expr("n_accepted + n_rejected = n_lines"))
 
 
-def _load(lines: DataFrame, parse: Parse, store_dir: str, strict: bool, append_only: bool) -> Load:
+def _load(
+    lines: DataFrame,
+    parse: Parse,
+    store_dir: str,
+    *,
+    strict: bool = False,
+    append_only: bool = False,
+    follow_renames: bool = False,
+) -> Load:
     store = TableStore(lines.sparkSession, store_dir)
     loads, columns = store.version(), lines.drop("place").columns
     if "place" not in lines.columns:
         lines = lines.withColumn("place", F.col("line_id"))
     lines = lines.fillna("", "file_name")
     with scratch.scope(store.spark):
-        known = store.read("files", empty=_nothing_loaded(lines).schema)
+        known = _with_renames(store, store.read("files", empty=_nothing_loaded(lines).schema))
         if loads:
-            same = _versions(lines).join(known, ["file_name", "version"], "semi")
+            latest = scratch.save(_latest(known))
+            same = scratch.measure(_versions(lines).select(*_FILE).join(known, _FILE, "semi"))
             lines = lookup(lines, same.select("file_name"), ["file_name"], "anti")
         # Files may grow at any time, so all further passes read this snapshot.
         lines = scratch.save(lines)
-        seams = _seams(lines, _latest(known)) if loads else _no_seams(lines, known)
+        seams = _seams(lines, latest) if loads else _no_seams(lines, known)
+        seams = seams.withColumn("renamed_from", F.lit(None).cast("string"))
+        if loads and follow_renames:
+            seams = _add_renamed(scratch.save(seams), lines, latest.join(same.rows, _FILE, "anti"))
         versions = scratch.measure(_versions(lines).join(seams, "file_name", "left"))
         if loads and not versions.count:
             return Load(0, 0, 0)
-        if append_only:
-            _require_grown(versions.rows, known)
+        if loads and append_only:
+            _require_grown(versions.rows, latest)
 
         ends = versions.select("file_name", "seam", "seam_is_new", "last.place as last_place")
         unread = parse(lookup(lines, ends, ["file_name"]).where("seam is null or place >= seam"))
@@ -108,9 +131,12 @@ def _load(lines: DataFrame, parse: Parse, store_dir: str, strict: bool, append_o
             records.require_clean(added)
         settled = unread.where("place < last_place").drop("place", *ends.rows.columns[1:])
         last_lines = _latest(known.unionByName(loaded.rows)).select("last.*").select(*columns)
+        tables = {**_outcomes(settled), "files": loaded.rows.drop("renamed_from")}
+        if follow_renames:
+            tables["renames"] = loaded.rows.select(*_FILE, "renamed_from").dropna()
         store.commit(
             f"load-{loads}",
-            add={**_outcomes(settled), "files": loaded.rows},
+            add=tables,
             provisional=_outcomes(scratch.save(parse(last_lines))),
         )
     return Load(loaded.count, **loaded.totals)
@@ -132,10 +158,20 @@ def _nothing_loaded(lines: DataFrame) -> DataFrame:
     return _versions(lines).selectExpr("*", "version grown_from", "0L n_accepted", "0L n_rejected")
 
 
+def _with_renames(store: TableStore, versions: DataFrame) -> DataFrame:
+    """Add ``renamed_from`` to the versions that were found under a new name."""
+    schema = versions.selectExpr(*_FILE, "string(null) as renamed_from").schema
+    return versions.join(store.read("renames", empty=schema), _FILE, "left")
+
+
+def _outgrown(versions: DataFrame) -> DataFrame:
+    """The versions that these have grown from, under the names that they had."""
+    return versions.select(F.coalesce("renamed_from", "file_name"), "grown_from").toDF(*_FILE)
+
+
 def _latest(known: DataFrame) -> DataFrame:
     """The versions from which no other has grown. Their last lines may still be unfinished."""
-    outgrown = known.selectExpr("file_name", "grown_from as version")
-    return known.join(outgrown, ["file_name", "version"], "anti")
+    return known.join(_outgrown(known), _FILE, "anti")
 
 
 def _seams(lines: DataFrame, latest: DataFrame) -> DataFrame:
@@ -145,13 +181,44 @@ def _seams(lines: DataFrame, latest: DataFrame) -> DataFrame:
     """
     earlier = latest.selectExpr("file_name", "version", "version.n_lines", "last.line as begun")
     changed = lookup(lines, earlier.select("file_name").distinct(), ["file_name"], "semi")
-    hot, sums = hot_keys(changed, ["file_name"]), {"n_lines": F.lit(1), "digest": _digest("line")}
-    prefixes = totals_by_key(changed, ["file_name"], ["place"], hot, **sums)
+    return _longest_fit(_prefixes(changed).join(earlier, ["file_name", "n_lines"]))
+
+
+def _add_renamed(seams: DataFrame, lines: DataFrame, changed: DataFrame) -> DataFrame:
+    """Add the seams of files that go on from a ``changed`` version whose own file doesn't.
+
+    Of several files that begin alike, only as many count as renamed as such versions have left.
+    """
+
+    def settled(digest: str, last_line: str) -> Column:
+        all_but_last = F.when(F.col("n_lines") > 1, F.col(digest) - _digest(last_line))
+        return F.coalesce(all_but_last, F.col(digest))
+
+    left = changed.join(_outgrown(seams), _FILE, "anti").selectExpr(
+        "file_name as renamed_from", "version", "version.n_lines", "last.line as begun"
+    )
+    left = number_rows(left, ["version"], ["renamed_from"], "turn")
+    earlier = left.where("turn = 1").withColumn("settled", settled("version.digest", "begun"))
+    unknown = _prefixes(lookup(lines, seams.select("file_name"), ["file_name"], "anti"))
+    beginnings = unknown.withColumn("settled", settled("digest", "line"))
+    fits = scratch.save(_longest_fit(beginnings.join(earlier, ["n_lines", "settled"])))
+    heirs = number_rows(fits, ["grown_from"], ["file_name"], "turn")
+    origins = left.selectExpr("version as grown_from", "turn", "renamed_from")
+    return seams.unionByName(heirs.join(origins, ["grown_from", "turn"]).drop("turn"))
+
+
+def _prefixes(lines: DataFrame) -> DataFrame:
+    """Add the ``n_lines`` and the ``digest`` of each line's file up to that line."""
+    hot, sums = hot_keys(lines, ["file_name"]), {"n_lines": F.lit(1), "digest": _digest("line")}
+    return totals_by_key(lines, ["file_name"], ["place"], hot, **sums)
+
+
+def _longest_fit(candidates: DataFrame) -> DataFrame:
+    """Each file's seam, from its prefixes beside the earlier versions of their length."""
     as_it_was = F.col("digest") - _digest("line") + _digest("begun")
     seam = "struct(version as grown_from, place as seam, not line <=> begun as seam_is_new)"
     return (
-        prefixes.join(earlier, ["file_name", "n_lines"])
-        .where(as_it_was == F.col("version.digest"))
+        candidates.where(as_it_was == F.col("version.digest"))
         .where("line <=> begun or begun != '' and startswith(line, begun)")
         .groupBy("file_name")
         .agg(F.expr(f"max({seam}) as longest"))
@@ -165,8 +232,10 @@ def _no_seams(lines: DataFrame, known: DataFrame) -> DataFrame:
     return seams.withColumnRenamed("place", "seam").limit(0)
 
 
-def _require_grown(versions: DataFrame, known: DataFrame) -> None:
-    rewritten = versions.where("grown_from is null").join(known, "file_name", "semi").first()
+def _require_grown(versions: DataFrame, latest: DataFrame) -> None:
+    lost = latest.join(_outgrown(versions), _FILE, "anti")
+    replacing = versions.where("grown_from is null or renamed_from is not null")
+    rewritten = replacing.join(lost, "file_name", "semi").first()
     if rewritten is not None:
         raise records.RejectedInputError(f"{rewritten.file_name} has lost or changed loaded lines")
 
@@ -179,8 +248,9 @@ def _outcomes_per_file(parsed: DataFrame) -> DataFrame:
 
 
 def _with_counts(versions: DataFrame, added: DataFrame) -> scratch.Measured:
+    counted = versions.join(_outcomes_per_file(added), "file_name", "left")
     return scratch.measure(
-        versions.drop("seam", "seam_is_new").join(_outcomes_per_file(added), "file_name"),
+        counted.drop("seam", "seam_is_new").fillna(0, ["n_accepted", "n_rejected"]),
         n_accepted=F.expr("coalesce(sum(n_accepted), 0)"),
         n_rejected=F.expr("coalesce(sum(n_rejected), 0)"),
     )
