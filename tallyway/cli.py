@@ -79,6 +79,7 @@ STREAMS = {
 SWITCHES = {
     "--strict": "fail on a rejected line instead of putting it in quarantine",
     "--append-only": "fail if a known file has changed other than by growing",
+    "--follow-renames": "know a rotated or moved file by its lines, and load only its new ones",
     "--arrival-order": "leave each pair's ratings in the order of the input lines",
     "--users-ascending": "list raters in ascending order",
     "--keep-table": "also keep the result as Parquet, in the subfolder _table",
@@ -259,14 +260,17 @@ def build_parser() -> argparse.ArgumentParser:
     command("shortest-paths", routes.shortest_paths, f"source {in_out} {route_switches}")
     pairing = "--ignore-names --merge-parts"
     sides = "expected_path actual_path output_dir"
-    checking = command("check", reconcile.check_outputs, f"{sides} {pairing}")
-    checking.add_argument("--skip", nargs="*", help="names to leave out instead of the job markers")
+    for sub in (
+        command("check", reconcile.check_outputs, f"{sides} {pairing}"),
+        command("diff", reconcile.diff_outputs, f"{sides} {pairing}"),
+    ):
+        sub.add_argument("--skip", nargs="*", help="names to leave out instead of the job markers")
     command("publish-routes", publish_routes, "source edges_path report_dir")
     command("audit-routes", audit_routes, "report_dir edges_path output_dir")
     cutting = command("bottleneck", bottleneck, "destination edges_path output_dir")
     cutting.add_argument("--sources", nargs="+", required=True, help="where routes may start")
     command("backtest", backtest_lists, "log_path feed_path output_dir")
-    command("load", load, "input_path store_dir --strict --append-only", LOADS)
+    command("load", load, "input_path store_dir --strict --append-only --follow-renames", LOADS)
     command("ledger", ledger, "store_dir output_dir")
     command("unused-folders", unused_folders, "store_dir")
     command("summarize", summarize, in_out, SUMMARIES)
