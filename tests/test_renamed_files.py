@@ -6,11 +6,12 @@ from functools import partial
 
 import pytest
 
+from tallyway.cli import main
 from tallyway.jobs import ingest
 from tallyway.jobs.ingest import Load
 from tallyway.sources.records import RejectedInputError
 from tallyway.sources.tables import LINE_RECORDS
-from tests.support import assert_same, frame
+from tests.support import as_if_large, assert_same, frame, write_files
 
 
 @pytest.fixture
@@ -48,3 +49,13 @@ def test_a_copy_is_new_and_each_vanished_file_has_one_heir(spark, tmp_path, load
     heirs = {f"heir{n}": [5, 6] for n in range(3)}
     assert load(stays=[1, 2], copy=[1, 2], grows=[3, 4], fork=[3], **heirs) == Load(6, 8, 0)
     assert_same(stored(spark, tmp_path), zip([1, 2, 1, 2, 3, 4, 3, *[5, 6] * 3]))
+
+
+def test_the_command_follows_a_large_file_on_disk(spark, tmp_path):
+    lines, store = [f"a,b,{n}" for n in range(60)], tmp_path / "store"
+    command = ["load", "edges", write_files(tmp_path / "in", log=lines[:30]), str(store)]
+    main(command)
+    write_files(tmp_path / "in", log=lines[50:], rotated=lines[:50])
+    with as_if_large(spark):
+        main([*command, "--follow-renames", "--append-only"])
+    assert_same(stored(spark, store), zip(range(60)))
