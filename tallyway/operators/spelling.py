@@ -7,14 +7,20 @@ number of rows however many words share it, even the empty one.
 
 Long words have too many rests. Two edits leave one third of such a word intact, so they are found
 by their thirds instead.
+
+No table of words or rests is broadcast. They compress so well that a file small enough for Spark
+to broadcast takes some twenty times its size in the driver's memory.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.operators.skew import lookup, task_count, tiled_join
+from tallyway.sources import scratch
 
 MAX_EDITS = 2
 # Dictionary words of up to this many code points are found by deletions.
@@ -42,20 +48,22 @@ def suggestions(counts: DataFrame, min_count: int = 10) -> DataFrame:
         .groupBy("word")
         .agg(F.min(F.struct("n_edits", "entry")).alias("best"))
     )
-    found = rare.join(best, "word", "left")
+    found = rare.join(best.hint("merge"), "word", "left")
     return found.selectExpr("word", "cnt", "best.entry.word as suggestion", "best.n_edits")
 
 
 def corrected_counts(counts: DataFrame, suggested: DataFrame) -> DataFrame:
     """``(word, cnt)`` with every word that has a suggestion counted as that suggestion."""
-    both = counts.join(suggested.select("word", "suggestion").dropna(), "word", "left")
+    corrections = suggested.select("word", "suggestion").dropna()
+    both = counts.join(corrections.hint("merge"), "word", "left")
     corrected = F.coalesce("suggestion", "word").alias("word")
     return both.groupBy(corrected).agg(F.sum("cnt").alias("cnt"))
 
 
 def _by_deletions(asked: DataFrame, known: DataFrame) -> DataFrame:
     rests = _rests(known, LONGEST_SHORT_WORD).groupBy("rest", "first", "second")
-    dictionary = rests.agg(F.min("entry").alias("entry")).select("rest", "entry")
+    written = scratch.measure(rests.agg(F.min("entry").alias("entry")).select("rest", "entry"))
+    dictionary = replace(written, rows=written.rows.hint("merge"), small=False)
     own = _rests(asked, LONGEST_SHORT_WORD + MAX_EDITS).select("rest", "word")
     return lookup(own, dictionary, ["rest"]).select("word", "entry")
 
