@@ -5,7 +5,7 @@ vertex that it came from, ``hops`` and a ``path``. The least label wins: lowest
 hops, then the smallest sequence of vertices. Results thus don't depend on partitioning, and
 zero-weight cycles are never entered. Paths make every message as long as its route, so searches
 over a whole graph go without them and leave the routes to ``paths``. Such a search that turns out
-to be long goes on over ``shortcuts``.
+to be long goes on over ``shortcuts``. Over a large network, it starts ``blockwise``.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.operators.graph import blockwise
 from tallyway.operators.graph.traversal import STRIDE, Network, Step
 from tallyway.operators.skew import task_count
 from tallyway.sources import scratch
@@ -126,6 +127,11 @@ class Search:
         """Relax until nothing improves, however long that takes, and return the final labels."""
         columns = [name for name in labels.columns if name != "active"]
         skips_vertices = self.admit is None and {"hops", "previous"}.isdisjoint(columns)
+        plain = skips_vertices and not self.rekey and set(columns) == {"node", *self.keys, "cost"}
+        if plain and (relaxed := blockwise.relax(self.network, labels, self.keys)):
+            if relaxed.final:
+                return relaxed.labels.select(*columns)
+            labels = relaxed.labels.withColumn("active", F.lit(True))
         resting, current = None, self
         for strides, steps in enumerate(chain([first_stride], repeat(STRIDE)), 1):
             labels, active, idle = current.advance(labels, steps, resting)

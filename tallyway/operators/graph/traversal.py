@@ -38,7 +38,7 @@ class Network:
         # The slice is written, because Spark would drop a constant from the keys of the join.
         table = scratch.measure(links.withColumn("slice", F.lit(0)))
         self.links = table.rows.drop("slice")
-        self.small = table.small
+        self.small, self.count = table.small, table.count
         self._outgoing = table.rows.withColumnRenamed("src", "node")
         self._hubs = None if table.small else hot_keys(self._outgoing, ["node"])
         if self._hubs is not None:
@@ -62,6 +62,11 @@ class Network:
         if self._shortened is not None:
             self._shortened.__exit__()
 
+    @property
+    def sliced(self) -> DataFrame:
+        """The links with their start as ``node``, and their ``slice``, which is 0 but for hubs."""
+        return self._outgoing
+
     def shortened(self) -> Network:
         """These links with their shortcuts. It is built once, and ends with this network."""
         if self._shortened is None:
