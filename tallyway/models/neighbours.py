@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from functools import partial, reduce
 
@@ -22,6 +24,8 @@ from tallyway.sources.scratch import Measured
 POPULARITY_VOTE = 1e-30
 # How many of each movie's votes are read first. Only the speed depends on it.
 FIRST_DEPTH = 64
+# Users are served in waves that read about this many votes, which bounds the shuffle files on disk.
+WAVE_VOTES = 500_000_000
 
 
 @dataclass(frozen=True)
@@ -55,11 +59,12 @@ class NeighbourModel:
         votes, pending = map(scratch.measure, self._votes_and_voters(rated))
         lists, depth, shortlist = [], FIRST_DEPTH, 2 * k
         while pending.count or not lists:
-            found, final = _read_votes(pending.rows, votes, k, depth, shortlist)
-            lists.append(lookup(found, final, ["user_id"], "semi"))
-            pending = scratch.measure(lookup(pending.rows, final, ["user_id"], "anti"))
+            waves = list(_read_votes(pending.rows, votes, k, depth, shortlist))
+            lists += (lookup(found, final, ["user_id"], "semi") for found, final in waves)
+            done = reduce(DataFrame.union, (final.rows for _, final in waves))
+            pending = scratch.measure(lookup(pending.rows, done, ["user_id"], "anti"))
             depth, shortlist = 8 * depth, 2 * shortlist
-        voted = reduce(DataFrame.unionByName, lists)
+        voted = scratch.save_and_free(reduce(DataFrame.unionByName, lists))
         served = voted.where(F.col("pos") == k).select("user_id")
         fillers = self.recommend_popular(lookup(rated, served, ["user_id"], "anti"), k)
         both = voted.unionByName(fillers).groupBy("user_id", "item_id")
@@ -102,7 +107,8 @@ def fit_neighbours(rated: DataFrame, n_neighbours: int | None = None) -> Neighbo
     is_heavy = (F.col("chance") < 1 / (pairs.HEAVY_BASKET - 1)) & F.lit(everything)
     light = steps.where(~is_heavy)
     made = item_pairs(light) if everything else corroborated_pairs(light, with_first(n_neighbours))
-    flows = scratch.save(made.groupBy("item_a", "item_b").agg(F.sum("chance_a").alias("flow")))
+    summed = made.groupBy("item_a", "item_b").agg(F.sum("chance_a").alias("flow"))
+    flows = scratch.save_and_free(summed)
     audiences = scratch.measure(audience_sizes(steps))
     heavy = lookup(steps.where(is_heavy), audiences, ["item_id"]).selectExpr(
         "user_id as basket", "item_id", "chance / n_raters as vote"
@@ -121,25 +127,39 @@ def _strongest(votes: DataFrame, voter: str, count: int) -> DataFrame:
 
 def _read_votes(
     voters: DataFrame, votes: Measured, k: int, depth: int, shortlist: int
-) -> tuple[DataFrame, Measured]:
-    """Lists from each voter's ``depth`` strongest votes, and the users for whom they are final.
+) -> Iterator[tuple[DataFrame, Measured]]:
+    """Per wave: lists from each voter's ``depth`` strongest votes, and for whom they are final.
 
     No unread vote of a voter exceeds its ``floor``. So a score is at most a user's summed floors
     plus what the votes read have above them. The movies that lead by this are scored in full.
     """
-    head = scratch.save(_strongest(votes.rows, "voter", depth + 1))
+    head = scratch.save_and_free(_strongest(votes.rows, "voter", depth + 1))
     floors = scratch.measure(head.where(f"pos > {depth}").selectExpr("voter", "vote as floor"))
     surplus = lookup(head, floors, ["voter"], "left").selectExpr(
         "voter", "neighbour", "vote - coalesce(floor, 0) as vote"
     )
-    leading = scratch.save(recommend.elect(voters, surplus, shortlist))
-    ballots = tiled_join(leading.selectExpr("user_id", "item_id as neighbour"), voters, ["user_id"])
+    ballots = recommend.as_ballots(surplus)
+    waves = max(math.ceil(recommend.votes_cast(voters, ballots) / WAVE_VOTES), 1)
+    for wave in range(waves):
+        served = voters.where(F.pmod(F.xxhash64("user_id"), F.lit(waves)) == wave)
+        leading = scratch.save_and_free(recommend.elect(served, ballots, shortlist))
+        yield _score_in_full(leading, served, votes, floors, k, shortlist)
+
+
+def _score_in_full(
+    leading: DataFrame, voters: DataFrame, votes: Measured, floors: Measured, k: int, shortlist: int
+) -> tuple[DataFrame, Measured]:
+    """The best ``k`` of each user's ``leading`` movies, and the users who can have no better."""
+    shortlists = leading.groupBy("user_id").agg(F.collect_list("item_id").alias("leading"))
+    asked = lookup(voters, shortlists, ["user_id"]).selectExpr(
+        "user_id", "voter", "weight", "explode(leading) as neighbour"
+    )
     scores = (
-        lookup(ballots, votes, ["voter", "neighbour"])
+        lookup(asked, votes, ["voter", "neighbour"])
         .groupBy("user_id", F.col("neighbour").alias("item_id"))
         .agg(F.expr("sum(weight * vote) as score"))
     )
-    found = scratch.save(best_per_user(scores, k))
+    found = scratch.save_and_free(best_per_user(scores, k))
     evidence = [
         lookup(voters, floors, ["voter"], "left").selectExpr("user_id", "weight * floor as floor"),
         leading.where(F.col("pos") == shortlist).selectExpr("user_id", "score as surplus"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tallyway.operators.pairs import corroborated_pairs, with_first
 from tallyway.operators.ratings import audience_sizes
 from tallyway.operators.skew import hot_keys, key_by_key, lookup, repeat_rows
 from tallyway.sources import scratch
+from tallyway.sources.scratch import Measured
 
 
 def best_per_user(scores: DataFrame, k: int) -> DataFrame:
@@ -25,27 +28,55 @@ def recommend_neighbours(rated: DataFrame, neighbours: DataFrame, k: int) -> Dat
     ``neighbours`` holds a few ``(item_id, neighbour, vote)`` rows per movie.
     """
     voters = rated.selectExpr("user_id", "item_id as voter", "1 as weight", "item_id as own")
-    return elect(voters, neighbours.withColumnRenamed("item_id", "voter"), k)
+    return elect(voters, as_ballots(neighbours.withColumnRenamed("item_id", "voter")), k)
+
+
+def as_ballots(votes: DataFrame) -> Measured:
+    """Each voter's few ``(voter, neighbour, vote)`` rows as one, with two arrays."""
+    lists = votes.groupBy("voter").agg(F.collect_list(F.struct("vote", "neighbour")).alias("list"))
+    ballots = scratch.measure(
+        lists.withColumn("list", F.sort_array("list")).selectExpr(
+            "voter", "list.neighbour as neighbours", "list.vote as votes", "size(list) as n_votes"
+        ),
+        votes=F.expr("coalesce(sum(n_votes), 0)"),
+    )
+    if ballots.totals["votes"] <= scratch.MAX_BROADCAST_ROWS:
+        return ballots
+    return replace(ballots, rows=ballots.rows.hint("merge"), small=False)
 
 
-def elect(voters: DataFrame, votes: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` movies with the most ``(voter, neighbour, vote)`` from their voters.
+def votes_cast(voters: DataFrame, ballots: Measured) -> int:
+    """How many votes ``elect`` has to count."""
+    cast = voters.groupBy("voter").count().join(ballots.rows.select("voter", "n_votes"), "voter")
+    return cast.selectExpr("coalesce(sum(count * n_votes), 0)").first()[0]
+
+
+def elect(voters: DataFrame, ballots: Measured, k: int) -> DataFrame:
+    """Each user's ``k`` movies with the most votes on the ballots of their voters.
 
     ``voters`` has ``(user_id, voter, weight, own)``. A voter's ``own`` movie can't be elected.
+    Ballots reach a user's task whole and are opened there, so single votes are not shuffled.
     """
-    # A voter gives its own movie a null vote. That marks it as seen and saves an anti-join.
-    own = voters.selectExpr("voter", "own as neighbour").dropna().distinct()
-    ballots = scratch.measure(votes.unionByName(own, allowMissingColumns=True))
+
+    def with_ballots(rows: DataFrame) -> DataFrame:
+        return lookup(rows, ballots, ["voter"], "left", census=voters).drop("voter", "n_votes")
 
     def count(rows: DataFrame) -> DataFrame:
+        # A voter gives its own movie a null vote. That marks it as seen and saves an anti-join.
+        named = "concat(array(own), coalesce(neighbours, array()))"
         scores = (
-            lookup(rows, ballots, ["voter"], census=voters)
-            .groupBy("user_id", F.col("neighbour").alias("item_id"))
+            (with_ballots(rows) if ballots.small else rows)
+            .selectExpr("user_id", "weight", "votes", f"posexplode({named}) as (place, item_id)")
+            .where("item_id is not null")
+            .withColumn("vote", F.expr("get(votes, place - 1)"))
+            .groupBy("user_id", "item_id")
             .agg(F.expr("sum(weight * vote) as score"), F.expr("bool_or(vote is null) as seen"))
         )
         return best_per_user(scores.where("not seen"), k)
 
-    return key_by_key(voters.drop("own"), ["user_id"], count, hot_keys(voters, ["user_id"]))
+    sent = voters if ballots.small else with_ballots(voters)
+    hot = hot_keys(voters, ["user_id"])
+    return key_by_key(sent, ["user_id"], count, hot, votes_cast(voters, ballots))
 
 
 def co_rated_neighbours(rated: DataFrame, n_neighbours: int = 20) -> DataFrame:
