@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.models.fixed_point import solve
+from tallyway.operators.numbering import lookup_numbered, number_values
+from tallyway.operators.pair_stats import both_ways
 from tallyway.operators.pairs import pairs_within
-from tallyway.operators.skew import lookup_each
+from tallyway.operators.ratings import count_ordered_pairs
+from tallyway.operators.skew import hot_keys, key_by_key, lookup_each
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
 
@@ -23,28 +26,18 @@ def fit_strengths(ratings: DataFrame, prior: float = 5.0, tolerance: float = 1e-
     is its chance against that one. The update is Newman's (2023), on log-strengths.
     """
     # Contests are read in every update, and numbers join several times faster than names.
-    movies = scratch.measure(
-        ratings.select("item_id").distinct().withColumn("movie", F.monotonically_increasing_id())
-    )
+    movies = number_values(ratings, "item_id", "movie")
     scores = ratings.select("user_id", "item_id", "rating")
-    numbered = lookup_each(scores, movies, {"item_id": "movie"}).drop("item_id")
-    contests = scratch.save(
-        pairs_within(numbered, ["user_id"], "rating")
-        .groupBy(F.col("movie_b").alias("winner"), F.col("movie_a").alias("loser"))
-        .count()
-    )
+    numbered = scratch.save(lookup_each(scores, movies, {"item_id": "movie"}).drop("item_id"))
+    contests = scratch.save_and_free(_contests(numbered))
 
-    def per_movie(rows: DataFrame, amount: str) -> DataFrame:
-        sides = rows.selectExpr("winner", "loser", f"{amount} as amount").selectExpr(
-            "amount", "posexplode(array(winner, loser)) as (lost, movie)"
-        )
-        return sides.groupBy("movie").agg(
-            F.expr("sum(amount * (1 - lost)) as won"), F.expr("sum(amount * lost) as lost")
-        )
+    def per_movie(rows: DataFrame, won: str, lost: str) -> DataFrame:
+        return rows.groupBy("movie").agg(F.expr(f"sum({won}) won"), F.expr(f"sum({lost}) lost"))
 
     def update(current: Measured) -> DataFrame:
-        played = lookup_each(contests, current, {"winner": "high", "loser": "low"})
-        surprise = per_movie(played, "count / (1 + exp(high - low))")
+        played = lookup_numbered(contests, current, {"movie": "own", "rival": "other"})
+        ahead = played.withColumn("lead", F.expr("own - other"))
+        surprise = per_movie(ahead, "won / (1 + exp(lead))", "lost / (1 + exp(-lead))")
         bounded = "greatest(least(value, 30), -30)"
         chances = current.rows.selectExpr("*", f"1 / (1 + exp(-{bounded})) as chance")
         # Only the weak prior fixes the common scale. At the maximum the chances average one half,
@@ -58,8 +51,26 @@ def fit_strengths(ratings: DataFrame, prior: float = 5.0, tolerance: float = 1e-
     solved = solve(movies.rows.select("movie"), update, tolerance)
     return (
         movies.rows.join(solved.rows, "movie")
-        .join(per_movie(contests, "count"), "movie", "left")
+        .join(per_movie(contests, "won", "lost"), "movie", "left")
         .fillna(0)
         .withColumn("win_chance", F.expr("1 / (1 + exp(-value))"))
         .selectExpr("item_id", "won as n_wins", "lost as n_losses", "win_chance")
     )
+
+
+def _contests(ratings: DataFrame) -> DataFrame:
+    """``(movie, rival, won, lost)`` from both sides, with each movie's rows next to each other.
+
+    A task that reads them then sums up few movies, and has next to nothing to shuffle.
+    """
+
+    def tally(rows: DataFrame) -> DataFrame:
+        outcomes = F.expr("count_if(wins) as won"), F.expr("count_if(not wins) as lost")
+        return rows.groupBy("movie", "rival").agg(*outcomes).sortWithinPartitions("movie", "rival")
+
+    decided = pairs_within(ratings, ["user_id"], "rating").selectExpr(
+        "movie_a", "movie_b", "false as wins_a", "true as wins_b"
+    )
+    sides = both_ways(decided).selectExpr("movie_a as movie", "movie_b as rival", "wins_a as wins")
+    hot = hot_keys(ratings, ["movie"])
+    return key_by_key(sides, ["movie"], tally, hot, count_ordered_pairs(ratings))
