@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.operators.ordering import number_rows, top_k
-from tallyway.operators.pair_stats import both_ways, count_shared
-from tallyway.operators.pairs import corroborated_pairs, with_first
-from tallyway.operators.ratings import audience_sizes
+from tallyway.operators.pairs import corroborated_pairs, corroborated_partners, with_first
+from tallyway.operators.ratings import audience_sizes, count_ordered_pairs, identified
 from tallyway.operators.skew import hot_keys, key_by_key, lookup, repeat_rows
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
@@ -81,9 +80,20 @@ def elect(voters: DataFrame, ballots: Measured, k: int) -> DataFrame:
 
 def co_rated_neighbours(rated: DataFrame, n_neighbours: int = 20) -> DataFrame:
     """``(item_id, neighbour, vote)``: the movies that share the most raters, and their number."""
-    pairs = corroborated_pairs(rated, with_first(n_neighbours))
-    shared = both_ways(count_shared(pairs)).toDF("item_id", "neighbour", "vote")
-    return top_k(shared, ["item_id"], [F.desc("vote"), "neighbour"], n_neighbours).drop("pos")
+
+    def closest(lists: DataFrame) -> DataFrame:
+        shared = (
+            lists.selectExpr("item_id", "explode(partners) as neighbour")
+            .where("item_id != neighbour")
+            .groupBy("item_id", "neighbour")
+            .agg(F.count("*").alias("vote"))
+        )
+        return top_k(shared, ["item_id"], [F.desc("vote"), "neighbour"], n_neighbours).drop("pos")
+
+    rated = identified(rated)
+    partners = corroborated_partners(rated, with_first(n_neighbours))
+    hot = hot_keys(rated, ["item_id"])
+    return key_by_key(partners, ["item_id"], closest, hot, count_ordered_pairs(rated))
 
 
 def co_rated_recommendations(rated: DataFrame, k: int = 10, n_neighbours: int = 20) -> DataFrame:
