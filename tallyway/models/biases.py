@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.models.fixed_point import solve
-from tallyway.operators.skew import lookup
+from tallyway.operators.numbering import MAX_PACKED, lookup_numbered, number_values
+from tallyway.operators.ratings import identified
+from tallyway.operators.skew import hot_keys, lookup, tasks_for
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
 
@@ -17,6 +19,8 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9
     A rating is modelled as the overall mean plus a bias of its user and of its movie. The biases
     minimise the squared error plus ``penalty`` times their own squares. Given one side the other
     has a closed form, so the two are solved in turn until they agree.
+
+    The ratings are laid out by user once, so an update shuffles only sums per movie.
     """
     table = scratch.measure(
         ratings.select("user_id", "item_id", "rating"),
@@ -28,12 +32,31 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9
     unexplained = F.col("rating") - mean - F.col("value")
     best_bias = F.sum(unexplained) / (F.count("*") + penalty)
 
-    def fit(side: str, other: str, biases: DataFrame | Measured) -> DataFrame:
-        rated = lookup(table.rows, biases, [other])
+    movies = number_values(identified(table.rows), "item_id", "movie")
+    numbered = scratch.save(lookup(identified(table.rows), movies, ["item_id"]).drop("item_id"))
+    hot = hot_keys(numbered, ["user_id"])
+    ordinary = numbered if hot is None else numbered.join(hot, "user_id", "anti")
+    placed = ordinary.repartition(tasks_for(ordinary, table.count), "user_id")
+    by_user = placed.sortWithinPartitions("user_id")
+    heavy = None if hot is None else scratch.save(numbered.join(hot, "user_id", "semi"))
+
+    def fit(rated: DataFrame, side: str) -> DataFrame:
         return rated.groupBy(side).agg(best_bias.alias("value"), F.count("*").alias("n"))
 
-    def update(items: Measured) -> DataFrame:
-        return fit("item_id", "user_id", fit("user_id", "item_id", items).drop("n")).drop("n")
+    def fit_users(rows: DataFrame, items: Measured) -> DataFrame:
+        return fit(lookup_numbered(rows, items, {"movie": "value"}), "user_id")
+
+    def refit_items(items: Measured) -> DataFrame:
+        own = Window.partitionBy("user_id")
+        user_bias = F.sum(unexplained).over(own) / (F.count("*").over(own) + penalty)
+        rated = lookup_numbered(by_user, items, {"movie": "value"}).withColumn("value", user_bias)
+        # Each task has a sum for most movies, so fewer tasks shuffle fewer sums.
+        if movies.count <= MAX_PACKED:
+            rated = rated.coalesce(rated.sparkSession.sparkContext.defaultParallelism)
+        if heavy is not None:
+            theirs = F.broadcast(fit_users(heavy, items).drop("n"))
+            rated = rated.unionByName(heavy.join(theirs, "user_id"))
+        return fit(rated, "movie")
 
     def report(kind: str, biases: DataFrame) -> DataFrame:
         return biases.select(
@@ -44,7 +67,13 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9
         )
 
     tolerance = max(tolerance, table.totals["noise"])
-    solved = solve(table.rows.select("item_id").distinct(), update, tolerance)
-    users = scratch.measure(fit("user_id", "item_id", solved))
-    items = fit("item_id", "user_id", users.select("user_id", "value"))
-    return report("user", users.rows).unionByName(report("item", items))
+    try:
+        by_user.persist().count()
+        keys = movies.rows.select("movie")
+        solved = solve(keys, lambda items: refit_items(items).drop("n"), tolerance)
+        users = scratch.save(fit_users(by_user, solved))
+        items = scratch.save(refit_items(solved).join(movies.rows, "movie"))
+    finally:
+        by_user.unpersist()
+    users = users if heavy is None else users.unionByName(fit_users(heavy, solved))
+    return report("user", users).unionByName(report("item", items))
