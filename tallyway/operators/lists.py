@@ -80,31 +80,23 @@ def paged_lists(
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
     keys, hot = list(keys), hot_keys(rows, keys)
-    ordinary = rows.repartitionByRange(*keys) if hot is None else rows.join(hot, keys, "anti")
-    pages = (
-        ordinary.withColumn("entries", entry)
-        .groupBy(*keys)
-        .agg(_in_order(order, descending).alias("list"))
+    placed, group = rows.selectExpr(*keys, *order, "0L as pages_before"), keys
+    if hot is not None:
+        hot_rows = _on_pages(rows.join(hot, keys, "semi"), keys, order, page_size, descending)
+        placed = placed.join(hot, keys, "anti").unionByName(hot_rows)
+        group = [*keys, "pages_before"]
+    return (
+        placed.repartitionByRange(*group)
+        .withColumn("entries", entry)
+        .groupBy(*group)
+        .agg(F.max("pages_before").alias("before"), _in_order(order, descending).alias("list"))
         .selectExpr("*", f"explode(sequence(1, ceil(size(list) / {page_size}))) as page")
         .withColumn("list", F.expr(f"slice(list, int(page - 1) * {page_size} + 1, {page_size})"))
         .withColumn("entries", F.concat_ws(separator, "list"))
+        .withColumn("page", F.expr("before + page"))
         .selectExpr(*keys, "page", "bigint(size(list)) as n_entries", "entries")
+        .sortWithinPartitions(*keys, "page")
     )
-    if hot is None:
-        return pages.sortWithinPartitions(*keys, "page")
-    distinct = rows.join(hot, keys, "semi").groupBy(*keys, *order).count()
-    direction = [F.desc(name) if descending else F.asc(name) for name in order]
-    spanned = f"sequence((last - count) div {page_size} + 1, (last - 1) div {page_size} + 1)"
-    on_page = f"least(last, page * {page_size}) - greatest(last - count, (page - 1) * {page_size})"
-    hot_pages = (
-        running_totals(distinct, keys, direction, last=F.col("count"))
-        .withColumn("page", F.explode(F.expr(spanned)))
-        .withColumns({"n_entries": F.expr(on_page), "entries": entry})
-        .withColumn("entries", _repeat_entry(separator))
-        .groupBy(*keys, "page")
-        .agg(F.sum("n_entries").alias("n_entries"), _join_entries(order, separator, descending))
-    )
-    return pages.unionByName(hot_pages).orderBy(*keys, "page")
 
 
 def list_fragments(
@@ -151,6 +143,22 @@ def list_fragments(
     )
 
 
+def _on_pages(
+    rows: DataFrame, keys: list[str], order: Sequence[str], page_size: int, descending: bool
+) -> DataFrame:
+    """The keys and order of each row, and the ``pages_before`` its own in the key's list."""
+    distinct = rows.groupBy(*keys, *order).count()
+    direction = [F.desc(name) if descending else F.asc(name) for name in order]
+    spanned = f"sequence((last - count) div {page_size} + 1, (last - 1) div {page_size} + 1)"
+    on_page = f"least(last, page * {page_size}) - greatest(last - count, (page - 1) * {page_size})"
+    return (
+        running_totals(distinct, keys, direction, last=F.col("count"))
+        .withColumn("page", F.explode(F.expr(spanned)))
+        .withColumn("copy", F.explode(F.expr(f"sequence(1, {on_page})")))
+        .selectExpr(*keys, *order, "page - 1 as pages_before")
+    )
+
+
 def _repeat_entry(separator: str) -> Column:
     more_copies = F.repeat(F.concat(F.lit(separator), "entries"), F.col("n_entries") - 1)
     return F.concat("entries", more_copies)
