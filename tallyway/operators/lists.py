@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.operators.ordering import running_totals, with_range
-from tallyway.operators.skew import hot_keys
+from tallyway.operators.skew import hot_keys, tasks_for
 from tallyway.sources import scratch
 
 
@@ -86,7 +86,7 @@ def paged_lists(
         placed = placed.join(hot, keys, "anti").unionByName(hot_rows)
         group = [*keys, "pages_before"]
     return (
-        placed.repartitionByRange(*group)
+        placed.repartitionByRange(tasks_for(rows, rows.count()), *group)
         .withColumn("entries", entry)
         .groupBy(*group)
         .agg(F.max("pages_before").alias("before"), _in_order(order, descending).alias("list"))

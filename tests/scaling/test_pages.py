@@ -25,3 +25,11 @@ def test_pages_are_not_shuffled_again_when_a_key_is_hot(spark):
             ("b", 3, "z"),
             ("c", 1, "z"),
         ]
+
+
+def test_more_entries_are_sorted_by_more_tasks_after_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr("tallyway.operators.skew.TASK_ROWS", 10)
+    pages = pages_of(spark, **{f"k{n:02}": "yx" for n in range(45)})
+    (shuffle,) = (line for line in plan_of(pages).splitlines() if "Exchange" in line)
+    assert "NULLS FIRST, 9)" in shuffle
+    assert rows_of(pages) == [(f"k{n:02}", 1, 2, "xy") for n in range(45)]
