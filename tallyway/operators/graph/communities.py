@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.graph.components import contract, final_leaders, name_groups
 from tallyway.operators.graph.structure import undirected_links, vertices, with_reversed
-from tallyway.operators.skew import lookup, ready_for
+from tallyway.operators.graph.traversal import Network
+from tallyway.operators.skew import hot_keys, lookup, tasks_for
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
 
@@ -52,11 +53,13 @@ def _settle(
     """Sweep until a sweep each way no longer pays; the best division seen, and its modularity."""
     # The best division is one of the three before the last.
     divisions, scores, relay = [], [], scratch.Relay(links.sparkSession, keep=4)
-    while len(scores) < 3 or scores[-1] - max(scores[:-2]) > tolerance * abs(scores[-1]):
-        divisions.append(members)
-        with relay.turn():
-            members = _sweep(links, members, ends, seed=len(scores))
-        scores.append(members.totals["before"] or 0.0)
+    with Network(links.where("src != dst")) as network:
+        hubs = None if network.small else hot_keys(network.sliced, ["node"])
+        while len(scores) < 3 or scores[-1] - max(scores[:-2]) > tolerance * abs(scores[-1]):
+            divisions.append(members)
+            with relay.turn():
+                members = _sweep(network, hubs, members, ends, seed=len(scores))
+            scores.append(members.totals["before"] or 0.0)
     return divisions[scores.index(max(scores))], max(scores)
 
 
@@ -73,35 +76,47 @@ def _alone(links: DataFrame, ends: float) -> Measured:
     )
 
 
-def _sweep(links: DataFrame, members: Measured, ends: float, seed: int) -> Measured:
+def _sweep(
+    network: Network, hubs: DataFrame | None, members: Measured, ends: float, seed: int
+) -> Measured:
     """Move all vertices at once. The total ``before`` is the modularity that they had.
 
     Communities are put in a random order, which every other sweep reverses, and a vertex may only
     move forward in it. So two vertices never swap places.
+
+    Each vertex tells its neighbours its community and that one's volume. These messages are the
+    only thing shuffled per link, and those for the ``hubs`` are summed up before it.
     """
     volumes = scratch.measure(members.rows.groupBy("leader").agg(F.sum("degree").alias("volume")))
-    neighbours = members.select("node as dst", "leader")
-    ties = (
-        lookup(links.where("src != dst"), neighbours, ["dst"])
-        .selectExpr("src as node", "leader", "weight")
-        .unionByName(members.rows.selectExpr("node", "leader", "0 as weight"))
-        .groupBy("node", "leader")
-        .agg(F.sum("weight").alias("tie"))
+    senders = lookup(members.rows.select("node", "leader"), volumes, ["leader"])
+    told = network.visit(senders.withColumn("active", F.lit(True))).selectExpr(
+        "coalesce(dst, node) as node", "leader", "volume", "coalesce(weight, 0) as weight"
     )
-    ties = ready_for(ties, members)
-    homes = members.select("node", "leader as home", "degree", "inside")
+    homes = members.rows.selectExpr("node", "leader as home", "degree", "inside")
     ahead = F.xxhash64(F.lit(seed // 2), "leader") < F.xxhash64(F.lit(seed // 2), "home")
     stays = F.col("leader") == F.col("home")
     others = F.expr("volume - if(leader = home, degree, 0)")
     gain = F.col("tie") - F.col("degree") * others / ends
     share = F.expr(f"(tie + inside - degree * volume / {ends}d) / {ends}d")
-    return scratch.measure(
-        lookup(lookup(ties, homes, ["node"]), volumes, ["leader"], census=ties)
-        .where(stays | (ahead if seed % 2 else ~ahead))
-        .groupBy("node", "degree", "inside")
-        .agg(
-            F.max(F.struct(gain, "leader"))["leader"].alias("leader"),
-            F.max(F.when(stays, share)).alias("share"),
-        ),
-        before=F.sum("share"),
-    )
+
+    def choose(messages: DataFrame, own: DataFrame) -> DataFrame:
+        return (
+            messages.groupBy("node", "leader")
+            .agg(F.sum("weight").alias("tie"), F.max("volume").alias("volume"))
+            .join(own, "node")
+            .where(stays | (ahead if seed % 2 else ~ahead))
+            .groupBy("node", "degree", "inside")
+            .agg(
+                F.max(F.struct(gain, "leader"))["leader"].alias("leader"),
+                F.max(F.when(stays, share)).alias("share"),
+            )
+        )
+
+    ordinary = told if hubs is None else told.join(hubs, "node", "anti")
+    if not network.small:
+        ordinary = ordinary.repartition(tasks_for(told, network.count), "node")
+    moved = choose(ordinary, homes)
+    if hubs is not None:
+        own = F.broadcast(homes.join(hubs, "node", "semi"))
+        moved = moved.unionByName(choose(told.join(hubs, "node", "semi"), own))
+    return scratch.measure(moved, before=F.sum("share"))
