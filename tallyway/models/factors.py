@@ -1,27 +1,49 @@
 """Rating prediction from users' tastes and movies' traits, by alternating least squares.
 
-Each user's and movie's least-squares problem is an aggregate. Unlike in MLlib's ALS, the ratings of
-a blockbuster are therefore summed up by many tasks, and ids need no numbering.
+Users and movies are hashed into blocks, and each side's ratings are laid out once. A sweep then
+sends a block each row of factors that it needs, once. Unlike in MLlib's ALS, the ratings of a
+blockbuster never meet: its raters' blocks sum them up and send it the sums. The same goes for a
+user with very many ratings.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import combinations_with_replacement
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.functions.vectors import dot
-from tallyway.operators.skew import hot_keys, key_by_key, lookup
+from tallyway.operators import blocks
+from tallyway.operators.blocks import PLACES, Layout, unpacked
+from tallyway.operators.skew import hot_keys, lookup
 from tallyway.sources import scratch
-from tallyway.sources.scratch import Measured
+
+# Tasks get the code of this module with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BIAS_PENALTY = 5.0
+# About the most ratings in a block, and how many of them are multiplied out at a time.
+BLOCK_RATINGS, CHUNK_RATINGS = 2_000_000, 20_000
+# A row of sums is as large as several rows of factors. So it takes this many ratings in all, and
+# this many per block, for sums to be sent instead.
+HOT_RATINGS, HOT_RATINGS_PER_BLOCK = 500, 8
+
+_RATINGS = "block int, " + ", ".join(
+    f"{name} binary"
+    for name in ("owners", "slots", "ratings", "hot", "raters", "hot_ratings", "sent", "summed")
+)
+# ``fitted`` has a bias and the factors for each id of the block. ``cost`` is their penalty, and
+# ``loss`` adds the squared errors which they leave and the other side's penalty.
+_FITTED = "block int, fitted binary, cost double, loss double"
+_SENT = "block int, sender bigint, fitted binary, sums binary, cost double"
 
 
 @dataclass(frozen=True)
@@ -70,73 +92,175 @@ def fit_factors(
     """
     table = scratch.measure(ratings.select("user_id", "item_id", "rating"), mean=F.avg("rating"))
     mean = table.totals["mean"] or 0.0
-    centred = table.rows.withColumn("rating", F.col("rating") - mean)
+    centred = table.rows.dropna().withColumn("rating", F.col("rating").cast("double") - mean)
+    side = _Side(blocks.block_count(centred, table.count / BLOCK_RATINGS), rank, penalty)
+    marked = _mark_hot(centred, max(HOT_RATINGS, HOT_RATINGS_PER_BLOCK * side.count))
     noise = ", ".join(f"xxhash64({place}, item_id) / pow(2, 64)" for place in range(rank))
-    items = scratch.measure(
-        centred.groupBy("item_id").agg(
-            F.expr(f"sum(rating) / (count(*) + {BIAS_PENALTY}) as bias"),
-            F.expr(f"array({noise}) as factors"),
-        )
+    guesses = centred.groupBy("item_id").agg(
+        F.expr(f"array(sum(rating) / (count(*) + {BIAS_PENALTY}), {noise}) as fitted")
     )
-    hot = {side: hot_keys(centred, [side]) for side in ("user_id", "item_id")}
+    guesses = guesses.withColumn("block", blocks.block_of(F.xxhash64("item_id"), side.count))
+    items = blocks.by_block(guesses, side.count).applyInArrow(_pack_guesses, _FITTED)
 
-    def refit(side: str, other: str, fixed: Measured) -> Measured:
-        solve = partial(_least_squares, side=side, rank=rank, penalty=penalty)
-        solved = key_by_key(lookup(centred, fixed, [other]), [side], solve, hot[side])
-        totals = {name: F.expr(f"coalesce(sum({name}), 0)") for name in ("loss", "cost")}
-        return scratch.measure(solved, **totals).select(side, "bias", "factors")
+    with (
+        blocks.laid_out(_packed(marked, "user_id", "item_id", side), side.count) as by_user,
+        blocks.laid_out(_packed(marked, "item_id", "user_id", side), side.count) as by_item,
+    ):
+        arrays = [name for name, kind in by_user.rows.dtypes if kind == "binary"]
+        user_side, item_side = by_user.select(*arrays), by_item.select(*arrays)
+        loss, relay = math.inf, scratch.Relay(ratings.sparkSession, keep=2)
+        while True:
+            to_users = item_side.meet(items, side.send, _SENT)
+            to_items = user_side.meet(to_users, side.solve_and_send, _SENT)
+            with relay.turn():
+                solved = item_side.meet(to_items, side.solve, _FITTED)
+                swept = scratch.measure(solved, loss=F.expr("coalesce(sum(loss), 0)"))
+            before, loss, items = loss, swept.totals["loss"], swept.rows
+            if before - loss <= tolerance * abs(loss):
+                users = _named(to_users, by_user, "user_id", side.solve)
+                return FactorModel(mean, users, _named(items, by_item, "item_id"))
 
-    loss, relay = math.inf, scratch.Relay(ratings.sparkSession)
-    while True:
-        with relay.turn():
-            users = refit("user_id", "item_id", items)
-            items = refit("item_id", "user_id", users)
-        before, loss = loss, items.totals["loss"] + users.totals["cost"]
-        if before - loss <= tolerance * abs(loss):
-            return FactorModel(mean, users.rows, items.rows)
 
+def _mark_hot(ratings: DataFrame, above: int) -> DataFrame:
+    marked = ratings
+    for key in "user_id", "item_id":
+        if (hot := hot_keys(ratings, [key], above)) is None:
+            marked = marked.withColumn(f"{key}_hot", F.lit(False))
+        else:
+            joined = marked.join(hot, key, "left")
+            marked = joined.withColumn(f"{key}_hot", F.isnotnull("slices")).drop("slices")
+    return marked
 
-def _least_squares(rated: DataFrame, side: str, rank: int, penalty: float) -> DataFrame:
-    """The best bias and factors of one side, from ratings joined to those of the other.
 
-    ``cost`` is their penalty, and ``loss`` that plus the squared errors which they leave.
-    """
-    features = ["1d", *(f"factors[{place}]" for place in range(rank))]
-    squares = (f"sum({a} * {b})" for a, b in combinations_with_replacement(features, 2))
-    targets = (f"sum({feature} * (rating - bias))" for feature in features)
-    sums = rated.groupBy(side).agg(
-        F.expr(f"array({', '.join([*squares, *targets])}) as sums"),
-        F.expr("sum(pow(rating - bias, 2)) as spread"),
+def _packed(marked: DataFrame, own: str, other: str, side: _Side) -> DataFrame:
+    """A row per block of one side. A hot id's block learns only which blocks have its ratings."""
+    rows = marked.select(
+        blocks.block_of(F.xxhash64(own), side.count).alias("block"),
+        blocks.block_of(F.xxhash64(other), side.count).alias("peer"),
+        F.col(own).alias("own"),
+        F.col(other).alias("other"),
+        F.col(f"{own}_hot").alias("own_hot"),
+        F.col(f"{other}_hot").alias("other_hot"),
+        "rating",
     )
-    explained = dot("solution", f"slice(sums, -{rank + 1}, {rank + 1})")
-    cost = f"{BIAS_PENALTY}d * bias * bias + {penalty}d * n * {dot('factors', 'factors')}"
-    return (
-        sums.withColumn("solution", _solve_ridge(F.col("sums"), rank + 1, penalty))
-        .selectExpr(
-            side,
-            "solution[0] as bias",
-            f"slice(solution, 2, {rank}) as factors",
-            f"spread - {explained} as loss",
-            "sums[0] as n",
-        )
-        .withColumn("cost", F.expr(cost))
+    elsewhere = F.expr("own_hot and not other_hot")
+    peers = rows.where(elsewhere).drop("other", "rating").distinct()
+    kept = rows.where(~elsewhere).unionByName(peers, allowMissingColumns=True)
+    schema = f"{_RATINGS}, ids array<{dict(marked.dtypes)[own]}>"
+    return blocks.by_block(kept, side.count).applyInArrow(_pack_ratings, schema)
+
+
+def _pack_ratings(rows: pa.Table) -> pa.Table:
+    """Both ends list what goes from one block to another in the order of ids, so no id travels.
+
+    A rating of an ordinary id has that one's place in ``owners``, and in ``slots`` the place of the
+    other end among all factors received. A rating whose other end is ``hot`` is listed with its own
+    end in ``raters``. Factors are ``sent`` to addresses, and sums arrive for the ``summed`` places.
+    """
+    (ids, own), (_, other) = blocks.ranked(rows["own"]), blocks.ranked(rows["other"])
+    own_hot, other_hot, ratings = (rows[n].to_numpy() for n in ("own_hot", "other_hot", "rating"))
+    peer = rows["peer"].to_numpy().astype(np.int64) * PLACES
+    by_owner = np.argsort(own * PLACES + other)
+    ordinary, for_hot = by_owner[~own_hot[by_owner]], by_owner[other_hot[by_owner]]
+    for_hot = for_hot[np.argsort((peer + other)[for_hot], kind="stable")]
+    return blocks.packed_row(
+        blocks.own_block(rows),
+        owners=own[ordinary].astype(np.int32),
+        slots=np.unique((peer + other)[ordinary], return_inverse=True)[1].astype(np.int32),
+        ratings=ratings[ordinary],
+        hot=(peer + other)[for_hot],
+        raters=own[for_hot].astype(np.int32),
+        hot_ratings=ratings[for_hot],
+        sent=blocks.summed((peer + own)[~other_hot])[0],
+        summed=blocks.summed((peer + own)[own_hot])[0] % PLACES,
+        ids=ids,
     )
 
 
-def _solve_ridge(sums: Column, size: int, penalty: float) -> Column:
-    """Solve normal equations given as the matrix's upper triangle followed by the right side."""
+def _pack_guesses(rows: pa.Table) -> pa.Table:
+    fitted = rows.sort_by("item_id")["fitted"].combine_chunks().flatten().to_numpy()
+    return blocks.packed_row(blocks.own_block(rows), fitted=fitted, cost=0.0, loss=0.0)
+
+
+def _named(
+    sent: DataFrame,
+    layout: Layout,
+    key: str,
+    solve: Callable[[pa.Table, pa.Table], pa.Table] = lambda solved, _: solved,
+) -> DataFrame:
+    def unpack(rows: pa.Table, own: pa.Table) -> pa.Table:
+        ids = own["ids"][0].values
+        fitted = unpacked(solve(rows, own)["fitted"], float).reshape(len(ids), -1)
+        offsets = np.arange(len(ids) + 1, dtype=np.int32) * (fitted.shape[1] - 1)
+        factors = pa.ListArray.from_arrays(offsets, fitted[:, 1:].ravel())
+        return pa.table({key: ids, "bias": fitted[:, 0], "factors": factors})
+
+    kind = layout.rows.schema["ids"].dataType.elementType.simpleString()
+    schema = f"{key} {kind}, bias double, factors array<double>"
+    return scratch.save(layout.meet(sent, unpack, schema))
+
+
+@dataclass(frozen=True)
+class _Side:
+    """What a task does for a block of users, or alike for one of movies."""
+
+    count: int
+    rank: int
+    penalty: float
+
+    def solve(self, sent: pa.Table, own: pa.Table) -> pa.Table:
+        """The best biases and factors, given those of the other side."""
+        sent, size = sent.sort_by("sender"), self.rank + 2
+        upper, square = np.triu_indices(size), np.zeros((size, size), int)
+        square[upper] = square.T[upper] = np.arange(len(upper[0]))
+        owners, slots = (unpacked(own[name], np.int32) for name in ("owners", "slots"))
+        ordinary = self._sums(sent, owners, slots, unpacked(own["ratings"], float))
+        partial_sums = unpacked(sent["sums"], float).reshape(-1, len(upper[0]))
+        hot = blocks.summed(unpacked(own["summed"]), partial_sums)
+
+        fitted = np.empty((max(owners.max(initial=0), hot[0].max(initial=0)) + 1, size - 1))
+        cost, loss, diagonal = 0.0, sent["cost"].to_numpy().sum(), np.arange(size - 1)
+        for places, sums in chain(ordinary, [hot]):
+            matrices, targets = sums[:, square[:-1, :-1]], sums[:, square[-1, :-1]]
+            ridge = np.where(diagonal, self.penalty * sums[:, :1], BIAS_PENALTY)
+            matrices[:, diagonal, diagonal] += ridge
+            fitted[places] = solutions = np.linalg.solve(matrices, targets[..., None])[..., 0]
+            cost += (ridge * solutions**2).sum()
+            loss += sums[:, -1].sum() - (solutions * targets).sum()
+        return blocks.packed_row(blocks.own_block(own), fitted=fitted, cost=cost, loss=loss)
+
+    def send(self, solved: pa.Table, own: pa.Table) -> pa.Table:
+        """For each block of the other side, the factors that it needs and sums for its hot ids."""
+        fitted = unpacked(solved["fitted"], float).reshape(-1, self.rank + 1)
+        hot, raters = unpacked(own["hot"]), unpacked(own["raters"], np.int32)
+        found = self._sums(solved, hot, raters, unpacked(own["hot_ratings"], float))
+        sums = np.concatenate([part for _, part in found] or [np.empty(0)])
+        sum_peers = hot[blocks.runs(hot)[0]] // PLACES
+        peers, places = np.divmod(unpacked(own["sent"]), PLACES)
+        rows = (
+            blocks.packed_row(
+                peer,
+                sender=blocks.own_block(own),
+                fitted=fitted[places[slice(*np.searchsorted(peers, [peer, peer + 1]))]],
+                sums=sums[sum_peers == peer],
+                cost=0.0 if number else solved["cost"][0].as_py(),
+            )
+            for number, peer in enumerate(np.union1d(peers, sum_peers))
+        )
+        return pa.concat_tables(rows).combine_chunks()
 
-    @F.arrow_udf("array<double>")
-    def solve(batch: pa.Array) -> pa.Array:
-        rows, columns = np.triu_indices(size)
-        values = batch.flatten().to_numpy().reshape(len(batch), len(rows) + size)
-        matrices = np.zeros((len(batch), size, size))
-        matrices[:, rows, columns] = matrices[:, columns, rows] = values[:, :-size]
-        factors = np.arange(1, size)
-        matrices[:, factors, factors] += penalty * values[:, :1]
-        matrices[:, 0, 0] += BIAS_PENALTY
-        solutions = np.linalg.solve(matrices, values[:, -size:, None])
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * size
-        return pa.ListArray.from_arrays(offsets, solutions.ravel())
+    def solve_and_send(self, sent: pa.Table, own: pa.Table) -> pa.Table:
+        """Both in one go, so that the solution is never stored."""
+        return self.send(self.solve(sent, own), own)
 
-    return solve(sums)
+    def _sums(
+        self, fixed: pa.Table, keys: np.ndarray, slots: np.ndarray, ratings: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per key, the summed products of every two of: 1, the factors, rating less bias."""
+        fitted = unpacked(fixed["fitted"], float).reshape(-1, self.rank + 1)
+        for part in blocks.whole_runs(keys, CHUNK_RATINGS):
+            bias, *factors = np.ascontiguousarray(fitted[slots[part]].T)
+            terms = [np.ones(len(bias)), *factors, ratings[part] - bias]
+            starts, _ = blocks.runs(keys[part])
+            products = (a * b for place, a in enumerate(terms) for b in terms[place:])
+            yield keys[part][starts], np.stack([np.add.reduceat(p, starts) for p in products], 1)
