@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.vectors import dot
+from tallyway.models.word_matrix import information_matrix
 from tallyway.operators.ordering import top_k
-from tallyway.operators.pair_stats import both_ways
-from tallyway.operators.skew import lookup, lookup_each, own_slice, ready_for, task_count
+from tallyway.operators.skew import lookup, own_slice, tasks_for
 from tallyway.operators.words import count_neighbours, each_word, tally
 from tallyway.sources import scratch
 from tallyway.sources.scratch import Measured
@@ -48,26 +48,18 @@ def learn_vectors(
         raise ValueError("tolerance must be positive")
     counts = scratch.measure(tally(each_word(lines), "word"), words=F.sum("cnt"))
     frequent = scratch.measure(counts.rows.where(F.col("cnt") >= min_count))
-    neighbours = ready_for(count_neighbours(lines, reach), frequent)
-    near = lookup_each(neighbours, frequent, {"word_a": "n_a", "word_b": "n_b"})
-    by_chance = F.col("n_a") / F.lit(counts.totals["words"]) * F.col("n_b") * (2 * reach)
-    matrix = scratch.save(
-        both_ways(near.select("word_a", "word_b", F.log(F.col("cnt") / by_chance).alias("pmi")))
-        .where("pmi > 0")
-        .toDF("target", "word", "pmi")
-    )
-    places = range(dimensions)
-    noise = ", ".join(f"sign(xxhash64({place}, word))" for place in places)
-    product = ", ".join(f"sum(pmi * vector[{place}])" for place in places)
+    noise = ", ".join(f"sign(xxhash64({place}, word))" for place in range(dimensions))
     vectors = frequent.rows.selectExpr("word", f"array({noise}) as vector")
     relay, captured = scratch.Relay(lines.sparkSession), []
-    # The random vectors are not orthonormal, so what the first sweep captures says nothing.
-    while len(captured) < 3 or captured[-1] > (1 + tolerance) * captured[-2]:
-        with relay.turn():
-            turned = lookup(matrix, vectors, ["word"]).groupBy(F.col("target").alias("word"))
-            summed = scratch.save(turned.agg(F.expr(f"array({product}) as vector")))
-        vectors, energy = _whiten(summed, dimensions)
-        captured.append(energy)
+    n_words = counts.totals["words"] or 0
+    near = count_neighbours(lines, reach, n_words)
+    with information_matrix(near, frequent, n_words, reach) as multiply:
+        # The random vectors are not orthonormal, so what the first sweep captures says nothing.
+        while len(captured) < 3 or captured[-1] > (1 + tolerance) * captured[-2]:
+            with relay.turn():
+                summed = scratch.save(multiply(vectors, dimensions))
+            vectors, energy = _whiten(summed, dimensions)
+            captured.append(energy)
     with_length = vectors.withColumn("length", F.expr(f"sqrt({dot('vector', 'vector')})"))
     unit = f"if(length > 0, transform(vector, x -> x / length), array_repeat(0d, {dimensions}))"
     return frequent.rows.join(with_length, "word", "left").selectExpr("word", f"{unit} as vector")
@@ -86,7 +78,9 @@ def closest_words(vectors: DataFrame, k: int = 10, recall: float = 0.95) -> Data
         raise ValueError("recall must be between 0 and 1")
     non_zero = vectors.where("exists(vector, x -> x != 0)")
     table = scratch.measure(non_zero, dimensions=F.expr("coalesce(max(size(vector)), 1)"))
-    placed = scratch.save(_buckets(table.rows, _hyperplanes(table, k, recall)))
+    hyperplanes = _hyperplanes(table, k, recall)
+    placed = scratch.save(_buckets(table.rows, hyperplanes))
+    tasks = tasks_for(placed, k * table.count * len(hyperplanes))
     sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / PIECE_WORDS).alias("pieces"))
     tiles = (
         lookup(lookup(placed, sizes, ["bucket"]), table, ["word"], census=placed)
@@ -108,9 +102,10 @@ def closest_words(vectors: DataFrame, k: int = 10, recall: float = 0.95) -> Data
         return pa.table(columns, names=["word", "other_word", "similarity"])
 
     found = (
-        tiles.repartition(task_count(tiles), "bucket", "tile")
+        tiles.repartition(tasks, "bucket", "tile")
         .groupBy("bucket", "tile")
         .applyInArrow(compare, "word string, other_word string, similarity double")
+        .repartition(tasks, "word")
         .groupBy("word", "other_word")
         .agg(F.max("similarity").alias("similarity"))
     )

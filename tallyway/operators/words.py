@@ -9,6 +9,7 @@ from tallyway.functions import text
 from tallyway.functions.fields import render
 from tallyway.operators.lists import sorted_lists
 from tallyway.operators.ordering import running_totals, top_k
+from tallyway.operators.pair_sums import add_up
 from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
 
@@ -133,16 +134,24 @@ def count_phrases(lines: DataFrame, longest: int = 3) -> DataFrame:
     )
 
 
-def count_neighbours(lines: DataFrame, reach: int = 4) -> DataFrame:
-    """How often two words stand at most ``reach`` places apart in a line, and side by side."""
+def count_neighbours(lines: DataFrame, reach: int = 4, n_words: int | None = None) -> DataFrame:
+    """How often two words stand at most ``reach`` places apart in a line, and side by side.
+
+    Given ``n_words``, about the length of the text, the counts can travel as compressed columns.
+    """
     following = F.array(*(f"w{gap}" for gap in range(1, reach + 1)))
-    return (
+    pairs = (
         _windows(lines, reach + 1)
         .select("w0", F.posexplode(following).alias("between", "other"))
         .where("other is not null")
-        .groupBy(F.least("w0", "other").alias("word_a"), F.greatest("w0", "other").alias("word_b"))
-        .agg(F.count("*").alias("cnt"), F.count_if(F.col("between") == 0).alias("n_adjacent"))
+        .selectExpr("least(w0, other)", "greatest(w0, other)", "1L", "bigint(`between` = 0)")
+        .toDF("item_a", "item_b", "cnt", "n_adjacent")
     )
+    if n_words is None:
+        counts = pairs.groupBy("item_a", "item_b").sum("cnt", "n_adjacent")
+    else:
+        counts = add_up(pairs, n_words * reach)
+    return counts.toDF("word_a", "word_b", "cnt", "n_adjacent")
 
 
 def _windows(lines: DataFrame, width: int) -> DataFrame:
