@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.graph.communities import modularity_leaders
 from tallyway.operators.ordering import running_totals
-from tallyway.operators.pair_stats import count_shared
-from tallyway.operators.pairs import item_pairs
+from tallyway.operators.pair_stats import shared_raters
 from tallyway.operators.ratings import audience_sizes
 from tallyway.operators.skew import lookup
 from tallyway.sources import scratch
@@ -21,8 +20,8 @@ def cluster_movies(rated: DataFrame, n_clusters: int = 12, min_raters: int = 5)
     weight, which loses the least modularity. Movies without links go to the last cluster.
     """
     listed = scratch.measure(audience_sizes(rated).where(F.col("n_raters") >= min_raters))
-    pairs = item_pairs(lookup(rated, listed, ["item_id"], "semi"))
-    members = modularity_leaders(count_shared(pairs).toDF("src", "dst", "weight"))
+    shared = shared_raters(scratch.save(lookup(rated, listed, ["item_id"], "semi")))
+    members = modularity_leaders(shared.toDF("src", "dst", "weight"))
     volumes = members.groupBy("leader").agg(F.sum("degree").alias("volume"))
     placed = lookup(members, _pack(volumes, n_clusters), ["leader"])
     return listed.rows.join(placed.withColumnRenamed("node", "item_id"), "item_id", "left").select(

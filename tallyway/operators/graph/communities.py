@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.operators.graph.community_blocks import PackedLevel, packed_level
 from tallyway.operators.graph.components import contract, final_leaders, name_groups
 from tallyway.operators.graph.structure import undirected_links, vertices, with_reversed
 from tallyway.operators.graph.traversal import Network
@@ -29,37 +34,66 @@ def modularity_leaders(links: DataFrame, tolerance: float = 0.02) -> DataFrame:
     levels stop paying, the original vertices are swept once more, which frees those that an early
     level put in the wrong group. To pay is to add ``tolerance`` of the modularity reached.
     """
-    original = scratch.measure(with_reversed(links).drop("backward"), ends=F.sum("weight"))
-    ends = float(original.totals["ends"] or 1)
-    level, levels = original, []
-    members = singles = _alone(level.rows, ends)
-    while True:
-        before = members.totals["modularity"] or 0.0
-        members, reached = _settle(level.rows, members, ends, tolerance)
+    given = scratch.measure(links, weight=F.sum("weight"))
+    ends = float(2 * (given.totals["weight"] or 0) or 1)
+    both_ways = with_reversed(given.rows).drop("backward")
+    singles, levels = _alone(both_ways, ends), []
+
+    def coarsen(level: _Level | PackedLevel, alone: Measured) -> Measured | None:
+        members, reached = _settle(level, alone, ends, tolerance)
         levels.append(members.select("node", "leader"))
-        if reached - before <= tolerance * abs(reached):
-            break
-        merged = contract(level.rows, levels[-1]).groupBy("src", "dst")
-        level = scratch.measure(merged.agg(F.sum("weight").alias("weight")))
-        members = _alone(level.rows, ends)
-    grouped = scratch.measure(singles.rows.drop("leader").join(final_leaders(levels), "node"))
-    refined, _ = _settle(original.rows, grouped, ends, tolerance)
+        if reached - (alone.totals["modularity"] or 0.0) <= tolerance * abs(reached):
+            return None
+        merged = level.contract(members).groupBy("src", "dst")
+        return scratch.measure(merged.agg(F.sum("weight").alias("weight")))
+
+    with _laid_out(both_ways, 2 * given.count, singles) as original:
+        coarser = coarsen(original, singles)
+        while coarser is not None:
+            alone = _alone(coarser.rows, ends)
+            with _laid_out(coarser.rows, coarser.count, alone) as level:
+                coarser = coarsen(level, alone)
+        grouped = scratch.measure(singles.rows.drop("leader").join(final_leaders(levels), "node"))
+        refined, _ = _settle(original, grouped, ends, tolerance)
     return refined.rows.select("node", "leader", "degree")
 
 
+@dataclass(frozen=True)
+class _Level:
+    """The links of one level, as rows."""
+
+    links: DataFrame
+    network: Network
+    hubs: DataFrame | None
+
+    def sweep(self, members: Measured, ends: float, seed: int) -> Measured:
+        return _sweep(self.network, self.hubs, members, ends, seed)
+
+    def contract(self, members: Measured) -> DataFrame:
+        return contract(self.links, members.select("node", "leader"))
+
+
+@contextmanager
+def _laid_out(links: DataFrame, n_links: int, alone: Measured) -> Iterator[_Level | PackedLevel]:
+    with packed_level(links, n_links, alone) as packed:
+        if packed is not None:
+            yield packed
+            return
+    with Network(links.where("src != dst")) as network:
+        yield _Level(links, network, None if network.small else hot_keys(network.sliced, ["node"]))
+
+
 def _settle(
-    links: DataFrame, members: Measured, ends: float, tolerance: float
+    level: _Level | PackedLevel, members: Measured, ends: float, tolerance: float
 ) -> tuple[Measured, float]:
     """Sweep until a sweep each way no longer pays; the best division seen, and its modularity."""
     # The best division is one of the three before the last.
-    divisions, scores, relay = [], [], scratch.Relay(links.sparkSession, keep=4)
-    with Network(links.where("src != dst")) as network:
-        hubs = None if network.small else hot_keys(network.sliced, ["node"])
-        while len(scores) < 3 or scores[-1] - max(scores[:-2]) > tolerance * abs(scores[-1]):
-            divisions.append(members)
-            with relay.turn():
-                members = _sweep(network, hubs, members, ends, seed=len(scores))
-            scores.append(members.totals["before"] or 0.0)
+    divisions, scores, relay = [], [], scratch.Relay(members.rows.sparkSession, keep=4)
+    while len(scores) < 3 or scores[-1] - max(scores[:-2]) > tolerance * abs(scores[-1]):
+        divisions.append(members)
+        with relay.turn():
+            members = level.sweep(members, ends, seed=len(scores))
+        scores.append(members.totals["before"] or 0.0)
     return divisions[scores.index(max(scores))], max(scores)
 
 
@@ -70,8 +104,10 @@ def _alone(links: DataFrame, ends: float) -> Measured:
         .agg(
             F.expr("double(sum(weight)) as degree"),
             F.expr("sum(if(src = dst, weight, 0)) as inside"),
+            F.count("*").alias("n_links"),
         )
-        .selectExpr("src as node", "src as leader", "degree", "inside"),
+        .selectExpr("src as node", "src as leader", "degree", "inside", "n_links"),
+        most_links=F.max("n_links"),
         modularity=F.sum(F.col("inside") / ends - F.pow(F.col("degree") / ends, 2)),
     )
 
