@@ -6,6 +6,8 @@ copies of a row before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,16 +30,17 @@ def count_copies(expected: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
-def differences(expected: DataFrame, actual: DataFrame) -> DataFrame:
+def differences(expected: DataFrame, actual: DataFrame, spread: bool = True) -> DataFrame:
     """Each copy of a row that the other side lacks altogether, marked by ``side``.
 
-    A row that occurs on both sides is no difference, however often each has it.
+    A row that occurs on both sides is no difference, however often each has it. Without ``spread``,
+    the task that counts a row also returns all its copies, which saves a shuffle if they are few.
     """
     side = F.when(F.col("n_actual") == 0, MISSING).otherwise(UNEXPECTED)
     copies = F.col("n_expected") + F.col("n_actual")
     one_sided = count_copies(expected, actual).where("n_expected = 0 or n_actual = 0")
     counted = one_sided.select(side.alias("side"), *expected.columns, copies.alias("copies"))
-    return repeat_rows(counted, "copies")
+    return repeat_rows(counted, "copies", most=math.inf if spread else 0)
 
 
 def missing(expected: DataFrame, actual: DataFrame) -> DataFrame:
