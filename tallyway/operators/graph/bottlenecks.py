@@ -4,7 +4,8 @@ This is a maximum flow with one unit per link, found by push-relabel (Goldberg a
 from the destination backwards. All links into the destination start out *used*, which leaves their
 starts in need of a unit each. A round finds every vertex's height, its distance from the sources
 over the links that are free or can be given back, and passes all needs downhill at once. When no
-vertex in need can be reached, the links that leave the reachable vertices are the cut.
+vertex in need can be reached, the links that leave the reachable vertices are the cut. Over a
+large network, ``flow_blocks`` takes these rounds.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.operators.graph import flow_blocks
 from tallyway.operators.graph.search import search, start_labels
 from tallyway.operators.graph.traversal import Network
 from tallyway.operators.ordering import Order
@@ -30,9 +32,18 @@ def minimum_cut(edges: DataFrame, sources: DataFrame, destination: str) -> DataF
     starts = scratch.measure(sources.select("node").where(F.col("node") != destination).distinct())
     useful = edges.where((F.col("src") != F.col("dst")) & (F.col("src") != destination))
     distinct = useful.select("src", "dst").distinct()
-    links = scratch.save(lookup(distinct, starts.select("node as dst"), ["dst"], "anti"))
+    links = scratch.measure(lookup(distinct, starts.select("node as dst"), ["dst"], "anti"))
+    flow = flow_blocks.maximum_flow(links, starts, destination)
+    used, reachable = flow or _flow_by_rows(links.rows, starts, destination)
+    return _disjoint_routes(used, reachable, starts, destination)
+
+
+def _flow_by_rows(
+    links: DataFrame, starts: Measured, destination: str
+) -> tuple[DataFrame, Measured]:
+    """The links that are used in the end, and the vertices that can then still be reached."""
     used = scratch.measure(links.where(F.col("dst") == destination))
-    relay = scratch.Relay(edges.sparkSession, keep=2)
+    relay = scratch.Relay(links.sparkSession, keep=2)
     while True:
         with relay.turn():
             marked = lookup(links, used.select("src", "dst", "true used"), ["src", "dst"], "left")
@@ -42,11 +53,10 @@ def minimum_cut(edges: DataFrame, sources: DataFrame, destination: str) -> DataF
             beyond_sources = heights.rows.where("cost > 0")
             needs = scratch.measure(_needs(used.rows).join(beyond_sources, "node", "semi"))
             if not needs.count:
-                break
+                return used.rows, heights
             changed = used.rows.unionByName(_pass_downhill(needs.rows, arcs, heights))
             used = scratch.measure(changed.groupBy("src", "dst").count().where("count = 1"))
             used = used.select("src", "dst")
-    return _disjoint_routes(used.rows, heights, starts, destination)
 
 
 def _needs(used: DataFrame) -> DataFrame:
