@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.operators.graph.search import Search, search, start_labels
+from tallyway.operators.graph.search import Search, start_labels
 from tallyway.operators.graph.structure import (
     cheapest_links,
     known_vertices,
@@ -61,16 +61,18 @@ def estimate_costs(edges: DataFrame, landmarks: DataFrame, requests: DataFrame)
     """``(request_id, approx_cost)``: the cheapest way through a landmark, an upper bound.
 
     Costs to and from each landmark ``node`` are searched once. A request is then two lookups, so
-    keep the landmarks few: the table of costs has two rows per landmark and vertex.
+    keep the landmarks few: a search holds two costs per landmark and vertex.
     """
     starts = known_vertices(landmarks, edges).selectExpr(
         "explode(array(false, true)) as backward", "node as start", "node"
     )
-    costs = search(with_reversed(cheapest_links(edges)), start_labels(starts), keys=_SEARCH)
+    trips = scratch.save(requests.select(*_TRIP).dropna().distinct())
+    ends = trips.selectExpr("stack(2, src, true, dst, false) as (node, backward)")
+    with Network(with_reversed(cheapest_links(edges))) as network:
+        costs = Search(network, _SEARCH).run(start_labels(starts), only=ends)
     inward = costs.where("backward").selectExpr("node as src", "start", "cost as cost_in")
     outward = costs.where("not backward").selectExpr("node as dst", "start", "cost as cost_out")
 
-    trips = requests.select(*_TRIP).dropna().distinct()
     through = lookup(lookup(trips, inward, ["src"]), outward, ["dst", "start"]).selectExpr(
         *_TRIP, "cost_in + cost_out as cost"
     )

@@ -123,12 +123,18 @@ class Search:
             raise NegativeCycleError(f"a negative cycle lies on the way to {totals['looping']!r}")
         return Progress(labels, totals["active"], totals["idle"])
 
-    def run(self, labels: DataFrame, first_stride: int = STRIDE) -> DataFrame:
-        """Relax until nothing improves, however long that takes, and return the final labels."""
+    def run(
+        self, labels: DataFrame, first_stride: int = STRIDE, only: DataFrame | None = None
+    ) -> DataFrame:
+        """Relax until nothing improves, however long that takes, and return the final labels.
+
+        ``only`` has the nodes whose labels are needed, with any keys that the links have too. The
+        search is the same, but other labels may be missing from its result.
+        """
         columns = [name for name in labels.columns if name != "active"]
         skips_vertices = self.admit is None and {"hops", "previous"}.isdisjoint(columns)
         plain = skips_vertices and not self.rekey and set(columns) == {"node", *self.keys, "cost"}
-        if plain and (relaxed := blockwise.relax(self.network, labels, self.keys)):
+        if plain and (relaxed := blockwise.relax(self.network, labels, self.keys, only=only)):
             if relaxed.final:
                 return relaxed.labels.select(*columns)
             labels = relaxed.labels.withColumn("active", F.lit(True))
