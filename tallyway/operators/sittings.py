@@ -10,15 +10,32 @@ from pyspark.sql import functions as F
 from tallyway.functions.times import micros, time_slot
 from tallyway.operators.pair_stats import both_ways
 from tallyway.operators.pairs import with_suffix
-from tallyway.operators.skew import lookup, tiled_join
+from tallyway.operators.skew import hot_keys, lookup, tiled_join
 
 
 def sessions(ratings: DataFrame, gap: timedelta) -> DataFrame:
     """``(user_id, first_at, last_at, n_ratings, n_items)``; a pause over ``gap`` ends a session.
 
-    Ratings in one time slot as long as the gap always share a session. So they are first reduced
-    to one row per slot, and what is sorted per user is bounded by time, not by their activity.
+    One shuffle brings an ordinary user's ratings together. Those of hot users stay spread.
     """
+    ratings = ratings.dropna(subset=["user_id", "rated_at"])
+    hot = hot_keys(ratings, ["user_id"])
+    if hot is None:
+        return _summarize(_number_by_rating(ratings, gap))
+    ordinary = _number_by_rating(ratings.join(hot, "user_id", "anti"), gap)
+    spread = _number_by_slot(ratings.join(hot, "user_id", "semi"), gap)
+    return _summarize(ordinary).unionByName(_summarize(spread))
+
+
+def _number_by_rating(ratings: DataFrame, gap: timedelta) -> DataFrame:
+    in_time = Window.partitionBy("user_id").orderBy("rated_at")
+    pause = F.unix_micros("rated_at") - F.unix_micros(F.lag("rated_at").over(in_time))
+    return ratings.withColumn("session", F.count_if(pause > micros(gap)).over(in_time))
+
+
+def _number_by_slot(ratings: DataFrame, gap: timedelta) -> DataFrame:
+    """Ratings in one time slot as long as the gap always share a session. So they are first reduced
+    to one row per slot, and what is sorted per user is bounded by time, not by their activity."""
     slotted = ratings.withColumn("slot", time_slot(F.col("rated_at"), gap))
     in_time = Window.partitionBy("user_id").orderBy("slot")
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
@@ -27,9 +44,12 @@ def sessions(ratings: DataFrame, gap: timedelta) -> DataFrame:
         .agg(F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at"))
         .select("user_id", "slot", F.count_if(pause > micros(gap)).over(in_time).alias("session"))
     )
+    return lookup(slotted, numbered, ["user_id", "slot"])
+
+
+def _summarize(numbered: DataFrame) -> DataFrame:
     return (
-        lookup(slotted, numbered, ["user_id", "slot"])
-        .groupBy("user_id", "session")
+        numbered.groupBy("user_id", "session")
         .agg(
             F.min("rated_at").alias("first_at"),
             F.max("rated_at").alias("last_at"),

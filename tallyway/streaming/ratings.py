@@ -151,13 +151,12 @@ class SessionBaskets(StreamJob):
         return stream.select("rating_id", *_RATED, "rated_at").dropna()
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        batch = self.keep(batch.distinct())
+        batch = self.keep(batch)
         touched = scratch.save(self._sessions_beside(batch))
-        history = self._ratings_of(touched, batch.schema)
-        new = _first_deliveries(batch, history)
-        current = sessions(history.unionByName(new), self.gap).withColumn("sign", F.lit(1))
-        changes = _standing_sessions(current.unionByName(touched.withColumn("sign", F.lit(-1))))
-        changes = scratch.save(changes)
+        history = scratch.save(self._ratings_of(touched, batch.schema))
+        new = scratch.save(batch.join(history, "rating_id", "anti").distinct())
+        current = sessions(history.unionByName(new), self.gap).selectExpr("*", "1L as sign")
+        changes = scratch.save(current.unionByName(touched.selectExpr("*", "-1L as sign")))
         durations = changes.selectExpr("unix_micros(last_at) - unix_micros(first_at) as duration")
         tables = {"ratings": new, "sessions": changes, "longest": _longest(durations)}
         self.store.commit(batch_id, add=tables)
@@ -168,13 +167,27 @@ class SessionBaskets(StreamJob):
     def _sessions_beside(self, batch: DataFrame) -> DataFrame:
         """The sessions that reach into the time slot of a new rating, or into one next to it."""
         longest = self.store.read("longest", empty="duration bigint").agg(F.max("duration"))
-        near, far = 2 * micros(self.gap), longest.first()[0] or 0
+        near, far = 2 * micros(self.gap), longest.first()[0]
+        if far is None:
+            return self.result()
         times = batch.selectExpr("rated_at as last_at")
         stored = self.store.read_near("sessions", times, self.schema, near, near + far)
-        slot = time_slot(F.col("rated_at"), self.gap)
-        slots = batch.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        standing = self._each_slot(_standing_sessions(stored))
-        return standing.join(slots.distinct(), slots.columns, "semi").select(*_SESSION).distinct()
+        # A user's slots are matched 64 at a time, as the bits of one number.
+        taken = (
+            batch.withColumn("slot", time_slot(F.col("rated_at"), self.gap))
+            .groupBy("user_id", F.expr("shiftright(slot, 6) as period"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63))) as slots"))
+        )
+        first, last = (time_slot(F.col(end), self.gap) for end in ("first_at", "last_at"))
+        periods = stored.withColumns({"low": first - 1, "high": last + 1}).withColumn(
+            "period", F.expr("explode(sequence(shiftright(low, 6), shiftright(high, 6)))")
+        )
+        from_low = "shiftleft(-1L, int(greatest(low - 64 * period, 0)))"
+        to_high = "shiftrightunsigned(-1L, int(greatest(64 * period + 63 - high, 0)))"
+        met = periods.join(taken, ["user_id", "period"])
+        # A session and the row that takes it back match equally often, so they still cancel.
+        beside = met.where(f"(slots & {from_low} & {to_high}) != 0").select(*stored.columns)
+        return _standing_sessions(beside).drop("sign")
 
     def _ratings_of(self, touched: DataFrame, schema: StructType) -> DataFrame:
         """A user's ratings in one slot share a session, so its slots name all of its ratings."""
