@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tallyway.functions.times import micros, time_slot, utc_date
 from tallyway.operators.merging import latest_by, sum_by
 from tallyway.operators.pair_stats import pair_total_changes
+from tallyway.operators.pair_sums import add_up
 from tallyway.operators.ratings import current_ratings, identified
 from tallyway.operators.sittings import new_close_pairs, sessions
 from tallyway.operators.skew import lookup
@@ -119,7 +120,8 @@ class CoRatingTotals(StreamJob):
         self.store.commit(batch_id, add={"ratings": newer.select(*arrived.columns), "pairs": pairs})
 
     def result(self) -> DataFrame:
-        return super().result().withColumnRenamed("n_entries", "n_raters")
+        changes = self.store.read_unmerged(self.table, empty=self.schema)
+        return add_up(changes).withColumnRenamed("n_entries", "n_raters")
 
 
 def _standing_sessions(rows: DataFrame) -> DataFrame:
