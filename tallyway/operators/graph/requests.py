@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.operators.graph import trip_blocks
 from tallyway.operators.graph.search import Search, start_labels
 from tallyway.operators.graph.structure import (
     cheapest_links,
@@ -28,7 +29,7 @@ def answer_requests(edges: DataFrame, requests: DataFrame) -> DataFrame:
     its largest budget. That covers far fewer vertices than whole budgets from one end, and
     requests with the same end share a search. After one more forward step, the two searches of a
     request have a vertex of its best route in common. Labels know only the vertex before them, and
-    just the winning routes are traced back.
+    just the winning routes are traced back. Over a large network, ``trip_blocks`` does all this.
     """
     trips = scratch.save(
         requests.where("src is not null and dst is not null and max_cost >= 0")
@@ -39,17 +40,12 @@ def answer_requests(edges: DataFrame, requests: DataFrame) -> DataFrame:
         with_reversed(trips)
         .groupBy("backward", F.col("src").alias("node"))
         .agg(F.max("budget").alias("budget"))
-        .join(vertices(edges), "node", "semi")
-        .withColumn("start", F.col("node"))
     )
-    keys = [*_SEARCH, "budget"]
-    with Network(with_reversed(cheapest_links(edges))) as network:
-        halfway = Search(network, keys, admit=F.expr("weight <= budget div 2 - cost"), many=True)
-        across = Search(network, keys, admit=F.expr("weight <= budget - cost"))
-        labels = start_labels(starts.selectExpr("*", "0 as hops", "string(null) as previous"))
-        labels = halfway.run(labels).withColumn("active", ~F.col("backward"))
-        reached = scratch.measure(across.step(labels).drop("budget", "active"))
-    answers = lookup(requests, _traced(_meet(trips, reached), reached.rows), _TRIP, "left")
+    links = scratch.measure(cheapest_links(edges))
+    routes = trip_blocks.route_trips(links, vertices(edges), trips, starts)
+    if routes is None:
+        routes = _route_by_rows(links.rows, trips, starts.join(vertices(edges), "node", "semi"))
+    answers = lookup(requests, routes, _TRIP, "left")
     return answers.selectExpr(
         "request_id",
         "if(cost <= max_cost, cost, null) as cost",
@@ -85,6 +81,17 @@ def estimate_costs(edges: DataFrame, landmarks: DataFrame, requests: DataFrame)
     return lookup(requests, estimates, _TRIP, "left").select("request_id", "approx_cost")
 
 
+def _route_by_rows(links: DataFrame, trips: DataFrame, starts: DataFrame) -> DataFrame:
+    keys = [*_SEARCH, "budget"]
+    starts = starts.selectExpr("*", "node as start", "0 as hops", "string(null) as previous")
+    with Network(with_reversed(links)) as network:
+        halfway = Search(network, keys, admit=F.expr("weight <= budget div 2 - cost"), many=True)
+        across = Search(network, keys, admit=F.expr("weight <= budget - cost"))
+        labels = halfway.run(start_labels(starts)).withColumn("active", ~F.col("backward"))
+        reached = scratch.measure(across.step(labels).drop("budget", "active"))
+    return _traced(_meet(trips, reached), reached.rows)
+
+
 def _meet(trips: DataFrame, reached: Measured) -> DataFrame:
     """The ``node`` where each trip's searches meet best. The smaller is looked up in the other."""
     sizes = reached.rows.groupBy(*_SEARCH).count()
